@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from foldwright.functions.columns import column, columns
 from foldwright.functions.numeric import population_std
 from foldwright.functions.seeded import DEFAULT_SEED
-from foldwright.learning.stages import FEATURES, MAX_LEVELS, TREE_FEATURES, Predictions, chain
+from foldwright.learning.stages import FEATURES, TREE_FEATURES, Predictions, chain
 from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel
 
 REGRESSION, CLASSIFICATION = "regression", "classification"
 
+_TREE_BINS = 32
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 500_000
 # Every running fit caches its own copy of the training rows.
@@ -67,9 +68,9 @@ def ridge(alpha: float = 1.0) -> Learner:
     return Learner(lambda examples: _penalised(0.0, alpha / examples.size, examples))
 
 
-def logistic(c: float = 1.0, l1_ratio: float = 0.0, iterations: int = 100, tolerance: float = 1e-4) -> Learner:
+def logistic(c: float = 1.0, l1_ratio: float = 0.0, **params: Any) -> Learner:
     """Logistic regression with inverse penalty strength ``c``; predicts the probability of label 1."""
-    settings = {"elasticNetParam": l1_ratio, "maxIter": iterations, "tol": tolerance, "standardization": False}
+    settings = {"elasticNetParam": l1_ratio, "tol": 1e-4, "standardization": False, **params}
     return _classifier(lambda examples: classification.LogisticRegression(regParam=1 / (c * examples.size), **settings))
 
 
@@ -191,6 +192,11 @@ def _classifier(build: Callable[[Examples], Estimator]) -> Learner:
 
 
 def _trees(task: str, regressor: type, classifier: type, **params: Any) -> Learner:
-    settings = {"maxBins": MAX_LEVELS + 1, "minInstancesPerNode": 5, "seed": DEFAULT_SEED, **params}
-    kinds = {REGRESSION: Learner(lambda _: regressor(**settings)), CLASSIFICATION: _classifier(lambda _: classifier(**settings))}
-    return kinds[task].on(features=TREE_FEATURES)
+    kind, learner = {REGRESSION: (regressor, Learner), CLASSIFICATION: (classifier, _classifier)}[task]
+
+    def build(examples: Examples) -> Estimator:
+        categories = examples.rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+        bins = max([_TREE_BINS, *(category.get("num_vals", 0) for category in categories)])
+        return kind(**{"maxBins": bins, "minInstancesPerNode": 5, "seed": DEFAULT_SEED, **params})
+
+    return learner(build).on(features=TREE_FEATURES)

@@ -5,22 +5,22 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any, Literal, Self
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column, constant
+from foldwright.functions.columns import column, constant, named
 from foldwright.functions.features import linear_score
-from foldwright.functions.numeric import finite, population_std, skewness
+from foldwright.functions.numeric import finite
 from foldwright.learning.encoding import SKEW_THRESHOLD
 from foldwright.operators.ordering import top_k
 from foldwright.operators.quantiles import QUARTILES, quantiles
-from foldwright.operators.reshape import to_long
+from foldwright.operators.reshape import array_to_long, to_long
 from foldwright.runtime import run_all
 
 # Scaled numbers and category indicators, for linear models and networks.
@@ -29,6 +29,7 @@ FEATURES = "features"
 TREE_FEATURES = "tree_features"
 # A model tells this many levels of a category apart; rarer, unseen and missing ones share one more.
 MAX_LEVELS = 63
+MIN_LEVEL_ROWS = 5
 
 _NUMBER_RULES = "array<struct<fill: double, low: double, high: double, log: boolean, center: double, spread: double>>"
 
@@ -118,53 +119,62 @@ class FittedEncoder(Stage):
 class TableEncoder:
     """Learns how to turn raw columns into model input that has no gaps.
 
-    Missing numbers take the training median, numbers beyond the training range are held at its ends, and constant
-    columns are dropped. With ``deskew``, skewed columns are logged. Numbers are then scaled by mean and standard
-    deviation, or with ``robust`` by median and interquartile range.
+    Numeric columns that are constant or more than ``max_null_share`` missing are dropped. Missing numbers take the
+    training ``median`` or the cheaper ``mean``, and numbers beyond the training range are held at its ends.
+    ``scaling`` is ``standard`` (mean and standard deviation), ``deskewed`` (the same after logging skewed columns)
+    or ``robust`` (median and interquartile range).
     """
 
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
-    deskew: bool = False
-    robust: bool = False
-
-    def __post_init__(self) -> None:
-        if self.deskew and self.robust:
-            raise ValueError("choose either deskew or robust")
+    scaling: Literal["standard", "deskewed", "robust"] = "standard"
+    fill: Literal["median", "mean"] = "median"
+    max_null_share: float = 1.0
 
     def fit(self, train: DataFrame) -> FittedEncoder:
+        cells = array_to_long(train, [], F.array(*map(column, self.numeric)).cast("array<double>"))
         moments, quartiles, levels = run_all(
-            lambda: self._moments(train), lambda: self._quartiles(train), lambda: self._levels(train)
-        )
-        rules = {}
-        for name in filter(moments.__contains__, self.numeric):
-            shape, middle = moments[name], quartiles[name]
-            log = self.deskew and abs(shape.skew or 0.0) > SKEW_THRESHOLD
-            center, spread = (middle.q50, middle.q75 - middle.q25) if self.robust else shape.logged if log else shape.plain
-            rules[name] = {"fill": middle.q50, "low": shape.low, "high": shape.high, "log": log, "center": center, "spread": spread or 1.0}
-        return FittedEncoder.of(numbers=rules, levels={name: levels[name] for name in self.categorical if name in levels})
-
-    def _moments(self, train: DataFrame) -> dict:
-        value = F.col("value")
-        cells = to_long(train, [], self.numeric).withColumn("value", finite(value))
-        moments = cells.groupBy("feature").agg(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            skewness(value, corrected=False).alias("skew"),
-            F.array(F.avg(value), population_std(value)).alias("plain"),
-            F.array(F.avg(_signed_log(value)), population_std(_signed_log(value))).alias("logged"),
+            lambda: self._moments(cells), lambda: self._quartiles(cells), lambda: self._levels(train)
         )
-        return {row.feature: row for row in moments.where(F.col("high") > F.col("low")).collect()}
-
-    def _quartiles(self, train: DataFrame) -> dict:
-        return {row.feature: row for row in quantiles(to_long(train, [], self.numeric), "value", QUARTILES, ["feature"]).collect()}
+        rules = {self.numeric[shape.position]: self._rule(shape, quartiles.get(shape.position)) for shape in moments}
+        return FittedEncoder.of(numbers=rules, levels=levels)
+
+    def _rule(self, shape: Row, quartiles: Row | None) -> dict[str, Any]:
+        log = self.scaling == "deskewed" and abs(shape.skew or 0.0) > SKEW_THRESHOLD
+        if self.scaling == "robust":
+            center, spread = quartiles.q50, quartiles.q75 - quartiles.q25
+        else:
+            center, spread = (shape.log_mean, shape.log_std) if log else (shape.mean, shape.std)
+        fill = quartiles.q50 if self.fill == "median" else shape.mean
+        return dict(fill=fill, low=shape.low, high=shape.high, log=log, center=center, spread=spread or 1.0)
+
+    def _moments(self, cells: DataFrame) -> list[Row]:
+        value = finite("value")
+        shape = {
+            "null_share": F.avg(value.isNull().cast("int")),
+            "low": F.min(value),
+            "high": F.max(value),
+            "mean": F.avg(value),
+            "std": F.stddev_pop(value),
+        }
+        if self.scaling == "deskewed":
+            logged = _signed_log(value)
+            shape |= {"skew": F.skewness(value), "log_mean": F.avg(logged), "log_std": F.stddev_pop(logged)}
+        is_usable = (F.col("high") > F.col("low")) & (F.col("null_share") <= self.max_null_share)
+        return sorted(cells.groupBy("position").agg(*named(shape)).where(is_usable).collect())
+
+    def _quartiles(self, cells: DataFrame) -> dict[int, Row]:
+        if self.fill == "mean" and self.scaling != "robust":
+            return {}
+        return {row.position: row for row in quantiles(cells, "value", QUARTILES, ["position"]).collect()}
 
     def _levels(self, train: DataFrame) -> dict[str, list[str]]:
         if not self.categorical:
             return {}
         counts = to_long(train, [], self.categorical, data_type="string").dropna().groupBy("feature", "value").count()
-        commonest = top_k(counts, [F.desc("count"), "value"], MAX_LEVELS, by=["feature"])
-        return dict(commonest.groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect())
+        learnable = counts.where(F.col("count") >= MIN_LEVEL_ROWS)
+        commonest = top_k(learnable, [F.desc("count"), "value"], MAX_LEVELS, by=["feature"])
+        return dict(sorted(commonest.groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect()))
 
 
 def chain(*stages: Transformer) -> PipelineModel:

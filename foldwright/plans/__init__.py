@@ -4,3 +4,15 @@ A job takes a session and an input folder and returns its main result. Jobs that
 submissions take an optional output folder. Where plain SQL can state a job's result, a DuckDB query of the same
 name lies beside it, and the tests compare the two.
 """
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, under a name such as ``commerce.monthly_revenue``."""
+    subjects = {found.name: importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)}
+    return {f"{name}.{job}": getattr(subject, job) for name, subject in subjects.items() for job in subject.__all__}

@@ -86,7 +86,7 @@ def yield_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     inputs = _model_inputs()
     learners = per_target(boosted(REGRESSION, trees=12), SHARES)
     examples = checkpoint(_described(both_orders(table.dropna(subset="fold"), swap), inputs))
-    models = cross_validate(examples, learners, FOLDS, TableEncoder(list(inputs)), refit=True)
+    models = cross_validate(examples, learners, FOLDS, TableEncoder(list(inputs), fill="mean"), refit=True)
 
     def predict(rows: DataFrame) -> DataFrame:
         return models.predict(checkpoint(_described(rows, inputs)))

@@ -34,7 +34,7 @@ _L1_RATIOS = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
 _WITH_RISK_COLUMNS = TableEncoder(
     [*NUMBERS, "income_to_loan", "loan_to_income_pct", "debt_burden", "grade_score", "high_risk"],
     [*CATEGORIES, "credit_category", "interest_category"],
-    deskew=True,
+    scaling="deskewed",
 )
 _TREES = {
     "p_forest": forest(CLASSIFICATION, trees=40, depth=6, minInstancesPerNode=20),
@@ -83,7 +83,7 @@ def rare_default_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     loans = _with_split(applications(spark, data_dir), 1 - F.col(OUTCOME), FOLDS)
     real = loans.where(in_split(TRAIN))
     encoder, levelled = run_all(
-        lambda: TableEncoder(NUMBERS, CATEGORIES, robust=True).fit(real), lambda: _level_classes(impute(real, NUMBERS))
+        lambda: TableEncoder(NUMBERS, CATEGORIES, scaling="robust").fit(real), lambda: _level_classes(impute(real, NUMBERS))
     )
     train = training_layout(encoder.transform(class_weights(levelled, "label")), ["loan_id", "fold", "sample_no"])
 
@@ -121,7 +121,9 @@ def _with_split(loans: DataFrame, label: Column, folds: int | None = None) -> Da
 
 
 def _tunable_logistic(c: float, penalty: str, balanced: bool) -> Learner:
-    return logistic(c, _L1_RATIOS[penalty]).on(weight="class_weight" if balanced else None)
+    """With the penalty on standardised slopes, a few passes suffice at any strength."""
+    learner = logistic(c, _L1_RATIOS[penalty], standardization=True, maxIter=12)
+    return learner.on(weight="class_weight" if balanced else None)
 
 
 def _level_classes(train: DataFrame) -> DataFrame:

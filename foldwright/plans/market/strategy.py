@@ -14,7 +14,7 @@ from foldwright.learning.splits import TRAIN, in_split, time_cuts
 from foldwright.learning.stages import LinearModel, TableEncoder, chain
 from foldwright.operators import indicators
 from foldwright.operators.backtest import allocate, sizing_volatility, strategy_curves, strategy_report
-from foldwright.operators.cleaning import informative_columns
+from foldwright.operators.cleaning import MAX_NULL_SHARE
 from foldwright.operators.reshape import stack
 from foldwright.operators.sequences import sequences
 from foldwright.operators.windows import fill_ordered, lags
@@ -62,8 +62,8 @@ def allocation_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     learners = {name: learner.on(label="next_return", without_examples=0.0) for name, learner in learners.items()}
 
     def fit_before(cut: Column) -> PipelineModel:
-        history = training_layout(bars.where(F.col("bar_time_lead1") < cut), _BAR)
-        models = fit_models(history, learners, TableEncoder(informative_columns(history, names)))
+        encoder = TableEncoder(names, fill="mean", max_null_share=MAX_NULL_SHARE)
+        models = fit_models(bars.where(F.col("bar_time_lead1") < cut), learners, encoder)
         return chain(models, LinearModel.of(output="forecast", intercept=0.0, slopes=FORECAST_BLEND))
 
     model, *trial_models = in_parallel(fit_before, [final_cut, *cuts])
@@ -123,4 +123,4 @@ def _indicator_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
     series = series.with_columns(interactions({"rsi_x_trend": ["rsi", "return_20"], "vol_x_momentum": ["vol_20", "momentum_20"]}))
     series = series.without(PRICE, HIGH, LOW, "volume", *levels)
     names = [name for name in series.rows.columns if name not in (*_BAR, "bar_time_lead1", "next_return", "vol")]
-    return checkpoint(fill_ordered(series.settled(), names, default=None, look_ahead=False).rows), names
+    return training_layout(fill_ordered(series.settled(), names, default=None, look_ahead=False).rows, _BAR), names
