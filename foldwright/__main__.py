@@ -17,10 +17,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif isinstance(parameter.default, int):
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=int, default=parameter.default)
         command.add_argument("--output", required=True, help="folder for the table 'result' and the job's other files")
 
     arguments = vars(parser.parse_args(argv))

@@ -51,8 +51,11 @@ def square(value: ColumnRef) -> Column:
 
 
 def row_sum(values: Iterable[ColumnRef]) -> Column:
-    """Add columns within a row."""
-    return reduce(operator.add, columns(values))
+    """Add columns within a row. Long sums are built as balanced trees, which Spark analyses much faster."""
+    terms = columns(values)
+    if len(terms) <= 4:
+        return reduce(operator.add, terms)
+    return row_sum(terms[: len(terms) // 2]) + row_sum(terms[len(terms) // 2 :])
 
 
 def row_product(values: Iterable[ColumnRef]) -> Column:

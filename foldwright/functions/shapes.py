@@ -33,6 +33,11 @@ class Placement(NamedTuple):
             self.sin * other.cos - self.cos * other.sin,
         )
 
+    def inverse(self) -> Placement:
+        """The placement that undoes this one."""
+        x, y, cos, sin = self
+        return Placement(-x * cos - y * sin, x * sin - y * cos, cos, -sin)
+
 
 def reach(outline: Outline) -> float:
     """How far a shape extends from its origin, however it is turned."""
@@ -44,13 +49,13 @@ def corners(outline: Outline, at: Placement) -> list[Planar]:
     return [Planar(at.x + (x * at.cos - y * at.sin), at.y + (x * at.sin + y * at.cos)) for x, y in outline]
 
 
-def interiors_meet(outline: Outline, first: Placement, second: Placement, tolerance: float = 1e-9) -> Column:
-    """Whether two copies of a convex shape overlap by more than ``tolerance``; touching does not count.
+def interiors_meet(outline: Outline, other: Placement, tolerance: float = 1e-9) -> Column:
+    """Whether a convex shape and a placed copy of it overlap by more than ``tolerance``; touching does not count.
 
     They are apart exactly if one of them has an edge with the other wholly outside it.
     """
     depths = []
-    for intruder in (corners(outline, first.seen_from(second)), corners(outline, second.seen_from(first))):
+    for intruder in (corners(outline, other), corners(outline, other.inverse())):
         for normal_x, normal_y, offset in _edge_lines(outline):
             depths.append(offset - F.least(*(normal_x * vertex.x + normal_y * vertex.y for vertex in intruder)))
     return all_of(depth > tolerance for depth in depths)

@@ -46,7 +46,7 @@ def label_encode(df: DataFrame, codes: DataFrame, names: Sequence[str], unseen:
 def one_hot_long(
     df: DataFrame, ids: Sequence[str], codes: DataFrame, names: Sequence[str], drop_first: bool = True
 ) -> DataFrame:
-    """Sparse indicators, for any number of levels: a row with ``feature`` ``<column>=<level>`` for each one that is 1."""
+    """Sparse indicators of any number of levels: a ``feature`` named ``<column>=<level>`` for each one that is 1."""
     cells = to_long(df, ids, names, value="level", data_type="string")
     present = lookup(cells, codes.where(F.col("code") >= int(drop_first)), ["feature", "level"], how="semi")
     return present.select(*columns(ids), indicator_name().alias("feature"))
@@ -54,10 +54,14 @@ def one_hot_long(
 
 def one_hot(df: DataFrame, codes: DataFrame, drop_first: bool = True) -> DataFrame:
     """Dense indicators: one 0/1 column ``<column>=<level>`` per fitted level."""
-    levels = codes.where(F.col("code") >= int(drop_first)).orderBy("feature", "code").limit(MAX_INDICATOR_COLUMNS + 1).collect()
+    levels = codes.where(F.col("code") >= int(drop_first)).orderBy("feature", "code").limit(
+        MAX_INDICATOR_COLUMNS + 1
+    ).collect()
     if len(levels) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} levels; use one_hot_long")
-    return df.withColumns({f"{row.feature}={row.level}": flag(column(row.feature).cast("string") == row.level) for row in levels})
+    return df.withColumns(
+        {f"{row.feature}={row.level}": flag(column(row.feature).cast("string") == row.level) for row in levels}
+    )
 
 
 def indicator_name() -> Column:
@@ -68,7 +72,9 @@ def indicator_name() -> Column:
 def fit_standard_scale(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``feature``, the mean as ``center`` and the population standard deviation as ``spread``."""
     value = finite("value")
-    moments = to_long(df, [], names).groupBy("feature").agg(F.avg(value).alias("center"), population_std(value).alias("spread"))
+    moments = to_long(df, [], names).groupBy("feature").agg(
+        F.avg(value).alias("center"), population_std(value).alias("spread")
+    )
     return complete(moments, ["feature"], product(names))
 
 
@@ -82,7 +88,9 @@ def fit_robust_scale(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def scale(df: DataFrame, statistics: DataFrame, names: Sequence[str], suffix: str = "") -> DataFrame:
     """Add ``<name><suffix>`` as ``(value - center) / spread``; a spread of 0 divides by 1."""
     fitted = {row.feature: row for row in statistics.collect()}
-    return df.withColumns({name + suffix: (finite(name) - fitted[name].center) / (fitted[name].spread or 1.0) for name in names})
+    return df.withColumns(
+        {name + suffix: (finite(name) - fitted[name].center) / (fitted[name].spread or 1.0) for name in names}
+    )
 
 
 def skewed_columns(df: DataFrame, names: Sequence[str], threshold: float = SKEW_THRESHOLD) -> list[str]:
@@ -96,7 +104,9 @@ def deskew(df: DataFrame, skewed: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.log1p(finite(name)) for name in skewed})
 
 
-def random_fourier(vector: ColumnRef, width: int, size: int = 300, gamma: float = 0.1, seed: int = DEFAULT_SEED) -> Column:
+def random_fourier(
+    vector: ColumnRef, width: int, size: int = 300, gamma: float = 0.1, seed: int = DEFAULT_SEED
+) -> Column:
     """``size`` random cosine features whose dot products approximate the kernel ``exp(-gamma * distance ** 2)``."""
     generator = np.random.default_rng(seed)
     directions = generator.normal(0, math.sqrt(2 * gamma), (width, size))

@@ -16,7 +16,7 @@ from foldwright.functions.columns import column, columns
 from foldwright.functions.numeric import population_std
 from foldwright.functions.seeded import DEFAULT_SEED
 from foldwright.learning.stages import FEATURES, TREE_FEATURES, Predictions, chain
-from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel
+from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel, shareable
 
 REGRESSION, CLASSIFICATION = "regression", "classification"
 
@@ -97,7 +97,9 @@ def perceptron(hidden: Sequence[int] = (32,), iterations: int = 100, seed: int =
 
 def decision_tree(task: str, depth: int = 8, **params: Any) -> Learner:
     """A single tree."""
-    return _trees(task, regression.DecisionTreeRegressor, classification.DecisionTreeClassifier, maxDepth=depth, **params)
+    return _trees(
+        task, regression.DecisionTreeRegressor, classification.DecisionTreeClassifier, maxDepth=depth, **params
+    )
 
 
 def forest(task: str, trees: int = 30, depth: int = 7, **params: Any) -> Learner:
@@ -107,7 +109,7 @@ def forest(task: str, trees: int = 30, depth: int = 7, **params: Any) -> Learner
 
 
 def boosted(task: str, trees: int = 20, depth: int = 4, step: float = 0.15, **params: Any) -> Learner:
-    """Gradient-boosted trees. Every level of every tree is one pass over the data, so the defaults take few, long steps."""
+    """Gradient-boosted trees. Each level of each tree is a pass over the data, hence the few, long default steps."""
     kinds = regression.GBTRegressor, classification.GBTClassifier
     return _trees(task, *kinds, maxIter=trees, maxDepth=depth, stepSize=step, **params)
 
@@ -130,7 +132,7 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
 
     A learner whose label is constant predicts that constant, and one without examples its ``without_examples``.
     """
-    stages, inputs = [], []
+    train, stages, inputs = shareable(train), [], []
     if prepare:
         stages.append(prepare.fit(train))
         encoded = stages[0].transform(train)
@@ -155,7 +157,9 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
 def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
     """The MLlib model behind one prediction column of :func:`fit_models`; none if that is a constant."""
     outputs = ("predictionCol", "probabilityCol")
-    makers = (stage for stage in models.stages for key in outputs if stage.hasParam(key) and stage.getOrDefault(key) == name)
+    makers = (
+        stage for stage in models.stages for key in outputs if stage.hasParam(key) and stage.getOrDefault(key) == name
+    )
     return next(makers, None)
 
 
@@ -184,7 +188,9 @@ def _fit(name: str, learner: Learner, train: DataFrame, summary: Sequence[float]
 def _penalised(l1: float, l2: float, examples: Examples) -> Estimator:
     """MLlib divides its squared penalty by the label's standard deviation; this undoes that."""
     total = l1 + l2 * examples.std
-    return regression.LinearRegression(regParam=total, elasticNetParam=l1 / total if total else 0.0, standardization=False)
+    return regression.LinearRegression(
+        regParam=total, elasticNetParam=l1 / total if total else 0.0, standardization=False
+    )
 
 
 def _classifier(build: Callable[[Examples], Estimator]) -> Learner:

@@ -30,7 +30,9 @@ def batch_score(value: ColumnRef, load_model: Callable[[], BatchModel], data_typ
     return scored(column(value))
 
 
-def routed_score(value: ColumnRef, route: ColumnRef, loaders: Mapping[str, Callable[[], BatchModel]], data_type: str) -> Column:
+def routed_score(
+    value: ColumnRef, route: ColumnRef, loaders: Mapping[str, Callable[[], BatchModel]], data_type: str
+) -> Column:
     """Apply to each value the model that its route names; values on any other route pass through unchanged.
 
     A task loads a model only when it first meets that route.

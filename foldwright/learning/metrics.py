@@ -69,7 +69,9 @@ def confusion_scores(truth: ColumnRef, pred: ColumnRef) -> dict[str, Column]:
     return {"tp": tp, "fp": fp, "fn": fn, "tn": tn, **scores}
 
 
-def classification_metrics(df: DataFrame, by: Sequence[str] = (), truth: str = "truth", pred: str = "pred") -> DataFrame:
+def classification_metrics(
+    df: DataFrame, by: Sequence[str] = (), truth: str = "truth", pred: str = "pred"
+) -> DataFrame:
     """:func:`confusion_scores` and :func:`auc` of scores against a truth of 0 or 1."""
     cases = checkpoint(_binary_cases(df, by, truth, pred))
     counts = cases.groupBy(*columns(by)).agg(*named(confusion_scores("truth", "pred")))
@@ -126,7 +128,9 @@ def weighted_mae(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
     """
     truth = F.when(is_finite("pred"), finite("truth"))
     per_target = df.groupBy(*columns([*by, target])).agg(
-        F.count(truth).alias("n_labels"), mae(truth, "pred").alias("mae"), (F.max(truth) - F.min(truth)).alias("truth_range")
+        F.count(truth).alias("n_labels"), mae(truth, "pred").alias("mae"), (F.max(truth) - F.min(truth)).alias(
+            "truth_range"
+        )
     )
     model, zero = Window.partitionBy(*columns(by)), F.lit(0.0)
     raw = F.coalesce(F.try_divide(F.lit(1.0), F.col("truth_range") * F.sqrt("n_labels")), zero)
@@ -187,5 +191,7 @@ def _binary_cases(df: DataFrame, by: Sequence[str], truth: str, pred: str) -> Da
 def _score_ladder(df: DataFrame, by: Sequence[str], truth: str, pred: str) -> Sequences:
     """The count of each class at every distinct score, from the highest score down."""
     per_score = _binary_cases(df, by, truth, pred).groupBy(*columns(by), F.col("pred").alias("threshold"))
-    counts = per_score.agg(F.count_if(F.col("truth") == 1).alias("_positives"), F.count_if(F.col("truth") == 0).alias("_negatives"))
+    counts = per_score.agg(
+        F.count_if(F.col("truth") == 1).alias("_positives"), F.count_if(F.col("truth") == 0).alias("_negatives")
+    )
     return sequences(checkpoint(counts), by, [F.desc("threshold")])

@@ -16,7 +16,8 @@ from foldwright.learning.vision import PATCH_SCHEMA, PatchNetwork, fit_patch_net
 from foldwright.operators.joins import lookup
 from foldwright.sources.media import brightness, each_image
 
-_PATCH_SHAPE = (5, 3)
+# A patch lies within one column, so that a trace cannot seem to spill past its end.
+_PATCH_ROWS = 7
 _TRAINING_COLUMNS = 16
 # A trace is taken to go on while most of this many consecutive columns show it.
 _CONTINUITY_COLUMNS = 9
@@ -58,7 +59,7 @@ def fit_trace_network(images: DataFrame, traces: DataFrame, layout: Printout) ->
                 yield patch_batch(name, *_labelled_patches(strips[truth["channel"]], rows, patch_sampler(name)))
 
     patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
-    return fit_patch_network(patches, [int(np.prod(_PATCH_SHAPE)), 8, 2])
+    return fit_patch_network(patches, [_PATCH_ROWS, 8, 2])
 
 
 def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -> DataFrame:
@@ -67,7 +68,9 @@ def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
             traces = {channel: _follow_trace(strip, network) for channel, strip in layout.strips(image).items()}
-            traces = {channel: layout.value_at(rows).astype(np.float32) for channel, rows in traces.items() if len(rows)}
+            traces = {
+                channel: layout.value_at(rows).astype(np.float32) for channel, rows in traces.items() if len(rows)
+            }
             yield pa.record_batch(
                 {
                     "image_id": pa.array([image["image_id"]] * len(traces), pa.string()),
@@ -80,16 +83,20 @@ def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -
 
 
 def _patches(strip: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    padded = np.pad(strip, [(size // 2, size // 2) for size in _PATCH_SHAPE])
-    return sliding_window_view(padded, _PATCH_SHAPE)[rows, columns].reshape(len(rows), np.prod(_PATCH_SHAPE))
+    padded = np.pad(strip, [(_PATCH_ROWS // 2, _PATCH_ROWS // 2), (0, 0)])
+    return sliding_window_view(padded, _PATCH_ROWS, axis=0)[rows, columns]
 
 
-def _labelled_patches(strip: np.ndarray, true_rows: np.ndarray, sampler: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_patches(
+    strip: np.ndarray, true_rows: np.ndarray, sampler: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Patches on the trace, and patches away from it that are drawn in proportion to how dark they are."""
     true_rows = true_rows[: strip.shape[1]]
     printed = np.flatnonzero((true_rows >= 0) & (true_rows <= len(strip) - 1))
     on_columns = sampler.permutation(printed)[:_TRAINING_COLUMNS]
-    clutter = (strip[:, printed].astype(float) + 0.01) ** 2 * (np.abs(np.arange(len(strip))[:, None] - true_rows[printed]) > 2)
+    clutter = (strip[:, printed].astype(float) + 0.01) ** 2 * (
+        np.abs(np.arange(len(strip))[:, None] - true_rows[printed]) > 2
+    )
     picks = np.searchsorted(np.cumsum(clutter), sampler.uniform(0, 0.999, 2 * len(on_columns)) * clutter.sum())
     off_rows, off_columns = np.divmod(picks, max(len(printed), 1))
     rows = np.concatenate([np.rint(true_rows[on_columns]).astype(int), off_rows])

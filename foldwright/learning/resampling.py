@@ -73,6 +73,8 @@ def pseudo_label(
     guesses = [clip(finite(name), 0.0, 1.0) for name in predictions]
     is_pseudo = ~all_present(map(finite, targets))
     confidence = F.when(is_pseudo, row_sum(1 - 4 * guess * (1 - guess) for guess in guesses) / len(guesses))
-    values = {name: F.when(is_pseudo, guess).otherwise(column(name)) for name, guess in zip(targets, guesses, strict=True)}
+    values = {
+        name: F.when(is_pseudo, guess).otherwise(column(name)) for name, guess in zip(targets, guesses, strict=True)
+    }
     rows = df.select(*columns(ids), *named(values), is_pseudo.alias("is_pseudo"), confidence.alias("confidence"))
     return rows.where(~F.col("is_pseudo") | (F.col("confidence") > threshold))

@@ -21,7 +21,9 @@ from foldwright.operators.joins import lookup
 from foldwright.runtime import checkpoint
 
 
-def fit_ridge(df: DataFrame, features: Sequence[str], target: str, alpha: float, output: str = "prediction") -> LinearModel:
+def fit_ridge(
+    df: DataFrame, features: Sequence[str], target: str, alpha: float, output: str = "prediction"
+) -> LinearModel:
     """Minimise the sum of squared errors plus ``alpha`` times the sum of squared slopes; the intercept is free."""
     means, centred = _centred(df, [*features, target])
     (sums,) = df.agg(_product_sums(centred)).collect()[0]
@@ -52,7 +54,13 @@ def ridge_out_of_group(
     n_train = (float(np.nan_to_num(overall[0])) - F.col("_sums")[0]).cast("bigint")
     models = own_sums.select(*columns(group), n_train.alias("n_train"), weights_without("_sums").alias("_weights"))
     cases = [
-        {"alpha": alpha, "target_name": targets[index], "_target": index, "_start": case * width, "_mean": means[width - 1 + index]}
+        {
+            "alpha": alpha,
+            "target_name": targets[index],
+            "_target": index,
+            "_start": case * width,
+            "_mean": means[width - 1 + index],
+        }
         for case, (alpha, index) in enumerate(product(alphas, range(len(targets))))
     ]
     case_type = "array<struct<alpha: double, target_name: string, _target: int, _start: int, _mean: double>>"

@@ -32,7 +32,9 @@ def fit_tile_network(images: DataFrame, masks: DataFrame, classes: int) -> Pipel
                     pixel_classes[run["first"] - 1 : run["last"]] = truth["class_id"]
             labels = _tiles(pixel_classes.reshape(image["width"], -1).T)[TILE // 2, TILE // 2].ravel()
             shuffled = patch_sampler(image["image_id"]).permutation(len(labels))
-            picks = np.concatenate([shuffled[labels[shuffled] == label][:_TRAINING_TILES_PER_CLASS] for label in range(classes + 1)])
+            picks = np.concatenate(
+                [shuffled[labels[shuffled] == label][:_TRAINING_TILES_PER_CLASS] for label in range(classes + 1)]
+            )
             yield patch_batch(image["image_id"], _tile_measures(image).reshape(len(labels), -1)[picks], labels[picks])
 
     patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
@@ -47,7 +49,9 @@ def segment(images: DataFrame, network: PatchNetwork) -> DataFrame:
             scores = network(_tile_measures(image))
             by_column = scores.argmax(axis=2).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
             pixel_classes = by_column[: image["width"], : image["height"]].ravel()
-            edges = np.concatenate([[0], np.flatnonzero(pixel_classes[1:] != pixel_classes[:-1]) + 1, [len(pixel_classes)]])
+            edges = np.concatenate(
+                [[0], np.flatnonzero(pixel_classes[1:] != pixel_classes[:-1]) + 1, [len(pixel_classes)]]
+            )
             order = np.argsort(pixel_classes[edges[:-1]], kind="stable")
             runs = pa.StructArray.from_arrays([edges[:-1][order] + 1, edges[1:][order]], ["first", "last"])
             class_ids = np.arange(1, scores.shape[2] + 1, dtype=np.int32)

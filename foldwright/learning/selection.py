@@ -74,7 +74,9 @@ def variance_ranking(df: DataFrame, vector: str, width: int) -> DataFrame:
 
 def correlation_ranking(df: DataFrame, vector: str, width: int, targets: Sequence[str]) -> DataFrame:
     """Per ``target_name`` and position: ``n_labels``, ``correlation`` and the ``correlation_rank`` by its size."""
-    labels = to_long(df, [dense(vector, width).alias("_vector")], {name: finite(name) for name in targets}, "target_name", "_label")
+    labels = to_long(
+        df, [dense(vector, width).alias("_vector")], {name: finite(name) for name in targets}, "target_name", "_label"
+    )
     cells = array_to_long(labels.where(F.col("_label").isNotNull()), ["target_name", "_label"], "_vector", "feature_no")
     measured = cells.groupBy("target_name", "feature_no").agg(
         F.count("*").alias("n_labels"), correlation("value", "_label").alias("correlation")

@@ -21,7 +21,7 @@ from foldwright.learning.encoding import SKEW_THRESHOLD
 from foldwright.operators.ordering import top_k
 from foldwright.operators.quantiles import QUARTILES, quantiles
 from foldwright.operators.reshape import array_to_long, to_long
-from foldwright.runtime import run_all
+from foldwright.runtime import run_all, shareable
 
 # Scaled numbers and category indicators, for linear models and networks.
 FEATURES = "features"
@@ -106,7 +106,9 @@ class FittedEncoder(Stage):
             {"idx": index, "name": name, "num_vals": len(known) + 1}
             for index, (name, known) in enumerate(levels.items(), len(rules))
         ]
-        attributes = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(rules) + len(levels)}} if nominal else {}
+        attributes = (
+            {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(rules) + len(levels)}} if nominal else {}
+        )
         coded = F.concat(numbers, F.array(*codes).cast("array<double>"), *padding)
         return dataset.select(
             "*",
@@ -132,6 +134,7 @@ class TableEncoder:
     max_null_share: float = 1.0
 
     def fit(self, train: DataFrame) -> FittedEncoder:
+        train = shareable(train)
         cells = array_to_long(train, [], F.array(*map(column, self.numeric)).cast("array<double>"))
         moments, quartiles, levels = run_all(
             lambda: self._moments(cells), lambda: self._quartiles(cells), lambda: self._levels(train)
@@ -179,7 +182,9 @@ class TableEncoder:
 
 def chain(*stages: Transformer) -> PipelineModel:
     """One flat model that applies fitted stages, or whole models, in order."""
-    return PipelineModel([part for stage in stages for part in (stage.stages if isinstance(stage, PipelineModel) else [stage])])
+    return PipelineModel(
+        [part for stage in stages for part in (stage.stages if isinstance(stage, PipelineModel) else [stage])]
+    )
 
 
 def _signed_log(value: Column) -> Column:

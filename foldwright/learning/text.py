@@ -11,19 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, bind, column, columns
-from foldwright.functions.text import char_ngrams, clean_text, remove_stopwords, squeeze, strip_suffixes, word_ngrams, words
+from foldwright.functions.text import (
+    char_ngrams,
+    clean_text,
+    remove_stopwords,
+    squeeze,
+    strip_suffixes,
+    word_ngrams,
+    words,
+)
 from foldwright.learning.metrics import DECISION_THRESHOLD
 from foldwright.learning.stages import FEATURES, Stage, chain
 from foldwright.operators.terms import fit_vocabulary
-from foldwright.runtime import in_parallel
+from foldwright.runtime import in_parallel, shareable
 
 
-class TermExtractor(Stage):
-    """Adds a text's terms as an array; its state is the settings of a :class:`TfidfFeatures`."""
+class FittedTfidf(Stage):
+    """Adds a text's TF-IDF vector, from the ``settings`` of a :class:`TfidfFeatures` and each term's ``idf``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        settings = TfidfFeatures(**self.state)
-        return dataset.withColumn(settings.step("terms"), settings.terms())
+        state = self.state
+        settings, idf = TfidfFeatures(**state["settings"]), state["idf"]
+        vectorise = chain(
+            CountVectorizerModel.from_vocabulary(list(idf), "_terms", "_counts"),
+            ElementwiseProduct(scalingVec=list(idf.values()), inputCol="_counts", outputCol="_weights"),
+            Normalizer(inputCol="_weights", outputCol=settings.output),
+        )
+        return vectorise.transform(dataset.withColumn("_terms", settings.terms())).drop("_terms", "_counts", "_weights")
 
 
 @dataclass(frozen=True)
@@ -44,9 +58,6 @@ class TfidfFeatures:
     max_share: float = 0.8
     output: str = FEATURES
 
-    def step(self, name: str) -> str:
-        return f"{self.output}_{name}"
-
     def terms(self) -> Column:
         if self.analyzer != "word":
             within_words = self.analyzer == "char_wb"
@@ -55,17 +66,11 @@ class TfidfFeatures:
         stems = words(strip_suffixes(F.array_join(kept, " "), self.suffixes)) if self.suffixes else kept
         return word_ngrams(stems, self.sizes)
 
-    def fit(self, train: DataFrame) -> PipelineModel:
+    def fit(self, train: DataFrame) -> FittedTfidf:
         fitted = fit_vocabulary(train, self.terms(), self.max_terms, self.min_docs, self.max_share)
         # MLlib refuses an empty vocabulary; the empty term never occurs.
         idf = dict(sorted(fitted.select("term", "idf").collect())) or {"": 1.0}
-        terms, counts, weights = self.step("terms"), self.step("counts"), self.step("weights")
-        return chain(
-            TermExtractor.of(**asdict(self)),
-            CountVectorizerModel.from_vocabulary(list(idf), terms, counts),
-            ElementwiseProduct(scalingVec=list(idf.values()), inputCol=counts, outputCol=weights),
-            Normalizer(inputCol=weights, outputCol=self.output),
-        )
+        return FittedTfidf.of(settings=asdict(self), idf=idf)
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,7 @@ class FeatureUnion:
     output: str = FEATURES
 
     def fit(self, train: DataFrame) -> PipelineModel:
+        train = shareable(train)
         assembler = VectorAssembler(inputCols=[block.output for block in self.blocks], outputCol=self.output)
         return chain(*in_parallel(lambda block: block.fit(train), self.blocks), assembler)
 
@@ -87,7 +93,9 @@ def sentiment_columns(p_positive: ColumnRef) -> dict[str, Column]:
     return {"sentiment": sentiment, "confidence": F.greatest(chance, 1 - chance)}
 
 
-def label_trends(scored: DataFrame, period: ColumnRef, label: str = "sentiment", confidence: str = "confidence") -> DataFrame:
+def label_trends(
+    scored: DataFrame, period: ColumnRef, label: str = "sentiment", confidence: str = "confidence"
+) -> DataFrame:
     """The count ``n_rows`` and the ``mean_confidence`` of each predicted label in each period."""
     trends = scored.groupBy(*columns([period, label]))
     return trends.agg(F.count("*").alias("n_rows"), F.avg(column(confidence)).alias("mean_confidence"))

@@ -44,7 +44,9 @@ def fit_lexicon(pairs: DataFrame) -> DataFrame:
     links = links.withColumn("translation", F.explode("band"))
     links = checkpoint(links.groupBy("language", "word", "translation").count())
     for side in ("word", "translation"):
-        links = lookup(links, links.groupBy("language", side).agg(F.sum("count").alias(f"n_{side}")), ["language", side])
+        links = lookup(
+            links, links.groupBy("language", side).agg(F.sum("count").alias(f"n_{side}")), ["language", side]
+        )
     dice = 2 * F.col("count") / (F.col("n_word") + F.col("n_translation"))
     best = links.groupBy("language", "word").agg(
         F.min_by("translation", F.struct(-dice, "translation")).alias("translation"), F.sum("count").alias("n_links")

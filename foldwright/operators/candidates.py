@@ -24,7 +24,9 @@ def bleu(df: DataFrame, keys: Sequence[str], truth: str, candidate: str, max_ord
     """
     orders = range(1, max_order + 1)
     sides = {"_candidate": candidate, "_truth": truth}
-    tokens = cluster(df, keys).select(*columns(keys), *(words(F.lower(column(text))).alias(side) for side, text in sides.items()))
+    tokens = cluster(df, keys).select(
+        *columns(keys), *(words(F.lower(column(text))).alias(side) for side, text in sides.items())
+    )
     sized = tokens.withColumns({f"{side}_length": F.size(side) for side in sides})
     row = [*columns(keys), "_candidate_length", "_truth_length"]
     lists = [
@@ -32,13 +34,17 @@ def bleu(df: DataFrame, keys: Sequence[str], truth: str, candidate: str, max_ord
         for side in sides
         for order in orders
     ]
-    grams = sized.select(*row, F.inline(F.array(*lists))).select(*row, "_side", "_order", F.explode_outer("_grams").alias("_gram"))
+    grams = sized.select(*row, F.inline(F.array(*lists))).select(
+        *row, "_side", "_order", F.explode_outer("_grams").alias("_gram")
+    )
     uses = [F.count(F.when(F.col("_side") == side, F.col("_gram"))) for side in sides]
     clipped = grams.groupBy(*row, "_order", "_gram").agg(F.least(*uses).alias("_matches"))
 
     length = F.col("_candidate_length")
     matched = {order: F.sum(F.when(F.col("_order") == order, F.col("_matches"))) for order in orders}
-    log_precision = row_sum(F.ln(F.try_divide(count, length - order + 1)) for order, count in matched.items()) / max_order
+    log_precision = (
+        row_sum(F.ln(F.try_divide(count, length - order + 1)) for order, count in matched.items()) / max_order
+    )
     log_brevity = F.least(1 - F.try_divide("_truth_length", length), F.lit(0.0))
     score = F.when(all_of(count > 0 for count in matched.values()), F.exp(log_precision + log_brevity)).otherwise(0.0)
     return clipped.groupBy(*row).agg(score.alias("bleu")).select(*columns(keys), "bleu")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, columns
 from foldwright.functions.numeric import finite
-from foldwright.functions.seeded import DEFAULT_SEED, seeded_hash
+from foldwright.functions.seeded import DEFAULT_SEED, uniform
 from foldwright.operators.joins import lookup
 from foldwright.operators.ordering import top_k
 from foldwright.operators.profiling import target_correlations
@@ -17,10 +17,11 @@ from foldwright.operators.projection import feature_names
 from foldwright.operators.quantiles import quantiles
 from foldwright.operators.reshape import to_long
 from foldwright.operators.summaries import group_mode
-from foldwright.runtime import run_all
+from foldwright.runtime import checkpoint, run_all, shareable
 
 MAX_NULL_SHARE = 0.5
 MIN_STD = 1e-10
+_SAMPLE_MARGIN = 4
 
 
 def scrub_non_finite(df: DataFrame, names: Sequence[str], fill: float | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def modes(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
 def impute(df: DataFrame, names: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Fill missing numbers with the median and missing text with the commonest value."""
-    fit_on = df if fit_on is None else fit_on
+    fit_on = shareable(df if fit_on is None else fit_on)
     numbers = [name for name in feature_names(df) if name in names]
     texts = [name for name in names if name not in numbers]
     typical_numbers, typical_texts = run_all(lambda: medians(fit_on, numbers), lambda: modes(fit_on, texts))
@@ -88,5 +89,13 @@ def dedupe(df: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnRef], coun
 
 
 def sample_rows(df: DataFrame, size: int, ids: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer."""
-    return top_k(df.withColumn("_draw", seeded_hash(seed, "sample", *ids)), ["_draw", *ids], size).drop("_draw")
+    """A repeatable uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer.
+
+    The rows with the lowest draws are taken. In a large table, draws far too high to be among them are ruled out
+    first, since otherwise every task would send ``size`` rows to the final merge.
+    """
+    drawn, total = df.withColumn("_draw", uniform(seed, "sample", *ids)), df.count()
+    if total > _SAMPLE_MARGIN * size:
+        contenders = checkpoint(drawn.where(F.col("_draw") < _SAMPLE_MARGIN * size / total))
+        drawn = contenders if contenders.count() >= size else drawn
+    return top_k(drawn, ["_draw", *ids], size).drop("_draw")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef, bind, column, columns, positions
+from foldwright.functions.columns import ColumnRef, bind, columns, positions
 from foldwright.functions.passages import (
     anchor_context,
     clause_sentences,
@@ -92,7 +92,9 @@ def align_sentences(
             targets[link[1]].alias("target_sentence"),
         )
 
-    split = df.select(*columns(ids), clause_sentences(source).alias("_sources"), punctuated_sentences(target).alias("_targets"))
+    split = df.select(
+        *columns(ids), clause_sentences(source).alias("_sources"), punctuated_sentences(target).alias("_targets")
+    )
     pairs = split.select(*columns(ids), F.inline(F.transform(methods[method], paired)))
     return pairs.withColumn("length_ratio", word_count("target_sentence") / word_count("source_sentence"))
 
@@ -104,7 +106,9 @@ def build_parallel_corpus(documents: DataFrame, source: str, target: str, prefer
     that competed, and ``passes_filter`` tells whether the winner's lengths are plausible.
     """
     ids = [name for name in documents.columns if name not in (source, target)]
-    pairs = dedupe(align_sentences(documents, ids, source, target), ["source_sentence"], [*prefer, "source_no"], "n_found")
+    pairs = dedupe(
+        align_sentences(documents, ids, source, target), ["source_sentence"], [*prefer, "source_no"], "n_found"
+    )
     sized = [F.length(side).between(*PLAUSIBLE_LENGTH) for side in ("source_sentence", "target_sentence")]
     return pairs.withColumn("passes_filter", sized[0] & sized[1] & F.col("length_ratio").between(*PLAUSIBLE_RATIO))
 
@@ -135,7 +139,9 @@ def augment_text(
         return F.when(F.col("dropped") & (F.size(items) > 1), survivors).otherwise(items)
 
     variants = df.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(copies))))
-    variants = variants.withColumns({kind: is_noisy & (uniform(seed, kind, *copy) < 0.5) for kind in ("dropped", "swapped")})
+    variants = variants.withColumns(
+        {kind: is_noisy & (uniform(seed, kind, *copy) < 0.5) for kind in ("dropped", "swapped")}
+    )
     kept = F.col("_words")
     order = swapped_order(F.when(F.col("swapped"), F.size(kept)).otherwise(0), seeded_hash(seed, "swaps", *copy))
     reordered = F.when(F.col("swapped"), F.transform("_order", lambda place: kept[place])).otherwise(kept)

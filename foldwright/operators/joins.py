@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from foldwright.functions.columns import column, columns, named
-from foldwright.functions.numeric import all_of, clip, row_sum
+from foldwright.functions.numeric import all_of, clip
 from foldwright.functions.vectors import dense
 from foldwright.operators.ordering import latest
 from foldwright.runtime import checkpoint
@@ -19,6 +19,7 @@ ROWS_PER_SALT = 250_000
 # Only the heaviest keys are split. Any other key then holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 20_000
 MAX_SALTS = 20_000
+_WORD_BYTES = 8
 
 
 class Dimension:
@@ -32,8 +33,9 @@ class Dimension:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        row_bytes = row_sum(_bytes(column(field.name), field.dataType) for field in table.schema)
-        self.is_small = (self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
+        row_bytes = F.lit(_bytes(F.col("row"), table.schema))
+        ((size,),) = self.table.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).collect()
+        self.is_small = (size or 0) <= BROADCAST_BYTES
 
     def attach(
         self,
@@ -182,17 +184,19 @@ def _hashable(df: DataFrame) -> list[Column]:
     return [column(field.name) for field in df.schema if "map<" not in field.dataType.simpleString()]
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """About how much memory a value takes in a row."""
-    word = F.lit(8).cast("bigint")
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About how much memory a value takes in a row; a plain number if that is always the same."""
+    if isinstance(data_type, StructType):
+        sizes = [_bytes(value[field.name], field.dataType) for field in data_type]
+        fixed = sum(size for size in sizes if isinstance(size, int))
+        return sum((size for size in sizes if not isinstance(size, int)), _WORD_BYTES + fixed)
     if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
-    elif isinstance(data_type, StructType):
-        content = row_sum(_bytes(value[field.name], field.dataType) for field in data_type)
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, word, lambda total, item: total + _bytes(item, data_type.elementType))
+        none = F.lit(0).cast("bigint")
+        content = F.aggregate(value, none, lambda total, item: total + _bytes(item, data_type.elementType))
     elif isinstance(data_type, MapType):
-        content = F.octet_length(F.to_json(value)) + 16 * F.size(value)
+        content = F.octet_length(F.to_json(value)) + 2 * _WORD_BYTES * F.size(value)
     else:
-        return word
-    return word + F.coalesce(content, F.lit(0))
+        return _WORD_BYTES
+    return 2 * _WORD_BYTES + F.coalesce(content.cast("bigint"), F.lit(0))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import columns
+from foldwright.functions.columns import columns, named
 from foldwright.functions.numeric import all_present, square
 from foldwright.functions.shapes import Outline, Placement, corners, interiors_meet, reach
 from foldwright.operators.spatial import close_pairs
+from foldwright.runtime import checkpoint
 
 
 def bounding_boxes(
@@ -47,18 +48,22 @@ def collisions(
     pieces: DataFrame, layout: Sequence[str], piece_id: str, outline: Outline, min_distance: float = 0.0
 ) -> DataFrame:
     """The pairs ``piece_a``, ``piece_b`` of a layout that overlap or whose origins are nearer than ``min_distance``."""
-    placed = _with_turn(pieces.where(all_present(["x", "y", "deg"]))).select(*columns([*layout, piece_id, *Placement._fields]))
-    pairs = close_pairs(placed, layout, piece_id, max(min_distance, 2 * reach(outline)))
+    placed = _with_turn(pieces.where(all_present(["x", "y", "deg"]))).select(
+        *columns([*layout, piece_id, *Placement._fields])
+    )
+    pairs = close_pairs(checkpoint(placed), layout, piece_id, max(min_distance, 2 * reach(outline)))
     first, second = (Placement(*(F.col(side)[name] for name in Placement._fields)) for side in "ab")
-    judged = pairs.select(
+    related = pairs.select(
         *columns(layout),
         F.col("a")[piece_id].alias("piece_a"),
         F.col("b")[piece_id].alias("piece_b"),
         "distance",
         (F.col("distance") < min_distance).alias("is_close"),
-        interiors_meet(outline, first, second).alias("is_overlap"),
+        # A generator keeps Spark from copying this formula into every term of the filter below.
+        F.inline(F.array(F.struct(*named(second.seen_from(first)._asdict())))),
     )
-    return judged.where(F.col("is_close") | F.col("is_overlap"))
+    judged = related.withColumn("is_overlap", interiors_meet(outline, Placement(*columns(Placement._fields))))
+    return judged.where(F.col("is_close") | F.col("is_overlap")).drop(*Placement._fields)
 
 
 def _with_turn(pieces: DataFrame) -> DataFrame:

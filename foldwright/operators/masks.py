@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.columns import ColumnRef, bind, column, columns, positions
 from foldwright.functions.numeric import flag, quotient
 from foldwright.functions.text import SPACE, or_empty, words
+from foldwright.runtime import cluster
 
 
 class Canvas(NamedTuple):
@@ -55,7 +56,7 @@ def parse_runs(text: ColumnRef, canvas: Canvas) -> Column:
 
 def merged_runs(masks: DataFrame, keys: Sequence[str], runs: ColumnRef) -> DataFrame:
     """One row per maximal run (``first``, ``last``) of each mask, overlapping and touching runs being joined."""
-    listed = masks.select(*columns(keys), F.inline(column(runs)))
+    listed = cluster(masks, keys).select(*columns(keys), F.inline(column(runs)))
     ordered = Window.partitionBy(*columns(keys)).orderBy("first", "last")
     opens = flag(F.col("first") > _reached(F.col("last"), ordered) + 1)
     numbered = listed.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(ordered))
@@ -110,7 +111,9 @@ def dice(pairs: DataFrame, keys: Sequence[str], truth: ColumnRef, pred: ColumnRe
     areas = swept.groupBy(*columns(keys)).agg(*(F.sum(name).alias(name) for name in members))
     total = F.col("true_area") + F.col("pred_area")
     overlap = total - F.col("_union")
-    return areas.withColumns({"overlap": overlap, "dice": F.try_divide(2 * overlap + smooth, total + smooth)}).drop("_union")
+    return areas.withColumns(
+        {"overlap": overlap, "dice": F.try_divide(2 * overlap + smooth, total + smooth)}
+    ).drop("_union")
 
 
 def drop_small_regions(masks: DataFrame, runs: ColumnRef, canvas: Canvas, min_size: int = 3500) -> DataFrame:

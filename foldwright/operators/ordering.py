@@ -22,7 +22,9 @@ def sort_and_number(df: DataFrame, order: Sequence[ColumnRef], name: str = "row_
     to join the counts up. The sorted rows are checkpointed, so a lost executor cannot change the numbers.
     """
     ranged = df.repartitionByRange(*columns(order)).sortWithinPartitions(*columns(order))
-    stored = checkpoint(ranged.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    stored = checkpoint(
+        ranged.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
     parts = sorted(stored.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect())
     shifts, next_number = [0] * (parts[-1][0] + 1 if parts else 0), start
     for part, size, first_serial in parts:
@@ -70,4 +72,5 @@ def latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows of the biggest group. Only the key columns are read."""
     sizes = df.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    return sizes.agg(F.max("_rows")).collect()[0][0] or 0
+    largest = sizes.select("_rows").orderBy(F.desc("_rows")).first()
+    return largest[0] if largest else 0

@@ -109,7 +109,9 @@ def histogram(
     cells = _finite_cells(df, named(classes), names)
     # One row per listed column, so the ranges are safe to broadcast.
     ranges = checkpoint(cells.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high")))
-    binned = cells.join(F.broadcast(ranges), "feature").withColumn("bin_no", equal_width_bin("value", "low", "high", bins))
+    binned = cells.join(F.broadcast(ranges), "feature").withColumn(
+        "bin_no", equal_width_bin("value", "low", "high", bins)
+    )
     counts = binned.groupBy("feature", "bin_no").agg(*(F.count_if(column(name)).alias(name) for name in classes))
     low, high, number = F.col("low"), F.col("high"), F.col("bin_no")
     width = (high - low) / bins
@@ -156,7 +158,9 @@ def density(df: DataFrame, names: Sequence[str], grid: Sequence[float], by: Sequ
 
     spread_over_grid = with_group_values(checkpoint(values), by, scott).select("*", points)
     estimates = {f"{name}_density": estimate(name, F.col(key)) for key, name in widths.items()}
-    return spread_over_grid.groupBy(*columns(by), "grid_no").agg(F.max("grid_value").alias("grid_value"), *named(estimates))
+    return spread_over_grid.groupBy(*columns(by), "grid_no").agg(
+        F.max("grid_value").alias("grid_value"), *named(estimates)
+    )
 
 
 def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:

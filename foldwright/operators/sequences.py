@@ -55,6 +55,20 @@ class RowFeatures:
     def __init__(self, *steps: Step, before: int = 0, after: int = 0):
         self.steps, self.before, self.after = steps, before, after
 
+    @classmethod
+    def together(cls, *features: RowFeatures) -> RowFeatures:
+        """Independent features as one, with their steps side by side."""
+
+        def merged(steps: Sequence[Step | None]) -> Step:
+            return lambda window: {name: value for step in steps if step for name, value in step(window).items()}
+
+        levels = map(merged, zip_longest(*(item.steps for item in features)))
+        return cls(*levels, before=max(item.before for item in features), after=max(item.after for item in features))
+
+    def then(self, expressions: Mapping[str, Column]) -> RowFeatures:
+        """These features, followed by row-local columns computed from them."""
+        return RowFeatures(*self.steps, lambda _: expressions, before=self.before, after=self.after)
+
 
 def sequences(
     df: DataFrame,
@@ -192,7 +206,9 @@ class Sequences:
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*columns(self._group)).orderBy(*columns([_POSITION] if self.block_rows else self.order))
+        return Window.partitionBy(*columns(self._group)).orderBy(
+            *columns([_POSITION] if self.block_rows else self.order)
+        )
 
     @property
     def _owner(self) -> Column:

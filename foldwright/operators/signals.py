@@ -22,7 +22,9 @@ def pair_traces(
     """Bring each key's two traces together as ``truth`` and ``pred``; ``n_samples`` is their common length."""
     truth, pred = (F.first(F.when(side, column(samples)), ignorenulls=True) for side in (is_truth, is_pred))
     pairs = df.groupBy(*columns(keys)).agg(truth.alias("truth"), pred.alias("pred")).dropna(subset=["truth", "pred"])
-    return pairs.withColumn("n_samples", F.least(F.size("truth"), F.size("pred"))).where(F.col("n_samples") >= min_samples)
+    return pairs.withColumn("n_samples", F.least(F.size("truth"), F.size("pred"))).where(
+        F.col("n_samples") >= min_samples
+    )
 
 
 def best_lag(truth: np.ndarray, pred: np.ndarray, max_shift: int) -> int:
@@ -39,7 +41,9 @@ def align_signals(pairs: DataFrame, max_shift: int = 100) -> DataFrame:
     ``signal_power`` and remaining ``noise_power``.
     """
 
-    @F.arrow_udf("shift_samples int, level_offset double, signal_power double, noise_power double, aligned array<double>")
+    @F.arrow_udf(
+        "shift_samples int, level_offset double, signal_power double, noise_power double, aligned array<double>"
+    )
     def align(truths: pa.Array, preds: pa.Array) -> pa.Array:
         rows = []
         for truth, pred in _common_parts(truths, preds):

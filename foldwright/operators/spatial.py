@@ -31,7 +31,9 @@ def close_pairs(points: DataFrame, scene: Sequence[str], point_id: str, within:
     """
     details = F.struct(*columns(name for name in points.columns if name not in scene))
     cells = _located(points).select(
-        *columns(scene), _cell(F.col("x"), within).alias("_cx"), _cell(F.col("y"), within).alias("_cy"), details.alias("a")
+        *columns(scene), _cell(F.col("x"), within).alias("_cx"), _cell(F.col("y"), within).alias("_cy"), details.alias(
+            "a"
+        )
     )
     step, a, b = F.col("_step"), F.col("a"), F.col("b")
     probes = cells.withColumn("_step", F.explode(constant(_FORWARD_CELLS, "array<array<int>>")))

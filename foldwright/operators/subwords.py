@@ -84,7 +84,9 @@ def train_bpe(corpus: DataFrame, text: ColumnRef, vocab_size: int = 5000) -> Sub
 def _leading_pairs(words: DataFrame) -> list[Merge]:
     pairs = words.select(F.explode(matches("spelling", "(?= ([^ ]+  [^ ]+) ) ", 1)).alias("pair"), "count")
     totals = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
-    sides = totals.select(*(F.substring_index("pair", "  ", end).alias(side) for side, end in (("left", 1), ("right", -1))), "count")
+    sides = totals.select(
+        *(F.substring_index("pair", "  ", end).alias(side) for side, end in (("left", 1), ("right", -1))), "count"
+    )
     return [Merge(*row) for row in sides.orderBy(F.desc("count"), "left", "right").limit(_PAIRS_PER_PASS).collect()]
 
 

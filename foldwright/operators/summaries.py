@@ -72,7 +72,9 @@ def value_counts(df: DataFrame, values: Sequence[str] | Mapping[str, Column], we
     return group_transform(counts, ["feature"], spread).withColumns(shares).drop(*spread)
 
 
-def period_counts(df: DataFrame, moment: str, grains: Sequence[str], also: Mapping[str, str] | None = None) -> DataFrame:
+def period_counts(
+    df: DataFrame, moment: str, grains: Sequence[str], also: Mapping[str, str] | None = None
+) -> DataFrame:
     """:func:`value_counts` of calendar periods (see ``period_label``) and of the columns named in ``also``."""
     also = also or {}
     days = df.groupBy(column(moment).cast("date").alias("_day"), *columns(also.values())).agg(F.count("*").alias("_n"))

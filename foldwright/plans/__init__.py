@@ -14,5 +14,7 @@ from pyspark.sql import DataFrame
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every job, under a name such as ``commerce.monthly_revenue``."""
-    subjects = {found.name: importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)}
+    subjects = {
+        found.name: importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+    }
     return {f"{name}.{job}": getattr(subject, job) for name, subject in subjects.items() for job in subject.__all__}

@@ -7,7 +7,7 @@ from foldwright.plans.chemistry.molecules import (
     melting_point_model,
     recursive_selection,
 )
-from foldwright.plans.chemistry.polymers import merge_sources, property_model
+from foldwright.plans.chemistry.polymers import merge_sources, property_correlations, property_model
 from foldwright.plans.chemistry.reactions import process_features, ramp_validation, solvent_mix, yield_model
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "melting_point_model",
     "merge_sources",
     "process_features",
+    "property_correlations",
     "property_model",
     "ramp_validation",
     "recursive_selection",

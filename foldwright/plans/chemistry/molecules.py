@@ -11,7 +11,13 @@ from foldwright.learning.blending import blend
 from foldwright.learning.encoding import random_fourier
 from foldwright.learning.estimators import REGRESSION, boosted, fit_models, forest, ridge, training_layout
 from foldwright.learning.metrics import regression_metrics
-from foldwright.learning.selection import chosen_positions, correlation_ranking, expand_positions, select_by_model, variance_ranking
+from foldwright.learning.selection import (
+    chosen_positions,
+    correlation_ranking,
+    expand_positions,
+    select_by_model,
+    variance_ranking,
+)
 from foldwright.learning.splits import HOLDOUT, SCORE, TRAIN, group_holdout, in_split
 from foldwright.learning.stages import TableEncoder
 from foldwright.operators import graphs
@@ -47,7 +53,9 @@ def descriptor_selection(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Also writes the polymers with squares and roots of each property's ten most correlated descriptors.
     """
-    polymers = family(spark, data_dir, "polymer").dropna(subset="descriptors").select("record_id", "descriptors", *POLYMER_PROPERTIES)
+    polymers = family(spark, data_dir, "polymer").dropna(subset="descriptors").select(
+        "record_id", "descriptors", *POLYMER_PROPERTIES
+    )
     correlations = correlation_ranking(polymers, "descriptors", DESCRIPTORS, POLYMER_PROPERTIES)
     ranking = correlations.join(variance_ranking(polymers, "descriptors", DESCRIPTORS), "feature_no").select(
         F.col("target_name").alias("property_name"),
@@ -70,9 +78,13 @@ def recursive_selection(spark: SparkSession, data_dir: str, out_dir: str | None
     polymers = family(spark, data_dir, "polymer").dropna(subset="descriptors")
     polymers = polymers.select("record_id", dense("descriptors", DESCRIPTORS).alias("descriptors"), "ffv")
     measured = training_layout(polymers.where(is_finite("ffv")), ["record_id"])
-    verdicts = select_by_model(measured, "descriptors", DESCRIPTORS, forest(REGRESSION, depth=5).on(label="ffv"), k=8, step=4)
+    verdicts = select_by_model(
+        measured, "descriptors", DESCRIPTORS, forest(REGRESSION, depth=5).on(label="ffv"), k=8, step=4
+    )
     survivors = [verdict.feature_no for verdict in verdicts if verdict.dropped_in is None]
-    Outputs(spark, out_dir).table("reduced_polymers", polymers.withColumn("descriptors", take("descriptors", survivors)))
+    Outputs(spark, out_dir).table(
+        "reduced_polymers", polymers.withColumn("descriptors", take("descriptors", survivors))
+    )
     rows = [(position, dropped_in, dropped_in is None, importance) for position, dropped_in, importance in verdicts]
     return literal_table(spark, rows, "feature_no int, dropped_in int, is_selected boolean, importance double")
 
@@ -87,13 +99,17 @@ def melting_point_model(spark: SparkSession, data_dir: str, out_dir: str | None
     split = F.when(measured.isNull(), SCORE).when(group_holdout(["smiles"], 0.1), HOLDOUT).otherwise(TRAIN)
     inputs = [*descriptors, *graphs.graph_feature_names()]
     molecules = graphs.graph_features(family(spark, data_dir, "melting"), "atoms", "bonds").withColumns(descriptors)
-    table = training_layout(molecules.select("record_id", measured.alias("measured"), split.alias("split"), *inputs), ["record_id"])
+    table = training_layout(
+        molecules.select("record_id", measured.alias("measured"), split.alias("split"), *inputs), ["record_id"]
+    )
     learners = {"pred_ridge": ridge(), "pred_boosted": boosted(REGRESSION, trees=15, depth=3)}
     learners = {name: learner.on(label="measured", without_examples=0.0) for name, learner in learners.items()}
     scored = fit_models(table.where(in_split(TRAIN)), learners, TableEncoder(inputs)).transform(table)
     predicted = checkpoint(scored.select("record_id", "measured", "split", blend(list(learners)).alias("prediction")))
     run_all(
-        lambda: outputs.json("holdout_error", regression_metrics(predicted.where(in_split(HOLDOUT)), [], "measured", "prediction")),
+        lambda: outputs.json(
+            "holdout_error", regression_metrics(predicted.where(in_split(HOLDOUT)), [], "measured", "prediction")
+        ),
         lambda: outputs.csv("submission", predicted.where(in_split(SCORE)).select("record_id", "prediction")),
     )
     return predicted

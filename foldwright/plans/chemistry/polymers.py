@@ -13,7 +13,7 @@ from foldwright.learning.metrics import regression_metrics
 from foldwright.learning.splits import group_fold
 from foldwright.learning.stages import TableEncoder
 from foldwright.operators.cleaning import dedupe, scrub_non_finite
-from foldwright.operators.profiling import coverage_gain
+from foldwright.operators.profiling import corr_matrix, coverage_gain
 from foldwright.operators.reshape import stack, to_wide
 from foldwright.plans.chemistry.molecules import DESCRIPTORS, POLYMER_PROPERTIES, family
 from foldwright.runtime import checkpoint, run_all
@@ -24,7 +24,9 @@ from foldwright.sources.tables import write_table
 
 MAIN_FILE, TEST_FILE = "train.csv", "test.csv"
 # Names that mark a file as holding training measurements.
-TRAINING_FILES = TableRule(r"(?s)(train|additional|extra|supplemental|augment).*\.csv\Z", schemas.POLYMER_RECORDS, ["smiles"])
+TRAINING_FILES = TableRule(
+    r"(?s)(train|additional|extra|supplemental|augment).*\.csv\Z", schemas.POLYMER_RECORDS, ["smiles"]
+)
 FOLDS = 5
 _TABLE = "training_table"
 
@@ -54,6 +56,11 @@ def merge_sources(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
     return merged
 
 
+def property_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each two polymer properties are measured together, and how they correlate."""
+    return corr_matrix(family(spark, data_dir, "polymer"), POLYMER_PROPERTIES)
+
+
 def property_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict five sparsely measured properties from descriptors, with one boosted model per property.
 
@@ -62,15 +69,22 @@ def property_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     outputs = Outputs(spark, out_dir)
     descriptors = entries("descriptors", DESCRIPTORS, "descriptor")
-    fold = group_fold(["smiles", F.when(F.col("smiles").isNull(), F.col("record_id"))], FOLDS).alias("fold")
+    fold = group_fold(["smiles"], FOLDS).alias("fold")
     polymers = scrub_non_finite(family(spark, data_dir, "polymer"), POLYMER_PROPERTIES)
-    table = training_layout(polymers.select("record_id", SOURCE_FILE, fold, *POLYMER_PROPERTIES, *named(descriptors)), ["record_id"])
+    table = training_layout(
+        polymers.select("record_id", SOURCE_FILE, fold, *POLYMER_PROPERTIES, *named(descriptors)), ["record_id"]
+    )
     learners = per_target(boosted(REGRESSION, trees=20, depth=2, step=0.2), POLYMER_PROPERTIES)
     models = cross_validate(table, learners, FOLDS, TableEncoder(list(descriptors)), refit=True)
 
     def per_property(predicted: DataFrame) -> DataFrame:
         cells = [
-            F.struct(F.lit(name).alias("property_name"), F.col(name).alias("measured"), "fold", F.col(f"pred_{name}").alias("prediction"))
+            F.struct(
+                F.lit(name).alias("property_name"),
+                F.col(name).alias("measured"),
+                "fold",
+                F.col(f"pred_{name}").alias("prediction"),
+            )
             for name in POLYMER_PROPERTIES
         ]
         return predicted.select("record_id", SOURCE_FILE, F.inline(F.array(*cells)))
@@ -78,7 +92,9 @@ def property_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     is_measured = F.col("measured").isNotNull()
     checked = per_property(models.out_of_fold(table)).where(is_measured)
     rows = checkpoint(stack([checked, per_property(models.on_all.transform(table)).where(~is_measured)]))
-    submission = to_wide(rows.where(F.col(SOURCE_FILE) == TEST_FILE), ["record_id"], "property_name", POLYMER_PROPERTIES, "prediction")
+    submission = to_wide(
+        rows.where(F.col(SOURCE_FILE) == TEST_FILE), ["record_id"], "property_name", POLYMER_PROPERTIES, "prediction"
+    )
     run_all(
         lambda: outputs.json("property_errors", regression_metrics(rows, ["property_name"], "measured", "prediction")),
         lambda: outputs.csv("submission", submission),

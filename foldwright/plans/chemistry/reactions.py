@@ -22,7 +22,7 @@ from foldwright.operators.joins import lookup_pair
 from foldwright.operators.projection import drop_missing
 from foldwright.operators.validation import require_rows, sums_to
 from foldwright.plans.chemistry.molecules import DESCRIPTORS, family
-from foldwright.runtime import checkpoint, run_all
+from foldwright.runtime import checkpoint, run_all, spread
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
 
@@ -54,8 +54,8 @@ def process_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solvent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptors of every run's two solvents, combined by the mixing ratio."""
-    mixes = mix_vectors("vector_a", "vector_b", kinetics.mixing_fraction("solvent_b_pct"))
-    return with_solvents(spark, data_dir, runs(spark, data_dir)).select("run_id", "known_a", "known_b", *named(mixes))
+    mixed = _with_mixes(with_solvents(spark, data_dir, spread(runs(spark, data_dir))))
+    return mixed.select("run_id", "known_a", "known_b", "mix_mean", "mix_gap", "mix_product")
 
 
 def ramp_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,9 @@ def yield_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folded = kfold(runs(spark, data_dir), ["run_id"], F.when(is_example, 0), FOLDS)
     # Rounding makes a ratio that is swapped twice equal itself again, bit for bit.
     ratio = F.round("solvent_b_pct", 9)
-    table = training_layout(with_solvents(spark, data_dir, folded).withColumn("solvent_b_pct", ratio).drop(*RAMP), ["run_id"])
+    table = training_layout(
+        with_solvents(spark, data_dir, folded).withColumn("solvent_b_pct", ratio).drop(*RAMP), ["run_id"]
+    )
     swap = {"vector_a": F.col("vector_b"), "vector_b": F.col("vector_a"), "solvent_b_pct": F.round(100 - ratio, 9)}
 
     inputs = _model_inputs()
@@ -108,9 +110,13 @@ def _model_inputs() -> dict[str, Column]:
     physics = kinetics.process_features(*SETTINGS)
     # The terms left out rise or fall with the temperature alone, which is all the same to a tree.
     distinct = ("inv_temp", "ln_time", "fraction_b", "extent", "mixing_term", "excess_mix", "pseudo_gibbs")
-    return {name: physics[name] for name in distinct} | entries("mixture", DESCRIPTORS, "mixture")
+    return {name: physics[name] for name in distinct} | entries("mix_mean", DESCRIPTORS, "mixture")
 
 
 def _described(rows: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-    mixture = mix_vectors("vector_a", "vector_b", kinetics.mixing_fraction("solvent_b_pct"))["mix_mean"]
-    return rows.withColumn("mixture", mixture).select("run_id", "fold", *SHARES, *named(inputs))
+    return _with_mixes(rows).select("run_id", "fold", *SHARES, *named(inputs))
+
+
+def _with_mixes(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("fraction", kinetics.mixing_fraction("solvent_b_pct"))
+    return rows.withColumns(mix_vectors("vector_a", "vector_b", "fraction"))

@@ -7,6 +7,7 @@ from foldwright.plans.commerce.reports import (
     key_audit,
     monthly_revenue,
     order_trends,
+    priority_summary,
     value_bands,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "load_shop_folder",
     "monthly_revenue",
     "order_trends",
+    "priority_summary",
     "value_bands",
 ]

@@ -1,4 +1,7 @@
-WITH lines AS (SELECT l_orderkey, if(isfinite(l_extendedprice), l_extendedprice, 0) AS price, if(isfinite(l_tax), l_tax, 0) AS tax FROM lineitem),
+WITH lines AS (
+    SELECT l_orderkey, if(isfinite(l_extendedprice), l_extendedprice, 0) AS price, if(isfinite(l_tax), l_tax, 0) AS tax
+    FROM lineitem
+),
 baskets AS (
     SELECT l_orderkey, count(*) AS n, sum(price * tax) AS freight, sum(price + price * tax) AS value
     FROM lines

@@ -1,5 +1,6 @@
 WITH baskets AS (
-    SELECT l_orderkey, sum(if(isfinite(l_extendedprice), l_extendedprice, 0) * (1 + if(isfinite(l_tax), l_tax, 0))) AS value
+    SELECT l_orderkey,
+        sum(if(isfinite(l_extendedprice), l_extendedprice, 0) * (1 + if(isfinite(l_tax), l_tax, 0))) AS value
     FROM lineitem
     GROUP BY ALL
 )

@@ -25,7 +25,7 @@ BUSIEST_SEGMENTS = 20
 
 
 def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per order with ``n_lines``, ``freight_value`` and ``item_value`` (price plus freight), null without lines."""
+    """The orders with ``n_lines``, ``freight_value`` and ``item_value`` (price plus freight), null without lines."""
     price = finite("l_extendedprice", 0)
     freight = price * finite("l_tax", 0)
     basket = {"n_lines": F.count("*"), "freight_value": F.sum(freight), "item_value": F.sum(price + freight)}
@@ -36,7 +36,9 @@ def customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``nation_name`` and ``segment`` of each customer of a known nation, keyed like the orders."""
     customers, nations = load(spark, data_dir, "customer"), load(spark, data_dir, "nation")
     return customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey")).select(
-        F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias("segment")
+        F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias(
+            "segment"
+        )
     )
 
 
@@ -102,7 +104,9 @@ def order_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by calendar month, month of year, quarter and status, with each bucket's share and the imbalance."""
     orders = load(spark, data_dir, "orders")
     counts = period_counts(orders, "o_orderdate", ["month", "month_of_year", "quarter"], {"status": "o_orderstatus"})
-    return counts.withColumnsRenamed({"feature": "breakdown", "value": "bucket", "n_rows": "n_orders", "share": "order_share"})
+    return counts.withColumnsRenamed(
+        {"feature": "breakdown", "value": "bucket", "n_rows": "n_orders", "share": "order_share"}
+    )
 
 
 def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,11 @@ def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = load(spark, data_dir, "orders")
     banded = orders.withColumn("band", cut("o_totalprice", VALUE_BAND_EDGES, VALUE_BANDS)).dropna(subset="band")
     spread = {f"{statistic}_value": (statistic, "o_totalprice") for statistic in ("mean", "std", "min", "max")}
-    sizes = {"n_orders": ("count", "band"), "n_customers": ("distinct", "o_custkey"), "total_value": ("sum", "o_totalprice")}
+    sizes = {
+        "n_orders": ("count", "band"),
+        "n_customers": ("distinct", "o_custkey"),
+        "total_value": ("sum", "o_totalprice"),
+    }
     summary = group_summary(banded, ["band"], sizes | spread)
     every_band = complete(summary, ["band"], product(VALUE_BANDS), n_orders=0, n_customers=0, total_value=0.0)
     priorities = group_mode(banded, ["band"], "o_orderpriority", "top_priority")
@@ -129,3 +137,18 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     baskets = ["n_baskets", "avg_basket_value", "avg_basket_lines"]
     return figures.select("n_orders", "n_customers", "paid_value", "freight_value", *baskets, "urgent_pct")
+
+
+def priority_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, value and basket size of the orders of each priority."""
+    facts = order_facts(load(spark, data_dir, "orders"), load(spark, data_dir, "lineitem"))
+    paid = finite("o_totalprice", 0)
+    values = {
+        "n_orders": ("count", paid),
+        "total_value": ("sum", paid),
+        "mean_value": ("mean", paid),
+        "std_value": ("std", paid),
+    }
+    return group_summary(
+        facts, ["o_orderpriority"], {**values, "mean_lines": ("mean", "n_lines"), "max_lines": ("max", "n_lines")}
+    )

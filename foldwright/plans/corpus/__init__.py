@@ -4,6 +4,7 @@ from foldwright.plans.corpus.mining import batch_translate, label_mentions, mine
 from foldwright.plans.corpus.texts import (
     augment,
     curriculum_stages,
+    length_profile,
     sentence_align,
     sentence_split,
     subword_merges,
@@ -15,6 +16,7 @@ __all__ = [
     "batch_translate",
     "curriculum_stages",
     "label_mentions",
+    "length_profile",
     "mined_translations",
     "page_quotes",
     "reconstruct",

@@ -60,15 +60,25 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
         lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS))),
         lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES))),
     )
-    mined = outputs.table("mined_translations", mine(texts, pages).select("text_id", *PAGE, SOURCE, "mined_text", "language"))
+    mined = outputs.table(
+        "mined_translations", mine(texts, pages).select("text_id", *PAGE, SOURCE, "mined_text", "language")
+    )
     origins = {
         "seed": texts.dropna(subset=TARGET).select("text_id", *normalised_sides().values(), F.lit(DEFAULT_LANGUAGE)),
         "mined": mined.drop(*PAGE),
     }
-    documents = stack({name: pairs.toDF("text_id", "source", "target", "language") for name, pairs in origins.items()}, "origin")
-    pairs = checkpoint(corpus.build_parallel_corpus(documents, "source", "target", [F.col("origin") != "seed", "text_id"]))
-    result = pairs.select("source_sentence", "target_sentence", "origin", "text_id", "language", "length_ratio", "passes_filter")
-    summary = pairs.groupBy("origin", "language").agg(F.count("*").alias("n_pairs"), F.sum(F.col("n_found") - 1).alias("n_duplicates_removed"))
+    documents = stack(
+        {name: pairs.toDF("text_id", "source", "target", "language") for name, pairs in origins.items()}, "origin"
+    )
+    pairs = checkpoint(
+        corpus.build_parallel_corpus(documents, "source", "target", [F.col("origin") != "seed", "text_id"])
+    )
+    result = pairs.select(
+        "source_sentence", "target_sentence", "origin", "text_id", "language", "length_ratio", "passes_filter"
+    )
+    summary = pairs.groupBy("origin", "language").agg(
+        F.count("*").alias("n_pairs"), F.sum(F.col("n_found") - 1).alias("n_duplicates_removed")
+    )
     run_all(lambda: outputs.csv("corpus", result), lambda: outputs.json("corpus_summary", summary))
     return result
 
@@ -81,16 +91,26 @@ def batch_translate(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     texts, pages = tablets(spark, data_dir), _pages(spark, data_dir)
     known = texts.where(has_text(TARGET))
-    sentences = corpus.align_sentences(known, [], SOURCE, TARGET).select(F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence")
-    renderings = mine(known, pages).where(F.col("language") != DEFAULT_LANGUAGE).select("language", "mined_text", TARGET)
+    sentences = corpus.align_sentences(known, [], SOURCE, TARGET).select(
+        F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"
+    )
+    renderings = mine(known, pages).where(F.col("language") != DEFAULT_LANGUAGE).select(
+        "language", "mined_text", TARGET
+    )
     examples = stack(pairs.toDF("language", "source", "target") for pairs in (sentences, renderings))
     lexicon = Outputs(spark, out_dir).table("lexicon", fit_lexicon(examples))
 
     origins = {
-        "quotation": page_quotes(spark, data_dir).select(composite_id(*PAGE, "quote_no", separator="#"), "language", "quote_text"),
-        "tablet": texts.where(has_text(SOURCE) & ~has_text(TARGET)).select(composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE),
+        "quotation": page_quotes(spark, data_dir).select(
+            composite_id(*PAGE, "quote_no", separator="#"), "language", "quote_text"
+        ),
+        "tablet": texts.where(has_text(SOURCE) & ~has_text(TARGET)).select(
+            composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE
+        ),
     }
-    passages = stack({name: rows.toDF("passage_id", "language", "source_text") for name, rows in origins.items()}, "origin")
+    passages = stack(
+        {name: rows.toDF("passage_id", "language", "source_text") for name, rows in origins.items()}, "origin"
+    )
     return passages.withColumn("english_text", translate("source_text", "language", lexicon))
 
 

@@ -10,9 +10,10 @@ from foldwright.functions.passages import clause_sentences, punctuated_sentences
 from foldwright.functions.text import length_ratio, misread_as_latin1, normalize_chars, squeeze, word_count
 from foldwright.learning.splits import curriculum
 from foldwright.operators.corpus import align_sentences, augment_text, split_sentences
+from foldwright.operators.profiling import describe
 from foldwright.operators.projection import filter_rows
 from foldwright.operators.subwords import train_bpe
-from foldwright.runtime import literal_table, run_all, spread
+from foldwright.runtime import checkpoint, literal_table, run_all, spread
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
 
@@ -45,6 +46,15 @@ def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("length_ratio", length_ratio("source_words", "target_words"))
 
 
+def length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of the translated texts' word counts on both sides, and of their ratio."""
+    lengths = _translated(spark, data_dir).select(
+        word_count(SOURCE).alias("source_words"), word_count(TARGET).alias("target_words")
+    )
+    lengths = checkpoint(lengths).withColumn("length_ratio", length_ratio("source_words", "target_words"))
+    return describe(lengths, lengths.columns).drop("n_null", "n_not_finite")
+
+
 def sentence_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered sentences of every text: transliterations split at clause markers, translations at punctuation."""
     sides = {"source": clause_sentences(SOURCE), "target": punctuated_sentences(TARGET)}
@@ -66,7 +76,10 @@ def augment(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translated texts ordered from easy to hard, by length and by mismatch of lengths, in three stages."""
     source_words = word_count(SOURCE) + 1
-    difficulties = {"length": F.length(squeeze(SOURCE)), "complexity": F.abs(word_count(TARGET) - source_words) / source_words}
+    difficulties = {
+        "length": F.length(squeeze(SOURCE)),
+        "complexity": F.abs(word_count(TARGET) - source_words) / source_words,
+    }
     staged = curriculum(_translated(spark, data_dir), ["text_id"], difficulties)
     return staged.select("strategy", "text_id", "difficulty", "sort_position", "stage")
 

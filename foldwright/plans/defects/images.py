@@ -11,7 +11,15 @@ from foldwright.learning.splits import SCORE, TRAIN, group_holdout, in_split
 from foldwright.learning.vision import PatchNetwork
 from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.masks import dice, drop_small_regions, parse_runs
-from foldwright.plans.defects.masks import CLASSES, IMAGE_CLASS, MIN_REGION_PIXELS, SHEET, VALID, annotations, write_submission
+from foldwright.plans.defects.masks import (
+    CLASSES,
+    IMAGE_CLASS,
+    MIN_REGION_PIXELS,
+    SHEET,
+    VALID,
+    annotations,
+    write_submission,
+)
 from foldwright.runtime import checkpoint, run_all
 from foldwright.sources.media import read_images
 from foldwright.sources.outputs import Outputs
@@ -28,12 +36,16 @@ def segment_sheets(spark: SparkSession, image_dir: str, data_dir: str, out_dir:
     is_sheet = (F.col("height") == SHEET.height) & (F.col("width") == SHEET.width)
     sheets = images.where(is_sheet).select("*", stem)
     split = F.when(group_holdout([stem]), VALID).otherwise(TRAIN).alias("split")
-    truths = checkpoint(annotations(spark, data_dir).select(stem, "class_id", split, parse_runs("encoded_pixels", SHEET).alias("runs")))
+    truths = checkpoint(
+        annotations(spark, data_dir).select(stem, "class_id", split, parse_runs("encoded_pixels", SHEET).alias("runs"))
+    )
     trained = fit_tile_network(sheets, truths.where(in_split(TRAIN)), len(CLASSES))
     network = PatchNetwork.load(outputs.model("tile_network", trained))
 
     predicted = segment(sheets, network).select(*IMAGE_CLASS, stem, F.col("runs").alias("predicted"))
-    predicted = fill_constant(predicted.join(truths.select("stem", "split").distinct(), "stem", "left"), {"split": SCORE})
+    predicted = fill_constant(
+        predicted.join(truths.select("stem", "split").distinct(), "stem", "left"), {"split": SCORE}
+    )
     predicted = checkpoint(drop_small_regions(predicted, "predicted", SHEET, MIN_REGION_PIXELS))
     checked = predicted.where(in_split(VALID)).join(truths.drop("split"), ["stem", "class_id"], "left")
     scores = dice(checked, IMAGE_CLASS, "runs", "predicted").groupBy("class_id").agg(F.avg("dice").alias("mean_dice"))

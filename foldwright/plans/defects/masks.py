@@ -36,9 +36,16 @@ def masks_by_class(spark: SparkSession, data_dir: str, *origins: str) -> DataFra
     def text(class_id: int, origin: str) -> Column:
         return F.max(F.when((F.col("class_id") == class_id) & (F.col("origin") == origin), F.col("encoded_pixels")))
 
-    classes = [F.struct(F.lit(number).alias("class_id"), *(text(number, origin).alias(origin) for origin in origins)) for number in CLASSES]
-    images = spread(load(spark, data_dir, "defect_masks"), "image_id").groupBy("image_id").agg(F.array(*classes).alias("classes"))
-    return images.select("image_id", F.inline("classes")).withColumns({origin: parse_runs(origin, SHEET) for origin in origins})
+    classes = [
+        F.struct(F.lit(number).alias("class_id"), *(text(number, origin).alias(origin) for origin in origins))
+        for number in CLASSES
+    ]
+    images = spread(load(spark, data_dir, "defect_masks"), "image_id").groupBy("image_id").agg(
+        F.array(*classes).alias("classes")
+    )
+    return images.select("image_id", F.inline("classes")).withColumns(
+        {origin: parse_runs(origin, SHEET) for origin in origins}
+    )
 
 
 def write_submission(outputs: Outputs, cleaned: DataFrame) -> None:
@@ -49,20 +56,26 @@ def write_submission(outputs: Outputs, cleaned: DataFrame) -> None:
 def mask_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The status, area, run count and bounding box of every mask. Also writes the merged runs and malformed masks."""
     outputs = Outputs(spark, out_dir)
-    parsed = distinct_rows(load(spark, data_dir, "defect_masks"), MASK).withColumn("runs", parse_runs("encoded_pixels", SHEET))
+    parsed = distinct_rows(load(spark, data_dir, "defect_masks"), MASK).withColumn(
+        "runs", parse_runs("encoded_pixels", SHEET)
+    )
     parsed, is_malformed = checkpoint(parsed), F.col("runs").isNull()
     runs, _ = run_all(
         lambda: outputs.table("mask_runs", masks.merged_runs(parsed, MASK, "runs")),
         lambda: outputs.table("malformed_masks", parsed.where(is_malformed).drop("runs")),
     )
     status = F.when(is_malformed, "malformed").when(F.size("runs") == 0, "empty").otherwise("ok")
-    measured = parsed.select(*MASK, status.alias("status")).join(masks.mask_geometry(runs, MASK, SHEET), list(MASK), "left")
+    measured = parsed.select(*MASK, status.alias("status")).join(
+        masks.mask_geometry(runs, MASK, SHEET), list(MASK), "left"
+    )
     return fill_constant(measured, {"area": 0, "n_runs": 0})
 
 
 def dice_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The smoothed Dice overlap of the predicted and the annotated mask of every image and class, and its mean."""
-    scores = checkpoint(masks.dice(masks_by_class(spark, data_dir, ANNOTATOR, NETWORK), IMAGE_CLASS, ANNOTATOR, NETWORK))
+    scores = checkpoint(
+        masks.dice(masks_by_class(spark, data_dir, ANNOTATOR, NETWORK), IMAGE_CLASS, ANNOTATOR, NETWORK)
+    )
     Outputs(spark, out_dir).json("mean_dice", kpis(scores, counts={"n_masks": "dice"}, means={"mean_dice": "dice"}))
     return scores
 
@@ -89,7 +102,11 @@ def image_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run_all(
         lambda: outputs.table("train_masks", rows.where(in_split(TRAIN))),
         lambda: outputs.table("valid_masks", rows.where(in_split(VALID))),
-        lambda: outputs.json("defects_per_class", rows.groupBy("class_id").agg(F.count_if(is_defect).alias("n_defects"))),
-        lambda: outputs.json("defect_share", kpis(images, counts={"n_images": "image_id"}, rates={"defect_pct": F.col("has_defect")})),
+        lambda: outputs.json(
+            "defects_per_class", rows.groupBy("class_id").agg(F.count_if(is_defect).alias("n_defects"))
+        ),
+        lambda: outputs.json(
+            "defect_share", kpis(images, counts={"n_images": "image_id"}, rates={"defect_pct": F.col("has_defect")})
+        ),
     )
     return images

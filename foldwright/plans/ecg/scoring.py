@@ -49,6 +49,8 @@ def signal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the digitized signals as CSV with one row per sample, and return what the files hold."""
     outputs = Outputs(spark, out_dir)
-    rows = submission_rows(distinct_rows(load(spark, data_dir, "ecg_leads").where(F.col("origin") == "digitized"), LEAD))
+    rows = submission_rows(
+        distinct_rows(load(spark, data_dir, "ecg_leads").where(F.col("origin") == "digitized"), LEAD)
+    )
     outputs.csv("submission", rows)
     return read_csv(spark, outputs.path("submission"), rows.schema)

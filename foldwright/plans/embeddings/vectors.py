@@ -31,10 +31,15 @@ def anova_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def score_biomass(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a saved ``LinearHead`` to every image's vector; validate and write one non-negative row per output."""
     vectors, model = load(spark, data_dir, "embeddings"), LinearHead.load(spark, model_dir)
-    targets, sample_id = constant(list(model.outputs), "array<string>"), composite_id("vec_id", "target_name", separator="__")
+    targets = constant(list(model.outputs), "array<string>")
+    sample_id = composite_id("vec_id", "target_name", separator="__")
     scores = array_to_long(vectors, ["vec_id"], batch_score("embedding", lambda: model, "array<double>"))
     scores = scores.withColumn("target_name", F.get(targets, "position"))
-    rows = checkpoint(scores.select("vec_id", "target_name", sample_id.alias("sample_id"), F.greatest("value", F.lit(0.0)).alias("prediction")))
+    rows = checkpoint(
+        scores.select(
+            "vec_id", "target_name", sample_id.alias("sample_id"), F.greatest("value", F.lit(0.0)).alias("prediction")
+        )
+    )
     expected = vectors.select("vec_id", F.explode(targets).alias("target_name")).select(sample_id.alias("sample_id"))
     require_no_faults(output_faults(rows, expected, ["sample_id"], "prediction"))
     Outputs(spark, out_dir).csv("submission", rows.select("sample_id", "prediction"))

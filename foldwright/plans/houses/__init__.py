@@ -1,14 +1,23 @@
 """House records: gap filling, model matrices and price models."""
 
 from foldwright.plans.houses.features import clean_features, design_matrix, feature_screen
-from foldwright.plans.houses.models import price_model, quantile_fold_ensemble, ridge_search, stacked_boosting
+from foldwright.plans.houses.models import (
+    lasso_search,
+    price_model,
+    quantile_fold_ensemble,
+    regressor_comparison,
+    ridge_search,
+    stacked_boosting,
+)
 
 __all__ = [
     "clean_features",
     "design_matrix",
     "feature_screen",
+    "lasso_search",
     "price_model",
     "quantile_fold_ensemble",
+    "regressor_comparison",
     "ridge_search",
     "stacked_boosting",
 ]

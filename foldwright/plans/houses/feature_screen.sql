@@ -14,7 +14,7 @@ screen AS (
     GROUP BY 1
 )
 SELECT *,
-    if(n_values >= 3 AND correlation ** 2 <= 1 - 1e-12, correlation ** 2 * (n_values - 2) / (1 - correlation ** 2), NULL)
+    if(n_values >= 3 AND correlation ** 2 <= 1 - 1e-12, n_values - 2, NULL) * correlation ** 2 / (1 - correlation ** 2)
         AS f_score,
     row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature)::INT AS feature_rank
 FROM screen

@@ -2,6 +2,7 @@
 
 from foldwright.plans.loans.analysis import (
     box_stats,
+    category_balance,
     correlation_matrix,
     histograms,
     numeric_profile,
@@ -15,10 +16,18 @@ from foldwright.plans.loans.features import (
     seeded_sample,
     stratified_folds,
 )
-from foldwright.plans.loans.models import feature_importance, payback_model, rare_default_model, stacked_classifier
+from foldwright.plans.loans.models import (
+    classifier_comparison,
+    feature_importance,
+    payback_model,
+    rare_default_model,
+    stacked_classifier,
+)
 
 __all__ = [
     "box_stats",
+    "category_balance",
+    "classifier_comparison",
     "correlation_matrix",
     "encode_scale",
     "feature_importance",

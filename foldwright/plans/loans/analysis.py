@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.bins import cut
 from foldwright.functions.fields import leading
 from foldwright.operators import profiling
-from foldwright.operators.summaries import crosstab, kpis, target_rate
+from foldwright.operators.summaries import crosstab, kpis, target_rate, value_counts
 from foldwright.plans.loans.features import CATEGORIES, GRADES, NUMBERS, OUTCOME, applications, settled
 from foldwright.sources.outputs import Outputs
 
@@ -62,3 +62,8 @@ def purpose_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = applications(spark, data_dir).dropna(subset="loan_purpose")
     table = crosstab(loans, ["loan_purpose"], leading("grade_subgrade"), {grade: grade.lower() for grade in GRADES})
     return table.withColumnRenamed("n_rows", "n_loans")
+
+
+def category_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many applications have each value of every category and of the outcome, and how uneven each column is."""
+    return value_counts(applications(spark, data_dir), [*CATEGORIES, OUTCOME])

@@ -89,4 +89,6 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic loans of the rarer outcome, between near neighbours, until it reaches 80% of the commoner one."""
-    return smote(settled(applications(spark, data_dir)).select("loan_id", *NUMBERS, OUTCOME), "loan_id", OUTCOME, NUMBERS)
+    return smote(
+        settled(applications(spark, data_dir)).select("loan_id", *NUMBERS, OUTCOME), "loan_id", OUTCOME, NUMBERS
+    )

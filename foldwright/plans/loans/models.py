@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from foldwright.functions.numeric import flag
 from foldwright.learning.blending import blend
 from foldwright.learning.crossval import search_space, stack_models, tune
-from foldwright.learning.estimators import CLASSIFICATION, Learner, boosted, fit_models, forest, logistic, training_layout
+from foldwright.learning.estimators import (
+    CLASSIFICATION,
+    Learner,
+    boosted,
+    decision_tree,
+    fit_models,
+    forest,
+    linear_svm,
+    logistic,
+    perceptron,
+    training_layout,
+)
 from foldwright.learning.metrics import DECISION_THRESHOLD, auc, by_model, classification_metrics, confusion_scores
 from foldwright.learning.resampling import smote
 from foldwright.learning.selection import importance_report, importances
@@ -27,7 +38,11 @@ from foldwright.sources.outputs import Outputs
 FOLDS = 3
 # Classes are levelled with synthetic rows once one is this many times the other.
 MAX_IMBALANCE = 1.5
-SEARCH_OPTIONS = {"c": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0), "penalty": ("l1", "l2", "elasticnet"), "balanced": (False, True)}
+SEARCH_OPTIONS = {
+    "c": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0),
+    "penalty": ("l1", "l2", "elasticnet"),
+    "balanced": (False, True),
+}
 SEARCH_DRAWS = 20
 
 _L1_RATIOS = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
@@ -83,7 +98,9 @@ def rare_default_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     loans = _with_split(applications(spark, data_dir), 1 - F.col(OUTCOME), FOLDS)
     real = loans.where(in_split(TRAIN))
     encoder, levelled = run_all(
-        lambda: TableEncoder(NUMBERS, CATEGORIES, scaling="robust").fit(real), lambda: _level_classes(impute(real, NUMBERS))
+        lambda: TableEncoder(NUMBERS, CATEGORIES, scaling="robust").fit(real), lambda: _level_classes(
+            impute(real, NUMBERS)
+        )
     )
     train = training_layout(encoder.transform(class_weights(levelled, "label")), ["loan_id", "fold", "sample_no"])
 
@@ -106,12 +123,30 @@ def rare_default_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored
 
 
+def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout scores of six kinds of classifier, to see which are worth tuning."""
+    loans = _with_split(applications(spark, data_dir), F.col(OUTCOME)).withColumns(risk_columns())
+    learners = {
+        "logistic": logistic(),
+        "linear_svm": linear_svm(),
+        "perceptron": perceptron(hidden=(8,), iterations=30),
+        "tree": decision_tree(CLASSIFICATION, depth=5, minInstancesPerNode=20),
+        **{name.removeprefix("p_"): learner for name, learner in _TREES.items()},
+    }
+    scored = fit_models(
+        loans.where(in_split(TRAIN)), learners, _WITH_RISK_COLUMNS
+    ).transform(loans.where(in_split(HOLDOUT)))
+    return classification_metrics(by_model(scored, "label", list(learners)), ["model_name"])
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the application's columns by their importance to a forest and to boosted trees, on a common scale."""
     loans = training_layout(settled(applications(spark, data_dir)).withColumnRenamed(OUTCOME, "label"), ["loan_id"])
     models = fit_models(loans, _TREES, TableEncoder(NUMBERS, CATEGORIES))
     used = models.stages[0].feature_names
-    shares = {name.removeprefix("p_"): dict(zip(used, importances(models, name, len(used)), strict=True)) for name in _TREES}
+    shares = {
+        name.removeprefix("p_"): dict(zip(used, importances(models, name, len(used)), strict=True)) for name in _TREES
+    }
     return importance_report(spark, shares, [*NUMBERS, *CATEGORIES])
 
 

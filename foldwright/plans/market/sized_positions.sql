@@ -8,7 +8,8 @@ bars AS (
     WHERE isfinite(close_price) AND close_price > 0
 ),
 returns AS (
-    SELECT *, p / lag(p) OVER w - 1 AS r, lead(p) OVER w / p - 1 AS b, if(isfinite(vendor_forecast), vendor_forecast, NULL) AS f
+    SELECT *, p / lag(p) OVER w - 1 AS r, lead(p) OVER w / p - 1 AS b,
+        if(isfinite(vendor_forecast), vendor_forecast, NULL) AS f
     FROM bars
     WINDOW w AS (PARTITION BY symbol ORDER BY i)
 ),

@@ -42,7 +42,9 @@ def sized_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return, risk and drawdown of the blended sizing rule against holding each symbol. Also writes the curves."""
     series = allocate(price_series(spark, data_dir, "vendor_forecast"), PRICE, "vendor_forecast")
-    return strategy_report(Outputs(spark, out_dir).table("equity_curves", strategy_curves(series)), ["symbol"], "bar_time")
+    return strategy_report(
+        Outputs(spark, out_dir).table("equity_curves", strategy_curves(series)), ["symbol"], "bar_time"
+    )
 
 
 def allocation_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,14 +79,19 @@ def allocation_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     forecasts = checkpoint(forecasts)
     periods = [(time >= start) & (time < end) for start, end in zip(cuts, cuts[1:], strict=False)] + [time >= cuts[-1]]
-    trials = {k: trial.transform(bars.where(period)) for k, (trial, period) in enumerate(zip(trial_models, periods, strict=True), 1)}
+    trials = {
+        k: trial.transform(bars.where(period))
+        for k, (trial, period) in enumerate(zip(trial_models, periods, strict=True), 1)
+    }
 
     def write_backtest() -> None:
         curves = strategy_curves(sequences(forecasts.where(in_split(VALID)), ["symbol"], ["bar_time"]))
         outputs.json("backtest", strategy_report(curves, ["symbol"], "bar_time"))
 
     run_all(
-        lambda: outputs.json("time_split_scores", regression_metrics(stack(trials, "fold"), ["fold"], "next_return", "forecast")),
+        lambda: outputs.json(
+            "time_split_scores", regression_metrics(stack(trials, "fold"), ["fold"], "next_return", "forecast")
+        ),
         lambda: outputs.model("forecast_model", model),
         write_backtest,
     )
@@ -120,7 +127,9 @@ def _indicator_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
     in_price_units = [name for name in series.rows.columns if name.startswith(("ema_", "macd", "momentum_", "atr"))]
     levels = [name for name in series.rows.columns if name.startswith(("sma_", "bb_upper", "bb_lower"))]
     series = features.with_calendar(series).with_columns({name: F.col(name) / F.col(PRICE) for name in in_price_units})
-    series = series.with_columns(interactions({"rsi_x_trend": ["rsi", "return_20"], "vol_x_momentum": ["vol_20", "momentum_20"]}))
+    series = series.with_columns(
+        interactions({"rsi_x_trend": ["rsi", "return_20"], "vol_x_momentum": ["vol_20", "momentum_20"]})
+    )
     series = series.without(PRICE, HIGH, LOW, "volume", *levels)
     names = [name for name in series.rows.columns if name not in (*_BAR, "bar_time_lead1", "next_return", "vol")]
     return training_layout(fill_ordered(series.settled(), names, default=None, look_ahead=False).rows, _BAR), names

@@ -1,5 +1,5 @@
 """Packed layouts: their size and their collisions."""
 
-from foldwright.plans.packing.audits import collisions, layout_audit
+from foldwright.plans.packing.audits import collisions, layout_audit, rotation_summary, size_growth
 
-__all__ = ["collisions", "layout_audit"]
+__all__ = ["collisions", "layout_audit", "rotation_summary", "size_growth"]

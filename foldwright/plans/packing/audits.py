@@ -9,7 +9,11 @@ from foldwright.functions.columns import named
 from foldwright.functions.fields import plain_number
 from foldwright.functions.numeric import percent
 from foldwright.operators import layouts
+from foldwright.operators.sequences import sequences
+from foldwright.operators.summaries import group_summary
+from foldwright.operators.windows import lags
 from foldwright.plans.scoring.log import current_outputs
+from foldwright.runtime import checkpoint
 
 # The vertices of the piece that is packed.
 TREE = ((0.0, 0.8), (-0.3, 0.0), (0.3, 0.0))
@@ -21,7 +25,9 @@ LAYOUT = ("item_id", "model_name")
 def pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every layout with its ``x``, ``y`` and ``deg``, null where unreadable."""
     placement = {name: plain_number(F.col("placement")[name], prefix="s") for name in ("x", "y", "deg")}
-    return current_outputs(spark, data_dir, "packing").select(*LAYOUT, F.col("target_name").alias("piece"), *named(placement))
+    return current_outputs(spark, data_dir, "packing").select(
+        *LAYOUT, F.col("target_name").alias("piece"), *named(placement)
+    )
 
 
 def layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +40,17 @@ def layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of pieces in one layout that stand too close together or overlap."""
     return layouts.collisions(pieces(spark, data_dir), LAYOUT, "piece", TREE, MIN_SPACING)
+
+
+def rotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied the angles of the pieces are within each layout."""
+    measures = {f"{statistic}_deg": (statistic, "deg") for statistic in ("mean", "std", "min", "max", "distinct")}
+    return group_summary(pieces(spark, data_dir), LAYOUT, measures)
+
+
+def size_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per solver and number of pieces: the smallest square reached, and its growth since the last count."""
+    boxes = layouts.bounding_boxes(pieces(spark, data_dir), LAYOUT, TREE).where(F.col("n_pieces") > 0)
+    best = group_summary(boxes, ["model_name", "n_pieces"], {"n_layouts": ("count", "side"), "side": ("min", "side")})
+    steps = sequences(checkpoint(best), ["model_name"], ["n_pieces"]).derive(lags(["side"], [1])).rows
+    return steps.withColumn("growth_pct", percent(F.col("side") - F.col("side_lag1"), "side_lag1")).drop("side_lag1")

@@ -2,13 +2,21 @@
 
 from foldwright.plans.reviews.live import live_keyword_trends, live_scores
 from foldwright.plans.reviews.models import model_comparison, sentiment_model
-from foldwright.plans.reviews.text import char_vocabularies, stemmed_text, text_clean, tfidf_vectors, top_words
+from foldwright.plans.reviews.text import (
+    char_vocabularies,
+    rating_profile,
+    stemmed_text,
+    text_clean,
+    tfidf_vectors,
+    top_words,
+)
 
 __all__ = [
     "char_vocabularies",
     "live_keyword_trends",
     "live_scores",
     "model_comparison",
+    "rating_profile",
     "sentiment_model",
     "stemmed_text",
     "text_clean",

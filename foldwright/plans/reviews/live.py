@@ -61,7 +61,9 @@ def live_scores(
     """Score each arriving review once with a saved sentiment model, and keep running figures per month."""
     outputs = Outputs(spark, out_dir)
     scored = score_stream(arriving_reviews(spark, inbox_dir, batch_bytes), PipelineModel.load(model_dir))
-    scored = scored.select(*REVIEW, review_month(), rating_label().alias("label"), "p_positive", "sentiment", "confidence")
+    scored = scored.select(
+        *REVIEW, review_month(), rating_label().alias("label"), "p_positive", "sentiment", "confidence"
+    )
     catch_up(append_to_table(scored, outputs, "scored_reviews"))
 
     called = flag(F.col("sentiment") == "positive")

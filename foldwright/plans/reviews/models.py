@@ -14,7 +14,15 @@ from foldwright.functions.dates import month_start, strict_timestamp
 from foldwright.functions.numeric import flag
 from foldwright.functions.text import has_text
 from foldwright.learning.blending import blend
-from foldwright.learning.estimators import CLASSIFICATION, fit_models, forest, linear_svm, logistic, naive_bayes, training_layout
+from foldwright.learning.estimators import (
+    CLASSIFICATION,
+    fit_models,
+    forest,
+    linear_svm,
+    logistic,
+    naive_bayes,
+    training_layout,
+)
 from foldwright.learning.metrics import DECISION_THRESHOLD, by_model, confusion_scores
 from foldwright.learning.splits import HOLDOUT, TRAIN, holdout, in_split
 from foldwright.learning.text import FeatureUnion, TfidfFeatures, label_trends, sentiment_columns
@@ -53,7 +61,9 @@ def sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     scored = scored.select(*REVIEW, "label", "split", "p_positive", "sentiment", "confidence", review_month())
     scored = outputs.table("scored_reviews", scored)
     run_all(
-        lambda: outputs.json("holdout_scores", scored.where(in_split(HOLDOUT)).agg(*named(confusion_scores("label", "p_positive")))),
+        lambda: outputs.json(
+            "holdout_scores", scored.where(in_split(HOLDOUT)).agg(*named(confusion_scores("label", "p_positive")))
+        ),
         lambda: outputs.csv("monthly_sentiment", label_trends(scored, "review_month")),
     )
     return scored.drop("review_month")

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.bins import bands
 from foldwright.functions.columns import named
-from foldwright.functions.text import char_ngrams, clean_text, remove_stopwords, squeeze, text_stats, tokens, word_ngrams
+from foldwright.functions.numeric import percent
+from foldwright.functions.text import (
+    char_ngrams,
+    clean_text,
+    has_text,
+    remove_stopwords,
+    squeeze,
+    text_stats,
+    tokens,
+    word_ngrams,
+)
 from foldwright.operators.ordering import top_k
 from foldwright.operators.reshape import stack
 from foldwright.operators.terms import count_vectors, fit_vocabulary, stem_corpus, tfidf, top_terms
@@ -31,19 +41,25 @@ def distinct_reviews(spark: SparkSession, data_dir: str, *extra: str) -> DataFra
 
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's length, and its text without links, dates, prices, numbers and punctuation."""
-    return distinct_reviews(spark, data_dir).select(*REVIEW, *named(text_stats(MESSAGE)), clean_text(MESSAGE).alias("clean_text"))
+    return distinct_reviews(spark, data_dir).select(
+        *REVIEW, *named(text_stats(MESSAGE)), clean_text(MESSAGE).alias("clean_text")
+    )
 
 
 def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as the stems of its words, without stop words but with its negations."""
-    kept = distinct_reviews(spark, data_dir).select(*REVIEW, remove_stopwords(tokens(MESSAGE), STOP_WORDS).alias("words"))
+    kept = distinct_reviews(spark, data_dir).select(
+        *REVIEW, remove_stopwords(tokens(MESSAGE), STOP_WORDS).alias("words")
+    )
     return stem_corpus(kept, "words", SUFFIXES).select(*REVIEW, "stemmed_text", F.size("words").alias("n_stems"))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest words of negative, neutral and positive reviews."""
     sentiment = bands("review_score", [3, 4], ["negative", "neutral", "positive"])
-    rated = distinct_reviews(spark, data_dir, "review_score").dropna(subset="review_score").withColumn("sentiment", sentiment)
+    rated = distinct_reviews(spark, data_dir, "review_score").dropna(subset="review_score").withColumn(
+        "sentiment", sentiment
+    )
     leaders = top_terms(rated, remove_stopwords(tokens(MESSAGE), STOP_WORDS), REPORTED_TERMS, ["sentiment"])
     leaders = leaders.select("sentiment", "term_rank", "term", "n_uses", "n_docs")
     return leaders.withColumnsRenamed({"term_rank": "word_rank", "term": "word", "n_docs": "n_reviews"})
@@ -58,7 +74,9 @@ def tfidf_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tokenised = distinct_reviews(spark, data_dir).select(*REVIEW, tokens(MESSAGE, min_length=2).alias("words"))
     documents, terms = checkpoint(tokenised).where(F.size("words") > 0), word_ngrams("words", [1, 2])
     vocabulary = outputs.table("vocabulary", fit_vocabulary(documents, terms))
-    weights = checkpoint(tfidf(count_vectors(cluster(documents, REVIEW), REVIEW, terms, vocabulary), REVIEW, sublinear=True))
+    weights = checkpoint(
+        tfidf(count_vectors(cluster(documents, REVIEW), REVIEW, terms, vocabulary), REVIEW, sublinear=True)
+    )
     means = weights.groupBy("term").agg(F.sum("tfidf").alias("total"))
     means = means.select("term", (F.col("total") / documents.agg(F.count("*")).scalar()).alias("mean_tfidf"))
     outputs.csv("top_terms", top_k(means, [F.desc("mean_tfidf"), "term"], REPORTED_TERMS))
@@ -73,3 +91,13 @@ def char_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = {kind: fit_vocabulary(documents, grams, max_terms=2000, max_share=0.9) for kind, grams in kinds.items()}
     grams = stack(fitted, "kind").select("kind", "term_rank", "term", "n_docs", "n_uses", "idf")
     return grams.withColumnsRenamed({"term_rank": "gram_rank", "term": "gram"})
+
+
+def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating: the number of reviews, how many have a message, and how long those messages are."""
+    lengths = {
+        f"mean_{name.removeprefix('n_')}": F.avg(F.when(has_text(MESSAGE), size))
+        for name, size in text_stats(MESSAGE).items()
+    }
+    counts = {"n_reviews": F.count("*"), "with_text_pct": percent(F.count_if(has_text(MESSAGE)), F.count("*"))}
+    return distinct_reviews(spark, data_dir, "review_score").groupBy("review_score").agg(*named(counts | lengths))

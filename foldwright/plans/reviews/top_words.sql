@@ -1,6 +1,7 @@
 WITH uses AS (
     SELECT review_id, order_id,
-        CASE WHEN review_score <= 2 THEN 'negative' WHEN review_score = 3 THEN 'neutral' ELSE 'positive' END AS sentiment,
+        CASE WHEN review_score <= 2 THEN 'negative' WHEN review_score = 3 THEN 'neutral' ELSE 'positive' END
+            AS sentiment,
         unnest(regexp_extract_all(lower(review_comment_message), '[\p{L}\p{N}_]{3,}')) AS word
     FROM (SELECT DISTINCT * FROM order_reviews)
     WHERE review_score IS NOT NULL

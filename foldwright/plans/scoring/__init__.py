@@ -1,6 +1,12 @@
 """The log of model outputs: scores, blends, votes and submission checks."""
 
-from foldwright.plans.scoring.blends import classifier_blend_search, reaction_blend_search, steel_blend_schemes
+from foldwright.plans.scoring.blends import (
+    classifier_blend_search,
+    reaction_blend_search,
+    road_risk_blend,
+    steel_blend_schemes,
+    steel_model_agreement,
+)
 from foldwright.plans.scoring.scores import (
     biomass_weighted_r2,
     biomass_wide_table,
@@ -32,7 +38,9 @@ __all__ = [
     "regression_leaderboard",
     "road_error_slices",
     "road_prediction_density",
+    "road_risk_blend",
     "steel_blend_schemes",
+    "steel_model_agreement",
     "submission_validation",
     "translation_bleu",
     "translation_candidate_pick",

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import named
-from foldwright.functions.numeric import row_sum, shares
+from foldwright.functions.numeric import clip, row_sum, shares
 from foldwright.learning.blending import blend, error_weights, grid_blend, try_weights, weight_grid
 from foldwright.learning.metrics import auc, by_model, regression_metrics, rmse
+from foldwright.operators.profiling import corr_matrix
 from foldwright.plans.scoring.log import CASE, REACTION_TARGETS, current_outputs, reaction_items, side_by_side
 from foldwright.runtime import checkpoint, literal_table, spread
 from foldwright.sources.outputs import Outputs
 
 STEEL_MODELS = ("boost", "extra", "forest", "linear", "net")
+ROAD_MODELS = ("boost", "forest", "linear")
 REACTION_MODELS = ("boost", "forest", "physics")
 DIAGNOSIS_MODELS = ("net", "boost")
 # Blended scores and errors that differ by less than this many decimals count as equal.
@@ -27,7 +29,9 @@ def steel_blend_schemes(spark: SparkSession, data_dir: str, out_dir: str | None
     rows, best_weights = [], STEEL_MODELS
     if errors:
         schemes = error_weights(errors)
-        (blend_errors,) = cases.agg(*named({name: rmse("truth", blend(weights)) for name, weights in schemes.items()})).collect()
+        (blend_errors,) = cases.agg(
+            *named({name: rmse("truth", blend(weights)) for name, weights in schemes.items()})
+        ).collect()
         best = min(sorted(schemes), key=blend_errors.__getitem__)
         best_weights = schemes[best]
         rows = [
@@ -35,15 +39,33 @@ def steel_blend_schemes(spark: SparkSession, data_dir: str, out_dir: str | None
             for name, weights in schemes.items()
             for model in errors
         ]
-    Outputs(spark, out_dir).csv("submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(best_weights).alias("pred")))
+    Outputs(spark, out_dir).csv(
+        "submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(best_weights).alias("pred"))
+    )
     schema = "scheme string, model_name string, model_rmse double, weight double, blend_rmse double, is_best boolean"
     return literal_table(spark, rows, schema)
 
 
+def steel_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two strength models' predictions. Models that agree less gain more from blending."""
+    return corr_matrix(side_by_side(current_outputs(spark, data_dir, "steel"), STEEL_MODELS), STEEL_MODELS)
+
+
+def road_risk_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road's accident risk as the blend of three models, weighted by their RMSE and MAE and kept in [0, 1]."""
+    cases = checkpoint(side_by_side(current_outputs(spark, data_dir, "road"), ROAD_MODELS))
+    errors = regression_metrics(by_model(cases, "truth", ROAD_MODELS), ["model_name"]).collect()
+    risk = clip(blend(error_weights(errors)["combined"] if errors else ROAD_MODELS), 0.0, 1.0)
+    return cases.select(*CASE, "truth", risk.alias("blended_risk"))
+
+
 def reaction_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean absolute error of every blend of three yield models in steps of 5%, all from one pass."""
     items = reaction_items(current_outputs(spark, data_dir, "reaction"), REACTION_MODELS).drop("fold").dropna()
-    mixes = {f"mix_{target}": grid_blend({model: f"{model}_{target}" for model in REACTION_MODELS}) for target in REACTION_TARGETS}
+    mixes = {
+        f"mix_{target}": grid_blend({model: f"{model}_{target}" for model in REACTION_MODELS})
+        for target in REACTION_TARGETS
+    }
     errors = [F.abs(share - F.col(target)) for share, target in zip(shares(list(mixes)), REACTION_TARGETS, strict=True)]
     weights = [f"{model}_pct" for model in REACTION_MODELS]
     blends = try_weights(items, REACTION_MODELS).withColumns(mixes).groupBy(*weights)
@@ -52,7 +74,9 @@ def reaction_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tried = sorted(scores.collect())
     lowest = min((row.mae for row in tried), default=0.0)
     best = next((row for row in tried if row.mae <= lowest + 10**-_DECIMALS), None)
-    return literal_table(spark, [(*row, row is best) for row in tried], scores.withColumn("is_best", F.lit(False)).schema)
+    return literal_table(
+        spark, [(*row, row is best) for row in tried], scores.withColumn("is_best", F.lit(False)).schema
+    )
 
 
 def classifier_blend_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +89,8 @@ def classifier_blend_search(spark: SparkSession, data_dir: str, out_dir: str | N
 
     _, best = min(((-area, pct) for pct, (_, area) in results.items() if area is not None), default=(None, None))
     weights = DIAGNOSIS_MODELS if best is None else {"net": best, "boost": 100 - best}
-    Outputs(spark, out_dir).csv("submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(weights).alias("pred")))
+    Outputs(spark, out_dir).csv(
+        "submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(weights).alias("pred"))
+    )
     rows = [(pct, *result, pct == best) for pct, result in results.items()]
     return literal_table(spark, rows, "net_pct int, n_cases bigint, auc double, is_best boolean")

@@ -8,7 +8,8 @@ scores AS (
     SELECT net_pct, b.truth, round((net_pct * n.pred + (100 - net_pct) * b.pred) / 100, 9) AS score
     FROM latest n
     JOIN latest b USING (item_id, target_name), mixes
-    WHERE n.model_name = 'net' AND b.model_name = 'boost' AND isfinite(n.pred) AND isfinite(b.pred) AND b.truth IN (0, 1)
+    WHERE n.model_name = 'net' AND b.model_name = 'boost' AND isfinite(n.pred) AND isfinite(b.pred)
+        AND b.truth IN (0, 1)
 ),
 ranked AS (
     SELECT *,

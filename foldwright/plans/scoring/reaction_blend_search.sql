@@ -21,7 +21,8 @@ mixed AS (
     WHERE a.pct + b.pct <= 100
 ),
 scores AS (
-    SELECT boost_pct, forest_pct, physics_pct, count(*) // 3 AS n_items, avg(abs(if(total = 0, 1 / 3, v / total) - y)) AS mae
+    SELECT boost_pct, forest_pct, physics_pct, count(*) // 3 AS n_items,
+        avg(abs(if(total = 0, 1 / 3, v / total) - y)) AS mae
     FROM (SELECT *, sum(v) OVER (PARTITION BY boost_pct, forest_pct, item_id) AS total FROM mixed)
     GROUP BY 1, 2, 3
 )

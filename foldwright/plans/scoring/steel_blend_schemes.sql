@@ -17,7 +17,8 @@ models AS (
     GROUP BY 1
 ),
 raw AS (
-    SELECT model_name, model_rmse, unnest(['inverse', 'inverse_square', 'softmax', 'rank', 'top3', 'combined']) AS scheme,
+    SELECT model_name, model_rmse,
+        unnest(['inverse', 'inverse_square', 'softmax', 'rank', 'top3', 'combined']) AS scheme,
         unnest([
             1 / r, 1 / r ** 2, exp((best_r - r) / 10), 1 / place, if(place <= 3, 1 / r ** 2, 0),
             exp(5 * (best_mixed - mixed))

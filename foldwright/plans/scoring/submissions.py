@@ -12,7 +12,14 @@ from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.ordering import sort_and_number
 from foldwright.operators.reshape import stack, to_wide, upsert
 from foldwright.operators.validation import output_faults, require_rows, sums_to
-from foldwright.plans.scoring.log import CASE, LEAD_MODEL, REACTION_TARGETS, current_outputs, logged_outputs, reaction_items
+from foldwright.plans.scoring.log import (
+    CASE,
+    LEAD_MODEL,
+    REACTION_TARGETS,
+    current_outputs,
+    logged_outputs,
+    reaction_items,
+)
 from foldwright.sources.outputs import Outputs
 
 CHECKS = ("duplicate", "missing", "extra", "not_finite", "out_of_range", "bad_sum")
@@ -25,8 +32,16 @@ def submission_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = logged_outputs(spark, data_dir, "road", "diabetes", "reaction")
     expected = rows.where(F.col("model_name") == LEAD_MODEL).select("task", *CASE)
     id_faults = output_faults(rows, expected, CASE, "pred", (0.0, 1.0), submission, newest="output_id")
-    items = to_wide(current_outputs(spark, data_dir, "reaction"), [*submission, "item_id"], "target_name", REACTION_TARGETS, finite("pred"))
-    sum_faults = items.where(~sums_to(REACTION_TARGETS)).drop(*REACTION_TARGETS).withColumns({"check": F.lit("bad_sum"), "n_faults": F.lit(1)})
+    items = to_wide(
+        current_outputs(spark, data_dir, "reaction"),
+        [*submission, "item_id"],
+        "target_name",
+        REACTION_TARGETS,
+        finite("pred"),
+    )
+    sum_faults = items.where(~sums_to(REACTION_TARGETS)).drop(*REACTION_TARGETS).withColumns(
+        {"check": F.lit("bad_sum"), "n_faults": F.lit(1)}
+    )
     faults = Outputs(spark, out_dir).table("offending_ids", stack([id_faults, sum_faults]))
 
     names = {check: f"n_{check}" for check in CHECKS}
@@ -47,7 +62,9 @@ def reaction_submission_patch(spark: SparkSession, data_dir: str, out_dir: str |
         return reaction_items(log, [model]).select("item_id", "fold", *named(predictions))
 
     stored = outputs.table("first_submission", yields(LEAD_MODEL))
-    patched = outputs.table("patched_submission", upsert(stored, yields(NEWER_MODEL).dropna(subset=REACTION_TARGETS), ["item_id"]))
+    patched = outputs.table(
+        "patched_submission", upsert(stored, yields(NEWER_MODEL).dropna(subset=REACTION_TARGETS), ["item_id"])
+    )
     numbered = sort_and_number(patched, [F.asc_nulls_last("fold"), "item_id"])
     rescaled = dict(zip(REACTION_TARGETS, shares(REACTION_TARGETS), strict=True))
     final = numbered.select("item_id", "row_id", "fold", *named(rescaled), "change_kind")
@@ -63,4 +80,6 @@ def reaction_submission_patch(spark: SparkSession, data_dir: str, out_dir: str |
 def reaction_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled reaction items, extended by those that the newer model predicts decisively."""
     items = reaction_items(current_outputs(spark, data_dir, "reaction"), [NEWER_MODEL])
-    return pseudo_label(items, ["item_id"], REACTION_TARGETS, [f"{NEWER_MODEL}_{target}" for target in REACTION_TARGETS])
+    return pseudo_label(
+        items, ["item_id"], REACTION_TARGETS, [f"{NEWER_MODEL}_{target}" for target in REACTION_TARGETS]
+    )

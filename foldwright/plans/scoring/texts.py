@@ -10,7 +10,7 @@ from foldwright.functions.numeric import population_std
 from foldwright.operators.candidates import bleu, majority_vote, pick_candidate
 from foldwright.operators.validation import output_faults, require_no_faults
 from foldwright.plans.scoring.log import CASE, current_outputs, logged_outputs
-from foldwright.runtime import checkpoint
+from foldwright.runtime import checkpoint, cluster
 from foldwright.sources.outputs import Outputs
 
 _ROW = [*CASE, "model_name"]
@@ -33,12 +33,16 @@ def translation_candidate_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = checkpoint(candidates.dropna(subset="pred_text"))
     scored = checkpoint(candidates.drop("truth_text").join(_pair_scores(candidates), _ROW, "left"))
     picks = pick_candidate(scored, CASE, "pred_text", "model_name", "bleu").withColumnRenamed("by_score", "by_bleu")
-    return picks.select(*CASE, "n_candidates", "by_first", "by_vote", "by_longest", "by_shortest", "by_median", "by_bleu")
+    return picks.select(
+        *CASE, "n_candidates", "by_first", "by_vote", "by_longest", "by_shortest", "by_median", "by_bleu"
+    )
 
 
 def math_answer_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The answer that most solvers give to each problem, 0 if none gives one; validated and written as CSV."""
-    solutions = current_outputs(spark, data_dir, "math").withColumn("answer", extract_answer("pred_text"))
+    solutions = cluster(current_outputs(spark, data_dir, "math"), _ROW).withColumn(
+        "answer", extract_answer("pred_text")
+    )
     votes = majority_vote(solutions, ["item_id"], "answer", ["model_name", "target_name"]).select(
         "item_id",
         F.coalesce("winner", F.lit(0)).alias("answer"),
@@ -47,7 +51,9 @@ def math_answer_vote(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.col("n_votes").cast("int").alias("n_votes"),
     )
     votes = checkpoint(votes)
-    require_no_faults(output_faults(votes, logged_outputs(spark, data_dir, "math"), ["item_id"], "answer", ANSWER_RANGE))
+    require_no_faults(
+        output_faults(votes, logged_outputs(spark, data_dir, "math"), ["item_id"], "answer", ANSWER_RANGE)
+    )
     Outputs(spark, out_dir).csv("answers", votes.select("item_id", "answer"))
     return votes
 

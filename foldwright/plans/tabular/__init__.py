@@ -1,0 +1,5 @@
+"""Prediction tasks that arrive as a plain ``train.csv`` and ``test.csv``: roads, patients, alloys and source code."""
+
+from foldwright.plans.tabular.models import accident_risk_model, code_fault_model, diabetes_model, steel_strength_model
+
+__all__ = ["accident_risk_model", "code_fault_model", "diabetes_model", "steel_strength_model"]

@@ -1,0 +1,87 @@
+"""One workflow for any flat table: derive features, cross-validate three models, blend them by their errors."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
+
+from foldwright.functions.columns import column, columns
+from foldwright.functions.numeric import clip, finite
+from foldwright.learning.blending import blend, error_weights
+from foldwright.learning.crossval import cross_validate
+from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, boosted, forest, logistic, ridge, training_layout
+from foldwright.learning.metrics import by_model, classification_metrics, regression_metrics
+from foldwright.learning.splits import kfold, quantile_folds
+from foldwright.learning.stages import TableEncoder
+from foldwright.operators.projection import feature_names
+from foldwright.operators.reshape import stack
+from foldwright.plans.tabular import recipes
+from foldwright.runtime import checkpoint
+from foldwright.sources.outputs import Outputs
+from foldwright.sources.tables import read_csv
+
+
+def accident_risk_model(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the accident risk of stretches of road from their layout and conditions."""
+    return blended_model(spark, csv_dir, out_dir, "id", "accident_risk", REGRESSION, recipes.road_columns(), "combined")
+
+
+def steel_strength_model(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the yield strength of steels from their composition."""
+    return blended_model(spark, csv_dir, out_dir, "index", "strength", REGRESSION, recipes.alloy_columns())
+
+
+def diabetes_model(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the probability of a diabetes diagnosis from a patient's measurements and habits."""
+    return blended_model(spark, csv_dir, out_dir, "id", "diagnosed_diabetes", CLASSIFICATION, recipes.patient_columns())
+
+
+def code_fault_model(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the probability that a class of source code is faulty from its static measures."""
+    return blended_model(spark, csv_dir, out_dir, "Issue-id", "Fault", CLASSIFICATION, recipes.code_columns())
+
+
+def blended_model(
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str | None,
+    row_id: str,
+    label: str,
+    task: str,
+    derived: Mapping[str, Column],
+    scheme: str = "inverse_square",
+    folds: int = 5,
+) -> DataFrame:
+    """Predict ``label`` for the rows of ``test.csv``, and out of fold for those of ``train.csv``.
+
+    Column types are inferred. ``scheme`` is one of ``error_weights``, and the blend is held within the range of the
+    known labels. Also writes each model's scores and a submission.
+    """
+    outputs, ids = Outputs(spark, out_dir), ["file", row_id]
+    rows = stack({name: read_csv(spark, f"{csv_dir}/{name}.csv") for name in ("train", "test")}, "file")
+    rows = checkpoint(rows.withColumns({**derived, label: finite(label)}))
+    if task == CLASSIFICATION:
+        folded, plain_model, score = kfold(rows, ids, label, folds), logistic(), classification_metrics
+    else:
+        folded, plain_model, score = quantile_folds(rows, ids, label, k=folds), ridge(), regression_metrics
+    table = training_layout(folded, ids)
+    encoder = TableEncoder(
+        feature_names(rows, exclude=[*ids, label]), feature_names(rows, (StringType, BooleanType), exclude=ids)
+    )
+    learners = {"pred_linear": plain_model, "pred_forest": forest(task), "pred_boosted": boosted(task)}
+    models = cross_validate(
+        table, {name: learner.on(label=label) for name, learner in learners.items()}, folds, encoder
+    )
+    predicted = checkpoint(models.predict(table).select(*columns([*ids, label, "fold", *learners])))
+
+    errors = regression_metrics(by_model(predicted, label, list(learners)), ["model_name"]).collect()
+    (seen,) = predicted.agg(F.min(column(label)), F.max(column(label))).collect()
+    predicted = predicted.withColumn("prediction", clip(blend(error_weights(errors)[scheme]), *seen))
+    outputs.json("model_scores", score(by_model(predicted, label, [*learners, "prediction"]), ["model_name"]))
+    outputs.csv(
+        "submission", predicted.where(F.col("file") == "test").select(column(row_id), F.col("prediction").alias(label))
+    )
+    return predicted

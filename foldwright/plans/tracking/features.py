@@ -61,7 +61,9 @@ def kinematic_columns() -> dict[str, Column]:
 def with_history(tracks: Sequences) -> DataFrame:
     """Add lags and rolling statistics of position and speed, and the changes of speed and acceleration."""
     tracks = tracks.with_columns({name: finite(name) for name in ("x", "y", "s", "a")})
-    per_measure = [item for name in ("x", "y", "s") for item in (lags([name]), rolling([name], (3, 5, 7), min_values=1))]
+    per_measure = [
+        item for name in ("x", "y", "s") for item in (lags([name]), rolling([name], (3, 5, 7), min_values=1))
+    ]
     jerk = RowFeatures(lambda w: {"jerk": F.abs("a") - F.abs(F.lag("a").over(w))}, before=1)
     return tracks.derive(*per_measure, differences(["s"]), jerk).rows
 
@@ -98,7 +100,9 @@ def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def formation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each side in every observed frame, and each player's place in it."""
     observed = phase_rows(spark, data_dir, "input").select(*ROW, "player_side", "x", "y", "ball_land_x", "ball_land_y")
-    shapes = tracking.formation(observed, FRAME, "player_side", ball(), lambda rows: rows.dropDuplicates([*ROW, "player_side"]))
+    shapes = tracking.formation(
+        observed, FRAME, "player_side", ball(), lambda rows: rows.dropDuplicates([*ROW, "player_side"])
+    )
     return shapes.select(*ROW, *tracking.FORMATION_COLUMNS)
 
 

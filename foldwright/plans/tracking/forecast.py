@@ -15,7 +15,7 @@ from foldwright.learning.metrics import planar_rmse
 from foldwright.learning.splits import group_fold
 from foldwright.learning.stages import TREE_FEATURES, ZeroFilledVector, chain
 from foldwright.operators.joins import keep_keys
-from foldwright.operators.ordering import latest, top_k
+from foldwright.operators.ordering import top_k
 from foldwright.operators.projection import feature_names
 from foldwright.operators.sequences import Sequences
 from foldwright.operators.tracking import FORMATION_COLUMNS, formation
@@ -41,7 +41,9 @@ def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = features.with_baseline(future, _last_observations(features.phase_rows(spark, data_dir, "input"), future))
     rows = rows.where(all_present(["base_x", "base_y"])).withColumns(_horizon_columns())
     outcomes = ["true_x", "true_y", "residual_x", "residual_y"]
-    assemble = ZeroFilledVector.of(inputs=feature_names(rows, exclude=[*ROW, *outcomes, "row_weight"]), output=TREE_FEATURES)
+    assemble = ZeroFilledVector.of(
+        inputs=feature_names(rows, exclude=[*ROW, *outcomes, "row_weight"]), output=TREE_FEATURES
+    )
     fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS)).alias("fold")
     table = assemble.transform(rows).select(*ROW, fold, *outcomes, "base_x", "base_y", "row_weight", TREE_FEATURES)
     table = training_layout(table, ROW)
@@ -52,17 +54,25 @@ def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
         corrected(f"base_{axis}", f"pred_residual_{axis}", (0.0, size)).alias(f"pred_{axis}")
         for axis, size in zip("xy", FIELD_SIZE, strict=True)
     ]
-    forecast = checkpoint(models.predict(table).select(*ROW, "fold", "true_x", "true_y", "base_x", "base_y", *positions))
+    forecast = checkpoint(
+        models.predict(table).select(*ROW, "fold", "true_x", "true_y", "base_x", "base_y", *positions)
+    )
 
     def error(kind: str) -> Column:
         return planar_rmse(*(F.col(f"{kind}_{axis}") - F.col(f"true_{axis}") for axis in "xy"))
 
-    scores = forecast.dropna(subset="fold").groupBy("fold").agg(error("pred").alias("rmse"), error("base").alias("baseline_rmse"))
-    submission = forecast.where(F.col("fold").isNull()).select(composite_id(*ROW), "pred_x", "pred_y").toDF("id", "x", "y")
+    scores = forecast.dropna(subset="fold").groupBy("fold").agg(
+        error("pred").alias("rmse"), error("base").alias("baseline_rmse")
+    )
+    submission = forecast.where(F.col("fold").isNull()).select(composite_id(*ROW), "pred_x", "pred_y").toDF(
+        "id", "x", "y"
+    )
     run_all(
         lambda: outputs.json("fold_scores", scores),
         lambda: outputs.csv("submission", submission),
-        lambda: in_parallel(lambda k: outputs.model(f"model_fold_{k}", chain(assemble, models.without_fold[k])), range(FOLDS)),
+        lambda: in_parallel(
+            lambda k: outputs.model(f"model_fold_{k}", chain(assemble, models.without_fold[k])), range(FOLDS)
+        ),
     )
     return forecast
 
@@ -73,8 +83,8 @@ def _last_observations(observed: DataFrame, future: DataFrame) -> DataFrame:
     Only a track's last few rows and the frames in which tracks end are needed, so both are cut out first.
     """
     wanted = keep_keys(observed, future, TRACK).dropDuplicates(list(ROW))
-    recent = top_k(wanted, [F.desc("frame_id")], _HISTORY_ROWS, by=TRACK)
-    last_seen = latest(features.with_history(Sequences(recent, TRACK, ("frame_id",))), TRACK, "frame_id")
+    recent = top_k(wanted, [F.desc("frame_id")], _HISTORY_ROWS, by=TRACK, rank="age")
+    last_seen = features.with_history(Sequences(recent, TRACK, ("frame_id",))).where(F.col("age") == 1).drop("age")
     last_seen = checkpoint(last_seen.where(is_finite("x") & is_finite("y")))
     players = checkpoint(keep_keys(observed, last_seen, FRAME).dropDuplicates(list(ROW)))
     shapes, around = run_all(

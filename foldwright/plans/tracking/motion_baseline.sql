@@ -1,5 +1,6 @@
 WITH last_seen AS (
-    SELECT game_id, play_id, player_id, frame_id AS seen, if(isfinite(x), x, NULL) AS x0, if(isfinite(y), y, NULL) AS y0,
+    SELECT game_id, play_id, player_id, frame_id AS seen, if(isfinite(x), x, NULL) AS x0,
+        if(isfinite(y), y, NULL) AS y0,
         if(isfinite(s), s, 0) AS speed, if(isfinite(a), a, 0) AS push, radians(if(isfinite(dir), dir, 0)) AS heading
     FROM tracking_frames
     WHERE phase = 'input'

@@ -78,6 +78,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shareable(df: DataFrame) -> DataFrame:
+    """The same rows, safe to query from several threads at once.
+
+    Spark computes expressions over in-memory rows while it plans, where two threads can overwrite each other's
+    variables in array functions and so get wrong values. Such tables are checkpointed; others stay as they are.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    is_in_memory = any(leaves.apply(index).nodeName() == "LocalRelation" for index in range(leaves.size()))
+    return checkpoint(df) if is_in_memory else df
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 

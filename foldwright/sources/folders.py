@@ -88,7 +88,9 @@ def _first_rule(relative_path: str, rules: Mapping[str, TableRule]) -> str | Non
     return next((table for table, rule in rules.items() if re.search(rule.pattern, name)), None)
 
 
-def _read_layouts(spark: SparkSession, root: str, layouts: Mapping[tuple[str, ...], list[str]], schema: str) -> DataFrame:
+def _read_layouts(
+    spark: SparkSession, root: str, layouts: Mapping[tuple[str, ...], list[str]], schema: str
+) -> DataFrame:
     wanted = StructType.fromDDL(f"{schema}, {SOURCE_FILE} string")
     declared = {field.name: field for field in wanted}
     origin = _delivered_file(relative_to(scanned_path(), root))

@@ -41,7 +41,9 @@ def read_csv(
     holds a line break, so that large files can be split between tasks.
     """
     # Spark reads a quoted empty cell as null too, unless the null marker is some text that never occurs.
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(
+        header=True, escape='"', multiLine=multiline, mode="FAILFAST", nullValue=uuid.uuid4().hex
+    )
     return reader.csv(paths, schema=schema, inferSchema=schema is None)
 
 

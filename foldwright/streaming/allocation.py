@@ -20,6 +20,8 @@ from foldwright.operators.indicators import BARS_PER_YEAR
 from foldwright.operators.sequences import exponential_average
 
 _FAST_WEIGHT, _SLOW_WEIGHT = 2 / (12 + 1), 2 / (26 + 1)
+_SLICE_ROWS = 100_000
+_MEASURES = "forecast double, last_return double, macd double, dist_from_high double, vol double"
 _STATE = "newest bigint, fast double, slow double, prices array<double>"
 
 
@@ -36,12 +38,16 @@ def allocation_stream(
     ticks = bars.select(column(key), column(time), column(arrival), positive(price), given.cast("double"))
     ticks = ticks.toDF("key", "time", "arrival", "price", "forecast").where(F.col("price").isNotNull())
     key_type, time_type = (kind for _, kind in ticks.dtypes[:2])
-    schema = f"key {key_type}, time {time_type}, forecast double, last_return double, macd double, dist_from_high double, vol double"
-    measured = ticks.groupBy("key").applyInPandasWithState(_advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    schema = f"key {key_type}, time {time_type}, {_MEASURES}"
+    measured = ticks.groupBy("key").applyInPandasWithState(
+        _advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    )
     if not isinstance(forecast, str):
         measured = forecast.transform(measured.drop("forecast"))
     allocation = position_sizes("forecast", "vol")["allocation"].alias("allocation")
-    return measured.select(F.col("key").alias(key), F.col("time").alias(time), "macd", "dist_from_high", "vol", allocation)
+    return measured.select(
+        F.col("key").alias(key), F.col("time").alias(time), "macd", "dist_from_high", "vol", allocation
+    )
 
 
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -51,19 +57,19 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     micros = ticks["time"].to_numpy("datetime64[us]").astype(np.int64)
     newest_so_far = np.maximum.accumulate(np.concatenate([[newest], micros]))
     ticks = ticks[micros > newest_so_far[:-1]]
-    if ticks.empty:
-        return
-
-    fresh = ticks["price"].to_numpy()
-    fast, slow = exponential_average(fresh, _FAST_WEIGHT, fast), exponential_average(fresh, _SLOW_WEIGHT, slow)
-    known = np.concatenate([history, fresh])
-    state.update((int(newest_so_far[-1]), float(fast[-1]), float(slow[-1]), known[-BARS_PER_YEAR:].tolist()))
-    # Leading NaNs give every fresh bar a full window, and make the statistics of unfilled windows missing.
-    prices = np.concatenate([np.full(BARS_PER_YEAR, np.nan), known])
-    returns = prices[1:] / prices[:-1] - 1
-    yield ticks[["key", "time", "forecast"]].assign(
-        last_return=returns[-len(fresh) :],
-        macd=fast - slow,
-        dist_from_high=100 * (fresh / sliding_window_view(prices, BARS_PER_YEAR)[-len(fresh) :].max(axis=1) - 1),
-        vol=sliding_window_view(returns, SIZING_BARS)[-len(fresh) :].std(axis=1, ddof=1),
-    )
+    for start in range(0, len(ticks), _SLICE_ROWS):
+        part = ticks[start : start + _SLICE_ROWS]
+        fresh = part["price"].to_numpy()
+        fasts, slows = exponential_average(fresh, _FAST_WEIGHT, fast), exponential_average(fresh, _SLOW_WEIGHT, slow)
+        known = np.concatenate([history, fresh])
+        fast, slow, history = float(fasts[-1]), float(slows[-1]), known[-BARS_PER_YEAR:].tolist()
+        state.update((int(newest_so_far[-1]), fast, slow, history))
+        # Leading NaNs give every fresh bar a full window, and make the statistics of unfilled windows missing.
+        prices = np.concatenate([np.full(BARS_PER_YEAR, np.nan), known])
+        returns = prices[1:] / prices[:-1] - 1
+        yield part[["key", "time", "forecast"]].assign(
+            last_return=returns[-len(fresh) :],
+            macd=fasts - slows,
+            dist_from_high=100 * (fresh / sliding_window_view(prices, BARS_PER_YEAR)[-len(fresh) :].max(axis=1) - 1),
+            vol=sliding_window_view(returns, SIZING_BARS)[-len(fresh) :].std(axis=1, ddof=1),
+        )

@@ -74,7 +74,9 @@ def mined(texts: list[dict], pages: list[dict]) -> list[tuple]:
     found = []
     for text in texts:
         label, source = (text["catalog_label"] or "").lower(), text["transliteration"] or ""
-        name, number, page, lowered = next((page for page in ordered if label and label in page[3]), (None, None, "", ""))
+        name, number, page, lowered = next(
+            (page for page in ordered if label and label in page[3]), (None, None, "", "")
+        )
         opening = words(source.replace("<big_gap>", "").replace("<gap>", ""))[:5] if len(source) >= 10 else []
         hits = [(lowered.find(word.lower()), order, len(word)) for order, word in enumerate(opening) if len(word) > 3]
         for start, _, size in sorted(hit for hit in hits if hit[0] >= 0)[:1]:

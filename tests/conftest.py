@@ -3,7 +3,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldwright.operators import joins, mentions, nearest, quantiles, sequences, spatial, subwords
 from foldwright.runtime import literal_table, session
@@ -76,3 +76,14 @@ def any_size(request: pytest.FixtureRequest) -> None:
     """Run a test once as it is and once :func:`as_if_huge`."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def evaluate(table: Callable[..., DataFrame]) -> Callable[..., list]:
+    """Apply a column function to each of some values, and return the results in order."""
+
+    def results(function: Callable[[str], Column], data_type: str, values: list) -> list:
+        rows = table(f"place int, value {data_type}", enumerate(values))
+        return [result for _, result in sorted(rows.select("place", function("value")).collect())]
+
+    return results

@@ -1,4 +1,4 @@
-"""A hostile copy of the tables: gaps, non-finite numbers, awkward text, repeats, and keys that hold a third of the rows."""
+"""A hostile copy of the tables: gaps, non-finite numbers, awkward text, repeats, and very hot keys."""
 
 from __future__ import annotations
 
@@ -54,7 +54,9 @@ def write_messy_tables(source_dir: str, target_dir: Path) -> None:
         for row in rows[: len(rows) // 3]:
             row.update(hot)
         for row in rows:
-            row.update({column: _damaged(value, generator) for column, value in row.items() if column not in key + filled})
+            row.update(
+                {column: _damaged(value, generator) for column, value in row.items() if column not in key + filled}
+            )
         if key:
             rows = list({tuple(row[column] for column in key): row for row in rows}.values())
         if len(key) != 1:

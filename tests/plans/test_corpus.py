@@ -65,7 +65,9 @@ def test_reconstruction_prefers_known_translations_and_replaces_its_output(spark
 
 
 def test_subword_merges(spark, messy_dir, tmp_path):
-    expected = brute_force.byte_pair_merges([text["transliteration"] for text in read_rows(messy_dir, "tablet_texts")], 5000)
+    expected = brute_force.byte_pair_merges(
+        [text["transliteration"] for text in read_rows(messy_dir, "tablet_texts")], 5000
+    )
     merges = corpus.subword_merges(spark, messy_dir, str(tmp_path))
     assert_same_rows(merges, [(number, *merge) for number, merge in enumerate(expected, 1)])
     tokens = {row["token"] for row in spark.read.parquet(str(tmp_path / "vocabulary")).collect()}
@@ -74,7 +76,11 @@ def test_subword_merges(spark, messy_dir, tmp_path):
 
 def test_augment_keeps_lineage_and_rates(spark, messy_dir):
     texts = {text["text_id"]: text for text in read_rows(messy_dir, "tablet_texts")}
-    usable = {key for key, text in texts.items() if brute_force.words(text["transliteration"]) and brute_force.words(text["translated_text"])}
+    usable = {
+        key
+        for key, text in texts.items()
+        if brute_force.words(text["transliteration"]) and brute_force.words(text["translated_text"])
+    }
     rows = rows_of(corpus.augment(spark, messy_dir))
     assert sorted(row[:2] for row in rows) == sorted((key, copy) for key in usable for copy in (0, 1))
     offered = removed = reordered = 0

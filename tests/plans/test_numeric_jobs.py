@@ -39,7 +39,9 @@ def test_ridge_search_and_its_saved_model(spark, table, messy_dir, tmp_path):
     x, y, folds = used[list(RIDGE_FEATURES)].to_numpy(float), np.log1p(used.sale_price.to_numpy()), used.house_id % 5
     scores = {}
     for alpha in RIDGE_ALPHAS:
-        errors = [ridge_predictions(x[folds != k], y[folds != k], x[folds == k], alpha) - y[folds == k] for k in range(5)]
+        errors = [
+            ridge_predictions(x[folds != k], y[folds != k], x[folds == k], alpha) - y[folds == k] for k in range(5)
+        ]
         per_fold = [math.sqrt(np.mean(error**2)) for error in errors]
         scores[alpha] = statistics.fmean(per_fold), statistics.pstdev(per_fold)
     best = min(scores, key=scores.get)
@@ -78,7 +80,9 @@ def test_fourier_features_approximate_the_kernel(spark, messy_dir):
 
 def test_stratified_folds(spark, messy_dir, any_size):
     result = frame_of(loans.stratified_folds(spark, messy_dir))
-    assert set(result.loan_id) == set(read_frame(messy_dir, "loan_applications").dropna(subset="loan_paid_back").loan_id)
+    assert (
+        set(result.loan_id) == set(read_frame(messy_dir, "loan_applications").dropna(subset="loan_paid_back").loan_id)
+    )
     assert (result.fold.isna() == (result.split == "holdout")).all()
     assert abs(result.loan_id.corr(result.fold)) < 0.1 and abs(result.loan_id.corr(result.fold.isna())) < 0.1
     for _, own in result.groupby("label"):
@@ -110,7 +114,9 @@ def test_minority_oversample_interpolates_between_true_neighbours(spark, messy_d
 
 def test_approx_profile_stays_within_its_error(spark, messy_dir):
     observed = read_frame(messy_dir, "tracking_frames").query("phase == 'input'").fillna({"player_role": "<null>"})
-    cells = observed.melt(["player_role", "player_id"], ["s", "a"], "measure").dropna().groupby(["player_role", "measure"])
+    cells = observed.melt(
+        ["player_role", "player_id"], ["s", "a"], "measure"
+    ).dropna().groupby(["player_role", "measure"])
     result = frame_of(tracking.approx_profile(spark, messy_dir)).fillna({"player_role": "<null>"})
     assert len(result) == cells.ngroups
     for row in result.itertuples():
@@ -125,9 +131,17 @@ def test_approx_profile_stays_within_its_error(spark, messy_dir):
 
 
 def test_review_text_clean(spark, messy_dir):
-    messages = {(row["review_id"], row["order_id"]): row["review_comment_message"] for row in read_rows(messy_dir, "order_reviews")}
+    messages = {
+        (row["review_id"], row["order_id"]): row["review_comment_message"]
+        for row in read_rows(messy_dir, "order_reviews")
+    }
     expected = [
-        (*key, len(text or ""), len(brute_force.words(text)), brute_force.clean_message(text)) for key, text in messages.items()
+        (
+            *key,
+            len(text or ""),
+            len(brute_force.words(text)),
+            brute_force.clean_message(text),
+        ) for key, text in messages.items()
     ]
     assert_same_rows(reviews.text_clean(spark, messy_dir), expected)
 
@@ -143,7 +157,9 @@ def test_translation_bleu(spark, messy_dir, translations):
     for row in translations:
         if row.truth_text is not None:
             scores[row.model_name].append(brute_force.bleu(row.truth_text, row.pred_text))
-    expected = [(model, len(own), own.count(0), statistics.fmean(own), statistics.pstdev(own)) for model, own in scores.items()]
+    expected = [
+        (model, len(own), own.count(0), statistics.fmean(own), statistics.pstdev(own)) for model, own in scores.items()
+    ]
     assert_same_rows(scoring.translation_bleu(spark, messy_dir), expected)
 
 
@@ -151,13 +167,27 @@ def test_translation_candidate_pick(spark, messy_dir, translations):
     def picks(rows):
         texts = [row.pred_text for row in rows]
         median = statistics.median(len(brute_force.words(text)) for text in texts)
-        scored = [(brute_force.bleu(row.truth_text, row.pred_text), row.pred_text) for row in rows if row.truth_text is not None]
+        scored = [
+            (brute_force.bleu(row.truth_text, row.pred_text), row.pred_text)
+            for row in rows
+            if row.truth_text is not None
+        ]
         by_bleu = next((text for score, text in scored if score >= max(scored)[0] - 1e-9), None)
         by_median = min(texts, key=lambda text: abs(len(brute_force.words(text)) - median))
-        return len(texts), texts[0], max(texts, key=Counter(texts).get), max(texts, key=len), min(texts, key=len), by_median, by_bleu
+        return (
+            len(texts),
+            texts[0],
+            max(texts, key=Counter(texts).get),
+            max(texts, key=len),
+            min(texts, key=len),
+            by_median,
+            by_bleu,
+        )
 
     candidates = defaultdict(list)
     for row in translations:
         if row.pred_text is not None:
             candidates[row.item_id, row.target_name].append(row)
-    assert_same_rows(scoring.translation_candidate_pick(spark, messy_dir), [(*key, *picks(rows)) for key, rows in candidates.items()])
+    assert_same_rows(
+        scoring.translation_candidate_pick(spark, messy_dir), [(*key, *picks(rows)) for key, rows in candidates.items()]
+    )

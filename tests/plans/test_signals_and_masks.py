@@ -49,9 +49,14 @@ def test_signal_distance(spark, messy_dir):
 
 def test_defect_submission(spark, tiny_dir, tmp_path):
     rows = read_rows(tiny_dir, "defect_masks")
-    predicted = {(row["image_id"], row["class_id"]): row["encoded_pixels"] for row in rows if row["origin"] == "network"}
+    predicted = {
+        (row["image_id"], row["class_id"]): row["encoded_pixels"] for row in rows if row["origin"] == "network"
+    }
     keys = {(row["image_id"], class_id) for row in rows for class_id in (1, 2, 3, 4)}
-    expected = [(*key, *brute_force.without_small_regions(brute_force.mask_pixels(predicted.get(key), 409_600), 256, 3500)) for key in keys]
+    expected = [
+        (*key, *brute_force.without_small_regions(brute_force.mask_pixels(predicted.get(key), 409_600), 256, 3500))
+        for key in keys
+    ]
     assert any(row[2] for row in expected) and any(row[3] for row in expected)
     assert_same_rows(defects.submission(spark, tiny_dir, str(tmp_path)), expected)
     written = read_csv(spark, str(tmp_path / "submission"), "image_class string, encoded_pixels string")

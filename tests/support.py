@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -29,15 +29,23 @@ def read_frame(data_dir: str, table: str) -> pd.DataFrame:
     return frame.assign(**{name: frame[name].where(np.isfinite(frame[name])) for name in frame.select_dtypes(float)})
 
 
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in df.toArrow().to_pylist()]
+    return list(zip(*(values.to_pylist() for values in df.toArrow().columns), strict=True))
 
 
 def frame_of(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8
+) -> None:
     """The same rows in any order. Floats may differ by rounding; nothing else may."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
@@ -77,5 +85,7 @@ def _is_close(ours: object, theirs: object, tolerance: float) -> bool:
     if isinstance(ours, list | tuple) and isinstance(theirs, list | tuple):
         return len(ours) == len(theirs) and all(_is_close(a, b, tolerance) for a, b in zip(ours, theirs, strict=True))
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(ours) and math.isnan(theirs))
+        return math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance) or (
+            math.isnan(ours) and math.isnan(theirs)
+        )
     return type(ours) is type(theirs) and ours == theirs
