@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="folder for the table 'result' and the job's other files")
 
     arguments = vars(parser.parse_args(argv))
-    job, output = jobs[arguments.pop("job")], arguments.pop("output")
+    job = jobs[arguments.pop("job")]
+    output = arguments.pop("output")
     if "out_dir" in inspect.signature(job).parameters:
         arguments["out_dir"] = output
     spark = session()

@@ -23,7 +23,8 @@ def mixing_fraction(percent_b: ColumnRef) -> Column:
 
 def process_features(celsius: ColumnRef, minutes: ColumnRef, percent_b: ColumnRef) -> dict[str, Column]:
     """Arrhenius, Boltzmann and mixing terms of one run. Undefined or non-finite terms are null."""
-    kelvin, time = finite(celsius) + ZERO_CELSIUS_K, finite(minutes)
+    kelvin = finite(celsius) + ZERO_CELSIUS_K
+    time = finite(minutes)
     b = mixing_fraction(percent_b)
     a = 1 - b
     rate = F.exp(F.try_divide(F.lit(-ACTIVATION_TEMPERATURE_K), kelvin))

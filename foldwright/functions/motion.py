@@ -62,7 +62,8 @@ def kinematics(
 ) -> dict[str, Column]:
     """Velocity and acceleration along the axes, and along and across the line to a target."""
     direction = compass(heading)
-    velocity, push = direction.scaled(finite(speed, 0)), direction.scaled(finite(acceleration, 0))
+    velocity = direction.scaled(finite(speed, 0))
+    push = direction.scaled(finite(acceleration, 0))
     offset = target.minus(position)
     distance = offset.length()
     along = offset.scaled(1 / (distance + _SOFTENING))

@@ -120,7 +120,8 @@ def population_std(value: ColumnRef) -> Column:
 def correlation(first: ColumnRef, second: ColumnRef) -> Column:
     """Aggregate: Pearson's correlation over the rows that have both values; null if either is constant."""
     first, second = column(first), column(second)
-    left, right = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
+    left = F.when(second.isNotNull(), first)
+    right = F.when(first.isNotNull(), second)
     value = F.try_divide(F.covar_pop(first, second), F.stddev_pop(left) * F.stddev_pop(right))
     return F.when(varies(left) & varies(right), clip(value, -1.0, 1.0))
 
@@ -128,12 +129,14 @@ def correlation(first: ColumnRef, second: ColumnRef) -> Column:
 def skewness(value: ColumnRef, corrected: bool = True) -> Column:
     """Aggregate: skewness, by default corrected for sample bias; null for a constant column."""
     value = column(value)
-    n, raw = F.count(value).cast("double"), F.when(varies(value), F.skewness(value))
+    n = F.count(value).cast("double")
+    raw = F.when(varies(value), F.skewness(value))
     return F.when(n > 2, F.try_divide(raw * F.sqrt(n * (n - 1)), n - 2)) if corrected else raw
 
 
 def excess_kurtosis(value: ColumnRef, corrected: bool = True) -> Column:
     """Aggregate: excess kurtosis, by default corrected for sample bias; null for a constant column."""
     value = column(value)
-    n, raw = F.count(value).cast("double"), F.when(varies(value), F.kurtosis(value))
+    n = F.count(value).cast("double")
+    raw = F.when(varies(value), F.kurtosis(value))
     return F.when(n > 3, F.try_divide(((n + 1) * raw + 6) * (n - 1), (n - 2) * (n - 3))) if corrected else raw

@@ -30,7 +30,9 @@ def entries(vector: ColumnRef, width: int, prefix: str) -> dict[str, Column]:
 
 def mix_vectors(first: ColumnRef, second: ColumnRef, fraction: ColumnRef) -> dict[str, Column]:
     """Describe a mixture that holds ``fraction`` of the second component, entry by entry."""
-    first, second, fraction = column(first), column(second), column(fraction)
+    first = column(first)
+    second = column(second)
+    fraction = column(fraction)
     return {
         "mix_mean": F.zip_with(first, second, lambda a, b: a * (1 - fraction) + b * fraction),
         "mix_gap": F.zip_with(first, second, lambda a, b: (a - b) * fraction),

@@ -54,9 +54,12 @@ def one_hot_long(
 
 def one_hot(df: DataFrame, codes: DataFrame, drop_first: bool = True) -> DataFrame:
     """Dense indicators: one 0/1 column ``<column>=<level>`` per fitted level."""
-    levels = codes.where(F.col("code") >= int(drop_first)).orderBy("feature", "code").limit(
-        MAX_INDICATOR_COLUMNS + 1
-    ).collect()
+    levels = (
+        codes.where(F.col("code") >= int(drop_first))
+        .orderBy("feature", "code")
+        .limit(MAX_INDICATOR_COLUMNS + 1)
+        .collect()
+    )
     if len(levels) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} levels; use one_hot_long")
     return df.withColumns(
@@ -72,8 +75,10 @@ def indicator_name() -> Column:
 def fit_standard_scale(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``feature``, the mean as ``center`` and the population standard deviation as ``spread``."""
     value = finite("value")
-    moments = to_long(df, [], names).groupBy("feature").agg(
-        F.avg(value).alias("center"), population_std(value).alias("spread")
+    moments = (
+        to_long(df, [], names)
+        .groupBy("feature")
+        .agg(F.avg(value).alias("center"), population_std(value).alias("spread"))
     )
     return complete(moments, ["feature"], product(names))
 

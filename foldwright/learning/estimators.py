@@ -18,7 +18,8 @@ from foldwright.functions.seeded import DEFAULT_SEED
 from foldwright.learning.stages import FEATURES, TREE_FEATURES, Predictions, chain
 from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel, shareable
 
-REGRESSION, CLASSIFICATION = "regression", "classification"
+REGRESSION = "regression"
+CLASSIFICATION = "classification"
 
 _TREE_BINS = 32
 _MIN_TASK_ROWS = 10_000
@@ -114,6 +115,11 @@ def boosted(task: str, trees: int = 20, depth: int = 4, step: float = 0.15, **pa
     return _trees(task, *kinds, maxIter=trees, maxDepth=depth, stepSize=step, **params)
 
 
+def for_label(learners: Mapping[str, Learner], label: str, **settings: Any) -> dict[str, Learner]:
+    """The same learners, all aimed at one label."""
+    return {name: learner.on(label=label, **settings) for name, learner in learners.items()}
+
+
 def per_target(learner: Learner, targets: Sequence[str], prefix: str = "pred_") -> dict[str, Learner]:
     """One model per target, each learned from the rows where its own target is known."""
     return {prefix + target: learner.on(label=target) for target in targets}
@@ -122,7 +128,8 @@ def per_target(learner: Learner, targets: Sequence[str], prefix: str = "pred_")
 def training_layout(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Store rows for the many passes of training, in evenly sized tasks and in an order fixed by their ids."""
     df = checkpoint(df)
-    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS), 1)
     return checkpoint(df.repartition(tasks, *columns(ids)).sortWithinPartitions(*columns(ids)))
 

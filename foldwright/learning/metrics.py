@@ -24,6 +24,15 @@ def by_model(df: DataFrame, truth: str, predictions: Sequence[str], keep: Sequen
     return to_long(df, [*keep, column(truth).alias("truth")], predictions, "model_name", "pred")
 
 
+def by_target(df: DataFrame, targets: Sequence[str], keep: Sequence[str] = (), prefix: str = "pred_") -> DataFrame:
+    """Turn each target column and its prediction column into a row of ``target_name``, ``truth`` and ``pred``."""
+    cases = [
+        F.struct(F.lit(name).alias("target_name"), column(name).alias("truth"), column(prefix + name).alias("pred"))
+        for name in targets
+    ]
+    return df.select(*columns(keep), F.inline(F.array(*cases)))
+
+
 def rmse(truth: ColumnRef, pred: ColumnRef) -> Column:
     """Aggregate: the root of the mean squared error."""
     return F.sqrt(F.avg(square(column(pred) - column(truth))))
@@ -56,9 +65,12 @@ def regression_metrics(df: DataFrame, by: Sequence[str] = (), truth: str = "trut
 
 def confusion_scores(truth: ColumnRef, pred: ColumnRef) -> dict[str, Column]:
     """Aggregates: confusion counts, accuracy, precision, recall and F1. A zero divisor gives 0."""
-    actual, called = column(truth) == 1, column(pred) > DECISION_THRESHOLD
-    tp, fp = F.count_if(actual & called), F.count_if(~actual & called)
-    fn, tn = F.count_if(actual & ~called), F.count_if(~actual & ~called)
+    actual = column(truth) == 1
+    called = column(pred) > DECISION_THRESHOLD
+    tp = F.count_if(actual & called)
+    fp = F.count_if(~actual & called)
+    fn = F.count_if(actual & ~called)
+    tn = F.count_if(~actual & ~called)
     ratios = {
         "accuracy": (tp + tn, tp + fp + fn + tn),
         "precision_score": (tp, tp + fp),
@@ -91,7 +103,8 @@ def auc(df: DataFrame, by: Sequence[str] = (), truth: str = "truth", pred: str =
     """``n_rows`` and ``auc``: the share of positive-negative pairs that are ranked rightly, ties counting half."""
     ladder = _score_ladder(df, by, truth, pred).running("sum", {"_at_or_above": "_positives"}).rows
     wins = F.sum(F.col("_negatives") * (F.col("_at_or_above") - F.col("_positives") / 2))
-    positives, negatives = F.sum("_positives"), F.sum("_negatives")
+    positives = F.sum("_positives")
+    negatives = F.sum("_negatives")
     area = F.try_divide(wins, positives.cast("double") * negatives)
     return ladder.groupBy(*columns(by)).agg((positives + negatives).alias("n_rows"), area.alias("auc"))
 
@@ -109,7 +122,8 @@ def weighted_r2(df: DataFrame, by: Sequence[str], target: str, weights: Mapping[
         F.max(truth).alias("_high"),
         F.sum(square(truth - F.col("pred"))).alias("_errors"),
     )
-    mass, model = weight * F.col("_rows"), Window.partitionBy(*columns(by))
+    mass = weight * F.col("_rows")
+    model = Window.partitionBy(*columns(by))
     parts = parts.withColumn("_center", F.sum(mass * F.col("_mean")).over(model) / F.sum(mass).over(model))
     spread = F.sum(mass * (F.col("_variance") + square(F.col("_mean") - F.col("_center"))))
     sums = parts.groupBy(*columns(by)).agg(
@@ -170,7 +184,8 @@ def leaderboard(
     higher_is_better: bool = False,
 ) -> DataFrame:
     """Rank each ``model_name`` by its mean score over folds, with the spread and the percent gain over ``baseline``."""
-    mean, sign = f"fold_{metric}_mean", -1 if higher_is_better else 1
+    mean = f"fold_{metric}_mean"
+    sign = -1 if higher_is_better else 1
     board = fold_scores.groupBy(*columns(by), "model_name").agg(
         F.count("*").cast("int").alias("n_folds"),
         F.avg(column(metric)).alias(mean),
@@ -183,6 +198,19 @@ def leaderboard(
     return board.withColumn("gain_pct", percent(sign * (base - column(mean)), base))
 
 
+def mark_best(trials: DataFrame, loss: ColumnRef, prefer: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    """Add ``is_best`` to the short table of a search: true for at most one row, which has the lowest loss.
+
+    Of the rows within ``tolerance`` of that loss, the one that comes first by ``prefer`` is marked.
+    """
+    loss = column(loss)
+    setting = F.struct(*columns(prefer))
+    everything = Window.partitionBy()
+    contender = F.when(loss <= F.min(loss).over(everything) + tolerance, setting)
+    marked = trials.withColumn("_contender", contender)
+    return marked.withColumn("is_best", setting.eqNullSafe(F.min("_contender").over(everything))).drop("_contender")
+
+
 def _binary_cases(df: DataFrame, by: Sequence[str], truth: str, pred: str) -> DataFrame:
     scorable = df.where(column(truth).isin(0, 1) & is_finite(pred))
     return scorable.select(*columns(by), column(truth).alias("truth"), column(pred).alias("pred"))

@@ -19,6 +19,8 @@ from foldwright.sources.media import brightness, each_image
 # A patch lies within one column, so that a trace cannot seem to spill past its end.
 _PATCH_ROWS = 7
 _TRAINING_COLUMNS = 16
+_FAINTEST_INK = 0.05
+_GRID_SHARE = 0.3
 # A trace is taken to go on while most of this many consecutive columns show it.
 _CONTINUITY_COLUMNS = 9
 
@@ -106,13 +108,14 @@ def _labelled_patches(
 
 def _follow_trace(strip: np.ndarray, network: PatchNetwork) -> np.ndarray:
     """The trace's row in each column up to its end: the centre of the ink around the most trace-like pixel."""
-    inked = np.nonzero(strip > 0.05)
+    inked = np.nonzero(strip > _FAINTEST_INK)
     scores = network(_patches(strip, *inked))
     evidence = np.zeros(strip.shape, np.float32)
     evidence[inked] = scores[:, 1] - scores[:, 0]
     is_seen = evidence.max(axis=0) > 0
     is_steady = np.convolve(is_seen, np.ones(_CONTINUITY_COLUMNS))[: len(is_seen)] > _CONTINUITY_COLUMNS / 2
     columns = np.arange(np.flatnonzero(is_seen & is_steady).max(initial=-1) + 1)
-    near = np.clip(evidence.argmax(axis=0)[columns] + np.array([[-1], [0], [1]]), 0, len(strip) - 1)
-    darkness = strip[near, columns] + 1e-6
+    near = np.clip(evidence.argmax(axis=0)[columns] + np.arange(-2, 3)[:, None], 0, len(strip) - 1)
+    # Faint ink beside the stroke is grid, and would pull the centre towards it.
+    darkness = np.maximum(strip[near, columns] - _GRID_SHARE * strip[near, columns].max(axis=0), 1e-6)
     return np.where(is_seen[columns], (near * darkness).sum(axis=0) / darkness.sum(axis=0), np.nan)

@@ -93,7 +93,8 @@ def _solve(sums: np.ndarray, n_features: int, alphas: Sequence[float]) -> np.nda
     moments = np.zeros((len(sums), side, side))
     moments[:, upper[0], upper[1]] = moments[:, upper[1], upper[0]] = sums
     width = n_features + 1
-    inputs, outputs = moments[:, None, :width, :width].copy(), moments[:, None, :width, width:]
+    inputs = moments[:, None, :width, :width].copy()
+    outputs = moments[:, None, :width, width:]
     # A system without rows would be singular; its solution is never used.
     inputs[..., 0, 0] = np.maximum(inputs[..., 0, 0], 1)
     penalties = np.multiply.outer(alphas, np.diag([0.0] + [1.0] * n_features))

@@ -43,8 +43,10 @@ def anova_scores(df: DataFrame, vector: str, label: str) -> DataFrame:
     """The one-way analysis-of-variance ``f_score`` of each position, over its own finite entries."""
     cells = array_to_long(df.where(column(label).isNotNull()), [column(label).alias("_class")], vector, "feature_no")
     value = F.col("value").cast("double")
-    classes = cells.where(is_finite(value)).groupBy("feature_no", "_class").agg(
-        F.count("*").alias("_n"), F.avg(value).alias("_mean"), square(population_std(value)).alias("_variance")
+    classes = (
+        cells.where(is_finite(value))
+        .groupBy("feature_no", "_class")
+        .agg(F.count("*").alias("_n"), F.avg(value).alias("_mean"), square(population_std(value)).alias("_variance"))
     )
     classes, size = checkpoint(classes), F.col("_n")
     centers = classes.groupBy("feature_no").agg((F.sum(size * F.col("_mean")) / F.sum(size)).alias("_center"))
@@ -78,8 +80,9 @@ def correlation_ranking(df: DataFrame, vector: str, width: int, targets: Sequenc
         df, [dense(vector, width).alias("_vector")], {name: finite(name) for name in targets}, "target_name", "_label"
     )
     cells = array_to_long(labels.where(F.col("_label").isNotNull()), ["target_name", "_label"], "_vector", "feature_no")
-    measured = cells.groupBy("target_name", "feature_no").agg(
-        F.count("*").alias("n_labels"), correlation("value", "_label").alias("correlation")
+    measured = (
+        cells.groupBy("target_name", "feature_no")
+        .agg(F.count("*").alias("n_labels"), correlation("value", "_label").alias("correlation"))
     )
     every = complete(measured, ["target_name", "feature_no"], product(targets, range(width)), n_labels=0)
     order = [F.round(F.abs("correlation"), _RANK_DECIMALS).desc_nulls_last(), "feature_no"]

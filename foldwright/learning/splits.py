@@ -17,7 +17,10 @@ from foldwright.operators.reshape import stack, to_long
 from foldwright.operators.sequences import Sequences, sequences
 from foldwright.runtime import checkpoint
 
-TRAIN, HOLDOUT, SCORE = "train", "holdout", "score"
+TRAIN = "train"
+VALID = "valid"
+HOLDOUT = "holdout"
+SCORE = "score"
 
 
 def holdout(
@@ -91,7 +94,8 @@ def time_folds(series: Sequences, k: int = 5) -> DataFrame:
     The last ``k`` blocks of ``length // (k + 1)`` rows validate in turn, each against all rows before it.
     """
     numbered = series.numbered("place", size="length").rows
-    block, from_end = quotient("length", k + 1), F.col("length") - F.col("place")
+    block = quotient("length", k + 1)
+    from_end = F.col("length") - F.col("place")
     return numbered.withColumn("fold", F.when(from_end < k * block, k - quotient(from_end, block)).cast("int"))
 
 
@@ -100,8 +104,11 @@ def time_splits(folded: DataFrame, keys: Sequence[str], time: str, k: int = 5, f
 
     Series too short to give every fold a row are left out.
     """
-    length, place, moment = F.col("length"), F.col("place"), column(time)
-    block, final = quotient(length, k + 1), quotient(length * final_train_pct, 100)
+    length = F.col("length")
+    place = F.col("place")
+    moment = column(time)
+    block = quotient(length, k + 1)
+    final = quotient(length * final_train_pct, 100)
     sizes = [(final, length - final), *((length - (k + 1 - fold) * block, block) for fold in range(1, k + 1))]
     splits = [
         F.struct(F.lit(fold).alias("fold"), n_train.alias("n_train"), n_valid.alias("n_valid"))

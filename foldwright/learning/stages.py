@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal, Self
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column, constant, named
 from foldwright.functions.features import linear_score
-from foldwright.functions.numeric import finite
+from foldwright.functions.numeric import finite, is_finite
 from foldwright.learning.encoding import SKEW_THRESHOLD
 from foldwright.operators.ordering import top_k
 from foldwright.operators.quantiles import QUARTILES, quantiles
@@ -85,36 +86,19 @@ class FittedEncoder(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rules, levels = self.state["numbers"], self.state["levels"]
-
-        def prepared(value: Column, rule: Column) -> Column:
-            known = F.least(F.greatest(F.coalesce(finite(value), rule["fill"]), rule["low"]), rule["high"])
-            return (F.when(rule["log"], _signed_log(known)).otherwise(known) - rule["center"]) / rule["spread"]
-
-        raw = F.array(*map(column, rules)).cast("array<double>")
-        numbers = F.zip_with(raw, constant(list(rules.values()), _NUMBER_RULES), prepared)
-        codes = [
-            F.coalesce(F.array_position(constant(known, "array<string>"), column(name).cast("string")), F.lit(0))
-            for name, known in levels.items()
-        ]
-        indicators = [
-            F.array_insert(F.array_repeat(F.lit(0.0), len(known)), code.cast("int") + 1, 1.0)
-            for code, known in zip(codes, levels.values(), strict=True)
-        ]
-        # MLlib refuses empty vectors, so a table without usable columns gets one constant feature.
-        padding = [] if rules or levels else [F.array(F.lit(0.0))]
-        nominal = [
-            {"idx": index, "name": name, "num_vals": len(known) + 1}
-            for index, (name, known) in enumerate(levels.items(), len(rules))
-        ]
-        attributes = (
-            {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(rules) + len(levels)}} if nominal else {}
-        )
-        coded = F.concat(numbers, F.array(*codes).cast("array<double>"), *padding)
-        return dataset.select(
-            "*",
-            array_to_vector(F.concat(numbers, *indicators, *padding)).alias(FEATURES),
-            array_to_vector(coded).alias(TREE_FEATURES, metadata=attributes),
-        )
+        codes = [f"_code_{index}" for index in range(len(levels))]
+        indicators = [f"_indicators_{index}" for index in range(len(levels))]
+        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"), *map(_level_code, levels.items(), codes))
+        if levels:
+            # The number of levels is in the codes' metadata, so this fit reads no data.
+            encoded = (
+                OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False)
+                .fit(encoded)
+                .transform(encoded)
+            )
+        for output, categories in ((FEATURES, indicators), (TREE_FEATURES, codes)):
+            encoded = VectorAssembler(inputCols=["_numbers", *categories], outputCol=output).transform(encoded)
+        return encoded.drop("_numbers", *codes, *indicators)
 
 
 @dataclass(frozen=True)
@@ -187,5 +171,27 @@ def chain(*stages: Transformer) -> PipelineModel:
     )
 
 
+def _scaled_numbers(rules: Mapping[str, dict], output: str) -> Column:
+    """The numeric columns as a vector. MLlib refuses empty vectors, so without any there is one constant entry."""
+
+    def filled(value: Column, rule: Column) -> Column:
+        return F.when(is_finite(value), F.least(F.greatest(value, rule["low"]), rule["high"])).otherwise(rule["fill"])
+
+    def scaled(value: Column, rule: Column) -> Column:
+        return (F.when(rule["log"], _signed_log(value)).otherwise(value) - rule["center"]) / rule["spread"]
+
+    raw = F.array(*map(column, rules)).cast("array<double>")
+    per_column = constant(list(rules.values()), _NUMBER_RULES)
+    numbers = F.zip_with(F.zip_with(raw, per_column, filled), per_column, scaled) if rules else F.array(F.lit(0.0))
+    return array_to_vector(numbers).alias(output, metadata={"ml_attr": {"num_attrs": max(len(rules), 1)}})
+
+
+def _level_code(category: tuple[str, list[str]], output: str) -> Column:
+    """A category's place among its known levels from 1, else 0, marked as nominal for MLlib."""
+    name, known = category
+    code = F.coalesce(F.array_position(constant(known, "array<string>"), column(name).cast("string")), F.lit(0))
+    return code.cast("double").alias(output, metadata={"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}})
+
+
 def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))

@@ -31,7 +31,8 @@ class FittedTfidf(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         state = self.state
-        settings, idf = TfidfFeatures(**state["settings"]), state["idf"]
+        settings = TfidfFeatures(**state["settings"])
+        idf = state["idf"]
         vectorise = chain(
             CountVectorizerModel.from_vocabulary(list(idf), "_terms", "_counts"),
             ElementwiseProduct(scalingVec=list(idf.values()), inputCol="_counts", outputCol="_weights"),

@@ -60,7 +60,8 @@ class PatchNetwork:
     def load(cls, path: str) -> PatchNetwork:
         """Read a saved result of :func:`fit_patch_network`."""
         (model,) = PipelineModel.load(path).stages
-        remaining, layers = model.weights.toArray().astype(np.float32), []
+        remaining = model.weights.toArray().astype(np.float32)
+        layers = []
         for inputs, outputs in pairwise(model.getLayers()):
             matrix, bias, remaining = np.split(remaining, [inputs * outputs, (inputs + 1) * outputs])
             layers.append((matrix.reshape(inputs, outputs), bias))

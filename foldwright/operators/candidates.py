@@ -24,8 +24,9 @@ def bleu(df: DataFrame, keys: Sequence[str], truth: str, candidate: str, max_ord
     """
     orders = range(1, max_order + 1)
     sides = {"_candidate": candidate, "_truth": truth}
-    tokens = cluster(df, keys).select(
-        *columns(keys), *(words(F.lower(column(text))).alias(side) for side, text in sides.items())
+    tokens = (
+        cluster(df, keys)
+        .select(*columns(keys), *(words(F.lower(column(text))).alias(side) for side, text in sides.items()))
     )
     sized = tokens.withColumns({f"{side}_length": F.size(side) for side in sides})
     row = [*columns(keys), "_candidate_length", "_truth_length"]
@@ -34,8 +35,9 @@ def bleu(df: DataFrame, keys: Sequence[str], truth: str, candidate: str, max_ord
         for side in sides
         for order in orders
     ]
-    grams = sized.select(*row, F.inline(F.array(*lists))).select(
-        *row, "_side", "_order", F.explode_outer("_grams").alias("_gram")
+    grams = (
+        sized.select(*row, F.inline(F.array(*lists)))
+        .select(*row, "_side", "_order", F.explode_outer("_grams").alias("_gram"))
     )
     uses = [F.count(F.when(F.col("_side") == side, F.col("_gram"))) for side in sides]
     clipped = grams.groupBy(*row, "_order", "_gram").agg(F.least(*uses).alias("_matches"))
@@ -56,8 +58,9 @@ def majority_vote(df: DataFrame, keys: Sequence[str], value: str, order: Sequenc
     ``n_rows`` counts a key's rows, ``n_given`` those with a value and ``n_votes`` those with the winner.
     """
     given = column(value).isNotNull()
-    tallies = df.groupBy(*columns([*keys, value])).agg(
-        F.count("*").alias("_votes"), F.min(F.struct(*columns(order))).alias("_first")
+    tallies = (
+        df.groupBy(*columns([*keys, value]))
+        .agg(F.count("*").alias("_votes"), F.min(F.struct(*columns(order))).alias("_first"))
     )
     votes = F.when(given, F.col("_votes")).otherwise(0)
     return tallies.groupBy(*columns(keys)).agg(

@@ -94,7 +94,8 @@ def sample_rows(df: DataFrame, size: int, ids: Sequence[str], seed: int = DEFAUL
     The rows with the lowest draws are taken. In a large table, draws far too high to be among them are ruled out
     first, since otherwise every task would send ``size`` rows to the final merge.
     """
-    drawn, total = df.withColumn("_draw", uniform(seed, "sample", *ids)), df.count()
+    drawn = df.withColumn("_draw", uniform(seed, "sample", *ids))
+    total = df.count()
     if total > _SAMPLE_MARGIN * size:
         contenders = checkpoint(drawn.where(F.col("_draw") < _SAMPLE_MARGIN * size / total))
         drawn = contenders if contenders.count() >= size else drawn

@@ -151,7 +151,8 @@ def augment_text(
 
 def _walk(source_lengths: list[int], target_lengths: list[int], tolerance: Fraction) -> list[tuple[int, int]]:
     """Compare progress in whole numbers, scaled by both totals, so that a tie with the tolerance is decided exactly."""
-    source_done, target_done = list(accumulate(source_lengths)), list(accumulate(target_lengths))
+    source_done = list(accumulate(source_lengths))
+    target_done = list(accumulate(target_lengths))
     links, i, j = [], 0, 0
     while i < len(source_done) and j < len(target_done):
         lead = source_done[i] * target_done[-1] - target_done[j] * source_done[-1]

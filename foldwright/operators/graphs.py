@@ -57,7 +57,8 @@ def _distinct_edges(edge_lists: pa.Array, starts: np.ndarray, sizes: np.ndarray)
     """The valid edges of a batch as sorted pairs of positions in its flattened nodes."""
     graph = np.repeat(np.arange(len(sizes)), _lengths(edge_lists))
     first, second = (end.fill_null(-1).to_numpy() for end in edge_lists.flatten().flatten())
-    low, high = np.minimum(first, second), np.maximum(first, second)
+    low = np.minimum(first, second)
+    high = np.maximum(first, second)
     valid = (low >= 0) & (low < high) & (high < sizes[graph])
     offset, total = starts[graph[valid]], max(int(sizes.sum()), 1)
     return np.divmod(np.unique((low[valid] + offset) * total + high[valid] + offset), total)

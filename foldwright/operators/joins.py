@@ -145,14 +145,17 @@ def attach_last_observation(
 
 def orphans(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str) -> DataFrame:
     """One row that counts the distinct keys of a parent and a child table, matched and unmatched."""
-    tagged = parent.select(column(parent_key).alias("key"), F.lit(True).alias("is_parent")).unionByName(
-        child.select(column(child_key).alias("key"), F.lit(False).alias("is_parent"))
+    tagged = (
+        parent.select(column(parent_key).alias("key"), F.lit(True).alias("is_parent"))
+        .unionByName(child.select(column(child_key).alias("key"), F.lit(False).alias("is_parent")))
     )
-    keys = tagged.groupBy("key").agg(
-        F.bool_or("is_parent").alias("in_parent"), F.count_if(~F.col("is_parent")).alias("child_rows")
+    keys = (
+        tagged.groupBy("key")
+        .agg(F.bool_or("is_parent").alias("in_parent"), F.count_if(~F.col("is_parent")).alias("child_rows"))
     )
     known = F.col("key").isNotNull()
-    in_parent, in_child = known & F.col("in_parent"), known & (F.col("child_rows") > 0)
+    in_parent = known & F.col("in_parent")
+    in_child = known & (F.col("child_rows") > 0)
 
     def child_rows(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("child_rows"))), F.lit(0))

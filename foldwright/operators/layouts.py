@@ -24,12 +24,15 @@ def bounding_boxes(
     points, such as the inked pixels of a scan.
     """
     if outline is None:
-        is_placed, xs, ys = all_present(["x", "y"]), F.array("x"), F.array("y")
+        is_placed = all_present(["x", "y"])
+        xs = F.array("x")
+        ys = F.array("y")
     else:
         pieces = _with_turn(pieces)
         vertices = corners(outline, Placement(*columns(Placement._fields)))
         is_placed = all_present(["x", "y", "deg"])
-        xs, ys = F.array(*(vertex.x for vertex in vertices)), F.array(*(vertex.y for vertex in vertices))
+        xs = F.array(*(vertex.x for vertex in vertices))
+        ys = F.array(*(vertex.y for vertex in vertices))
     x_min, y_min = (F.min(F.when(is_placed, F.array_min(values))) - margin for values in (xs, ys))
     x_max, y_max = (F.max(F.when(is_placed, F.array_max(values))) + margin for values in (xs, ys))
     boxes = pieces.groupBy(*columns(layout)).agg(
@@ -48,8 +51,9 @@ def collisions(
     pieces: DataFrame, layout: Sequence[str], piece_id: str, outline: Outline, min_distance: float = 0.0
 ) -> DataFrame:
     """The pairs ``piece_a``, ``piece_b`` of a layout that overlap or whose origins are nearer than ``min_distance``."""
-    placed = _with_turn(pieces.where(all_present(["x", "y", "deg"]))).select(
-        *columns([*layout, piece_id, *Placement._fields])
+    placed = (
+        _with_turn(pieces.where(all_present(["x", "y", "deg"])))
+        .select(*columns([*layout, piece_id, *Placement._fields]))
     )
     pairs = close_pairs(checkpoint(placed), layout, piece_id, max(min_distance, 2 * reach(outline)))
     first, second = (Placement(*(F.col(side)[name] for name in Placement._fields)) for side in "ab")

@@ -38,7 +38,8 @@ def parse_runs(text: ColumnRef, canvas: Canvas) -> Column:
 
     Null or blank text is an empty mask. Text that is not pairs of positive integers gives null.
     """
-    text, beyond = or_empty(text), F.lit(canvas.pixels + 1).cast("bigint")
+    text = or_empty(text)
+    beyond = F.lit(canvas.pixels + 1).cast("bigint")
 
     def pair_up(numbers: Column) -> Column:
         def run(index: Column) -> Column:
@@ -111,9 +112,10 @@ def dice(pairs: DataFrame, keys: Sequence[str], truth: ColumnRef, pred: ColumnRe
     areas = swept.groupBy(*columns(keys)).agg(*(F.sum(name).alias(name) for name in members))
     total = F.col("true_area") + F.col("pred_area")
     overlap = total - F.col("_union")
-    return areas.withColumns(
-        {"overlap": overlap, "dice": F.try_divide(2 * overlap + smooth, total + smooth)}
-    ).drop("_union")
+    return (
+        areas.withColumns({"overlap": overlap, "dice": F.try_divide(2 * overlap + smooth, total + smooth)})
+        .drop("_union")
+    )
 
 
 def drop_small_regions(masks: DataFrame, runs: ColumnRef, canvas: Canvas, min_size: int = 3500) -> DataFrame:
@@ -180,7 +182,9 @@ def _label_regions(starts: np.ndarray, stops: np.ndarray, height: int) -> np.nda
     """Label sorted single-column runs with the index of the first run of their 8-connected region."""
     # A blank row between columns keeps a column's bottom from touching the top of a later one.
     padding = starts // height
-    tops, bottoms, stride = starts + padding, stops + padding, height + 1
+    tops = starts + padding
+    bottoms = stops + padding
+    stride = height + 1
     first_touched = np.searchsorted(bottoms, tops + stride)
     left, right = _ranges(first_touched, np.searchsorted(tops, bottoms + stride, "right") - first_touched)
     label = np.arange(len(starts))

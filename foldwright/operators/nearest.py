@@ -73,7 +73,8 @@ def _answer(
 ) -> tuple[pa.Table, np.ndarray]:
     """Search one region. Also gives each asker's k-th squared distance, infinite if fewer were found."""
     residents = residents.sort_by("id")
-    distances, places = np.full((len(askers), k), math.inf), np.zeros((len(askers), k), int)
+    distances = np.full((len(askers), k), math.inf)
+    places = np.zeros((len(askers), k), int)
     if len(askers) and len(residents):
         _search(_matrix(residents), _matrix(askers), bounds, distances, places)
     hit = np.isfinite(distances)
@@ -113,7 +114,8 @@ def _grow(points: np.ndarray, depth: int) -> Tree:
     """Halve the points ``depth`` times, each node across its widest axis. Values above a cut go to the right."""
     tree, node = [], np.zeros(len(points), int)
     for level in range(depth):
-        axes, cuts = np.zeros(2**level, int), np.full(2**level, math.inf)
+        axes = np.zeros(2**level, int)
+        cuts = np.full(2**level, math.inf)
         for index, own in _groups(node, points):
             ordered = np.sort(own, axis=0)
             middle_half = ordered[3 * len(own) // 4] - ordered[len(own) // 4]
@@ -134,13 +136,16 @@ def _locate(tree: Tree, points: np.ndarray) -> np.ndarray:
 
 def _reachable(tree: Tree, queries: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a query and a leaf whose box lies within the query's squared bound, in query order."""
-    who, node, gaps = np.arange(len(queries)), np.zeros(len(queries), int), np.zeros(queries.shape)
+    who = np.arange(len(queries))
+    node = np.zeros(len(queries), int)
+    gaps = np.zeros(queries.shape)
     for axes, cuts in tree:
         beyond = queries[who, axes[node]] - cuts[node]
         far_gaps = gaps.copy()
         far_gaps[np.arange(len(who)), axes[node]] = beyond
         crosses = np.einsum("qd,qd->q", far_gaps, far_gaps) <= bounds[who]
-        who, gaps = np.concatenate([who, who[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
+        who = np.concatenate([who, who[crosses]])
+        gaps = np.concatenate([gaps, far_gaps[crosses]])
         node = np.concatenate([2 * node + (beyond > 0), (2 * node + (beyond <= 0))[crosses]])
     order = np.argsort(who, kind="stable")
     return who[order], node[order]

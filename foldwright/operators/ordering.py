@@ -26,7 +26,8 @@ def sort_and_number(df: DataFrame, order: Sequence[ColumnRef], name: str = "row_
         ranged.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     parts = sorted(stored.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect())
-    shifts, next_number = [0] * (parts[-1][0] + 1 if parts else 0), start
+    shifts = [0] * (parts[-1][0] + 1 if parts else 0)
+    next_number = start
     for part, size, first_serial in parts:
         shifts[part] = next_number - first_serial
         next_number += size

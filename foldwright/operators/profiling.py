@@ -109,11 +109,14 @@ def histogram(
     cells = _finite_cells(df, named(classes), names)
     # One row per listed column, so the ranges are safe to broadcast.
     ranges = checkpoint(cells.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high")))
-    binned = cells.join(F.broadcast(ranges), "feature").withColumn(
-        "bin_no", equal_width_bin("value", "low", "high", bins)
+    binned = (
+        cells.join(F.broadcast(ranges), "feature")
+        .withColumn("bin_no", equal_width_bin("value", "low", "high", bins))
     )
     counts = binned.groupBy("feature", "bin_no").agg(*(F.count_if(column(name)).alias(name) for name in classes))
-    low, high, number = F.col("low"), F.col("high"), F.col("bin_no")
+    low = F.col("low")
+    high = F.col("high")
+    number = F.col("bin_no")
     width = (high - low) / bins
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.when(high > low, bins).otherwise(1))))
     return every_bin.join(counts, ["feature", "bin_no"], "left").select(
@@ -130,7 +133,8 @@ def box_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), reach
     keys = ["feature", *by]
     cells = _finite_cells(df, by, names)
     boxed = lookup(cells, quantiles(cells, "value", QUARTILES, keys), keys, match_nulls=True)
-    value, allowance = F.col("value"), reach * (F.col("q75") - F.col("q25")) + EDGE_TOLERANCE
+    value = F.col("value")
+    allowance = reach * (F.col("q75") - F.col("q25")) + EDGE_TOLERANCE
     inside = value.between(F.col("q25") - allowance, F.col("q75") + allowance)
     return boxed.groupBy(*columns(keys)).agg(
         F.count("*").alias("n_values"),
@@ -158,8 +162,9 @@ def density(df: DataFrame, names: Sequence[str], grid: Sequence[float], by: Sequ
 
     spread_over_grid = with_group_values(checkpoint(values), by, scott).select("*", points)
     estimates = {f"{name}_density": estimate(name, F.col(key)) for key, name in widths.items()}
-    return spread_over_grid.groupBy(*columns(by), "grid_no").agg(
-        F.max("grid_value").alias("grid_value"), *named(estimates)
+    return (
+        spread_over_grid.groupBy(*columns(by), "grid_no")
+        .agg(F.max("grid_value").alias("grid_value"), *named(estimates))
     )
 
 

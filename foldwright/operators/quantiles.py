@@ -60,7 +60,8 @@ def _select_ranks(cells: DataFrame, levels: Mapping[str, float], by: Sequence[st
 
     def interpolated(level: float) -> Column:
         position = level * (F.col("_size") - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        below = value_at(F.floor(position))
+        above = value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
     return reached.groupBy(*columns(by)).agg(*named({name: interpolated(level) for name, level in levels.items()}))

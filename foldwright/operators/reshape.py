@@ -74,8 +74,9 @@ def complete(report: DataFrame, keys: Sequence[str], expected: Iterable[Sequence
 def key_diff(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys that only one table has, with ``only_in`` ``left`` or ``right``; empty for equal sets."""
     sides = stack({"left": left.select(*columns(keys)), "right": right.select(*columns(keys))}, "_side")
-    seen = sides.groupBy(*columns(keys)).agg(
-        F.bool_or(F.col("_side") == "left").alias("_left"), F.bool_or(F.col("_side") == "right").alias("_right")
+    seen = (
+        sides.groupBy(*columns(keys))
+        .agg(F.bool_or(F.col("_side") == "left").alias("_left"), F.bool_or(F.col("_side") == "right").alias("_right"))
     )
     side = F.when(F.col("_left"), "left").otherwise("right")
     return seen.where(F.col("_left") != F.col("_right")).select(*columns(keys), side.alias("only_in"))

@@ -126,7 +126,8 @@ class Sequences:
         """Add windowed columns. All of them share one shuffle and one sort."""
         frame, window = self.frame, self._window
         if self.block_rows:
-            before, after = max(item.before for item in features), max(item.after for item in features)
+            before = max(item.before for item in features)
+            after = max(item.after for item in features)
             first_reader = quotient(F.greatest(F.col(_POSITION) - after, F.lit(0)), self.block_rows)
             last_reader = quotient(F.col(_POSITION) + before, self.block_rows)
             frame = cluster(frame.withColumn(_BLOCK, F.explode(F.sequence(first_reader, last_reader))), self._group)
@@ -206,8 +207,9 @@ class Sequences:
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*columns(self._group)).orderBy(
-            *columns([_POSITION] if self.block_rows else self.order)
+        return (
+            Window.partitionBy(*columns(self._group))
+            .orderBy(*columns([_POSITION] if self.block_rows else self.order))
         )
 
     @property

@@ -22,15 +22,17 @@ def pair_traces(
     """Bring each key's two traces together as ``truth`` and ``pred``; ``n_samples`` is their common length."""
     truth, pred = (F.first(F.when(side, column(samples)), ignorenulls=True) for side in (is_truth, is_pred))
     pairs = df.groupBy(*columns(keys)).agg(truth.alias("truth"), pred.alias("pred")).dropna(subset=["truth", "pred"])
-    return pairs.withColumn("n_samples", F.least(F.size("truth"), F.size("pred"))).where(
-        F.col("n_samples") >= min_samples
+    return (
+        pairs.withColumn("n_samples", F.least(F.size("truth"), F.size("pred")))
+        .where(F.col("n_samples") >= min_samples)
     )
 
 
 def best_lag(truth: np.ndarray, pred: np.ndarray, max_shift: int) -> int:
     """The delay of ``pred``, at most half its length, that correlates best with ``truth``; the smallest on ties."""
     half = len(truth) // 2
-    earliest, latest = -min(max_shift, half), min(max_shift, len(truth) - 1 - half)
+    earliest = -min(max_shift, half)
+    latest = min(max_shift, len(truth) - 1 - half)
     return earliest + int(np.correlate(np.pad(truth, (-earliest, latest)), pred).argmax())
 
 

@@ -39,7 +39,8 @@ def close_pairs(points: DataFrame, scene: Sequence[str], point_id: str, within:
     probes = cells.withColumn("_step", F.explode(constant(_FORWARD_CELLS, "array<array<int>>")))
     probes = probes.withColumns({"_cx": F.col("_cx") + step[0], "_cy": F.col("_cy") + step[1]})
     pairs = probes.join(cells.withColumnRenamed("a", "b").hint("merge"), [*scene, "_cx", "_cy"])
-    in_order, distance = a[point_id] < b[point_id], Planar(a["x"] - b["x"], a["y"] - b["y"]).length()
+    in_order = a[point_id] < b[point_id]
+    distance = Planar(a["x"] - b["x"], a["y"] - b["y"]).length()
     return pairs.where((in_order | (step[0] != 0) | (step[1] != 0)) & (distance < within)).select(
         *columns(scene),
         F.when(in_order, a).otherwise(b).alias("a"),
@@ -67,7 +68,8 @@ def neighbors(
     spot = [*scene, "x", "y"]
     limits = {"k": k, "radius": radius, "min_distance": min_distance}
     if largest_group(points, scene) <= CROWDED_SCENE:
-        seekers, points = seekers.withColumn("_level", F.lit(0)), points.withColumn("_level", F.lit(0))
+        seekers = seekers.withColumn("_level", F.lit(0))
+        points = points.withColumn("_level", F.lit(0))
         return _grid_search(seekers, points, scene, [*scene, point_id], point_id, **limits)
 
     # Of many points on one spot only the first k can be chosen, and all seekers on one spot get the same answer.

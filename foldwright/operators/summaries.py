@@ -103,8 +103,9 @@ def target_rate(df: DataFrame, dimensions: Mapping[str, Column], is_positive: Co
     ``is_best`` and ``is_worst`` each mark one non-null segment per dimension, the smallest on ties.
     """
     cells = to_long(df, [is_positive.alias("_positive")], dimensions, "dimension", "segment", "string")
-    counts = cells.groupBy("dimension", "segment").agg(
-        F.count("*").alias("n_rows"), F.count_if("_positive").alias("n_positive")
+    counts = (
+        cells.groupBy("dimension", "segment")
+        .agg(F.count("*").alias("n_rows"), F.count_if("_positive").alias("n_positive"))
     )
     rates = checkpoint(counts.withColumn("rate_pct", percent("n_positive", "n_rows")))
     segment, rate = F.col("segment"), F.col("rate_pct")

@@ -27,8 +27,9 @@ def term_statistics(documents: DataFrame, terms: ColumnRef, by: Sequence[str] =
     twice = F.posexplode(F.concat("_terms", F.array_distinct("_terms"))).alias("_place", "term")
     is_use = F.col("_place") < F.col("_length")
     cells = listed.withColumn("_length", F.size("_terms")).select(*columns(by), "_length", twice)
-    return cells.groupBy(*columns(by), "term").agg(
-        F.count_if(~is_use).alias("n_docs"), F.count_if(is_use).alias("n_uses")
+    return (
+        cells.groupBy(*columns(by), "term")
+        .agg(F.count_if(~is_use).alias("n_docs"), F.count_if(is_use).alias("n_uses"))
     )
 
 

@@ -52,7 +52,8 @@ def formation(
     centroid = Planar(F.col("_mean_x"), F.col("_mean_y"))
     spread = Planar(*(F.coalesce(f"_std_{axis}", F.lit(0.0)) for axis in "xy"))
     extent = Planar(*(F.coalesce(F.col(f"_max_{axis}") - F.col(f"_min_{axis}"), F.lit(0.0)) for axis in "xy"))
-    offset, bearing = own.minus(centroid), target.minus(centroid).angle()
+    offset = own.minus(centroid)
+    bearing = target.minus(centroid).angle()
     shape = (*centroid, *spread, spread.x * spread.y, *extent, *offset, offset.length(), F.sin(bearing), F.cos(bearing))
     with_team = group_transform(players, [*frame, side], team, prepare)
     return with_team.withColumns(dict(zip(FORMATION_COLUMNS, shape, strict=True))).drop(*team)
@@ -78,7 +79,8 @@ def neighbor_features(
     needed = columns([*key, side, *state])
     near = neighbors(seekers.select(*needed), players.select(*needed), frame, player_id, k, radius)
     other, distance = F.col("neighbor"), F.col("distance")
-    weight, is_ally = F.exp(-distance / decay), or_empty(other[side]) == or_empty(side)
+    weight = F.exp(-distance / decay)
+    is_ally = or_empty(other[side]) == or_empty(side)
     groups = {"ally": is_ally, "opp": ~is_ally}
 
     features: dict[str, Column] = {f"{group}_count": F.count_if(among).cast("int") for group, among in groups.items()}

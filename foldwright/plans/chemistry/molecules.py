@@ -9,7 +9,7 @@ from foldwright.functions.numeric import finite, is_finite
 from foldwright.functions.vectors import dense, entries, take
 from foldwright.learning.blending import blend
 from foldwright.learning.encoding import random_fourier
-from foldwright.learning.estimators import REGRESSION, boosted, fit_models, forest, ridge, training_layout
+from foldwright.learning.estimators import REGRESSION, boosted, fit_models, for_label, forest, ridge, training_layout
 from foldwright.learning.metrics import regression_metrics
 from foldwright.learning.selection import (
     chosen_positions,
@@ -53,8 +53,10 @@ def descriptor_selection(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Also writes the polymers with squares and roots of each property's ten most correlated descriptors.
     """
-    polymers = family(spark, data_dir, "polymer").dropna(subset="descriptors").select(
-        "record_id", "descriptors", *POLYMER_PROPERTIES
+    polymers = (
+        family(spark, data_dir, "polymer")
+        .dropna(subset="descriptors")
+        .select("record_id", "descriptors", *POLYMER_PROPERTIES)
     )
     correlations = correlation_ranking(polymers, "descriptors", DESCRIPTORS, POLYMER_PROPERTIES)
     ranking = correlations.join(variance_ranking(polymers, "descriptors", DESCRIPTORS), "feature_no").select(
@@ -95,7 +97,8 @@ def melting_point_model(spark: SparkSession, data_dir: str, out_dir: str | None
     All records of a structure lie on one side of the holdout, so the error reflects unseen molecules.
     """
     outputs = Outputs(spark, out_dir)
-    descriptors, measured = entries("descriptors", DESCRIPTORS, "descriptor"), finite("tm")
+    descriptors = entries("descriptors", DESCRIPTORS, "descriptor")
+    measured = finite("tm")
     split = F.when(measured.isNull(), SCORE).when(group_holdout(["smiles"], 0.1), HOLDOUT).otherwise(TRAIN)
     inputs = [*descriptors, *graphs.graph_feature_names()]
     molecules = graphs.graph_features(family(spark, data_dir, "melting"), "atoms", "bonds").withColumns(descriptors)
@@ -103,7 +106,7 @@ def melting_point_model(spark: SparkSession, data_dir: str, out_dir: str | None
         molecules.select("record_id", measured.alias("measured"), split.alias("split"), *inputs), ["record_id"]
     )
     learners = {"pred_ridge": ridge(), "pred_boosted": boosted(REGRESSION, trees=15, depth=3)}
-    learners = {name: learner.on(label="measured", without_examples=0.0) for name, learner in learners.items()}
+    learners = for_label(learners, "measured", without_examples=0.0)
     scored = fit_models(table.where(in_split(TRAIN)), learners, TableEncoder(inputs)).transform(table)
     predicted = checkpoint(scored.select("record_id", "measured", "split", blend(list(learners)).alias("prediction")))
     run_all(

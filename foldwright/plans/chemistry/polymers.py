@@ -9,7 +9,7 @@ from foldwright.functions.columns import named
 from foldwright.functions.vectors import entries
 from foldwright.learning.crossval import cross_validate
 from foldwright.learning.estimators import REGRESSION, boosted, per_target, training_layout
-from foldwright.learning.metrics import regression_metrics
+from foldwright.learning.metrics import by_target, regression_metrics
 from foldwright.learning.splits import group_fold
 from foldwright.learning.stages import TableEncoder
 from foldwright.operators.cleaning import dedupe, scrub_non_finite
@@ -22,12 +22,15 @@ from foldwright.sources.folders import SOURCE_FILE, TableRule, load_dataset
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import write_table
 
-MAIN_FILE, TEST_FILE = "train.csv", "test.csv"
+MAIN_FILE = "train.csv"
+TEST_FILE = "test.csv"
 # Names that mark a file as holding training measurements.
 TRAINING_FILES = TableRule(
     r"(?s)(train|additional|extra|supplemental|augment).*\.csv\Z", schemas.POLYMER_RECORDS, ["smiles"]
 )
 FOLDS = 5
+# Some properties have few measurements, so the trees are shallow.
+BOOSTER = boosted(REGRESSION, trees=20, depth=2, step=0.2)
 _TABLE = "training_table"
 
 
@@ -41,7 +44,8 @@ def merge_sources(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
     outputs = Outputs(spark, out_dir)
     dataset = load_dataset(spark, csv_dir, {"polymers": TRAINING_FILES})
     records = dataset.tables["polymers"].select("smiles", "record_id", SOURCE_FILE, *POLYMER_PROPERTIES)
-    records, is_main = checkpoint(scrub_non_finite(records, POLYMER_PROPERTIES)), F.col(SOURCE_FILE) == MAIN_FILE
+    records = checkpoint(scrub_non_finite(records, POLYMER_PROPERTIES))
+    is_main = F.col(SOURCE_FILE) == MAIN_FILE
     has_structure = F.coalesce(F.col("smiles") != "", F.lit(False))
     winners = dedupe(records.where(has_structure), ["smiles"], [~is_main, SOURCE_FILE, "record_id"], "n_records")
 
@@ -69,34 +73,23 @@ def property_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     outputs = Outputs(spark, out_dir)
     descriptors = entries("descriptors", DESCRIPTORS, "descriptor")
-    fold = group_fold(["smiles"], FOLDS).alias("fold")
-    polymers = scrub_non_finite(family(spark, data_dir, "polymer"), POLYMER_PROPERTIES)
-    table = training_layout(
-        polymers.select("record_id", SOURCE_FILE, fold, *POLYMER_PROPERTIES, *named(descriptors)), ["record_id"]
+    record = ["record_id", SOURCE_FILE, "fold"]
+    polymers = (
+        scrub_non_finite(family(spark, data_dir, "polymer"), POLYMER_PROPERTIES)
+        .withColumn("fold", group_fold(["smiles"], FOLDS))
+        .select(*record, *POLYMER_PROPERTIES, *named(descriptors))
     )
-    learners = per_target(boosted(REGRESSION, trees=20, depth=2, step=0.2), POLYMER_PROPERTIES)
+    table = training_layout(polymers, ["record_id"])
+    learners = per_target(BOOSTER, POLYMER_PROPERTIES)
     models = cross_validate(table, learners, FOLDS, TableEncoder(list(descriptors)), refit=True)
 
-    def per_property(predicted: DataFrame) -> DataFrame:
-        cells = [
-            F.struct(
-                F.lit(name).alias("property_name"),
-                F.col(name).alias("measured"),
-                "fold",
-                F.col(f"pred_{name}").alias("prediction"),
-            )
-            for name in POLYMER_PROPERTIES
-        ]
-        return predicted.select("record_id", SOURCE_FILE, F.inline(F.array(*cells)))
-
-    is_measured = F.col("measured").isNotNull()
-    checked = per_property(models.out_of_fold(table)).where(is_measured)
-    rows = checkpoint(stack([checked, per_property(models.on_all.transform(table)).where(~is_measured)]))
-    submission = to_wide(
-        rows.where(F.col(SOURCE_FILE) == TEST_FILE), ["record_id"], "property_name", POLYMER_PROPERTIES, "prediction"
-    )
+    checked = by_target(models.out_of_fold(table), POLYMER_PROPERTIES, record).where(F.col("truth").isNotNull())
+    unknown = by_target(models.on_all.transform(table), POLYMER_PROPERTIES, record).where(F.col("truth").isNull())
+    cases = checkpoint(stack([checked, unknown]))
+    wanted = cases.where(F.col(SOURCE_FILE) == TEST_FILE)
     run_all(
-        lambda: outputs.json("property_errors", regression_metrics(rows, ["property_name"], "measured", "prediction")),
-        lambda: outputs.csv("submission", submission),
+        lambda: outputs.json("property_errors", regression_metrics(cases, ["target_name"])),
+        lambda: outputs.csv("submission", to_wide(wanted, ["record_id"], "target_name", POLYMER_PROPERTIES, "pred")),
     )
-    return rows.drop(SOURCE_FILE)
+    names = {"target_name": "property_name", "truth": "measured", "pred": "prediction"}
+    return cases.select("record_id", "target_name", "truth", "fold", "pred").withColumnsRenamed(names)

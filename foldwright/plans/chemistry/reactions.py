@@ -10,10 +10,10 @@ from foldwright.functions.columns import named
 from foldwright.functions.features import polynomial
 from foldwright.functions.numeric import all_present, clip, finite, shares
 from foldwright.functions.vectors import entries, mix_vectors
-from foldwright.learning.blending import both_orders, symmetric_predict
-from foldwright.learning.crossval import cross_validate
+from foldwright.learning.blending import both_orders, mean_of_orders
+from foldwright.learning.crossval import cross_validate, has_fold
 from foldwright.learning.estimators import REGRESSION, boosted, per_target, training_layout
-from foldwright.learning.metrics import mae, regression_metrics, rmse
+from foldwright.learning.metrics import by_target, mae, regression_metrics, rmse
 from foldwright.learning.ridge import ridge_out_of_group
 from foldwright.learning.splits import kfold, leave_group_out
 from foldwright.learning.stages import TableEncoder
@@ -30,6 +30,7 @@ SHARES = ("sm", "product_2", "product_3")
 SETTINGS = ("temperature", "residence_time", "solvent_b_pct")
 RAMP = ("solvent_a_name", "solvent_b_name")
 FOLDS = 5
+BOOSTER = boosted(REGRESSION, trees=12)
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,9 @@ def ramp_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = drop_missing(runs(spark, data_dir), [*SETTINGS, *SHARES])
     predicted = ridge_out_of_group(measured, SETTINGS, SHARES, RAMP, alphas=[1.0])
     share = clip("pred", 0.0, 1.0)
-    errors = predicted.groupBy(*RAMP, "target_name", "n_train").agg(
-        F.count("*").alias("n_test"), mae("truth", share).alias("mae"), rmse("truth", share).alias("rmse")
+    errors = (
+        predicted.groupBy(*RAMP, "target_name", "n_train")
+        .agg(F.count("*").alias("n_test"), mae("truth", share).alias("mae"), rmse("truth", share).alias("rmse"))
     )
     numbered = leave_group_out(checkpoint(errors), RAMP, "ramp_no")
     return numbered.select("ramp_no", "target_name", *RAMP, "n_train", "n_test", "mae", "rmse")
@@ -78,32 +80,31 @@ def yield_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     outputs = Outputs(spark, out_dir)
     is_example = all_present(map(finite, SHARES))
     folded = kfold(runs(spark, data_dir), ["run_id"], F.when(is_example, 0), FOLDS)
-    # Rounding makes a ratio that is swapped twice equal itself again, bit for bit.
-    ratio = F.round("solvent_b_pct", 9)
-    table = training_layout(
-        with_solvents(spark, data_dir, folded).withColumn("solvent_b_pct", ratio).drop(*RAMP), ["run_id"]
-    )
-    swap = {"vector_a": F.col("vector_b"), "vector_b": F.col("vector_a"), "solvent_b_pct": F.round(100 - ratio, 9)}
-
     inputs = _model_inputs()
-    learners = per_target(boosted(REGRESSION, trees=12), SHARES)
-    examples = checkpoint(_described(both_orders(table.dropna(subset="fold"), swap), inputs))
-    models = cross_validate(examples, learners, FOLDS, TableEncoder(list(inputs), fill="mean"), refit=True)
-
-    def predict(rows: DataFrame) -> DataFrame:
-        return models.predict(checkpoint(_described(rows, inputs)))
-
-    averaged = symmetric_predict(table, ["run_id", "fold", *SHARES], swap, predict, list(learners))
-    predicted = checkpoint(averaged.withColumns(dict(zip(learners, shares(list(learners)), strict=True))))
-    in_range = {f"{name} is a share": F.col(name).between(0, 1) for name in learners}
-    require_rows(predicted, {**in_range, "shares sum to 1": sums_to(list(learners))})
-    cases = [F.struct(F.col(name).alias("truth"), F.col(f"pred_{name}").alias("pred")) for name in SHARES]
-    pooled = predicted.dropna(subset="fold").select("fold", F.inline(F.array(*cases)))
+    variants = _with_mixes(_both_solvent_orders(with_solvents(spark, data_dir, folded)))
+    variants = variants.select("run_id", "is_swapped", "fold", *SHARES, *named(inputs))
+    table = training_layout(variants, ["run_id", "is_swapped"])
+
+    learners = per_target(BOOSTER, SHARES)
+    predictions = list(learners)
+    models = cross_validate(table, learners, FOLDS, TableEncoder(list(inputs), fill="mean"), refit=True)
+    averaged = mean_of_orders(models.predict(table), ["run_id", "fold", *SHARES], predictions)
+    predicted = checkpoint(averaged.withColumns(dict(zip(predictions, shares(predictions), strict=True))))
+
+    in_range = {f"{name} is a share": F.col(name).between(0, 1) for name in predictions}
+    require_rows(predicted, {**in_range, "shares sum to 1": sums_to(predictions)})
+    cases = by_target(predicted.where(has_fold()), SHARES, keep=["fold"])
     run_all(
-        lambda: outputs.json("fold_scores", regression_metrics(pooled, ["fold"])),
-        lambda: outputs.csv("submission", predicted.where(F.col("fold").isNull()).select("run_id", *learners)),
+        lambda: outputs.json("fold_scores", regression_metrics(cases, ["fold"])),
+        lambda: outputs.csv("submission", predicted.where(~has_fold()).select("run_id", *predictions)),
     )
-    return predicted.select("run_id", F.col("fold").isNotNull().alias("is_example"), "fold", *learners)
+    return predicted.select("run_id", has_fold().alias("is_example"), "fold", *predictions)
+
+
+def _both_solvent_orders(table: DataFrame) -> DataFrame:
+    """Rounding makes a run and its mirror image meet the trees with the same ratios, bit for bit."""
+    swap = {"vector_a": F.col("vector_b"), "vector_b": F.col("vector_a"), "solvent_b_pct": 100 - F.col("solvent_b_pct")}
+    return both_orders(table, swap).withColumn("solvent_b_pct", F.round("solvent_b_pct", 9))
 
 
 def _model_inputs() -> dict[str, Column]:
@@ -113,10 +114,6 @@ def _model_inputs() -> dict[str, Column]:
     return {name: physics[name] for name in distinct} | entries("mix_mean", DESCRIPTORS, "mixture")
 
 
-def _described(rows: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-    return _with_mixes(rows).select("run_id", "fold", *SHARES, *named(inputs))
-
-
 def _with_mixes(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("fraction", kinetics.mixing_fraction("solvent_b_pct"))
     return rows.withColumns(mix_vectors("vector_a", "vector_b", "fraction"))

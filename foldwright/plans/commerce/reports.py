@@ -34,7 +34,8 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``nation_name`` and ``segment`` of each customer of a known nation, keyed like the orders."""
-    customers, nations = load(spark, data_dir, "customer"), load(spark, data_dir, "nation")
+    customers = load(spark, data_dir, "customer")
+    nations = load(spark, data_dir, "nation")
     return customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey")).select(
         F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias(
             "segment"

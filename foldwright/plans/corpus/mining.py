@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,24 +62,19 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
         lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS))),
         lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES))),
     )
-    mined = outputs.table(
-        "mined_translations", mine(texts, pages).select("text_id", *PAGE, SOURCE, "mined_text", "language")
-    )
-    origins = {
-        "seed": texts.dropna(subset=TARGET).select("text_id", *normalised_sides().values(), F.lit(DEFAULT_LANGUAGE)),
-        "mined": mined.drop(*PAGE),
-    }
-    documents = stack(
-        {name: pairs.toDF("text_id", "source", "target", "language") for name, pairs in origins.items()}, "origin"
-    )
-    pairs = checkpoint(
-        corpus.build_parallel_corpus(documents, "source", "target", [F.col("origin") != "seed", "text_id"])
-    )
+    mined = outputs.table("mined_translations", mine(texts, pages).drop("catalog_label", TARGET))
+    seed = texts.dropna(subset=TARGET).select("text_id", *normalised_sides().values(), F.lit(DEFAULT_LANGUAGE))
+    origins = {"seed": seed, "mined": mined.select("text_id", SOURCE, "mined_text", "language")}
+    documents = _by_origin(origins, "text_id", "source", "target", "language")
+
+    seed_first = [F.col("origin") != "seed", "text_id"]
+    pairs = checkpoint(corpus.build_parallel_corpus(documents, "source", "target", prefer=seed_first))
     result = pairs.select(
         "source_sentence", "target_sentence", "origin", "text_id", "language", "length_ratio", "passes_filter"
     )
     summary = pairs.groupBy("origin", "language").agg(
-        F.count("*").alias("n_pairs"), F.sum(F.col("n_found") - 1).alias("n_duplicates_removed")
+        F.count("*").alias("n_pairs"),
+        F.sum(F.col("n_found") - 1).alias("n_duplicates_removed"),
     )
     run_all(lambda: outputs.csv("corpus", result), lambda: outputs.json("corpus_summary", summary))
     return result
@@ -89,30 +86,34 @@ def batch_translate(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The models are word lexicons learned from the tablets that have a known translation: from their own sentences,
     and from the foreign quotations mined for them. English passes through unchanged.
     """
-    texts, pages = tablets(spark, data_dir), _pages(spark, data_dir)
-    known = texts.where(has_text(TARGET))
-    sentences = corpus.align_sentences(known, [], SOURCE, TARGET).select(
-        F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"
-    )
-    renderings = mine(known, pages).where(F.col("language") != DEFAULT_LANGUAGE).select(
-        "language", "mined_text", TARGET
-    )
-    examples = stack(pairs.toDF("language", "source", "target") for pairs in (sentences, renderings))
+    texts = tablets(spark, data_dir)
+    examples = _translation_examples(texts.where(has_text(TARGET)), _pages(spark, data_dir))
     lexicon = Outputs(spark, out_dir).table("lexicon", fit_lexicon(examples))
 
+    quote_id = composite_id(*PAGE, "quote_no", separator="#")
+    untranslated = texts.where(has_text(SOURCE) & ~has_text(TARGET))
     origins = {
-        "quotation": page_quotes(spark, data_dir).select(
-            composite_id(*PAGE, "quote_no", separator="#"), "language", "quote_text"
-        ),
-        "tablet": texts.where(has_text(SOURCE) & ~has_text(TARGET)).select(
-            composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE
-        ),
+        "quotation": page_quotes(spark, data_dir).select(quote_id, "language", "quote_text"),
+        "tablet": untranslated.select(composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE),
     }
-    passages = stack(
-        {name: rows.toDF("passage_id", "language", "source_text") for name, rows in origins.items()}, "origin"
-    )
+    passages = _by_origin(origins, "passage_id", "language", "source_text")
     return passages.withColumn("english_text", translate("source_text", "language", lexicon))
 
 
+def _translation_examples(translated: DataFrame, pages: DataFrame) -> DataFrame:
+    sentences = corpus.align_sentences(translated, [], SOURCE, TARGET)
+    foreign = mine(translated, pages).where(F.col("language") != DEFAULT_LANGUAGE)
+    origins = {
+        "tablet": sentences.select(F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"),
+        "quotation": foreign.select("language", "mined_text", TARGET),
+    }
+    return _by_origin(origins, "language", "source", "target")
+
+
+def _by_origin(origins: Mapping[str, DataFrame], *names: str) -> DataFrame:
+    """Stack tables whose columns correspond by position, under common names and with their ``origin``."""
+    return stack({origin: rows.toDF(*names) for origin, rows in origins.items()}, "origin")
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "publication_pages")

@@ -17,7 +17,8 @@ from foldwright.runtime import checkpoint, literal_table, run_all, spread
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
 
-SOURCE, TARGET = "transliteration", "translated_text"
+SOURCE = "transliteration"
+TARGET = "translated_text"
 # Letters that often arrive decoded as Latin-1, with the plain letters that replace them.
 MISREAD_LETTERS = {"á": "a", "à": "a", "â": "a", "ṭ": "t", "ḫ": "h", "ṣ": "s", "š": "sh"}
 # Accented vowels and their plain forms.
@@ -48,8 +49,9 @@ def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the translated texts' word counts on both sides, and of their ratio."""
-    lengths = _translated(spark, data_dir).select(
-        word_count(SOURCE).alias("source_words"), word_count(TARGET).alias("target_words")
+    lengths = (
+        _translated(spark, data_dir)
+        .select(word_count(SOURCE).alias("source_words"), word_count(TARGET).alias("target_words"))
     )
     lengths = checkpoint(lengths).withColumn("length_ratio", length_ratio("source_words", "target_words"))
     return describe(lengths, lengths.columns).drop("n_null", "n_not_finite")

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.columns import named
 from foldwright.functions.fields import file_stem
 from foldwright.learning.segmentation import fit_tile_network, segment
-from foldwright.learning.splits import SCORE, TRAIN, group_holdout, in_split
+from foldwright.learning.splits import SCORE, TRAIN, VALID, in_split
 from foldwright.learning.vision import PatchNetwork
-from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.masks import dice, drop_small_regions, parse_runs
 from foldwright.plans.defects.masks import (
     CLASSES,
     IMAGE_CLASS,
     MIN_REGION_PIXELS,
     SHEET,
-    VALID,
-    annotations,
+    annotated_masks,
+    split_of,
     write_submission,
 )
 from foldwright.runtime import checkpoint, run_all
-from foldwright.sources.media import read_images
+from foldwright.sources.media import images_without_result, read_images
 from foldwright.sources.outputs import Outputs
 
 
@@ -29,29 +29,30 @@ def segment_sheets(spark: SparkSession, image_dir: str, data_dir: str, out_dir:
     """Predict the four defect masks of every image with a network trained on four fifths of the annotated ones.
 
     Images and the annotations in ``data_dir`` are matched by file stem. Small regions are removed. Also writes the
-    network, the Dice score of its raw masks on the validation images, a submission and the unreadable images.
+    network, the Dice score of its raw masks on the validation images, a submission, and the names of the files that
+    are unreadable or not of a sheet's size.
     """
-    outputs, stem = Outputs(spark, out_dir), file_stem("image_id").alias("stem")
-    images = read_images(spark, image_dir)
+    outputs = Outputs(spark, out_dir)
+    stem = file_stem("image_id")
     is_sheet = (F.col("height") == SHEET.height) & (F.col("width") == SHEET.width)
-    sheets = images.where(is_sheet).select("*", stem)
-    split = F.when(group_holdout([stem]), VALID).otherwise(TRAIN).alias("split")
-    truths = checkpoint(
-        annotations(spark, data_dir).select(stem, "class_id", split, parse_runs("encoded_pixels", SHEET).alias("runs"))
-    )
+    sheets = read_images(spark, image_dir).where(is_sheet).withColumn("stem", stem)
+    labels = {"stem": stem, "split": split_of("image_id"), "runs": parse_runs("encoded_pixels", SHEET)}
+    truths = checkpoint(annotated_masks(spark, data_dir).select("class_id", *named(labels)))
     trained = fit_tile_network(sheets, truths.where(in_split(TRAIN)), len(CLASSES))
     network = PatchNetwork.load(outputs.model("tile_network", trained))
 
-    predicted = segment(sheets, network).select(*IMAGE_CLASS, stem, F.col("runs").alias("predicted"))
-    predicted = fill_constant(
-        predicted.join(truths.select("stem", "split").distinct(), "stem", "left"), {"split": SCORE}
+    raw = (
+        segment(sheets, network)
+        .select(*IMAGE_CLASS, stem.alias("stem"), F.col("runs").alias("predicted"))
+        .join(truths.groupBy("stem").agg(F.min("split").alias("split")), "stem", "left")
+        .fillna({"split": SCORE})
     )
-    predicted = checkpoint(drop_small_regions(predicted, "predicted", SHEET, MIN_REGION_PIXELS))
+    predicted = checkpoint(drop_small_regions(raw, "predicted", SHEET, MIN_REGION_PIXELS))
     checked = predicted.where(in_split(VALID)).join(truths.drop("split"), ["stem", "class_id"], "left")
     scores = dice(checked, IMAGE_CLASS, "runs", "predicted").groupBy("class_id").agg(F.avg("dice").alias("mean_dice"))
     run_all(
         lambda: outputs.json("validation_dice", scores),
         lambda: write_submission(outputs, predicted),
-        lambda: outputs.csv("unreadable_images", images.where(~is_sheet).select("image_id")),
+        lambda: outputs.csv("unreadable_images", images_without_result(image_dir, predicted)),
     )
     return predicted.drop("stem", "predicted")

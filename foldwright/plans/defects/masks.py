@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.columns import ColumnRef
 from foldwright.functions.fields import composite_id
 from foldwright.functions.text import has_text
-from foldwright.learning.splits import TRAIN, group_holdout, in_split
+from foldwright.learning.splits import TRAIN, VALID, group_holdout, in_split
 from foldwright.operators import masks
 from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.masks import Canvas, parse_runs
@@ -19,17 +20,22 @@ from foldwright.sources.tables import distinct_rows, load
 SHEET = Canvas(height=256, width=1600)
 CLASSES = (1, 2, 3, 4)
 MIN_REGION_PIXELS = 3500
-ANNOTATOR, NETWORK = "annotator", "network"
-VALID = "valid"
+ANNOTATOR = "annotator"
+NETWORK = "network"
 IMAGE_CLASS = ("image_id", "class_id")
 MASK = (*IMAGE_CLASS, "origin")
 
 
-def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotated_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct annotated masks."""
     return distinct_rows(load(spark, data_dir, "defect_masks").where(F.col("origin") == ANNOTATOR), IMAGE_CLASS)
 
 
+def split_of(image: ColumnRef) -> Column:
+    """``valid`` for about a fifth of the images, else ``train``."""
+    return F.when(group_holdout([image]), VALID).otherwise(TRAIN)
+
+
 def masks_by_class(spark: SparkSession, data_dir: str, *origins: str) -> DataFrame:
     """One row per image and class, with the parsed runs of each origin's mask in a column of that name."""
 
@@ -40,11 +46,14 @@ def masks_by_class(spark: SparkSession, data_dir: str, *origins: str) -> DataFra
         F.struct(F.lit(number).alias("class_id"), *(text(number, origin).alias(origin) for origin in origins))
         for number in CLASSES
     ]
-    images = spread(load(spark, data_dir, "defect_masks"), "image_id").groupBy("image_id").agg(
-        F.array(*classes).alias("classes")
+    images = (
+        spread(load(spark, data_dir, "defect_masks"), "image_id")
+        .groupBy("image_id")
+        .agg(F.array(*classes).alias("classes"))
     )
-    return images.select("image_id", F.inline("classes")).withColumns(
-        {origin: parse_runs(origin, SHEET) for origin in origins}
+    return (
+        images.select("image_id", F.inline("classes"))
+        .withColumns({origin: parse_runs(origin, SHEET) for origin in origins})
     )
 
 
@@ -56,26 +65,28 @@ def write_submission(outputs: Outputs, cleaned: DataFrame) -> None:
 def mask_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The status, area, run count and bounding box of every mask. Also writes the merged runs and malformed masks."""
     outputs = Outputs(spark, out_dir)
-    parsed = distinct_rows(load(spark, data_dir, "defect_masks"), MASK).withColumn(
-        "runs", parse_runs("encoded_pixels", SHEET)
+    parsed = (
+        distinct_rows(load(spark, data_dir, "defect_masks"), MASK)
+        .withColumn("runs", parse_runs("encoded_pixels", SHEET))
     )
-    parsed, is_malformed = checkpoint(parsed), F.col("runs").isNull()
+    parsed = checkpoint(parsed)
+    is_malformed = F.col("runs").isNull()
     runs, _ = run_all(
         lambda: outputs.table("mask_runs", masks.merged_runs(parsed, MASK, "runs")),
         lambda: outputs.table("malformed_masks", parsed.where(is_malformed).drop("runs")),
     )
     status = F.when(is_malformed, "malformed").when(F.size("runs") == 0, "empty").otherwise("ok")
-    measured = parsed.select(*MASK, status.alias("status")).join(
-        masks.mask_geometry(runs, MASK, SHEET), list(MASK), "left"
+    measured = (
+        parsed.select(*MASK, status.alias("status"))
+        .join(masks.mask_geometry(runs, MASK, SHEET), list(MASK), "left")
     )
     return fill_constant(measured, {"area": 0, "n_runs": 0})
 
 
 def dice_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The smoothed Dice overlap of the predicted and the annotated mask of every image and class, and its mean."""
-    scores = checkpoint(
-        masks.dice(masks_by_class(spark, data_dir, ANNOTATOR, NETWORK), IMAGE_CLASS, ANNOTATOR, NETWORK)
-    )
+    pairs = masks_by_class(spark, data_dir, ANNOTATOR, NETWORK)
+    scores = checkpoint(masks.dice(pairs, IMAGE_CLASS, truth=ANNOTATOR, pred=NETWORK))
     Outputs(spark, out_dir).json("mean_dice", kpis(scores, counts={"n_masks": "dice"}, means={"mean_dice": "dice"}))
     return scores
 
@@ -94,19 +105,17 @@ def image_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Also writes the training and validation rows apart, and how common defects are.
     """
     outputs = Outputs(spark, out_dir)
-    split, is_defect = F.when(group_holdout(["image_id"]), VALID).otherwise(TRAIN), has_text("encoded_pixels")
-    rows = checkpoint(annotations(spark, data_dir).withColumn("split", split))
+    rows = checkpoint(annotated_masks(spark, data_dir).withColumn("split", split_of("image_id")))
+    is_defect = has_text("encoded_pixels")
     images = group_any(rows, ["image_id", "split"], is_defect).select(
         "image_id", F.col("n_matches").cast("int").alias("n_classes"), F.col("any_match").alias("has_defect"), "split"
     )
+    per_class = rows.groupBy("class_id").agg(F.count_if(is_defect).alias("n_defects"))
+    share = kpis(images, counts={"n_images": "image_id"}, rates={"defect_pct": F.col("has_defect")})
     run_all(
         lambda: outputs.table("train_masks", rows.where(in_split(TRAIN))),
         lambda: outputs.table("valid_masks", rows.where(in_split(VALID))),
-        lambda: outputs.json(
-            "defects_per_class", rows.groupBy("class_id").agg(F.count_if(is_defect).alias("n_defects"))
-        ),
-        lambda: outputs.json(
-            "defect_share", kpis(images, counts={"n_images": "image_id"}, rates={"defect_pct": F.col("has_defect")})
-        ),
+        lambda: outputs.json("defects_per_class", per_class),
+        lambda: outputs.json("defect_share", share),
     )
     return images

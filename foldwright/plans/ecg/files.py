@@ -12,7 +12,7 @@ from foldwright.learning.vision import PatchNetwork
 from foldwright.operators.summaries import group_summary
 from foldwright.plans.ecg.scoring import LEAD, submission_rows
 from foldwright.runtime import checkpoint, run_all
-from foldwright.sources.media import media_manifest, read_images, read_signals, read_traces
+from foldwright.sources.media import images_without_result, media_manifest, read_images, read_signals, read_traces
 from foldwright.sources.outputs import Outputs
 
 # The twelve standard leads, in the order in which they are printed and stored.
@@ -45,19 +45,18 @@ def digitize_printouts(spark: SparkSession, media_dir: str, out_dir: str | None
     the names of unreadable images.
     """
     outputs = Outputs(spark, out_dir)
-    images = read_images(spark, f"{media_dir}/images")
-    readable = images.where("is_readable").withColumn("stem", file_stem("image_id"))
+    images = read_images(spark, f"{media_dir}/images").where("is_readable").withColumn("stem", file_stem("image_id"))
     traces = read_traces(spark, f"{media_dir}/signals", LEADS)
-    network = PatchNetwork.load(outputs.model("trace_network", fit_trace_network(readable, traces, STANDARD_PRINTOUT)))
-    leads = read_printouts(readable, network, STANDARD_PRINTOUT).select(
+    network = PatchNetwork.load(outputs.model("trace_network", fit_trace_network(images, traces, STANDARD_PRINTOUT)))
+    read = outputs.table("digitized_traces", read_printouts(images, network, STANDARD_PRINTOUT))
+    leads = read.select(
         file_stem("image_id").cast("bigint").alias("record_id"),
         F.col("channel").alias("lead_name"),
         F.size("samples").alias("n_samples"),
         "samples",
     )
-    leads = outputs.table("digitized_leads", leads)
     run_all(
         lambda: outputs.csv("submission", submission_rows(leads)),
-        lambda: outputs.csv("unreadable_images", images.where(~F.col("is_readable")).select("image_id")),
+        lambda: outputs.csv("unreadable_images", images_without_result(f"{media_dir}/images", read)),
     )
     return leads

@@ -19,7 +19,8 @@ LEAD = ("record_id", "lead_name")
 
 def lead_pairs(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
     """Each lead's trace from the device beside the digitized one."""
-    leads, origin = spread(load(spark, data_dir, "ecg_leads"), *LEAD), F.col("origin")
+    leads = spread(load(spark, data_dir, "ecg_leads"), *LEAD)
+    origin = F.col("origin")
     return signals.pair_traces(leads, LEAD, "samples", origin == "device", origin == "digitized", min_samples)
 
 

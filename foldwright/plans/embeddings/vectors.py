@@ -30,7 +30,8 @@ def anova_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def score_biomass(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a saved ``LinearHead`` to every image's vector; validate and write one non-negative row per output."""
-    vectors, model = load(spark, data_dir, "embeddings"), LinearHead.load(spark, model_dir)
+    vectors = load(spark, data_dir, "embeddings")
+    model = LinearHead.load(spark, model_dir)
     targets = constant(list(model.outputs), "array<string>")
     sample_id = composite_id("vec_id", "target_name", separator="__")
     scores = array_to_long(vectors, ["vec_id"], batch_score("embedding", lambda: model, "array<double>"))

@@ -1,14 +1,8 @@
 """House records: gap filling, model matrices and price models."""
 
 from foldwright.plans.houses.features import clean_features, design_matrix, feature_screen
-from foldwright.plans.houses.models import (
-    lasso_search,
-    price_model,
-    quantile_fold_ensemble,
-    regressor_comparison,
-    ridge_search,
-    stacked_boosting,
-)
+from foldwright.plans.houses.models import price_model, quantile_fold_ensemble, stacked_boosting
+from foldwright.plans.houses.searches import lasso_search, regressor_comparison, ridge_search
 
 __all__ = [
     "clean_features",

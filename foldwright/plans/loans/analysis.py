@@ -43,7 +43,8 @@ def segment_payback(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Also writes the totals of the whole portfolio.
     """
-    loans, is_paid = settled(applications(spark, data_dir)), F.col(OUTCOME) == 1
+    loans = settled(applications(spark, data_dir))
+    is_paid = F.col(OUTCOME) == 1
     totals = kpis(
         loans,
         counts={"n_loans": "loan_id"},

@@ -63,7 +63,8 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Category codes, z-scores and robust scores of all loans, from statistics fitted on settled loans and saved."""
-    loans, outputs = applications(spark, data_dir), Outputs(spark, out_dir)
+    loans = applications(spark, data_dir)
+    outputs = Outputs(spark, out_dir)
     known = settled(loans)
     codes, standard, robust = run_all(
         lambda: outputs.table("category_codes", fit_codes(known, CATEGORIES)),

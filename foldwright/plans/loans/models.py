@@ -133,9 +133,10 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "tree": decision_tree(CLASSIFICATION, depth=5, minInstancesPerNode=20),
         **{name.removeprefix("p_"): learner for name, learner in _TREES.items()},
     }
-    scored = fit_models(
-        loans.where(in_split(TRAIN)), learners, _WITH_RISK_COLUMNS
-    ).transform(loans.where(in_split(HOLDOUT)))
+    scored = (
+        fit_models(loans.where(in_split(TRAIN)), learners, _WITH_RISK_COLUMNS)
+        .transform(loans.where(in_split(HOLDOUT)))
+    )
     return classification_metrics(by_model(scored, "label", list(learners)), ["model_name"])
 
 

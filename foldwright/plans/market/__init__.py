@@ -9,7 +9,8 @@ from foldwright.plans.market.features import (
     trend_features,
     volatility_regime,
 )
-from foldwright.plans.market.strategy import allocation_model, backtest, live_allocations, sized_positions
+from foldwright.plans.market.forecast import allocation_model
+from foldwright.plans.market.strategy import backtest, live_allocations, sized_positions
 
 __all__ = [
     "allocation_model",

@@ -1,101 +1,31 @@
-"""Forecasting returns, sizing positions and judging the result, on history and on live bars."""
+"""Sizing positions by a bought forecast, on history and on live bars."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.functions.features import interactions
-from foldwright.functions.sizing import RULE_WEIGHTS, position_sizes
-from foldwright.learning.estimators import REGRESSION, boosted, fit_models, forest, linear, training_layout
-from foldwright.learning.metrics import regression_metrics
-from foldwright.learning.splits import TRAIN, in_split, time_cuts
-from foldwright.learning.stages import LinearModel, TableEncoder, chain
-from foldwright.operators import indicators
-from foldwright.operators.backtest import allocate, sizing_volatility, strategy_curves, strategy_report
-from foldwright.operators.cleaning import MAX_NULL_SHARE
-from foldwright.operators.reshape import stack
-from foldwright.operators.sequences import sequences
-from foldwright.operators.windows import fill_ordered, lags
-from foldwright.plans.market import features
-from foldwright.plans.market.features import EMA_SPANS, HIGH, LOW, PRICE, price_series
-from foldwright.runtime import checkpoint, in_parallel, run_all
+from foldwright.functions.sizing import RULE_WEIGHTS
+from foldwright.operators.backtest import allocate, strategy_curves, strategy_report
+from foldwright.plans.market.features import BAR, PRICE, price_series
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
 from foldwright.streaming.allocation import allocation_stream
 from foldwright.streaming.files import BATCH_BYTES, append_to_table, catch_up, read_arrivals
 
-VALID = "valid"
-TIME_SPLITS = 5
-FORECAST_BLEND = {"pred_linear": 0.5, "pred_forest": 0.3, "pred_boosted": 0.2}
-
-_BAR = ["symbol", "bar_time"]
+FORECAST = "vendor_forecast"
 
 
 def sized_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation that three sizing rules and their blend give the bought forecast of every bar."""
-    series = allocate(price_series(spark, data_dir, "vendor_forecast"), PRICE, "vendor_forecast")
-    return series.rows.select(*_BAR, "vol", *RULE_WEIGHTS, "allocation")
+    series = allocate(price_series(spark, data_dir, FORECAST), PRICE, FORECAST)
+    return series.rows.select(*BAR, "vol", *RULE_WEIGHTS, "allocation")
 
 
 def backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return, risk and drawdown of the blended sizing rule against holding each symbol. Also writes the curves."""
-    series = allocate(price_series(spark, data_dir, "vendor_forecast"), PRICE, "vendor_forecast")
-    return strategy_report(
-        Outputs(spark, out_dir).table("equity_curves", strategy_curves(series)), ["symbol"], "bar_time"
-    )
-
-
-def allocation_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast each bar's next return from its indicators, size positions by it and backtest the last fifth.
-
-    Nothing looks ahead: features use current and earlier bars, and a model learns only from bars whose next bar
-    comes before the period that it is judged on.
-    """
-    outputs = Outputs(spark, out_dir)
-    bars, names = _indicator_table(spark, data_dir)
-    final_cut, *cuts = time_cuts(bars, "bar_time", [(4, 5), *((k, TIME_SPLITS + 1) for k in range(1, TIME_SPLITS + 1))])
-    learners = {
-        "pred_linear": linear(alpha=0.0005),
-        "pred_forest": forest(REGRESSION, trees=20, depth=4, minInstancesPerNode=50),
-        "pred_boosted": boosted(REGRESSION, trees=10, depth=2, step=0.1, minInstancesPerNode=50),
-    }
-    learners = {name: learner.on(label="next_return", without_examples=0.0) for name, learner in learners.items()}
-
-    def fit_before(cut: Column) -> PipelineModel:
-        encoder = TableEncoder(names, fill="mean", max_null_share=MAX_NULL_SHARE)
-        models = fit_models(bars.where(F.col("bar_time_lead1") < cut), learners, encoder)
-        return chain(models, LinearModel.of(output="forecast", intercept=0.0, slopes=FORECAST_BLEND))
-
-    model, *trial_models = in_parallel(fit_before, [final_cut, *cuts])
-    time = F.col("bar_time")
-    forecasts = model.transform(bars).select(
-        *_BAR,
-        F.when(time < final_cut, TRAIN).otherwise(VALID).alias("split"),
-        "next_return",
-        "forecast",
-        position_sizes("forecast", "vol")["allocation"].alias("allocation"),
-    )
-    forecasts = checkpoint(forecasts)
-    periods = [(time >= start) & (time < end) for start, end in zip(cuts, cuts[1:], strict=False)] + [time >= cuts[-1]]
-    trials = {
-        k: trial.transform(bars.where(period))
-        for k, (trial, period) in enumerate(zip(trial_models, periods, strict=True), 1)
-    }
-
-    def write_backtest() -> None:
-        curves = strategy_curves(sequences(forecasts.where(in_split(VALID)), ["symbol"], ["bar_time"]))
-        outputs.json("backtest", strategy_report(curves, ["symbol"], "bar_time"))
-
-    run_all(
-        lambda: outputs.json(
-            "time_split_scores", regression_metrics(stack(trials, "fold"), ["fold"], "next_return", "forecast")
-        ),
-        lambda: outputs.model("forecast_model", model),
-        write_backtest,
-    )
-    return forecasts
+    series = allocate(price_series(spark, data_dir, FORECAST), PRICE, FORECAST)
+    curves = Outputs(spark, out_dir).table("equity_curves", strategy_curves(series))
+    return strategy_report(curves, ["symbol"], "bar_time")
 
 
 def live_allocations(
@@ -104,32 +34,6 @@ def live_allocations(
     """Decide an allocation for each bar that has arrived since the last run, and return all decisions so far."""
     outputs = Outputs(spark, out_dir)
     bars = read_arrivals(spark, inbox_dir, schemas.MARKET_BARS, batch_bytes)
-    decisions = allocation_stream(bars, "symbol", "bar_time", "received_at", PRICE, "vendor_forecast")
+    decisions = allocation_stream(bars, "symbol", "bar_time", "received_at", PRICE, FORECAST)
     catch_up(append_to_table(decisions, outputs, "allocations"))
     return outputs.read("allocations", decisions.schema)
-
-
-def _indicator_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """All bars with their target and gap-filled indicators, and the names of those.
-
-    One model serves all symbols, so indicators in price units are taken relative to the price.
-    """
-    series = indicators.macd(price_series(spark, data_dir, HIGH, LOW, "volume"), PRICE, also=EMA_SPANS).settled()
-    series = indicators.drawdown(series, PRICE).derive(
-        *features.trend_indicators(),
-        *features.oscillator_indicators(),
-        *features.regime_indicators(),
-        indicators.returns(PRICE, periods=(2, 3), momentum=(), rates=()),
-        indicators.next_return(PRICE),
-        lags(["bar_time"], [-1]),
-        sizing_volatility(PRICE),
-    )
-    in_price_units = [name for name in series.rows.columns if name.startswith(("ema_", "macd", "momentum_", "atr"))]
-    levels = [name for name in series.rows.columns if name.startswith(("sma_", "bb_upper", "bb_lower"))]
-    series = features.with_calendar(series).with_columns({name: F.col(name) / F.col(PRICE) for name in in_price_units})
-    series = series.with_columns(
-        interactions({"rsi_x_trend": ["rsi", "return_20"], "vol_x_momentum": ["vol_20", "momentum_20"]})
-    )
-    series = series.without(PRICE, HIGH, LOW, "volume", *levels)
-    names = [name for name in series.rows.columns if name not in (*_BAR, "bar_time_lead1", "next_return", "vol")]
-    return training_layout(fill_ordered(series.settled(), names, default=None, look_ahead=False).rows, _BAR), names

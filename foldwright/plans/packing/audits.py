@@ -25,8 +25,9 @@ LAYOUT = ("item_id", "model_name")
 def pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every layout with its ``x``, ``y`` and ``deg``, null where unreadable."""
     placement = {name: plain_number(F.col("placement")[name], prefix="s") for name in ("x", "y", "deg")}
-    return current_outputs(spark, data_dir, "packing").select(
-        *LAYOUT, F.col("target_name").alias("piece"), *named(placement)
+    return (
+        current_outputs(spark, data_dir, "packing")
+        .select(*LAYOUT, F.col("target_name").alias("piece"), *named(placement))
     )
 
 

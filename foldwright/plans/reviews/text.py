@@ -41,15 +41,17 @@ def distinct_reviews(spark: SparkSession, data_dir: str, *extra: str) -> DataFra
 
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's length, and its text without links, dates, prices, numbers and punctuation."""
-    return distinct_reviews(spark, data_dir).select(
-        *REVIEW, *named(text_stats(MESSAGE)), clean_text(MESSAGE).alias("clean_text")
+    return (
+        distinct_reviews(spark, data_dir)
+        .select(*REVIEW, *named(text_stats(MESSAGE)), clean_text(MESSAGE).alias("clean_text"))
     )
 
 
 def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as the stems of its words, without stop words but with its negations."""
-    kept = distinct_reviews(spark, data_dir).select(
-        *REVIEW, remove_stopwords(tokens(MESSAGE), STOP_WORDS).alias("words")
+    kept = (
+        distinct_reviews(spark, data_dir)
+        .select(*REVIEW, remove_stopwords(tokens(MESSAGE), STOP_WORDS).alias("words"))
     )
     return stem_corpus(kept, "words", SUFFIXES).select(*REVIEW, "stemmed_text", F.size("words").alias("n_stems"))
 
@@ -57,8 +59,10 @@ def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest words of negative, neutral and positive reviews."""
     sentiment = bands("review_score", [3, 4], ["negative", "neutral", "positive"])
-    rated = distinct_reviews(spark, data_dir, "review_score").dropna(subset="review_score").withColumn(
-        "sentiment", sentiment
+    rated = (
+        distinct_reviews(spark, data_dir, "review_score")
+        .dropna(subset="review_score")
+        .withColumn("sentiment", sentiment)
     )
     leaders = top_terms(rated, remove_stopwords(tokens(MESSAGE), STOP_WORDS), REPORTED_TERMS, ["sentiment"])
     leaders = leaders.select("sentiment", "term_rank", "term", "n_uses", "n_docs")
@@ -72,7 +76,8 @@ def tfidf_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     outputs = Outputs(spark, out_dir)
     tokenised = distinct_reviews(spark, data_dir).select(*REVIEW, tokens(MESSAGE, min_length=2).alias("words"))
-    documents, terms = checkpoint(tokenised).where(F.size("words") > 0), word_ngrams("words", [1, 2])
+    documents = checkpoint(tokenised).where(F.size("words") > 0)
+    terms = word_ngrams("words", [1, 2])
     vocabulary = outputs.table("vocabulary", fit_vocabulary(documents, terms))
     weights = checkpoint(
         tfidf(count_vectors(cluster(documents, REVIEW), REVIEW, terms, vocabulary), REVIEW, sublinear=True)

@@ -2,47 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import named
 from foldwright.functions.numeric import clip, row_sum, shares
 from foldwright.learning.blending import blend, error_weights, grid_blend, try_weights, weight_grid
-from foldwright.learning.metrics import auc, by_model, regression_metrics, rmse
+from foldwright.learning.metrics import auc, by_model, mark_best, regression_metrics, rmse
 from foldwright.operators.profiling import corr_matrix
+from foldwright.operators.reshape import complete
 from foldwright.plans.scoring.log import CASE, REACTION_TARGETS, current_outputs, reaction_items, side_by_side
-from foldwright.runtime import checkpoint, literal_table, spread
+from foldwright.runtime import checkpoint, cluster, literal_table, spread
 from foldwright.sources.outputs import Outputs
 
 STEEL_MODELS = ("boost", "extra", "forest", "linear", "net")
 ROAD_MODELS = ("boost", "forest", "linear")
 REACTION_MODELS = ("boost", "forest", "physics")
 DIAGNOSIS_MODELS = ("net", "boost")
-# Blended scores and errors that differ by less than this many decimals count as equal.
+# Blended scores and errors that agree to this many decimals count as equal.
 _DECIMALS = 9
 
 
 def steel_blend_schemes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weight the strength models by six error-based schemes, and apply the best blend to the test items."""
-    cases = checkpoint(side_by_side(current_outputs(spark, data_dir, "steel"), STEEL_MODELS))
-    errors = regression_metrics(by_model(cases, "truth", STEEL_MODELS), ["model_name"]).collect()
-    rows, best_weights = [], STEEL_MODELS
-    if errors:
-        schemes = error_weights(errors)
-        (blend_errors,) = cases.agg(
-            *named({name: rmse("truth", blend(weights)) for name, weights in schemes.items()})
-        ).collect()
-        best = min(sorted(schemes), key=blend_errors.__getitem__)
-        best_weights = schemes[best]
-        rows = [
-            (name, model.model_name, model.rmse, weights[model.model_name], blend_errors[name], name == best)
-            for name, weights in schemes.items()
-            for model in errors
-        ]
-    Outputs(spark, out_dir).csv(
-        "submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(best_weights).alias("pred"))
-    )
     schema = "scheme string, model_name string, model_rmse double, weight double, blend_rmse double, is_best boolean"
+    cases = checkpoint(side_by_side(current_outputs(spark, data_dir, "steel"), STEEL_MODELS))
+    errors = _model_errors(cases, STEEL_MODELS)
+    if not errors:
+        _submit(Outputs(spark, out_dir), cases, STEEL_MODELS)
+        return literal_table(spark, [], schema)
+
+    schemes = error_weights(errors)
+    (blend_errors,) = cases.agg(*named({name: rmse("truth", blend(own)) for name, own in schemes.items()})).collect()
+    best = min(schemes, key=lambda name: (blend_errors[name], name))
+    _submit(Outputs(spark, out_dir), cases, schemes[best])
+    rows = [
+        (name, model.model_name, model.rmse, weights[model.model_name], blend_errors[name], name == best)
+        for name, weights in schemes.items()
+        for model in errors
+    ]
     return literal_table(spark, rows, schema)
 
 
@@ -54,9 +54,9 @@ def steel_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_risk_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road's accident risk as the blend of three models, weighted by their RMSE and MAE and kept in [0, 1]."""
     cases = checkpoint(side_by_side(current_outputs(spark, data_dir, "road"), ROAD_MODELS))
-    errors = regression_metrics(by_model(cases, "truth", ROAD_MODELS), ["model_name"]).collect()
-    risk = clip(blend(error_weights(errors)["combined"] if errors else ROAD_MODELS), 0.0, 1.0)
-    return cases.select(*CASE, "truth", risk.alias("blended_risk"))
+    errors = _model_errors(cases, ROAD_MODELS)
+    weights = error_weights(errors)["combined"] if errors else ROAD_MODELS
+    return cases.select(*CASE, "truth", clip(blend(weights), 0.0, 1.0).alias("blended_risk"))
 
 
 def reaction_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +68,13 @@ def reaction_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     errors = [F.abs(share - F.col(target)) for share, target in zip(shares(list(mixes)), REACTION_TARGETS, strict=True)]
     weights = [f"{model}_pct" for model in REACTION_MODELS]
-    blends = try_weights(items, REACTION_MODELS).withColumns(mixes).groupBy(*weights)
-    scores = blends.agg(F.count("*").alias("n_items"), F.avg(row_sum(errors) / len(errors)).alias("mae"))
-
-    tried = sorted(scores.collect())
-    lowest = min((row.mae for row in tried), default=0.0)
-    best = next((row for row in tried if row.mae <= lowest + 10**-_DECIMALS), None)
-    return literal_table(
-        spark, [(*row, row is best) for row in tried], scores.withColumn("is_best", F.lit(False)).schema
+    scores = (
+        try_weights(cluster(items, ["item_id"]), REACTION_MODELS)
+        .withColumns(mixes)
+        .groupBy(*weights)
+        .agg(F.count("*").alias("n_items"), F.avg(row_sum(errors) / len(errors)).alias("mae"))
     )
+    return mark_best(scores, "mae", prefer=weights, tolerance=10**-_DECIMALS)
 
 
 def classifier_blend_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,13 +82,20 @@ def classifier_blend_search(spark: SparkSession, data_dir: str, out_dir: str | N
     cases = checkpoint(side_by_side(current_outputs(spark, data_dir, "diabetes"), DIAGNOSIS_MODELS))
     score = F.round(grid_blend({model: model for model in DIAGNOSIS_MODELS}), _DECIMALS)
     mixed = try_weights(spread(cases.where(F.col("truth").isin(0, 1))), DIAGNOSIS_MODELS).withColumn("pred", score)
-    results = {point["net_pct"]: (0, None) for point in weight_grid(DIAGNOSIS_MODELS)}
-    results |= {row.net_pct: (row.n_rows, row.auc) for row in auc(mixed, ["net_pct"]).collect()}
+    areas = auc(mixed, ["net_pct"]).withColumnRenamed("n_rows", "n_cases")
+    every_mix = complete(areas, ["net_pct"], ([mix["net_pct"]] for mix in weight_grid(DIAGNOSIS_MODELS)), n_cases=0)
+    search = checkpoint(mark_best(every_mix, -F.col("auc"), prefer=["net_pct"]))
 
-    _, best = min(((-area, pct) for pct, (_, area) in results.items() if area is not None), default=(None, None))
-    weights = DIAGNOSIS_MODELS if best is None else {"net": best, "boost": 100 - best}
-    Outputs(spark, out_dir).csv(
-        "submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(weights).alias("pred"))
-    )
-    rows = [(pct, *result, pct == best) for pct, result in results.items()]
-    return literal_table(spark, rows, "net_pct int, n_cases bigint, auc double, is_best boolean")
+    best = search.where("is_best").first()
+    weights = {"net": best.net_pct, "boost": 100 - best.net_pct} if best else DIAGNOSIS_MODELS
+    _submit(Outputs(spark, out_dir), cases, weights)
+    return search
+
+
+def _model_errors(cases: DataFrame, models: Sequence[str]) -> list[Row]:
+    """One row of scores per listed model; none if no case has a truth."""
+    return regression_metrics(by_model(cases, "truth", models), ["model_name"]).collect()
+
+
+def _submit(outputs: Outputs, cases: DataFrame, weights: Mapping[str, float] | Sequence[str]) -> None:
+    outputs.csv("submission", cases.where(F.col("truth").isNull()).select(*CASE, blend(weights).alias("pred")))

@@ -23,11 +23,13 @@ _MODEL = ["model_name"]
 def regression_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the road and steel models by cross-validated RMSE, with the spread and the gain over the linear model."""
     cases = drop_missing(current_outputs(spark, data_dir, "road", "steel"), ["fold", "truth", "pred"])
-    cases, entry = checkpoint(cases.select("task", "model_name", "fold", "truth", "pred")), ["task", "model_name"]
+    cases = checkpoint(cases.select("task", "model_name", "fold", "truth", "pred"))
+    entry = ["task", "model_name"]
     per_fold = metrics.regression_metrics(cases, [*entry, "fold"])
     Outputs(spark, out_dir).json("fold_scores", per_fold)
-    board = metrics.leaderboard(per_fold, "rmse", ["task"], baseline="linear").join(
-        metrics.regression_metrics(cases, entry), entry
+    board = (
+        metrics.leaderboard(per_fold, "rmse", ["task"], baseline="linear")
+        .join(metrics.regression_metrics(cases, entry), entry)
     )
     over_folds = ["fold_rmse_mean", "fold_rmse_std", "model_rank", "gain_pct"]
     return board.select(*entry, "n_rows", "n_folds", "rmse", "mae", "r2", *over_folds)
@@ -50,8 +52,9 @@ def biomass_weighted_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biomass_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per image and model with a column per biomass target, reruns being averaged."""
-    rows = logged_outputs(spark, data_dir, "biomass").where(
-        F.col("target_name").isin(*BIOMASS_WEIGHTS) & is_finite("pred")
+    rows = (
+        logged_outputs(spark, data_dir, "biomass")
+        .where(F.col("target_name").isin(*BIOMASS_WEIGHTS) & is_finite("pred"))
     )
     return to_wide(
         rows, ["item_id", "model_name"], "target_name", list(BIOMASS_WEIGHTS), "pred", extra={"n_rows": F.count("*")}

@@ -10,7 +10,7 @@ from foldwright.functions.numeric import finite, row_sum, shares
 from foldwright.learning.resampling import pseudo_label
 from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.ordering import sort_and_number
-from foldwright.operators.reshape import stack, to_wide, upsert
+from foldwright.operators.reshape import stack, to_wide
 from foldwright.operators.validation import output_faults, require_rows, sums_to
 from foldwright.plans.scoring.log import (
     CASE,
@@ -39,8 +39,10 @@ def submission_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
         REACTION_TARGETS,
         finite("pred"),
     )
-    sum_faults = items.where(~sums_to(REACTION_TARGETS)).drop(*REACTION_TARGETS).withColumns(
-        {"check": F.lit("bad_sum"), "n_faults": F.lit(1)}
+    sum_faults = (
+        items.where(~sums_to(REACTION_TARGETS))
+        .drop(*REACTION_TARGETS)
+        .withColumns({"check": F.lit("bad_sum"), "n_faults": F.lit(1)})
     )
     faults = Outputs(spark, out_dir).table("offending_ids", stack([id_faults, sum_faults]))
 
@@ -51,20 +53,16 @@ def submission_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def reaction_submission_patch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the newer model's complete yields into the lead model's submission, rescale the shares and renumber.
-
-    The patched table is stored beside the first one, so a failed run cannot damage what was already submitted.
-    """
-    outputs, log = Outputs(spark, out_dir), current_outputs(spark, data_dir, "reaction")
+    """Upsert the newer model's complete yields into the lead model's submission, rescale the shares and renumber."""
+    outputs = Outputs(spark, out_dir)
+    log = current_outputs(spark, data_dir, "reaction")
 
     def yields(model: str) -> DataFrame:
         predictions = {target: F.col(f"{model}_{target}") for target in REACTION_TARGETS}
         return reaction_items(log, [model]).select("item_id", "fold", *named(predictions))
 
-    stored = outputs.table("first_submission", yields(LEAD_MODEL))
-    patched = outputs.table(
-        "patched_submission", upsert(stored, yields(NEWER_MODEL).dropna(subset=REACTION_TARGETS), ["item_id"])
-    )
+    outputs.table("stored_submission", yields(LEAD_MODEL))
+    patched = outputs.upsert("stored_submission", yields(NEWER_MODEL).dropna(subset=REACTION_TARGETS), ["item_id"])
     numbered = sort_and_number(patched, [F.asc_nulls_last("fold"), "item_id"])
     rescaled = dict(zip(REACTION_TARGETS, shares(REACTION_TARGETS), strict=True))
     final = numbered.select("item_id", "row_id", "fold", *named(rescaled), "change_kind")

@@ -40,8 +40,9 @@ def translation_candidate_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def math_answer_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The answer that most solvers give to each problem, 0 if none gives one; validated and written as CSV."""
-    solutions = cluster(current_outputs(spark, data_dir, "math"), _ROW).withColumn(
-        "answer", extract_answer("pred_text")
+    solutions = (
+        cluster(current_outputs(spark, data_dir, "math"), _ROW)
+        .withColumn("answer", extract_answer("pred_text"))
     )
     votes = majority_vote(solutions, ["item_id"], "answer", ["model_name", "target_name"]).select(
         "item_id",

@@ -12,7 +12,16 @@ from foldwright.functions.columns import column, columns
 from foldwright.functions.numeric import clip, finite
 from foldwright.learning.blending import blend, error_weights
 from foldwright.learning.crossval import cross_validate
-from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, boosted, forest, logistic, ridge, training_layout
+from foldwright.learning.estimators import (
+    CLASSIFICATION,
+    REGRESSION,
+    boosted,
+    for_label,
+    forest,
+    logistic,
+    ridge,
+    training_layout,
+)
 from foldwright.learning.metrics import by_model, classification_metrics, regression_metrics
 from foldwright.learning.splits import kfold, quantile_folds
 from foldwright.learning.stages import TableEncoder
@@ -64,17 +73,19 @@ def blended_model(
     rows = stack({name: read_csv(spark, f"{csv_dir}/{name}.csv") for name in ("train", "test")}, "file")
     rows = checkpoint(rows.withColumns({**derived, label: finite(label)}))
     if task == CLASSIFICATION:
-        folded, plain_model, score = kfold(rows, ids, label, folds), logistic(), classification_metrics
+        folded = kfold(rows, ids, label, folds)
+        plain_model = logistic()
+        score = classification_metrics
     else:
-        folded, plain_model, score = quantile_folds(rows, ids, label, k=folds), ridge(), regression_metrics
+        folded = quantile_folds(rows, ids, label, k=folds)
+        plain_model = ridge()
+        score = regression_metrics
     table = training_layout(folded, ids)
     encoder = TableEncoder(
         feature_names(rows, exclude=[*ids, label]), feature_names(rows, (StringType, BooleanType), exclude=ids)
     )
     learners = {"pred_linear": plain_model, "pred_forest": forest(task), "pred_boosted": boosted(task)}
-    models = cross_validate(
-        table, {name: learner.on(label=label) for name, learner in learners.items()}, folds, encoder
-    )
+    models = cross_validate(table, for_label(learners, label), folds, encoder)
     predicted = checkpoint(models.predict(table).select(*columns([*ids, label, "fold", *learners])))
 
     errors = regression_metrics(by_model(predicted, label, list(learners)), ["model_name"]).collect()

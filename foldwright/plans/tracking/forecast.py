@@ -9,7 +9,7 @@ from foldwright.functions.features import flags
 from foldwright.functions.fields import composite_id
 from foldwright.functions.numeric import all_present, is_finite, square
 from foldwright.learning.blending import corrected
-from foldwright.learning.crossval import cross_validate
+from foldwright.learning.crossval import cross_validate, has_fold
 from foldwright.learning.estimators import REGRESSION, boosted, per_target, training_layout
 from foldwright.learning.metrics import planar_rmse
 from foldwright.learning.splits import group_fold
@@ -25,58 +25,63 @@ from foldwright.runtime import checkpoint, in_parallel, run_all
 from foldwright.sources.outputs import Outputs
 
 FOLDS = 5
+BOOSTER = boosted(REGRESSION, trees=15, featureSubsetStrategy="0.5").on(weight="row_weight", without_examples=0.0)
 ROLES = {"is_receiver": "Targeted Receiver", "is_coverage": "Defensive Coverage", "is_passer": "Passer"}
 SIDES = {"is_offense": "Offense", "is_defense": "Defense"}
 # The temporal features of a row depend on no more rows than this.
 _HISTORY_ROWS = 7
+_OUTCOMES = ("true_x", "true_y", "residual_x", "residual_y")
 
 
 def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast positions by learning, per axis, a correction to the projection of each player's last motion.
 
-    A track stays within one fold, so no model is judged on frames next to those it learned from.
+    A track stays within one fold, so no model is judged on frames next to those it learned from. Also writes each
+    fold's scores and models, and a submission of the positions that were unknown.
     """
     outputs = Outputs(spark, out_dir)
-    future = features.future_rows(spark, data_dir)
-    rows = features.with_baseline(future, _last_observations(features.phase_rows(spark, data_dir, "input"), future))
-    rows = rows.where(all_present(["base_x", "base_y"])).withColumns(_horizon_columns())
-    outcomes = ["true_x", "true_y", "residual_x", "residual_y"]
-    assemble = ZeroFilledVector.of(
-        inputs=feature_names(rows, exclude=[*ROW, *outcomes, "row_weight"]), output=TREE_FEATURES
-    )
+    rows = _future_rows_with_features(spark, data_dir)
+    inputs = feature_names(rows, exclude=[*ROW, *_OUTCOMES, "row_weight"])
+    assemble = ZeroFilledVector.of(inputs=inputs, output=TREE_FEATURES)
     fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS)).alias("fold")
-    table = assemble.transform(rows).select(*ROW, fold, *outcomes, "base_x", "base_y", "row_weight", TREE_FEATURES)
+    table = assemble.transform(rows).select(*ROW, fold, *_OUTCOMES, "base_x", "base_y", "row_weight", TREE_FEATURES)
     table = training_layout(table, ROW)
 
-    booster = boosted(REGRESSION, trees=15, featureSubsetStrategy="0.5").on(weight="row_weight", without_examples=0.0)
-    models = cross_validate(table, per_target(booster, ["residual_x", "residual_y"]), FOLDS)
-    positions = [
-        corrected(f"base_{axis}", f"pred_residual_{axis}", (0.0, size)).alias(f"pred_{axis}")
+    models = cross_validate(table, per_target(BOOSTER, ["residual_x", "residual_y"]), FOLDS)
+    positions = {
+        f"pred_{axis}": corrected(f"base_{axis}", f"pred_residual_{axis}", bounds=(0.0, size))
         for axis, size in zip("xy", FIELD_SIZE, strict=True)
-    ]
-    forecast = checkpoint(
-        models.predict(table).select(*ROW, "fold", "true_x", "true_y", "base_x", "base_y", *positions)
-    )
+    }
+    predicted = models.predict(table).withColumns(positions)
+    forecast = checkpoint(predicted.select(*ROW, "fold", "true_x", "true_y", "base_x", "base_y", *positions))
 
-    def error(kind: str) -> Column:
-        return planar_rmse(*(F.col(f"{kind}_{axis}") - F.col(f"true_{axis}") for axis in "xy"))
+    def save(number: int) -> None:
+        outputs.model(f"model_fold_{number}", chain(assemble, models.without_fold[number]))
 
-    scores = forecast.dropna(subset="fold").groupBy("fold").agg(
-        error("pred").alias("rmse"), error("base").alias("baseline_rmse")
-    )
-    submission = forecast.where(F.col("fold").isNull()).select(composite_id(*ROW), "pred_x", "pred_y").toDF(
-        "id", "x", "y"
-    )
+    submission = forecast.where(~has_fold()).select(composite_id(*ROW), *positions).toDF("id", "x", "y")
     run_all(
-        lambda: outputs.json("fold_scores", scores),
+        lambda: outputs.json("fold_scores", _fold_scores(forecast)),
         lambda: outputs.csv("submission", submission),
-        lambda: in_parallel(
-            lambda k: outputs.model(f"model_fold_{k}", chain(assemble, models.without_fold[k])), range(FOLDS)
-        ),
+        lambda: in_parallel(save, range(FOLDS)),
     )
     return forecast
 
 
+def _fold_scores(forecast: DataFrame) -> DataFrame:
+    def error(kind: str) -> Column:
+        return planar_rmse(F.col(f"{kind}_x") - F.col("true_x"), F.col(f"{kind}_y") - F.col("true_y"))
+
+    per_fold = forecast.where(has_fold()).groupBy("fold")
+    return per_fold.agg(error("pred").alias("rmse"), error("base").alias("baseline_rmse"))
+
+
+def _future_rows_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    future = features.future_rows(spark, data_dir)
+    last_seen = _last_observations(features.phase_rows(spark, data_dir, "input"), future)
+    rows = features.with_baseline(future, last_seen)
+    return rows.where(all_present(["base_x", "base_y"])).withColumns(_horizon_columns())
+
+
 def _last_observations(observed: DataFrame, future: DataFrame) -> DataFrame:
     """The final observed row of each track that has a future, with all its features.
 

@@ -30,9 +30,11 @@ def load_weeks(spark: SparkSession, csv_dir: str, out_dir: str | None = None) ->
         phase: read_shards(spark, f"{literal_path(csv_dir)}/{phase}_*w*", schema)
         for phase, schema in PHASE_SCHEMAS.items()
     }
-    rows = stack(files, "phase").withColumn(
-        "week_no", F.regexp_extract("shard", r"_w(-?\d+)", 1).cast("int")
-    ).drop("shard")
+    rows = (
+        stack(files, "phase")
+        .withColumn("week_no", F.regexp_extract("shard", r"_w(-?\d+)", 1).cast("int"))
+        .drop("shard")
+    )
     frames = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     write_table(frames.hint("rebalance", *_DELIVERY), outputs.path(_TABLE), partition_by=_DELIVERY, mode="overwrite")
     return week_summary(outputs.read(_TABLE, frames.schema))

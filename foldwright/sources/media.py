@@ -78,6 +78,12 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def images_without_result(folder: str, results: DataFrame) -> DataFrame:
+    """The ``image_id`` of each image file below ``folder`` that ``results`` has no row for. No file is opened."""
+    listed = list_files(results.sparkSession, folder, IMAGE_GLOB).select(file_name("path").alias("image_id"))
+    return listed.join(results.select("image_id"), "image_id", "anti")
+
+
 def each_image(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of :func:`read_images` inside a task, unpacked one at a time because each is large."""
     for batch in batches:

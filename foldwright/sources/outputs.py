@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef
-from foldwright.runtime import literal_table, scratch_folder
+from foldwright.operators.reshape import upsert
+from foldwright.runtime import checkpoint, literal_table, scratch_folder
 from foldwright.sources.files import exists, literal_path
 from foldwright.sources.tables import write_table
 
@@ -38,6 +39,12 @@ class Outputs:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(literal_path(self.path(name)))
 
+    def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge rows into a stored table of the same columns; the result tells each row's ``change_kind``."""
+        merged = checkpoint(upsert(self.read(name, updates.schema), updates, keys))
+        self.table(name, merged.drop("change_kind"))
+        return merged
+
     def csv(self, name: str, df: DataFrame, order_by: Sequence[ColumnRef] = ()) -> None:
         write_table(df, self.path(name), "csv", order_by, mode="overwrite")
 

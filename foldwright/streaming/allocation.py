@@ -19,7 +19,8 @@ from foldwright.operators.backtest import SIZING_BARS
 from foldwright.operators.indicators import BARS_PER_YEAR
 from foldwright.operators.sequences import exponential_average
 
-_FAST_WEIGHT, _SLOW_WEIGHT = 2 / (12 + 1), 2 / (26 + 1)
+_FAST_WEIGHT = 2 / (12 + 1)
+_SLOW_WEIGHT = 2 / (26 + 1)
 _SLICE_ROWS = 100_000
 _MEASURES = "forecast double, last_return double, macd double, dist_from_high double, vol double"
 _STATE = "newest bigint, fast double, slow double, prices array<double>"
@@ -39,8 +40,9 @@ def allocation_stream(
     ticks = ticks.toDF("key", "time", "arrival", "price", "forecast").where(F.col("price").isNotNull())
     key_type, time_type = (kind for _, kind in ticks.dtypes[:2])
     schema = f"key {key_type}, time {time_type}, {_MEASURES}"
-    measured = ticks.groupBy("key").applyInPandasWithState(
-        _advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    measured = (
+        ticks.groupBy("key")
+        .applyInPandasWithState(_advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
     if not isinstance(forecast, str):
         measured = forecast.transform(measured.drop("forecast"))
@@ -60,9 +62,12 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     for start in range(0, len(ticks), _SLICE_ROWS):
         part = ticks[start : start + _SLICE_ROWS]
         fresh = part["price"].to_numpy()
-        fasts, slows = exponential_average(fresh, _FAST_WEIGHT, fast), exponential_average(fresh, _SLOW_WEIGHT, slow)
+        fasts = exponential_average(fresh, _FAST_WEIGHT, fast)
+        slows = exponential_average(fresh, _SLOW_WEIGHT, slow)
         known = np.concatenate([history, fresh])
-        fast, slow, history = float(fasts[-1]), float(slows[-1]), known[-BARS_PER_YEAR:].tolist()
+        fast = float(fasts[-1])
+        slow = float(slows[-1])
+        history = known[-BARS_PER_YEAR:].tolist()
         state.update((int(newest_so_far[-1]), fast, slow, history))
         # Leading NaNs give every fresh bar a full window, and make the statistics of unfilled windows missing.
         prices = np.concatenate([np.full(BARS_PER_YEAR, np.nan), known])

@@ -42,14 +42,13 @@ def target_sentences(text: str | None) -> list[str]:
 
 
 def aligned(source: str | None, target: str | None) -> list[tuple]:
-    def progress(sentences: list[str], done: int) -> Fraction:
-        return Fraction(len(words(" ".join(sentences[:done]))), len(words(" ".join(sentences))))
-
-    left, right, i, j, pairs = source_sentences(source), target_sentences(target), 1, 1, []
+    left, right = source_sentences(source), target_sentences(target)
+    left_sizes, right_sizes = ([len(words(sentence)) for sentence in side] for side in (left, right))
+    i, j, pairs = 1, 1, []
     while i <= len(left) and j <= len(right):
-        lead = progress(left, i) - progress(right, j)
+        lead = Fraction(sum(left_sizes[:i]), sum(left_sizes)) - Fraction(sum(right_sizes[:j]), sum(right_sizes))
         if abs(lead) < Fraction(1, 10):
-            pairs.append((i, j, left[i - 1], right[j - 1], len(words(right[j - 1])) / len(words(left[i - 1]))))
+            pairs.append((i, j, left[i - 1], right[j - 1], right_sizes[j - 1] / left_sizes[i - 1]))
             i, j = i + 1, j + 1
         else:
             i, j = (i + 1, j) if lead < 0 else (i, j + 1)

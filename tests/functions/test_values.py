@@ -11,7 +11,8 @@ from foldwright.functions import bins, dates, features, fields, numeric, seeded,
 from foldwright.functions.columns import named
 from tests.support import assert_same_rows, rows_of
 
-NAN, INF = math.nan, math.inf
+NAN = math.nan
+INF = math.inf
 
 
 def test_finite_and_clip_keep_null_apart_from_bounds(evaluate):
@@ -131,7 +132,9 @@ def test_position_sizes(table):
 
 def test_seeded_draws_are_uniform_and_independent_between_purposes(spark):
     first, second = seeded.uniform(1, "a", "id"), seeded.uniform(1, "b", "id")
-    ((mean, correlation, low, high),) = spark.range(20_000).agg(
-        F.avg(first), F.corr(first, second), F.min(first), F.max(first)
-    ).collect()
+    ((mean, correlation, low, high),) = (
+        spark.range(20_000)
+        .agg(F.avg(first), F.corr(first, second), F.min(first), F.max(first))
+        .collect()
+    )
     assert abs(mean - 0.5) < 0.01 and abs(correlation) < 0.03 and 0 <= low < high < 1

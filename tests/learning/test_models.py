@@ -67,8 +67,10 @@ def test_ridge_without_other_groups_predicts_nothing(planted):
 
 
 def test_tuning_finds_the_better_penalty(planted):
-    rows = ZeroFilledVector.of(inputs=["a", "b"], output="features").transform(planted).withColumn(
-        "fold", F.col("id") % 2
+    rows = (
+        ZeroFilledVector.of(inputs=["a", "b"], output="features")
+        .transform(planted)
+        .withColumn("fold", F.col("id") % 2)
     )
     settings = crossval.search_space({"alpha": [1000, 0.1]})
     trials = crossval.tune(
@@ -102,7 +104,8 @@ def test_weight_grids_are_complete_and_bounded():
 
 
 def test_symmetric_predictions_ignore_the_order_of_inputs(table):
-    rows, swap = table("id int, a double, b double", [(1, 1.0, 5.0), (2, 5.0, 1.0)]), {"a": F.col("b"), "b": F.col("a")}
+    rows = table("id int, a double, b double", [(1, 1.0, 5.0), (2, 5.0, 1.0)])
+    swap = {"a": F.col("b"), "b": F.col("a")}
     averaged = blending.symmetric_predict(
         rows, ["id"], swap, lambda df: df.withColumn("pred", 2 * F.col("a")), ["pred"]
     )

@@ -25,9 +25,10 @@ def test_splits_ignore_row_order_and_follow_the_seed(spark, any_size):
 
 def test_quantile_folds_merge_equal_edges(table):
     targets = [1.0] * 7 + [2.0, 3.0, 4.0, 5.0, None, math.nan]
-    result = frame_of(
-        splits.quantile_folds(table("id int, y double", enumerate(targets)), ["id"], "y", k=2)
-    ).sort_values("id")
+    result = (
+        frame_of(splits.quantile_folds(table("id int, y double", enumerate(targets)), ["id"], "y", k=2))
+        .sort_values("id")
+    )
     assert result.target_bin.fillna(-1).tolist() == [0] * 7 + [1, 1, 2, 2, -1, -1]
     assert result.groupby(["target_bin", "fold"]).size().tolist() == [4, 3, 1, 1, 1, 1]
 
@@ -61,8 +62,9 @@ def test_scaling_of_constant_and_empty_columns(table, fit):
 
 def test_table_encoder_leaves_no_gaps(table):
     schema = "x double, flat int, c string"
-    encoder = TableEncoder(["x", "flat"], ["c"], scaling="robust").fit(
-        table(schema, [(x, 1, "a") for x in (0.0, 1.0, 2.0, 3.0, 8.0)])
+    encoder = (
+        TableEncoder(["x", "flat"], ["c"], scaling="robust")
+        .fit(table(schema, [(x, 1, "a") for x in (0.0, 1.0, 2.0, 3.0, 8.0)]))
     )
     encoded = encoder.transform(table(schema, [(math.nan, None, "new"), (1e300, 5, "a")])).collect()
     assert encoder.feature_names == ["x", "c"]

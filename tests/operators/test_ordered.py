@@ -92,9 +92,10 @@ def test_hand_worked_indicators(table):
     prices = sequences(
         table("k int, t int, p double", [(0, *bar) for bar in enumerate([1.0, 2.0, 3.0, 2.0])]), ["k"], ["t"]
     )
-    result = indicators.drawdown(
-        prices.derive(indicators.rsi("p", 3), indicators.returns("p", rates=[2])), "p"
-    ).ema("p", {"ema": 3})
+    result = (
+        indicators.drawdown(prices.derive(indicators.rsi("p", 3), indicators.returns("p", rates=[2])), "p")
+        .ema("p", {"ema": 3})
+    )
     nan = np.nan
     assert_columns(
         result.rows,
@@ -140,7 +141,8 @@ def test_latest_keeps_the_nulls_of_the_newest_row(table):
 
 
 def test_quantiles_are_exact(table, any_size):
-    generator, levels = np.random.default_rng(5), {"low": 0.0, "a": 0.25, "b": 0.5, "c": 0.53, "high": 1.0}
+    generator = np.random.default_rng(5)
+    levels = {"low": 0.0, "a": 0.25, "b": 0.5, "c": 0.53, "high": 1.0}
     groups = {
         "wide": generator.lognormal(size=3001),
         "tied": generator.integers(3, size=900),

@@ -37,7 +37,8 @@ def test_a_large_dimension_is_not_broadcast_and_its_hot_key_is_split(spark, as_i
 
 
 def test_children_are_summed_before_they_are_joined(table):
-    items, payments = table("o int, price int", [(1, 5), (1, 6)]), table("o int, paid int", [(1, 10), (1, 20)])
+    items = table("o int, price int", [(1, 5), (1, 6)])
+    payments = table("o int, paid int", [(1, 10), (1, 20)])
     children = (items, "o", {"price": F.sum("price")}), (payments, "o", {"paid": F.sum("paid")})
     assert_same_rows(
         joins.with_child_totals(table("id int", [(1,), (2,)]), "id", *children), [(1, 11, 30), (2, None, None)]

@@ -85,7 +85,8 @@ def test_augment_keeps_lineage_and_rates(spark, messy_dir):
     assert sorted(row[:2] for row in rows) == sorted((key, copy) for key in usable for copy in (0, 1))
     offered = removed = reordered = 0
     for text_id, copy_no, source, target, dropped, swapped in rows:
-        original, words = brute_force.words(texts[text_id]["transliteration"]), brute_force.words(source)
+        original = brute_force.words(texts[text_id]["transliteration"])
+        words = brute_force.words(source)
         remaining = iter(original)
         in_order = all(word in remaining for word in words)
         assert target == texts[text_id]["translated_text"] and source == " ".join(words)

@@ -98,7 +98,8 @@ def test_house_quantile_fold_ensemble(spark, messy_dir):
 
 
 def test_house_stacked_boosting(spark, messy_dir):
-    result, bases = frame_of(houses.stacked_boosting(spark, messy_dir)), ["pred_1", "pred_2", "pred_3"]
+    result = frame_of(houses.stacked_boosting(spark, messy_dir))
+    bases = ["pred_1", "pred_2", "pred_3"]
     meta, held = result[result.split == "meta"], result[result.split == "holdout"]
     centred = meta[bases] - meta[bases].mean()
     slopes = np.linalg.solve(centred.T @ centred + 0.1 * np.eye(3), centred.T @ meta.log_price)
@@ -171,8 +172,10 @@ def test_review_model_comparison(spark, messy_dir):
 def test_recursive_selection(spark, messy_dir):
     result = frame_of(chemistry.recursive_selection(spark, messy_dir))
     assert result.dropped_in.value_counts().to_dict() == dict.fromkeys(range(1, 7), 4) and result.is_selected.sum() == 8
-    polymers = read_frame(messy_dir, "molecule_records").query("family == 'polymer'").dropna(
-        subset=["descriptors", "ffv"]
+    polymers = (
+        read_frame(messy_dir, "molecule_records")
+        .query("family == 'polymer'")
+        .dropna(subset=["descriptors", "ffv"])
     )
     x = np.nan_to_num([np.pad(vector, (0, 32))[:32] for vector in polymers.descriptors], posinf=0, neginf=0)
     assert (result.sort_values("feature_no").importance[np.ptp(x, axis=0) == 0] == 0).all()
@@ -180,8 +183,10 @@ def test_recursive_selection(spark, messy_dir):
 
 def test_recursive_selection_keeps_the_signal(spark, data_dir):
     result = frame_of(chemistry.recursive_selection(spark, data_dir))
-    polymers = read_frame(data_dir, "molecule_records").query("family == 'polymer'").dropna(
-        subset=["descriptors", "ffv"]
+    polymers = (
+        read_frame(data_dir, "molecule_records")
+        .query("family == 'polymer'")
+        .dropna(subset=["descriptors", "ffv"])
     )
     x = np.nan_to_num([np.pad(vector, (0, 32))[:32] for vector in polymers.descriptors], posinf=0, neginf=0)
 
@@ -250,9 +255,10 @@ def test_a_flat_table_from_csv_to_submission(spark, tmp_path):
 def test_a_flat_table_with_two_classes_and_awkward_names(spark, tmp_path):
     counts = """loc nosi totalMethods maxNestedBlocks variablesQty loopQty comparisonsQty tryCatchQty stringLiteralsQty
         numbersQty parenthesizedExpsQty uniqueWordsQty mathOperationsQty assignmentsQty""".split()
-    classes = pd.DataFrame(
-        np.random.default_rng(0).integers(50, size=(400, len(counts))), columns=counts
-    ).rename_axis("Issue-id")
+    classes = (
+        pd.DataFrame(np.random.default_rng(0).integers(50, size=(400, len(counts))), columns=counts)
+        .rename_axis("Issue-id")
+    )
     is_faulty = (classes["loc"] / (classes.totalMethods + 1) > 1).astype(int)
     classes[:300].assign(Fault=is_faulty).to_csv(tmp_path / "train.csv")
     classes[300:].to_csv(tmp_path / "test.csv")
@@ -280,9 +286,11 @@ def test_alloy_and_patient_recipes(table):
         *(name for own in recipes.PATIENT_SCORES.values() for name in own),
     ]
     measures |= dict.fromkeys(others, 1)
-    patient = table(
-        ", ".join(f"{name} int" for name in measures), [measures.values()]
-    ).withColumns(recipes.patient_columns()).first()
+    patient = (
+        table(", ".join(f"{name} int" for name in measures), [measures.values()])
+        .withColumns(recipes.patient_columns())
+        .first()
+    )
     assert (patient.bmi_class, patient.bmi_band_2, patient.age_class, patient.age_band_2) == (1, 1, 1, 1)
     assert (
         patient.hypertension_2,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from foldwright.plans import chemistry, houses, loans, market, reviews, scoring, tracking
-from foldwright.plans.houses.models import RIDGE_ALPHAS, RIDGE_FEATURES
+from foldwright.plans.houses.searches import RIDGE_ALPHAS, RIDGE_FEATURES
 from foldwright.plans.loans.features import NUMBERS
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, read_frame, read_rows
@@ -36,7 +36,9 @@ def test_ema_macd(spark, messy_dir, any_size):
 
 def test_ridge_search_and_its_saved_model(spark, table, messy_dir, tmp_path):
     used = read_frame(messy_dir, "house_records").query("sale_price > 0").dropna(subset=RIDGE_FEATURES)
-    x, y, folds = used[list(RIDGE_FEATURES)].to_numpy(float), np.log1p(used.sale_price.to_numpy()), used.house_id % 5
+    x = used[list(RIDGE_FEATURES)].to_numpy(float)
+    y = np.log1p(used.sale_price.to_numpy())
+    folds = used.house_id % 5
     scores = {}
     for alpha in RIDGE_ALPHAS:
         errors = [
@@ -53,9 +55,12 @@ def test_ridge_search_and_its_saved_model(spark, table, messy_dir, tmp_path):
 
 
 def test_ramp_validation(spark, messy_dir, any_size):
-    settings, targets = ["temperature", "residence_time", "solvent_b_pct"], ["sm", "product_2", "product_3"]
+    settings = ["temperature", "residence_time", "solvent_b_pct"]
+    targets = ["sm", "product_2", "product_3"]
     runs = read_frame(messy_dir, "reaction_runs").fillna({"solvent_b_pct": 0}).dropna(subset=settings + targets)
-    ramps, x, expected = list(zip(runs.solvent_a_name, runs.solvent_b_name, strict=True)), runs[settings].to_numpy(), []
+    ramps = list(zip(runs.solvent_a_name, runs.solvent_b_name, strict=True))
+    x = runs[settings].to_numpy()
+    expected = []
     for number, ramp in enumerate(sorted(set(ramps), key=lambda pair: [(name is not None, name) for name in pair]), 1):
         own = np.array([pair == ramp for pair in ramps])
         for target in targets:
@@ -100,10 +105,12 @@ def test_seeded_sample_takes_everything_from_a_small_table(spark, messy_dir):
 def test_minority_oversample_interpolates_between_true_neighbours(spark, messy_dir, any_size):
     numbers = list(NUMBERS)
     used = read_frame(messy_dir, "loan_applications").dropna(subset=[*numbers, "loan_paid_back"]).set_index("loan_id")
-    minority, result = used[used.loan_paid_back == 0][numbers], frame_of(loans.minority_oversample(spark, messy_dir))
+    minority = used[used.loan_paid_back == 0][numbers]
+    result = frame_of(loans.minority_oversample(spark, messy_dir))
     assert sorted(result.sample_no) == list(range(1, 4 * (len(used) - len(minority)) // 5 - len(minority) + 1))
     assert (result.loan_paid_back == 0).all() and (result.base_id != result.neighbor_id).all()
-    base, neighbor = minority.loc[result.base_id].to_numpy(), minority.loc[result.neighbor_id].to_numpy()
+    base = minority.loc[result.base_id].to_numpy()
+    neighbor = minority.loc[result.neighbor_id].to_numpy()
     assert np.allclose(result[numbers], base + result[["gap"]].to_numpy() * (neighbor - base))
     scale = used[numbers].std(ddof=0).to_numpy()
     fifth_nearest = np.sort(np.linalg.norm((base[:, None] - minority.to_numpy()) / scale, axis=2), axis=1)[:, 5]
@@ -114,9 +121,11 @@ def test_minority_oversample_interpolates_between_true_neighbours(spark, messy_d
 
 def test_approx_profile_stays_within_its_error(spark, messy_dir):
     observed = read_frame(messy_dir, "tracking_frames").query("phase == 'input'").fillna({"player_role": "<null>"})
-    cells = observed.melt(
-        ["player_role", "player_id"], ["s", "a"], "measure"
-    ).dropna().groupby(["player_role", "measure"])
+    cells = (
+        observed.melt(["player_role", "player_id"], ["s", "a"], "measure")
+        .dropna()
+        .groupby(["player_role", "measure"])
+    )
     result = frame_of(tracking.approx_profile(spark, messy_dir)).fillna({"player_role": "<null>"})
     assert len(result) == cells.ngroups
     for row in result.itertuples():

@@ -34,7 +34,8 @@ def in_arrival_order(folder, name, *order):
 
 
 def test_allocations_match_a_replay_of_the_accepted_bars(spark, messy_dir, tmp_path):
-    arrivals, inbox = in_arrival_order(messy_dir, "market_bars", "received_at", "bar_time"), tmp_path / "inbox"
+    arrivals = in_arrival_order(messy_dir, "market_bars", "received_at", "bar_time")
+    inbox = tmp_path / "inbox"
     for cuts in ([(0, 7), (7, 2000)], [(1990, None)], []):
         for start, stop in cuts:
             deliver(inbox, arrivals[start:stop])
@@ -78,7 +79,8 @@ def test_keyword_trends_count_late_reviews_and_ignore_repeats(spark, table, tmp_
         deliver(tmp_path / "inbox", table(schemas.ORDER_REVIEWS, full).toArrow())
         return reviews.live_keyword_trends(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
 
-    praise, undated = ("a", 5, "ÓTIMO mas ruim", "2024-05-29 23:59:59"), ("b", 1, None, "2024-02-30 00:00:00")
+    praise = ("a", 5, "ÓTIMO mas ruim", "2024-05-29 23:59:59")
+    undated = ("b", 1, None, "2024-02-30 00:00:00")
     assert_same_rows(arrive(praise, praise, undated), [(date(2024, 5, 23), "positive", 1, 5.0)])
     weekly = arrive(
         praise, undated, ("c", 2, "insatisfeito", "2024-05-23 00:00:00"), ("d", None, None, "2001-01-04 00:00:00")

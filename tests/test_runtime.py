@@ -27,7 +27,8 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 
 def test_only_poorly_split_scans_are_spread(spark):
-    cores, well_split = spark.sparkContext.defaultParallelism, spark.range(0, 100, numPartitions=50)
+    cores = spark.sparkContext.defaultParallelism
+    well_split = spark.range(0, 100, numPartitions=50)
     assert runtime.spread(well_split) is well_split
     assert runtime.spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
 
