@@ -9,13 +9,13 @@ from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, regression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column, columns
+from foldwright.functions.columns import column, columns, named
 from foldwright.functions.numeric import population_std
 from foldwright.functions.seeded import DEFAULT_SEED
-from foldwright.learning.stages import FEATURES, TREE_FEATURES, Predictions, chain
+from foldwright.learning.stages import FEATURES, TREE_FEATURES, Correction, Predictions, chain
 from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel, shareable
 
 REGRESSION = "regression"
@@ -53,6 +53,8 @@ class Learner:
     weight: str | None = None
     validation: str | None = None
     without_examples: float | None = None
+    baseline: str | None = None
+    bounds: tuple[float | None, float | None] = (None, None)
 
     def on(self, **settings: Any) -> Learner:
         """The same learner with other columns; ``validation`` marks the rows by which boosting stops early."""
@@ -115,6 +117,11 @@ def boosted(task: str, trees: int = 20, depth: int = 4, step: float = 0.15, **pa
     return _trees(task, *kinds, maxIter=trees, maxDepth=depth, stepSize=step, **params)
 
 
+def residual(learner: Learner, label: str, baseline: str, bounds: tuple[float, float] | None = None) -> Learner:
+    """Learn only what a baseline column misses of the label; predict the baseline plus that, within ``bounds``."""
+    return learner.on(label=label, baseline=baseline, bounds=bounds or (None, None))
+
+
 def for_label(learners: Mapping[str, Learner], label: str, **settings: Any) -> dict[str, Learner]:
     """The same learners, all aimed at one label."""
     return {name: learner.on(label=label, **settings) for name, learner in learners.items()}
@@ -139,26 +146,14 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
 
     A learner whose label is constant predicts that constant, and one without examples its ``without_examples``.
     """
-    train, stages, inputs = shareable(train), [], []
-    if prepare:
-        stages.append(prepare.fit(train))
-        encoded = stages[0].transform(train)
-        inputs = [name for name in encoded.columns if name not in train.columns]
-        used = {name for learner in learners.values() for name in _roles(learner).values()}
-        train = checkpoint(encoded.select(*columns(sorted(used))))
-    labels = sorted({learner.label for learner in learners.values()})
-    summaries = [F.struct(F.count(label), F.avg(label), population_std(label)) for label in columns(labels)]
-    summary_of = dict(zip(labels, train.agg(*summaries).collect()[0], strict=True))
-
-    constants = {
-        name: summary_of[learner.label][1] if summary_of[learner.label][0] else learner.without_examples
-        for name, learner in learners.items()
-        if not summary_of[learner.label][2]
-    }
-    learnable = [name for name in learners if name not in constants]
-    models = in_parallel(lambda name: _fit(name, learners[name], train, summary_of[learners[name].label]), learnable)
-    probabilities = [name for name, model in zip(learnable, models, strict=True) if model.hasParam("probabilityCol")]
-    return chain(*stages, *models, Predictions.of(probabilities=probabilities, constants=constants, inputs=inputs))
+    train = shareable(train)
+    if prepare is None:
+        return _fit_learners(train, learners, inputs=[])
+    encoder = prepare.fit(train)
+    encoded = encoder.transform(train)
+    inputs = [name for name in encoded.columns if name not in train.columns]
+    used = sorted({name for learner in learners.values() for name in _roles(learner).values()})
+    return chain(encoder, _fit_learners(checkpoint(encoded.select(*columns(used))), learners, inputs))
 
 
 def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
@@ -170,14 +165,45 @@ def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
     return next(makers, None)
 
 
+def _fit_learners(train: DataFrame, learners: Mapping[str, Learner], inputs: Sequence[str]) -> PipelineModel:
+    """``inputs`` are the columns that only the models need, which the result drops again."""
+    targets = {(learner.label, learner.baseline): _target(learner) for learner in learners.values()}
+    figures = train.agg(*(F.struct(F.count(y), F.avg(y), population_std(y)) for y in targets.values())).collect()[0]
+    summaries = dict(zip(targets, figures, strict=True))
+    examples = {
+        name: Examples(_example_rows(train, learner), *summaries[learner.label, learner.baseline])
+        for name, learner in learners.items()
+    }
+    constants = {
+        name: own.mean if own.size else learners[name].without_examples for name, own in examples.items() if not own.std
+    }
+    learnable = [name for name in learners if name not in constants]
+    models = in_parallel(lambda name: _fit(name, learners[name], examples[name]), learnable)
+
+    probabilities = [name for name, model in zip(learnable, models, strict=True) if model.hasParam("probabilityCol")]
+    corrections = [
+        Correction.of(output=name, residual=name, baseline=learner.baseline, bounds=learner.bounds)
+        for name, learner in learners.items()
+        if learner.baseline
+    ]
+    return chain(*models, Predictions.of(probabilities=probabilities, constants=constants, inputs=inputs), *corrections)
+
+
 def _roles(learner: Learner) -> dict[str, str]:
-    roles = ("features", "label", "weight", "validation")
+    roles = ("features", "label", "weight", "validation", "baseline")
     return {role: getattr(learner, role) for role in roles if getattr(learner, role)}
 
 
-def _fit(name: str, learner: Learner, train: DataFrame, summary: Sequence[float]) -> Transformer:
-    rows = train.select(*(column(source).alias(role) for role, source in _roles(learner).items()))
-    examples = Examples(rows.where(F.col("label").isNotNull()), *summary)
+def _target(learner: Learner) -> Column:
+    return column(learner.label) - column(learner.baseline) if learner.baseline else column(learner.label)
+
+
+def _example_rows(train: DataFrame, learner: Learner) -> DataFrame:
+    sources = {role: column(name) for role, name in _roles(learner).items()} | {"label": _target(learner)}
+    return train.select(*named(sources)).where(F.col("label").isNotNull())
+
+
+def _fit(name: str, learner: Learner, examples: Examples) -> Transformer:
     estimator = learner.build(examples)
     if learner.weight:
         estimator.setWeightCol("weight")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column, constant, named
 from foldwright.functions.features import linear_score
-from foldwright.functions.numeric import finite, is_finite
+from foldwright.functions.numeric import clip, finite, is_finite
 from foldwright.learning.encoding import SKEW_THRESHOLD
 from foldwright.operators.ordering import top_k
 from foldwright.operators.quantiles import QUARTILES, quantiles
@@ -67,6 +67,15 @@ class LinearModel(Stage):
         return dataset.withColumn(state["output"], linear_score(state["slopes"]) + state["intercept"])
 
 
+class Correction(Stage):
+    """Adds ``output``: the ``baseline`` plus a model's ``residual`` prediction, kept within ``bounds``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        state = self.state
+        corrected = column(state["baseline"]) + F.coalesce(column(state["residual"]), F.lit(0.0))
+        return dataset.withColumn(state["output"], clip(corrected, *state["bounds"]))
+
+
 class ZeroFilledVector(Stage):
     """Adds ``output``: the columns ``inputs`` as a vector, with missing and non-finite values as 0."""
 

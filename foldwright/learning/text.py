@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,11 @@ from foldwright.operators.terms import fit_vocabulary
 from foldwright.runtime import in_parallel, shareable
 
 
+def stopword_list(language: str, extra: Iterable[str] = (), keep: Iterable[str] = ()) -> list[str]:
+    """Spark's stop words of a language, such as ``portuguese``, with ``extra`` ones and without those to ``keep``."""
+    return sorted({*StopWordsRemover.loadDefaultStopWords(language), *extra} - set(keep))
+
+
 class FittedTfidf(Stage):
     """Adds a text's TF-IDF vector, from the ``settings`` of a :class:`TfidfFeatures` and each term's ``idf``."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, columns, named
+from foldwright.functions.numeric import all_present
 from foldwright.runtime import literal_table
 
 
@@ -50,8 +51,9 @@ def to_wide(
     aggregate: Callable[[Column], Column] = F.avg,
     extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Spread the listed levels over columns, in one shuffle; ``extra`` aggregates come before them."""
-    return df.groupBy(*columns(index)).agg(*named({**(extra or {}), **per_level(name, levels, value, aggregate)}))
+    """Spread the listed levels over columns, after any ``extra`` aggregates. Rows with a null index are dropped."""
+    groups = df.where(all_present(index)).groupBy(*columns(index))
+    return groups.agg(*named({**(extra or {}), **per_level(name, levels, value, aggregate)}))
 
 
 def stack(frames: Iterable[DataFrame] | Mapping[str, DataFrame], tag: str = "source") -> DataFrame:

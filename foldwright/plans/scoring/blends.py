@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import named
 from foldwright.functions.numeric import clip, row_sum, shares
-from foldwright.learning.blending import blend, error_weights, grid_blend, try_weights, weight_grid
+from foldwright.learning.blending import blend, error_weights, grid_blend, search_weights, try_weights, weight_grid
 from foldwright.learning.metrics import auc, by_model, mark_best, regression_metrics, rmse
 from foldwright.operators.profiling import corr_matrix
 from foldwright.operators.reshape import complete
@@ -21,7 +21,7 @@ STEEL_MODELS = ("boost", "extra", "forest", "linear", "net")
 ROAD_MODELS = ("boost", "forest", "linear")
 REACTION_MODELS = ("boost", "forest", "physics")
 DIAGNOSIS_MODELS = ("net", "boost")
-# Blended scores and errors that agree to this many decimals count as equal.
+# Blended scores that agree to this many decimals count as equal.
 _DECIMALS = 9
 
 
@@ -62,19 +62,10 @@ def road_risk_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 def reaction_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean absolute error of every blend of three yield models in steps of 5%, all from one pass."""
     items = reaction_items(current_outputs(spark, data_dir, "reaction"), REACTION_MODELS).drop("fold").dropna()
-    mixes = {
-        f"mix_{target}": grid_blend({model: f"{model}_{target}" for model in REACTION_MODELS})
-        for target in REACTION_TARGETS
-    }
-    errors = [F.abs(share - F.col(target)) for share, target in zip(shares(list(mixes)), REACTION_TARGETS, strict=True)]
-    weights = [f"{model}_pct" for model in REACTION_MODELS]
-    scores = (
-        try_weights(cluster(items, ["item_id"]), REACTION_MODELS)
-        .withColumns(mixes)
-        .groupBy(*weights)
-        .agg(F.count("*").alias("n_items"), F.avg(row_sum(errors) / len(errors)).alias("mae"))
-    )
-    return mark_best(scores, "mae", prefer=weights, tolerance=10**-_DECIMALS)
+    mixes = [grid_blend({model: f"{model}_{target}" for model in REACTION_MODELS}) for target in REACTION_TARGETS]
+    errors = [F.abs(share - F.col(target)) for share, target in zip(shares(mixes), REACTION_TARGETS, strict=True)]
+    search = search_weights(cluster(items, ["item_id"]), REACTION_MODELS, F.avg(row_sum(errors) / len(errors)))
+    return search.withColumnsRenamed({"n_rows": "n_items", "loss": "mae"})
 
 
 def classifier_blend_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

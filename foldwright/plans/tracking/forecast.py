@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from foldwright.functions.features import flags
 from foldwright.functions.fields import composite_id
 from foldwright.functions.numeric import all_present, is_finite, square
-from foldwright.learning.blending import corrected
 from foldwright.learning.crossval import cross_validate, has_fold
-from foldwright.learning.estimators import REGRESSION, boosted, per_target, training_layout
+from foldwright.learning.estimators import REGRESSION, boosted, residual, training_layout
 from foldwright.learning.metrics import planar_rmse
 from foldwright.learning.splits import group_fold
 from foldwright.learning.stages import TREE_FEATURES, ZeroFilledVector, chain
@@ -25,7 +24,7 @@ from foldwright.runtime import checkpoint, in_parallel, run_all
 from foldwright.sources.outputs import Outputs
 
 FOLDS = 5
-BOOSTER = boosted(REGRESSION, trees=15, featureSubsetStrategy="0.5").on(weight="row_weight", without_examples=0.0)
+BOOSTER = boosted(REGRESSION, trees=15, featureSubsetStrategy="0.5").on(weight="row_weight")
 ROLES = {"is_receiver": "Targeted Receiver", "is_coverage": "Defensive Coverage", "is_passer": "Passer"}
 SIDES = {"is_offense": "Offense", "is_defense": "Defense"}
 # The temporal features of a row depend on no more rows than this.
@@ -43,22 +42,22 @@ def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = _future_rows_with_features(spark, data_dir)
     inputs = feature_names(rows, exclude=[*ROW, *_OUTCOMES, "row_weight"])
     assemble = ZeroFilledVector.of(inputs=inputs, output=TREE_FEATURES)
-    fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS)).alias("fold")
-    table = assemble.transform(rows).select(*ROW, fold, *_OUTCOMES, "base_x", "base_y", "row_weight", TREE_FEATURES)
-    table = training_layout(table, ROW)
+    fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS))
+    shown = [*ROW, "fold", "true_x", "true_y", "base_x", "base_y"]
+    encoded = assemble.transform(rows).withColumn("fold", fold)
+    table = training_layout(encoded.select(*shown, "row_weight", TREE_FEATURES), ROW)
 
-    models = cross_validate(table, per_target(BOOSTER, ["residual_x", "residual_y"]), FOLDS)
-    positions = {
-        f"pred_{axis}": corrected(f"base_{axis}", f"pred_residual_{axis}", bounds=(0.0, size))
+    learners = {
+        f"pred_{axis}": residual(BOOSTER, f"true_{axis}", f"base_{axis}", bounds=(0.0, size))
         for axis, size in zip("xy", FIELD_SIZE, strict=True)
     }
-    predicted = models.predict(table).withColumns(positions)
-    forecast = checkpoint(predicted.select(*ROW, "fold", "true_x", "true_y", "base_x", "base_y", *positions))
+    models = cross_validate(table, learners, FOLDS)
+    forecast = checkpoint(models.predict(table).select(*shown, *learners))
 
     def save(number: int) -> None:
         outputs.model(f"model_fold_{number}", chain(assemble, models.without_fold[number]))
 
-    submission = forecast.where(~has_fold()).select(composite_id(*ROW), *positions).toDF("id", "x", "y")
+    submission = forecast.where(~has_fold()).select(composite_id(*ROW), *learners).toDF("id", "x", "y")
     run_all(
         lambda: outputs.json("fold_scores", _fold_scores(forecast)),
         lambda: outputs.csv("submission", submission),

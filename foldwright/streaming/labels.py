@@ -8,10 +8,12 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef, column, named
+from foldwright.functions.columns import ColumnRef, column, columns, named
 from foldwright.functions.dates import span_start
 from foldwright.learning.text import sentiment_columns
 
+_SECONDS_PER_DAY = 86_400
+
 
 def score_stream(stream: DataFrame, model: Transformer, probability: str = "p_positive") -> DataFrame:
     """Add a fitted text model's probability, ``sentiment`` and ``confidence`` to each row. No state is kept."""
@@ -19,11 +21,24 @@ def score_stream(stream: DataFrame, model: Transformer, probability: str = "p_po
 
 
 def label_trend_stream(
-    stream: DataFrame, event_time: ColumnRef, label: str, days: int = 7, measures: Mapping[str, Column] | None = None
+    stream: DataFrame,
+    event_time: ColumnRef,
+    label: str,
+    days: int = 7,
+    measures: Mapping[str, Column] | None = None,
+    watermark: str | None = None,
 ) -> DataFrame:
     """Count ``n_rows`` of each label per span of ``days``, named by its ``span_start``.
 
-    The state is one row per span and label, so spans never need to be closed and rows count however late they come.
+    The state is one row per span and label, so by default spans are never closed and rows count however late they
+    come. A ``watermark`` such as ``30 days`` closes them, for sinks that can only append; later rows are then lost.
     """
-    spans = stream.groupBy(span_start(event_time, days).alias("span_start"), column(label))
-    return spans.agg(F.count("*").alias("n_rows"), *named(measures or {}))
+    aggregates = [F.count("*").alias("n_rows"), *named(measures or {})]
+    if watermark is None:
+        return stream.groupBy(span_start(event_time, days).alias("span_start"), column(label)).agg(*aggregates)
+    # Watermarks need instants. Taking each day at midnight UTC keeps the spans free of the session's time zone.
+    instant = F.timestamp_seconds(F.unix_date(column(event_time).cast("date")).cast("bigint") * _SECONDS_PER_DAY)
+    timed = stream.withColumn("_instant", instant).withWatermark("_instant", watermark)
+    spans = timed.groupBy(F.window("_instant", f"{days} days"), column(label)).agg(*aggregates)
+    start = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
+    return spans.select(start.alias("span_start"), *columns(spans.columns[1:]))

@@ -61,6 +61,13 @@ def test_no_fold_is_predicted_by_a_model_that_saw_it(table):
         assert_same_rows(predicted.select("fold", "pred"), [(0, 7.5), (1, 6.0), (2, 1.5), (None, 5.0)])
 
 
+def test_a_residual_model_corrects_its_baseline_within_bounds(table):
+    rows = table("fold int, y double, base double", [(0, 3.0, 1.0), (1, 7.0, 5.0), (2, 9.0, 7.0), (None, None, 60.0)])
+    learners = {"pred": estimators.residual(estimators.ridge(), "y", "base", bounds=(4.0, 53.3))}
+    predicted = crossval.cross_validate(rows, learners, 3, TableEncoder(["base"])).predict(rows)
+    assert sorted(rows_of(predicted.select("pred"))) == [(4.0,), (7.0,), (9.0,), (53.3,)]
+
+
 def test_ridge_without_other_groups_predicts_nothing(planted):
     alone = ridge.ridge_out_of_group(planted.withColumn("g", F.lit(1)), ["a"], ["y"], ["g"], [1.0])
     assert rows_of(alone.select("n_train", "pred").distinct()) == [(0, None)]

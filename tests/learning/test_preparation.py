@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwright.learning import encoding, resampling, selection, splits
 from foldwright.learning.stages import TableEncoder
+from foldwright.learning.text import stopword_list
 from tests.support import assert_same_rows, frame_of, rows_of
 
 
@@ -73,6 +74,11 @@ def test_table_encoder_leaves_no_gaps(table):
     )
 
 
+def test_stop_words_can_be_extended_and_spared(spark):
+    words = stopword_list("portuguese", extra=["produto"], keep=["não"])
+    assert {"que", "produto"} < set(words) and "não" not in words
+
+
 def test_selection_by_variance_and_expansion(table):
     rows = table("v array<double>", [([0.0, -4.0, 1.0],), ([0.1, 9.0],)])
     assert rows_of(selection.select_by_variance(rows, "v", 3, k=2)) == [([-4, 1],), ([9, None],)]

@@ -18,6 +18,7 @@ from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
 from foldwright.streaming.allocation import allocation_stream
 from foldwright.streaming.files import append_to_table, catch_up, read_arrivals
+from foldwright.streaming.labels import label_trend_stream
 from tests.support import assert_same_rows, frame_of, read_frame
 
 
@@ -89,6 +90,17 @@ def test_keyword_trends_count_late_reviews_and_ignore_repeats(spark, table, tmp_
     assert spark.read.parquet(str(tmp_path / "out/undated_reviews")).count() == 1
 
 
+def test_a_watermark_closes_old_spans(spark, table, tmp_path):
+    schema = "written timestamp_ntz, label string"
+    rows = [(datetime(2024, 5, 23), "a"), (datetime(2024, 5, 29, 23, 59), "a"), (datetime(2024, 8, 1), "a")]
+    deliver(tmp_path / "inbox", table(schema, rows).toArrow())
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), schema)
+    trends = label_trend_stream(arrivals, "written", "label", watermark="30 days")
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    catch_up(append_to_table(trends, outputs, "closed"))
+    assert_same_rows(outputs.read("closed", trends.schema), [(date(2024, 5, 23), "a", 2)])
+
+
 @pytest.mark.training
 def test_streamed_scores_equal_scoring_the_table_at_once(spark, messy_dir, tmp_path):
     table = distinct_reviews(spark, messy_dir, "review_score", "review_creation_date")
