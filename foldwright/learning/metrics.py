@@ -142,9 +142,9 @@ def weighted_mae(df: DataFrame, by: Sequence[str], target: str) -> DataFrame:
     """
     truth = F.when(is_finite("pred"), finite("truth"))
     per_target = df.groupBy(*columns([*by, target])).agg(
-        F.count(truth).alias("n_labels"), mae(truth, "pred").alias("mae"), (F.max(truth) - F.min(truth)).alias(
-            "truth_range"
-        )
+        F.count(truth).alias("n_labels"),
+        mae(truth, "pred").alias("mae"),
+        (F.max(truth) - F.min(truth)).alias("truth_range"),
     )
     model, zero = Window.partitionBy(*columns(by)), F.lit(0.0)
     raw = F.coalesce(F.try_divide(F.lit(1.0), F.col("truth_range") * F.sqrt("n_labels")), zero)

@@ -44,10 +44,12 @@ class Dimension:
         how: str = "left",
         suffix: str = "",
         match_nulls: bool = False,
+        rows_per_task: int | None = None,
     ) -> DataFrame:
         """Join the dimension's other columns, renamed with ``suffix``, to the rows of ``facts``.
 
         ``on`` names the keys in ``facts`` if they differ. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+        Lower ``rows_per_task`` where every fact of a heavy key also has many matches.
         """
         on = list(on or self.keys)
         keys = [f"_key_{index}" for index in range(len(on))]
@@ -57,14 +59,12 @@ class Dimension:
         if self.is_small:
             return facts.join(F.broadcast(table), same_key, how).drop(*keys)
 
-        hot_keys = [f"_hot_{index}" for index in range(len(on))]
-        hot = F.broadcast(checkpoint(_heaviest_keys(facts, on).toDF(*hot_keys, "_salts")))
-        salts = F.coalesce(F.col("_salts"), F.lit(1))
-        salted = facts.join(hot, _equal(on, hot_keys, True), "left")
-        salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*_hashable(facts)), salts)).drop(*hot_keys, "_salts")
-        copied = table.join(hot, _equal(keys, hot_keys, True), "left")
-        copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1))).drop(*hot_keys, "_salts")
-        return salted.join(copied, same_key & (F.col("_salt") == F.col("_copy")), how).drop(*keys, "_salt", "_copy")
+        hot = checkpoint(_heaviest_keys(facts, on, min(rows_per_task or ROWS_PER_SALT, ROWS_PER_SALT)))
+        salts = F.col("_salts")
+        salted = _with_salt_counts(facts, on, hot).withColumn("_salt", F.pmod(F.xxhash64(*_hashable(facts)), salts))
+        copied = _with_salt_counts(table, keys, hot).withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.drop("_salts").join(copied.drop("_salts"), same_key & (F.col("_salt") == F.col("_copy")), how)
+        return joined.drop(*keys, "_salt", "_copy")
 
 
 def lookup(
@@ -176,13 +176,19 @@ def _equal(left: Sequence[str], right: Sequence[str], match_nulls: bool) -> Colu
     return all_of(a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs)
 
 
-def _heaviest_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _heaviest_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys with too many rows for one task, and how many ways to split each."""
-    sizes = facts.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    sizes = facts.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task)
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MAX_SALTS))
     return sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*columns(keys), salts)
 
 
+def _with_salt_counts(df: DataFrame, keys: Sequence[str], heaviest: DataFrame) -> DataFrame:
+    hot_keys = [f"_hot_{index}" for index in range(len(keys))]
+    marked = df.join(F.broadcast(heaviest.toDF(*hot_keys, "_salts")), _equal(keys, hot_keys, match_nulls=True), "left")
+    return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop(*hot_keys)
+
+
 def _hashable(df: DataFrame) -> list[Column]:
     return [column(field.name) for field in df.schema if "map<" not in field.dataType.simpleString()]
 

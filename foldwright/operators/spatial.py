@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column, columns, constant
+from foldwright.functions.columns import columns, constant, named
 from foldwright.functions.motion import Planar
 from foldwright.functions.numeric import clip, is_finite
-from foldwright.operators.joins import lookup
+from foldwright.operators.joins import Dimension, lookup
 from foldwright.operators.ordering import largest_group, top_k
-from foldwright.runtime import checkpoint, cluster
+from foldwright.runtime import checkpoint, cluster, spread
 
 # Scenes with more points than this are searched on finer grids.
 CROWDED_SCENE = 128
 # A cell and the half of its neighbours that lie ahead of it, so that each pair of cells meets once.
 _FORWARD_CELLS = [[0, 0], [0, 1], [1, -1], [1, 0], [1, 1]]
+_GRID = ("_level", "_cx", "_cy")
+_CELL_ROWS_PER_TASK = 2000
 _FINEST_LEVEL = 24
 _LAST_CELL = float(2**60)
 
@@ -30,15 +32,16 @@ def close_pairs(points: DataFrame, scene: Sequence[str], point_id: str, within:
     their ``distance``.
     """
     details = F.struct(*columns(name for name in points.columns if name not in scene))
-    cells = _located(points).select(
-        *columns(scene), _cell(F.col("x"), within).alias("_cx"), _cell(F.col("y"), within).alias("_cy"), details.alias(
-            "a"
-        )
-    )
+    cell = {"_cx": _cell(F.col("x"), within), "_cy": _cell(F.col("y"), within)}
+    residents = Dimension(_located(points).select(*columns(scene), *named(cell), details.alias("b")), [*scene, *cell])
     step, a, b = F.col("_step"), F.col("a"), F.col("b")
-    probes = cells.withColumn("_step", F.explode(constant(_FORWARD_CELLS, "array<array<int>>")))
-    probes = probes.withColumns({"_cx": F.col("_cx") + step[0], "_cy": F.col("_cy") + step[1]})
-    pairs = probes.join(cells.withColumnRenamed("a", "b").hint("merge"), [*scene, "_cx", "_cy"])
+    probes = (
+        spread(residents.table)
+        .withColumnRenamed("b", "a")
+        .withColumn("_step", F.explode(constant(_FORWARD_CELLS, "array<array<int>>")))
+        .withColumns({"_cx": F.col("_cx") + step[0], "_cy": F.col("_cy") + step[1]})
+    )
+    pairs = residents.attach(probes, how="inner", rows_per_task=_CELL_ROWS_PER_TASK)
     in_order = a[point_id] < b[point_id]
     distance = Planar(a["x"] - b["x"], a["y"] - b["y"]).length()
     return pairs.where((in_order | (step[0] != 0) | (step[1] != 0)) & (distance < within)).select(
@@ -66,18 +69,21 @@ def neighbors(
     """
     seekers, points = _located(seekers), _located(points)
     spot = [*scene, "x", "y"]
-    limits = {"k": k, "radius": radius, "min_distance": min_distance}
+    cell = [*scene, *_GRID]
     if largest_group(points, scene) <= CROWDED_SCENE:
-        seekers = seekers.withColumn("_level", F.lit(0))
-        points = points.withColumn("_level", F.lit(0))
-        return _grid_search(seekers, points, scene, [*scene, point_id], point_id, **limits)
+        probes = _probes(seekers.withColumn("_level", F.lit(0)), radius)
+        residents = _residents(points.withColumn("_level", F.lit(0)), cell, radius)
+        pairs = cluster(probes, cell).join(residents.hint("merge"), cell)
+        return _nearest(pairs, [*scene, point_id], point_id, k, radius, min_distance)
 
     # Of many points on one spot only the first k can be chosen, and all seekers on one spot get the same answer.
     points = checkpoint(top_k(points, [point_id], k, by=spot))
-    spots = checkpoint(_search_levels(seekers.select(*columns(spot)).distinct(), points, scene, **limits))
-    levels = spots.select(*columns(scene), "_level").distinct()
-    found = _grid_search(spots, lookup(points, levels, scene, how="inner"), scene, spot, point_id, **limits)
-    return lookup(seekers, found, spot, how="inner")
+    spots = seekers.select(*columns(spot)).distinct()
+    spots = checkpoint(_search_levels(spots, points, scene, k, radius, min_distance))
+    on_each_level = lookup(points, spots.select(*columns(scene), "_level").distinct(), scene, how="inner")
+    probes = Dimension(_probes(spots, radius), cell)
+    pairs = probes.attach(_residents(on_each_level, cell, radius), how="inner", rows_per_task=_CELL_ROWS_PER_TASK)
+    return lookup(seekers, _nearest(pairs, spot, point_id, k, radius, min_distance), spot, how="inner")
 
 
 def _located(points: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def _search_levels(
     """
     finest = min(_FINEST_LEVEL, int(math.log2(radius / (2 * min_distance)))) if min_distance else _FINEST_LEVEL
     every_level = F.explode(constant(list(range(1, finest + 1)), "array<int>"))
-    cell = [*scene, "_level", "_cx", "_cy"]
+    cell = [*scene, *_GRID]
     crowded = points.groupBy(*columns(scene)).count().where(F.col("count") > CROWDED_SCENE).drop("count")
     marks = _in_cells(lookup(points, crowded, scene, how="semi").withColumn("_level", F.lit(finest)), radius)
     marks = marks.groupBy(*columns(cell)).agg(F.min("x").alias("x"), F.min("y").alias("y"))
@@ -118,28 +124,26 @@ def _search_levels(
     return matched.groupBy(*columns(spots.columns)).agg(level.alias("_level"))
 
 
-def _grid_search(
-    seekers: DataFrame,
-    points: DataFrame,
-    scene: Sequence[str],
-    seeker_key: Sequence[str],
-    point_id: str,
-    k: int,
-    radius: float,
-    min_distance: float,
-) -> DataFrame:
-    """Join each seeker to the cells within one cell diagonal (or the radius) on its level, and keep the nearest."""
+def _probes(seekers: DataFrame, radius: float) -> DataFrame:
+    """Each seeker once for every cell of its level that lies within one cell diagonal, or within the radius."""
     size = _cell_size(radius)
     reach = F.least(F.lit(radius), math.sqrt(2) * size) * (1 + 1e-9)
-    probes = seekers
     for axis, name in (("x", "_cx"), ("y", "_cy")):
         covered = F.sequence(_cell(F.col(axis) - reach, size), _cell(F.col(axis) + reach, size))
-        probes = probes.withColumn(name, F.explode(covered))
-    cell = [*scene, "_level", "_cx", "_cy"]
-    details = F.struct(*columns(name for name in points.columns if name not in cell)).alias("neighbor")
-    residents = _in_cells(points, radius).select(*columns(cell), details)
+        seekers = seekers.withColumn(name, F.explode(covered))
+    return seekers
+
+
+def _residents(points: DataFrame, cell: Sequence[str], radius: float) -> DataFrame:
+    details = F.struct(*columns(name for name in points.columns if name not in cell))
+    return _in_cells(points, radius).select(*columns(cell), details.alias("neighbor"))
+
+
+def _nearest(
+    pairs: DataFrame, seeker_key: Sequence[str], point_id: str, k: int, radius: float, min_distance: float
+) -> DataFrame:
     other = F.col("neighbor")
-    pairs = cluster(probes, cell).join(residents.hint("merge"), cell).drop("_level", "_cx", "_cy")
-    pairs = pairs.withColumn("distance", Planar(other["x"] - column("x"), other["y"] - column("y")).length())
-    eligible = pairs.where((F.col("distance") > min_distance) & (F.col("distance") <= radius))
+    distance = Planar(other["x"] - F.col("x"), other["y"] - F.col("y")).length()
+    measured = pairs.drop(*_GRID).withColumn("distance", distance)
+    eligible = measured.where((F.col("distance") > min_distance) & (F.col("distance") <= radius))
     return top_k(eligible, ["distance", other[point_id]], k, by=seeker_key, rank="neighbor_rank")

@@ -37,9 +37,9 @@ def customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = load(spark, data_dir, "customer")
     nations = load(spark, data_dir, "nation")
     return customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey")).select(
-        F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias(
-            "segment"
-        )
+        F.col("c_custkey").alias("o_custkey"),
+        F.col("n_name").alias("nation_name"),
+        F.col("c_mktsegment").alias("segment"),
     )
 
 

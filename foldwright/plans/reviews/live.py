@@ -30,11 +30,6 @@ KEYWORDS = {
 }
 
 
-def arriving_reviews(spark: SparkSession, inbox_dir: str, batch_bytes: int) -> DataFrame:
-    """The stream of distinct review rows."""
-    return without_repeats(read_arrivals(spark, inbox_dir, schemas.ORDER_REVIEWS, batch_bytes), REVIEW)
-
-
 def live_keyword_trends(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -43,14 +38,16 @@ def live_keyword_trends(
     Reviews whose date is unreadable are set aside in ``undated_reviews``.
     """
     outputs = Outputs(spark, out_dir)
-    reviews = arriving_reviews(spark, inbox_dir, batch_bytes)
+    reviews = read_arrivals(spark, inbox_dir, schemas.ORDER_REVIEWS, batch_bytes)
     written_at = strict_timestamp("review_creation_date")
-    dated = reviews.where(written_at.isNotNull()).withColumn("keyword_label", keyword_label(MESSAGE, KEYWORDS, "none"))
+    undated = without_repeats(reviews.where(written_at.isNull()), REVIEW)
+    dated = without_repeats(reviews.where(written_at.isNotNull()), REVIEW)
+    dated = dated.withColumn("keyword_label", keyword_label(MESSAGE, KEYWORDS, default="none"))
     weekly = label_trend_stream(dated, written_at, "keyword_label", measures={"mean_score": F.avg("review_score")})
     weekly = weekly.withColumnsRenamed({"span_start": "week_start", "n_rows": "n_reviews"})
     catch_up(
         keep_table_current(weekly, outputs, "weekly_counts"),
-        append_to_table(reviews.where(written_at.isNull()), outputs, "undated_reviews"),
+        append_to_table(undated, outputs, "undated_reviews"),
     )
     return outputs.read("weekly_counts", weekly.schema)
 
@@ -60,7 +57,8 @@ def live_scores(
 ) -> DataFrame:
     """Score each arriving review once with a saved sentiment model, and keep running figures per month."""
     outputs = Outputs(spark, out_dir)
-    scored = score_stream(arriving_reviews(spark, inbox_dir, batch_bytes), PipelineModel.load(model_dir))
+    reviews = without_repeats(read_arrivals(spark, inbox_dir, schemas.ORDER_REVIEWS, batch_bytes), REVIEW)
+    scored = score_stream(reviews, PipelineModel.load(model_dir))
     scored = scored.select(
         *REVIEW, review_month(), rating_label().alias("label"), "p_positive", "sentiment", "confidence"
     )

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from foldwright.functions.fields import file_name
 from foldwright.operators.projection import conform
 from foldwright.operators.reshape import stack
-from foldwright.runtime import in_parallel, literal_table
+from foldwright.runtime import checkpoint, in_parallel, literal_table
 from foldwright.sources.files import exists, list_files, literal_path, qualified, relative_to, scanned_path
 from foldwright.sources.tables import read_csv
 
@@ -65,18 +65,19 @@ def load_dataset(spark: SparkSession, root: str, rules: Mapping[str, TableRule])
     return Dataset(tables, literal_table(spark, skipped, f"{SOURCE_FILE} string, reason string"))
 
 
-def read_shards(spark: SparkSession, pattern: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_shards(spark: SparkSession, pattern: str, schema: str, **options: object) -> DataFrame:
     """Read all files that match a glob pattern in one scan, with each row's file name as ``shard``."""
     if not exists(spark, pattern):
         return literal_table(spark, [], f"{schema}, shard string")
-    return read_csv(spark, pattern, schema, multiline).withColumn("shard", file_name(_delivered_file(scanned_path())))
+    return read_csv(spark, pattern, schema, **options).withColumn("shard", file_name(_delivered_file(scanned_path())))
 
 
 def read_train_and_test(spark: SparkSession, folder: str, schema: str, label: str) -> DataFrame:
-    """Stack ``train.csv`` and ``test.csv``, which has no ``label`` column, into one table."""
+    """Parse ``train.csv`` and ``test.csv``, which has no ``label`` column, once into one stored table."""
     labelled = StructType.fromDDL(schema)
     unlabelled = StructType([field for field in labelled if field.name != label])
-    return stack([read_csv(spark, f"{folder}/train.csv", labelled), read_csv(spark, f"{folder}/test.csv", unlabelled)])
+    files = [read_csv(spark, f"{folder}/train.csv", labelled), read_csv(spark, f"{folder}/test.csv", unlabelled)]
+    return checkpoint(stack(files))
 
 
 def _delivered_file(path: Column) -> Column:
@@ -97,5 +98,6 @@ def _read_layouts(
     scans = []
     for header, paths in layouts.items():
         in_file = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-        scans.append(conform(read_csv(spark, paths, in_file).withColumn(SOURCE_FILE, origin), wanted, default=None))
+        scan = read_csv(spark, paths, in_file, enforceSchema=True).withColumn(SOURCE_FILE, origin)
+        scans.append(conform(scan, wanted, default=None))
     return stack(scans) if scans else literal_table(spark, [], wanted)

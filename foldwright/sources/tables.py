@@ -20,6 +20,15 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+CSV_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # Spark reads a quoted empty cell as null too, unless the null marker is some text that never occurs.
+    "nullValue": uuid.uuid4().hex,
+}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,17 +42,14 @@ def distinct_rows(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: str | StructType | None = None, multiline: bool = True
+    spark: SparkSession, paths: str | list[str], schema: str | StructType | None = None, **options: object
 ) -> DataFrame:
-    """Read headered CSV without loss. A cell that does not fit its type fails the job rather than turning null.
+    """Read headered CSV without loss. A header or a cell that does not fit the schema fails the job.
 
-    Without ``schema`` the types are inferred, at the cost of a second scan. Turn ``multiline`` off if no cell
-    holds a line break, so that large files can be split between tasks.
+    Without ``schema`` the types are inferred, at the cost of a second scan. ``options`` go to Spark's reader: pass
+    ``multiLine=False`` if no cell holds a line break, so that large files can be split between tasks.
     """
-    # Spark reads a quoted empty cell as null too, unless the null marker is some text that never occurs.
-    reader = spark.read.options(
-        header=True, escape='"', multiLine=multiline, mode="FAILFAST", nullValue=uuid.uuid4().hex
-    )
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
     return reader.csv(paths, schema=schema, inferSchema=schema is None)
 
 

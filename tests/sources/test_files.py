@@ -33,6 +33,13 @@ def test_types_are_inferred_and_misfits_fail(spark, tmp_path):
         read_csv(spark, str(tmp_path), "`Issue-id` int, `B%` double").collect()
 
 
+def test_columns_in_another_order_are_refused_rather_than_mixed_up(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": "b,a\n1,2\n"})
+    assert read_csv(spark, str(tmp_path), "b int, a int").select("a").collect() == [(2,)]
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
 def test_sorted_output_and_no_silent_overwrite(spark, tmp_path):
     write_table(spark.range(99, -1, -1, 3), str(tmp_path / "t"), "csv", order_by=["id"])
     lines = [line for part in sorted((tmp_path / "t").glob("part-*")) for line in part.read_text().split()[1:]]
