@@ -12,6 +12,7 @@ from foldwright.sources.outputs import Outputs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the named job, write its result beside its other outputs and show the first rows."""
     jobs = catalogue()
     parser = argparse.ArgumentParser(prog="foldwright", description="Run one job and write its results.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")

@@ -84,7 +84,7 @@ def sketch_profile(
     """A one-pass profile per group and ``feature``, with approximate quartiles and distinct entities."""
     cells = _finite_cells(df, [*by, entity], names)
     sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
-    profile = cells.groupBy(*columns(by), "feature").agg(
+    return cells.groupBy(*columns(by), "feature").agg(
         F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -92,7 +92,6 @@ def sketch_profile(
         *named({name: sketch[index] for index, name in enumerate(QUARTILES)}),
         F.hll_sketch_estimate(F.hll_sketch_agg(column(entity), 14)).alias("n_entities"),
     )
-    return profile
 
 
 def shape_stats(df: DataFrame, names: Sequence[str], corrected: bool = True) -> DataFrame:

@@ -73,7 +73,7 @@ def train_bpe(corpus: DataFrame, text: ColumnRef, vocab_size: int = 5000) -> Sub
         if (words.agg(F.sum(F.length("spelling"))).collect()[0][0] or 0) <= IN_MEMORY_CHARACTERS:
             model.extend(_merge_in_memory(words.collect()))
             break
-        batch = _certain_merges(_leading_pairs(words), model.vocabulary)
+        batch = certain_merges(_leading_pairs(words), model.vocabulary)
         model.extend(iter(batch))
         rewrites = constant([merge.rewrite for merge in batch], "array<array<string>>")
         fused = F.aggregate(rewrites, F.col("spelling"), lambda spelling, rule: F.replace(spelling, rule[0], rule[1]))
@@ -90,7 +90,7 @@ def _leading_pairs(words: DataFrame) -> list[Merge]:
     return [Merge(*row) for row in sides.orderBy(F.desc("count"), "left", "right").limit(_PAIRS_PER_PASS).collect()]
 
 
-def _certain_merges(ranking: Sequence[Merge], vocabulary: dict[str, int]) -> list[Merge]:
+def certain_merges(ranking: Sequence[Merge], vocabulary: dict[str, int]) -> list[Merge]:
     """The leading pairs that would also be chosen if all pairs were counted again after each merge.
 
     A merge lowers only the counts of pairs that chain with it, and the pairs it creates are at most as frequent as

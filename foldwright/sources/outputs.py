@@ -26,6 +26,7 @@ class Outputs:
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "outputs")
 
     def path(self, name: str) -> str:
+        """Where the named result lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
@@ -46,9 +47,11 @@ class Outputs:
         return merged
 
     def csv(self, name: str, df: DataFrame, order_by: Sequence[ColumnRef] = ()) -> None:
+        """Write a folder of headered CSV files."""
         write_table(df, self.path(name), "csv", order_by, mode="overwrite")
 
     def json(self, name: str, df: DataFrame) -> None:
+        """Write a folder of JSON-lines files."""
         write_table(df, self.path(name), "json", mode="overwrite")
 
     def model(self, name: str, model: PipelineModel) -> str:

@@ -1,6 +1,8 @@
 """Corpus-wide text operators on made-up texts."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,26 @@ def test_byte_pair_merges_equal_the_one_at_a_time_algorithm(table, any_size, alp
     assert model.merges == brute_force.byte_pair_merges(texts, vocab_size) and len(model.vocabulary) == vocab_size
 
 
+def test_batches_of_merges_are_right_even_when_counts_tie():
+    batched = 0
+    for seed in range(1500):
+        generator = random.Random(seed)
+        alphabet = "abcdefghijklmnop"[: generator.randint(2, 16)]
+        lexicon = ["".join(generator.choices(alphabet, k=generator.randint(2, 6))) for _ in range(8)]
+        corpus_words = generator.choices(lexicon, range(1, 9), k=25)
+        spellings, merges = ["".join(f" {letter} " for letter in word) for word in corpus_words], []
+        while pairs := Counter(pair for spelling in spellings for pair in pairwise(spelling.split())):
+            leaders = sorted(pairs, key=lambda pair: (-pairs[pair], pair))[: generator.choice([3, 100])]
+            known = {merge.left + merge.right: index for index, merge in enumerate(merges)}
+            batch = subwords.certain_merges([subwords.Merge(*pair, pairs[pair]) for pair in leaders], known)
+            for merge in batch:
+                spellings = [spelling.replace(*merge.rewrite) for spelling in spellings]
+            merges += batch
+            batched += len(batch) - 1
+        assert merges == brute_force.byte_pair_merges([" ".join(corpus_words)], 1000)
+    assert batched > 500
+
+
 def test_byte_pair_merging_stops_when_no_pair_is_left(table, any_size):
     assert subwords.train_bpe(table("text string", [("aaa b",)]), "text").merges == [("a", "a", 2), ("aa", "a", 1)]
     assert subwords.train_bpe(table("text string", []), "text").merges == []
