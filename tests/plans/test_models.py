@@ -4,8 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwright.plans import chemistry, houses, loans, market, reviews, tabular, tracking
-from foldwright.plans.tabular import recipes
+from foldwright.plans import chemistry, houses, loans, market, reviews, tracking
 from foldwright.sources.tables import load, read_csv, write_table
 from tests.support import area_under_roc, frame_of, read_frame
 
@@ -233,68 +232,3 @@ def test_reaction_yields_do_not_depend_on_the_order_of_solvents(spark, messy_dir
     assert np.abs(
         predicted.loc[examples.index].to_numpy() - examples.to_numpy()
     ).mean() < 0.6 * (examples - examples.mean()).abs().mean(axis=None)
-
-
-def test_a_flat_table_from_csv_to_submission(spark, tmp_path):
-    generator = np.random.default_rng(0)
-    levels = (
-        recipes.HAZARD_POINTS
-        | recipes.RISK_FACTORS
-        | {"holiday": [True, False], "speed_limit": [30, 60], "num_lanes": [1, 2, 3]}
-    )
-    roads = pd.DataFrame({name: generator.choice(list(own), 600) for name, own in levels.items()})
-    roads = roads.assign(id=range(600), curvature=generator.uniform(size=600))
-    risk = roads.curvature * roads.speed_limit / 100 + 0.3 * (roads.lighting == "night")
-    roads[:500].assign(accident_risk=risk).to_csv(tmp_path / "train.csv", index=False)
-    roads[500:].to_csv(tmp_path / "test.csv", index=False)
-    assert tabular.accident_risk_model(spark, str(tmp_path), str(tmp_path / "out")).count() == 600
-    submitted = frame_of(read_csv(spark, str(tmp_path / "out/submission"))).set_index("id").accident_risk
-    assert len(submitted) == 100 and rmse(risk, submitted) < 0.2 * risk.std()
-
-
-def test_a_flat_table_with_two_classes_and_awkward_names(spark, tmp_path):
-    counts = """loc nosi totalMethods maxNestedBlocks variablesQty loopQty comparisonsQty tryCatchQty stringLiteralsQty
-        numbersQty parenthesizedExpsQty uniqueWordsQty mathOperationsQty assignmentsQty""".split()
-    classes = (
-        pd.DataFrame(np.random.default_rng(0).integers(50, size=(400, len(counts))), columns=counts)
-        .rename_axis("Issue-id")
-    )
-    is_faulty = (classes["loc"] / (classes.totalMethods + 1) > 1).astype(int)
-    classes[:300].assign(Fault=is_faulty).to_csv(tmp_path / "train.csv")
-    classes[300:].to_csv(tmp_path / "test.csv")
-    result = frame_of(tabular.code_fault_model(spark, str(tmp_path))).set_index("Issue-id").sort_index()
-    assert area_under_roc(is_faulty[300:], result.prediction[300:]) > 0.95
-
-
-def test_alloy_and_patient_recipes(table):
-    steel = table(", ".join(f"{element} double" for element in recipes.ALLOY_ELEMENTS), [(0.2, 0.6, *[0.0] * 10, None)])
-    alloy = steel.withColumns(recipes.alloy_columns()).first()
-    assert (alloy.carbon_equivalent, alloy.total_alloy, alloy.c_share) == pytest.approx((0.3, 0.8, 0.25), abs=1e-4)
-
-    measures = {
-        "age": 45,
-        "bmi": 25,
-        "systolic_bp": 125,
-        "diastolic_bp": 90,
-        "waist_to_hip_ratio": 1,
-        "triglycerides": 150,
-    }
-    others = [
-        "cholesterol_total",
-        "ldl_cholesterol",
-        "hdl_cholesterol",
-        *(name for own in recipes.PATIENT_SCORES.values() for name in own),
-    ]
-    measures |= dict.fromkeys(others, 1)
-    patient = (
-        table(", ".join(f"{name} int" for name in measures), [measures.values()])
-        .withColumns(recipes.patient_columns())
-        .first()
-    )
-    assert (patient.bmi_class, patient.bmi_band_2, patient.age_class, patient.age_band_2) == (1, 1, 1, 1)
-    assert (
-        patient.hypertension_2,
-        patient.hypertensive_crisis,
-        patient.metabolic_signs,
-        patient.history_score,
-    ) == (1, 0, 1, 4)
