@@ -53,7 +53,10 @@ def one_hot_long(
 
 
 def one_hot(df: DataFrame, codes: DataFrame, drop_first: bool = True) -> DataFrame:
-    """Dense indicators: one 0/1 column ``<column>=<level>`` per fitted level."""
+    """Dense indicators: one 0/1 column ``<column>=<level>`` per fitted level.
+
+    Spark's column names ignore case, so a name that differs from an earlier one in case alone ends in ``#<code>``.
+    """
     levels = (
         codes.where(F.col("code") >= int(drop_first))
         .orderBy("feature", "code")
@@ -62,9 +65,13 @@ def one_hot(df: DataFrame, codes: DataFrame, drop_first: bool = True) -> DataFra
     )
     if len(levels) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} levels; use one_hot_long")
-    return df.withColumns(
-        {f"{row.feature}={row.level}": flag(column(row.feature).cast("string") == row.level) for row in levels}
-    )
+    indicators, taken = {}, set()
+    for row in levels:
+        name = f"{row.feature}={row.level}"
+        name += f"#{row.code}" if name.lower() in taken else ""
+        taken.add(name.lower())
+        indicators[name] = flag(column(row.feature).cast("string") == row.level)
+    return df.withColumns(indicators)
 
 
 def indicator_name() -> Column:

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from foldwright.functions.columns import column, columns, named
 from foldwright.functions.numeric import population_std
 from foldwright.functions.seeded import DEFAULT_SEED
-from foldwright.learning.stages import FEATURES, TREE_FEATURES, Correction, Predictions, chain
+from foldwright.learning.stages import FEATURES, TREE_FEATURES, Correction, FittedEncoder, Predictions, chain
 from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel, shareable
 
 REGRESSION = "regression"
 CLASSIFICATION = "classification"
 
 _TREE_BINS = 32
-_MIN_TASK_ROWS = 10_000
+# A table of n rows is trained on in sqrt(n / _BASE_TASK_ROWS) tasks, or in as many as keep each at _MAX_TASK_ROWS.
+_BASE_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000
-# Every running fit caches its own copy of the training rows.
-_running_fits = threading.BoundedSemaphore(CONCURRENT_JOBS)
+# Every running fit caches its own copy of the training rows, so only two large ones run at a time.
+_LARGE_FIT_ROWS = 5_000_000
+_small_fits, _large_fits = threading.BoundedSemaphore(CONCURRENT_JOBS), threading.BoundedSemaphore(2)
 
 
 class Preparation(Protocol):
@@ -83,7 +85,7 @@ def naive_bayes(smoothing: float = 1.0) -> Learner:
 
 
 def linear_svm(c: float = 1.0, iterations: int = 30) -> Learner:
-    """A linear support vector machine. It has no probabilities, so it predicts 0 or 1."""
+    """A linear support vector machine. Its score is no probability, but is above 0.5 where it predicts 1."""
     settings = {"maxIter": iterations, "tol": 1e-4, "standardization": False}
     return _classifier(lambda examples: classification.LinearSVC(regParam=1 / (c * examples.size), **settings))
 
@@ -133,11 +135,13 @@ def per_target(learner: Learner, targets: Sequence[str], prefix: str = "pred_")
 
 
 def training_layout(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Store rows for the many passes of training, in evenly sized tasks and in an order fixed by their ids."""
-    df = checkpoint(df)
+    """Store rows for the many passes of training, in evenly sized tasks and in an order fixed by their ids.
+
+    MLlib draws its samples task by task, so the layout follows from the rows alone, not from the cluster. The rows are
+    counted first; store ``df`` beforehand if that alone is costly.
+    """
     rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS), 1)
+    tasks = max(math.ceil(math.sqrt(rows / _BASE_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS), 1)
     return checkpoint(df.repartition(tasks, *columns(ids)).sortWithinPartitions(*columns(ids)))
 
 
@@ -153,12 +157,15 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
     encoded = encoder.transform(train)
     inputs = [name for name in encoded.columns if name not in train.columns]
     used = sorted({name for learner in learners.values() for name in _roles(learner).values()})
-    return chain(encoder, _fit_learners(checkpoint(encoded.select(*columns(used))), learners, inputs))
+    examples = encoded.select(*columns(used))
+    # Encoding a table's row is cheaper than reading a stored copy of it. Other preparations, such as text, are not.
+    examples = examples if isinstance(encoder, FittedEncoder) else checkpoint(examples)
+    return chain(encoder, _fit_learners(examples, learners, inputs))
 
 
 def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
     """The MLlib model behind one prediction column of :func:`fit_models`; none if that is a constant."""
-    outputs = ("predictionCol", "probabilityCol")
+    outputs = ("predictionCol", "probabilityCol", "rawPredictionCol")
     makers = (
         stage for stage in models.stages for key in outputs if stage.hasParam(key) and stage.getOrDefault(key) == name
     )
@@ -181,12 +188,15 @@ def _fit_learners(train: DataFrame, learners: Mapping[str, Learner], inputs: Seq
     models = in_parallel(lambda name: _fit(name, learners[name], examples[name]), learnable)
 
     probabilities = [name for name, model in zip(learnable, models, strict=True) if model.hasParam("probabilityCol")]
+    classifiers = [name for name, model in zip(learnable, models, strict=True) if model.hasParam("rawPredictionCol")]
+    margins = [name for name in classifiers if name not in probabilities]
     corrections = [
         Correction.of(output=name, residual=name, baseline=learner.baseline, bounds=learner.bounds)
         for name, learner in learners.items()
         if learner.baseline
     ]
-    return chain(*models, Predictions.of(probabilities=probabilities, constants=constants, inputs=inputs), *corrections)
+    ending = Predictions.of(probabilities=probabilities, margins=margins, constants=constants, inputs=inputs)
+    return chain(*models, ending, *corrections)
 
 
 def _roles(learner: Learner) -> dict[str, str]:
@@ -209,12 +219,12 @@ def _fit(name: str, learner: Learner, examples: Examples) -> Transformer:
         estimator.setWeightCol("weight")
     if learner.validation and examples.rows.select("validation").distinct().count() == 2:
         estimator.setValidationIndicatorCol("validation")
-    with _running_fits:
+    with _large_fits if examples.size > _LARGE_FIT_ROWS else _small_fits:
         model = estimator.fit(examples.rows).setFeaturesCol(learner.features)
-    if model.hasParam("rawPredictionCol"):
-        model.setRawPredictionCol("")
     if model.hasParam("probabilityCol"):
-        return model.setProbabilityCol(name).setPredictionCol("")
+        return model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
+    if model.hasParam("rawPredictionCol"):
+        return model.setRawPredictionCol(name).setPredictionCol("")
     return model.setPredictionCol(name)
 
 
@@ -232,10 +242,5 @@ def _classifier(build: Callable[[Examples], Estimator]) -> Learner:
 
 def _trees(task: str, regressor: type, classifier: type, **params: Any) -> Learner:
     kind, learner = {REGRESSION: (regressor, Learner), CLASSIFICATION: (classifier, _classifier)}[task]
-
-    def build(examples: Examples) -> Estimator:
-        categories = examples.rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
-        bins = max([_TREE_BINS, *(category.get("num_vals", 0) for category in categories)])
-        return kind(**{"maxBins": bins, "minInstancesPerNode": 5, "seed": DEFAULT_SEED, **params})
-
-    return learner(build).on(features=TREE_FEATURES)
+    settings = {"maxBins": _TREE_BINS, "minInstancesPerNode": 5, "seed": DEFAULT_SEED, **params}
+    return learner(lambda _: kind(**settings)).on(features=TREE_FEATURES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, columns
@@ -21,6 +21,7 @@ TRAIN = "train"
 VALID = "valid"
 HOLDOUT = "holdout"
 SCORE = "score"
+HASH_CELLS = 4096
 
 
 def holdout(
@@ -47,6 +48,30 @@ def holdout(
     return stack([dealt, df.where(stratum.isNull()).withColumn("split", F.lit(SCORE))])
 
 
+def hash_holdout(
+    df: DataFrame,
+    ids: Sequence[str],
+    stratum: ColumnRef,
+    share: float = 0.2,
+    folds: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Like :func:`holdout`, for about ``share`` of each stratum and about even folds, without sorting or storing rows.
+
+    A hash of the id puts each row into one of ``HASH_CELLS`` cells, and whole cells are dealt out by their sizes.
+    """
+    cell = ["_stratum", "_cell"]
+    hashed = df.withColumns({"_stratum": column(stratum), "_cell": choice(HASH_CELLS, seed, "split", *ids)})
+    sizes = hashed.where(F.col("_stratum").isNotNull()).groupBy(*cell).count()
+    own = Window.partitionBy("_stratum")
+    place = (F.sum("count").over(own.orderBy("_cell")) - F.col("count") / 2) / F.sum("count").over(own)
+    assigned = {"split": F.when(place < share, HOLDOUT).otherwise(TRAIN)}
+    if folds:
+        assigned["fold"] = F.when(place >= share, F.floor((place - share) / (1 - share) * folds)).cast("int")
+    dealt = lookup(hashed.drop(*assigned), sizes.withColumns(assigned).drop("count"), cell)
+    return dealt.drop(*cell).fillna({"split": SCORE})
+
+
 def in_split(name: str) -> Column:
     """Whether a row belongs to the named split."""
     return F.col("split") == name
@@ -143,9 +168,10 @@ def curriculum(df: DataFrame, ids: Sequence[str], difficulties: Mapping[str, Col
     return ordered.withColumns({"sort_position": position, "stage": stage}).drop("_place", "_size")
 
 
-def class_weights(df: DataFrame, label: str, name: str = "class_weight") -> DataFrame:
-    """Add the weight ``n / (classes * class size)``, which gives every class the same total."""
-    sizes = checkpoint(df.where(column(label).isNotNull()).groupBy(column(label)).agg(F.count("*").alias("_size")))
+def class_weights(df: DataFrame, label: str, name: str = "class_weight", fit_on: DataFrame | None = None) -> DataFrame:
+    """Add the weight ``n / (classes * class size)``, which gives every class of ``fit_on`` the same total."""
+    known = (df if fit_on is None else fit_on).where(column(label).isNotNull())
+    sizes = checkpoint(known.groupBy(column(label)).agg(F.count("*").alias("_size")))
     weights = with_group_values(sizes, [], {"_mean_size": F.avg("_size")})
     return lookup(df, weights.select(column(label), (F.col("_mean_size") / F.col("_size")).alias(name)), [label])
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any, Literal, Self
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -19,19 +20,19 @@ from foldwright.functions.columns import column, constant, named
 from foldwright.functions.features import linear_score
 from foldwright.functions.numeric import clip, finite, is_finite
 from foldwright.learning.encoding import SKEW_THRESHOLD
-from foldwright.operators.ordering import top_k
 from foldwright.operators.quantiles import QUARTILES, quantiles
 from foldwright.operators.reshape import array_to_long, to_long
 from foldwright.runtime import run_all, shareable
 
 # Scaled numbers and category indicators, for linear models and networks.
 FEATURES = "features"
-# Scaled numbers and category codes, which trees split as sets.
+# Scaled numbers and one ordered code per category, so that trees need no more bins for many levels than for few.
 TREE_FEATURES = "tree_features"
-# A model tells this many levels of a category apart; rarer, unseen and missing ones share one more.
-MAX_LEVELS = 63
-MIN_LEVEL_ROWS = 5
+# A level's mean target is pulled towards the overall mean as if by so many more rows.
+PRIOR_ROWS = 10
 
+# Numbers are held within this, far beyond any measurement, so that the sums of a model cannot overflow.
+_LARGEST_NUMBER = 1e100
 _NUMBER_RULES = "array<struct<fill: double, low: double, high: double, log: boolean, center: double, spread: double>>"
 
 
@@ -50,11 +51,17 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class Predictions(Stage):
-    """Ends a group of models: reduces ``probabilities`` to that of label 1, adds ``constants``, drops ``inputs``."""
+    """Ends a group of models: reduces ``probabilities`` to that of label 1, adds ``constants``, drops ``inputs``.
+
+    ``margins`` are squeezed to between 0 and 1 in the same order, with the decision boundary at 0.5.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         state = self.state
         chances = {name: vector_to_array(column(name))[1] for name in state["probabilities"]}
+        for name in state.get("margins", ()):
+            margin = vector_to_array(column(name))[1]
+            chances[name] = 0.5 + 0.5 * margin / (1 + F.abs(margin))
         constants = {name: F.lit(value).cast("double") for name, value in state["constants"].items()}
         return dataset.withColumns(chances | constants).drop(*state["inputs"])
 
@@ -95,19 +102,22 @@ class FittedEncoder(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rules, levels = self.state["numbers"], self.state["levels"]
-        codes = [f"_code_{index}" for index in range(len(levels))]
-        indicators = [f"_indicators_{index}" for index in range(len(levels))]
-        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"), *map(_level_code, levels.items(), codes))
+        roles = ("text", "place", "hot", "code")
+        names = {role: [f"_{role}_{index}" for index in range(len(levels))] for role in roles}
+        texts = {text: column(name).cast("string") for text, name in zip(names["text"], levels, strict=True)}
+        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"), *named(texts))
+        for text, place, own in zip(names["text"], names["place"], levels.values(), strict=True):
+            indexer = StringIndexerModel.from_labels([level for level in own if level is not None], text, place, "keep")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(own)}}
+            encoded = indexer.transform(encoded).withMetadata(place, nominal)
         if levels:
-            # The number of levels is in the codes' metadata, so this fit reads no data.
-            encoded = (
-                OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False)
-                .fit(encoded)
-                .transform(encoded)
-            )
-        for output, categories in ((FEATURES, indicators), (TREE_FEATURES, codes)):
-            encoded = VectorAssembler(inputCols=["_numbers", *categories], outputCol=output).transform(encoded)
-        return encoded.drop("_numbers", *codes, *indicators)
+            # The number of levels is in the places' metadata, so this fit reads no data.
+            indicators = OneHotEncoder(inputCols=names["place"], outputCols=names["hot"], dropLast=False).fit(encoded)
+            codes = dict(zip(names["code"], map(_ordered_code, names["place"], levels.values()), strict=True))
+            encoded = indicators.transform(encoded).withColumns(codes)
+        for output, role in ((FEATURES, "hot"), (TREE_FEATURES, "code")):
+            encoded = VectorAssembler(inputCols=["_numbers", *names[role]], outputCol=output).transform(encoded)
+        return encoded.drop("_numbers", *(name for own in names.values() for name in own))
 
 
 @dataclass(frozen=True)
@@ -115,9 +125,13 @@ class TableEncoder:
     """Learns how to turn raw columns into model input that has no gaps.
 
     Numeric columns that are constant or more than ``max_null_share`` missing are dropped. Missing numbers take the
-    training ``median`` or the cheaper ``mean``, and numbers beyond the training range are held at its ends.
+    training ``median`` or the cheaper ``mean``. With ``clamp``, numbers beyond the training range are held at its ends.
     ``scaling`` is ``standard`` (mean and standard deviation), ``deskewed`` (the same after logging skewed columns)
     or ``robust`` (median and interquartile range).
+
+    Every level of a category is kept; missing and unseen ones share one more. Levels are ordered by their mean of the
+    ``target`` column, or without one by their frequency. A model holds all levels in memory, so more than
+    ``max_levels`` of them in all raise a ValueError: such a column is an id rather than a category.
     """
 
     numeric: Sequence[str]
@@ -125,6 +139,9 @@ class TableEncoder:
     scaling: Literal["standard", "deskewed", "robust"] = "standard"
     fill: Literal["median", "mean"] = "median"
     max_null_share: float = 1.0
+    clamp: bool = False
+    target: str | None = None
+    max_levels: int = 1_000_000
 
     def fit(self, train: DataFrame) -> FittedEncoder:
         train = shareable(train)
@@ -142,7 +159,8 @@ class TableEncoder:
         else:
             center, spread = (shape.log_mean, shape.log_std) if log else (shape.mean, shape.std)
         fill = quartiles.q50 if self.fill == "median" else shape.mean
-        return dict(fill=fill, low=shape.low, high=shape.high, log=log, center=center, spread=spread or 1.0)
+        low, high = (shape.low, shape.high) if self.clamp else (-_LARGEST_NUMBER, _LARGEST_NUMBER)
+        return dict(fill=fill, low=low, high=high, log=log, center=center, spread=spread or 1.0)
 
     def _moments(self, cells: DataFrame) -> list[Row]:
         value = finite("value")
@@ -164,13 +182,18 @@ class TableEncoder:
             return {}
         return {row.position: row for row in quantiles(cells, "value", QUARTILES, ["position"]).collect()}
 
-    def _levels(self, train: DataFrame) -> dict[str, list[str]]:
+    def _levels(self, train: DataFrame) -> dict[str, list[str | None]]:
+        """Each category's levels in order, with null standing for the missing and unseen ones."""
         if not self.categorical:
             return {}
-        counts = to_long(train, [], self.categorical, data_type="string").dropna().groupBy("feature", "value").count()
-        learnable = counts.where(F.col("count") >= MIN_LEVEL_ROWS)
-        commonest = top_k(learnable, [F.desc("count"), "value"], MAX_LEVELS, by=["feature"])
-        return dict(sorted(commonest.groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect()))
+        target = (finite(self.target) if self.target else F.lit(None).cast("double")).alias("target")
+        cells = to_long(train, [target], self.categorical, data_type="string").groupBy("feature", "value")
+        figures = cells.agg(F.count("*"), F.count("target"), F.coalesce(F.sum("target"), F.lit(0.0)))
+        rows = figures.orderBy("feature", "value").limit(self.max_levels + 1).collect()
+        if len(rows) > self.max_levels:
+            raise ValueError(f"the categories {list(self.categorical)} have more than {self.max_levels} levels")
+        ordered = {name: _level_order([row[1:] for row in own]) for name, own in groupby(rows, lambda row: row.feature)}
+        return {name: levels for name, levels in ordered.items() if len(levels) > 1}
 
 
 def chain(*stages: Transformer) -> PipelineModel:
@@ -195,11 +218,20 @@ def _scaled_numbers(rules: Mapping[str, dict], output: str) -> Column:
     return array_to_vector(numbers).alias(output, metadata={"ml_attr": {"num_attrs": max(len(rules), 1)}})
 
 
-def _level_code(category: tuple[str, list[str]], output: str) -> Column:
-    """A category's place among its known levels from 1, else 0, marked as nominal for MLlib."""
-    name, known = category
-    code = F.coalesce(F.array_position(constant(known, "array<string>"), column(name).cast("string")), F.lit(0))
-    return code.cast("double").alias(output, metadata={"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}})
+def _level_order(levels: list[tuple[str | None, int, int, float]]) -> list[str | None]:
+    """Sort rows of level, size, number of targets and sum of targets."""
+    n_targets = sum(level[2] for level in levels)
+    overall = sum(level[3] for level in levels) / max(n_targets, 1)
+    keys = {None: (overall, 0)} | {
+        name: ((total + PRIOR_ROWS * overall) / (count + PRIOR_ROWS), size) for name, size, count, total in levels
+    }
+    # Sums differ in their last digits with the order of the rows, which must not decide between equal levels.
+    return sorted(keys, key=lambda name: (float(f"{keys[name][0]:.10g}"), keys[name][1]))
+
+
+def _ordered_code(place: str, levels: list[str | None]) -> Column:
+    """A level's place among the known ones. MLlib puts the others last; this moves them to where null belongs."""
+    return F.when(F.col(place) < len(levels) - 1, F.col(place)).otherwise(levels.index(None) - 0.5)
 
 
 def _signed_log(value: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from foldwright.functions.seeded import DEFAULT_SEED
 from foldwright.learning.estimators import training_layout
+from foldwright.runtime import checkpoint
 
 # What a task makes of labelled images: a few patches of each, with their class.
 PATCH_SCHEMA = "image_id string, patch_no int, patch array<float>, label int"
@@ -23,9 +24,8 @@ PATCH_SCHEMA = "image_id string, patch_no int, patch array<float>, label int"
 
 def fit_patch_network(patches: DataFrame, layers: Sequence[int], iterations: int = 40) -> PipelineModel:
     """Train on rows of ``PATCH_SCHEMA``; ``layers`` runs from the patch size to the number of classes."""
-    examples = training_layout(
-        patches.withColumn("features", array_to_vector("patch")).drop("patch"), ["image_id", "patch_no"]
-    )
+    vectors = checkpoint(patches).withColumn("features", array_to_vector("patch")).drop("patch")
+    examples = training_layout(vectors, ["image_id", "patch_no"])
     if examples.isEmpty():
         raise ValueError("there is no readable, labelled image to learn from")
     network = MultilayerPerceptronClassifier(layers=list(layers), maxIter=iterations, blockSize=1024, seed=DEFAULT_SEED)

@@ -6,6 +6,7 @@ from foldwright.plans.chemistry.molecules import (
     graph_features,
     melting_point_model,
     recursive_selection,
+    varying_descriptors,
 )
 from foldwright.plans.chemistry.polymers import merge_sources, property_correlations, property_model
 from foldwright.plans.chemistry.reactions import process_features, ramp_validation, solvent_mix, yield_model
@@ -22,5 +23,6 @@ __all__ = [
     "ramp_validation",
     "recursive_selection",
     "solvent_mix",
+    "varying_descriptors",
     "yield_model",
 ]

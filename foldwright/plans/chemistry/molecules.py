@@ -16,6 +16,7 @@ from foldwright.learning.selection import (
     correlation_ranking,
     expand_positions,
     select_by_model,
+    select_by_variance,
     variance_ranking,
 )
 from foldwright.learning.splits import HOLDOUT, SCORE, TRAIN, group_holdout, in_split
@@ -48,6 +49,12 @@ def fourier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("record_id", random_fourier("descriptors", DESCRIPTORS).alias("features"))
 
 
+def varying_descriptors(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Cut every record's descriptors down to the ``k`` that vary most, as a first step that needs no labels."""
+    described = load(spark, data_dir, "molecule_records").select("record_id", "descriptors").dropna()
+    return select_by_variance(described, "descriptors", DESCRIPTORS, k)
+
+
 def descriptor_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank descriptors by variance and by correlation with each polymer property.
 

@@ -2,11 +2,12 @@
 
 from foldwright.plans.houses.features import clean_features, design_matrix, feature_screen
 from foldwright.plans.houses.models import price_model, quantile_fold_ensemble, stacked_boosting
-from foldwright.plans.houses.searches import lasso_search, regressor_comparison, ridge_search
+from foldwright.plans.houses.searches import elastic_net_search, lasso_search, regressor_comparison, ridge_search
 
 __all__ = [
     "clean_features",
     "design_matrix",
+    "elastic_net_search",
     "feature_screen",
     "lasso_search",
     "price_model",

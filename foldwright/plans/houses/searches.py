@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ RIDGE_FEATURES = ("overall_qual", "overall_cond", "year_built", "gr_liv_area", "
 # The penalties that the searches try.
 RIDGE_ALPHAS = (5, 10, 15, 20, 25, 30, 35, 40, 50)
 LASSO_ALPHAS = (0.0001, 0.0003, 0.0005, 0.0007, 0.001, 0.003, 0.005, 0.01)
+ELASTIC_NET_OPTIONS = {"alpha": (0.0003, 0.003, 0.03), "l1_ratio": (0.2, 0.5, 0.8)}
 
 
 def ridge_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,24 +54,36 @@ def ridge_search(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def lasso_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold RMSE of log price for each lasso penalty, over all filled, derived and encoded columns."""
-    trials = tune(
-        model_table(with_folds(records(spark, data_dir)), has_fold()),
-        make_learner=lambda alpha: linear(alpha).on(label="log_price"),
-        settings=search_space({"alpha": LASSO_ALPHAS}),
-        folds=FOLDS,
-        score=lambda name: -rmse("log_price", name),
-    )
-    rows = [(trial.setting["alpha"], -trial.score, trial.score_std, trial is trials[0]) for trial in trials]
-    return literal_table(spark, rows, "alpha double, rmse_mean double, rmse_std double, is_best boolean")
+    return _penalty_search(records(spark, data_dir), {"alpha": LASSO_ALPHAS})
+
+
+def elastic_net_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-fold RMSE of log price for each strength and mix of an elastic-net penalty."""
+    return _penalty_search(records(spark, data_dir), ELASTIC_NET_OPTIONS)
 
 
 def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors on log price of six kinds of regressor, on one fifth of the priced houses."""
     is_training = F.col("fold") > 0
-    table = model_table(with_folds(records(spark, data_dir)), is_training)
+    table, encoder = model_table(with_folds(records(spark, data_dir)), is_training)
     learners = {name.removeprefix("pred_"): learner for name, learner in PRICE_LEARNERS.items()}
     learners |= {"tree": decision_tree(REGRESSION), "forest": forest(REGRESSION)}
-    models = fit_models(table.where(is_training), for_label(learners, "log_price"))
+    models = fit_models(table.where(is_training), for_label(learners, "log_price"), encoder)
     held_out = by_model(models.transform(table.where(~is_training)), "log_price", list(learners))
     scores = regression_metrics(held_out, ["model_name"]).drop("mse", "sign_agreement")
     return rank_report(scores, ["rmse", "model_name"], "model_rank")
+
+
+def _penalty_search(houses: DataFrame, options: Mapping[str, Sequence[float]]) -> DataFrame:
+    table, encoder = model_table(with_folds(houses), has_fold())
+    trials = tune(
+        table,
+        make_learner=lambda **penalty: linear(**penalty).on(label="log_price"),
+        settings=search_space(options),
+        folds=FOLDS,
+        score=lambda name: -rmse("log_price", name),
+        prepare=encoder,
+    )
+    rows = [(*trial.setting.values(), -trial.score, trial.score_std, trial is trials[0]) for trial in trials]
+    figures = ", ".join(f"{name} double" for name in (*options, "rmse_mean", "rmse_std"))
+    return literal_table(houses.sparkSession, rows, f"{figures}, is_best boolean")

@@ -12,11 +12,13 @@ from foldwright.plans.loans.analysis import (
 from foldwright.plans.loans.features import (
     encode_scale,
     minority_oversample,
+    model_matrix,
     risk_features,
     seeded_sample,
     stratified_folds,
 )
 from foldwright.plans.loans.models import (
+    boosted_search,
     classifier_comparison,
     feature_importance,
     payback_model,
@@ -25,6 +27,7 @@ from foldwright.plans.loans.models import (
 )
 
 __all__ = [
+    "boosted_search",
     "box_stats",
     "category_balance",
     "classifier_comparison",
@@ -33,6 +36,7 @@ __all__ = [
     "feature_importance",
     "histograms",
     "minority_oversample",
+    "model_matrix",
     "numeric_profile",
     "payback_model",
     "purpose_crosstab",

@@ -9,10 +9,12 @@ from foldwright.functions.bins import bands, cut, map_values
 from foldwright.functions.columns import named
 from foldwright.functions.fields import leading
 from foldwright.functions.numeric import finite, flag, percent
-from foldwright.learning.encoding import fit_codes, fit_robust_scale, fit_standard_scale, label_encode, scale
+from foldwright.learning.encoding import fit_codes, fit_robust_scale, fit_standard_scale, label_encode, one_hot, scale
 from foldwright.learning.resampling import smote
 from foldwright.learning.splits import class_weights, holdout
-from foldwright.operators.cleaning import sample_rows
+from foldwright.operators.cleaning import prune_columns, sample_rows
+from foldwright.operators.profiling import duplicate_count
+from foldwright.operators.projection import select_features
 from foldwright.runtime import run_all
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
@@ -93,3 +95,16 @@ def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return smote(
         settled(applications(spark, data_dir)).select("loan_id", *NUMBERS, OUTCOME), "loan_id", OUTCOME, NUMBERS
     )
+
+
+def model_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A dense, all-numeric table for tools outside Spark, shaped by the settled loans.
+
+    Numbers that are mostly missing or constant are left out, and every category level but the first is an indicator.
+    Also writes how many applications repeat another in all their columns, as those would leak across a split.
+    """
+    loans = applications(spark, data_dir)
+    known = settled(loans)
+    Outputs(spark, out_dir).json("refiled_applications", duplicate_count(loans, [*NUMBERS, *CATEGORIES]))
+    encoded = one_hot(prune_columns(loans, NUMBERS, fit_on=known), fit_codes(known, CATEGORIES))
+    return select_features(encoded, keep=["loan_id", OUTCOME])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import flag
 from foldwright.learning.blending import blend
-from foldwright.learning.crossval import search_space, stack_models, tune
+from foldwright.learning.crossval import cross_validate, has_fold, search_space, stack_models, tune
 from foldwright.learning.estimators import (
     CLASSIFICATION,
     Learner,
@@ -25,7 +25,7 @@ from foldwright.learning.estimators import (
 from foldwright.learning.metrics import DECISION_THRESHOLD, auc, by_model, classification_metrics, confusion_scores
 from foldwright.learning.resampling import smote
 from foldwright.learning.selection import importance_report, importances
-from foldwright.learning.splits import HOLDOUT, SCORE, TRAIN, class_weights, holdout, in_split
+from foldwright.learning.splits import HOLDOUT, SCORE, TRAIN, class_weights, hash_holdout, in_split
 from foldwright.learning.stages import TableEncoder
 from foldwright.operators.cleaning import impute
 from foldwright.operators.reshape import stack
@@ -44,12 +44,15 @@ SEARCH_OPTIONS = {
     "balanced": (False, True),
 }
 SEARCH_DRAWS = 20
+BOOSTING_OPTIONS = {"depth": (4, 6, 8), "step": (0.01, 0.05, 0.1)}
 
 _L1_RATIOS = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
+_PLAIN_COLUMNS = TableEncoder(NUMBERS, CATEGORIES, target="label")
 _WITH_RISK_COLUMNS = TableEncoder(
     [*NUMBERS, "income_to_loan", "loan_to_income_pct", "debt_burden", "grade_score", "high_risk"],
     [*CATEGORIES, "credit_category", "interest_category"],
     scaling="deskewed",
+    target="label",
 )
 _TREES = {
     "p_forest": forest(CLASSIFICATION, trees=40, depth=6, minInstancesPerNode=20),
@@ -98,11 +101,11 @@ def rare_default_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     loans = _with_split(applications(spark, data_dir), 1 - F.col(OUTCOME), FOLDS)
     real = loans.where(in_split(TRAIN))
     encoder, levelled = run_all(
-        lambda: TableEncoder(NUMBERS, CATEGORIES, scaling="robust").fit(real), lambda: _level_classes(
-            impute(real, NUMBERS)
-        )
+        lambda: TableEncoder(NUMBERS, CATEGORIES, scaling="robust", target="label").fit(real),
+        lambda: checkpoint(_level_classes(impute(real, NUMBERS))),
     )
-    train = training_layout(encoder.transform(class_weights(levelled, "label")), ["loan_id", "fold", "sample_no"])
+    weighted = class_weights(levelled, "label", fit_on=real)
+    train = training_layout(encoder.transform(weighted), ["loan_id", "fold", "sample_no"])
 
     def f1(name: str) -> Column:
         return confusion_scores("label", name)["f1_score"]
@@ -123,6 +126,41 @@ def rare_default_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored
 
 
+def boosted_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 10) -> DataFrame:
+    """Tune the depth and learning rate of boosted trees by cross-validated AUC, and score new loans with the best.
+
+    Gives every settled loan's out-of-fold probability under each setting, and every new loan's under the best one.
+    Also writes the AUC of each setting and fold, the refitted best model and a submission.
+    """
+    outputs = Outputs(spark, out_dir)
+    loans = _with_split(applications(spark, data_dir), F.col(OUTCOME), FOLDS, share=0.0)
+    settings = dict(enumerate(search_space(BOOSTING_OPTIONS), 1))
+    learners = {
+        f"p_{no}": boosted(CLASSIFICATION, trees, **setting, minInstancesPerNode=20) for no, setting in settings.items()
+    }
+    grid = [(f"p_{no}", no, *setting.values()) for no, setting in settings.items()]
+    grid = literal_table(spark, grid, "model_name string, setting_no int, max_depth int, learning_rate double")
+
+    predicted = cross_validate(loans, learners, FOLDS, _PLAIN_COLUMNS).out_of_fold(loans)
+    predicted = checkpoint(predicted.select("loan_id", "label", "fold", *learners))
+    cases = by_model(predicted, "label", list(learners), keep=["loan_id", "fold"])
+    per_fold = checkpoint(auc(cases, ["model_name", "fold"]))
+    means = grid.join(per_fold.groupBy("model_name").agg(F.avg("auc").alias("cv_auc")), "model_name", "left")
+    best = means.orderBy(F.desc_nulls_last("cv_auc"), "setting_no").first().model_name
+
+    model = fit_models(loans.where(has_fold()), {"p_paid": learners[best]}, _PLAIN_COLUMNS)
+    new = model.transform(loans.where(~has_fold())).select("loan_id", "p_paid")
+    run_all(
+        lambda: outputs.json("search_trials", grid.join(per_fold, "model_name", "left").drop("model_name")),
+        lambda: outputs.model("boosted_model", model),
+        lambda: outputs.csv("submission", new),
+    )
+    known = cases.withColumnsRenamed({"truth": "label", "pred": "p_paid"})
+    rows = stack([known, new.withColumn("model_name", F.lit(best))]).join(F.broadcast(means), "model_name")
+    shown = ["loan_id", "setting_no", "max_depth", "learning_rate", "label", "fold", "p_paid", "cv_auc"]
+    return rows.select(*shown, (F.col("model_name") == best).alias("is_best"))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout scores of six kinds of classifier, to see which are worth tuning."""
     loans = _with_split(applications(spark, data_dir), F.col(OUTCOME)).withColumns(risk_columns())
@@ -143,7 +181,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the application's columns by their importance to a forest and to boosted trees, on a common scale."""
     loans = training_layout(settled(applications(spark, data_dir)).withColumnRenamed(OUTCOME, "label"), ["loan_id"])
-    models = fit_models(loans, _TREES, TableEncoder(NUMBERS, CATEGORIES))
+    models = fit_models(loans, _TREES, _PLAIN_COLUMNS)
     used = models.stages[0].feature_names
     shares = {
         name.removeprefix("p_"): dict(zip(used, importances(models, name, len(used)), strict=True)) for name in _TREES
@@ -151,9 +189,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_report(spark, shares, [*NUMBERS, *CATEGORIES])
 
 
-def _with_split(loans: DataFrame, label: Column, folds: int | None = None) -> DataFrame:
+def _with_split(loans: DataFrame, label: Column, folds: int | None = None, share: float = 0.2) -> DataFrame:
     loans = loans.withColumn("label", F.when(F.col(OUTCOME).isin(0, 1), label)).drop(OUTCOME)
-    return training_layout(holdout(loans, ["loan_id"], "label", folds=folds), ["loan_id"])
+    return training_layout(hash_holdout(loans, ["loan_id"], "label", share, folds), ["loan_id"])
 
 
 def _tunable_logistic(c: float, penalty: str, balanced: bool) -> Learner:

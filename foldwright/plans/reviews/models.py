@@ -24,7 +24,7 @@ from foldwright.learning.estimators import (
     training_layout,
 )
 from foldwright.learning.metrics import DECISION_THRESHOLD, by_model, confusion_scores
-from foldwright.learning.splits import HOLDOUT, TRAIN, holdout, in_split
+from foldwright.learning.splits import HOLDOUT, TRAIN, hash_holdout, in_split
 from foldwright.learning.text import FeatureUnion, TfidfFeatures, label_trends, sentiment_columns
 from foldwright.operators.ordering import rank_report
 from foldwright.plans.reviews.text import MESSAGE, REVIEW, STOP_WORDS, SUFFIXES, distinct_reviews
@@ -94,4 +94,4 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _with_split(reviews: DataFrame) -> DataFrame:
-    return training_layout(holdout(checkpoint(reviews.withColumn("label", rating_label())), REVIEW, "label"), REVIEW)
+    return hash_holdout(training_layout(reviews.withColumn("label", rating_label()), REVIEW), REVIEW, "label")

@@ -45,7 +45,7 @@ def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS))
     shown = [*ROW, "fold", "true_x", "true_y", "base_x", "base_y"]
     encoded = assemble.transform(rows).withColumn("fold", fold)
-    table = training_layout(encoded.select(*shown, "row_weight", TREE_FEATURES), ROW)
+    table = training_layout(checkpoint(encoded.select(*shown, "row_weight", TREE_FEATURES)), ROW)
 
     learners = {
         f"pred_{axis}": residual(BOOSTER, f"true_{axis}", f"base_{axis}", bounds=(0.0, size))

@@ -61,17 +61,34 @@ def test_scaling_of_constant_and_empty_columns(table, fit):
     ) == [(3, None)]
 
 
-def test_table_encoder_leaves_no_gaps(table):
+@pytest.mark.parametrize(("clamp", "beyond"), [(True, 3), (False, 50)])
+def test_table_encoder_leaves_no_gaps_and_clamps_only_on_request(table, clamp, beyond):
     schema = "x double, flat int, c string"
-    encoder = (
-        TableEncoder(["x", "flat"], ["c"], scaling="robust")
-        .fit(table(schema, [(x, 1, "a") for x in (0.0, 1.0, 2.0, 3.0, 8.0)]))
-    )
-    encoded = encoder.transform(table(schema, [(math.nan, None, "new"), (1e300, 5, "a")])).collect()
+    train = table(schema, [(x, 1, "a") for x in (0.0, 1.0, 2.0, 3.0, 8.0)])
+    encoder = TableEncoder(["x", "flat"], ["c"], scaling="robust", clamp=clamp).fit(train)
+    encoded = encoder.transform(table(schema, [(math.nan, None, "new"), (102.0, 5, "a")])).collect()
     assert encoder.feature_names == ["x", "c"]
-    assert (
-        [(list(row.features), list(row.tree_features)) for row in encoded] == [([0, 1, 0], [0, 0]), ([3, 0, 1], [3, 1])]
-    )
+    assert [list(row.features) for row in encoded] == [[0, 0, 1], [beyond, 1, 0]]
+    assert [list(row.tree_features) for row in encoded] == [[0, -0.5], [beyond, 0]]
+
+
+def test_levels_are_ordered_by_their_target_and_too_many_are_refused(table):
+    rows = table("c string, y double", [("high", 9.0), ("low", 1.0), ("", 6.0), ("low", 2.0)])
+    assert TableEncoder([], ["c"], target="y").fit(rows).state["levels"] == {"c": ["low", None, "", "high"]}
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        TableEncoder([], ["c"], max_levels=2).fit(rows)
+
+
+def test_hashed_splits_keep_the_shares_of_every_stratum(spark):
+    label = F.when(F.col("id") % 10 > 0, F.col("id") % 50 == 1)
+    rows = spark.range(50_000).withColumn("label", label)
+    split = frame_of(splits.hash_holdout(rows, ["id"], "label", folds=3)).sort_values("id", ignore_index=True)
+    assert len(split) == 50_000 and (split.label.isna() == (split.split == "score")).all()
+    for _, own in split.groupby("label"):
+        assert (own.split == "holdout").mean() == pytest.approx(0.2, abs=0.003)
+        assert own.fold.value_counts(normalize=True).tolist() == pytest.approx([1 / 3] * 3, abs=0.005)
+    again = frame_of(splits.hash_holdout(rows.repartition(7), ["id"], "label", folds=3))
+    assert again.sort_values("id", ignore_index=True).equals(split)
 
 
 def test_stop_words_can_be_extended_and_spared(spark):

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from foldwright.plans import chemistry, houses, loans, market, reviews, tracking
 from foldwright.sources.tables import load, read_csv, write_table
@@ -22,6 +23,10 @@ def export(spark, data_dir, name, label, folder):
     return str(folder)
 
 
+def report(spark, folder):
+    return frame_of(spark.read.json(str(folder)))
+
+
 def holdout_of(result, chances):
     assert result[chances].stack(future_stack=True).between(0, 1).all()
     assert (result.label.isna() == (result.split == "score")).all()
@@ -29,7 +34,7 @@ def holdout_of(result, chances):
     return result[result.split == "holdout"]
 
 
-def test_loan_payback_model(spark, messy_dir, tmp_path):
+def test_loan_payback_model(spark, messy_dir, tmp_path, any_size):
     folder = export(spark, messy_dir, "loan_applications", "loan_paid_back", tmp_path)
     result = frame_of(loans.payback_model(spark, folder, str(tmp_path / "out")))
     result = result.merge(read_frame(messy_dir, "loan_applications"), how="outer", validate="1:1")
@@ -39,16 +44,38 @@ def test_loan_payback_model(spark, messy_dir, tmp_path):
     assert set(result.best_model) == {best} and result.p_paid.equals(result[f"p_{best}"])
     assert areas[best] > 0.05 + area_under_roc(held.label, held.credit_score.fillna(held.credit_score.median()))
     assert read_csv(spark, str(tmp_path / "out/submission")).count() == result.label.isna().sum()
-
-
-def test_loan_stacked_classifier(spark, messy_dir):
-    result = frame_of(loans.stacked_classifier(spark, messy_dir))
+    written = frame_of(spark.read.parquet(str(tmp_path / "out/holdout_scores"))).set_index("model_name").auc
+    assert written.to_dict() == pytest.approx({f"p_{name}": area for name, area in areas.items()})
+
+
+def test_loan_boosted_search(spark, data_dir, tmp_path):
+    result = frame_of(loans.boosted_search(spark, data_dir, str(tmp_path)))
+    known, new = result.dropna(subset="label"), result[result.label.isna()]
+    chances = known.pivot(index="loan_id", columns="setting_no", values="p_paid")
+    assert len(chances) + len(new) == len(read_frame(data_dir, "loan_applications"))
+    assert chances.shape[1] == 9 and not chances.T.duplicated().any() and result.p_paid.between(0, 1).all()
+    by_fold = known.groupby(["setting_no", "fold"])[["label", "p_paid"]]
+    areas = by_fold.apply(lambda own: area_under_roc(own.label, own.p_paid)).groupby("setting_no").mean()
+    assert np.allclose(result.cv_auc, areas[result.setting_no]) and areas.max() >= 0.75
+    assert (result.is_best == (result.setting_no == areas.idxmax())).all()
+    assert new.is_best.all() and new.fold.isna().all()
+    assert result[result.setting_no == 6].iloc[0][["max_depth", "learning_rate"]].tolist() == [6, 0.1]
+    assert len(report(spark, tmp_path / "search_trials")) == 27
+    saved = PipelineModel.load(str(tmp_path / "boosted_model")).transform(load(spark, data_dir, "loan_applications"))
+    submitted = read_csv(spark, str(tmp_path / "submission"), "loan_id long, p_paid double")
+    assert submitted.count() == len(new) == submitted.intersect(saved.select("loan_id", "p_paid")).count()
+
+
+def test_loan_stacked_classifier(spark, messy_dir, tmp_path):
+    result = frame_of(loans.stacked_classifier(spark, messy_dir, str(tmp_path)))
     held = holdout_of(result, ["p_forest", "p_boosted", "p_stacked"])
     forest, boosted, stacked = (
         area_under_roc(held.label, held[name]) for name in ("p_forest", "p_boosted", "p_stacked")
     )
     assert (result.fold.notna() == (result.split == "train")).all()
     assert stacked >= max(0.72, forest - 0.03, boosted - 0.03)
+    assert sorted(report(spark, tmp_path / "holdout_auc").auc) == pytest.approx(sorted([forest, boosted, stacked]))
+    assert read_csv(spark, str(tmp_path / "submission")).count() == result.label.isna().sum()
 
 
 def test_loan_rare_default_model(spark, messy_dir, tmp_path):
@@ -75,7 +102,10 @@ def test_loan_classifier_comparison(spark, messy_dir):
 
 
 def test_house_price_model(spark, messy_dir, tmp_path):
-    result = frame_of(houses.price_model(spark, export(spark, messy_dir, "house_records", "sale_price", tmp_path)))
+    folder = export(spark, messy_dir, "house_records", "sale_price", tmp_path)
+    result = frame_of(houses.price_model(spark, folder, str(tmp_path / "out")))
+    assert len(report(spark, tmp_path / "out/model_scores")) == 4
+    assert read_csv(spark, str(tmp_path / "out/submission")).count() == result.price.isna().sum()
     predictions = result.filter(like="pred_")
     assert len(result) == len(read_frame(messy_dir, "house_records"))
     assert (np.isfinite(predictions) & (predictions > 0)).all().all()
@@ -84,8 +114,8 @@ def test_house_price_model(spark, messy_dir, tmp_path):
     assert rmse(np.log1p(result.price), np.log1p(result.predicted_price)) < 0.7 * np.log1p(result.price).std()
 
 
-def test_house_quantile_fold_ensemble(spark, messy_dir):
-    result = frame_of(houses.quantile_fold_ensemble(spark, messy_dir))
+def test_house_quantile_fold_ensemble(spark, messy_dir, tmp_path):
+    result = frame_of(houses.quantile_fold_ensemble(spark, messy_dir, str(tmp_path)))
     priced, predictions = result.dropna(subset="price"), result[["pred_forest", "pred_boosted"]]
     edges = np.unique(priced.price.quantile([0.2, 0.4, 0.6, 0.8]))
     assert (priced.price_bin == np.searchsorted(edges, priced.price)).all()
@@ -94,6 +124,8 @@ def test_house_quantile_fold_ensemble(spark, messy_dir):
     weights = predictions.apply(lambda pred: rmse(result.price, pred) ** -2)
     assert np.allclose(result.predicted_price, predictions @ (weights / weights.sum()))
     assert rmse(result.price, result.predicted_price) < 0.75 * result.price.std()
+    assert sorted(report(spark, tmp_path / "blend_weights").weight) == pytest.approx(sorted(weights / weights.sum()))
+    assert len(report(spark, tmp_path / "fold_errors")) == 30
 
 
 def test_house_stacked_boosting(spark, messy_dir):
@@ -114,6 +146,12 @@ def test_house_searches_and_comparisons(spark, messy_dir):
     assert comparison.sort_values("model_rank").rmse.is_monotonic_increasing and comparison.r2.min() > 0.3
 
 
+def test_the_elastic_net_search_covers_both_parameters(spark, data_dir):
+    search = frame_of(houses.elastic_net_search(spark, data_dir)).set_index(["alpha", "l1_ratio"])
+    assert search.rmse_mean.nunique() == 9 and search.index[search.is_best].tolist() == [search.rmse_mean.idxmin()]
+    assert search.rmse_mean.idxmax() == (0.03, 0.8)
+
+
 def test_market_forecasts_never_look_ahead(spark, data_dir, tmp_path):
     result = frame_of(market.allocation_model(spark, data_dir))
     valid = result[result.split == "valid"]

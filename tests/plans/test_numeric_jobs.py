@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from foldwright.plans import chemistry, houses, loans, market, reviews, scoring, tracking
+from foldwright.learning.inference import LinearHead
+from foldwright.plans import chemistry, embeddings, houses, loans, market, reviews, scoring, tracking
 from foldwright.plans.houses.searches import RIDGE_ALPHAS, RIDGE_FEATURES
-from foldwright.plans.loans.features import NUMBERS
+from foldwright.plans.loans.features import CATEGORIES, NUMBERS
+from foldwright.sources.tables import read_csv
 from tests import brute_force
-from tests.support import assert_same_rows, frame_of, read_frame, read_rows
+from tests.support import assert_same_rows, frame_of, read_frame, read_rows, tables_dir
 
 
 def ridge_predictions(train_x, train_y, test_x, alpha):
@@ -102,6 +104,44 @@ def test_seeded_sample_takes_everything_from_a_small_table(spark, messy_dir):
     assert_same_rows(result, [[row[name] for name in result.columns] for row in settled])
 
 
+def test_seeded_sample_of_a_large_table_is_uniform_and_repeatable(spark):
+    folder = tables_dir("sf0.1")
+    first, second = (frame_of(loans.seeded_sample(spark, folder)) for _ in range(2))
+    settled = read_frame(folder, "loan_applications").dropna(subset="loan_paid_back").loan_id.sort_values()
+    assert first.loan_id.nunique() == len(first) == 10_000 and set(first.loan_id) == set(second.loan_id) < set(settled)
+    shares = [part.mean() for part in np.array_split(settled.isin(first.loan_id).to_numpy(), 5)]
+    assert np.allclose(shares, 10_000 / len(settled), atol=0.03)
+
+
+def test_the_model_matrix_has_an_indicator_for_every_settled_level_but_the_first(spark, data_dir, tmp_path):
+    result = frame_of(loans.model_matrix(spark, data_dir, str(tmp_path))).set_index("loan_id").sort_index()
+    result.columns = result.columns.str.replace(r"#\d+$", "", regex=True)
+    rows = read_frame(data_dir, "loan_applications").set_index("loan_id").sort_index()
+    settled = rows.dropna(subset="loan_paid_back")
+    levels = [(name, level) for name in CATEGORIES for level in sorted(settled[name].dropna().unique())[1:]]
+    assert set(result.columns) == {"loan_paid_back", *NUMBERS, *map("=".join, levels)}
+    assert all((result[f"{name}={level}"] == (rows[name] == level)).all() for name, level in levels)
+    refiled = spark.read.json(str(tmp_path / "refiled_applications")).first().n_repeated
+    assert refiled == rows.duplicated([*NUMBERS, *CATEGORIES]).sum() > 0
+
+
+def test_the_descriptors_that_vary_most_are_kept(spark, table, tmp_path):
+    rows = [(1, [1.0, 0.0, 5.0, 7.0]), (2, [2.0, 90.0, 5.0, -7.0]), (3, None)]
+    table("record_id long, descriptors array<double>", rows).write.parquet(str(tmp_path / "molecule_records.parquet"))
+    assert_same_rows(chemistry.varying_descriptors(spark, str(tmp_path), k=2), [(1, [0.0, 7.0]), (2, [90.0, -7.0])])
+
+
+def test_biomass_scores_come_from_the_saved_model_and_are_written(spark, table, tmp_path):
+    vectors = table("vec_id long, embedding array<float>", [(1, [1.0, 2.0]), (2, None), (3, [math.nan, 1.0])])
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    head = LinearHead(["green", "dead"], np.array([1.0, 2.0]), np.array([[3.0, 0.5], [0.0, -4.0]]))
+    head.save(spark, str(tmp_path / "model"))
+    result = embeddings.score_biomass(spark, str(tmp_path), str(tmp_path / "model"), str(tmp_path / "out"))
+    expected = {"1__green": 5.0, "1__dead": 0.0, "2__green": 1.0, "2__dead": 2.0, "3__green": 1.5, "3__dead": 0.0}
+    assert_same_rows(result.select("sample_id", "prediction"), expected.items())
+    assert_same_rows(read_csv(spark, str(tmp_path / "out/submission")), expected.items())
+
+
 def test_minority_oversample_interpolates_between_true_neighbours(spark, messy_dir, any_size):
     numbers = list(NUMBERS)
     used = read_frame(messy_dir, "loan_applications").dropna(subset=[*numbers, "loan_paid_back"]).set_index("loan_id")
