@@ -34,9 +34,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file's URI without its percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scanned_path() -> Column:
     """The full path of the file that a scanned row comes from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return decoded_path(F.col("_metadata.file_path"))
 
 
 def relative_to(path: Column, root: str) -> Column:

@@ -5,10 +5,12 @@ A delivered file is either a single file or, as Spark and similar tools write th
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from foldwright.functions.fields import file_name
 from foldwright.operators.projection import conform
 from foldwright.operators.reshape import stack
-from foldwright.runtime import checkpoint, in_parallel, literal_table
-from foldwright.sources.files import exists, list_files, literal_path, qualified, relative_to, scanned_path
-from foldwright.sources.tables import read_csv
+from foldwright.runtime import checkpoint, literal_table
+from foldwright.sources.files import (
+    decoded_path,
+    exists,
+    list_files,
+    literal_path,
+    qualified,
+    relative_to,
+    scanned_path,
+)
+from foldwright.sources.tables import ends_inside_cell, read_csv
 
 SOURCE_FILE = "source_file"
 
@@ -41,26 +51,33 @@ class Dataset:
     skipped: DataFrame
 
 
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    multi_line: bool
+
+
 def load_dataset(spark: SparkSession, root: str, rules: Mapping[str, TableRule]) -> Dataset:
     """Assign every file below ``root`` to the first table whose rule matches its name, and read the tables.
 
     Files of one table may differ in their columns: absent ones read as null and undeclared ones are ignored.
-    Files with the same header share one scan.
+    One scan reads all headers and finds the files with line breaks in cells, which alone cannot be split between
+    tasks. Files that are alike in both then share a scan, so the number of jobs does not grow with the files.
     """
     root = qualified(spark, root)
     listing = list_files(spark, literal_path(root)).select(_delivered_file(relative_to(F.col("path"), root))).distinct()
     owners = {name: _first_rule(name, rules) for (name,) in sorted(listing.collect())}
     skipped = [(name, "matches no table") for name, table in owners.items() if table is None]
     paths = {name: literal_path(f"{root}/{name}") for name, table in owners.items() if table}
-    headers = in_parallel(lambda path: tuple(spark.read.csv(path, header=True, escape='"').columns), paths.values())
+    found = _file_layouts(spark, root, list(paths.values()))
 
     layouts = {table: defaultdict(list) for table in rules}
-    for (name, path), header in zip(paths.items(), headers, strict=True):
-        absent = [required for required in rules[owners[name]].required if required not in header]
-        if absent:
-            skipped.append((name, f"lacks column {absent[0]}"))
+    for name, path in paths.items():
+        layout = found.get(name, _Layout((), False))
+        absent = [required for required in rules[owners[name]].required if required not in layout.header]
+        if absent or not layout.header:
+            skipped.append((name, f"lacks column {absent[0]}" if absent else "has no header"))
         else:
-            layouts[owners[name]][header].append(path)
+            layouts[owners[name]][layout].append(path)
     tables = {table: _read_layouts(spark, root, layouts[table], rule.schema) for table, rule in rules.items()}
     return Dataset(tables, literal_table(spark, skipped, f"{SOURCE_FILE} string, reason string"))
 
@@ -89,15 +106,30 @@ def _first_rule(relative_path: str, rules: Mapping[str, TableRule]) -> str | Non
     return next((table for table, rule in rules.items() if re.search(rule.pattern, name)), None)
 
 
-def _read_layouts(
-    spark: SparkSession, root: str, layouts: Mapping[tuple[str, ...], list[str]], schema: str
-) -> DataFrame:
+def _file_layouts(spark: SparkSession, root: str, paths: list[str]) -> dict[str, _Layout]:
+    if not paths:
+        return {}
+    lines = spark.read.text(paths).where(F.col("value") != "")
+    # Only the first split of a file can hold its header, and of the other lines only the broken ones matter.
+    is_broken = ends_inside_cell("value")
+    lines = lines.where((F.col("_metadata.file_block_start") == 0) | is_broken).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), "value").alias("line"),
+        is_broken.alias("is_broken"),
+    )
+    files = lines.groupBy("uri").agg(F.min("line")["value"].alias("first"), F.bool_or("is_broken").alias("is_broken"))
+    name = _delivered_file(relative_to(decoded_path(F.col("uri")), root))
+    deliveries = files.groupBy(name).agg(F.min("first"), F.bool_or("is_broken")).collect()
+    return {name: _Layout(tuple(next(csv.reader([first]))), multi_line) for name, first, multi_line in deliveries}
+
+
+def _read_layouts(spark: SparkSession, root: str, layouts: Mapping[_Layout, list[str]], schema: str) -> DataFrame:
     wanted = StructType.fromDDL(f"{schema}, {SOURCE_FILE} string")
     declared = {field.name: field for field in wanted}
     origin = _delivered_file(relative_to(scanned_path(), root))
     scans = []
-    for header, paths in layouts.items():
+    for (header, multi_line), paths in layouts.items():
         in_file = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-        scan = read_csv(spark, paths, in_file, enforceSchema=True).withColumn(SOURCE_FILE, origin)
+        scan = read_csv(spark, paths, in_file, multi_line, enforceSchema=True).withColumn(SOURCE_FILE, origin)
         scans.append(conform(scan, wanted, default=None))
     return stack(scans) if scans else literal_table(spark, [], wanted)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef
 from foldwright.operators.reshape import upsert
-from foldwright.runtime import checkpoint, literal_table, scratch_folder
+from foldwright.runtime import literal_table, scratch_folder
 from foldwright.sources.files import exists, literal_path
 from foldwright.sources.tables import write_table
 
@@ -41,8 +41,15 @@ class Outputs:
         return self.spark.read.schema(schema).parquet(literal_path(self.path(name)))
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Merge rows into a stored table of the same columns; the result tells each row's ``change_kind``."""
-        merged = checkpoint(upsert(self.read(name, updates.schema), updates, keys))
+        """Merge rows into a stored table of the same columns; the result tells each row's ``change_kind``.
+
+        The new version is written whole as ``<name>_merge`` before it replaces the table. So one of the two is always
+        complete, and a run after a crash first restores the table from the other.
+        """
+        merge = f"{name}_merge"
+        if self._is_complete(merge) and not self._is_complete(name):
+            self.table(name, self.read(merge, updates.schema))
+        merged = self.table(merge, upsert(self.read(name, updates.schema), updates, keys))
         self.table(name, merged.drop("change_kind"))
         return merged
 
@@ -58,3 +65,6 @@ class Outputs:
         """Save a fitted model with its feature preparation; ``PipelineModel.load`` reads the returned path."""
         model.write().overwrite().save(self.path(name))
         return self.path(name)
+
+    def _is_complete(self, name: str) -> bool:
+        return exists(self.spark, literal_path(self.path(f"{name}/_SUCCESS")))

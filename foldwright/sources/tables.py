@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef, columns
@@ -23,7 +24,6 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
     # Spark reads a quoted empty cell as null too, unless the null marker is some text that never occurs.
@@ -42,17 +42,29 @@ def distinct_rows(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: str | StructType | None = None, **options: object
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: str | StructType | None = None,
+    multi_line: bool | None = None,
+    **options: object,
 ) -> DataFrame:
     """Read headered CSV without loss. A header or a cell that does not fit the schema fails the job.
 
-    Without ``schema`` the types are inferred, at the cost of a second scan. ``options`` go to Spark's reader: pass
-    ``multiLine=False`` if no cell holds a line break, so that large files can be split between tasks.
+    ``multi_line`` says whether a cell may hold a line break. If not, a large file is split between tasks; if so, each
+    file is one task. Left open, a quick scan of the lines finds out. Without ``schema`` the types are inferred, at the
+    cost of another scan. ``options`` go to Spark's reader.
     """
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
+    if multi_line is None:
+        multi_line = spark.read.text(paths).agg(F.bool_or(ends_inside_cell("value"))).first()[0]
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": bool(multi_line), **options})
     return reader.csv(paths, schema=schema, inferSchema=schema is None)
 
 
+def ends_inside_cell(line: str) -> Column:
+    """Whether a line of CSV has an odd number of quotes, as the first line of a record of several lines has."""
+    return F.contains(line, F.lit('"')) & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -5,6 +5,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from foldwright.plans import chemistry, commerce, ecg, tracking
 from foldwright.sources import folders, media
@@ -145,3 +146,39 @@ def test_only_signals_with_a_printout_are_ingested(spark, tmp_path):
         ecg.ingest_signals(spark, str(tmp_path), str(tmp_path / "out")), [(1, "V1", 2, 1, 2, 2.0, 4.0, 3.0)]
     )
     assert {row.stem for row in read_csv(spark, str(tmp_path / "out/unmatched_files")).collect()} == {2, 3}
+
+
+def test_a_large_file_is_split_between_tasks_unless_a_cell_spans_lines(spark, tmp_path):
+    lines = "id,text\n" + "".join(f'{number},"say ""{number}"", twice"\n' for number in range(20_000))
+    write_files(tmp_path, {"plain.csv": lines, "broken.csv": lines + '-1,"two\nlines"\n'})
+    rules = {name: folders.TableRule(name, "id int, text string") for name in ("plain", "broken")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = folders.load_dataset(spark, str(tmp_path), rules).tables
+        for name, n_rows in (("plain", 20_000), ("broken", 20_001)):
+            for rows in (found[name], read_csv(spark, str(tmp_path / f"{name}.csv"), rules[name].schema)):
+                assert (rows.rdd.getNumPartitions() > 3) == (name == "plain")
+                assert rows.dropna().distinct().count() == n_rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
+    def jobs_for(n_files):
+        write_files(tmp_path / str(n_files), {f"order_{number}.csv": f"id\n{number}\n" for number in range(n_files)})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{n_files} files")
+        dataset = folders.load_dataset(spark, str(tmp_path / str(n_files)), {"all": folders.TableRule("", "id int")})
+        assert len(dataset.tables["all"].collect()) == n_files
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_files} files"))
+
+    assert 0 < jobs_for(30) <= jobs_for(2) + 1
+
+
+def test_an_upsert_that_died_while_replacing_the_table_loses_no_row(spark, table, tmp_path):
+    outputs, schema = Outputs(spark, str(tmp_path)), "id int, value string"
+    outputs.upsert("rows", table(schema, [(1, "first")]), ["id"])
+    with pytest.raises(Exception, match="power cut"):
+        outputs.table("rows", spark.range(1).select(F.raise_error("power cut").cast("int").alias("id")))
+    merged = outputs.upsert("rows", table(schema, [(2, "second")]), ["id"])
+    assert_same_rows(merged, [(1, "first", "kept"), (2, "second", "inserted")])
