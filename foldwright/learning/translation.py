@@ -1,38 +1,33 @@
 """Word-for-word translation models learned from parallel text.
 
-They are the baseline that needs nothing but Spark. A neural model plugs into the same ``routed_score``.
+They are the baseline that needs nothing but Spark. A neural model is applied with ``inference.routed_score`` instead.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef
+from foldwright.functions.columns import column, columns
 from foldwright.functions.text import words
-from foldwright.learning.inference import BatchModel, routed_score
-from foldwright.operators.joins import lookup
-from foldwright.operators.ordering import top_k
+from foldwright.operators.joins import keep_keys, lookup
 from foldwright.runtime import checkpoint
 
-# The size of a language's model. Rarer words are left as they are, like names.
-LEXICON_WORDS = 50_000
 _BAND_WORDS = 3
 _PUNCTUATION = '.,;:!?"'
 
 
 def fit_lexicon(pairs: DataFrame) -> DataFrame:
-    """Learn each ``language``'s ``translation`` of its commonest words from rows of ``source`` and ``target`` text.
+    """Learn each ``language``'s ``translation`` of all its words from rows of ``source`` and ``target`` text.
 
     A word is linked only to the few target words at the same relative position, so the work is linear in the
     text. Its translation is the linked word with the highest Dice coefficient.
     """
 
     def bare_words(text: str) -> Column:
-        return F.array_remove(F.transform(words(F.lower(text)), lambda word: F.btrim(word, F.lit(_PUNCTUATION))), "")
+        return F.array_remove(F.transform(words(text), _bare), "")
 
     def linked(word: Column, place: Column) -> Column:
         middle = F.floor((place + 0.5) / F.size("source") * F.size("target")).cast("int")
@@ -48,28 +43,31 @@ def fit_lexicon(pairs: DataFrame) -> DataFrame:
             links, links.groupBy("language", side).agg(F.sum("count").alias(f"n_{side}")), ["language", side]
         )
     dice = 2 * F.col("count") / (F.col("n_word") + F.col("n_translation"))
-    best = links.groupBy("language", "word").agg(
+    return links.groupBy("language", "word").agg(
         F.min_by("translation", F.struct(-dice, "translation")).alias("translation"), F.sum("count").alias("n_links")
     )
-    return top_k(best, [F.desc("n_links"), "word"], LEXICON_WORDS, by=["language"])
 
 
-def translate(text: ColumnRef, language: ColumnRef, lexicon: DataFrame) -> Column:
-    """Translate by the :func:`fit_lexicon` model of the text's language; other languages pass through unchanged."""
-    entries = lexicon.toArrow().to_pandas().groupby("language")
-    tables = {name: dict(zip(own["word"], own["translation"], strict=True)) for name, own in entries}
-    # At most LEXICON_WORDS entries per language.
-    shared = lexicon.sparkSession.sparkContext.broadcast(tables)
+def translate(
+    passages: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame, output: str = "translation"
+) -> DataFrame:
+    """Translate each passage, identified by ``keys``, word by word through the :func:`fit_lexicon` of its ``language``.
 
-    def load(name: str) -> BatchModel:
-        table = shared.value[name]
-
-        def model(texts: pd.Series) -> pd.Series:
-            def render(passage: str) -> str:
-                return " ".join(table.get(word.lower().strip(_PUNCTUATION), word) for word in passage.split())
-
-            return texts.map(render, na_action="ignore")
+    Adds ``output``, and the ``untranslated_share`` of words that the lexicon lacks and that stay as they are. A passage
+    without words or in another language passes through unchanged, with a null share.
+    """
+    passages = checkpoint(passages)
+    foreign = keep_keys(passages, lexicon, ["language"])
+    tokens = foreign.select(*columns(keys), "language", F.posexplode(words(text)).alias("_place", "_token"))
+    entries = lexicon.select("language", F.col("word").alias("_word"), F.col("translation").alias("_found"))
+    found = lookup(tokens.withColumn("_word", _bare(F.col("_token"))), entries, ["language", "_word"])
+    in_order = F.sort_array(F.collect_list(F.struct("_place", F.coalesce("_found", "_token").alias("word"))))
+    rendered = found.groupBy(*columns(keys)).agg(
+        F.array_join(in_order["word"], " ").alias(output),
+        F.avg(F.col("_found").isNull().cast("int")).alias("untranslated_share"),
+    )
+    return passages.join(rendered, list(keys), "left").withColumn(output, F.coalesce(column(output), column(text)))
 
-        return model
 
-    return routed_score(text, language, {name: partial(load, name) for name in tables}, "string")
+def _bare(word: Column) -> Column:
+    return F.btrim(F.lower(word), F.lit(_PUNCTUATION))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from foldwright.functions.fields import composite_id
 from foldwright.functions.passages import DEFAULT_LANGUAGE
 from foldwright.functions.text import has_text
+from foldwright.learning.splits import group_holdout
 from foldwright.learning.translation import fit_lexicon, translate
 from foldwright.operators import corpus
+from foldwright.operators.candidates import bleu
 from foldwright.operators.mentions import mention_join
 from foldwright.operators.reshape import stack
 from foldwright.plans.corpus.texts import SOURCE, TARGET, normalised_sides, tablets
@@ -24,6 +26,7 @@ PAGE = ("pdf_name", "page_no")
 TABLET_LANGUAGE = "akkadian"
 # Shorter fragments are not worth looking for.
 MIN_SOURCE_LENGTH = 10
+HELD_OUT_SHARE = 0.1
 
 
 def first_mentions(texts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     """
     outputs = Outputs(spark, out_dir)
     texts, pages = run_all(
-        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS))),
-        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES))),
+        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS, multi_line=True))),
+        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES, multi_line=True))),
     )
     mined = outputs.table("mined_translations", mine(texts, pages).drop("catalog_label", TARGET))
     seed = texts.dropna(subset=TARGET).select("text_id", *normalised_sides().values(), F.lit(DEFAULT_LANGUAGE))
@@ -83,12 +86,16 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
 def batch_translate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Translate every quotation and every untranslated tablet into English, each by the model of its language.
 
-    The models are word lexicons learned from the tablets that have a known translation: from their own sentences,
-    and from the foreign quotations mined for them. English passes through unchanged.
+    The models are word lexicons learned from ``sentence_pairs`` and from the tablets that have a known translation.
+    English passes through unchanged. A tenth of the pairs and tablets is held out, and each language's mean BLEU and
+    share of untranslated words on it are written as ``holdout_scores``.
     """
+    outputs = Outputs(spark, out_dir)
     texts = tablets(spark, data_dir)
-    examples = _translation_examples(texts.where(has_text(TARGET)), _pages(spark, data_dir))
-    lexicon = Outputs(spark, out_dir).table("lexicon", fit_lexicon(examples))
+    examples = checkpoint(_translation_examples(texts, load(spark, data_dir, "sentence_pairs")))
+    is_held_out = group_holdout(["origin", "example_id"], HELD_OUT_SHARE)
+    lexicon = outputs.table("lexicon", fit_lexicon(examples.where(~is_held_out)))
+    outputs.json("holdout_scores", _translation_scores(examples.where(is_held_out), lexicon))
 
     quote_id = composite_id(*PAGE, "quote_no", separator="#")
     untranslated = texts.where(has_text(SOURCE) & ~has_text(TARGET))
@@ -97,17 +104,27 @@ def batch_translate(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "tablet": untranslated.select(composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE),
     }
     passages = _by_origin(origins, "passage_id", "language", "source_text")
-    return passages.withColumn("english_text", translate("source_text", "language", lexicon))
+    return translate(passages, ["origin", "passage_id"], "source_text", lexicon, "english_text")
 
 
-def _translation_examples(translated: DataFrame, pages: DataFrame) -> DataFrame:
-    sentences = corpus.align_sentences(translated, [], SOURCE, TARGET)
-    foreign = mine(translated, pages).where(F.col("language") != DEFAULT_LANGUAGE)
+def _translation_examples(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs whose source is English already would teach words to translate into themselves."""
+    sentences = corpus.align_sentences(texts.where(has_text(TARGET)), ["text_id"], SOURCE, TARGET)
+    foreign = pairs.where(F.col("source_language") != DEFAULT_LANGUAGE).where("source_text != target_text")
     origins = {
-        "tablet": sentences.select(F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"),
-        "quotation": foreign.select("language", "mined_text", TARGET),
+        "tablet": sentences.select("text_id", F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"),
+        "pair": spread(foreign).select("pair_id", "source_language", "source_text", "target_text"),
     }
-    return _by_origin(origins, "language", "source", "target")
+    examples = _by_origin(origins, "example_id", "language", "source", "target")
+    return examples.where(has_text("source") & has_text("target"))
+
+
+def _translation_scores(examples: DataFrame, lexicon: DataFrame) -> DataFrame:
+    distinct = examples.withColumn("example", F.xxhash64(*examples.columns)).dropDuplicates(["example"])
+    translated = translate(distinct, ["example"], "source", lexicon)
+    scored = bleu(translated, ["example", "language", "untranslated_share"], "target", "translation")
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("bleu", "untranslated_share"))
+    return scored.groupBy("language").agg(F.count("*").alias("n_sentences"), *means)
 
 
 def _by_origin(origins: Mapping[str, DataFrame], *names: str) -> DataFrame:

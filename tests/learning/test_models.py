@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from foldwright.learning import blending, crossval, estimators, inference, metrics, ridge, translation
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
 from foldwright.learning.stages import TableEncoder, ZeroFilledVector
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import area_under_roc, assert_same_rows, frame_of, rows_of
+
+PASSAGES = "id int, text string, language string"
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,40 @@ def test_a_saved_model_predicts_the_same_from_raw_columns(planted, tmp_path):
     assert all(((scored[name] > 0.5) == scored.label).mean() > 0.9 for name in ("logistic", "tree"))
 
 
+def test_models_tell_all_of_300_levels_apart(table):
+    effects = np.random.default_rng(0).normal(size=300)
+    rows = table("id int, c string, y double", [(n, f"level {n % 300}", effects[n % 300]) for n in range(3600)])
+    learners = {"ridge": estimators.ridge(0.1), "tree": estimators.decision_tree(REGRESSION)}
+    encoder = TableEncoder([], ["c"], target="y")
+    models = fit_models(rows.where("id < 3000"), estimators.for_label(learners, "y"), encoder)
+    unseen = frame_of(models.transform(rows.where("id >= 3000")))
+    assert all(((unseen[name] - unseen.y) ** 2).mean() < 0.05 * unseen.y.var() for name in learners)
+
+
+def test_the_auc_of_a_support_vector_machine_is_that_of_its_margins(planted):
+    noisy = planted.withColumn("label", (F.col("y") > 5 + (F.col("id") % 7 - 3) * 15).cast("int"))
+    vectors = ZeroFilledVector.of(inputs=["a", "b"], output="features").transform(noisy)
+    models = fit_models(vectors, {"svm": estimators.linear_svm()})
+    svm, scored = estimators.fitted_model(models, "svm"), models.transform(vectors).drop("features")
+    rows = frame_of(scored)
+    margins = rows[["a", "b"]] @ svm.coefficients.toArray() + svm.intercept
+    assert ((rows.svm > 0.5) == (margins > 0)).all()
+    assert metrics.auc(scored, [], "label", "svm").first().auc == pytest.approx(area_under_roc(rows.label, margins))
+
+
+def test_tuning_finds_the_depth_that_an_interaction_needs(planted):
+    rows = planted.withColumns({"y": ((F.col("a") > 0.3) != (F.col("b") > -0.4)).cast("int"), "fold": F.col("id") % 2})
+    trials = crossval.tune(
+        rows,
+        lambda depth: estimators.boosted(CLASSIFICATION, trees=3, depth=depth).on(label="y"),
+        crossval.search_space({"depth": [1, 3]}),
+        folds=2,
+        score=lambda name: metrics.confusion_scores("y", name)["accuracy"],
+        prepare=TableEncoder(["a", "b"]),
+    )
+    assert [trial.setting["depth"] for trial in trials] == [3, 1] and trials[0].score > 0.9 > 0.75 > trials[1].score
+
+
 def test_no_fold_is_predicted_by_a_model_that_saw_it(table):
     rows = table("fold int, y double, x double", [(0, 0.0, 1.0), (1, 3.0, 1.0), (2, 12.0, 1.0), (None, 999.0, 1.0)])
     learners = {"pred": estimators.decision_tree(REGRESSION).on(label="y")}
@@ -113,9 +149,8 @@ def test_weight_grids_are_complete_and_bounded():
 def test_symmetric_predictions_ignore_the_order_of_inputs(table):
     rows = table("id int, a double, b double", [(1, 1.0, 5.0), (2, 5.0, 1.0)])
     swap = {"a": F.col("b"), "b": F.col("a")}
-    averaged = blending.symmetric_predict(
-        rows, ["id"], swap, lambda df: df.withColumn("pred", 2 * F.col("a")), ["pred"]
-    )
+    predicted = blending.both_orders(rows, swap).withColumn("pred", 2 * F.col("a"))
+    averaged = blending.mean_of_orders(predicted, ["id"], ["pred"])
     assert_same_rows(averaged, [(1, 6.0), (2, 6.0)])
 
 
@@ -134,7 +169,14 @@ def test_a_lexicon_recovers_a_planted_cipher(table):
     lexicon = translation.fit_lexicon(
         table("language string, source string, target string", [*pairs, ("x", "s1", ""), ("x", None, "t")])
     )
-    unseen = table("text string, language string", [("S7 s29, name", "x"), ("s7", "english"), (None, "x")])
-    assert_same_rows(
-        unseen.select(translation.translate("text", "language", lexicon)), [("t7 t29 name",), ("s7",), (None,)]
-    )
+    unseen = table(PASSAGES, [(1, "S7 s29, name s7", "x"), (2, "s7", "english"), (3, None, "x")])
+    translated = translation.translate(unseen, ["id"], "text", lexicon).drop("text", "language")
+    assert_same_rows(translated, [(1, "t7 t29 name t7", 0.25), (2, "s7", None), (3, None, None)])
+
+
+def test_a_lexicon_keeps_every_word(spark, table, any_size):
+    pairs = spark.range(60_000).selectExpr("'x' AS language", "'s' || id AS source", "'t' || id AS target")
+    numbers = range(0, 60_000, 7)
+    passage = table(PASSAGES, [(1, " ".join(f"s{number}" for number in numbers), "x")])
+    (row,) = translation.translate(passage, ["id"], "text", translation.fit_lexicon(pairs)).collect()
+    assert row.translation.split() == [f"t{number}" for number in numbers]

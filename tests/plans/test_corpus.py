@@ -99,10 +99,13 @@ def test_augment_keeps_lineage_and_rates(spark, messy_dir):
         assert abs(sum(row[flag] for row in rows) / len(usable) - 0.5) < 2 / math.sqrt(len(usable))
 
 
-def test_batch_translate_routes_by_language(spark, data_dir):
-    result = frame_of(corpus.batch_translate(spark, data_dir))
+def test_batch_translate_routes_by_language_and_is_right_on_held_out_pairs(spark, data_dir, tmp_path):
+    result = frame_of(corpus.batch_translate(spark, data_dir, str(tmp_path)))
     is_english = result.language == "english"
     assert not result.duplicated(["origin", "passage_id"]).any() and result.english_text.notna().all()
     assert (result.english_text == result.source_text)[is_english].all()
+    assert (result.untranslated_share.isna() == is_english).all()
     changed = (result.english_text != result.source_text)[~is_english].groupby(result.language).mean()
     assert set(changed.index) == {"akkadian", "french", "german", "turkish"} and changed.min() > 0.8
+    scores = frame_of(spark.read.json(str(tmp_path / "holdout_scores"))).set_index("language")
+    assert scores.mean_bleu[["french", "german", "turkish"]].min() > 0.15, scores
