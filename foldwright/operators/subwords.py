@@ -1,20 +1,17 @@
 """Learning a subword vocabulary by byte-pair merging.
 
-The corpus is first reduced to its distinct words with their counts. While that table is large, each Spark pass
-counts all pairs and accepts as many leading merges as are provably the next ones. Words that have become a
-single symbol drop out, and once the rest is measured to be small the remaining merges are finished in memory.
-The merges are exactly those of the one-at-a-time algorithm.
+The corpus is reduced to its distinct words with their counts, and to a table of pair counts. Each pass is one Spark
+job: it corrects the pair counts for just the words that recent merges have changed, and accepts as many leading merges
+as are provably the next ones. Both tables are stored anew every few passes. The merges are exactly those of the
+one-at-a-time algorithm.
 
 A word is spelled with every symbol between two spaces, so that a plain left-to-right replace fuses a pair.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,12 +19,11 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, constant
 from foldwright.functions.text import SPACE, WORD_CHARACTERS, matches
-from foldwright.runtime import checkpoint
+from foldwright.runtime import checkpoint, in_parallel
 
 # Entries that sequence models need besides the learned ones.
 RESERVED_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
-# The word table is collected only when its spellings have at most this many characters.
-IN_MEMORY_CHARACTERS = 1_500_000
+PASSES_PER_CHECKPOINT = 12
 _PAIRS_PER_PASS = 512
 
 
@@ -48,14 +44,18 @@ class SubwordModel:
     size_limit: int
     vocabulary: dict[str, int]
     merges: list[Merge] = field(default_factory=list)
+    passes: int = 0
 
     @property
     def is_full(self) -> bool:
         return len(self.vocabulary) >= self.size_limit
 
-    def extend(self, merges: Iterator[Merge]) -> None:
-        """Take merges until the vocabulary is full."""
-        while not self.is_full and (merge := next(merges, None)):
+    def extend(self, merges: Iterable[Merge]) -> None:
+        """Take the merges of one pass until the vocabulary is full."""
+        self.passes += 1
+        for merge in merges:
+            if self.is_full:
+                break
             self.merges.append(merge)
             self.vocabulary.setdefault(merge.left + merge.right, len(self.vocabulary))
 
@@ -69,21 +69,42 @@ def train_bpe(corpus: DataFrame, text: ColumnRef, vocab_size: int = 5000) -> Sub
     entries = [*RESERVED_TOKENS, *sorted(symbol for (symbol,) in alphabet.collect())]
     model = SubwordModel(vocab_size, {entry: index for index, entry in enumerate(entries)})
 
+    totals, applied = checkpoint(_summed(_pairs(words))), 0
     while not model.is_full:
-        if (words.agg(F.sum(F.length("spelling"))).collect()[0][0] or 0) <= IN_MEMORY_CHARACTERS:
-            model.extend(_merge_in_memory(words.collect()))
+        respelled = _respelled(words, model.merges[applied:])
+        current = _summed(totals.union(_pair_changes(respelled)))
+        if model.passes % PASSES_PER_CHECKPOINT == 0 and model.passes:
+            unfinished = respelled.where(F.col("fused").contains("  ")).selectExpr("fused AS spelling", "count")
+            words, totals = in_parallel(checkpoint, [unfinished, current])
+            current, applied = totals, len(model.merges)
+        if not (ranking := _leading_pairs(current)):
             break
-        batch = certain_merges(_leading_pairs(words), model.vocabulary)
-        model.extend(iter(batch))
-        rewrites = constant([merge.rewrite for merge in batch], "array<array<string>>")
-        fused = F.aggregate(rewrites, F.col("spelling"), lambda spelling, rule: F.replace(spelling, rule[0], rule[1]))
-        words = checkpoint(words.where(F.col("spelling").contains("  ")).withColumn("spelling", fused))
+        model.extend(certain_merges(ranking, model.vocabulary))
     return model
 
 
-def _leading_pairs(words: DataFrame) -> list[Merge]:
-    pairs = words.select(F.explode(matches("spelling", "(?= ([^ ]+  [^ ]+) ) ", 1)).alias("pair"), "count")
-    totals = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
+def _respelled(words: DataFrame, merges: Sequence[Merge]) -> DataFrame:
+    """Add ``fused``, the spelling after the merges. The generator keeps Spark from computing it again in filters."""
+    rewrites = constant([merge.rewrite for merge in merges], "array<array<string>>")
+    fused = F.aggregate(rewrites, F.col("spelling"), lambda spelling, rule: F.replace(spelling, rule[0], rule[1]))
+    return words.withColumn("fused", F.explode(F.array(fused)))
+
+
+def _pair_changes(respelled: DataFrame) -> DataFrame:
+    """The pairs that changed words lose, counted negative, and those that they now have."""
+    versions = F.create_map("spelling", -F.col("count"), "fused", "count")
+    return _pairs(respelled.where("fused != spelling").select(F.explode(versions).alias("spelling", "count")))
+
+
+def _pairs(words: DataFrame) -> DataFrame:
+    return words.select(F.explode(matches("spelling", "(?= ([^ ]+  [^ ]+) ) ", 1)).alias("pair"), "count")
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("pair").agg(F.sum("count").alias("count")).where("count > 0")
+
+
+def _leading_pairs(totals: DataFrame) -> list[Merge]:
     sides = totals.select(
         *(F.substring_index("pair", "  ", end).alias(side) for side, end in (("left", 1), ("right", -1))), "count"
     )
@@ -112,33 +133,3 @@ def certain_merges(ranking: Sequence[Merge], vocabulary: dict[str, int]) -> list
             rights.add(merge.right)
             fused.add(symbol)
     return batch[:1] + [merge for merge in batch[1:] if merge.count > floor]
-
-
-def _merge_in_memory(words: Sequence[tuple[str, int]]) -> Iterator[Merge]:
-    """Yield merges one by one, recounting only the words that each one touches."""
-    spellings = [spelling for spelling, _ in words]
-    totals, holders = Counter(), defaultdict(set)
-
-    def tally(index: int, sign: int) -> list[tuple[str, str]]:
-        pairs = list(pairwise(spellings[index][1:-1].split("  ")))
-        for pair in pairs:
-            totals[pair] += sign * words[index][1]
-            holders[pair].add(index)
-        return pairs
-
-    for index in range(len(words)):
-        tally(index, 1)
-    queue = sorted((-total, pair) for pair, total in totals.items())
-    while queue:
-        priority, pair = heapq.heappop(queue)
-        if totals[pair] != -priority:
-            continue
-        merge, touched = Merge(*pair, totals[pair]), set()
-        yield merge
-        for index in holders.pop(pair):
-            touched.update(tally(index, -1))
-            spellings[index] = spellings[index].replace(*merge.rewrite)
-            touched.update(tally(index, 1))
-        for changed in touched:
-            if totals[changed] > 0:
-                heapq.heappush(queue, (-totals[changed], changed))

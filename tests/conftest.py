@@ -62,7 +62,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(spatial, "CROWDED_SCENE", 12)
     monkeypatch.setattr(nearest, "REGION_ROWS", 40)
     monkeypatch.setattr(mentions, "MATCHER_CHARACTERS", 60)
-    monkeypatch.setattr(subwords, "IN_MEMORY_CHARACTERS", 0)
+    monkeypatch.setattr(subwords, "PASSES_PER_CHECKPOINT", 2)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

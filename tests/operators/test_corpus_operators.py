@@ -22,6 +22,16 @@ def test_byte_pair_merges_equal_the_one_at_a_time_algorithm(table, any_size, alp
     assert model.merges == brute_force.byte_pair_merges(texts, vocab_size) and len(model.vocabulary) == vocab_size
 
 
+def test_byte_pair_merges_are_exact_on_thousands_of_distinct_words(table):
+    generator = random.Random(3)
+    alphabet = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
+    lexicon = ["".join(generator.choices(alphabet, range(5, 45), k=generator.randint(2, 8))) for _ in range(4000)]
+    texts = [" ".join(generator.choices(lexicon, k=100)) for _ in range(150)]
+    model = subwords.train_bpe(table("text string", zip(texts, strict=True)), "text", 125)
+    assert model.merges == brute_force.byte_pair_merges(texts, 125)
+    assert subwords.PASSES_PER_CHECKPOINT < model.passes < len(model.merges)
+
+
 def test_batches_of_merges_are_right_even_when_counts_tie():
     batched = 0
     for seed in range(1500):
