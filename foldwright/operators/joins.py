@@ -61,7 +61,9 @@ class Dimension:
 
         hot = checkpoint(_heaviest_keys(facts, on, min(rows_per_task or ROWS_PER_SALT, ROWS_PER_SALT)))
         salts = F.col("_salts")
-        salted = _with_salt_counts(facts, on, hot).withColumn("_salt", F.pmod(F.xxhash64(*_hashable(facts)), salts))
+        # The input partition tells equal rows apart, and unlike a random number it is the same when a task is retried.
+        salt = F.pmod(F.xxhash64(*_hashable(facts), F.spark_partition_id()), salts)
+        salted = _with_salt_counts(facts, on, hot).withColumn("_salt", salt)
         copied = _with_salt_counts(table, keys, hot).withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted.drop("_salts").join(copied.drop("_salts"), same_key & (F.col("_salt") == F.col("_copy")), how)
         return joined.drop(*keys, "_salt", "_copy")

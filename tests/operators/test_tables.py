@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from foldwright.operators import cleaning, joins, profiling, projection, reshape, summaries, validation
+from foldwright.runtime import checkpoint
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -151,3 +152,10 @@ def test_output_faults(table):
         validation.require_no_faults(faults)
     with pytest.raises(validation.InvalidOutput, match="broken: sums to one$"):
         validation.require_rows(given, {"has id": F.col("id") > 0, "sums to one": validation.sums_to(["v", "v"])})
+
+
+def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, table, as_if_huge):
+    facts = spark.range(0, 100_000, numPartitions=32).select(F.lit(1).alias("key"))
+    joined = joins.lookup(checkpoint(facts), table("key int, value string", [(1, "one")]), ["key"])
+    loads = [size for _, size in joined.where("value = 'one'").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 100_000 and max(loads) <= 50_000
