@@ -122,6 +122,11 @@ class Sequences:
         """Drop columns."""
         return replace(self, frame=self.frame.drop(*names))
 
+    def where(self, condition: Column) -> Sequences:
+        """Keep some of the rows. Blocks are cut anew, since they count on consecutive positions."""
+        kept = replace(self, frame=self.frame.where(condition))
+        return sequences(checkpoint(kept.rows), self.keys, self.order) if self.block_rows else kept
+
     def derive(self, *features: RowFeatures) -> Sequences:
         """Add windowed columns. All of them share one shuffle and one sort."""
         frame, window = self.frame, self._window

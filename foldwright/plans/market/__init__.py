@@ -10,7 +10,8 @@ from foldwright.plans.market.features import (
     volatility_regime,
 )
 from foldwright.plans.market.forecast import allocation_model
-from foldwright.plans.market.strategy import backtest, live_allocations, sized_positions
+from foldwright.plans.market.live import live_allocations, live_forecasts, train_live_forecaster
+from foldwright.plans.market.strategy import backtest, sized_positions
 
 __all__ = [
     "allocation_model",
@@ -18,10 +19,12 @@ __all__ = [
     "ema_macd",
     "gap_fill",
     "live_allocations",
+    "live_forecasts",
     "oscillators",
     "sequence_windows",
     "sized_positions",
     "time_splits",
+    "train_live_forecaster",
     "trend_features",
     "volatility_regime",
 ]

@@ -1,4 +1,4 @@
-"""Sizing positions by a bought forecast, on history and on live bars."""
+"""Sizing positions by a bought forecast, and how that would have fared."""
 
 from __future__ import annotations
 
@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.functions.sizing import RULE_WEIGHTS
 from foldwright.operators.backtest import allocate, strategy_curves, strategy_report
 from foldwright.plans.market.features import BAR, PRICE, price_series
-from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
-from foldwright.streaming.allocation import allocation_stream
-from foldwright.streaming.files import BATCH_BYTES, append_to_table, catch_up, read_arrivals
 
 FORECAST = "vendor_forecast"
 
@@ -26,14 +23,3 @@ def backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     series = allocate(price_series(spark, data_dir, FORECAST), PRICE, FORECAST)
     curves = Outputs(spark, out_dir).table("equity_curves", strategy_curves(series))
     return strategy_report(curves, ["symbol"], "bar_time")
-
-
-def live_allocations(
-    spark: SparkSession, inbox_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Decide an allocation for each bar that has arrived since the last run, and return all decisions so far."""
-    outputs = Outputs(spark, out_dir)
-    bars = read_arrivals(spark, inbox_dir, schemas.MARKET_BARS, batch_bytes)
-    decisions = allocation_stream(bars, "symbol", "bar_time", "received_at", PRICE, FORECAST)
-    catch_up(append_to_table(decisions, outputs, "allocations"))
-    return outputs.read("allocations", decisions.schema)

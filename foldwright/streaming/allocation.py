@@ -1,80 +1,88 @@
-"""Position sizing on a stream of price bars."""
+"""Indicators and decisions on a stream of price bars.
+
+Each batch is joined to the stored last bars of every series and goes through the same :mod:`sequences` operators as a
+table does. So a symbol that fills most of a batch is cut into blocks like any other long series.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from foldwright.functions.columns import column
+from foldwright.functions.columns import column, columns
 from foldwright.functions.numeric import positive
-from foldwright.functions.sizing import position_sizes
-from foldwright.operators.backtest import SIZING_BARS
-from foldwright.operators.indicators import BARS_PER_YEAR
-from foldwright.operators.sequences import exponential_average
-
-_FAST_WEIGHT = 2 / (12 + 1)
-_SLOW_WEIGHT = 2 / (26 + 1)
-_SLICE_ROWS = 100_000
-_MEASURES = "forecast double, last_return double, macd double, dist_from_high double, vol double"
-_STATE = "newest bigint, fast double, slow double, prices array<double>"
-
-
-def allocation_stream(
-    bars: DataFrame, key: str, time: str, arrival: str, price: str, forecast: str | Transformer
-) -> DataFrame:
-    """``macd``, ``dist_from_high``, ``vol`` and ``allocation`` of each bar that is newer than all before it.
-
-    Repeats, late bars and corrections of accepted bars are dropped, since their decision has been made. Per key
-    the state is a year of prices and two averages. ``forecast`` is a column of the stream, or a fitted model that
-    adds ``forecast`` from those three indicators and ``last_return``.
+from foldwright.operators.reshape import stack
+from foldwright.operators.sequences import RowFeatures, Sequences, sequences
+from foldwright.runtime import checkpoint
+from foldwright.sources.outputs import Outputs
+from foldwright.streaming.files import append_with_memory
+
+
+class BarColumns(NamedTuple):
+    """Which columns name a bar's series, its time, the time at which it arrived, and its price."""
+
+    key: str
+    time: str
+    arrival: str
+    price: str
+
+
+def accepted_bars(deliveries: DataFrame, names: BarColumns) -> Sequences:
+    """The bars with a usable price that were newer on arrival than all accepted before them, in time order.
+
+    Repeats, late bars and corrections of accepted bars are dropped, since their decision has been made.
     """
-    given = column(forecast) if isinstance(forecast, str) else F.lit(None)
-    ticks = bars.select(column(key), column(time), column(arrival), positive(price), given.cast("double"))
-    ticks = ticks.toDF("key", "time", "arrival", "price", "forecast").where(F.col("price").isNotNull())
-    key_type, time_type = (kind for _, kind in ticks.dtypes[:2])
-    schema = f"key {key_type}, time {time_type}, {_MEASURES}"
-    measured = (
-        ticks.groupBy("key")
-        .applyInPandasWithState(_advance, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    if not isinstance(forecast, str):
-        measured = forecast.transform(measured.drop("forecast"))
-    allocation = position_sizes("forecast", "vol")["allocation"].alias("allocation")
-    return measured.select(
-        F.col("key").alias(key), F.col("time").alias(time), "macd", "dist_from_high", "vol", allocation
+    bar = [names.key, names.time]
+    others = [names.arrival, *(name for name in deliveries.columns if name not in (*bar, names.arrival))]
+
+    def first_deliveries(rows: DataFrame) -> DataFrame:
+        earliest = rows.groupBy(*columns(bar)).agg(F.min(F.struct(*columns(others))).alias("_first"))
+        return earliest.select(*columns(bar), "_first.*")
+
+    usable = deliveries.where(positive(names.price).isNotNull())
+    arrivals = sequences(usable, [names.key], [names.arrival, names.time], first_deliveries)
+    newest = arrivals.running("max", {"_newest": names.time})
+    return newest.where(column(names.time) == F.col("_newest")).without("_newest")
+
+
+def decide_per_bar(
+    bars: DataFrame,
+    outputs: Outputs,
+    name: str,
+    names: BarColumns,
+    features: Sequence[RowFeatures],
+    decide: Callable[[DataFrame], DataFrame],
+    averages: Mapping[str, int] | None = None,
+) -> DataStreamWriter:
+    """A sink that writes, once, what ``decide`` makes of each of the :func:`accepted_bars`.
+
+    ``decide`` sees the bars with their ``features``, which may only look back, and with the exponential ``averages``
+    of the price, named with their spans. Per series, just as many bars are remembered as the features look back.
+    """
+    averages = averages or {}
+    history = max([1, *(feature.before for feature in features)])
+    marks = RowFeatures(
+        lambda w: {
+            "is_oldest": F.lag(F.lit(True)).over(w).isNull(),
+            "is_recent": F.lead(F.lit(True), history).over(w).isNull(),
+        },
+        before=1,
+        after=history,
     )
+    # A remembered bar has no arrival time, which puts it before all new ones.
+    memory = bars.drop(names.arrival).withColumns(dict.fromkeys(averages, F.lit(None).cast("double"))).schema
 
+    def step(batch: DataFrame, remembered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        series = accepted_bars(stack([batch, remembered]), names).derive(*features, marks)
+        for average, span in averages.items():
+            # An average starts at its first value, so the oldest remembered bar stands in for all before it.
+            resumed = F.coalesce(F.when(F.col("is_oldest"), F.col(average)), column(names.price))
+            series = series.with_columns({"_value": resumed}).without(average).settled().ema("_value", {average: span})
+        rows = checkpoint(series.rows)
+        return decide(rows.where(column(names.arrival).isNotNull())), rows.where("is_recent").select(*memory.names)
 
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Process one key's share of a batch, whose size the source limits."""
-    newest, fast, slow, history = state.get if state.exists else (np.iinfo(np.int64).min, None, None, [])
-    ticks = pd.concat(chunks).sort_values(["arrival", "time"])
-    micros = ticks["time"].to_numpy("datetime64[us]").astype(np.int64)
-    newest_so_far = np.maximum.accumulate(np.concatenate([[newest], micros]))
-    ticks = ticks[micros > newest_so_far[:-1]]
-    for start in range(0, len(ticks), _SLICE_ROWS):
-        part = ticks[start : start + _SLICE_ROWS]
-        fresh = part["price"].to_numpy()
-        fasts = exponential_average(fresh, _FAST_WEIGHT, fast)
-        slows = exponential_average(fresh, _SLOW_WEIGHT, slow)
-        known = np.concatenate([history, fresh])
-        fast = float(fasts[-1])
-        slow = float(slows[-1])
-        history = known[-BARS_PER_YEAR:].tolist()
-        state.update((int(newest_so_far[-1]), fast, slow, history))
-        # Leading NaNs give every fresh bar a full window, and make the statistics of unfilled windows missing.
-        prices = np.concatenate([np.full(BARS_PER_YEAR, np.nan), known])
-        returns = prices[1:] / prices[:-1] - 1
-        yield part[["key", "time", "forecast"]].assign(
-            last_return=returns[-len(fresh) :],
-            macd=fasts - slows,
-            dist_from_high=100 * (fresh / sliding_window_view(prices, BARS_PER_YEAR)[-len(fresh) :].max(axis=1) - 1),
-            vol=sliding_window_view(returns, SIZING_BARS)[-len(fresh) :].std(axis=1, ddof=1),
-        )
+    return append_with_memory(bars.where(column(names.arrival).isNotNull()), outputs, name, memory, step)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from foldwright.runtime import run_all
 from foldwright.sources.outputs import Outputs
+from foldwright.sources.tables import write_table
 
 BATCH_BYTES = 256 * 2**20
 
+Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES, file_format: str = "parquet"
@@ -21,15 +25,12 @@ def read_arrivals(
     return reader.option("maxBytesPerTrigger", batch_bytes).load(folder)
 
 
-def without_repeats(stream: DataFrame, keys: Sequence[str], remember: str | None = "90 days") -> DataFrame:
-    """Let each key through once. Keys are forgotten after ``remember``, which bounds the state, or never with none.
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key through once, however late it comes again.
 
-    That time is counted from when a row is processed, not from any time in it, so no row is ever dropped as late.
+    Keys are never forgotten, so the state belongs on disk: use the RocksDB state store, as ``session`` does.
     """
-    if remember is None:
-        return stream.dropDuplicates(list(keys))
-    stamped = stream.withColumn("_processed_at", F.current_timestamp()).withWatermark("_processed_at", remember)
-    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_processed_at")
+    return stream.dropDuplicates(list(keys))
 
 
 def append_to_table(stream: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
@@ -43,6 +44,26 @@ def keep_table_current(aggregate: DataFrame, outputs: Outputs, name: str) -> Dat
     return writer.foreachBatch(lambda totals, _: outputs.table(name, totals))
 
 
+def append_with_memory(
+    stream: DataFrame, outputs: Outputs, name: str, memory: StructType, step: Step
+) -> DataStreamWriter:
+    """A sink for work that needs earlier rows, and may use every batch operator on them.
+
+    ``step`` takes a batch and the table, of the schema ``memory``, that it left after the batch before. It returns the
+    rows to add to the table ``name``, and what to remember. A batch has its own folder of rows and leaves the memory
+    that it read untouched, so repeating it after a failure changes nothing.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        rows, remembered = step(batch, outputs.read(f"memory/{name}/{(number + 1) % 2}", memory))
+        run_all(
+            lambda: write_table(rows, outputs.path(f"{name}/batch_no={number}"), mode="overwrite"),
+            lambda: write_table(remembered, outputs.path(f"memory/{name}/{number % 2}"), mode="overwrite"),
+        )
+
+    return _resumable(stream, outputs, name).foreachBatch(process)
+
+
 def catch_up(*sinks: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. The next run resumes from there."""
     queries = []

@@ -10,13 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.learning.stages import LinearModel
 from foldwright.plans import market, reviews
 from foldwright.plans.reviews.models import fit_sentiment
 from foldwright.plans.reviews.text import distinct_reviews
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
-from foldwright.streaming.allocation import allocation_stream
+from foldwright.streaming.allocation import BarColumns, accepted_bars
 from foldwright.streaming.files import append_to_table, catch_up, read_arrivals
 from foldwright.streaming.labels import label_trend_stream
 from tests.support import assert_same_rows, frame_of, read_frame
@@ -34,7 +33,15 @@ def in_arrival_order(folder, name, *order):
     return pq.read_table(f"{folder}/{name}.parquet").sort_by([(column, "ascending") for column in order])
 
 
-def test_allocations_match_a_replay_of_the_accepted_bars(spark, messy_dir, tmp_path):
+def blended_size(forecast, vol):
+    kelly = (0.25 * forecast / vol**2).where(vol != 0, 1)
+    target = (np.where(forecast > 0, 0.16, 0.08) / vol).where(vol != 0, 1)
+    threshold = np.where(forecast < 0, 0.5, 1) + 20 * forecast
+    size = 0.3 * kelly.clip(0, 2) + 0.3 * target.clip(0, 2) + 0.4 * threshold.clip(0, 2)
+    return size.where(forecast.notna() & vol.notna(), 1.0)
+
+
+def test_allocations_match_a_replay_of_the_accepted_bars(spark, messy_dir, tmp_path, any_size):
     arrivals = in_arrival_order(messy_dir, "market_bars", "received_at", "bar_time")
     inbox = tmp_path / "inbox"
     for cuts in ([(0, 7), (7, 2000)], [(1990, None)], []):
@@ -51,24 +58,49 @@ def test_allocations_match_a_replay_of_the_accepted_bars(spark, messy_dir, tmp_p
         vol = price.pct_change().rolling(20).apply(lambda returns: returns.std(ddof=1), raw=True)
         expected.append(
             own[["symbol", "bar_time"]].assign(
-                macd=macd, dist_from_high=100 * (price / price.rolling(252).max() - 1), vol=vol
+                macd=macd,
+                dist_from_high=100 * (price / price.rolling(252).max() - 1),
+                vol=vol,
+                allocation=blended_size(own.vendor_forecast, vol),
             )
         )
     actual = frame_of(result).sort_values(["symbol", "bar_time"], ignore_index=True)
-    pd.testing.assert_frame_equal(actual.drop(columns="allocation"), pd.concat(expected, ignore_index=True), rtol=1e-9)
+    pd.testing.assert_frame_equal(actual, pd.concat(expected, ignore_index=True), rtol=1e-9)
     assert result.where(F.isnan("vol")).count() == 0 and (actual.allocation[actual.vol.isna()] == 1).all()
 
 
-def test_a_model_can_supply_the_forecast(spark, tiny_dir, tmp_path):
-    deliver(tmp_path / "inbox", in_arrival_order(tiny_dir, "market_bars", "received_at"))
-    bars = read_arrivals(spark, str(tmp_path / "inbox"), schemas.MARKET_BARS)
-    outputs = Outputs(spark, str(tmp_path / "out"))
-    gloom = LinearModel.of(output="forecast", intercept=-1.0, slopes={"last_return": 0.1})
-    decisions = allocation_stream(bars, "symbol", "bar_time", "received_at", "close_price", gloom)
-    catch_up(append_to_table(decisions, outputs, "allocations"))
-    assert np.allclose(
-        frame_of(outputs.read("allocations", decisions.schema).where("vol BETWEEN 1e-9 AND 0.04")).allocation, 0.6
-    )
+def test_a_symbol_that_fills_a_batch_is_spread_over_tasks(spark, as_if_huge):
+    ticks = spark.range(2000).selectExpr("'hot' AS key", "id AS time", "id AS arrival", "1.0D + id AS price")
+    averaged = accepted_bars(ticks, BarColumns(*ticks.columns)).ema("price", {"average": 12}).rows
+    loads = [size for _, size in averaged.where("average > 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000 and max(loads) < 1000
+
+
+@pytest.mark.training
+def test_live_forecasts_have_skill_and_ignore_batches_and_restarts(spark, data_dir, tmp_path):
+    model_dir = str(tmp_path / "model")
+    saved = market.train_live_forecaster(spark, data_dir, model_dir).first()
+    arrivals = in_arrival_order(data_dir, "market_bars", "received_at", "bar_time")
+
+    def run(name, *parts):
+        for part in parts:
+            deliver(tmp_path / name, part)
+            result = market.live_forecasts(spark, str(tmp_path / name), model_dir, str(tmp_path / f"{name} out"))
+        return frame_of(result).sort_values(["symbol", "bar_time"], ignore_index=True)
+
+    late = len(arrivals) * 9 // 10
+    at_once = run("whole", arrivals)
+    pd.testing.assert_frame_equal(run("parts", arrivals[:late], arrivals[late - 5 :]), at_once, rtol=1e-12)
+
+    bars = read_frame(data_dir, "market_bars").query("close_price > 0").sort_values(["received_at", "bar_time"])
+    bars = bars[~(bars.bar_time <= bars.groupby("symbol").bar_time.cummax().groupby(bars.symbol).shift())]
+    assert saved.history_end == bars.received_at.iloc[4 * len(bars) // 5] and "vendor_forecast" not in saved.features
+    bars = bars.assign(next_return=bars.groupby("symbol").close_price.shift(-1) / bars.close_price - 1)
+    both = at_once.merge(bars[bars.received_at >= saved.history_end], how="outer", validate="1:1")
+    assert both.received_at.notna().all() and np.isfinite(both.forecast).all()
+    assert np.allclose(both.allocation, blended_size(both.forecast, both.vol))
+    assert both.forecast.corr(both.next_return) > 0
+    assert ((both.forecast - both.next_return) ** 2).mean() < 1.1 * (both.next_return**2).mean()
 
 
 def test_keyword_trends_count_late_reviews_and_ignore_repeats(spark, table, tmp_path):
