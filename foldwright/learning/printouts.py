@@ -18,38 +18,57 @@ from foldwright.sources.media import brightness, each_image
 
 # A patch lies within one column, so that a trace cannot seem to spill past its end.
 _PATCH_ROWS = 7
-_TRAINING_COLUMNS = 16
 _FAINTEST_INK = 0.05
-_GRID_SHARE = 0.3
+_GRID_SHARE = 0.4
+# The steepest slant that is undone, in rows per column, and in how many vertical slices it is measured.
+_MAX_SLANT = 0.03
+_SLANT_SLICES = 64
 # A trace is taken to go on while most of this many consecutive columns show it.
 _CONTINUITY_COLUMNS = 9
 
 
 @dataclass(frozen=True)
 class Printout:
-    """An upright chart with one horizontal strip per channel, zero at the strip's middle and one column per sample."""
+    """A chart of any size that fills its image, with one column per sample.
 
-    channels: Sequence[str]
-    strip_height: int
-    pixels_per_unit: float
+    ``bands`` lists, from the top, the channels of each of some equally high bands, which lie side by side in equally
+    wide panels. A band runs from ``limit`` at its top to ``-limit`` at its bottom. Of two panels of a channel, the
+    later one is read.
+    """
 
-    def row_of(self, values: np.ndarray) -> np.ndarray:
-        return (self.strip_height - 1) / 2 - values * self.pixels_per_unit
+    bands: Sequence[Sequence[str]]
+    limit: float
 
-    def value_at(self, rows: np.ndarray) -> np.ndarray:
-        return ((self.strip_height - 1) / 2 - rows) / self.pixels_per_unit
+    @property
+    def channels(self) -> list[str]:
+        return list(dict.fromkeys(channel for band in self.bands for channel in band))
 
-    def strips(self, image: dict) -> dict[str, np.ndarray]:
-        """How much darker than the paper each pixel of each channel's strip is."""
-        picture = brightness(image)
-        ink = np.maximum(np.median(picture[::3, ::3]) - picture, 0)
-        tops = range(0, len(ink) - self.strip_height + 1, self.strip_height)
-        return {channel: ink[top : top + self.strip_height] for channel, top in zip(self.channels, tops, strict=False)}
+    def row_of(self, values: np.ndarray, height: int) -> np.ndarray:
+        return (1 - values / self.limit) * height / 2
 
+    def value_at(self, rows: np.ndarray, height: int) -> np.ndarray:
+        return (1 - 2 * rows / height) * self.limit
 
-def fit_trace_network(images: DataFrame, traces: DataFrame, layout: Printout) -> PipelineModel:
-    """Learn what a trace looks like from the images whose ``stem`` has true traces (see ``read_traces``)."""
-    truths = traces.where(F.col("channel").isin(list(layout.channels)))
+    def strips(self, image: dict) -> dict[str, np.ndarray]:
+        """How much darker than the paper each pixel of each channel's panel is, with the page set upright."""
+        picture = brightness(image)
+        ink = _upright(np.maximum(np.median(picture[::3, ::3]) - picture, 0))
+        return {
+            channel: panel
+            for channels, band in zip(self.bands, np.array_split(ink, len(self.bands)), strict=True)
+            for channel, panel in zip(channels, np.array_split(band, len(channels), axis=1), strict=True)
+            if panel.size
+        }
+
+
+def fit_trace_network(
+    images: DataFrame, traces: DataFrame, layout: Printout, columns_per_trace: int = 16
+) -> PipelineModel:
+    """Learn what a trace looks like from the images whose ``stem`` has true traces (see ``read_traces``).
+
+    Each true trace gives a seeded sample of at most ``columns_per_trace`` patches on it, and twice as many beside it.
+    """
+    truths = traces.where(F.col("channel").isin(layout.channels))
     truths = truths.groupBy("stem").agg(F.collect_list(F.struct("channel", "samples")).alias("truths"))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +76,9 @@ def fit_trace_network(images: DataFrame, traces: DataFrame, layout: Printout) ->
             strips = layout.strips(image)
             for truth in (truth for truth in image["truths"] if truth["channel"] in strips):
                 name = f"{image['image_id']}/{truth['channel']}"
-                rows = layout.row_of(np.array(truth["samples"], float))
-                yield patch_batch(name, *_labelled_patches(strips[truth["channel"]], rows, patch_sampler(name)))
+                strip = strips[truth["channel"]]
+                rows = layout.row_of(np.array(truth["samples"], float), len(strip))
+                yield patch_batch(name, *_labelled_patches(strip, rows, columns_per_trace, patch_sampler(name)))
 
     patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
     return fit_patch_network(patches, [_PATCH_ROWS, 8, 2])
@@ -69,9 +89,10 @@ def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
-            traces = {channel: _follow_trace(strip, network) for channel, strip in layout.strips(image).items()}
             traces = {
-                channel: layout.value_at(rows).astype(np.float32) for channel, rows in traces.items() if len(rows)
+                channel: layout.value_at(rows, len(strip)).astype(np.float32)
+                for channel, strip in layout.strips(image).items()
+                if len(rows := _follow_trace(strip, network))
             }
             yield pa.record_batch(
                 {
@@ -84,18 +105,35 @@ def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -
     return images.mapInArrow(read, "image_id string, channel string, samples array<float>")
 
 
+def _upright(ink: np.ndarray) -> np.ndarray:
+    """Shift the columns up or down about the middle one by the slant under which the grid lines are sharpest."""
+    height, width = ink.shape
+    starts = np.unique(np.arange(_SLANT_SLICES) * width // _SLANT_SLICES)
+    # Faint and dark ink count the same, so that the grid outweighs the traces.
+    slices = np.add.reduceat(ink > _FAINTEST_INK, starts, axis=1, dtype=np.float32)
+
+    def sheared(picture: np.ndarray, columns: np.ndarray, drop: int) -> np.ndarray:
+        rows = np.arange(height)[:, None] + np.rint((columns / width - 0.5) * drop).astype(int)
+        return np.take_along_axis(picture, rows % height, axis=0)
+
+    middles = starts + width / len(starts) / 2
+    drops = sorted(range(-int(_MAX_SLANT * width), int(_MAX_SLANT * width) + 1), key=abs)
+    best = max(drops, key=lambda drop: sheared(slices, middles, drop).sum(axis=1).var())
+    return sheared(ink, np.arange(width), best) if best else ink
+
+
 def _patches(strip: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     padded = np.pad(strip, [(_PATCH_ROWS // 2, _PATCH_ROWS // 2), (0, 0)])
     return sliding_window_view(padded, _PATCH_ROWS, axis=0)[rows, columns]
 
 
 def _labelled_patches(
-    strip: np.ndarray, true_rows: np.ndarray, sampler: np.random.Generator
+    strip: np.ndarray, true_rows: np.ndarray, n_columns: int, sampler: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patches on the trace, and patches away from it that are drawn in proportion to how dark they are."""
     true_rows = true_rows[: strip.shape[1]]
     printed = np.flatnonzero((true_rows >= 0) & (true_rows <= len(strip) - 1))
-    on_columns = sampler.permutation(printed)[:_TRAINING_COLUMNS]
+    on_columns = sampler.permutation(printed)[:n_columns]
     clutter = (strip[:, printed].astype(float) + 0.01) ** 2 * (
         np.abs(np.arange(len(strip))[:, None] - true_rows[printed]) > 2
     )
@@ -107,7 +145,7 @@ def _labelled_patches(
 
 
 def _follow_trace(strip: np.ndarray, network: PatchNetwork) -> np.ndarray:
-    """The trace's row in each column up to its end: the centre of the ink around the most trace-like pixel."""
+    """The trace's row in each column up to its end: the centre of the stroke through the most trace-like pixel."""
     inked = np.nonzero(strip > _FAINTEST_INK)
     scores = network(_patches(strip, *inked))
     evidence = np.zeros(strip.shape, np.float32)
@@ -116,6 +154,10 @@ def _follow_trace(strip: np.ndarray, network: PatchNetwork) -> np.ndarray:
     is_steady = np.convolve(is_seen, np.ones(_CONTINUITY_COLUMNS))[: len(is_seen)] > _CONTINUITY_COLUMNS / 2
     columns = np.arange(np.flatnonzero(is_seen & is_steady).max(initial=-1) + 1)
     near = np.clip(evidence.argmax(axis=0)[columns] + np.arange(-2, 3)[:, None], 0, len(strip) - 1)
+    peaks = near[strip[near, columns].argmax(axis=0), columns]
     # Faint ink beside the stroke is grid, and would pull the centre towards it.
-    darkness = np.maximum(strip[near, columns] - _GRID_SHARE * strip[near, columns].max(axis=0), 1e-6)
-    return np.where(is_seen[columns], (near * darkness).sum(axis=0) / darkness.sum(axis=0), np.nan)
+    darkness = np.maximum(strip[:, columns] - _GRID_SHARE * strip[peaks, columns], 0)
+    strokes = np.cumsum(darkness == 0, axis=0)
+    darkness *= strokes == strokes[peaks, columns]
+    centres = np.arange(len(strip)) @ darkness / np.maximum(darkness.sum(axis=0), 1e-6)
+    return np.where(is_seen[columns], centres, np.nan)

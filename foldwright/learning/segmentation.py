@@ -6,49 +6,61 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.learning.vision import PATCH_SCHEMA, PatchNetwork, fit_patch_network, patch_batch, patch_sampler
 from foldwright.operators.joins import lookup
+from foldwright.operators.masks import Canvas
 from foldwright.sources.media import brightness, each_image
 
 TILE = 4
-_TILE_MEASURES = 4
-_TRAINING_TILES_PER_CLASS = 24
+_TILE_MEASURES = 6
+# Grain is also measured over a square of so many tiles a side.
+_SURROUNDINGS = 3
 
 
-def fit_tile_network(images: DataFrame, masks: DataFrame, classes: int) -> PipelineModel:
-    """Learn from the images whose ``stem`` is in ``masks``, which has ``class_id`` from 1 and parsed ``runs``."""
+def fit_tile_network(
+    images: DataFrame, masks: DataFrame, canvas: Canvas, classes: int, tiles_per_class: int = 100
+) -> PipelineModel:
+    """Learn from the images whose ``stem`` is in ``masks``, which has ``class_id`` from 1 and parsed ``runs``.
+
+    Images of any size are scaled to the masks' ``canvas``. Each gives a seeded sample of at most ``tiles_per_class``
+    tiles of every class. Among its clean tiles, those that stand out in brightness are the likeliest to be drawn.
+    """
     drawn = F.when(F.col("class_id").between(1, classes), F.struct("class_id", "runs"))
     truths = masks.groupBy("stem").agg(F.sort_array(F.collect_list(drawn)).alias("truths"))
+    height, width = canvas
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
-            pixel_classes = np.zeros(image["height"] * image["width"], np.int8)
+            pixel_classes = np.zeros(height * width, np.int8)
             for truth in image["truths"]:
                 for run in truth["runs"] or []:
                     pixel_classes[run["first"] - 1 : run["last"]] = truth["class_id"]
-            labels = _tiles(pixel_classes.reshape(image["width"], -1).T)[TILE // 2, TILE // 2].ravel()
-            shuffled = patch_sampler(image["image_id"]).permutation(len(labels))
-            picks = np.concatenate(
-                [shuffled[labels[shuffled] == label][:_TRAINING_TILES_PER_CLASS] for label in range(classes + 1)]
-            )
-            yield patch_batch(image["image_id"], _tile_measures(image).reshape(len(labels), -1)[picks], labels[picks])
+            labels = _tiles(pixel_classes.reshape(width, height).T)[TILE // 2, TILE // 2].ravel()
+            measures = _tile_measures(image, height, width).reshape(len(labels), -1)
+            chances = np.where(labels == 0, measures[:, 0] ** 2 + 0.02, 1)
+            shuffled = np.argsort(patch_sampler(image["image_id"]).exponential(size=len(labels)) / chances)
+            by_class = (shuffled[labels[shuffled] == label] for label in range(classes + 1))
+            picks = np.concatenate([tiles[:tiles_per_class] for tiles in by_class])
+            yield patch_batch(image["image_id"], measures[picks], labels[picks])
 
     patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
-    return fit_patch_network(patches, [_TILE_MEASURES, 12, classes + 1])
+    return fit_patch_network(patches, [_TILE_MEASURES, 16, classes + 1], iterations=100)
 
 
-def segment(images: DataFrame, network: PatchNetwork) -> DataFrame:
+def segment(images: DataFrame, network: PatchNetwork, canvas: Canvas) -> DataFrame:
     """One row per ``image_id`` and ``class_id`` with the predicted mask as ``runs``, in the form of ``parse_runs``."""
+    height, width = canvas
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
-            scores = network(_tile_measures(image))
+            scores = network(_tile_measures(image, height, width))
             by_column = scores.argmax(axis=2).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
-            pixel_classes = by_column[: image["width"], : image["height"]].ravel()
+            pixel_classes = by_column[:width, :height].ravel()
             edges = np.concatenate(
                 [[0], np.flatnonzero(pixel_classes[1:] != pixel_classes[:-1]) + 1, [len(pixel_classes)]]
             )
@@ -73,9 +85,14 @@ def _tiles(picture: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(padded.reshape(len(padded) // TILE, TILE, -1, TILE).transpose(1, 3, 0, 2))
 
 
-def _tile_measures(image: dict) -> np.ndarray:
-    """Per tile: its brightness against the whole sheet, its contrast, and its roughness down and across."""
-    tiles = _tiles(brightness(image))
-    level = tiles.mean(axis=(0, 1))
-    roughness = [np.abs(np.diff(tiles, axis=axis)).mean(axis=(0, 1)) for axis in (0, 1)]
-    return 8 * np.stack([level - np.median(level), np.ptp(tiles, axis=(0, 1)), *roughness], axis=2)
+def _tile_measures(image: dict, height: int, width: int) -> np.ndarray:
+    """Per tile and around it: the brightness against the whole sheet, and the roughness down and across."""
+    picture = brightness(image)
+    steps = [np.abs(np.diff(picture, axis=axis, append=picture.take([-1], axis))) for axis in (0, 1)]
+    nearest = np.ix_(np.arange(height) * image["height"] // height, np.arange(width) * image["width"] // width)
+    # Roots keep a single sharp edge, as a stain has, from looking like grain.
+    level, down, across = (_tiles(plane[nearest]).mean(axis=(0, 1)) for plane in (picture, *np.sqrt(steps)))
+    own = 8 * np.stack([level - np.median(level), down - np.median(down), across - np.median(across)], axis=2)
+    padded = np.pad(own, [(_SURROUNDINGS // 2,) * 2] * 2 + [(0, 0)], mode="edge")
+    around = sliding_window_view(padded, (_SURROUNDINGS, _SURROUNDINGS), axis=(0, 1)).mean(axis=(3, 4))
+    return np.concatenate([own, around], axis=2)

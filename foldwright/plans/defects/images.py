@@ -25,24 +25,26 @@ from foldwright.sources.media import images_without_result, read_images
 from foldwright.sources.outputs import Outputs
 
 
-def segment_sheets(spark: SparkSession, image_dir: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def segment_sheets(
+    spark: SparkSession, image_dir: str, data_dir: str, out_dir: str | None = None, tiles_per_class: int = 100
+) -> DataFrame:
     """Predict the four defect masks of every image with a network trained on four fifths of the annotated ones.
 
-    Images and the annotations in ``data_dir`` are matched by file stem. Small regions are removed. Also writes the
-    network, the Dice score of its raw masks on the validation images, a submission, and the names of the files that
-    are unreadable or not of a sheet's size.
+    Images and the annotations in ``data_dir`` are matched by file stem, and images of another size are scaled to
+    a sheet's. The network learns from ``tiles_per_class`` tiles per class of each training image. Small regions are
+    removed. Also writes the network, the Dice score of its raw masks on the validation images, a submission, and the
+    names of the files that cannot be decoded.
     """
     outputs = Outputs(spark, out_dir)
     stem = file_stem("image_id")
-    is_sheet = (F.col("height") == SHEET.height) & (F.col("width") == SHEET.width)
-    sheets = read_images(spark, image_dir).where(is_sheet).withColumn("stem", stem)
+    sheets = read_images(spark, image_dir).where("is_readable").withColumn("stem", stem)
     labels = {"stem": stem, "split": split_of("image_id"), "runs": parse_runs("encoded_pixels", SHEET)}
     truths = checkpoint(annotated_masks(spark, data_dir).select("class_id", *named(labels)))
-    trained = fit_tile_network(sheets, truths.where(in_split(TRAIN)), len(CLASSES))
+    trained = fit_tile_network(sheets, truths.where(in_split(TRAIN)), SHEET, len(CLASSES), tiles_per_class)
     network = PatchNetwork.load(outputs.model("tile_network", trained))
 
     raw = (
-        segment(sheets, network)
+        segment(sheets, network, SHEET)
         .select(*IMAGE_CLASS, stem.alias("stem"), F.col("runs").alias("predicted"))
         .join(truths.groupBy("stem").agg(F.min("split").alias("split")), "stem", "left")
         .fillna({"split": SCORE})

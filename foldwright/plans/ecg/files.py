@@ -15,9 +15,12 @@ from foldwright.runtime import checkpoint, run_all
 from foldwright.sources.media import images_without_result, media_manifest, read_images, read_signals, read_traces
 from foldwright.sources.outputs import Outputs
 
-# The twelve standard leads, in the order in which they are printed and stored.
+# The twelve standard leads, in the order in which they are stored.
 LEADS = ("I", "II", "III", "aVR", "aVL", "aVF", "V1", "V2", "V3", "V4", "V5", "V6")
-STANDARD_PRINTOUT = Printout(LEADS, strip_height=96, pixels_per_unit=24.0)
+# Three bands of four panels above a rhythm strip, each from 3 to -3 millivolts.
+STANDARD_PRINTOUT = Printout(
+    [("I", "aVR", "V1", "V4"), ("II", "aVL", "V2", "V5"), ("III", "aVF", "V3", "V6"), ("II",)], limit=3.0
+)
 
 
 def ingest_signals(spark: SparkSession, media_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,16 +41,20 @@ def ingest_signals(spark: SparkSession, media_dir: str, out_dir: str | None = No
     return group_summary(stored, LEAD, extent | {f"{kind}_value": (kind, "value") for kind in ("min", "max", "mean")})
 
 
-def digitize_printouts(spark: SparkSession, media_dir: str, out_dir: str | None = None) -> DataFrame:
+def digitize_printouts(
+    spark: SparkSession, media_dir: str, out_dir: str | None = None, columns_per_trace: int = 16
+) -> DataFrame:
     """Read the leads off every printout with a network trained on those printouts that have a signal file.
 
-    Gives one row per record and visible lead. Also writes the network, a submission with one row per sample, and
-    the names of unreadable images.
+    The network learns from ``columns_per_trace`` columns of each known lead, and reads every image whole. Gives one
+    row per record and visible lead. Also writes the network, a submission with one row per sample, and the names of
+    the images that are unreadable or show no trace.
     """
     outputs = Outputs(spark, out_dir)
     images = read_images(spark, f"{media_dir}/images").where("is_readable").withColumn("stem", file_stem("image_id"))
     traces = read_traces(spark, f"{media_dir}/signals", LEADS)
-    network = PatchNetwork.load(outputs.model("trace_network", fit_trace_network(images, traces, STANDARD_PRINTOUT)))
+    trained = fit_trace_network(images, traces, STANDARD_PRINTOUT, columns_per_trace)
+    network = PatchNetwork.load(outputs.model("trace_network", trained))
     read = outputs.table("digitized_traces", read_printouts(images, network, STANDARD_PRINTOUT))
     leads = read.select(
         file_stem("image_id").cast("bigint").alias("record_id"),
@@ -57,6 +64,6 @@ def digitize_printouts(spark: SparkSession, media_dir: str, out_dir: str | None
     )
     run_all(
         lambda: outputs.csv("submission", submission_rows(leads)),
-        lambda: outputs.csv("unreadable_images", images_without_result(f"{media_dir}/images", read)),
+        lambda: outputs.csv("images_without_leads", images_without_result(f"{media_dir}/images", read)),
     )
     return leads

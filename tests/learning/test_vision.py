@@ -5,6 +5,7 @@ import pytest
 
 from foldwright.learning import printouts, segmentation
 from foldwright.learning.vision import PatchNetwork
+from foldwright.operators.masks import Canvas
 
 pytestmark = pytest.mark.training
 
@@ -21,13 +22,13 @@ def reloaded(model, folder):
 
 
 def test_traces_are_read_through_the_grid(table, tmp_path):
-    layout = printouts.Printout(["top", "blank"], strip_height=40, pixels_per_unit=10.0)
+    layout = printouts.Printout([["top"], ["blank"]], limit=2.0)
     waves = [np.sin(np.arange(150) / (4 + number)) for number in range(13)]
     pictures = []
     for wave in waves:
         ink = np.zeros((80, 170))
         ink[::8] = ink[:, ::10] = 60
-        ink[:40, :150] += 200 * np.clip(1.5 - np.abs(np.arange(40)[:, None] - layout.row_of(wave)), 0, 1)
+        ink[:40, :150] += 200 * np.clip(1.5 - np.abs(np.arange(40)[:, None] - layout.row_of(wave, 40)), 0, 1)
         ink[:, 75] = 0
         pictures.append(255 - ink)
     images = table(IMAGES, [image_row(number, picture) for number, picture in enumerate(pictures)])
@@ -56,6 +57,7 @@ def test_defects_are_found_by_brightness_and_texture(table, tmp_path):
     known = table(
         "stem string, class_id int, runs array<struct<first: bigint, last: bigint>>", [*masks[:-2], ("0", 3, None)]
     )
-    network = reloaded(segmentation.fit_tile_network(table(IMAGES, images), known, classes=3), tmp_path)
-    found = {row.class_id: row.runs for row in segmentation.segment(table(IMAGES, images[-1:]), network).collect()}
-    assert found == {1: masks[-2][2], 2: masks[-1][2], 3: []}
+    canvas = Canvas(height, width)
+    network = reloaded(segmentation.fit_tile_network(table(IMAGES, images), known, canvas, classes=3), tmp_path)
+    found = segmentation.segment(table(IMAGES, images[-1:]), network, canvas).collect()
+    assert {row.class_id: row.runs for row in found} == {1: masks[-2][2], 2: masks[-1][2], 3: []}
