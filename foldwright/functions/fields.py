@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from string import Formatter
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,9 +61,18 @@ def zero_padded(number: ColumnRef, width: int) -> Column:
 
 
 def fixed_decimals(number: ColumnRef, decimals: int, prefix: str = "") -> Column:
-    """A number with exactly ``decimals`` places after ``prefix``; the inverse of :func:`plain_number`."""
-    number = finite(number)
-    return F.when(number.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%.{decimals}f", number)))
+    """A number with exactly ``decimals`` places after ``prefix``; the inverse of :func:`plain_number`.
+
+    The double's exact value is rounded half to even. Spark's own formats round its shortest decimal spelling instead,
+    and so differ on numbers such as 0.35.
+    """
+
+    @F.arrow_udf("string")
+    def formatted(numbers: pa.Array) -> pa.Array:
+        texts = [None if value is None else f"{prefix}{value:.{decimals}f}" for value in numbers.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return formatted(finite(number))
 
 
 def preview(text: ColumnRef, length: int = 100) -> Column:

@@ -14,6 +14,7 @@ from foldwright.operators.joins import with_group_values
 from foldwright.operators.ordering import rank_report
 from foldwright.operators.reshape import to_long
 from foldwright.operators.sequences import Sequences, sequences
+from foldwright.operators.windows import rank
 from foldwright.runtime import checkpoint
 
 DECISION_THRESHOLD = 0.5
@@ -91,6 +92,40 @@ def classification_metrics(
     return counts.join(areas, list(by), "left") if by else counts.withColumn("auc", areas.scalar())
 
 
+def class_report(df: DataFrame, model: str = "model_name", truth: str = "truth", pred: str = "pred") -> DataFrame:
+    """Per model: support, precision, recall and F1 of both classes, and their ``macro`` and ``weighted`` averages.
+
+    Every row also has the model's ``accuracy`` and its ``accuracy_rank``, in which ties share the mean of their places.
+    A zero divisor gives 0.
+    """
+    cases = _binary_cases(df, [model], truth, pred)
+    counts = checkpoint(cases.groupBy(column(model)).agg(*named(confusion_scores("truth", "pred"))))
+    ranked = rank(counts.withColumn("_loss", -F.col("accuracy")), "_loss", name="accuracy_rank")
+
+    def scores(right: Column, wrongly_called: Column, missed: Column) -> dict[str, Column]:
+        ratios = {
+            "precision_score": (right, right + wrongly_called),
+            "recall_score": (right, right + missed),
+            "f1_score": (2 * right, 2 * right + wrongly_called + missed),
+        }
+        return {name: F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for name, ratio in ratios.items()}
+
+    tp, fp, fn, tn = columns(["tp", "fp", "fn", "tn"])
+    negative, positive, total = scores(tn, fn, fp), scores(tp, fp, fn), tp + fp + fn + tn
+
+    def average(positive_share: Column | float) -> dict[str, Column]:
+        return {name: (1 - positive_share) * negative[name] + positive_share * positive[name] for name in positive}
+
+    lines = {
+        "negative": {"support": tn + fp, **negative},
+        "positive": {"support": tp + fn, **positive},
+        "macro": {"support": total, **average(0.5)},
+        "weighted": {"support": total, **average((tp + fn) / total)},
+    }
+    report = F.array(*(F.struct(F.lit(name).alias("class_name"), *named(line)) for name, line in lines.items()))
+    return ranked.select(column(model), F.inline(report), "accuracy", "accuracy_rank")
+
+
 def roc_curve(df: DataFrame, by: Sequence[str] = (), truth: str = "truth", pred: str = "pred") -> DataFrame:
     """``tp``, ``fp``, ``tpr`` and ``fpr`` at every distinct score, given as ``threshold``."""
     ladder = _score_ladder(df, by, truth, pred).totals({"_all_tp": F.sum("_positives"), "_all_fp": F.sum("_negatives")})

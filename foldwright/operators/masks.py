@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef, bind, column, columns, positions
+from foldwright.functions.columns import ColumnRef, bind, column, columns, named, positions
 from foldwright.functions.numeric import flag, quotient
 from foldwright.functions.text import SPACE, or_empty, words
 from foldwright.runtime import cluster
@@ -57,12 +57,7 @@ def parse_runs(text: ColumnRef, canvas: Canvas) -> Column:
 
 def merged_runs(masks: DataFrame, keys: Sequence[str], runs: ColumnRef) -> DataFrame:
     """One row per maximal run (``first``, ``last``) of each mask, overlapping and touching runs being joined."""
-    listed = cluster(masks, keys).select(*columns(keys), F.inline(column(runs)))
-    ordered = Window.partitionBy(*columns(keys)).orderBy("first", "last")
-    opens = flag(F.col("first") > _reached(F.col("last"), ordered) + 1)
-    numbered = listed.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(ordered))
-    joined = numbered.groupBy(*columns(keys), "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return joined.drop("_run")
+    return _joined(cluster(masks, keys).select(*columns(keys), F.inline(column(runs))), keys)
 
 
 def mask_geometry(runs: DataFrame, keys: Sequence[str], canvas: Canvas) -> DataFrame:
@@ -84,14 +79,48 @@ def runs_to_pixels(runs: DataFrame, keys: Sequence[str], canvas: Canvas) -> Data
     return pixels.withColumns({"row": canvas.row_of("pixel"), "col": canvas.column_of("pixel")})
 
 
-def pixels_to_rle(pixels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Encode a table of ``pixel`` numbers as ``encoded_pixels`` per mask. A mask with only null pixels is empty."""
-    distinct = pixels.select(*columns(keys), "pixel").distinct()
-    island = F.col("pixel") - F.row_number().over(Window.partitionBy(*columns(keys)).orderBy("pixel"))
-    runs = distinct.withColumn("_island", island).groupBy(*columns(keys), "_island")
-    runs = runs.agg(F.when(F.count("pixel") > 0, F.array(F.min("pixel"), F.count("*"))).alias("_run"))
-    numbers = F.flatten(F.sort_array(F.collect_list("_run"))).cast("array<string>")
-    return runs.groupBy(*columns(keys)).agg(F.array_join(numbers, " ").alias("encoded_pixels"))
+def pixels_to_rle(
+    pixels: DataFrame, keys: Sequence[str], first: str = "pixel", last: str = "pixel", area: str | None = None
+) -> DataFrame:
+    """Encode a table of pixel numbers as ``encoded_pixels`` per mask, optionally with its ``area``.
+
+    A row stands for the pixels from ``first`` to ``last``. A mask with only null pixels is empty.
+    """
+    runs = _joined(pixels.select(*columns(keys), column(first).alias("first"), column(last).alias("last")), keys)
+    length = F.col("last") - F.col("first") + 1
+    numbers = F.flatten(F.sort_array(F.collect_list(F.when(length > 0, F.array("first", length)))))
+    measures = {"encoded_pixels": F.array_join(numbers.cast("array<string>"), " ")}
+    if area:
+        measures[area] = F.coalesce(F.sum(length), F.lit(0))
+    return runs.groupBy(*columns(keys)).agg(*named(measures))
+
+
+def disagreement(pairs: DataFrame, keys: Sequence[str], truth: ColumnRef, pred: ColumnRef) -> DataFrame:
+    """The pixels that only one of two columns of :func:`parse_runs` has: ``missed`` by ``pred``, or ``spurious`` in it.
+
+    Gives the ``_area`` and the encoded ``_pixels`` of both kinds. One sweep over the edges of all runs tells how many
+    runs of either mask cover each stretch between two edges.
+    """
+    sides = pairs.select(*columns(keys), F.posexplode(F.array(column(truth), column(pred))).alias("_side", "_runs"))
+    runs = cluster(sides, keys).select(*columns(keys), "_side", F.inline_outer("_runs"))
+    both_ends = F.posexplode(F.array("first", F.col("last") + 1)).alias("_end", "first")
+    edges = runs.select(*columns(keys), "_side", both_ends)
+    ordered = Window.partitionBy(*columns(keys)).orderBy("first")
+    step = 1 - 2 * F.col("_end")
+    in_truth, in_pred = (F.sum(flag(F.col("_side") == side) * step).over(ordered) > 0 for side in (0, 1))
+    swept = edges.withColumns({"last": F.lead("first").over(ordered) - 1, "_truth": in_truth, "_pred": in_pred})
+
+    # Stretches without a disagreement stay as nulls, so that every pair of masks keeps its row.
+    differs = (F.col("_truth") != F.col("_pred")) & (F.col("last") >= F.col("first"))
+    stretches = swept.withColumns({name: F.when(differs, F.col(name)) for name in ("first", "last", "_truth")})
+    encoded = pixels_to_rle(stretches, [*keys, "_truth"], "first", "last", area="_area")
+    kinds = {"missed": F.col("_truth"), "spurious": ~F.col("_truth")}
+    measures = {
+        f"{kind}_{measure}": F.coalesce(F.max(F.when(is_kind, F.col(source))), F.lit(nothing))
+        for measure, source, nothing in (("area", "_area", 0), ("pixels", "encoded_pixels", ""))
+        for kind, is_kind in kinds.items()
+    }
+    return encoded.groupBy(*columns(keys)).agg(*named(measures))
 
 
 def dice(pairs: DataFrame, keys: Sequence[str], truth: ColumnRef, pred: ColumnRef, smooth: float = 1.0) -> DataFrame:
@@ -156,6 +185,14 @@ def encode_runs(starts: np.ndarray, stops: np.ndarray) -> str:
     return " ".join(map(str, np.column_stack([starts + 1, stops - starts]).ravel().tolist()))
 
 
+def _joined(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*columns(keys)).orderBy("first", "last")
+    opens = flag(F.col("first") > _reached(F.col("last"), ordered) + 1)
+    numbered = runs.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(ordered))
+    joined = numbered.groupBy(*columns(keys), "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.drop("_run")
+
+
 def _reached(last: Column, ordered: WindowSpec) -> Column:
     """The highest pixel that earlier runs cover."""
     return F.max(last).over(ordered.rowsBetween(Window.unboundedPreceding, -1))

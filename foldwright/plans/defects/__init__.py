@@ -1,6 +1,21 @@
 """Surface defects of steel sheets: segmentation, mask geometry, scores and submissions."""
 
 from foldwright.plans.defects.images import segment_sheets
-from foldwright.plans.defects.masks import dice_scores, image_split, mask_geometry, submission
+from foldwright.plans.defects.masks import (
+    annotation_gaps,
+    dice_scores,
+    disagreement_masks,
+    image_split,
+    mask_geometry,
+    submission,
+)
 
-__all__ = ["dice_scores", "image_split", "mask_geometry", "segment_sheets", "submission"]
+__all__ = [
+    "annotation_gaps",
+    "dice_scores",
+    "disagreement_masks",
+    "image_split",
+    "mask_geometry",
+    "segment_sheets",
+    "submission",
+]

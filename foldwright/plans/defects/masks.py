@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.bins import map_values
 from foldwright.functions.columns import ColumnRef
 from foldwright.functions.fields import composite_id
 from foldwright.functions.text import has_text
@@ -12,6 +13,7 @@ from foldwright.learning.splits import TRAIN, VALID, group_holdout, in_split
 from foldwright.operators import masks
 from foldwright.operators.cleaning import fill_constant
 from foldwright.operators.masks import Canvas, parse_runs
+from foldwright.operators.reshape import key_diff
 from foldwright.operators.summaries import group_any, kpis
 from foldwright.runtime import checkpoint, run_all, spread
 from foldwright.sources.outputs import Outputs
@@ -91,6 +93,23 @@ def dice_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return scores
 
 
+def disagreement_masks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The annotated pixels that the network missed and those it wrongly marked, as masks for annotators to review.
+
+    Also writes the images and classes with any such pixel as CSV.
+    """
+    pairs = masks_by_class(spark, data_dir, ANNOTATOR, NETWORK)
+    found = checkpoint(masks.disagreement(pairs, IMAGE_CLASS, truth=ANNOTATOR, pred=NETWORK))
+    Outputs(spark, out_dir).csv("disagreements", found.where(F.col("missed_area") + F.col("spurious_area") > 0))
+    return found
+
+
+def annotation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photographed sheets that have no annotation yet, and the annotated ones whose photograph is missing."""
+    gaps = key_diff(load(spark, data_dir, "sheet_images"), annotated_masks(spark, data_dir), ["image_id"])
+    return gaps.select("image_id", map_values("only_in", {"left": "annotation", "right": "photograph"}).alias("lacks"))
+
+
 def submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the small regions from every predicted mask, encode what remains and write it as a submission."""
     predicted = masks_by_class(spark, data_dir, NETWORK)

@@ -1,5 +1,6 @@
-"""Packed layouts: their size and their collisions."""
+"""Packed layouts: their size, their collisions and the submission of the best ones."""
 
 from foldwright.plans.packing.audits import collisions, layout_audit, rotation_summary, size_growth
+from foldwright.plans.packing.export import submission_export
 
-__all__ = ["collisions", "layout_audit", "rotation_summary", "size_growth"]
+__all__ = ["collisions", "layout_audit", "rotation_summary", "size_growth", "submission_export"]

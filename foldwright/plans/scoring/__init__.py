@@ -10,6 +10,7 @@ from foldwright.plans.scoring.blends import (
 from foldwright.plans.scoring.scores import (
     biomass_weighted_r2,
     biomass_wide_table,
+    classifier_class_report,
     classifier_metrics,
     classifier_roc_curve,
     polymer_weighted_mae,
@@ -28,6 +29,7 @@ __all__ = [
     "biomass_weighted_r2",
     "biomass_wide_table",
     "classifier_blend_search",
+    "classifier_class_report",
     "classifier_metrics",
     "classifier_roc_curve",
     "math_answer_vote",

@@ -40,6 +40,11 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_metrics(current_outputs(spark, data_dir, "diabetes"), _MODEL)
 
 
+def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of both classes for each diagnosis model, and the models' ranks by accuracy."""
+    return metrics.class_report(current_outputs(spark, data_dir, "diabetes"))
+
+
 def classifier_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of each diagnosis model at every distinct score."""
     return metrics.roc_curve(current_outputs(spark, data_dir, "diabetes"), _MODEL)

@@ -130,6 +130,10 @@ def without_small_regions(pixels: set[int], height: int, min_size: int) -> tuple
             unvisited -= touching
             regions[-1] += touching
     kept = [region for region in regions if len(region) >= min_size]
-    remaining = sorted(column * height + row + 1 for region in kept for column, row in region)
-    runs = [list(run) for _, run in groupby(enumerate(remaining), key=lambda entry: entry[1] - entry[0])]
-    return len(kept), len(regions) - len(kept), len(remaining), " ".join(f"{run[0][1]} {len(run)}" for run in runs)
+    remaining = {column * height + row + 1 for region in kept for column, row in region}
+    return len(kept), len(regions) - len(kept), len(remaining), run_lengths(remaining)
+
+
+def run_lengths(pixels: set[int]) -> str:
+    runs = [list(run) for _, run in groupby(enumerate(sorted(pixels)), key=lambda entry: entry[1] - entry[0])]
+    return " ".join(f"{run[0][1]} {len(run)}" for run in runs)

@@ -17,6 +17,7 @@ IDENTITY = {
     "publication_pages": (("pdf_name", "page_no"), ()),
     "ecg_leads": (("record_id", "lead_name", "origin"), ()),
     "defect_masks": (("image_id", "class_id", "origin"), ()),
+    "sheet_images": (("scan_id",), ("image_id",)),
     "lineitem": ((), ("l_orderkey",)),
     "loan_applications": (("loan_id",), ()),
     "house_records": (("house_id",), ()),

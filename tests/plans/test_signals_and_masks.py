@@ -1,10 +1,12 @@
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from foldwright.plans import defects, ecg
+from foldwright.plans.defects.masks import MASK
 from foldwright.sources.tables import read_csv
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, read_rows, rows_of
@@ -74,3 +76,14 @@ def test_image_split_keeps_images_whole(spark, messy_dir, tmp_path):
     assert abs(len(splits["valid"]) - 0.2 * len(classes)) <= 1 + 1.6 * math.sqrt(len(classes))
     for split, images in splits.items():
         assert {row[0] for row in rows_of(spark.read.parquet(str(tmp_path / f"{split}_masks")))} == images
+
+
+def test_disagreement_masks_equal_the_differences_of_pixel_sets(spark, messy_dir, tmp_path):
+    texts = {tuple(row[name] for name in MASK): row["encoded_pixels"] for row in read_rows(messy_dir, "defect_masks")}
+    expected = []
+    for key in product({image for image, _, _ in texts}, (1, 2, 3, 4)):
+        truth, pred = (brute_force.mask_pixels(texts.get((*key, side)), 409_600) for side in ("annotator", "network"))
+        differences = truth - pred, pred - truth
+        expected.append((*key, *map(len, differences), *map(brute_force.run_lengths, differences)))
+    assert_same_rows(defects.disagreement_masks(spark, messy_dir, str(tmp_path)), expected)
+    assert read_csv(spark, str(tmp_path / "disagreements")).count() == sum(row[2] + row[3] > 0 for row in expected)
