@@ -118,6 +118,6 @@ def test_quality_is_right_on_documents_whose_labels_were_withheld(spark, tmp_pat
     load(spark, folder, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     load(spark, folder, "labels").where("doc_id % 2 = 0").write.parquet(str(tmp_path / "labels.parquet"))
     found = by_key(jobs.quality_verdicts(spark, str(tmp_path)))
-    withheld = [row for row in read_rows(folder, "labels") if row["doc_id"] % 2]
-    kept = {good: np.mean([found[row["doc_id"]]["kept"] for row in withheld if row["quality"] == good]) for good in (0, 1)}
+    withheld = [row | found[row["doc_id"]] for row in read_rows(folder, "labels") if row["doc_id"] % 2]
+    kept = {good: np.mean([row["kept"] for row in withheld if row["quality"] == good]) for good in (0, 1)}
     assert kept[1] > 0.93 and kept[0] < 0.1, kept

@@ -85,7 +85,8 @@ def test_an_empty_table_has_no_components(documents):
 def test_contraction_connects_chains_stars_and_pairs(table, monkeypatch):
     monkeypatch.setattr(components, "IN_MEMORY_LINKS", 60)
     chain = random.Random(1).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(150, 199)), *((n + 1, n) for n in range(200, 240, 2))]
+    links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(150, 199))]
+    links += [(node + 1, node) for node in range(200, 240, 2)]
     expected = [(node, 0) for node in chain] + [(node, 150) for node in range(150, 200)]
     expected += [(node, node - node % 2) for node in range(200, 240)]
     assert_same_rows(connected_components(table("a long, b long", links)), expected)

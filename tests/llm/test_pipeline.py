@@ -30,12 +30,13 @@ def results(spark, table, tmp_path_factory):
         105: (prose(draw, 80) + " password=Xk29vQm4Lp81Zr " + prose(draw, 5), "aa"),
         106: (prose(draw, 30_000), None),
     }
-    rows = [(key, text, lang, ["x", "y", None][key % 3], text and len(text) or 0) for key, (text, lang) in texts.items()]
+    rows = [(key, text, lang, ["x", "y", None][key % 3], len(text or "")) for key, (text, lang) in texts.items()]
     docs = table(DOCUMENTS, [*rows, rows[5]]).withColumns({name: F.lit("mine") for name in CLASHING})
     folder = tmp_path_factory.mktemp("pipeline")
     docs.write.parquet(str(folder / "documents.parquet"))
     corpus_pipeline.run(spark, str(folder), str(folder / "out"))
-    return {"input": docs} | {name: spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES}
+    stored = {name: spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES}
+    return {"input": docs, **stored}
 
 
 def test_all_stages_but_the_last_keep_the_columns_of_their_input(results):

@@ -59,7 +59,8 @@ def test_shards_hold_the_raw_ids_in_key_order_and_the_index_finds_each(table, tm
 
 def test_null_repeated_and_text_keys_and_wide_ids_survive_the_round_trip(spark, table, tmp_path):
     rows = [("b", "same"), ("b", "same"), ("b", "other"), (None, "no key"), ("", None), ("None", "named None")]
-    write_token_store(table("url string, body string", rows), str(tmp_path), vocabulary_path(BYTES), 2**20, "url", "body")
+    pages = table("url string, body string", rows)
+    write_token_store(pages, str(tmp_path), vocabulary_path(BYTES), 2**20, "url", "body")
     stored = read_token_store(spark, str(tmp_path), "url").orderBy("start").collect()
     assert [(row.url, row["copy"]) for row in stored] == [(None, 0), ("", 0), ("None", 0), ("b", 0), ("b", 1), ("b", 2)]
     found = [(row.url, str(np.frombuffer(row.token_ids, "<u4").tolist())) for row in stored]

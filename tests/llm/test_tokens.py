@@ -18,7 +18,8 @@ from tests.support import read_rows
 # Fragments at whose joints normalising, splitting or merging is easy to get wrong.
 FRAGMENTS = [
     *"the ing a I re ve ll s 7 42 ' 're 'll . , ! - <| |> <|endoftext|> <|startoftext|> AB aaaa".split(),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\u0085", "\u00a0", "\u2000", "\u2028", "\u3000"),
+    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00"),
+    *("\u0085", "\u00a0", "\u2000", "\u2028", "\u3000"),
     *("é", "e", "\u0301", "\u0323", "\u0338", "=", "İ", "Σ", "ẞ", "\u212b", "\u0958", "»"),
     *("\u1100", "\u1161", "\u11a8", "日本", "\u200d", "\U0001f600", "\u0600", "\u180e", "\ufeff"),
 ]
@@ -41,7 +42,8 @@ def test_encoding_by_chunks_equals_encoding_whole_even_when_the_memo_overflows(v
     for seed in range(8):
         texts = awkward_texts(1500, seed)
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:], end_id=7)
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*token_ids(vocabulary, x), 7] for x in texts]
+        found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+        assert found == [[*token_ids(vocabulary, text), 7] for text in texts]
 
 
 @pytest.mark.parametrize("vocabulary", [BYTES, WORDS])

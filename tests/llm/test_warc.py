@@ -86,7 +86,8 @@ def test_validators_decide_the_status(archive):
 def test_only_permitted_headers_are_merged_and_the_payload_is_the_originals(archive):
     old = ["Content-Type: text/html", "Content-Length: 5", "Set-Cookie: a", "Server: old", "Keep-Alive: 5"]
     new = ["Content-Length: 0", "Set-Cookie: b", "Set-Cookie: c", "Connection: close, X-Hop", "X-Hop: 1", "Age: 7"]
-    full, revisit = record("full", PAGE, 1, 200, *old, body=b"hello"), record("again", "HTTP://EXAMPLE.com#x", 2, 304, *new)
+    full = record("full", PAGE, 1, 200, *old, body=b"hello")
+    revisit = record("again", "HTTP://EXAMPLE.com#x", 2, 304, *new)
     records = archive([full, full, revisit, revisit])
     first, second = attach_payloads(resolve_revisits(records), records).collect()
     assert first == second and (first.original_id, first.payload_bytes, first.payload) == ("full", 5, b"hello")
