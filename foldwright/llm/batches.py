@@ -58,6 +58,8 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + slice_bytes, side="right")) - 1)
         yield slice(start, stop)
         start = stop
+    # Arrow would keep the scratch memory for itself, also while the worker idles beside busy ones.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:

@@ -13,11 +13,10 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from foldwright.functions.columns import column, columns, positions
 from foldwright.llm.batches import text_bytes
-from foldwright.llm.frames import hashed_part, parts_for, unused_name
+from foldwright.llm.frames import hashed_part, parts_for, with_fields
 from foldwright.llm.tokenizing import ID_TYPE, encode
 
 SHARD_BYTES = 32 * 2**20
@@ -82,29 +81,23 @@ def best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str], shards: int,
     Equally long pieces are placed in the order of ``keys``, so reruns agree. Repeated rows are each placed. A piece
     whose length is null, not positive or above ``capacity`` is placed nowhere and gets nulls.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    shard = unused_name(pieces, "shard")
-    ordered = (
-        pieces.withColumn(shard, hashed_part(shards, *keys))
-        .repartitionById(shards, shard)
-        .sortWithinPartitions(shard, column(length).desc(), *columns(keys))
-    )
-    places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = None
-        for batch in batches:
-            sequence_ids, offsets = [], []
-            for number, size in zip(batch[shard].to_pylist(), batch[length].to_pylist(), strict=True):
-                if packer is None or packer.shard != number:
-                    packer = _Packer(capacity, number, shards)
-                sequence_id, offset = packer.place(size) if 0 < (size or 0) <= capacity else (None, None)
-                sequence_ids.append(sequence_id)
-                offsets.append(offset)
-            placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
-
-    return ordered.mapInArrow(place, StructType([*pieces.schema, *places]))
+    places = pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()})
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        packers: dict[int, _Packer] = {}
+        for numbers, sizes in batches:
+            placed = []
+            for number, size in zip(numbers.to_pylist(), sizes.to_pylist(), strict=True):
+                if number not in packers:
+                    packers[number] = _Packer(capacity, number, shards)
+                placed.append(packers[number].place(size) if 0 < (size or 0) <= capacity else (None, None))
+            yield pa.array(placed, places)
+
+    shard = hashed_part(shards, *keys)
+    ordered = pieces.repartitionById(shards, shard).sortWithinPartitions(column(length).desc(), *columns(keys))
+    # Only lengths go to Python. The mark tells Spark that a place depends on the rows before it.
+    return with_fields(ordered.drop(*places.names), place.asNondeterministic()(shard, column(length)))
 
 
 def shard_count(docs: DataFrame, text: str = "text") -> int:

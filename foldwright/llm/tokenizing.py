@@ -121,31 +121,29 @@ class ChunkMemo:
 
     def __init__(self, number_type: np.dtype):
         self.number_type = number_type
-        self.chunks = pa.array([], pa.string())
-        self.results = pa.array([], pa.binary())
+        self.chunks, self.results = _GrowingBinaries(), _GrowingBinaries()
 
     def apply(self, compute: Callable[[list[str]], list], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks of all texts, in order, and the bounds of each text's numbers."""
         chunks, first_chunks = split_chunks(texts)
         encoded = chunks.dictionary_encode()
         places = self._places(compute, encoded.dictionary)
-        data, bounds = to_bytes(self.results.take(places).take(encoded.indices))
+        data, bounds = to_bytes(self.results.view().take(places).take(encoded.indices))
         return data.view(self.number_type), bounds[first_chunks] // self.number_type.itemsize
 
     def _places(self, compute: Callable[[list[str]], list], wanted: pa.Array) -> np.ndarray:
         """Where the result of each distinct chunk lies, after computing those that are new."""
-        while self.chunks.nbytes + self.results.nbytes > MEMO_BYTES and len(self.chunks):
+        while self.chunks.n_bytes + self.results.n_bytes > MEMO_BYTES:
             # Frequent chunks are met early, so the older half is the one worth keeping.
-            half = len(self.chunks) // 2
-            self.chunks, self.results = self.chunks[:half], self.results[:half]
-        found = pc.index_in(self.chunks, value_set=wanted)
+            self.chunks.count = self.results.count = self.chunks.count // 2
+        found = pc.index_in(self.chunks.view(), value_set=wanted.view(pa.binary()))
         places = np.full(len(wanted), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         is_new = places < 0
         new = wanted.filter(is_new)
-        places[is_new] = np.arange(len(self.chunks), len(self.chunks) + len(new))
-        results = pa.concat_arrays([self.results, *self._computed(compute, new)])
-        self.chunks, self.results = pa.concat_arrays([self.chunks, new]), results
+        places[is_new] = self.chunks.count + np.arange(len(new))
+        self.results.extend(pa.chunked_array(self._computed(compute, new), pa.binary()).combine_chunks())
+        self.chunks.extend(new)
         return places
 
     def _computed(self, compute: Callable[[list[str]], list], chunks: pa.Array) -> Iterator[pa.Array]:
@@ -187,5 +185,35 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", end_id: int | N
     )
 
 
+class _GrowingBinaries:
+    """Binary values that can be added to, and read by Arrow, without copying those already there."""
+
+    def __init__(self):
+        self.data, self.bounds, self.count = np.zeros(0, np.uint8), np.zeros(1, np.int32), 0
+
+    @property
+    def n_bytes(self) -> int:
+        return int(self.bounds[self.count]) + self.count * self.bounds.itemsize
+
+    def view(self) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), self.count, [None, *map(pa.py_buffer, (self.bounds, self.data))])
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = to_bytes(values)
+        used = int(self.bounds[self.count])
+        self.data, self.bounds = _written(self.data, used, data), _written(self.bounds, self.count, used + bounds)
+        self.count += len(values)
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with ``values`` from ``start`` on, moved to one with room to spare if they do not fit."""
+    if start + len(values) > len(buffer):
+        larger = np.empty(2 * (start + len(values)), buffer.dtype)
+        larger[:start] = buffer[:start]
+        buffer = larger
+    buffer[start : start + len(values)] = values
+    return buffer
+
+
 def _flattened(lists: list[Sequence[int]], number_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), number_type), bounds_of([len(numbers) for numbers in lists])
