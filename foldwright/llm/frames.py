@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, columns
+from foldwright.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(ref: ColumnRef) -> Column:
@@ -55,3 +57,15 @@ def task_count(df: DataFrame, total: int | None, per_task: int) -> int:
 def hashed_part(parts: Column | int, *keys: ColumnRef) -> Column:
     """A part number below ``parts`` that depends on the keys alone, so that a retried task deals rows alike."""
     return F.pmod(F.xxhash64(*columns(keys)), F.lit(parts)).cast("int")
+
+
+def checkpoint_and_free(df: DataFrame) -> DataFrame:
+    """Checkpoint, and have Spark free the shuffles behind it at once rather than at some later garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A DataFrame takes the setting on when it is made.
+        return checkpoint(df.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.columns import column, positions
 from foldwright.llm.batches import text_bytes
 from foldwright.llm.components import connected_components
-from foldwright.llm.frames import hashed_part, task_count, text_of, whole_row
+from foldwright.llm.frames import checkpoint_and_free, hashed_part, task_count, text_of, whole_row
 from foldwright.llm.shingles import SHINGLE_TYPE, ordered_sets
 from foldwright.operators.ordering import top_k
 from foldwright.runtime import checkpoint
@@ -49,12 +49,12 @@ def jaccard_components(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     texts = docs.select(column(key).cast("long").alias("id"), text_of(text).alias("text")).where("id IS NOT NULL")
     copies, n_bytes = _identical_texts(texts)
-    sets = checkpoint(ordered_sets(texts, copies, n_bytes, width, share))
+    sets = checkpoint_and_free(ordered_sets(texts, copies, n_bytes, width, share))
     components = _GroupedPrefixJoin(sets, share).components()
 
     originals = sets.select("id", "size").join(components, "id", "left")
-    originals = originals.withColumn("component", F.coalesce("component", "id"))
-    copied = copies.join(checkpoint(originals).withColumnRenamed("id", "original"), "original").drop("original")
+    originals = checkpoint(originals.withColumn("component", F.coalesce("component", "id")))
+    copied = copies.join(originals.withColumnRenamed("id", "original"), "original").drop("original")
     alone_if_empty = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component"))
     return originals.unionByName(copied.withColumn("component", alone_if_empty)).toDF(key, "n_shingles", "component_id")
 
