@@ -19,24 +19,22 @@ tells a stored key from an absent one. Tasks reach the folder through PyArrow's
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column
 from foldwright.llm.batches import slices, text_bytes
+from foldwright.llm.files import file_system, new_file
 from foldwright.llm.frames import task_count, text_of, with_fields
 from foldwright.llm.perfect_hash import PILOT_TYPE, bucket_count, find_pilots, slot_of
 from foldwright.llm.tokenizing import ENCODE_BYTES, ID_TYPE, Encoder, per_worker, plain_tokenizer, read_vocabulary
@@ -84,7 +82,7 @@ def write_token_store(
     n_documents, n_tokens = catalog.agg(F.count("*"), F.sum("n_tokens")).first()
     layout = Layout(id_type, task_count(docs, n_documents, KEYS_PER_PART), n_documents, n_tokens or 0)
     _write_index(catalog, folder, layout.index_parts)
-    with _new_file(folder, "store.json") as file:
+    with new_file(folder, "store.json") as file:
         file.write(json.dumps(asdict(layout)).encode())
     return layout
 
@@ -127,7 +125,7 @@ class TokenStore:
     """Keyed access to a store from one process, such as a task or a trainer's data loader."""
 
     def __init__(self, folder: str):
-        self.files, self.root = _file_system(folder)
+        self.files, self.root = file_system(folder)
         with self.files.open_input_stream(f"{self.root}/store.json") as file:
             self.layout = Layout(**json.loads(file.read()))
         self.id_type = np.dtype(self.layout.id_type)
@@ -170,7 +168,7 @@ def _write_shards(texts: DataFrame, folder: str, definition: str, end_id: int, i
         if first is None:
             return
         shard, written = TaskContext.get().partitionId(), 0
-        with _new_file(folder, _shard_name(shard)) as file:
+        with new_file(folder, _shard_name(shard)) as file:
             for batch in chain([first], batches):
                 for rows in slices(batch["text"], ENCODE_BYTES):
                     ids, bounds = encoder().encode(batch["text"][rows], end_id)
@@ -209,7 +207,7 @@ def _write_index(catalog: DataFrame, folder: str, parts: int) -> None:
         records = np.zeros(entries.num_rows, SLOT)
         for field in SLOT.names:
             records[field][slots] = entries[field].to_numpy()
-        with _new_file(folder, _part_name(entries["part"][0].as_py())) as file:
+        with new_file(folder, _part_name(entries["part"][0].as_py())) as file:
             for section in (np.array([entries.num_rows], _HEADER_TYPE), pilots, records):
                 file.write(section.tobytes())
         return entries.select(["part"]).slice(0, 1)
@@ -234,19 +232,3 @@ def _shard_name(shard: int) -> str:
 
 def _part_name(part: int) -> str:
     return f"index/{part:08d}.mph"
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe="/:@"))
-
-
-@contextmanager
-def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename when complete, so that a lost or repeated task leaves no partial file."""
-    files, path = _file_system(f"{folder}/{name}")
-    parent = path.rpartition("/")[0]
-    files.create_dir(parent)
-    attempt = f"{parent}/.attempt-{uuid.uuid4().hex}"
-    with files.open_output_stream(attempt) as file:
-        yield file
-    files.move(attempt, path)

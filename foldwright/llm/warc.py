@@ -46,7 +46,7 @@ _LATIN_1 = "ISO-8859-1"
 
 
 def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
-    """Take apart a binary column of uncompressed WARC records, one per row.
+    """Take apart a binary column of uncompressed WARC records, one per row, as ``warc_files.read_warc`` gives.
 
     Returns ``record_id``, ``warc_type``, ``target_uri``, ``warc_date`` (UTC), ``profile`` and ``payload_digest``; and
     of an HTTP block ``http_status``, ``http_headers`` (``name`` in lower case and ``value``, in order) and ``payload``.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from foldwright.llm.warc import attach_payloads, canonical_url, parse_records, resolve_revisits
+from foldwright.llm.warc_files import read_warc
 from tests.llm.corpus import by_key
+from tests.support import write_files
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 PAGE = "http://example.com/"
@@ -113,3 +117,17 @@ def test_the_as_of_join_is_exact_when_one_url_spans_many_tasks(archive, as_if_hu
 
 def test_an_empty_archive_has_no_revisits(archive):
     assert resolve_revisits(archive([])).collect() == []
+
+
+def test_revisits_are_resolved_across_plain_and_compressed_files(spark, tmp_path):
+    body = b"WARC/1.1\r\nContent-Length: 1\r\n\r\n" * 200_000
+    crawl = [record("other", PAGE + "x", 1, 200), record("full", PAGE, 1, 200, body=body), record("last", PAGE, 9, 200)]
+    revisit = record("again", PAGE, 2, 304)
+    write_files(tmp_path, {"a b/1.warc.gz": b"".join(map(gzip.compress, crawl)), "2.warc": revisit, "notes.txt": "x"})
+    records = parse_records(read_warc(spark, str(tmp_path)))
+    (row,) = attach_payloads(resolve_revisits(records), records).collect()
+    assert records.count() == 4 and (row.original_id, row.payload) == ("full", body)
+
+    write_files(tmp_path, {"cut.warc": crawl[1][:900]})
+    with pytest.raises(PythonException, match="broken record"):
+        read_warc(spark, str(tmp_path)).count()
