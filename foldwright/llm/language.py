@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column
-from foldwright.llm.batches import slices, with_text_fields
+from foldwright.llm.batches import run_sums, slices, with_text_fields
 from foldwright.llm.frames import text_of, whole_row
 from foldwright.llm.ngrams import SparseRows, char_ngram_counts
 
 UNDETERMINED = "und"
+# How likely a text is, beforehand, to be in none of the learned languages.
+UNKNOWN_PRIOR = 1e-3
 # Languages times buckets. It bounds the matrix that is broadcast at 64 MB.
 MAX_MATRIX_CELLS = 2**24
 
@@ -72,8 +74,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
-    Ties go to the first language in sorted order. A null text or one without a letter is ``und`` with score 0, and
-    so is every text if the model has learned no language.
+    The languages compete with one more class in which all n-grams are equally likely, so a text in an unknown script
+    scores about 0. Ties go to the first language in sorted order. A null text or one without a letter is ``und`` with
+    score 0, and so is every text if the model has learned no language.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     names = np.array(model.languages, dtype=object)
@@ -84,7 +87,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         counts = _features(texts, orders, bits)
         joint = np.column_stack([counts.dot(language) for language in matrix.value]) + log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        unknown = np.log(UNKNOWN_PRIOR) - run_sums(counts.values, counts.bounds) * np.log(2**bits)
+        posterior = np.exp(joint.max(axis=1) - np.logaddexp(np.logaddexp.reduce(joint, axis=1), unknown))
         is_known = _has_letter(texts)
         return np.where(is_known, names[joint.argmax(axis=1)], UNDETERMINED), np.where(is_known, posterior, 0.0)
 
