@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -51,6 +51,10 @@ class Thresholds:
     max_repeat_percent: int = 50
     min_probability: float = 0.5
 
+    def fail(self, n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether the counting rules alone reject a text."""
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -61,18 +65,20 @@ def fit_quality_model(
     max_rows: int = 6000,
     calibration_share: float = 0.25,
     penalty: float = 1e-4,
+    thresholds: Thresholds = Thresholds(),
     seed: int = DEFAULT_SEED,
 ) -> QualityModel:
     """Learn from the whole texts of a seeded sample of at most ``max_rows`` labelled documents (1 good, 0 bad).
 
+    Texts that the counting rules of ``thresholds`` reject are left out, since the model never decides on such texts.
     Other labels and null keys are ignored. A repeated key counts once, with its lowest label. ``calibration_share``
-    of the sample is held back to fit Platt's scaling, which is left out if that part lacks a class or runs against the
+    of the sample is held back to fit Platt's scaling, which is skipped if that part lacks a class or runs against the
     model. With fewer than two classes to learn from, every text gets the smoothed share of good labels.
     """
     sample = _labelled_sample(docs, labels, key, text, label, max_rows, seed)
     sample = sample.select("text", "label", (uniform(seed, "calibration", "key") < calibration_share).alias("held"))
     schema = StructType([*sample.drop("text").schema, StructField("features", VectorUDT())])
-    vectors = checkpoint(sample.mapInArrow(_vectorize, schema))
+    vectors = checkpoint(sample.mapInArrow(lambda batches: _vectorize(batches, thresholds), schema))
     counts = {(held, int(value)): n for held, value, n in vectors.groupBy("held", "label").count().collect()}
     if not all((False, value) in counts for value in (0, 1)):
         bad, good = (1 + counts.get((False, value), 0) + counts.get((True, value), 0) for value in (0, 1))
@@ -109,8 +115,7 @@ def judge_quality(
         return [*_measures(texts, words), 0.5 + 0.5 * np.tanh(margin / 2)]
 
     measured = with_text_fields(docs, text, f"{_MEASURES}, p_quality double", measure)
-    is_short = F.col("n_words") < thresholds.min_words
-    failed = is_short | (100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words"))
+    failed = thresholds.fail(F.col("n_words"), F.col("n_repeat_words"))
     is_likely_good = F.col("p_quality") >= thresholds.min_probability
     return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely_good})
 
@@ -146,13 +151,15 @@ def _features(texts: pa.Array, words: Words) -> list[SparseRows]:
     ]
 
 
-def _vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` with its features as MLlib's sparse vectors."""
+def _vectorize(batches: Iterator[pa.RecordBatch], thresholds: Thresholds) -> Iterator[pa.RecordBatch]:
+    """The rows that pass the counting rules, with MLlib's sparse vectors in place of their ``text``."""
     layout = list(to_arrow_type(VectorUDT.sqlType()))
     for whole in batches:
         for rows in slices(whole["text"]):
             batch = whole[rows]
-            words, chars = _features(batch["text"], Words.of(batch["text"]))
+            split = Words.of(batch["text"])
+            words, chars = _features(batch["text"], split)
+            n_words, *_, n_repeat_words = _measures(batch["text"], split)
             row_numbers = np.arange(batch.num_rows)
             order = np.argsort(np.r_[words.per_entry(row_numbers), chars.per_entry(row_numbers)], kind="stable")
             bounds = (words.bounds + chars.bounds).astype(np.int32)
@@ -164,7 +171,8 @@ def _vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ]
             typed = [pa.array(values).cast(field.type) for values, field in zip(fields, layout, strict=True)]
             vectors = pa.StructArray.from_arrays(typed, fields=layout)
-            yield batch.drop_columns(["text"]).append_column("features", vectors)
+            vectorized = batch.drop_columns(["text"]).append_column("features", vectors)
+            yield vectorized.filter(~thresholds.fail(n_words, n_repeat_words))
 
 
 def _measures(texts: pa.Array, words: Words) -> list[np.ndarray]:

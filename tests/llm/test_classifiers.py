@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwright.llm import jobs, language
 from foldwright.llm.language import fit_language_model, identify_language, keep_identified
-from foldwright.llm.quality import Thresholds, fit_quality_model, judge_quality
+from foldwright.llm.quality import fit_quality_model, judge_quality
 from foldwright.sources.tables import load
 from tests.llm.corpus import ODD_TEXTS, by_key, prose, words_of
 from tests.support import read_rows, tables_dir
@@ -42,7 +42,7 @@ def found_measures(row: dict) -> tuple:
 
 def test_the_posterior_is_that_of_naive_bayes_on_plain_counts(table, documents):
     samples = [("the cat", "en"), ("The hat", "en"), ("der hut", "de"), (None, "de"), ("42", "xx"), ("lost", None)]
-    joint = {}
+    joint = {"unknown": language.UNKNOWN_PRIOR * 2.0 ** (-16 * char_ngrams("ht e").total())}
     for name, texts in {"de": ["der hut"], "en": ["the cat", "The hat"]}.items():
         counts = sum(map(char_ngrams, texts), Counter())
         likelihoods = [(counts[gram] + 0.1) / (counts.total() + 0.1 * 2**16) for gram in char_ngrams("ht e").elements()]
@@ -59,11 +59,18 @@ def test_odd_texts_ties_and_rejections(table, documents):
     docs = docs.withColumn("score", F.lit("mine"))
     found = identify_language(docs, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "x", "z", "x"]
-    assert [row.score for row in found] == pytest.approx([0, 0, 0, 1 / 2, 1, 1 / 3])
+    uninformed = 1 / 3 / (1 + language.UNKNOWN_PRIOR)
+    assert [row.score for row in found] == pytest.approx([0, 0, 0, 1 / 2, 1, uninformed], rel=1e-5)
     assert keep_identified(docs, model).drop("text").collect() == [(4, "mine")]
     assert keep_identified(docs, model, min_score=0.4, languages=["x"]).drop("text").collect() == [(3, "mine")]
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, documents, tiny_dir):
+    known = load(spark, tiny_dir, "documents")
+    texts = [known.first().text, "Это совсем другой язык", "日本語の文です"]
+    assert [row.doc_id for row in keep_identified(documents(texts), fit_language_model(known)).collect()] == [0]
+
+
 def test_nothing_or_too_much_to_learn(table, documents, monkeypatch):
     model = fit_language_model(table(LABELLED, []))
     assert identify_language(documents(["words"]), model).collect() == [(0, "words", "und", 0.0)]
@@ -96,8 +103,9 @@ def test_quality_measures_equal_plain_counting(table, documents):
 
 
 def test_one_class_of_labels_gives_its_smoothed_share(table, documents):
-    docs = documents(["a", None, "c", "d"])
-    model = fit_quality_model(docs, table(LABELS, [(0, 1), (0, 1), (1, 1), (2, None), (3, 7), (None, 0), (99, 0)]))
+    docs = documents([*(prose(random.Random(key), 60) for key in range(4)), None, "too short to learn from"])
+    labels = [(0, 1), (0, 1), (1, 1), (2, None), (3, 7), (4, 0), (5, 0), (None, 0), (99, 0)]
+    model = fit_quality_model(docs, table(LABELS, labels))
     assert judge_quality(docs, model).first().p_quality == pytest.approx(3 / 4)
     assert judge_quality(documents([]), fit_quality_model(documents([]), table(LABELS, [(0, 1)]))).collect() == []
 
@@ -107,7 +115,7 @@ def test_probabilities_are_calibrated_under_noisy_labels(table, documents):
     draw = random.Random(2)
     docs = documents(prose(draw, 60, "ka lo mi ten" if key % 2 else "$$ ## xq zz") for key in range(3000))
     labels = table(LABELS, [(key, int(draw.random() < (0.8 if key % 2 else 0.3))) for key in range(2400)])
-    judged = judge_quality(docs.where("doc_id >= 2400"), fit_quality_model(docs, labels), thresholds=Thresholds(1, 100))
+    judged = judge_quality(docs.where("doc_id >= 2400"), fit_quality_model(docs, labels))
     means = dict(judged.groupBy(F.col("doc_id") % 2).agg(F.avg("p_quality")).collect())
     assert means == pytest.approx({0: 0.3, 1: 0.8}, abs=0.07)
 
