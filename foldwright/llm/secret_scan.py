@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef, bind, column, positions
+from foldwright.functions.columns import bind, column, positions
 from foldwright.functions.seeded import DEFAULT_SEED, seeded_hash
 from foldwright.llm.batches import bounds_of, run_sums, with_text_fields
 from foldwright.llm.frames import text_of
@@ -33,7 +33,7 @@ _PATTERNS = {
     HEX: r"[0-9a-f]{16,}",
 }
 _TOKEN_CHARS = r"A-Za-z0-9+/_-"
-_SPANS = "secrets array<struct<kind string, start int, end int, score double>>"
+_RESULTS = "secrets array<struct<kind string, start int, end int, score double>>, redacted string"
 # The alphabets in which keys are commonly issued.
 _KEY_ALPHABETS = (
     string.hexdigits[:16],
@@ -112,7 +112,12 @@ def corpus_samples(
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, text: str = "text", min_chars: int = 16, min_score: float = 1.0
+    docs: DataFrame,
+    model: SecretModel,
+    text: str = "text",
+    min_chars: int = 16,
+    min_score: float = 1.0,
+    marker: str = "[REDACTED]",
 ) -> DataFrame:
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``, ``score``) found in the whole text.
 
@@ -123,10 +128,13 @@ def find_secrets(
     - ``access``: ``AKIA`` and at least 14 more capitals or digits; ``hex``: at least 16 lower-case hex digits;
     - ``random``: a run of at least ``min_chars`` of ``ALPHABET``, not inside another span, whose log-likelihood ratio
       per character exceeds ``min_score``. Only these have a score.
+
+    Also adds ``redacted``: the text with ``marker`` in place of each stretch of overlapping spans. A text without
+    spans, or null, is there as it is.
     """
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
-    def scan(texts: pa.Array) -> list[list[list[tuple]]]:
+    def scan(texts: pa.Array) -> tuple[list[list[tuple]], list[str | None]]:
         spans: list[list[tuple]] = [[] for _ in range(len(texts))]
         for kind, pattern in _PATTERNS.items():
             for row, match in _matches(texts, pattern):
@@ -137,26 +145,12 @@ def find_secrets(
         for place in np.flatnonzero(scores > min_score):
             row, match = tokens[place]
             spans[row].append((RANDOM, *match.span(), scores[place]))
-        return [[list(_without_covered(found)) for found in spans]]
-
-    return with_text_fields(docs, text, _SPANS, scan, SCAN_BYTES)
-
-
-def redacted(text: ColumnRef, secrets: ColumnRef = "secrets", marker: str = "[REDACTED]") -> Column:
-    """The text with ``marker`` in place of each stretch of overlapping spans. Other texts and null stay as they are."""
-    text, secrets = column(text), column(secrets)
+        spans = [list(_without_covered(found)) for found in spans]
+        return spans, [_replaced(texts[row].as_py(), own, marker) if own else None for row, own in enumerate(spans)]
 
-    def step(state: Column, span: Column) -> Column:
-        clean = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        is_new = span["start"] >= state["done"]
-        kept = F.when(is_new, F.concat(state["kept"], clean, F.lit(marker))).otherwise(state["kept"])
-        return F.struct(kept.alias("kept"), F.greatest(state["done"], span["end"]).alias("done"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["kept"], F.substr(text, state["done"] + 1))
-
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("done"))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, finish)).otherwise(text)
+    # Clean texts are not sent back from Python.
+    scanned = with_text_fields(docs, text, _RESULTS, scan, SCAN_BYTES)
+    return scanned.withColumn("redacted", F.coalesce("redacted", column(text).cast("string")))
 
 
 def _codes(symbols: str) -> np.ndarray:
@@ -219,3 +213,12 @@ def _without_covered(spans: list[tuple]) -> Iterator[tuple]:
         if kind != RANDOM or end > covered:
             yield span
         covered = max(covered, end)
+
+
+def _replaced(text: str, spans: list[tuple], marker: str) -> str:
+    parts, done = [], 0
+    for _, start, end, _ in spans:
+        if start >= done:
+            parts += [text[done:start], marker]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
