@@ -15,7 +15,7 @@ from foldwright.llm.jaccard import drop_near_duplicates
 from foldwright.llm.language import fit_language_model, keep_identified
 from foldwright.llm.mixing import mix_sources, repeat_taken
 from foldwright.llm.packing import pack_documents
-from foldwright.llm.secret_scan import corpus_samples, find_secrets, fit_secret_model, redacted
+from foldwright.llm.secret_scan import corpus_samples, find_secrets, fit_secret_model
 from foldwright.llm.tokenizing import vocabulary_path
 from foldwright.runtime import spread
 from foldwright.sources.outputs import Outputs
@@ -42,9 +42,9 @@ def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: s
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a marker and correct ``n_chars``. Documents without one stay exactly as they are."""
     rows = spread(docs, "doc_id").select(whole_row(docs), "text")
-    cleaned = find_secrets(rows, fit_secret_model(corpus_samples(docs))).withColumn("text", redacted("text"))
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    cleaned = find_secrets(rows, fit_secret_model(corpus_samples(docs)))
+    n_chars = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+    changed = F.col("row").withField("text", F.col("redacted")).withField("n_chars", n_chars)
     return cleaned.select(F.when(F.size("secrets") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
@@ -73,9 +73,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``, writing each result to ``output_dir`` under its name."""
-    outputs = Outputs(spark, output_dir)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``<sf_dir>/documents.parquet``, writing each result to ``out_dir`` under its name."""
+    outputs = Outputs(spark, out_dir)
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.table(name, stage(spark, docs, sf_dir))
