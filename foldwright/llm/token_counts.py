@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from bisect import bisect_left
+from dataclasses import dataclass
 from itertools import accumulate
 from operator import sub
 
@@ -28,6 +28,7 @@ from foldwright.llm.batches import run_sums, with_text_fields
 from foldwright.llm.tokenizing import ENCODE_BYTES, ChunkMemo, is_wordwise, per_worker, plain_tokenizer, read_vocabulary
 
 MAX_REMEMBERED_PAIRS = 1_000_000
+_LONGEST_CONTRACTION = 3
 # Units that are normalised independently: a run of white space, or a character with its combining marks.
 _CLUSTER = regex.compile(r"(\s+)|\X(?<!\s\p{M}*)|\S")
 
@@ -73,8 +74,17 @@ def truncate_to_budget(text: ColumnRef, counts: ColumnRef, budget: Column | int)
     return F.left(column(text), longest_prefix_within(counts, budget))
 
 
+@dataclass(frozen=True)
+class _State:
+    """The encoding so far at some place of a word that goes on; ``last_token`` is empty at the word's start."""
+
+    last_token: str
+    count: int
+    word_end: int
+
+
 class PrefixCounter:
-    """The dynamic programme. Its methods return the counts of all prefixes of their argument, the empty one first."""
+    """The dynamic programme. A list of counts has one for every prefix of its text, the empty one first."""
 
     def __init__(self, definition: str):
         tokenizer = plain_tokenizer(definition)
@@ -122,45 +132,61 @@ class PrefixCounter:
     def _ordinary_counts(self, text: str) -> list[int]:
         """Count in the normalised text, and map its places back where normalising has moved them."""
         normal = self.normalize(text)
-        table = self._normal_counts(normal)
         if normal == text or len(normal) == len(text) == len(text.lower()) and unicodedata.is_normalized("NFC", text):
-            return table
-        word_starts = [0, *(start for _, (start, _) in self.split(normal))]
+            return self._normal_counts(normal)
+        states: dict[int, _State] = {0: _State("", 0, len(normal))}
+        table = self._normal_counts(normal, states)
         counts, done = [0], 0
         for cluster in _CLUSTER.finditer(text):
             # Any part of a run of white space is squeezed to the same single space.
             for part in [" "] if cluster[1] else accumulate(cluster[0]):
                 tail = self.normalize(part)
-                if normal.startswith(tail, done):
-                    counts.append(table[done + len(tail)])
-                else:
-                    start = word_starts[max(bisect_left(word_starts, done) - 2, 0)]
-                    counts.append(table[start] + self._encoded_size(normal[start:done] + tail))
+                is_prefix = normal.startswith(tail, done)
+                counts.append(table[done + len(tail)] if is_prefix else self._branch_count(normal, done, tail, states))
             counts += counts[-1:] * (cluster.end() + 1 - len(counts))
             done += len(tail)
         return [*counts[:-1], table[-1]]
 
-    def _normal_counts(self, text: str) -> list[int]:
-        """Join the counts of the words that the vocabulary's pattern finds; what lies between them costs nothing."""
+    def _branch_count(self, normal: str, done: int, tail: str, states: dict[int, _State]) -> int:
+        """The tokens of ``normal[:done] + tail``, such as a word that still lacks its last accent.
+
+        The nearest state is resumed whose last token can be followed by the encoding of the rest.
+        """
+        for place in range(max(done - _LONGEST_CONTRACTION, 0), -1, -1):
+            if (state := states.get(place)) and (not state.last_token or done <= state.word_end):
+                rest = self._tokens(normal[place:done] + tail)
+                first = rest[0].removesuffix(self.word_end)
+                if not state.last_token or self._can_follow(state.last_token, first, rest[0][len(first) :]):
+                    break
+        return state.count + len(rest)
+
+    def _normal_counts(self, text: str, states: dict[int, _State] | None = None) -> list[int]:
+        """Join the counts of the words that the vocabulary's pattern finds; what lies between them costs nothing.
+
+        ``states``, if given, receives the state before every character of a word.
+        """
         counts, before, previous = [0], 0, (0, 0)
         for word, (start, end) in self.split(text):
             counts += [before] * (start + 1 - len(counts))
-            by_byte = self._word_counts(word, before)
-            if len(word) == end - start:
-                counts += by_byte[1:]
+            finished, unfinished, last_token = self._word_counts(word, before)
+            if len(word) == end - start and states is None:
+                counts += finished[1:]
             else:
-                counts += [by_byte[place] for place in accumulate(map(len, map(str.encode, text[start:end])))]
+                char_ends = list(accumulate(map(len, map(str.encode, text[start:end]))))
+                counts += [finished[byte] for byte in char_ends]
+                for place, byte in enumerate([0, *char_ends[:-1]] if states else (), start):
+                    states[place] = _State(last_token[byte], unfinished[byte], end)
             # Cut short, a contraction such as 're falls in two, and the last space of a run joins the others.
-            if text[start] == "'" and end - start == 3:
-                counts[start + 2] = before + self._encoded_size(text[start : start + 2])
+            if text[start] == "'" and end - start == _LONGEST_CONTRACTION:
+                counts[start + 2] = before + len(self._tokens(text[start : start + 2]))
             elif start and text[start - 1 : start + 1].isspace():
                 run_start, before_run = previous
-                counts[start + 1] = before_run + self._encoded_size(text[run_start : start + 1])
-            previous, before = (start, before), by_byte[-1]
+                counts[start + 1] = before_run + len(self._tokens(text[run_start : start + 1]))
+            previous, before = (start, before), finished[-1]
         return counts + [before] * (len(text) + 1 - len(counts))
 
-    def _word_counts(self, word: str, before: int) -> list[int]:
-        """``before`` plus the count at every byte of a word, as if the word ended there."""
+    def _word_counts(self, word: str, before: int) -> tuple[list[int], list[int], list[str]]:
+        """At every byte of a word: ``before`` plus the count if it ends there and if it goes on; and the last token."""
         last_token = [""] + [None] * len(word)
         unfinished = [before] * len(last_token)
         finished = [before] + [None] * len(word)
@@ -177,7 +203,7 @@ class PrefixCounter:
                     at_end[previous] = self._can_follow(previous, token, self.word_end)
                 if at_end[previous]:
                     finished[place] = unfinished[place - size] + 1
-        return finished
+        return finished, unfinished, last_token
 
     def _can_follow(self, previous: str, token: str, word_end: str) -> bool:
         """Whether merging the bytes of two tokens gives these two back."""
@@ -186,5 +212,5 @@ class PrefixCounter:
         merged = [found.value for found in self.model.tokenize(previous + token + ("" if word_end else " "))]
         return merged == ([previous, token + word_end] if previous else [token + word_end])
 
-    def _encoded_size(self, normal: str) -> int:
-        return sum(len(self.model.tokenize(word)) for word, _ in self.split(normal))
+    def _tokens(self, normal: str) -> list[str]:
+        return [token.value for word, _ in self.split(normal) for token in self.model.tokenize(word)]

@@ -51,6 +51,9 @@ def test_every_prefix_count_equals_encoding_that_prefix(vocabulary, monkeypatch)
     monkeypatch.setattr(token_counts, "MAX_REMEMBERED_PAIRS", 5000)
     counter = PrefixCounter(read_vocabulary(vocabulary_path(vocabulary)))
     texts = [*awkward_texts(5000, 1), prose(random.Random(1), 150), "a" * 300, " " * 300 + "x", "=" * 300]
+    draw = random.Random(2)
+    decomposed = ["e", "re", "th", "'", "=", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161"]
+    texts += ["".join(draw.choices(decomposed, k=30)) for _ in range(600)]
     for text, counts in zip(texts, counter(pa.array(texts)).to_pylist(), strict=True):
         assert counts == prefix_sizes(vocabulary, text), ascii(text)
 
@@ -86,7 +89,7 @@ def test_budget_questions_are_answered_from_the_stored_counts(documents):
 
 
 def test_very_long_texts_and_empty_tables(documents):
-    texts = [prose(random.Random(2), 350_000), "ab" * 100_000, "x" + " " * 200_000 + "e\u0301"]
+    texts = [prose(random.Random(2), 350_000), "ab" * 100_000, "x" + " " * 200_000 + "e\u0301" * 30_000]
     counted = prefix_token_counts(documents(texts), vocabulary_path(WORDS))
     sizes = counted.select("doc_id", token_counts.total_tokens("prefix_counts"), F.size("prefix_counts"))
     assert sorted(sizes.collect()) == [(key, len(token_ids(WORDS, text)), len(text)) for key, text in enumerate(texts)]
