@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, columns, named
 from foldwright.functions.numeric import quotient
-from foldwright.operators.joins import with_group_values
+from foldwright.operators.joins import Dimension, with_group_values
 from foldwright.operators.ordering import largest_group, sort_and_number
 from foldwright.runtime import checkpoint, cluster
 
 BLOCK_ROWS = 32_768
-# Blocks grow beyond BLOCK_ROWS rather than exceed this number, which bounds the broadcast of carried values.
+# Blocks grow beyond BLOCK_ROWS rather than exceed this number, which bounds the table of carried values.
 MAX_BLOCKS = 262_144
 
 _POSITION = "_position"
@@ -229,9 +229,11 @@ class Sequences:
         return continuing.select(self._owner.alias("_owner"), following, *columns(aggregates))
 
     def _with_carries(self, frame: DataFrame, carries: DataFrame) -> DataFrame:
-        """Join values carried over from the previous block: at most ``MAX_BLOCKS`` rows."""
+        """Join values carried over from the previous block. No block is larger than another, so no key is hot."""
+        stored = Dimension(carries, ["_owner", "_next_block"])
+        carries = F.broadcast(stored.table) if stored.is_small else stored.table
         continues = (F.col(_BLOCK) == F.col("_next_block")) & (self._owner == F.col("_owner"))
-        return frame.join(F.broadcast(carries), continues, "left").drop("_owner", "_next_block")
+        return frame.join(carries, continues, "left").drop("_owner", "_next_block")
 
     def _ema_carries(self, value: str, weights: Mapping[str, float]) -> DataFrame:
         """The averages at the end of each block: its own decayed sum plus the decayed average before it."""
