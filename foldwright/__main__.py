@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from foldwright.plans import catalogue
 from foldwright.runtime import session
 from foldwright.sources.outputs import Outputs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job, write its result beside its other outputs and show the first rows."""
-    jobs = catalogue()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the named one of ``jobs``, write its result beside its other outputs and show the first rows."""
+    jobs = jobs or catalogue()
     parser = argparse.ArgumentParser(prog="foldwright", description="Run one job and write its results.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
