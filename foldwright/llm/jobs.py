@@ -62,9 +62,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "p_quality")
 
 
-def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as an indexed token store, and read each back by its key with a checksum of its ids."""
-    folder = Outputs(spark, output_dir).path("token_store")
+    folder = Outputs(spark, out_dir).path("token_store")
     write_token_store(load(spark, data_dir, "documents"), folder, vocabulary_path(BYTE_VOCABULARY), STORE_END_ID)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", _ids_checksum())
 
