@@ -30,7 +30,7 @@ from foldwright.llm.tokenizing import ENCODE_BYTES, ChunkMemo, is_wordwise, per_
 MAX_REMEMBERED_PAIRS = 1_000_000
 _LONGEST_CONTRACTION = 3
 # Units that are normalised independently: a run of white space, or a character with its combining marks.
-_CLUSTER = regex.compile(r"(\s+)|\X(?<!\s\p{M}*)|\S")
+_CLUSTER = regex.compile(r"(\s+)|\S[\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]*")
 
 
 def prefix_token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:

@@ -52,7 +52,7 @@ def test_every_prefix_count_equals_encoding_that_prefix(vocabulary, monkeypatch)
     counter = PrefixCounter(read_vocabulary(vocabulary_path(vocabulary)))
     texts = [*awkward_texts(5000, 1), prose(random.Random(1), 150), "a" * 300, " " * 300 + "x", "=" * 300]
     draw = random.Random(2)
-    decomposed = ["e", "re", "th", "'", "=", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161"]
+    decomposed = [" ", "e", "re", "th", "'", "=", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161"]
     texts += ["".join(draw.choices(decomposed, k=30)) for _ in range(600)]
     for text, counts in zip(texts, counter(pa.array(texts)).to_pylist(), strict=True):
         assert counts == prefix_sizes(vocabulary, text), ascii(text)
