@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwright.functions.columns import ColumnRef
+from foldwright.functions.columns import ColumnRef, column
 from foldwright.llm.frames import text_of, with_fields
 
 SLICE_BYTES = 2**18
@@ -47,7 +47,7 @@ def with_text_fields(
 
 def text_bytes(text: ColumnRef) -> Column:
     """What a text counts towards the size of a slice, a block or a shard."""
-    return F.octet_length(text_of(text)).cast("long") + ROW_BYTES
+    return F.coalesce(F.octet_length(column(text).cast("string")), F.lit(0)).cast("long") + ROW_BYTES
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

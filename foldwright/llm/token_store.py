@@ -75,7 +75,7 @@ def write_token_store(
     definition = read_vocabulary(vocabulary)
     id_type = "<u2" if max(end_id, *plain_tokenizer(definition).get_vocab().values()) < 2**16 else "<u4"
 
-    texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
+    texts = docs.select(column(key).alias("key"), column(text).alias("text"))
     placed = _write_shards(texts, folder, definition, end_id, id_type)
     _catalog(placed).write.parquet(f"{folder}/catalog")
     catalog = spark.read.parquet(literal_path(f"{folder}/catalog"))
@@ -181,7 +181,7 @@ def _write_shards(texts: DataFrame, folder: str, definition: str, end_id: int, i
     tie_broken = texts.withColumn("tie", F.xxhash64("text"))
     ordered = tie_broken.repartitionByRange(shards, "key", "tie").sortWithinPartitions("key", "tie")
     schema = f"key {texts.schema['key'].dataType.simpleString()}, shard int, offset long, n_tokens long"
-    return checkpoint(ordered.mapInArrow(write, schema))
+    return checkpoint(ordered.select("key", text_of("text").alias("text")).mapInArrow(write, schema))
 
 
 def _catalog(placed: DataFrame) -> DataFrame:
