@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column
-from foldwright.llm.batches import run_sums, slices, with_text_fields
+from foldwright.llm.batches import limit_batches, run_sums, slices, with_text_fields
 from foldwright.llm.frames import text_of, whole_row
 from foldwright.llm.ngrams import SparseRows, char_ngram_counts
 
@@ -58,6 +58,7 @@ def fit_language_model(
     if samples.select("lang").distinct().count() > most:
         raise ValueError(f"{label} has more than {most} values; lower bits to make room for more")
 
+    limit_batches(samples)
     partial = samples.mapInArrow(lambda batches: _count(batches, orders, bits), "lang string, bucket long, n double")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     by_language = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells"))

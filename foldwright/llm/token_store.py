@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column
-from foldwright.llm.batches import slices, text_bytes
+from foldwright.llm.batches import limit_batches, slices, text_bytes
 from foldwright.llm.files import file_system, new_file
 from foldwright.llm.frames import task_count, text_of, with_fields
 from foldwright.llm.perfect_hash import PILOT_TYPE, bucket_count, find_pilots, slot_of
@@ -161,6 +161,7 @@ class TokenStore:
 
 def _write_shards(texts: DataFrame, folder: str, definition: str, end_id: int, id_type: str) -> DataFrame:
     """Sort the texts into ranges of keys, stream each range into one file, and return where each text went."""
+    limit_batches(texts)
     encoder = per_worker(texts.sparkSession, Encoder, definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
