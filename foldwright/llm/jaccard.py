@@ -28,6 +28,8 @@ from foldwright.llm.shingles import SHINGLE_TYPE, ordered_sets
 from foldwright.operators.ordering import top_k
 from foldwright.runtime import checkpoint
 
+# All rows of a key go to one task. If any key has more than so many, repeated rows are merged on the way.
+MAX_REPEATS = 100
 # The shingle sets that one task holds while candidates stream past them.
 LANE_BYTES = 16 * 2**20
 # A shingle listed for more components than this has its pairs spread over several tasks.
@@ -48,8 +50,12 @@ def jaccard_components(
     if width < 1 or not 0 < share <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     texts = docs.select(column(key).cast("long").alias("id"), text_of(text).alias("text")).where("id IS NOT NULL")
-    copies, n_bytes = _identical_texts(texts)
-    sets = checkpoint_and_free(ordered_sets(texts, copies, n_bytes, width, share))
+    digests = checkpoint(_digests(texts))
+    copies = checkpoint(_copies(digests))
+    n_bytes, most_rows = digests.agg(F.sum("n_bytes"), F.max("n_rows")).first()
+    if (most_rows or 0) > MAX_REPEATS:
+        texts = texts.distinct()
+    sets = checkpoint_and_free(ordered_sets(texts, copies, n_bytes or 0, width, share))
     components = _GroupedPrefixJoin(sets, share).components()
 
     originals = sets.select("id", "size").join(components, "id", "left")
@@ -69,14 +75,17 @@ def drop_near_duplicates(
     return top_k(kept, ["tie"], 1, by=["id"]).select("row.*")
 
 
-def _identical_texts(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``id`` whose text a smaller id has too, with that ``original``; and the size of all texts."""
-    digests = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), text_bytes("text").alias("n_bytes"))
-    only_digest = F.when(F.min("digest") == F.max("digest"), F.min("digest"))
-    digests = checkpoint(digests.groupBy("id").agg(only_digest.alias("digest"), F.sum("n_bytes").alias("n_bytes")))
+def _digests(texts: DataFrame) -> DataFrame:
+    """Per ``id``: its ``n_rows``, their ``n_bytes``, and the ``digest`` of their text unless they differ in it."""
+    rows = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), text_bytes("text").alias("n_bytes"))
+    only_digest = F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest")
+    return rows.groupBy("id").agg(only_digest, F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    """Each ``id`` whose text a smaller id has too, with that ``original``."""
     classes = digests.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(checkpoint(classes), "digest").where("id != original").select("id", "original")
-    return checkpoint(copies), digests.agg(F.sum("n_bytes")).first()[0] or 0
+    return digests.join(checkpoint(classes), "digest").where("id != original").select("id", "original")
 
 
 class _GroupedPrefixJoin:

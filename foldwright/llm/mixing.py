@@ -5,7 +5,7 @@
 3. Each source is dealt into shards by a hash, so that no task holds a large one, and its blocks go to its shards by
    the highest quotients again. That gives every shard a whole number of blocks.
 4. A shard lays its documents in a ring in seeded order, and takes its quota of consecutive blocks from a seeded one
-   on, going round again if it needs more than it has. So at most two documents per shard are taken in part.
+   on, starting over if it needs more than it has. So at most two documents per shard are taken in part.
 
 Steps 1 and 2 work on a table of one row per source, which one task must be able to sort.
 """
@@ -161,7 +161,7 @@ def _arcs(quotas: DataFrame, max_passes: int, seed: int) -> DataFrame:
 
 
 def _tokens_before(point: Column) -> Column:
-    """How many of a row's tokens a walk round the ring has passed after ``point`` tokens."""
+    """How many of a row's tokens a walk along the ring has passed after ``point`` tokens."""
     ring = F.greatest("shard_size", F.lit(1))
     in_last_lap = F.least(F.greatest(point % ring - F.col("place"), F.lit(0)), "size")
     return F.call_function("div", point, ring) * F.col("size") + in_last_lap

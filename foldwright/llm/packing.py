@@ -115,7 +115,7 @@ def pack_documents(
     """
     texts = docs.select(column(key), column(text))
     pieces = cut_pieces(encode(texts, vocabulary, text, end_id), capacity, key)
-    return best_fit(pieces, capacity, [key, "piece"], shard_count(texts, text))
+    return best_fit(pieces, capacity, [key, "piece", "token_ids"], shard_count(texts, text))
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -39,6 +39,7 @@ from foldwright.llm.frames import task_count, text_of, with_fields
 from foldwright.llm.perfect_hash import PILOT_TYPE, bucket_count, find_pilots, slot_of
 from foldwright.llm.tokenizing import ENCODE_BYTES, ID_TYPE, Encoder, per_worker, plain_tokenizer, read_vocabulary
 from foldwright.operators.joins import lookup
+from foldwright.operators.sequences import sequences
 from foldwright.runtime import checkpoint
 from foldwright.sources.files import exists, literal_path, qualified
 
@@ -190,7 +191,7 @@ def _catalog(placed: DataFrame) -> DataFrame:
     sizes = placed.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     firsts = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("first"))
     started = lookup(placed, firsts, ["shard"]).withColumn("start", F.col("first") + F.col("offset")).drop("first")
-    return started.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("start")) - 1)
+    return sequences(started, ["key"], ["start"]).numbered("copy").rows.withColumn("copy", F.col("copy") - 1)
 
 
 def _write_index(catalog: DataFrame, folder: str, parts: int) -> None:

@@ -69,7 +69,7 @@ def test_null_and_repeated_keys_long_texts_and_clashing_columns(table):
     draw = random.Random(2)
     long_text = prose(draw, 400_000)
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "a b"), (3, "c d"), (None, "a b"), (4, None), (5, None)]
-    rows += [(7, long_text), (6, edited(draw, long_text, 50))]
+    rows += [*[(2, "A B")] * (jaccard.MAX_REPEATS + 1), (7, long_text), (6, edited(draw, long_text, 50))]
     docs = table("doc_id long, text string", rows).withColumns({name: F.lit("x") for name in ("id", "row", "tie")})
     found = jaccard_components(docs).collect()
     assert_same_rows([row for row in found if row[0] < 6], [(1, 1, 1), (2, 1, 1), (3, 2, 3), (4, 0, 4), (5, 0, 5)])
