@@ -33,6 +33,8 @@ PRIOR_ROWS = 10
 
 # Numbers are held within this, far beyond any measurement, so that the sums of a model cannot overflow.
 _LARGEST_NUMBER = 1e100
+# Up to so many levels are searched one by one, which plans and runs faster than a hash table.
+_SCANNED_LEVELS = 64
 _NUMBER_RULES = "array<struct<fill: double, low: double, high: double, log: boolean, center: double, spread: double>>"
 
 
@@ -102,15 +104,10 @@ class FittedEncoder(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rules, levels = self.state["numbers"], self.state["levels"]
-        roles = ("text", "place", "hot", "code")
-        names = {role: [f"_{role}_{index}" for index in range(len(levels))] for role in roles}
-        texts = {text: column(name).cast("string") for text, name in zip(names["text"], levels, strict=True)}
-        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"), *named(texts))
-        for text, place, own in zip(names["text"], names["place"], levels.values(), strict=True):
-            indexer = StringIndexerModel.from_labels([level for level in own if level is not None], text, place, "keep")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(own)}}
-            encoded = indexer.transform(encoded).withMetadata(place, nominal)
+        names = {role: [f"_{role}_{index}" for index in range(len(levels))] for role in ("place", "hot", "code")}
+        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"))
         if levels:
+            encoded = _with_places(encoded, levels, names["place"])
             # The number of levels is in the places' metadata, so this fit reads no data.
             indicators = OneHotEncoder(inputCols=names["place"], outputCols=names["hot"], dropLast=False).fit(encoded)
             codes = dict(zip(names["code"], map(_ordered_code, names["place"], levels.values()), strict=True))
@@ -229,8 +226,24 @@ def _level_order(levels: list[tuple[str | None, int, int, float]]) -> list[str |
     return sorted(keys, key=lambda name: (float(f"{keys[name][0]:.10g}"), keys[name][1]))
 
 
+def _with_places(df: DataFrame, levels: Mapping[str, list[str | None]], outputs: Sequence[str]) -> DataFrame:
+    """Add each category's place among its known levels, marked as nominal. Other values come after the last."""
+    places, indexed = [], df
+    for (name, own), output in zip(levels.items(), outputs, strict=True):
+        known, text = [level for level in own if level is not None], column(name).cast("string")
+        if len(known) <= _SCANNED_LEVELS:
+            position = F.coalesce(F.array_position(constant(known, "array<string>"), text), F.lit(0))
+            place = F.pmod(position - 1, F.lit(len(own)))
+        else:
+            indexer = StringIndexerModel.from_labels(known, f"{output}_text", output, "keep")
+            place, indexed = F.col(output), indexer.transform(indexed.withColumn(f"{output}_text", text))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(own)}}
+        places.append(place.cast("double").alias(output, metadata=nominal))
+    return indexed.select(*map(column, df.columns), *places)
+
+
 def _ordered_code(place: str, levels: list[str | None]) -> Column:
-    """A level's place among the known ones. MLlib puts the others last; this moves them to where null belongs."""
+    """A level's place among the known ones. The others move from the end to where null belongs."""
     return F.when(F.col(place) < len(levels) - 1, F.col(place)).otherwise(levels.index(None) - 0.5)
 
 
