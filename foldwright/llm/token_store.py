@@ -78,7 +78,7 @@ def write_token_store(
 
     texts = docs.select(column(key).alias("key"), column(text).alias("text"))
     placed = _write_shards(texts, folder, definition, end_id, id_type)
-    _catalog(placed).write.parquet(f"{folder}/catalog")
+    _catalog(placed).hint("rebalance").write.parquet(f"{folder}/catalog")
     catalog = spark.read.parquet(literal_path(f"{folder}/catalog"))
     n_documents, n_tokens = catalog.agg(F.count("*"), F.sum("n_tokens")).first()
     layout = Layout(id_type, task_count(docs, n_documents, KEYS_PER_PART), n_documents, n_tokens or 0)
