@@ -28,14 +28,16 @@ class Dimension:
     It is broadcast if it proves to be small. Otherwise the heaviest keys of the large side are split over
     several tasks, and only their dimension rows are copied. Spark's own skew handling is not enough here,
     because it passes over joins whose other side is an aggregate on the same key.
+
+    A caller that can prove a bound on the table's size, as with one row per listed column, gives it as ``max_bytes``.
+    If that is small enough to broadcast, the table is neither stored nor measured.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
+        is_known_small = max_bytes is not None and max_bytes <= BROADCAST_BYTES
         self.keys = list(keys)
-        self.table = checkpoint(table)
-        row_bytes = F.lit(_bytes(F.col("row"), table.schema))
-        ((size,),) = self.table.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).collect()
-        self.is_small = (size or 0) <= BROADCAST_BYTES
+        self.table = table if is_known_small else checkpoint(table)
+        self.is_small = is_known_small or _total_bytes(self.table) <= BROADCAST_BYTES
 
     def attach(
         self,
@@ -70,10 +72,15 @@ class Dimension:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``facts`` through a :class:`Dimension` that is used once."""
-    return Dimension(table, on).attach(facts, how=how, match_nulls=match_nulls)
+    return Dimension(table, on, max_bytes).attach(facts, how=how, match_nulls=match_nulls)
 
 
 def with_group_values(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -195,6 +202,12 @@ def _hashable(df: DataFrame) -> list[Column]:
     return [column(field.name) for field in df.schema if "map<" not in field.dataType.simpleString()]
 
 
+def _total_bytes(table: DataFrame) -> int:
+    row_bytes = F.lit(_bytes(F.col("row"), table.schema))
+    ((size,),) = table.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).collect()
+    return size or 0
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """About how much memory a value takes in a row; a plain number if that is always the same."""
     if isinstance(data_type, StructType):

@@ -131,7 +131,9 @@ def box_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), reach
     """The numbers behind a box plot per ``feature`` and group: quartiles, whiskers and the count of outliers."""
     keys = ["feature", *by]
     cells = _finite_cells(df, by, names)
-    boxed = lookup(cells, quantiles(cells, "value", QUARTILES, keys), keys, match_nulls=True)
+    # Without groups there is one row per column: its name and three numbers.
+    max_bytes = None if by else sum(len(name.encode()) + 64 for name in names)
+    boxed = lookup(cells, quantiles(cells, "value", QUARTILES, keys), keys, match_nulls=True, max_bytes=max_bytes)
     value = F.col("value")
     allowance = reach * (F.col("q75") - F.col("q25")) + EDGE_TOLERANCE
     inside = value.between(F.col("q25") - allowance, F.col("q75") + allowance)

@@ -159,3 +159,13 @@ def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, table, as_if_huge)
     joined = joins.lookup(checkpoint(facts), table("key int, value string", [(1, "one")]), ["key"])
     loads = [size for _, size in joined.where("value = 'one'").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 100_000 and max(loads) <= 50_000
+
+
+@pytest.mark.parametrize(("max_bytes", "n_stored"), [(100, 0), (joins.BROADCAST_BYTES + 1, 1), (None, 1)])
+def test_a_table_with_a_small_bound_is_not_stored_for_a_lookup(spark, monkeypatch, max_bytes, n_stored):
+    stored = []
+    monkeypatch.setattr(joins, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    facts = spark.range(4).withColumn("k", F.col("id") % 2)
+    joined = joins.lookup(facts, facts.groupBy("k").agg(F.sum("id").alias("total")), ["k"], max_bytes=max_bytes)
+    assert_same_rows(joined, [(0, 0, 2), (1, 1, 4), (2, 0, 2), (3, 1, 4)])
+    assert len(stored) == n_stored
