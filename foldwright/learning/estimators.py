@@ -152,7 +152,7 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
     """
     train = shareable(train)
     if prepare is None:
-        return _fit_learners(train, learners, inputs=[])
+        return fit_learners(train, learners, inputs=[])
     encoder = prepare.fit(train)
     encoded = encoder.transform(train)
     inputs = [name for name in encoded.columns if name not in train.columns]
@@ -160,7 +160,7 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
     examples = encoded.select(*columns(used))
     # Encoding a table's row is cheaper than reading a stored copy of it. Other preparations, such as text, are not.
     examples = examples if isinstance(encoder, FittedEncoder) else checkpoint(examples)
-    return chain(encoder, _fit_learners(examples, learners, inputs))
+    return chain(encoder, fit_learners(examples, learners, inputs))
 
 
 def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
@@ -172,8 +172,8 @@ def fitted_model(models: PipelineModel, name: str) -> Transformer | None:
     return next(makers, None)
 
 
-def _fit_learners(train: DataFrame, learners: Mapping[str, Learner], inputs: Sequence[str]) -> PipelineModel:
-    """``inputs`` are the columns that only the models need, which the result drops again."""
+def fit_learners(train: DataFrame, learners: Mapping[str, Learner], inputs: Sequence[str]) -> PipelineModel:
+    """Fit on prepared rows. ``inputs`` are the columns that only the models need, which the result drops again."""
     targets = {(learner.label, learner.baseline): _target(learner) for learner in learners.values()}
     figures = train.agg(*(F.struct(F.count(y), F.avg(y), population_std(y)) for y in targets.values())).collect()[0]
     summaries = dict(zip(targets, figures, strict=True))

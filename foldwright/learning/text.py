@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,10 +20,11 @@ from foldwright.functions.text import (
     word_ngrams,
     words,
 )
+from foldwright.learning.estimators import Learner, fit_learners
 from foldwright.learning.metrics import DECISION_THRESHOLD
 from foldwright.learning.stages import FEATURES, Stage, chain
 from foldwright.operators.terms import fit_vocabulary
-from foldwright.runtime import in_parallel, shareable
+from foldwright.runtime import checkpoint, in_parallel, shareable
 
 
 def stopword_list(language: str, extra: Iterable[str] = (), keep: Iterable[str] = ()) -> list[str]:
@@ -35,15 +36,18 @@ class FittedTfidf(Stage):
     """Adds a text's TF-IDF vector, from the ``settings`` of a :class:`TfidfFeatures` and each term's ``idf``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.vectorise(dataset.withColumn("_terms", TfidfFeatures(**self.state["settings"]).terms()))
+
+    def vectorise(self, tokenised: DataFrame) -> DataFrame:
+        """Replace the column ``_terms`` with its vector."""
         state = self.state
-        settings = TfidfFeatures(**state["settings"])
         idf = state["idf"]
-        vectorise = chain(
+        steps = chain(
             CountVectorizerModel.from_vocabulary(list(idf), "_terms", "_counts"),
             ElementwiseProduct(scalingVec=list(idf.values()), inputCol="_counts", outputCol="_weights"),
-            Normalizer(inputCol="_weights", outputCol=settings.output),
+            Normalizer(inputCol="_weights", outputCol=state["settings"]["output"]),
         )
-        return vectorise.transform(dataset.withColumn("_terms", settings.terms())).drop("_terms", "_counts", "_weights")
+        return steps.transform(tokenised).drop("_terms", "_counts", "_weights")
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,11 @@ class TfidfFeatures:
         return word_ngrams(stems, self.sizes)
 
     def fit(self, train: DataFrame) -> FittedTfidf:
-        fitted = fit_vocabulary(train, self.terms(), self.max_terms, self.min_docs, self.max_share)
+        return self.fit_terms(train, self.terms())
+
+    def fit_terms(self, train: DataFrame, terms: ColumnRef) -> FittedTfidf:
+        """Learn from the result of :meth:`terms`, which may be a stored column."""
+        fitted = fit_vocabulary(train, terms, self.max_terms, self.min_docs, self.max_share)
         # MLlib refuses an empty vocabulary; the empty term never occurs.
         idf = dict(sorted(fitted.select("term", "idf").collect())) or {"": 1.0}
         return FittedTfidf.of(settings=asdict(self), idf=idf)
@@ -92,6 +100,13 @@ class FeatureUnion:
         return chain(*in_parallel(lambda block: block.fit(train), self.blocks), assembler)
 
 
+def fit_text_models(train: DataFrame, learners: Mapping[str, Learner], features: TfidfFeatures) -> PipelineModel:
+    """Like ``fit_models`` with ``features`` as its preparation, but every text is cleaned and split only once."""
+    tokenised = checkpoint(train.withColumn("_terms", features.terms()).drop(features.text))
+    encoder = features.fit_terms(tokenised, "_terms")
+    return chain(encoder, fit_learners(encoder.vectorise(tokenised), learners, inputs=[features.output]))
+
+
 def sentiment_columns(p_positive: ColumnRef) -> dict[str, Column]:
     """The predicted ``sentiment`` and the ``confidence`` in it."""
     chance = column(p_positive)

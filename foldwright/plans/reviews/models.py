@@ -25,7 +25,7 @@ from foldwright.learning.estimators import (
 )
 from foldwright.learning.metrics import DECISION_THRESHOLD, by_model, confusion_scores
 from foldwright.learning.splits import HOLDOUT, TRAIN, hash_holdout, in_split
-from foldwright.learning.text import FeatureUnion, TfidfFeatures, label_trends, sentiment_columns
+from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models, label_trends, sentiment_columns
 from foldwright.operators.ordering import rank_report
 from foldwright.plans.reviews.text import MESSAGE, REVIEW, STOP_WORDS, SUFFIXES, distinct_reviews
 from foldwright.runtime import checkpoint, run_all
@@ -48,8 +48,8 @@ def review_month() -> Column:
 
 def fit_sentiment(reviews: DataFrame) -> PipelineModel:
     """Learn, from the rated reviews, a model that takes a raw message to ``p_positive``."""
-    examples = reviews.withColumn("label", rating_label()).dropna(subset="label")
-    return fit_models(examples, {"p_positive": logistic()}, WORD_FEATURES)
+    examples = reviews.select(MESSAGE, rating_label().alias("label")).dropna(subset="label")
+    return fit_text_models(examples, {"p_positive": logistic()}, WORD_FEATURES)
 
 
 def sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

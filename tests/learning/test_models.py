@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldwright.learning import blending, crossval, estimators, inference, metrics, ridge, translation
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
 from foldwright.learning.stages import TableEncoder, ZeroFilledVector
+from foldwright.learning.text import TfidfFeatures, fit_text_models
 from tests.support import area_under_roc, assert_same_rows, frame_of, rows_of
 
 PASSAGES = "id int, text string, language string"
@@ -180,3 +181,13 @@ def test_a_lexicon_keeps_every_word(spark, table, any_size):
     passage = table(PASSAGES, [(1, " ".join(f"s{number}" for number in numbers), "x")])
     (row,) = translation.translate(passage, ["id"], "text", translation.fit_lexicon(pairs)).collect()
     assert row.translation.split() == [f"t{number}" for number in numbers]
+
+
+def test_models_fitted_on_stored_terms_equal_those_fitted_on_raw_text(table):
+    texts = [("good fast shop", 1), ("good price", 1), ("broken slow shop", 0), ("broken box", 0), (None, 0), ("", 1)]
+    train = table("text string, label int", texts * 5)
+    learners, features = {"chance": estimators.logistic()}, TfidfFeatures("text")
+    scored = fit_text_models(train, learners, features).transform(train)
+    assert scored.columns == ["text", "label", "chance"]
+    assert_same_rows(scored, rows_of(fit_models(train, learners, features).transform(train)), tolerance=1e-6)
+    assert all((chance > 0.5) == label for text, label, chance in rows_of(scored) if text)
