@@ -3,6 +3,9 @@
 Space is cut at sampled medians into regions of about equal population. Each vector is first searched in its own
 region, which bounds how far its neighbours can be, and then visits only the regions that come within that bound.
 Inside a task the same idea is applied once more, so work grows about linearly with the rows.
+
+The cuts are held in memory, which limits their depth. Where even the deepest regions would overfill a task, each is
+dealt into layers by a hash, and a task meets one layer of a region with one layer of its visitors.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column
+from foldwright.functions.columns import column, positions
 from foldwright.operators.cleaning import sample_rows
 from foldwright.operators.ordering import top_k
 from foldwright.runtime import checkpoint, cluster
 
 REGION_ROWS = 4096
 MAX_DEPTH = 16
+LAYER_ROWS = 2**18
 _SAMPLE_PER_REGION = 16
 _TILE_ROWS = 128
 _QUERY_CHUNK = 2048
@@ -37,7 +41,9 @@ def nearest_vectors(df: DataFrame, row_id: str, vector: str, k: int) -> DataFram
     """
     points = df.select(column(row_id).cast("bigint").alias("id"), column(vector).cast("array<double>").alias("vector"))
     points = checkpoint(top_k(points, ["id"], k, by=["vector"], rank="copy"))
-    depth = min(MAX_DEPTH, _depth(points.count(), REGION_ROWS))
+    n_points = points.count()
+    depth = min(MAX_DEPTH, _depth(n_points, REGION_ROWS))
+    layers = max(math.ceil(n_points / (LAYER_ROWS << depth)), 1)
     sample = sample_rows(points, _SAMPLE_PER_REGION << depth, ["id"]).toArrow() if depth else None
     tree = _grow(_matrix(sample), depth) if depth else []
 
@@ -49,22 +55,29 @@ def nearest_vectors(df: DataFrame, row_id: str, vector: str, k: int) -> DataFram
         askers = residents.filter(residents["copy"].to_numpy() == 1).sort_by("id")
         found, bounds = _answer(askers, residents, k)
         who, where = _reachable(tree, _matrix(askers), bounds)
-        abroad = where != residents["region"][0].as_py()
-        offsets = np.searchsorted(who[abroad], np.arange(len(askers) + 1))
-        return found.append_column("visits", pa.ListArray.from_arrays(offsets, where[abroad]))
+        visits = pa.ListArray.from_arrays(np.searchsorted(who, np.arange(len(askers) + 1)), where)
+        return found.append_column("home", askers["region"]).append_column("visits", visits)
 
     def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _answer(visitors, residents, k, visitors["bound"].to_numpy())[0]
 
     schema = "vector array<double>, found array<struct<distance: double, id: bigint>>"
-    residents = cluster(points.withColumn("region", region_of("vector")), ["region"]).groupBy("region")
-    answers = checkpoint(residents.applyInArrow(search_at_home, f"{schema}, visits array<bigint>"))
-    if depth:
-        bound = F.coalesce(F.get("found.distance", k - 1), F.lit(math.inf))
-        visitors = answers.select("vector", bound.alias("bound"), F.explode("visits").alias("region"))
-        more = cluster(visitors, ["region"]).groupBy("region").cogroup(residents).applyInArrow(search_abroad, schema)
+    own_layer, each_layer = F.pmod(F.hash("vector"), F.lit(layers)), F.explode(positions(F.lit(layers)))
+    cell = ["region", "layer"]
+    placed = points.withColumns({"region": region_of("vector"), "layer": own_layer})
+    at_home = cluster(placed, cell).groupBy(*cell)
+    answers = checkpoint(at_home.applyInArrow(search_at_home, f"{schema}, home bigint, visits array<bigint>"))
+    if depth or layers > 1:
+        bound = F.coalesce(F.get("found.distance", k - 1), F.lit(math.inf)).alias("bound")
+        trips = answers.select("vector", bound, "home", own_layer.alias("origin"), F.explode("visits").alias("region"))
+        visitors = trips.withColumn("layer", each_layer).where("region != home OR layer != origin")
+        meeting = [*cell, "origin"]
+        guests, hosts = (
+            cluster(side, meeting).groupBy(*meeting) for side in (visitors, placed.withColumn("origin", each_layer))
+        )
+        more = guests.cogroup(hosts).applyInArrow(search_abroad, schema)
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-        answers = answers.drop("visits").unionByName(more).groupBy("vector").agg(merged.alias("found"))
+        answers = answers.drop("home", "visits").unionByName(more).groupBy("vector").agg(merged.alias("found"))
     return answers.select(F.col("vector").alias(vector), F.col("found.id").alias("nearest"))
 
 

@@ -67,6 +67,18 @@ def test_nearest_vectors_are_exact(table, any_size):
         assert len(set(ids)) == 4 and np.allclose(gaps[ids], np.sort(gaps)[:4])
 
 
+@pytest.mark.parametrize("depth", [0, 2])
+def test_nearest_vectors_stay_exact_when_the_deepest_regions_are_dealt_into_layers(table, monkeypatch, depth):
+    for name, limit in {"REGION_ROWS": 20, "MAX_DEPTH": depth, "LAYER_ROWS": 40}.items():
+        monkeypatch.setattr(nearest, name, limit)
+    points = np.vstack([np.random.default_rng(3).normal(size=(450, 3)), np.ones((50, 3))])
+    found = rows_of(nearest.nearest_vectors(table("id int, v array<double>", enumerate(points.tolist())), "id", "v", 4))
+    assert len(found) == 451
+    for vector, ids in found:
+        gaps = np.linalg.norm(points - vector, axis=1)
+        assert len(set(ids)) == 4 and np.allclose(gaps[ids], np.sort(gaps)[:4])
+
+
 def test_nearest_vectors_of_fewer_rows_than_asked_for(table):
     found = nearest.nearest_vectors(table("id int, v array<double>", [(7, [0.0]), (8, [1.0])]), "id", "v", 5)
     assert sorted(rows_of(found)) == [([0], [7, 8]), ([1], [8, 7])]
