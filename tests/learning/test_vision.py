@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from foldwright.learning import printouts, segmentation
-from foldwright.learning.vision import PatchNetwork
+from foldwright.learning.vision import PATCH_SCHEMA, PatchNetwork, fit_patch_network
 from foldwright.operators.masks import Canvas
 
 pytestmark = pytest.mark.training
@@ -21,6 +22,16 @@ def reloaded(model, folder):
     return PatchNetwork.load(str(folder / "network"))
 
 
+def test_a_loaded_network_scores_patches_as_the_saved_model_does(table, tmp_path):
+    values = np.random.default_rng(1).normal(size=(60, 5)).astype(np.float32)
+    rows = [("a.png", number, patch.tolist(), int(patch[:3].argmax())) for number, patch in enumerate(values)]
+    patches = table(PATCH_SCHEMA, rows)
+    model = fit_patch_network(patches, [5, 7, 4, 3], iterations=3)
+    scored = model.transform(patches.withColumn("features", array_to_vector("patch")))
+    expected = [scores for _, scores in sorted(scored.select("patch_no", vector_to_array("rawPrediction")).collect())]
+    assert np.allclose(reloaded(model, tmp_path)(values), expected, atol=1e-4)
+
+
 def test_traces_are_read_through_the_grid(table, tmp_path):
     layout = printouts.Printout([["top"], ["blank"]], limit=2.0)
     waves = [np.sin(np.arange(150) / (4 + number)) for number in range(13)]
