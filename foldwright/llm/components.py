@@ -1,62 +1,72 @@
-"""Connected components of a table of links between integer ids."""
+"""Connected components of a table of links between integer ids, by local contraction.
+
+Every task joins up a bounded share of the links and names a root for each node that it has seen. A node that several
+tasks have seen ties their roots together. Only those ties go on to the next pass, which treats them as links. There
+are always fewer ties than links, and a star of any size leaves at most one per task.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.operators.joins import Dimension, lookup
+from foldwright.llm.batches import GOLDEN
+from foldwright.llm.frames import parts_for, task_count
+from foldwright.operators.joins import lookup
 from foldwright.runtime import checkpoint
 
-# A remainder of so many links, 16 MB, is solved in one task.
-IN_MEMORY_LINKS = 1_000_000
+# 16 MB of links.
+LINKS_PER_TASK = 1_000_000
+# A row of two ids, as Spark holds it.
+_PAIR_BYTES = 24
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``a``, ``b``: one row per linked ``id`` with ``component``, the smallest id that it can reach.
 
-    The graph is contracted by random mating. In each pass every node tosses a seeded coin, and tails merge into a
-    neighbour with heads. That removes a constant share of the nodes whatever the graph's shape, so chains and stars
-    alike take logarithmically many passes.
+    Repeated links and loops change nothing, and links with a null end are ignored. Direction does not matter to the
+    result, but fewer passes are needed if ``a`` is the end with more links.
     """
-    links = checkpoint(links.select("a", "b"))
-    merges: list[Dimension] = []
-    while links.count() > IN_MEMORY_LINKS:
-        merges.append(Dimension(_mates(links, len(merges)), ["id"]))
-        for end in ("a", "b"):
-            links = merges[-1].attach(links, [end]).withColumn(end, F.coalesce("mate", end)).drop("mate")
-        ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
-
-    roots = checkpoint(links.repartition(1).groupBy().applyInArrow(_solve, "id long, component long"))
-    if not merges:
-        return roots
-    for merge in reversed(merges):
-        both_ends = merge.table.union(merge.table.select(F.col("mate").alias("id"), "mate").distinct())
-        merged = Dimension(roots, ["id"]).attach(both_ends, ["mate"])
-        roots = checkpoint(roots.union(merged.select("id", F.coalesce("component", "mate"))).distinct())
-    smallest = roots.groupBy("component").agg(F.min("id").alias("smallest"))
-    return checkpoint(lookup(roots, smallest, ["component"]).select("id", F.col("smallest").alias("component")))
-
+    links = checkpoint(links.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna())
+    n_links = links.count()
+    roots = _roots(links, task_count(links, n_links, LINKS_PER_TASK))
+    smallest = roots.groupBy("root").agg(F.min("id").alias("component"))
+    return checkpoint(lookup(roots, smallest, ["root"], max_bytes=n_links * _PAIR_BYTES).select("id", "component"))
 
-def _mates(links: DataFrame, toss: int) -> DataFrame:
-    def has_heads(name: str) -> Column:
-        return F.xxhash64(name, F.lit(toss)) < 0
 
-    proposals = links.union(links.select("b", "a")).where(~has_heads("a") & has_heads("b"))
-    return proposals.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("mate"))
+def _roots(links: DataFrame, tasks: int) -> DataFrame:
+    """Every ``id`` with one ``root`` per component. Ranges keep a node's links together unless they overfill a task."""
+    seen = links.repartitionByRange(tasks, "a", "b").mapInArrow(_local_roots, "id long, root long, rank long")
+    lowest = F.min_by("root", "rank").alias("root")
+    nodes = checkpoint(seen.groupBy("id").agg(lowest, F.collect_set("root").alias("all")))
+    ties = checkpoint(nodes.select(F.col("root").alias("a"), F.explode("all").alias("b")).where("a != b").distinct())
+    roots, n_ties = nodes.select("id", "root"), ties.count()
+    if not n_ties:
+        return roots
+    merged = _roots(ties, parts_for(n_ties, LINKS_PER_TASK)).toDF("root", "merged")
+    followed = lookup(roots, merged, ["root"], max_bytes=2 * n_ties * _PAIR_BYTES)
+    return followed.select("id", F.coalesce("merged", "root").alias("root"))
 
 
-def _solve(links: pa.Table) -> pa.Table:
-    """Hook the larger root of every link under the smaller one and flatten the trees, until no link is left open."""
-    ids, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    root, ends = np.arange(len(ids)), ends.reshape(2, -1)
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher-ranking root of every link under the lower one and flatten the trees, until no link is open."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    ranks, firsts, ends = np.unique(_rank(links), return_index=True, return_inverse=True)
+    ids, root, ends = links.ravel()[firsts], np.arange(len(ranks)), ends.reshape(links.shape)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"id": ids, "component": ids[root]})
+    yield pa.record_batch({"id": ids, "root": ids[root], "rank": ranks[root]})
+
+
+def _rank(ids: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble. Ranked by the ids themselves, a chain of rising ids could lose just one node a pass."""
+    mixed = ids.view(np.uint64) * GOLDEN
+    return ((mixed ^ mixed >> 32) * GOLDEN).view(np.int64)

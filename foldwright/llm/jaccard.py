@@ -107,7 +107,7 @@ class _GroupedPrefixJoin:
         """``id`` and ``component`` of every document with a link."""
         first = connected_components(self._verified(self._pairs_with_typical_groups()))
         more_links = self._verified(self._pairs_across(first))
-        return connected_components(more_links.union(first))
+        return connected_components(more_links.union(first.select("component", "id")))
 
     def _pairs_with_typical_groups(self) -> DataFrame:
         """Pair all members of a group with the first one of the group in which each of its shingles comes earliest."""

@@ -82,8 +82,8 @@ def test_an_empty_table_has_no_components(documents):
     assert drop_near_duplicates(documents([])).collect() == []
 
 
-def test_contraction_connects_chains_stars_and_pairs(table, monkeypatch):
-    monkeypatch.setattr(components, "IN_MEMORY_LINKS", 60)
+def test_contraction_connects_chains_stars_and_pairs(table, monkeypatch, any_size):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(150, 199))]
     links += [(node + 1, node) for node in range(200, 240, 2)]
@@ -92,6 +92,28 @@ def test_contraction_connects_chains_stars_and_pairs(table, monkeypatch):
     assert_same_rows(connected_components(table("a long, b long", links)), expected)
 
 
+def test_contraction_takes_few_passes_over_rising_chains_and_a_huge_star(table, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 150)
+    passes, contract = [], components._roots
+
+    def recording(links, tasks):
+        passes.append(tasks)
+        return contract(links, tasks)
+
+    monkeypatch.setattr(components, "_roots", recording)
+    links = [(node, node + 50) for node in range(1950)] + [(9000, leaf) for leaf in range(5000, 6000)]
+    expected = [(node, node % 50) for node in range(2000)] + [(node, 5000) for node in [*range(5000, 6000), 9000]]
+    assert_same_rows(connected_components(table("a long, b long", links)), expected)
+    assert passes[0] == 20 and len(passes) <= 6
+
+
+def test_contraction_of_loops_repeats_nulls_and_extreme_ids(table):
+    low, high = -(2**63), 2**63 - 1
+    links = [(1, 1), (2, 3), (3, 2), (2, 3), (4, None), (None, None), (high, low), (0, high)]
+    expected = [(1, 1), (2, 2), (3, 2), (low, low), (high, low), (0, low)]
+    assert_same_rows(connected_components(table("a long, b long", links)), expected)
+
+
 def test_the_job_matches_its_sql(spark, tiny_dir):
     job = jobs.near_duplicate_classes
     assert_matches_sql(job(spark, tiny_dir), sql_file(job).read_text(), tiny_dir)
