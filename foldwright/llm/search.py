@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import ColumnRef, column, positions
 from foldwright.llm.frames import hashed_part, parts_for, task_count
-from foldwright.operators.ordering import top_k
+from foldwright.operators.ordering import sort_and_number, top_k
 
 # The most vector components of either side in one task.
 TILE_VALUES = 2**22
@@ -57,7 +57,7 @@ def top_k_search(
     segments = task_count(docs, n_docs * n_terms, TILE_VALUES)
     groups = parts_for(n_queries * (n_terms + k), TILE_VALUES)
 
-    in_segments = docs.withColumn("segment", hashed_part(segments, F.floor(F.col("id") / BLOCK_DOCUMENTS)))
+    in_segments = _in_segments(docs, segments, k)
     in_groups = queries.withColumn("group", hashed_part(groups, "id"))
     tile = (F.col("group") * segments + F.col("segment")).alias("tile")
     sides = [
@@ -128,6 +128,18 @@ def _growing_runs(blocks: np.ndarray) -> Iterator[np.ndarray]:
         start, size = start + size, min(2 * size, 64)
 
 
+def _in_segments(docs: DataFrame, segments: int, k: int) -> DataFrame:
+    """Add ``segment`` by dealing out whole blocks in turn.
+
+    Blocks follow the documents' places in the order of ids, so gaps between ids do not scatter neighbours, and the
+    rows of a much repeated id are spread like any others. Of wholly equal rows, no query can return more than ``k``.
+    """
+    contenders = top_k(docs, ["id"], k, by=["id", "vector"])
+    numbered = sort_and_number(contenders, ["id", F.xxhash64("vector")], "place")
+    block = F.floor(F.col("place") / BLOCK_DOCUMENTS)
+    return numbered.select("id", "vector", (block % segments).cast("int").alias("segment"))
+
+
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     rows = df.select(column(key).cast("long").alias("id"), column(vector).cast("array<long>").alias("vector"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)

@@ -29,6 +29,17 @@ def test_many_tiles_with_many_ties_give_the_exact_answer(table, monkeypatch):
     assert_same_rows(found, best_by_scoring_all(queries, docs, 5))
 
 
+def test_a_much_repeated_id_is_spread_over_the_segments_and_every_copy_is_a_hit(table, monkeypatch):
+    monkeypatch.setattr(search, "TILE_VALUES", 400)
+    draw = np.random.default_rng(3)
+    docs = [(7 if key % 2 else key * 10**9, draw.integers(-50, 50, 3).tolist()) for key in range(600)]
+    queries, docs = docs[::60], docs + [(7, [60, 60, 60])] * 300
+    loads = search._in_segments(table(VECTORS, docs).toDF("id", "vector"), 10, 5).groupBy("segment").count()
+    assert max(size for _, size in loads.collect()) == 2 * search.BLOCK_DOCUMENTS
+    found = top_k_search(table(VECTORS, queries), table(VECTORS, docs), 5)
+    assert_same_rows(found, best_by_scoring_all(queries, docs, 5))
+
+
 def test_blocks_whose_bound_is_too_low_are_never_scored(monkeypatch):
     draw = np.random.default_rng(2)
     vectors = np.repeat(draw.integers(-100, 100, (50, 32)), 64, axis=0) + draw.integers(-3, 4, (3200, 32))
