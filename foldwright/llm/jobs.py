@@ -93,7 +93,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of 150% of the corpus, at no more than two passes."""
-    sizes = _documents(spark, data_dir, "text", "source").select("doc_id", "source", word_count("text").alias("size"))
+    sizes = load(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mixed = mix_sources(checkpoint(sizes), MIX_WEIGHTS, "size", MIX_BUDGET, MIX_PASSES)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 

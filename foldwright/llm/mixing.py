@@ -100,7 +100,7 @@ def mix_sources(
     )
     shard_counts = rows.groupBy("source").agg(F.ceil(F.sqrt(F.count("*")) / SHARD_DIVISOR).alias("shards"))
     sharded = lookup(rows, shard_counts, ["source"], match_nulls=True)
-    sharded = sharded.withColumn("shard", choice(F.col("shards"), seed, "mix shard", "draw")).drop("shards")
+    sharded = sharded.withColumn("shard", choice(F.col("shards"), seed, "mix shard", "draw", "size")).drop("shards")
 
     shard_sizes = checkpoint(sharded.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
     arcs = _arcs(shard_quotas(shard_sizes, weights, budget, max_passes, block_tokens), max_passes, seed)

@@ -97,7 +97,8 @@ def test_a_corpus_without_tokens_takes_nothing(table, rows):
     assert_same_rows(mixed, [(key, source, 0, 0, 0.0, 0) for key, source, _ in rows])
 
 
-def test_the_job_meets_its_targets_without_python(spark, data_dir):
+def test_the_job_meets_its_targets_without_python(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("the mix must not use an RDD")))
     mixed = jobs.source_mix(spark, data_dir)
     found, docs = by_key(mixed), read_rows(data_dir, "documents")
     assert [found[doc["doc_id"]]["size"] for doc in docs] == [len(words_of(doc["text"])) for doc in docs]
