@@ -4,6 +4,7 @@ from foldwright.plans.reviews.live import live_keyword_trends, live_scores
 from foldwright.plans.reviews.models import model_comparison, sentiment_model
 from foldwright.plans.reviews.text import (
     char_vocabularies,
+    complaint_tickets,
     rating_profile,
     stemmed_text,
     text_clean,
@@ -13,6 +14,7 @@ from foldwright.plans.reviews.text import (
 
 __all__ = [
     "char_vocabularies",
+    "complaint_tickets",
     "live_keyword_trends",
     "live_scores",
     "model_comparison",

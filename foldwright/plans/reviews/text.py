@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.bins import bands
 from foldwright.functions.columns import named
+from foldwright.functions.fields import fill_template, preview
 from foldwright.functions.numeric import percent
 from foldwright.functions.text import (
     char_ngrams,
@@ -19,6 +20,7 @@ from foldwright.functions.text import (
     word_ngrams,
 )
 from foldwright.operators.ordering import top_k
+from foldwright.operators.projection import filter_rows
 from foldwright.operators.reshape import stack
 from foldwright.operators.terms import count_vectors, fit_vocabulary, stem_corpus, tfidf, top_terms
 from foldwright.runtime import checkpoint, cluster
@@ -32,6 +34,8 @@ STOP_WORDS = ("que", "com", "para", "uma", "foi", "mas", "por", "muito", "prazo"
 # Portuguese endings that stemming removes.
 SUFFIXES = ("ções", "mente", "ando", "inho", "ção", "ado", "os", "as", "ar", "o", "a")
 REPORTED_TERMS = 20
+COMPLAINT_RATINGS = (1, 2)
+TICKET_SUBJECT, SUBJECT_CHARS = "Order {order_id}, {review_score} of 5: {opening}", 60
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -106,3 +110,11 @@ def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = {"n_reviews": F.count("*"), "with_text_pct": percent(F.count_if(has_text(MESSAGE)), F.count("*"))}
     return distinct_reviews(spark, data_dir, "review_score").groupBy("review_score").agg(*named(counts | lengths))
+
+
+def complaint_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A help-desk ticket for every poor rating with a message: a short ``subject``, and the whole text as ``body``."""
+    reviews = distinct_reviews(spark, data_dir, "review_score")
+    complaints = filter_rows(reviews, among={"review_score": COMPLAINT_RATINGS}, non_blank=[MESSAGE])
+    worded = complaints.withColumn("body", squeeze(MESSAGE)).withColumn("opening", preview("body", SUBJECT_CHARS))
+    return worded.select(*REVIEW, "review_score", fill_template(TICKET_SUBJECT).alias("subject"), "body")
