@@ -40,7 +40,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _roots(links: DataFrame, tasks: int) -> DataFrame:
     """Every ``id`` with one ``root`` per component. Ranges keep a node's links together unless they overfill a task."""
-    seen = links.repartitionByRange(tasks, "a", "b").mapInArrow(_local_roots, "id long, root long, rank long")
+    schema = "id long, root long, rank long"
+    if tasks == 1:
+        # The last pass: a single task needs no ranges and leaves no ties.
+        return checkpoint(links.repartition(1).mapInArrow(_local_roots, schema).drop("rank"))
+    seen = links.repartitionByRange(tasks, "a", "b").mapInArrow(_local_roots, schema)
     lowest = F.min_by("root", "rank").alias("root")
     nodes = checkpoint(seen.groupBy("id").agg(lowest, F.collect_set("root").alias("all")))
     ties = checkpoint(nodes.select(F.col("root").alias("a"), F.explode("all").alias("b")).where("a != b").distinct())
