@@ -147,7 +147,7 @@ def canonical_url(url: ColumnRef) -> Column:
 
 def header(fields: ColumnRef, name: str) -> Column:
     """The first value of the field with this lower-case name, or null."""
-    return F.get(F.filter(column(fields), lambda field: field["name"] == name), 0)["value"]
+    return F.get(_values(fields, name), 0)
 
 
 def merge_headers(stored: ColumnRef, fresh: ColumnRef) -> Column:
@@ -226,10 +226,14 @@ def _header_fields(head: Column) -> Column:
     return F.transform(lines, field)
 
 
+def _values(fields: ColumnRef, name: str) -> Column:
+    return F.filter(column(fields), lambda field: field["name"] == name)["value"]
+
+
 def _end_to_end(fields: ColumnRef) -> Column:
-    """Without the hop-by-hop fields, among them those that ``Connection`` lists. Null has no fields."""
+    """Without the hop-by-hop fields, among them those that any ``Connection`` line lists. Null has no fields."""
     fields = F.coalesce(column(fields), F.array())
-    listed = F.split(F.lower(F.coalesce(header(fields, "connection"), F.lit(""))), r"\s*,\s*")
+    listed = F.split(F.lower(F.array_join(_values(fields, "connection"), ",")), r"\s*,\s*")
     dropped = F.concat(listed, F.lit(list(HOP_BY_HOP_FIELDS)))
     return bind(dropped, lambda names: F.filter(fields, lambda field: ~F.array_contains(names, field["name"])))
 

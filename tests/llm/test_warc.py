@@ -99,6 +99,12 @@ def test_only_permitted_headers_are_merged_and_the_payload_is_the_originals(arch
     assert [": ".join(field) for field in first.http_headers] == merged
 
 
+def test_every_connection_line_names_fields_that_are_not_merged(archive):
+    new = ["Connection: X-One", "X-One: 1", "Connection: close , X-Two", "X-Two: 2", "X-Three: 3"]
+    (found,) = resolve_revisits(archive([record("full", PAGE, 1, 200), record("again", PAGE, 2, 304, *new)])).collect()
+    assert found.http_headers == [("x-three", "3")]
+
+
 def test_the_as_of_join_is_exact_when_one_url_spans_many_tasks(archive, as_if_huge):
     draw = random.Random(1)
     captures = [
