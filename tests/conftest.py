@@ -13,7 +13,7 @@ from tests.support import tables_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a time zone with daylight saving. Neither may change a result."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    started = session("local[*]", settings)
+    started = session("local[*, 2]", settings)
     started.sparkContext.setLogLevel("ERROR")
     yield started
     started.stop()
