@@ -16,7 +16,7 @@ from foldwright.plans.reviews.text import distinct_reviews
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
 from foldwright.streaming.allocation import BarColumns, accepted_bars
-from foldwright.streaming.files import append_to_table, catch_up, read_arrivals
+from foldwright.streaming.files import append_to_table, catch_up, read_arrivals, without_repeats
 from foldwright.streaming.labels import label_trend_stream
 from tests.support import assert_same_rows, frame_of, read_frame
 
@@ -122,6 +122,16 @@ def test_keyword_trends_count_late_reviews_and_ignore_repeats(spark, table, tmp_
     assert spark.read.parquet(str(tmp_path / "out/undated_reviews")).count() == 1
 
 
+def test_the_state_of_a_seen_key_has_no_expiry(spark, table, tmp_path):
+    deliver(tmp_path / "inbox", table("id string", [("a",), ("b",), ("a",)]).toArrow())
+    arrivals, outputs = read_arrivals(spark, str(tmp_path / "inbox"), "id string"), Outputs(spark, str(tmp_path))
+    catch_up(append_to_table(without_repeats(arrivals, ["id"]), outputs, "once"))
+    operators = spark.read.format("state-metadata").load(outputs.path("progress/once"))
+    assert {row.operatorName for row in operators.collect()} == {"dedupe"}
+    state = spark.read.format("statestore").load(outputs.path("progress/once"))
+    assert_same_rows(state.select("key.*"), [("a",), ("b",)])
+
+
 def test_a_watermark_closes_old_spans(spark, table, tmp_path):
     schema = "written timestamp_ntz, label string"
     rows = [(datetime(2024, 5, 23), "a"), (datetime(2024, 5, 29, 23, 59), "a"), (datetime(2024, 8, 1), "a")]
