@@ -1,19 +1,20 @@
-"""Exact near-duplicate classes under the Jaccard similarity of word shingles, by a grouped prefix join.
+"""Exact similar pairs and near-duplicate classes by the Jaccard similarity of word shingles: a grouped prefix join.
 
 1. Identical texts are set aside, and each other document gets its prefix of rarest shingles (see ``shingles``).
 2. Documents with the same size and prefix form a group, and only groups are listed under their prefix shingles.
 3. Pairs of groups that share a shingle are filtered by their sizes and by the shingle's positions.
 4. The remaining pairs are expanded to their members, whose sets are compared in full.
 
-A family of n near copies has n² links, but n - 1 of them connect it. So steps 3 and 4 run twice. First each group meets
-only the most typical group under each of its shingles, which unites most families in linear work. Then all pairs are
-joined that still lie in different components. No link that would change a component is left out.
+A family of n near copies has n² links, but n - 1 of them connect it. So for classes, steps 3 and 4 run twice. First
+each group meets only the most typical group under each of its shingles, which unites most families in linear work. Then
+all pairs are joined that still lie in different components. No link that would change a component is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from foldwright.llm.batches import text_bytes
 from foldwright.llm.components import connected_components
 from foldwright.llm.frames import checkpoint_and_free, hashed_part, task_count, text_of, whole_row
 from foldwright.llm.shingles import SHINGLE_TYPE, ordered_sets
+from foldwright.operators.joins import lookup
 from foldwright.operators.ordering import top_k
 from foldwright.runtime import checkpoint
 
@@ -34,6 +36,45 @@ MAX_REPEATS = 100
 LANE_BYTES = 16 * 2**20
 # A shingle listed for more components than this has its pairs spread over several tasks.
 COMPONENTS_PER_SALT = 128
+# Where all links are wanted, a larger group is cut into parts of about so many members.
+MEMBERS_PER_PART = 32
+_LINK_FIELDS = ["a", "b", "n_shared", "n_union"]
+
+
+class SimilarTexts(NamedTuple):
+    """The result of :func:`jaccard_join`. Identical texts are represented by the smallest of their ids.
+
+    ``members`` has every document's ``id``, ``n_shingles`` and ``representative``. ``links`` has one row per linked
+    pair of representatives: ``a`` below ``b``, ``n_shared``, ``n_union`` and their quotient, ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the other documents that each links with. Copies are counted, not paired."""
+        copies = checkpoint(self.members.groupBy("representative").agg(F.count("*").alias("n_copies")))
+        both_ways = self.links.select("a", "b").union(self.links.select("b", "a")).toDF("own", "representative")
+        partners = lookup(both_ways, copies, ["representative"]).select("own", "n_copies")
+        reach = copies.union(partners).groupBy("representative").agg(F.sum("n_copies").alias("n"))
+        n_links = F.when(F.col("n_shingles") > 0, F.col("n") - 1).otherwise(0).alias("n_links")
+        return lookup(self.members, reach, ["representative"]).select(*self.members.columns, n_links)
+
+
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
+) -> SimilarTexts:
+    """Every link between different texts with its exact similarity, and the documents that have each text.
+
+    Sets, links and odd rows are as in :func:`jaccard_components`. Prefer that where classes are enough: the links
+    of a family of near copies grow with the square of its size, however well they are spread over tasks.
+    """
+    join, copies = _prepared(docs, width, threshold, key, text)
+    originals = join.sizes.withColumn("representative", F.col("id"))
+    members = _with_copies(originals, copies).withColumnRenamed("size", "n_shingles")
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    similarity = (F.col("n_shared") / F.col("n_union")).alias("similarity")
+    return SimilarTexts(members, checkpoint(join.links()).select(*ends, "n_shared", "n_union", similarity))
 
 
 def jaccard_components(
@@ -46,23 +87,11 @@ def jaccard_components(
     least ``threshold``, compared in whole numbers. A null text or one without words has an empty set and links with
     nothing. Rows with a null key are left out. Rows that share a key are one document with the shingles of them all.
     """
-    share = Fraction(threshold).limit_denominator(10_000)
-    if width < 1 or not 0 < share <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    texts = docs.select(column(key).cast("long").alias("id"), text_of(text).alias("text")).where("id IS NOT NULL")
-    digests = checkpoint(_digests(texts))
-    copies = checkpoint(_copies(digests))
-    n_bytes, most_rows = digests.agg(F.sum("n_bytes"), F.max("n_rows")).first()
-    if (most_rows or 0) > MAX_REPEATS:
-        texts = texts.distinct()
-    sets = checkpoint_and_free(ordered_sets(texts, copies, n_bytes or 0, width, share))
-    components = _GroupedPrefixJoin(sets, share).components()
-
-    originals = sets.select("id", "size").join(components, "id", "left")
+    join, copies = _prepared(docs, width, threshold, key, text)
+    originals = join.sizes.join(join.components(), "id", "left")
     originals = checkpoint(originals.withColumn("component", F.coalesce("component", "id")))
-    copied = copies.join(originals.withColumnRenamed("id", "original"), "original").drop("original")
     alone_if_empty = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component"))
-    return originals.unionByName(copied.withColumn("component", alone_if_empty)).toDF(key, "n_shingles", "component_id")
+    return _with_copies(originals, copies).select("id", "size", alone_if_empty).toDF(key, "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -75,6 +104,29 @@ def drop_near_duplicates(
     return top_k(kept, ["tie"], 1, by=["id"]).select("row.*")
 
 
+def _prepared(
+    docs: DataFrame, width: int, threshold: float, key: str, text: str
+) -> tuple[_GroupedPrefixJoin, DataFrame]:
+    """Step 1: the join over the distinct texts, and the :func:`_copies` that were set aside."""
+    share = Fraction(threshold).limit_denominator(10_000)
+    if width < 1 or not 0 < share <= 1:
+        raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    texts = docs.select(column(key).cast("long").alias("id"), text_of(text).alias("text")).where("id IS NOT NULL")
+    digests = checkpoint(_digests(texts))
+    copies = checkpoint(_copies(digests))
+    n_bytes, most_rows = digests.agg(F.sum("n_bytes"), F.max("n_rows")).first()
+    if (most_rows or 0) > MAX_REPEATS:
+        texts = texts.distinct()
+    sets = checkpoint_and_free(ordered_sets(texts, copies, n_bytes or 0, width, share))
+    return _GroupedPrefixJoin(sets, share), copies
+
+
+def _with_copies(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of the originals, and the same again under the ``id`` of each of their copies."""
+    copied = copies.join(originals.withColumnRenamed("id", "original"), "original")
+    return originals.unionByName(copied.drop("original"))
+
+
 def _digests(texts: DataFrame) -> DataFrame:
     """Per ``id``: its ``n_rows``, their ``n_bytes``, and the ``digest`` of their text unless they differ in it."""
     rows = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), text_bytes("text").alias("n_bytes"))
@@ -97,6 +149,7 @@ class _GroupedPrefixJoin:
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self.threshold = threshold
+        self.sizes = sets.select("id", "size")
         self.sets = sets.where(F.size("prefix") > 0)
         # Groups whose hashes meet would only be expanded together, which adds candidates and loses none.
         signature = ["size", "n_unique", "prefix"]
@@ -107,7 +160,16 @@ class _GroupedPrefixJoin:
         """``id`` and ``component`` of every document with a link."""
         first = connected_components(self._verified(self._pairs_with_typical_groups()))
         more_links = self._verified(self._pairs_across(first))
-        return connected_components(more_links.union(first.select("component", "id")))
+        return connected_components(more_links.select("a", "b").union(first.select("component", "id")))
+
+    def links(self) -> DataFrame:
+        """Every link, once. Small parts of the groups stand in for components, so no large group meets in a task."""
+        members = self.members.select("id", "group")
+        counts = members.groupBy("group").agg(F.ceil(F.count("*") / MEMBERS_PER_PART).alias("parts"))
+        part = F.xxhash64("group", hashed_part(F.col("parts"), "id")).alias("component")
+        parts = checkpoint(lookup(members, counts, ["group"]).select("id", part))
+        within = parts.toDF("a", "part").join(parts.toDF("b", "part"), "part").where("a < b")
+        return self._verified(self._pairs_across(parts).union(within.select("a", "b")))
 
     def _pairs_with_typical_groups(self) -> DataFrame:
         """Pair all members of a group with the first one of the group in which each of its shingles comes earliest."""
@@ -154,7 +216,7 @@ class _GroupedPrefixJoin:
         return pairs.select("a", "b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold.
+        """The pairs that reach the threshold, with ``n_shared`` and ``n_union``.
 
         Every set lives in one lane. The set of ``a`` visits a lane once, with the list of its partners there, so sets
         are not copied for each pair and a document with countless partners is spread over all lanes.
@@ -166,7 +228,8 @@ class _GroupedPrefixJoin:
         both = residents.unionByName(errands.join(sets, "id"), allowMissingColumns=True)
         ordered = both.repartitionById(self.lanes, "lane").sortWithinPartitions(F.col("partners").isNotNull())
         threshold = self.threshold
-        return ordered.mapInArrow(lambda batches: _compare(batches, threshold), "a long, b long")
+        schema = ", ".join(f"{name} long" for name in _LINK_FIELDS)
+        return ordered.mapInArrow(lambda batches: _compare(batches, threshold), schema)
 
     def _may_link(self, one: Column, other: Column) -> Column:
         """The size and position filter: can two sets link if this is the first shingle that they share?"""
@@ -213,5 +276,5 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator
                 other_size, other = residents[partner]
                 overlap = np.count_nonzero(other.take(other.searchsorted(shingles), mode="clip") == shingles)
                 if _reaches(int(overlap), size + other_size, threshold):
-                    links.append((own_id, partner))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
+                    links.append((own_id, partner, overlap, size + other_size - overlap))
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, len(_LINK_FIELDS)).T.copy()), _LINK_FIELDS)

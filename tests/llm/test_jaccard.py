@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from foldwright.llm import components, jaccard, jobs, shingles
 from foldwright.llm.components import connected_components
-from foldwright.llm.jaccard import drop_near_duplicates, jaccard_components
-from tests.llm.corpus import ODD_TEXTS, all_pairs_components, prose
+from foldwright.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from tests.llm.corpus import ODD_TEXTS, all_pairs_components, prose, shingle_set
 from tests.support import assert_matches_sql, assert_same_rows, sql_file
 
 
@@ -43,6 +45,23 @@ def test_components_equal_those_of_comparing_all_pairs(table, monkeypatch, width
     assert_same_rows(found, all_pairs_components(texts, width, Fraction(threshold)))
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (2, "0.5")])
+def test_links_and_their_counts_equal_those_of_comparing_all_pairs(table, monkeypatch, width, threshold):
+    monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 3)
+    monkeypatch.setattr(jaccard, "COMPONENTS_PER_SALT", 3)
+    texts = families(width) | {6000 + gap: "one group" + " " * gap + "of many texts" for gap in range(1, 40)}
+    sets = {key: shingle_set(text, width) for key, text in texts.items()}
+    first_with = {texts[key] or "": key for key in sorted(texts, reverse=True)}
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    links = [(a, b, both, either) for a, b, both, either in pairs if both and both >= Fraction(threshold) * either]
+    n_links, representatives = Counter(end for link in links for end in link[:2]), set(first_with.values())
+
+    found = jaccard_join(table("doc_id long, text string", texts.items()), width, float(threshold))
+    assert_same_rows(found.links, [(*link, link[2] / link[3]) for link in links if representatives >= set(link[:2])])
+    counted = [(key, len(sets[key]), first_with[text or ""], n_links[key]) for key, text in texts.items()]
+    assert_same_rows(found.link_counts(), counted)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(documents):
     words = [f"w{number}" for number in range(100)]
     texts = [words[:20], words[:17], words[40:60], words[40:56]]
@@ -78,8 +97,10 @@ def test_null_and_repeated_keys_long_texts_and_clashing_columns(table):
     assert_same_rows(kept.drop("text"), [(key, "x", "x", "x") for key in (1, 3, 4, 5, 6)])
 
 
-def test_an_empty_table_has_no_components(documents):
+def test_an_empty_table_has_no_components_and_no_links(documents):
     assert drop_near_duplicates(documents([])).collect() == []
+    found = jaccard_join(documents([]))
+    assert found.links.collect() == found.link_counts().collect() == []
 
 
 def test_contraction_connects_chains_stars_and_pairs(table, monkeypatch, any_size):
