@@ -96,15 +96,31 @@ class FeatureUnion:
 
     def fit(self, train: DataFrame) -> PipelineModel:
         train = shareable(train)
-        assembler = VectorAssembler(inputCols=[block.output for block in self.blocks], outputCol=self.output)
-        return chain(*in_parallel(lambda block: block.fit(train), self.blocks), assembler)
+        return chain(*in_parallel(lambda block: block.fit(train), self.blocks), self.assembler())
 
+    def assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=[block.output for block in self.blocks], outputCol=self.output)
 
-def fit_text_models(train: DataFrame, learners: Mapping[str, Learner], features: TfidfFeatures) -> PipelineModel:
+
+def fit_text_models(
+    train: DataFrame, learners: Mapping[str, Learner], features: TfidfFeatures | FeatureUnion
+) -> PipelineModel:
     """Like ``fit_models`` with ``features`` as its preparation, but every text is cleaned and split only once."""
-    tokenised = checkpoint(train.withColumn("_terms", features.terms()).drop(features.text))
-    encoder = features.fit_terms(tokenised, "_terms")
-    return chain(encoder, fit_learners(encoder.vectorise(tokenised), learners, inputs=[features.output]))
+    is_union = isinstance(features, FeatureUnion)
+    blocks = {f"_terms_{place}": block for place, block in enumerate(features.blocks if is_union else [features])}
+    tokenised = train.withColumns({name: block.terms() for name, block in blocks.items()})
+    tokenised = checkpoint(tokenised.drop(*(block.text for block in blocks.values())))
+    encoders = in_parallel(lambda name: blocks[name].fit_terms(tokenised, name), blocks)
+
+    examples = tokenised
+    for name, encoder in zip(blocks, encoders, strict=True):
+        examples = encoder.vectorise(examples.withColumnRenamed(name, "_terms"))
+    if is_union:
+        encoders.append(features.assembler())
+        examples = encoders[-1].transform(examples)
+    inputs = [name for name in examples.columns if name not in train.columns]
+    # Several learners would each turn the terms into vectors again.
+    return chain(*encoders, fit_learners(checkpoint(examples) if len(learners) > 1 else examples, learners, inputs))
 
 
 def sentiment_columns(p_positive: ColumnRef) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwright.learning import blending, crossval, estimators, inference, metrics, ridge, translation
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
 from foldwright.learning.stages import TableEncoder, ZeroFilledVector
-from foldwright.learning.text import TfidfFeatures, fit_text_models
+from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models
 from tests.support import area_under_roc, assert_same_rows, frame_of, rows_of
 
 PASSAGES = "id int, text string, language string"
@@ -191,3 +191,13 @@ def test_models_fitted_on_stored_terms_equal_those_fitted_on_raw_text(table):
     assert scored.columns == ["text", "label", "chance"]
     assert_same_rows(scored, rows_of(fit_models(train, learners, features).transform(train)), tolerance=1e-6)
     assert all((chance > 0.5) == label for text, label, chance in rows_of(scored) if text)
+
+
+def test_a_union_fitted_on_stored_terms_serves_learners_of_one_block_and_of_all(table):
+    texts = [("good fast shop", 1), ("good price", 1), ("broken slow shop", 0), ("broken box", 0), (None, 0)]
+    train = table("text string, label int", texts * 3)
+    features = FeatureUnion([TfidfFeatures("text", output="words"), TfidfFeatures("text", "char", [3], output="chars")])
+    learners = {"on_words": estimators.naive_bayes().on(features="words"), "on_all": estimators.naive_bayes()}
+    scored = fit_text_models(train, learners, features).transform(train)
+    assert scored.columns == ["text", "label", *learners]
+    assert_same_rows(scored, rows_of(fit_models(train, learners, features).transform(train)))
