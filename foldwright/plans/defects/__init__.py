@@ -5,6 +5,7 @@ from foldwright.plans.defects.masks import (
     annotation_gaps,
     dice_scores,
     disagreement_masks,
+    heat_map,
     image_split,
     mask_geometry,
     submission,
@@ -14,6 +15,7 @@ __all__ = [
     "annotation_gaps",
     "dice_scores",
     "disagreement_masks",
+    "heat_map",
     "image_split",
     "mask_geometry",
     "segment_sheets",

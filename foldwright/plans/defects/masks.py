@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwright.functions.bins import map_values
 from foldwright.functions.columns import ColumnRef
 from foldwright.functions.fields import composite_id
+from foldwright.functions.numeric import percent
 from foldwright.functions.text import has_text
 from foldwright.learning.splits import TRAIN, VALID, group_holdout, in_split
 from foldwright.operators import masks
@@ -118,6 +119,23 @@ def submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return cleaned
 
 
+def heat_map(spark: SparkSession, data_dir: str, tile: int = 32) -> DataFrame:
+    """Where on the sheets each class of annotated defect lies, which can point to a worn roller or a dirty lens.
+
+    One row per class and square of ``tile`` pixels a side with a defect: its ``top`` row and ``left`` column, the
+    ``n_sheets`` and ``n_pixels`` marked there, and ``pct_of_class``. Malformed masks count as empty.
+    """
+    runs = masks.merged_runs(annotated_masks(spark, data_dir), IMAGE_CLASS, parse_runs("encoded_pixels", SHEET))
+    top, left = (F.col(axis) - F.col(axis) % tile for axis in ("row", "col"))
+    # A mask's runs already lie in one task, so its pixels are counted there and never shuffled.
+    pixels = masks.runs_to_pixels(runs, IMAGE_CLASS, SHEET)
+    per_sheet = pixels.groupBy(*IMAGE_CLASS, top.alias("top"), left.alias("left")).count()
+    tiles = per_sheet.groupBy("class_id", "top", "left").agg(
+        F.count("*").alias("n_sheets"), F.sum("count").alias("n_pixels")
+    )
+    return tiles.withColumn("pct_of_class", percent("n_pixels", F.sum("n_pixels").over(Window.partitionBy("class_id"))))
+
+
 def image_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which annotated images have defects, and which fifth of them validates.
 

@@ -1,7 +1,7 @@
 """Shop reviews: text preparation, sentiment models and live trends."""
 
 from foldwright.plans.reviews.live import live_keyword_trends, live_scores
-from foldwright.plans.reviews.models import model_comparison, sentiment_model
+from foldwright.plans.reviews.models import model_comparison, sentiment_model, telling_words
 from foldwright.plans.reviews.text import (
     char_vocabularies,
     complaint_tickets,
@@ -21,6 +21,7 @@ __all__ = [
     "rating_profile",
     "sentiment_model",
     "stemmed_text",
+    "telling_words",
     "text_clean",
     "tfidf_vectors",
     "top_words",

@@ -12,20 +12,19 @@ from foldwright.functions.bins import map_values
 from foldwright.functions.columns import named
 from foldwright.functions.dates import month_start, strict_timestamp
 from foldwright.functions.numeric import flag
-from foldwright.functions.text import has_text
+from foldwright.functions.text import has_text, remove_stopwords, tokens
 from foldwright.learning.blending import blend
-from foldwright.learning.estimators import (
-    CLASSIFICATION,
-    fit_models,
-    forest,
-    linear_svm,
-    logistic,
-    naive_bayes,
-    training_layout,
-)
+from foldwright.learning.estimators import CLASSIFICATION, forest, linear_svm, logistic, naive_bayes, training_layout
 from foldwright.learning.metrics import DECISION_THRESHOLD, by_model, confusion_scores
 from foldwright.learning.splits import HOLDOUT, TRAIN, hash_holdout, in_split
-from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models, label_trends, sentiment_columns
+from foldwright.learning.text import (
+    FeatureUnion,
+    TfidfFeatures,
+    fit_text_models,
+    label_trends,
+    sentiment_columns,
+    stopword_list,
+)
 from foldwright.operators.ordering import rank_report
 from foldwright.plans.reviews.text import MESSAGE, REVIEW, STOP_WORDS, SUFFIXES, distinct_reviews
 from foldwright.runtime import checkpoint, run_all
@@ -33,6 +32,8 @@ from foldwright.sources.outputs import Outputs
 
 # The label of each rating; a rating of 3 is neutral and teaches nothing.
 RATING_LABELS = {1: 0, 2: 0, 4: 1, 5: 1}
+# Portuguese stop words that turn a sentence's meaning round.
+NEGATIONS = ("não", "nem", "sem")
 WORD_FEATURES = TfidfFeatures(MESSAGE, stopwords=STOP_WORDS, suffixes=SUFFIXES)
 
 
@@ -81,7 +82,7 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     }
     voters = {"vote_bayes": naive_bayes(), "vote_logistic": logistic()}
     learners = {name: learner.on(features="words") for name, learner in on_words.items()} | voters
-    scored = fit_models(examples.where(in_split(TRAIN)), learners, FeatureUnion(blocks)).transform(examples)
+    scored = fit_text_models(examples.where(in_split(TRAIN)), learners, FeatureUnion(blocks)).transform(examples)
     chances = {name: F.col(name) for name in on_words} | {"pred_vote": blend(list(voters))}
     calls = {name: flag(chance > DECISION_THRESHOLD) for name, chance in chances.items()}
     predicted = checkpoint(scored.select(*REVIEW, "label", "split", *named(calls)))
@@ -93,5 +94,25 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return predicted
 
 
+def telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each word tells praise from complaint, where the commonest words of both are much the same.
+
+    ``n_praising`` and ``n_complaining`` count the rated reviews with the word. ``log_odds`` is its log odds ratio,
+    positive for praise, with one half added to every count; ``z_score`` divides that by its standard error, so that
+    rare words do not lead by chance. Portuguese stop words other than negations are left out.
+    """
+    kept = remove_stopwords(F.array_distinct(tokens(MESSAGE)), stopword_list("portuguese", keep=NEGATIONS))
+    rated = distinct_reviews(spark, data_dir, "review_score").select(rating_label().alias("label"), kept.alias("words"))
+    rated = checkpoint(rated.dropna(subset="label"))
+    sides = {"n_praising": F.count_if(F.col("label") == 1), "n_complaining": F.count_if(F.col("label") == 0)}
+    totals = rated.agg(*named(sides)).first()
+    counts = rated.select("label", F.explode("words").alias("word")).groupBy("word").agg(*named(sides))
+
+    cells = [(F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in sides]
+    praise, complaint = (F.log(using / others) for using, others in cells)
+    error = F.sqrt(sum(1 / using + 1 / others for using, others in cells))
+    return counts.withColumns({"log_odds": praise - complaint, "z_score": (praise - complaint) / error})
+
+
 def _with_split(reviews: DataFrame) -> DataFrame:
     return hash_holdout(training_layout(reviews.withColumn("label", rating_label()), REVIEW), REVIEW, "label")
