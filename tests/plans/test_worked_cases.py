@@ -1,14 +1,17 @@
 """Jobs on a few made-up rows whose results are worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
+from math import log, nan, sqrt
 
 import pytest
 
-from foldwright.plans import intake, packing, scoring
+from foldwright.plans import commerce, corpus, defects, intake, loans, market, packing, reviews, scoring, tracking
+from foldwright.sources import schemas
 from foldwright.sources.tables import read_csv
 from tests.support import assert_same_rows
 
 LOG = "output_id long, task string, item_id long, target_name string, model_name string"
+MASKS = "image_id string, class_id int, origin string, encoded_pixels string"
 
 
 @pytest.fixture
@@ -20,6 +23,44 @@ def store(table, tmp_path):
     return write
 
 
+@pytest.fixture
+def logged(store):
+    """Store one task's rows of item, target, model and ``fields``. Later rows are newer."""
+
+    def write(task, rows, fields="truth double, pred double"):
+        return store("model_outputs", f"{LOG}, {fields}", [(number, task, *row) for number, row in enumerate(rows)])
+
+    return write
+
+
+@pytest.fixture
+def shop_dir(store):
+    orders = [
+        (1, 10, 50_000.0, datetime(2020, 1, 31), "1-URGENT"),
+        (2, 10, 50_000.5, datetime(2020, 1, 1), "2-HIGH"),
+        (3, 99, nan, datetime(2020, 1, 15), "1-urgent"),
+        (4, None, 100_000.0, None, "1-URGENT"),
+    ]
+    lines = [(1, 100.0, 0.1), (1, 100.0, 0.1), (2, None, 0.5), (3, 10.0, None), (7, 1000.0, 0.0), (None, 5.0, 0.0)]
+    store("lineitem", "l_orderkey long, l_extendedprice double, l_tax double", lines)
+    store("customer", "c_custkey long, c_nationkey int, c_mktsegment string", [(10, 0, "A"), (11, 0, "B")])
+    store("nation", "n_nationkey int, n_name string", [(0, "PERU")])
+    fields = "o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string"
+    return store("orders", f"o_orderkey long, o_custkey long, {fields}", orders)
+
+
+@pytest.fixture
+def masks_dir(store):
+    """The first mask has overlapping runs that wrap from one column into the next."""
+    rows = [("a", 1, "annotator", "256 4 255 3"), ("a", 1, "network", "258 4")]
+    rows += [("a", 2, "annotator", "1 2 3"), ("a", 2, "network", "409600 9")]
+    return store("defect_masks", MASKS, rows + rows)
+
+
+def day(number):
+    return datetime(2024, 1, number)
+
+
 def test_class_report_with_tied_models_and_an_empty_class(spark, store):
     cases = {"a": [(1, 0.9), (1, 0.5), (0, 0.1), (0, 0.2)], "b": [(1, 0.9)] * 3 + [(1, 0.1)], "c": [(0, 0.0), (2, 0.9)]}
     rows = [(item, "diabetes", item, "y", model, *case) for model in cases for item, case in enumerate(cases[model])]
@@ -80,3 +121,191 @@ def test_only_texts_of_exactly_their_form_are_converted(spark, store, tmp_path):
     assert_same_rows(typed, [(-1.5, 73.5), (200.0, 72.0), (200.0, 72.0)])
     counts = [("player_height", 1, 1, 1), ("player_weight", 1, 2, 0), ("review_creation_date", 1, 1, 2)]
     assert_same_rows(spark.read.json(str(tmp_path / "out/coercion_report")), counts)
+
+
+def test_revenue_counts_each_payment_once_and_keeps_unknown_months_and_nations(spark, shop_dir):
+    expected = [
+        (date(2020, 1, 1), "PERU", 2, 1, 100_000.5, 220.0, 50_000.25),
+        (date(2020, 1, 1), None, 1, 1, 0.0, 10.0, 0.0),
+        (None, None, 1, 0, 100_000.0, 0.0, 100_000.0),
+    ]
+    assert_same_rows(commerce.monthly_revenue(spark, shop_dir), expected)
+
+
+def test_the_key_audit_finds_orphans_on_both_sides(spark, shop_dir):
+    expected = [("order_items", 4, 4, 3, 1, 1, 4, 1), ("customer_orders", 2, 2, 1, 1, 1, 2, 1)]
+    assert_same_rows(commerce.key_audit(spark, shop_dir), expected)
+
+
+def test_baskets_are_averaged_over_the_orders_that_have_lines(spark, shop_dir):
+    assert_same_rows(commerce.headline_figures(spark, shop_dir), [(4, 2, 200_000.5, 20.0, 3, 230 / 3, 4 / 3, 50.0)])
+
+
+def test_value_bands_include_their_upper_edge(spark, shop_dir):
+    expected = [
+        ("0-50", 1, 1, 50_000.0, 50_000.0, None, 50_000.0, 50_000.0, "1-URGENT"),
+        ("50-100", 2, 1, 150_000.5, 75_000.25, 49_999.5 / sqrt(2), 50_000.5, 100_000.0, "1-URGENT"),
+        *((band, 0, 0, 0.0, None, None, None, None, "N/A") for band in ("100-200", "200-500", "500-1000", "1000+")),
+    ]
+    assert_same_rows(commerce.value_bands(spark, shop_dir), expected)
+
+
+def test_a_score_of_one_half_is_negative_and_tied_scores_count_half(spark, logged):
+    cases = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.7), (0, 0.1), (2, 0.9), (1, nan)]
+    rows = [(item, "y", "a", *case) for item, case in enumerate(cases)]
+    folder = logged("diabetes", [(0, "y", "a", 1, 0.0), *rows, (0, "y", "b", 0, 0.2)])
+    metrics = [("a", 1, 1, 1, 2, 0.6, 0.5, 0.5, 0.5, 0.75), ("b", 0, 0, 0, 1, 1.0, 0.0, 0.0, 0.0, None)]
+    assert_same_rows(scoring.classifier_metrics(spark, folder), metrics)
+    curve = [(0.9, 1, 0, 0.5, 0.0), (0.7, 1, 1, 0.5, 1 / 3), (0.5, 2, 2, 1.0, 2 / 3), (0.1, 2, 3, 1.0, 1.0)]
+    points = [*(("a", *point) for point in curve), ("b", 0.2, 0, 1, None, 1.0)]
+    assert_same_rows(scoring.classifier_roc_curve(spark, folder), points)
+
+
+def test_biomass_is_scored_by_its_last_run_but_widened_over_all_runs(spark, logged):
+    rows = [(1, "green", "m", 10, 20), (1, "green", "m", 10, 12), (1, "total", "m", 40, 36), (1, "Dead", "m", 1, 9)]
+    folder = logged("biomass", rows)
+    assert_same_rows(scoring.biomass_weighted_r2(spark, folder), [("m", 2, 35.0, 8.4, 75.0, 0.888)])
+    assert_same_rows(scoring.biomass_wide_table(spark, folder), [(1, "m", 3, 16.0, None, None, None, 36.0)])
+
+
+def test_a_narrow_property_weighs_more_and_an_unlabelled_one_nothing(spark, logged):
+    rows = [(item, "tg", "m", truth, truth + 1) for item, truth in enumerate([0, 1, 2, 10])]
+    rows += [(item, "ffv", "m", truth, truth - 0.5) for item, truth in enumerate([0, 0, 0, 2.5])]
+    expected = [("tg", 4, 1.0, 10.0, 0.6), ("ffv", 4, 0.5, 2.5, 2.4), ("rg", 0, None, None, 0.0)]
+    found = scoring.polymer_weighted_mae(spark, logged("polymer", [*rows, (0, "rg", "m", None, 1)]))
+    assert_same_rows(found, [("m", *row, 1.8) for row in expected])
+
+
+def test_the_leaderboard_measures_gains_against_the_linear_model(spark, logged):
+    rows = [(0, "y", "linear", 0, 0, 2), (1, "y", "linear", 1, 10, 14), (2, "y", "linear", None, 0, 99)]
+    rows += [(0, "y", "trees", 0, 0, 1), (1, "y", "trees", 1, 10, 9)]
+    expected = [
+        ("road", "trees", 2, 2, 1.0, 1.0, 0.96, 1.0, 0.0, 1, 200 / 3),
+        ("road", "linear", 2, 2, sqrt(10), 3.0, 0.6, 3.0, 1.0, 2, 0.0),
+    ]
+    folder = logged("road", rows, "fold int, truth double, pred double")
+    assert_same_rows(scoring.regression_leaderboard(spark, folder), expected)
+
+
+def test_truths_win_and_only_confident_predictions_become_labels(spark, logged):
+    items = {
+        1: [(0.2, 1.0), (0.3, 0.0), (1.5, 0.0)],
+        2: [(0.2, 1.4), (None, -0.1), (nan, 0.1)],
+        3: [(None, 1.0), (None, 0.0), (None, 0.2)],
+        4: [(None, 1.0), (None, 0.0), (None, None)],
+    }
+    targets = ("sm", "product_2", "product_3")
+    rows = [(item, name, "physics", *case) for item in items for name, case in zip(targets, items[item], strict=True)]
+    expected = [(1, 0.2, 0.3, 1.5, False, None), (2, 1.0, 0.0, 0.1, True, 0.88)]
+    folder = logged("reaction", [(*row, None) for row in rows], "truth double, pred double, fold int")
+    assert_same_rows(scoring.reaction_pseudo_labels(spark, folder), expected)
+
+
+def test_answers_follow_the_order_of_the_patterns_and_ties_the_order_of_the_solvers(spark, logged):
+    solutions = {
+        1: ["x = 5, so the ANSWER is 007", r"\boxed{7} after 3 steps", "first 7, then 123456 and 9", None],
+        2: ["result: 123456, or rather 42", "$8$"],
+        3: ["no idea"],
+    }
+    rows = [(item, "y", f"m{place}", text) for item, own in solutions.items() for place, text in enumerate(own)]
+    found = scoring.math_answer_vote(spark, logged("math", rows, "pred_text string"))
+    assert_same_rows(found, [(1, 7, 4, 3, 2), (2, 42, 2, 2, 1), (3, 0, 1, 0, 0)])
+
+
+def test_pieces_may_touch_but_not_overlap(spark, logged):
+    second = {"side": ("0.6", "0", "0"), "bases": ("s0", "0", "180"), "tip": ("0", "0.7", "0"), "bad": ("?",) * 3}
+    rows = [(1, name, model, at) for model in second for name, at in (("p", ("0", "0", "0")), ("q", second[model]))]
+    found = packing.collisions(spark, logged("packing", rows, "placement struct<x string, y string, deg string>"))
+    assert_same_rows(found, [(1, "bases", "p", "q", 0.0, True, False), (1, "tip", "p", "q", 0.7, False, True)])
+
+
+def test_gaps_are_filled_forwards_then_backwards_but_never_from_a_dropped_bar(spark, store):
+    bars = [
+        ("A", 1, 1, 99.0, [8.0] * 4),
+        ("A", 1, 2, 10.0, [None, 7.0, None, 1.0]),
+        ("A", 2, 2, 20.0, [3.0, nan, None, 2.0]),
+        ("A", 3, 3, -1.0, [8.0] * 4),
+        ("A", 4, 4, 10.0, [8.0] * 4),
+        ("B", 1, 1, 5.0, [8.0] * 4),
+    ]
+    rows = [(symbol, day(at), day(sent), close, None, None, *gauges, None) for symbol, at, sent, close, gauges in bars]
+    expected = [("A", day(1), 1.0, 3.0, 7.0, 0.0, 1.0, 2), ("A", day(2), -0.5, 3.0, 7.0, 0.0, 2.0, 2)]
+    assert_same_rows(market.gap_fill(spark, store("market_bars", schemas.MARKET_BARS, rows)), expected)
+
+
+def test_thirteen_bars_give_folds_of_two_and_five_bars_none(spark, store):
+    bars = [(symbol, day(at)) for symbol, last in (("A", 13), ("B", 5)) for at in range(1, last + 1)]
+    folder = store("market_bars", schemas.MARKET_BARS, [(symbol, at, at, 1.0, *[None] * 7) for symbol, at in bars])
+    sizes = enumerate([(10, 3), (3, 2), (5, 2), (7, 2), (9, 2), (11, 2)])
+    expected = [("A", fold, past, new, day(past), day(past + 1), day(past + new)) for fold, (past, new) in sizes]
+    assert_same_rows(market.time_splits(spark, folder), expected)
+
+
+def test_the_crosstab_compares_purposes_and_grades_exactly(spark, store):
+    cases = [("Car", "A1"), ("Car", "A5"), ("Car", "A"), ("Car", "F2"), ("Car", "a1"), ("car", "B1"), (None, "A1")]
+    rows = [(number, *case) for number, case in enumerate(cases)]
+    folder = store("loan_applications", "loan_id long, loan_purpose string, grade_subgrade string", rows)
+    expected = [
+        ("Car", 4, 3, 0, 0, 0, 0, 1, 75.0, 0.0, 0.0, 0.0, 0.0, 25.0),
+        ("car", 1, 0, 1, 0, 0, 0, 0, 0.0, 100.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    assert_same_rows(loans.purpose_crosstab(spark, folder), expected)
+
+
+def test_a_label_is_a_plain_substring_and_pages_go_by_name_then_number(spark, store):
+    pages = [("a.pdf", 1, "kt 1"), ("B.pdf", 10, "KT 1"), ("B.pdf", 9, "see kt 12, abc"), ("A.pdf", 1, None)]
+    store("publication_pages", "pdf_name string, page_no int, page_text string", pages)
+    texts = [(1, "Kt 1", "x" * 10, None), (2, "a.c", "x" * 10, None), (3, "kt", "x" * 9, None), (4, "", "x" * 10, None)]
+    fields = "text_id long, catalog_label string, transliteration string, translated_text string"
+    found = corpus.label_mentions(spark, store("tablet_texts", fields, texts))
+    assert_same_rows(found, [(1, "Kt 1", "B.pdf", 9), (2, "a.c", None, None)])
+
+
+def test_a_player_without_a_side_has_no_team(spark, store):
+    players = [(1, "Offense", 0.0, 0.0), (2, "Offense", 6.0, 8.0), (2, "Offense", 6.0, 8.0), (3, None, 50.0, 50.0)]
+    keys = "game_id long, play_id long, frame_id int, phase string, player_id long, player_side string"
+    fields = f"{keys}, x double, y double, ball_land_x double, ball_land_y double"
+    folder = store("tracking_frames", fields, [(1, 1, 1, "input", *player, 6.0, None) for player in players])
+    team = (3.0, 4.0, sqrt(18), sqrt(32), 24.0, 6.0, 8.0)
+    expected = [
+        (1, 1, 1, 1, *team, -3.0, -4.0, 5.0, -0.8, 0.6),
+        (1, 1, 2, 1, *team, 3.0, 4.0, 5.0, -0.8, 0.6),
+        (1, 1, 3, 1, None, None, *[0.0] * 5, *[None] * 5),
+    ]
+    assert_same_rows(tracking.formation(spark, folder), expected)
+
+
+def test_masks_are_merged_cut_at_the_last_pixel_and_boxed(spark, masks_dir):
+    expected = [
+        ("a", 1, "annotator", "ok", 5, 1, 0, 255, 0, 1),
+        ("a", 1, "network", "ok", 4, 1, 1, 4, 1, 1),
+        ("a", 2, "annotator", "malformed", 0, 0, None, None, None, None),
+        ("a", 2, "network", "ok", 1, 1, 255, 255, 1599, 1599),
+    ]
+    assert_same_rows(defects.mask_geometry(spark, masks_dir), expected)
+
+
+def test_malformed_and_absent_masks_are_scored_as_empty(spark, masks_dir):
+    expected = [("a", 1, 5, 4, 2, 0.5), ("a", 2, 0, 1, 0, 0.5), ("a", 3, 0, 0, 0, 1.0), ("a", 4, 0, 0, 0, 1.0)]
+    assert_same_rows(defects.dice_scores(spark, masks_dir), expected)
+
+
+def test_the_heat_map_splits_runs_between_tiles_and_counts_each_pixel_once(spark, store):
+    annotated = [("a", 1, "256 4 255 3"), ("b", 1, "32 2"), ("b", 1, "32 2"), ("b", 2, "409600 9"), ("c", 2, "1 2 3")]
+    rows = [(image, number, "annotator", text) for image, number, text in [*annotated, ("d", 3, None)]]
+    folder = store("defect_masks", MASKS, [*rows, ("a", 1, "network", "1 99")])
+    expected = [(1, 0, 0, 2, 4), (1, 32, 0, 1, 1), (1, 224, 0, 1, 2), (2, 224, 1568, 1, 1)]
+    shares = [400 / 7, 100 / 7, 200 / 7, 100.0]
+    assert_same_rows(defects.heat_map(spark, folder), [(*row, pct) for row, pct in zip(expected, shares, strict=True)])
+
+
+def test_telling_words_count_each_review_once_and_keep_negations(spark, store):
+    cases = [(5, "Ótimo, ótimo para mim"), (4, "ótimo"), (5, None), (1, "não foi ótimo"), (3, "neutro"), (None, "bom")]
+    rows = [(str(number), "order", *case) for number, case in enumerate(cases)]
+    fields = "review_id string, order_id string, review_score int, review_comment_message string"
+    expected = [
+        ("ótimo", 2, 1, log(5 / 3), log(5 / 3) / sqrt(1 / 2.5 + 2 + 1 / 1.5 + 2)),
+        ("mim", 1, 0, log(3), log(3) / 2),
+        ("não", 0, 1, -log(15), -log(15) / sqrt(2 + 1 / 2.5 + 1 / 1.5 + 2)),
+    ]
+    assert_same_rows(reviews.telling_words(spark, store("order_reviews", fields, rows + rows)), expected)
