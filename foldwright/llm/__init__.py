@@ -1,8 +1,9 @@
 """Operators that turn a crawl into training data for language models.
 
-Reading: ``warc``. Filtering: ``language``, ``quality``, ``secret_scan`` and ``jaccard``. Retrieval: ``search``.
-Preparing tokens: ``token_counts``, ``mixing``, ``packing`` and ``token_store``. ``jobs`` applies each of them to a
-folder of tables. Nothing else in the library depends on this package.
+Reading: ``warc`` and ``page_diff``. Filtering: ``language``, ``quality``, ``secret_scan`` and ``jaccard``. Retrieval:
+``search`` and ``lexical_search``. Preparing tokens: ``token_counts``, ``prefix_trie``, ``mixing``, ``packing`` and
+``token_store``. ``jobs`` applies each of them to a folder of tables. Nothing else in the library depends on this
+package.
 
 Unless an operator says otherwise, a null text is an empty one, an empty table gives an empty result, and result
 columns replace input columns of the same name.

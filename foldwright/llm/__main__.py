@@ -4,11 +4,14 @@ from foldwright.__main__ import main
 from foldwright.llm import jobs
 
 JOBS = (
+    jobs.page_texts,
     jobs.language_predictions,
     jobs.quality_verdicts,
     jobs.secret_report,
     jobs.near_duplicate_classes,
     jobs.nearest_vectors,
+    jobs.benchmark_matches,
+    jobs.conversation_trie,
     jobs.token_budget_report,
     jobs.source_mix,
     jobs.packing_plan,

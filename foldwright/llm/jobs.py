@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over a folder of ``documents``, ``labels`` and ``embeddings``."""
+"""Each operator with its production settings, over a folder of tables such as ``documents`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from foldwright.llm import secret_scan
 from foldwright.llm.frames import text_of, word_count
 from foldwright.llm.jaccard import jaccard_components
 from foldwright.llm.language import fit_language_model, identify_language
+from foldwright.llm.lexical_search import ranked_search
 from foldwright.llm.mixing import mix_sources
 from foldwright.llm.packing import best_fit, cut_pieces, shard_count
+from foldwright.llm.page_diff import extract_main_text
+from foldwright.llm.prefix_trie import prefix_trie, with_ending_digests
 from foldwright.llm.quality import fit_quality_model, judge_quality
 from foldwright.llm.search import quantize, top_k_search
 from foldwright.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
@@ -26,6 +29,7 @@ SEQUENCE_TOKENS = 4096
 TOKEN_LIMIT = 2048
 MIX_WEIGHTS, MIX_BUDGET, MIX_PASSES = (3, 1, 2), 1.5, 2
 QUERY_STRIDE, NEIGHBORS, QUANTIZATION_SCALE = 50, 5, 256
+MATCHES_PER_ITEM = 50
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +114,23 @@ def token_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of the conversations, with its members and the bytes that sharing it saves."""
+    return with_ending_digests(prefix_trie(load(spark, data_dir, "conversations")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page as one line, without the template and the furniture around it."""
+    extracted = extract_main_text(load(spark, data_dir, "pages").select("page_id", "url", "html"), separator=" ")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_lines", "n_shared_lines")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25 and keep the best fifty, among which leaks would be."""
+    return ranked_search(load(spark, data_dir, "benchmark"), load(spark, data_dir, "documents"), MATCHES_PER_ITEM)
+
+
 def _documents(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return spread(load(spark, data_dir, "documents").select("doc_id", *names), "doc_id")
 
