@@ -18,7 +18,7 @@ from foldwright.operators.windows import long_trailing, trailing
 from foldwright.plans.market.features import BAR, PRICE
 from foldwright.plans.market.forecast import FINAL_TRAIN_SHARE, fit_forecaster
 from foldwright.plans.market.strategy import FORECAST
-from foldwright.runtime import checkpoint, literal_table
+from foldwright.runtime import ON_DISK_STATE, checkpoint, literal_table, with_settings
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
@@ -37,7 +37,7 @@ def live_allocations(
 ) -> DataFrame:
     """Size each bar that has arrived since the last run by its bought forecast, and return all decisions so far."""
     outputs = Outputs(spark, out_dir)
-    bars = read_arrivals(spark, inbox_dir, schemas.MARKET_BARS, batch_bytes).select(*COLUMNS, FORECAST)
+    bars = _arriving_bars(spark, inbox_dir, batch_bytes).select(*COLUMNS, FORECAST)
     features = [sizing_volatility(PRICE), long_trailing("max", PRICE, {"year_high": indicators.BARS_PER_YEAR})]
 
     def decide(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def live_forecasts(
     outputs = Outputs(spark, out_dir)
     model = PipelineModel.load(f"{model_dir}/forecast_model")
     (cut,) = spark.read.parquet(f"{model_dir}/forecast_inputs").select(F.col("history_end").cast("string")).first()
-    bars = read_arrivals(spark, inbox_dir, schemas.MARKET_BARS, batch_bytes).select(*COLUMNS)
+    bars = _arriving_bars(spark, inbox_dir, batch_bytes).select(*COLUMNS)
 
     def decide(rows: DataFrame) -> DataFrame:
         unseen = rows.where(F.col(COLUMNS.arrival) >= F.lit(cut).cast("timestamp_ntz"))
@@ -87,6 +87,10 @@ def live_forecasts(
     return _decisions(outputs, "forecasts", _FORECASTS)
 
 
+def _arriving_bars(spark: SparkSession, inbox_dir: str, batch_bytes: int) -> DataFrame:
+    return read_arrivals(with_settings(spark, ON_DISK_STATE), inbox_dir, schemas.MARKET_BARS, batch_bytes)
+
+
 def _forecast_features() -> list[RowFeatures]:
     """Return, trend, oscillator, volatility and calendar measures. None is in price units, so one model serves all."""
 

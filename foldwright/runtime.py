@@ -24,7 +24,12 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streaming state on the executors' disks, of which a batch saves only what it has changed.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,8 +38,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **ON_DISK_STATE,
 }
 
 _setup_lock = threading.RLock()
@@ -46,6 +51,17 @@ def session(master: str | None = None, settings: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some SQL settings. The caller's session stays as it is."""
+    current = spark.conf.getAll
+    if settings.items() <= current.items():
+        return spark
+    derived = spark.newSession()
+    for name, value in {**current, **settings}.items() - derived.conf.getAll.items():
+        derived.conf.set(name, value)
+    return derived
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="foldwright-", ignore_cleanup_errors=True)

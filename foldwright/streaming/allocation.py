@@ -1,25 +1,32 @@
 """Indicators and decisions on a stream of price bars.
 
-Each batch is joined to the stored last bars of every series and goes through the same :mod:`sequences` operators as a
-table does. So a symbol that fills most of a batch is cut into blocks like any other long series.
+Each series keeps its last bars and its averages as keyed state, so a batch touches only the series that it has bars
+for. The stateful step does just what must be done in order: it accepts bars and continues the averages. It hands the
+bars on in blocks, each led by the bars before it, so the windows and models of a hot series are spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from foldwright.functions.columns import column, columns
-from foldwright.functions.numeric import positive
-from foldwright.operators.reshape import stack
-from foldwright.operators.sequences import RowFeatures, Sequences, sequences
-from foldwright.runtime import checkpoint
+from foldwright.functions.numeric import all_present, positive
+from foldwright.operators.sequences import RowFeatures, Sequences, exponential_average, sequences
+from foldwright.runtime import cluster
 from foldwright.sources.outputs import Outputs
-from foldwright.streaming.files import append_with_memory
+from foldwright.streaming.files import append_batches
+from foldwright.streaming.sorting import frames_of, in_order, packed, unpacked
+
+# The most bars of one series that are sorted in memory, and the most new ones that one task then works on.
+SORTED_BARS, BLOCK_BARS = 262_144, 32_768
 
 
 class BarColumns(NamedTuple):
@@ -62,27 +69,74 @@ def decide_per_bar(
 
     ``decide`` sees the bars with their ``features``, which may only look back, and with the exponential ``averages``
     of the price, named with their spans. Per series, just as many bars are remembered as the features look back.
+    Bars with the same series, time and arrival must be copies. The stream's session needs ``runtime.ON_DISK_STATE``.
     """
-    averages = averages or {}
     history = max([1, *(feature.before for feature in features)])
-    marks = RowFeatures(
-        lambda w: {
-            "is_oldest": F.lag(F.lit(True)).over(w).isNull(),
-            "is_recent": F.lead(F.lit(True), history).over(w).isNull(),
-        },
-        before=1,
-        after=history,
+    clocks = {name: bars.schema[name].dataType for name in (names.arrival, names.time)}
+    usable = bars.where(all_present([positive(names.price), *clocks]))
+    usable = usable.withColumns({name: _to_ticks(name, kind) for name, kind in clocks.items()})
+    added = {**dict.fromkeys(averages or {}, F.lit(0.0)), "_is_new": F.lit(True), "_block": F.lit(0)}
+    blocks = usable.groupBy(column(names.key)).transformWithStateInPandas(
+        _BarHistory(names, history, averages or {}), usable.withColumns(added).schema, "append", "none"
     )
-    # A remembered bar has no arrival time, which puts it before all new ones.
-    memory = bars.drop(names.arrival).withColumns(dict.fromkeys(averages, F.lit(None).cast("double"))).schema
-
-    def step(batch: DataFrame, remembered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        series = accepted_bars(stack([batch, remembered]), names).derive(*features, marks)
-        for average, span in averages.items():
-            # An average starts at its first value, so the oldest remembered bar stands in for all before it.
-            resumed = F.coalesce(F.when(F.col("is_oldest"), F.col(average)), column(names.price))
-            series = series.with_columns({"_value": resumed}).without(average).settled().ema("_value", {average: span})
-        rows = checkpoint(series.rows)
-        return decide(rows.where(column(names.arrival).isNotNull())), rows.where("is_recent").select(*memory.names)
-
-    return append_with_memory(bars.where(column(names.arrival).isNotNull()), outputs, name, memory, step)
+
+    def finish(batch: DataFrame) -> DataFrame:
+        block = (names.key, "_block")
+        timed = batch.withColumns({name: _from_ticks(name, kind) for name, kind in clocks.items()})
+        rows = Sequences(cluster(timed, block), block, (names.time,)).derive(*features).rows
+        return decide(rows.where("_is_new").drop("_is_new", "_block"))
+
+    return append_batches(blocks, outputs, name, finish)
+
+
+class _BarHistory(StatefulProcessor):
+    """Turns a series' arrivals into numbered blocks of accepted bars, of which the leading ones are not ``_is_new``."""
+
+    def __init__(self, names: BarColumns, history: int, averages: Mapping[str, int]):
+        self.names, self.history, self.averages = names, history, averages
+        self.sorted_bars, self.block_bars = SORTED_BARS, BLOCK_BARS
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last_bars = handle.getValueState("last_bars", "bars binary")
+        self.pages = handle.getMapState("unsorted_pages", "page long", "bars binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        stored = self.last_bars.get()
+        recent = unpacked(stored[0]) if stored else None
+        n_blocks = 0
+        for arrived in in_order(rows, [self.names.arrival, self.names.time], self.sorted_bars, self.pages):
+            for new in frames_of(self._accepted(arrived, recent), self.block_bars):
+                block = pd.concat([recent, new], ignore_index=True)
+                yield block.assign(_is_new=block.index >= len(block) - len(new), _block=n_blocks)
+                recent, n_blocks = block[-self.history :], n_blocks + 1
+        if n_blocks:
+            self.last_bars.update((packed(recent),))
+
+    def _accepted(self, arrived: pd.DataFrame, recent: pd.DataFrame | None) -> pd.DataFrame:
+        times = arrived[self.names.time].to_numpy()
+        newest = np.iinfo(np.int64).min if recent is None else recent[self.names.time].iloc[-1]
+        bars = arrived[times > np.maximum.accumulate(np.append(newest, times))[:-1]]
+        if bars.empty:
+            return bars
+        prices = bars[self.names.price].to_numpy()
+        for name, span in self.averages.items():
+            previous = None if recent is None else recent[name].iloc[-1]
+            bars = bars.assign(**{name: exponential_average(prices, 2 / (span + 1), previous)})
+        return bars
+
+
+def _to_ticks(name: str, kind: DataType) -> Column:
+    """A time as a whole number. Timestamps become microseconds, since pandas holds only a few centuries of them."""
+    if isinstance(kind, TimestampNTZType):
+        return ((column(name) - _epoch()).cast("decimal(24, 6)") * 1_000_000).cast("bigint")
+    return F.unix_micros(column(name)) if isinstance(kind, TimestampType) else column(name).cast("bigint")
+
+
+def _from_ticks(name: str, kind: DataType) -> Column:
+    if isinstance(kind, TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", column(name), _epoch())
+    return F.timestamp_micros(column(name)) if isinstance(kind, TimestampType) else column(name).cast(kind)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

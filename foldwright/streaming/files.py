@@ -6,16 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from foldwright.runtime import run_all
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import write_table
 
 BATCH_BYTES = 256 * 2**20
 
-Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES, file_format: str = "parquet"
@@ -44,24 +40,18 @@ def keep_table_current(aggregate: DataFrame, outputs: Outputs, name: str) -> Dat
     return writer.foreachBatch(lambda totals, _: outputs.table(name, totals))
 
 
-def append_with_memory(
-    stream: DataFrame, outputs: Outputs, name: str, memory: StructType, step: Step
+def append_batches(
+    stream: DataFrame, outputs: Outputs, name: str, finish: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """A sink for work that needs earlier rows, and may use every batch operator on them.
+    """A sink that adds to a table what ``finish``, which may use every batch operator, makes of each batch.
 
-    ``step`` takes a batch and the table, of the schema ``memory``, that it left after the batch before. It returns the
-    rows to add to the table ``name``, and what to remember. A batch has its own folder of rows and leaves the memory
-    that it read untouched, so repeating it after a failure changes nothing.
+    A batch has its own folder of rows, so repeating it after a failure changes nothing.
     """
 
-    def process(batch: DataFrame, number: int) -> None:
-        rows, remembered = step(batch, outputs.read(f"memory/{name}/{(number + 1) % 2}", memory))
-        run_all(
-            lambda: write_table(rows, outputs.path(f"{name}/batch_no={number}"), mode="overwrite"),
-            lambda: write_table(remembered, outputs.path(f"memory/{name}/{number % 2}"), mode="overwrite"),
-        )
+    def write(batch: DataFrame, number: int) -> None:
+        write_table(finish(batch), outputs.path(f"{name}/batch_no={number}"), mode="overwrite")
 
-    return _resumable(stream, outputs, name).foreachBatch(process)
+    return _resumable(stream, outputs, name).foreachBatch(write)
 
 
 def catch_up(*sinks: DataStreamWriter) -> None:

@@ -6,18 +6,21 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.operators.sequences import RowFeatures
 from foldwright.plans import market, reviews
 from foldwright.plans.reviews.models import fit_sentiment
 from foldwright.plans.reviews.text import distinct_reviews
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
-from foldwright.streaming.allocation import BarColumns, accepted_bars
+from foldwright.streaming.allocation import BarColumns, accepted_bars, decide_per_bar
 from foldwright.streaming.files import append_to_table, catch_up, read_arrivals, without_repeats
 from foldwright.streaming.labels import label_trend_stream
+from foldwright.streaming.sorting import frames_of, in_order, unpacked
 from tests.support import assert_same_rows, frame_of, read_frame
 
 
@@ -69,13 +72,77 @@ def test_allocations_match_a_replay_of_the_accepted_bars(spark, messy_dir, tmp_p
     assert result.where(F.isnan("vol")).count() == 0 and (actual.allocation[actual.vol.isna()] == 1).all()
 
 
-def test_a_symbol_that_fills_a_batch_is_spread_over_tasks(spark, as_if_huge):
+def test_a_long_history_is_accepted_by_many_tasks(spark, as_if_huge):
     ticks = spark.range(2000).selectExpr("'hot' AS key", "id AS time", "id AS arrival", "1.0D + id AS price")
     averaged = accepted_bars(ticks, BarColumns(*ticks.columns)).ema("price", {"average": 12}).rows
     loads = [size for _, size in averaged.where("average > 0").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 2000 and max(loads) < 1000
 
 
+def decide_on_ticks(spark, folder, schema="key string, time long, arrival long, price double", fail=False):
+    """Run a stream that notes each accepted tick's previous price, its average and the task that decided it."""
+
+    def decide(rows):
+        task = F.raise_error("the sink breaks down").cast("int") if fail else F.spark_partition_id()
+        return rows.select("key", "time", "previous", "average", task.alias("task"))
+
+    ticks, outputs = read_arrivals(spark, str(folder / "inbox"), schema), Outputs(spark, str(folder))
+    previous = RowFeatures(lambda w: {"previous": F.lag("price").over(w)}, before=3)
+    catch_up(decide_per_bar(ticks, outputs, "decided", BarColumns(*ticks.columns), [previous], decide, {"average": 3}))
+    return spark.read.parquet(outputs.path("decided")).drop("batch_no")
+
+
+def stored_state(spark, folder, name, **options):
+    return spark.read.format("statestore").options(stateVarName=name, **options).load(f"{folder}/progress/decided")
+
+
+def test_a_batch_touches_only_its_own_symbols_and_survives_a_failure(spark, table, tmp_path):
+    schema = "key string, time timestamp_ntz, arrival timestamp, price double"
+    # The first two are beyond what pandas can hold, and the last lies in a gap of daylight saving.
+    times = [datetime(1000, 1, 1), datetime(1500, 1, 1), datetime(2018, 11, 3), datetime(2018, 11, 4, 0, 30, 0, 7)]
+    history = [(key, time, datetime(2020, 1, 1), 8.0) for key in "abc" for time in times]
+    deliver(tmp_path / "inbox", table(schema, history).toArrow())
+    decide_on_ticks(spark, tmp_path, schema)
+    news = [("a", datetime(9999, 1, 1), datetime(2021, 1, 1), 4.0), ("b", times[2], datetime(2021, 1, 1), 1.0)]
+    deliver(tmp_path / "inbox", table(schema, news).toArrow())
+    with pytest.raises(Exception, match="the sink breaks down"):
+        decide_on_ticks(spark, tmp_path, schema, fail=True)
+
+    expected = [(key, time, 8.0 if time > times[0] else None, 8.0) for key, time, _, _ in history]
+    result = decide_on_ticks(spark, tmp_path, schema).drop("task")
+    assert_same_rows(result, [*expected, ("a", datetime(9999, 1, 1), 8.0, 6.0)])
+    changes = stored_state(spark, tmp_path, "last_bars", readChangeFeed=True, changeStartBatchId=1)
+    assert_same_rows(changes.select("key.*"), [("a",)])
+    remembered = stored_state(spark, tmp_path, "last_bars").select("value.bars").collect()
+    assert [len(unpacked(row.bars)) for row in remembered] == [3, 3, 3]
+
+
+def test_a_symbol_that_fills_a_batch_is_sorted_on_disk_and_spread_over_tasks(spark, as_if_huge, tmp_path):
+    draw = np.random.default_rng(0)
+    arrival = draw.permutation(3000)
+    ticks = pd.DataFrame({"key": "hot", "time": 2 * arrival + draw.integers(5, size=3000), "arrival": arrival})
+    ticks["price"] = draw.uniform(1, 2, 3000)
+    deliver(tmp_path / "inbox", pa.Table.from_pandas(ticks))
+    result = decide_on_ticks(spark, tmp_path)
+
+    ticks = ticks.sort_values("arrival")
+    ticks = ticks[~(ticks.time <= ticks.time.cummax().shift())]
+    averages = ticks.price.ewm(span=3, adjust=False).mean()
+    assert_same_rows(result.drop("task"), zip(ticks.key, ticks.time, [None, *ticks.price[:-1]], averages, strict=True))
+    assert result.groupBy("task").count().agg(F.max("count")).first()[0] < len(ticks) / 2
+    assert stored_state(spark, tmp_path, "unsorted_pages").count() == 0
+
+
+def test_sorting_through_the_state_holds_few_rows_at_a_time():
+    class Pages(dict):
+        updateValue, getValue = dict.__setitem__, dict.__getitem__
+
+    rows = pd.DataFrame(np.random.default_rng(1).integers(0, [50, 9], (20_000, 2)), columns=["a", "b"])
+    frames = list(in_order(frames_of(rows, 300), ["a", "b"], 1000, pages := Pages()))
+    assert pd.concat(frames).values.tolist() == sorted(rows.values.tolist())
+    assert max(map(len, frames)) < 1500 and not pages
+
+
 @pytest.mark.training
 def test_live_forecasts_have_skill_and_ignore_batches_and_restarts(spark, data_dir, tmp_path):
     model_dir = str(tmp_path / "model")
