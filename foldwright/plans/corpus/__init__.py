@@ -1,6 +1,13 @@
 """Transliterated tablets: cleaning, mining translations and building a parallel corpus."""
 
-from foldwright.plans.corpus.mining import batch_translate, label_mentions, mined_translations, page_quotes, reconstruct
+from foldwright.plans.corpus.mining import (
+    batch_translate,
+    label_mentions,
+    load_pages,
+    mined_translations,
+    page_quotes,
+    reconstruct,
+)
 from foldwright.plans.corpus.texts import (
     augment,
     curriculum_stages,
@@ -17,6 +24,7 @@ __all__ = [
     "curriculum_stages",
     "label_mentions",
     "length_profile",
+    "load_pages",
     "mined_translations",
     "page_quotes",
     "reconstruct",

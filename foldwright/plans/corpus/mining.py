@@ -19,6 +19,7 @@ from foldwright.operators.reshape import stack
 from foldwright.plans.corpus.texts import SOURCE, TARGET, normalised_sides, tablets
 from foldwright.runtime import checkpoint, run_all, spread
 from foldwright.sources import schemas
+from foldwright.sources.files import literal_path
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import distinct_rows, load, read_csv
 
@@ -27,6 +28,8 @@ TABLET_LANGUAGE = "akkadian"
 # Shorter fragments are not worth looking for.
 MIN_SOURCE_LENGTH = 10
 HELD_OUT_SHARE = 0.1
+# About the bytes of one page. Smaller pieces of a file would hold little but parts of pages.
+SMALLEST_PAGE_PIECE = 4096
 
 
 def first_mentions(texts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -40,6 +43,19 @@ def mine(texts: DataFrame, pages: DataFrame) -> DataFrame:
     return corpus.mine_translations(first_mentions(texts, pages), SOURCE, pages, "page_text", PAGE)
 
 
+def load_pages(spark: SparkSession, csv_file: str, out_dir: str | None = None) -> DataFrame:
+    """Load one CSV file of scanned pages, however large, with every core reading a piece of it.
+
+    Writes all loaded rows and their number. Gives each distinct page with its text, length and number of copies.
+    """
+    outputs = Outputs(spark, out_dir)
+    rows = read_csv(spark, literal_path(csv_file), schemas.PUBLICATION_PAGES, smallest_piece=SMALLEST_PAGE_PIECE)
+    pages = outputs.table("publication_pages", rows)
+    outputs.json("rows_loaded", pages.agg(F.count("*").alias("n_rows")))
+    copies = pages.groupBy(*PAGE).agg(F.count("*").alias("n_copies"), F.max("page_text").alias("page_text"))
+    return copies.select(*PAGE, "n_copies", F.length("page_text").cast("bigint").alias("n_chars"), "page_text")
+
+
 def label_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every catalogued text, the first scanned page that mentions its label."""
     return first_mentions(tablets(spark, data_dir), _pages(spark, data_dir)).select("text_id", "catalog_label", *PAGE)
@@ -62,8 +78,8 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     """
     outputs = Outputs(spark, out_dir)
     texts, pages = run_all(
-        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS, multi_line=True))),
-        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES, multi_line=True))),
+        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/texts.csv", schemas.TABLET_TEXTS))),
+        lambda: checkpoint(spread(read_csv(spark, f"{csv_dir}/pages.csv", schemas.PUBLICATION_PAGES))),
     )
     mined = outputs.table("mined_translations", mine(texts, pages).drop("catalog_label", TARGET))
     seed = texts.dropna(subset=TARGET).select("text_id", *normalised_sides().values(), F.lit(DEFAULT_LANGUAGE))

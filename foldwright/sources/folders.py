@@ -10,7 +10,6 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +19,13 @@ from foldwright.functions.fields import file_name
 from foldwright.operators.projection import conform
 from foldwright.operators.reshape import stack
 from foldwright.runtime import checkpoint, literal_table
-from foldwright.sources.files import (
-    decoded_path,
-    exists,
-    list_files,
-    literal_path,
-    qualified,
-    relative_to,
-    scanned_path,
-)
-from foldwright.sources.tables import ends_inside_cell, read_csv
+from foldwright.sources.files import decoded_path, exists, list_files, literal_path, qualified, relative_to
+from foldwright.sources.tables import read_csv
 
 SOURCE_FILE = "source_file"
 
+Header = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class TableRule:
@@ -51,42 +44,39 @@ class Dataset:
     skipped: DataFrame
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    multi_line: bool
-
-
 def load_dataset(spark: SparkSession, root: str, rules: Mapping[str, TableRule]) -> Dataset:
     """Assign every file below ``root`` to the first table whose rule matches its name, and read the tables.
 
-    Files of one table may differ in their columns: absent ones read as null and undeclared ones are ignored.
-    One scan reads all headers and finds the files with line breaks in cells, which alone cannot be split between
-    tasks. Files that are alike in both then share a scan, so the number of jobs does not grow with the files.
+    Columns go by the names in each file's own header, also among the parts of one delivery: absent ones read as null
+    and undeclared ones are ignored. Files with the same header share a scan, so the number of jobs does not grow with
+    the files.
     """
     root = qualified(spark, root)
-    listing = list_files(spark, literal_path(root)).select(_delivered_file(relative_to(F.col("path"), root))).distinct()
-    owners = {name: _first_rule(name, rules) for (name,) in sorted(listing.collect())}
+    file = relative_to(F.col("path"), root)
+    deliveries = dict(sorted(list_files(spark, literal_path(root)).select(file, _delivered_file(file)).collect()))
+    owners = {name: _first_rule(name, rules) for name in deliveries.values()}
     skipped = [(name, "matches no table") for name, table in owners.items() if table is None]
-    paths = {name: literal_path(f"{root}/{name}") for name, table in owners.items() if table}
-    found = _file_layouts(spark, root, list(paths.values()))
-
-    layouts = {table: defaultdict(list) for table in rules}
-    for name, path in paths.items():
-        layout = found.get(name, _Layout((), False))
-        absent = [required for required in rules[owners[name]].required if required not in layout.header]
-        if absent or not layout.header:
+    paths = {file: literal_path(f"{root}/{file}") for file, name in deliveries.items() if owners[name]}
+    headers = _headers(spark, root, list(paths.values()))
+
+    by_header = {table: defaultdict(list) for table in rules}
+    for file, path in paths.items():
+        name, header = deliveries[file], headers.get(file, ())
+        absent = [required for required in rules[owners[name]].required if required not in header]
+        if absent or not header:
             skipped.append((name, f"lacks column {absent[0]}" if absent else "has no header"))
         else:
-            layouts[owners[name]][layout].append(path)
-    tables = {table: _read_layouts(spark, root, layouts[table], rule.schema) for table, rule in rules.items()}
-    return Dataset(tables, literal_table(spark, skipped, f"{SOURCE_FILE} string, reason string"))
+            by_header[owners[name]][header].append(path)
+    tables = {table: _read_by_header(spark, root, by_header[table], rule.schema) for table, rule in rules.items()}
+    return Dataset(tables, literal_table(spark, dict.fromkeys(skipped), f"{SOURCE_FILE} string, reason string"))
 
 
 def read_shards(spark: SparkSession, pattern: str, schema: str, **options: object) -> DataFrame:
     """Read all files that match a glob pattern in one scan, with each row's file name as ``shard``."""
     if not exists(spark, pattern):
         return literal_table(spark, [], f"{schema}, shard string")
-    return read_csv(spark, pattern, schema, **options).withColumn("shard", file_name(_delivered_file(scanned_path())))
+    rows = read_csv(spark, pattern, schema, path_column="shard", **options)
+    return rows.withColumn("shard", file_name(_delivered_file(F.col("shard"))))
 
 
 def read_train_and_test(spark: SparkSession, folder: str, schema: str, label: str) -> DataFrame:
@@ -106,30 +96,24 @@ def _first_rule(relative_path: str, rules: Mapping[str, TableRule]) -> str | Non
     return next((table for table, rule in rules.items() if re.search(rule.pattern, name)), None)
 
 
-def _file_layouts(spark: SparkSession, root: str, paths: list[str]) -> dict[str, _Layout]:
+def _headers(spark: SparkSession, root: str, paths: list[str]) -> dict[str, Header]:
+    """The first line that is not empty of each file, by its path below ``root``."""
     if not paths:
         return {}
-    lines = spark.read.text(paths).where(F.col("value") != "")
-    # Only the first split of a file can hold its header, and of the other lines only the broken ones matter.
-    is_broken = ends_inside_cell("value")
-    lines = lines.where((F.col("_metadata.file_block_start") == 0) | is_broken).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), "value").alias("line"),
-        is_broken.alias("is_broken"),
-    )
-    files = lines.groupBy("uri").agg(F.min("line")["value"].alias("first"), F.bool_or("is_broken").alias("is_broken"))
-    name = _delivered_file(relative_to(decoded_path(F.col("uri")), root))
-    deliveries = files.groupBy(name).agg(F.min("first"), F.bool_or("is_broken")).collect()
-    return {name: _Layout(tuple(next(csv.reader([first]))), multi_line) for name, first, multi_line in deliveries}
-
-
-def _read_layouts(spark: SparkSession, root: str, layouts: Mapping[_Layout, list[str]], schema: str) -> DataFrame:
+    lines = spark.read.text(paths).where((F.col("value") != "") & (F.col("_metadata.file_block_start") == 0))
+    lines = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
+    firsts = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("first"))
+    named = firsts.select(relative_to(decoded_path(F.col("file_path")), root), "first")
+    return {file: tuple(next(csv.reader([first]))) for file, first in named.collect()}
+
+
+def _read_by_header(spark: SparkSession, root: str, files: Mapping[Header, list[str]], schema: str) -> DataFrame:
     wanted = StructType.fromDDL(f"{schema}, {SOURCE_FILE} string")
     declared = {field.name: field for field in wanted}
-    origin = _delivered_file(relative_to(scanned_path(), root))
+    origin = _delivered_file(relative_to(F.col("_path"), root))
     scans = []
-    for (header, multi_line), paths in layouts.items():
+    for header, paths in files.items():
         in_file = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-        scan = read_csv(spark, paths, in_file, multi_line, enforceSchema=True).withColumn(SOURCE_FILE, origin)
+        scan = read_csv(spark, paths, in_file, path_column="_path").withColumn(SOURCE_FILE, origin)
         scans.append(conform(scan, wanted, default=None))
     return stack(scans) if scans else literal_table(spark, [], wanted)

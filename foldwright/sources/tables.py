@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef, columns
 from foldwright.runtime import spread
+from foldwright.sources.files import scanned_path
+from foldwright.sources.splitting import SMALLEST_PIECE_BYTES, is_split, piece_size, read_in_pieces
 
 # RFC 4180 quoting, with cells written exactly as they are.
 CSV_WRITE_OPTIONS = {
@@ -24,6 +26,8 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which the parser then drops from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     "enforceSchema": False,
     # Spark reads a quoted empty cell as null too, unless the null marker is some text that never occurs.
@@ -45,24 +49,29 @@ def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: str | StructType | None = None,
-    multi_line: bool | None = None,
+    multi_line: bool = True,
+    smallest_piece: int = SMALLEST_PIECE_BYTES,
+    path_column: str | None = None,
     **options: object,
 ) -> DataFrame:
     """Read headered CSV without loss. A header or a cell that does not fit the schema fails the job.
 
-    ``multi_line`` says whether a cell may hold a line break. If not, a large file is split between tasks; if so, each
-    file is one task. Left open, a quick scan of the lines finds out. Without ``schema`` the types are inferred, at the
-    cost of another scan. ``options`` go to Spark's reader.
+    Large files are shared between tasks in pieces of at least ``smallest_piece`` bytes, even if their cells hold line
+    breaks (see :mod:`splitting`). That takes two more scans of their lines, which turning ``multi_line`` off saves
+    where no cell has one. Without ``schema`` the types are inferred, by one task per file. ``path_column`` adds each
+    row's file, and ``options`` go to Spark's parser.
     """
-    if multi_line is None:
-        multi_line = spark.read.text(paths).agg(F.bool_or(ends_inside_cell("value"))).first()[0]
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": bool(multi_line), **options})
-    return reader.csv(paths, schema=schema, inferSchema=schema is None)
-
-
-def ends_inside_cell(line: str) -> Column:
-    """Whether a line of CSV has an odd number of quotes, as the first line of a record of several lines has."""
-    return F.contains(line, F.lit('"')) & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    options = CSV_READ_OPTIONS | options
+    extra = {path_column: scanned_path()} if path_column else {}
+    scan = spark.read.options(**options, multiLine=multi_line).csv(paths, schema=schema, inferSchema=schema is None)
+    if not multi_line:
+        return scan.withColumns(extra)
+    total, largest = spark.read.format("binaryFile").load(paths).agg(F.sum("length"), F.max("length")).first()
+    piece_bytes = piece_size(spark, total or 0, smallest_piece)
+    if (largest or 0) <= piece_bytes:
+        return scan.withColumns(extra)
+    in_pieces = read_in_pieces(spark, paths, scan.schema, piece_bytes, options, extra)
+    return scan.where(~is_split(piece_bytes)).withColumns(extra).unionByName(in_pieces)
 
 
 def write_table(

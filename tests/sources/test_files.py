@@ -148,7 +148,7 @@ def test_only_signals_with_a_printout_are_ingested(spark, tmp_path):
     assert {row.stem for row in read_csv(spark, str(tmp_path / "out/unmatched_files")).collect()} == {2, 3}
 
 
-def test_a_large_file_is_split_between_tasks_unless_a_cell_spans_lines(spark, tmp_path):
+def test_a_large_file_is_split_between_tasks_even_if_a_cell_spans_lines(spark, tmp_path):
     lines = "id,text\n" + "".join(f'{number},"say ""{number}"", twice"\n' for number in range(20_000))
     write_files(tmp_path, {"plain.csv": lines, "broken.csv": lines + '-1,"two\nlines"\n'})
     rules = {name: folders.TableRule(name, "id int, text string") for name in ("plain", "broken")}
@@ -157,7 +157,7 @@ def test_a_large_file_is_split_between_tasks_unless_a_cell_spans_lines(spark, tm
         found = folders.load_dataset(spark, str(tmp_path), rules).tables
         for name, n_rows in (("plain", 20_000), ("broken", 20_001)):
             for rows in (found[name], read_csv(spark, str(tmp_path / f"{name}.csv"), rules[name].schema)):
-                assert (rows.rdd.getNumPartitions() > 3) == (name == "plain")
+                assert rows.rdd.getNumPartitions() > 3
                 assert rows.dropna().distinct().count() == n_rows
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
