@@ -1,13 +1,69 @@
-"""Features of many small graphs, such as molecules, stored one per row."""
+"""Features from spreading node values along edges: in each hop, every node adds its neighbours' values to its own.
+
+:func:`propagate` takes a graph of any size as node and edge tables, and :func:`graph_features` many small graphs, such
+as molecules, stored one per row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column
+from foldwright.functions.columns import column, columns, positions
+from foldwright.functions.numeric import finite
+from foldwright.operators.joins import Dimension
+from foldwright.runtime import checkpoint
+
+# The neighbours of a hub are dealt into lists of about this length, which different tasks serve.
+NEIGHBORS_PER_LIST = 4096
+
+
+def propagate(nodes: DataFrame, edges: DataFrame, hops: int = 3) -> DataFrame:
+    """Add ``degree``, and each node's value after every hop as ``value_1``, ``value_2`` and so on.
+
+    ``nodes`` has a unique ``id`` of any type and a starting ``value``; null and non-finite ones count as 0. ``edges``
+    has the ids ``a`` and ``b``. Edges have no direction; repeated, looping and dangling ones are ignored.
+
+    A hop joins the nodes to their lists of neighbours and sums the messages. So a hub's value is copied once per list,
+    not once per edge, and the messages to a hub are added up in each task before they are shuffled.
+    """
+    lists, hubs = neighbor_lists(edges)
+    state = hubs.attach(nodes.withColumn("value_0", finite("value", 0.0)))
+    for hop in range(hops):
+        value = F.col(f"value_{hop}")
+        own_lists = F.explode(positions(F.coalesce("n_lists", F.lit(1)))).alias("list_no")
+        senders = state.select("id", own_lists, value.alias("message")).join(lists, ["id", "list_no"])
+        messages = senders.select(F.explode("neighbors").alias("id"), "message")
+        inboxes = messages.groupBy("id").agg(F.count("*").alias("degree"), F.sum("message").alias("_received"))
+        joined = state.drop("degree").join(inboxes, "id", "left")
+        total = value + F.coalesce("_received", F.lit(0.0))
+        updated = joined.withColumns({"degree": F.coalesce("degree", F.lit(0)), f"value_{hop + 1}": total})
+        state = checkpoint(updated.drop("_received"))
+    return state.select(*columns(nodes.columns), "degree", *(f"value_{hop + 1}" for hop in range(hops)))
+
+
+def neighbor_lists(edges: DataFrame) -> tuple[DataFrame, Dimension]:
+    """The distinct ``neighbors`` per ``id`` and ``list_no``, and the ``n_lists`` of the nodes that have several."""
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    links = checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    both_ways = (F.struct(F.col(own).alias("id"), F.col(other).alias("neighbor")) for own, other in ("ab", "ba"))
+    arcs = links.select(F.inline(F.array(*both_ways)))
+
+    n_lists = F.ceil(F.count("*") / NEIGHBORS_PER_LIST).alias("n_lists")
+    hubs = Dimension(arcs.groupBy("id").agg(n_lists).where(F.col("n_lists") > 1), ["id"])
+    list_no = F.coalesce(F.pmod(F.xxhash64("neighbor"), "n_lists"), F.lit(0)).alias("list_no")
+    lists = hubs.attach(arcs).groupBy("id", list_no).agg(F.collect_list("neighbor").alias("neighbors"))
+    return checkpoint(lists), hubs
+
+
+def pool_nodes(nodes: DataFrame, value: str, graph: Sequence[str] = ()) -> DataFrame:
+    """``n_nodes``, ``max_value`` and ``mean_value`` of the whole graph, or of each one that ``graph`` tells apart."""
+    pools = F.max(column(value)).alias("max_value"), F.avg(column(value)).alias("mean_value")
+    return nodes.groupBy(*columns(graph)).agg(F.count("*").alias("n_nodes"), *pools)
 
 
 def graph_feature_names(hops: int = 3) -> list[str]:

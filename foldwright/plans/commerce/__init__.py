@@ -1,4 +1,4 @@
-"""A shop's orders: loading, key checks and revenue reports."""
+"""A shop's orders: loading, key checks, revenue reports and the supply graph."""
 
 from foldwright.plans.commerce.loading import load_shop_folder
 from foldwright.plans.commerce.reports import (
@@ -10,6 +10,7 @@ from foldwright.plans.commerce.reports import (
     priority_summary,
     value_bands,
 )
+from foldwright.plans.commerce.supply import supply_graph
 
 __all__ = [
     "geo_activity",
@@ -19,5 +20,6 @@ __all__ = [
     "monthly_revenue",
     "order_trends",
     "priority_summary",
+    "supply_graph",
     "value_bands",
 ]

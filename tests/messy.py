@@ -27,13 +27,15 @@ IDENTITY = {
     "model_outputs": (("output_id",), ("task", "item_id", "target_name", "model_name")),
     "orders": (("o_orderkey",), ()),
     "customer": (("c_custkey",), ()),
+    "part": (("p_partkey",), ()),
+    "supplier": (("s_suppkey",), ()),
     "embeddings": (("vec_id",), ()),
     "nation": (("n_nationkey",), ("n_name", "n_regionkey")),
 }
 # Per table: the columns in which a third of the rows take the values of one row.
 HOT_COLUMNS = {
     "orders": ("o_custkey",),
-    "lineitem": ("l_orderkey",),
+    "lineitem": ("l_orderkey", "l_suppkey"),
     "market_bars": ("symbol",),
     "tracking_frames": ("game_id", "play_id", "week_no"),
     "order_reviews": ("review_comment_message", "review_creation_date"),
