@@ -9,15 +9,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column, columns, named
+from foldwright.functions.columns import column, columns, named, positions
 from foldwright.functions.numeric import all_present, clip, finite, population_std, row_sum
 from foldwright.functions.seeded import DEFAULT_SEED, choice, uniform
-from foldwright.operators.joins import lookup
+from foldwright.operators.hashed_neighbors import BUCKET_ROWS, NeighborSearch, hashed_neighbors
+from foldwright.operators.joins import Dimension, keep_keys, lookup, with_group_values
 from foldwright.operators.nearest import nearest_vectors
 from foldwright.operators.ordering import sort_and_number
 from foldwright.operators.projection import drop_missing
+from foldwright.runtime import checkpoint, cluster
 
 _DRAWS_PER_TASK = 2_000_000
+_DRAWS_PER_LOT = 10_000
 
 
 def smote(
@@ -62,6 +65,48 @@ def smote(
     return paired.select("sample_no", column(row_id).alias("base_id"), "neighbor_id", gap.alias("gap"), *named(values))
 
 
+def smote_vectors(
+    df: DataFrame,
+    row_id: str,
+    label: str,
+    vector: str,
+    k: int = 5,
+    bucket_rows: int = BUCKET_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> tuple[DataFrame, NeighborSearch]:
+    """Synthetic wide vectors that fill every class up to the largest, and the search that they rest on.
+
+    Each lies at a random ``gap`` between a random row of its class (``base_id``) and one of the ``k`` nearest fellows
+    that hashing finds for it (``neighbor_id``). ``sample_no`` counts from 1 per class, and a class of one row gets
+    nothing. Ids must be unique, labels present, and vectors finite and equally long.
+    """
+    rows = df.select(column(row_id).cast("bigint"), column(label), column(vector).cast("array<double>"))
+    rows = rows.toDF("id", "label", "vector")
+    members = sort_and_number(rows.select("label", "id"), ["label", "id"], "index")
+    classes = members.groupBy("label").agg(F.count("*").alias("size"), F.min("index").alias("first_index"))
+    classes = with_group_values(classes, [], {"largest": F.max("size")}).where("size > 1 AND size < largest")
+    classes = checkpoint(classes.withColumn("wanted", F.col("largest") - F.col("size")))
+    scarce = keep_keys(rows, classes, ["label"])
+    search = hashed_neighbors(scarce, "id", "vector", k, "label", bucket_rows=bucket_rows, seed=seed)
+
+    lots = classes.withColumn("lot", F.explode(positions(F.ceil(F.col("wanted") / _DRAWS_PER_LOT))))
+    done = F.col("lot") * _DRAWS_PER_LOT
+    numbers = F.sequence(done + 1, F.least(done + _DRAWS_PER_LOT, "wanted"))
+    draw = ("label", "sample_no")
+    draws = cluster(lots, ["label", "lot"]).withColumn("sample_no", F.explode(numbers))
+    draws = draws.select(*draw, (F.col("first_index") + choice(F.col("size"), seed, "base", *draw)).alias("index"))
+
+    drawn = lookup(draws, members.drop("label").join(search.neighbors, "id"), ["index"])
+    fellow = F.get("neighbors", choice(F.size("neighbors"), seed, "neighbor", *draw).cast("int"))
+    pairs = checkpoint(drawn.select(*draw, F.col("id").alias("base_id"), fellow.alias("neighbor_id")))
+    vectors = Dimension(scarce.select("id", "vector"), ["id"])
+    pairs = vectors.attach(vectors.attach(pairs, ["base_id"]), ["neighbor_id"], suffix="_far")
+    pairs = pairs.withColumn("gap", uniform(seed, "gap", *draw))
+    between = F.zip_with("vector", "vector_far", lambda near, far: near + F.col("gap") * (far - near))
+    lineage = ("sample_no", "base_id", "neighbor_id", "gap")
+    return pairs.select(F.col("label").alias(label), *lineage, between.alias(vector)), search
+
+
 def pseudo_label(
     df: DataFrame, ids: Sequence[str], targets: Sequence[str], predictions: Sequence[str], threshold: float = 0.8
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.bins import EDGE_TOLERANCE, equal_width_bin
 from foldwright.functions.columns import ColumnRef, column, columns, constant, named
 from foldwright.functions.numeric import correlation, excess_kurtosis, finite, percent, sample_std, skewness, square
+from foldwright.operators.correlation import vector_correlations
 from foldwright.operators.joins import lookup, with_group_values
 from foldwright.operators.quantiles import QUARTILES, quantiles
 from foldwright.operators.reshape import complete, stack, to_long, to_wide
@@ -171,18 +172,10 @@ def density(df: DataFrame, names: Sequence[str], grid: Sequence[float], by: Sequ
 
 def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of every ordered pair of columns, each over the ``n_pairs`` rows that have both."""
-    pairs = list(combinations_with_replacement(names, 2))
-    values = df.select(*named({name: finite(name) for name in names}))
-    cells = [
-        F.struct(F.lit(index).alias("pair"), column(a).alias("a"), column(b).alias("b"))
-        for index, (a, b) in enumerate(pairs)
-    ]
-    both = values.select(F.inline(F.array(*cells))).dropna()
-    measured = both.groupBy("pair").agg(F.count("*").alias("n_pairs"), correlation("a", "b").alias("correlation"))
-    every_pair = complete(measured, ["pair"], product(range(len(pairs))), n_pairs=0)
-    both_ways = [[{"feature_a": a, "feature_b": b} for a, b in dict.fromkeys([pair, pair[::-1]])] for pair in pairs]
-    labels = constant(both_ways, "array<array<struct<feature_a: string, feature_b: string>>>")
-    return every_pair.select(F.inline(F.get(labels, "pair")), "n_pairs", "correlation")
+    vectors = df.select(F.array(*(column(name).cast("double") for name in names)).alias("vector"))
+    labels = constant(list(names), "array<string>")
+    by_position = vector_correlations(vectors, "vector", len(names))
+    return by_position.withColumns({side: F.get(labels, side) for side in ("feature_a", "feature_b")})
 
 
 def target_correlations(df: DataFrame, names: Sequence[str], target: ColumnRef) -> DataFrame:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import constant
 from foldwright.functions.fields import composite_id
+from foldwright.functions.numeric import is_finite
 from foldwright.functions.vectors import take
 from foldwright.learning.inference import LinearHead, batch_score
+from foldwright.learning.resampling import smote_vectors
 from foldwright.learning.selection import anova_scores, chosen_positions, select_k_best
-from foldwright.operators.reshape import array_to_long
+from foldwright.operators.correlation import vector_correlations
+from foldwright.operators.hashed_neighbors import BUCKET_ROWS
+from foldwright.operators.reshape import array_to_long, stack
 from foldwright.operators.validation import output_faults, require_no_faults
-from foldwright.runtime import checkpoint
+from foldwright.runtime import checkpoint, literal_table, run_all
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
 
@@ -28,6 +32,30 @@ def anova_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ranking
 
 
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every pair of vector positions over the rows that have both, to show which are redundant."""
+    return vector_correlations(load(spark, data_dir, "embeddings"), "embedding")
+
+
+def class_balance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Fill every class up to the largest with synthetic vectors between near neighbours, and return those.
+
+    Only labelled, finite vectors of the commonest length take part. Neighbours are looked for in hash buckets of up to
+    ``bucket_rows``. Also writes the real and synthetic rows as one training table, the class counts before and after,
+    and the measured recall of the search.
+    """
+    outputs = Outputs(spark, out_dir)
+    used = _complete_vectors(load(spark, data_dir, "embeddings"))
+    synthetic, search = smote_vectors(used, "vec_id", "label", "embedding", bucket_rows=bucket_rows)
+    training = outputs.table("training_rows", stack([used, synthetic]))
+    counts = training.groupBy("label").agg(F.count("vec_id").alias("n_before"), F.count("*").alias("n_after"))
+    quality = literal_table(spark, [(search.n_tables, search.recall)], "n_tables int, recall double")
+    run_all(lambda: outputs.json("class_counts", counts), lambda: outputs.json("neighbor_recall", quality))
+    return training.dropna(subset="sample_no").select(*synthetic.columns)
+
+
 def score_biomass(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a saved ``LinearHead`` to every image's vector; validate and write one non-negative row per output."""
     vectors = load(spark, data_dir, "embeddings")
@@ -45,3 +73,12 @@ def score_biomass(spark: SparkSession, data_dir: str, model_dir: str, out_dir: s
     require_no_faults(output_faults(rows, expected, ["sample_id"], "prediction"))
     Outputs(spark, out_dir).csv("submission", rows.select("sample_id", "prediction"))
     return rows
+
+
+def _complete_vectors(vectors: DataFrame) -> DataFrame:
+    """The labelled vectors without gaps that have the commonest length among those, the shortest on ties."""
+    width = F.size("embedding").alias("width")
+    whole = vectors.where(F.col("label").isNotNull() & (width > 0) & F.forall("embedding", is_finite))
+    commonest = whole.groupBy(width).count().orderBy(F.desc("count"), "width").first()
+    usual = whole.where(width == (commonest.width if commonest else 0))
+    return usual.select("vec_id", "label", F.col("embedding").cast("array<double>"))

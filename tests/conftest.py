@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from foldwright.operators import joins, mentions, nearest, quantiles, sequences, spatial, subwords
+from foldwright.operators import correlation, graphs, joins, mentions, nearest, quantiles, sequences, spatial, subwords
 from foldwright.runtime import literal_table, session
+from foldwright.streaming import allocation
 from tests.messy import write_messy_tables
 from tests.support import tables_dir
 
@@ -61,7 +62,14 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(spatial, "CROWDED_SCENE", 12)
     monkeypatch.setattr(nearest, "REGION_ROWS", 40)
+    monkeypatch.setattr(graphs, "NEIGHBORS_PER_LIST", 16)
+    monkeypatch.setattr(correlation, "TILE_FEATURES", 24)
+    monkeypatch.setattr(correlation, "STRIP_FEATURES", 8)
+    monkeypatch.setattr(correlation, "CHUNK_VALUES", 1200)
+    monkeypatch.setattr(correlation, "FAN_IN", 2)
     monkeypatch.setattr(mentions, "MATCHER_CHARACTERS", 60)
+    monkeypatch.setattr(allocation, "SORTED_BARS", 640)
+    monkeypatch.setattr(allocation, "BLOCK_BARS", 100)
     monkeypatch.setattr(subwords, "PASSES_PER_CHECKPOINT", 2)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():

@@ -11,8 +11,10 @@ SIZE_AWARE = [
     *(name for name in JOBS if name.startswith("market.")),
     "chemistry.solvent_mix",
     "commerce.order_trends",
+    "commerce.supply_graph",
     "corpus.curriculum_stages",
     "corpus.label_mentions",
+    "embeddings.correlation_matrix",
     "houses.clean_features",
     "houses.design_matrix",
     "loans.box_stats",
