@@ -24,8 +24,9 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
-            elif isinstance(parameter.default, int):
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=int, default=parameter.default)
+            elif isinstance(parameter.default, int | float):
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, type=type(parameter.default), default=parameter.default)
         command.add_argument("--output", required=True, help="folder for the table 'result' and the job's other files")
 
     arguments = vars(parser.parse_args(argv))

@@ -20,11 +20,10 @@ from foldwright.sources.media import brightness, each_image
 _PATCH_ROWS = 7
 _FAINTEST_INK = 0.05
 _GRID_SHARE = 0.4
-# The steepest slant that is undone, in rows per column, and in how many vertical slices it is measured.
-_MAX_SLANT = 0.03
+# In how many vertical slices a page's slant is measured.
 _SLANT_SLICES = 64
-# A trace is taken to go on while most of this many consecutive columns show it.
-_CONTINUITY_COLUMNS = 9
+# A point is a speck if it lies more than this share of its band from the median of so many points around it.
+_SPECK_DISTANCE, _SPECK_WINDOW = 0.04, 7
 
 
 @dataclass(frozen=True)
@@ -33,11 +32,12 @@ class Printout:
 
     ``bands`` lists, from the top, the channels of each of some equally high bands, which lie side by side in equally
     wide panels. A band runs from ``limit`` at its top to ``-limit`` at its bottom. Of two panels of a channel, the
-    later one is read.
+    later one is read. A page is set upright if it drops by at most ``max_slant`` rows per column.
     """
 
     bands: Sequence[Sequence[str]]
     limit: float
+    max_slant: float = 0.03
 
     @property
     def channels(self) -> list[str]:
@@ -49,77 +49,75 @@ class Printout:
     def value_at(self, rows: np.ndarray, height: int) -> np.ndarray:
         return (1 - 2 * rows / height) * self.limit
 
-    def strips(self, image: dict) -> dict[str, np.ndarray]:
-        """How much darker than the paper each pixel of each channel's panel is, with the page set upright."""
+    def strips(self, image: dict) -> tuple[dict[str, np.ndarray], float]:
+        """How much darker than the paper each pixel of each channel's panel is, and the slant that the page had."""
         picture = brightness(image)
-        ink = _upright(np.maximum(np.median(picture[::3, ::3]) - picture, 0))
-        return {
-            channel: panel
-            for channels, band in zip(self.bands, np.array_split(ink, len(self.bands)), strict=True)
-            for channel, panel in zip(channels, np.array_split(band, len(channels), axis=1), strict=True)
-            if panel.size
-        }
+        ink, slant = _upright(np.maximum(np.median(picture[::3, ::3]) - picture, 0), self.max_slant)
+        panels = {}
+        for channels, band in zip(self.bands, np.array_split(ink, len(self.bands)), strict=True):
+            used = band[:, : band.shape[1] - band.shape[1] % len(channels)]
+            panels.update(zip(channels, np.hsplit(used, len(channels)), strict=True))
+        return panels, slant
 
 
 def fit_trace_network(
     images: DataFrame, traces: DataFrame, layout: Printout, columns_per_trace: int = 16
 ) -> PipelineModel:
-    """Learn what a trace looks like from the images whose ``stem`` has true traces (see ``read_traces``).
+    """Learn what a trace looks like from the images whose ``image_id`` has true ``samples`` of a ``channel``.
 
     Each true trace gives a seeded sample of at most ``columns_per_trace`` patches on it, and twice as many beside it.
     """
     truths = traces.where(F.col("channel").isin(layout.channels))
-    truths = truths.groupBy("stem").agg(F.collect_list(F.struct("channel", "samples")).alias("truths"))
+    truths = truths.groupBy("image_id").agg(F.collect_list(F.struct("channel", "samples")).alias("truths"))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
-            strips = layout.strips(image)
-            for truth in (truth for truth in image["truths"] if truth["channel"] in strips):
+            strips, _ = layout.strips(image)
+            for truth in image["truths"]:
                 name = f"{image['image_id']}/{truth['channel']}"
                 strip = strips[truth["channel"]]
                 rows = layout.row_of(np.array(truth["samples"], float), len(strip))
                 yield patch_batch(name, *_labelled_patches(strip, rows, columns_per_trace, patch_sampler(name)))
 
-    patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
+    patches = lookup(images, truths, ["image_id"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
     return fit_patch_network(patches, [_PATCH_ROWS, 8, 2])
 
 
 def read_printouts(images: DataFrame, network: PatchNetwork, layout: Printout) -> DataFrame:
-    """One row per ``image_id`` and visible ``channel`` with its ``samples``, null where the trace is interrupted."""
+    """One row per ``image_id`` and ``channel`` with the page's ``slant``, and ``samples``: a value for every column."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
-            traces = {
-                channel: layout.value_at(rows, len(strip)).astype(np.float32)
-                for channel, strip in layout.strips(image).items()
-                if len(rows := _follow_trace(strip, network))
-            }
+            strips, slant = layout.strips(image)
             yield pa.record_batch(
                 {
-                    "image_id": pa.array([image["image_id"]] * len(traces), pa.string()),
-                    "channel": pa.array(list(traces), pa.string()),
-                    "samples": pa.array(list(traces.values()), pa.list_(pa.float32()), from_pandas=True),
+                    "image_id": [image["image_id"]] * len(strips),
+                    "slant": [slant] * len(strips),
+                    "channel": list(strips),
+                    "samples": [_read_strip(strip, network, layout) for strip in strips.values()],
                 }
             )
 
-    return images.mapInArrow(read, "image_id string, channel string, samples array<float>")
+    return images.mapInArrow(read, "image_id string, slant double, channel string, samples array<double>")
 
 
-def _upright(ink: np.ndarray) -> np.ndarray:
-    """Shift the columns up or down about the middle one by the slant under which the grid lines are sharpest."""
+def _upright(ink: np.ndarray, max_slant: float) -> tuple[np.ndarray, float]:
+    """Shift the columns about the middle one so that the grid lines are sharpest, and say what slant does that best."""
     height, width = ink.shape
     starts = np.unique(np.arange(_SLANT_SLICES) * width // _SLANT_SLICES)
     # Faint and dark ink count the same, so that the grid outweighs the traces.
-    slices = np.add.reduceat(ink > _FAINTEST_INK, starts, axis=1, dtype=np.float32)
+    spectra = np.fft.rfft(np.add.reduceat(ink > _FAINTEST_INK, starts, axis=1, dtype=float).T)
+    left, right = np.triu_indices(len(starts), 1)
+    agreement = np.rint(np.fft.irfft(spectra[left].conj() * spectra[right], height))
 
-    def sheared(picture: np.ndarray, columns: np.ndarray, drop: int) -> np.ndarray:
-        rows = np.arange(height)[:, None] + np.rint((columns / width - 0.5) * drop).astype(int)
-        return np.take_along_axis(picture, rows % height, axis=0)
-
-    middles = starts + width / len(starts) / 2
-    drops = sorted(range(-int(_MAX_SLANT * width), int(_MAX_SLANT * width) + 1), key=abs)
-    best = max(drops, key=lambda drop: sheared(slices, middles, drop).sum(axis=1).var())
-    return sheared(ink, np.arange(width), best) if best else ink
+    drops = np.array(sorted(range(-height // 2, height // 2 + 1), key=abs))
+    shifts = np.rint(np.outer(drops, (starts + width / len(starts) / 2) / width - 0.5)).astype(int)
+    sharpness = agreement[np.arange(len(left)), (shifts[:, right] - shifts[:, left]) % height].sum(axis=1)
+    undone = drops[sharpness[np.abs(drops) <= max_slant * width].argmax()]
+    if undone:
+        rows = np.arange(height)[:, None] + np.rint((np.arange(width) / width - 0.5) * undone).astype(int)
+        ink = np.take_along_axis(ink, rows % height, axis=0)
+    return ink, drops[sharpness.argmax()] / width
 
 
 def _patches(strip: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -144,20 +142,26 @@ def _labelled_patches(
     return patches, np.arange(len(rows)) < len(on_columns)
 
 
-def _follow_trace(strip: np.ndarray, network: PatchNetwork) -> np.ndarray:
-    """The trace's row in each column up to its end: the centre of the stroke through the most trace-like pixel."""
+def _read_strip(strip: np.ndarray, network: PatchNetwork, layout: Printout) -> np.ndarray:
+    """Per column, the value at the centre of the stroke through the most trace-like pixel.
+
+    Columns without a trace are bridged by a straight line, and a blank panel is 0 throughout.
+    """
     inked = np.nonzero(strip > _FAINTEST_INK)
-    scores = network(_patches(strip, *inked))
     evidence = np.zeros(strip.shape, np.float32)
-    evidence[inked] = scores[:, 1] - scores[:, 0]
-    is_seen = evidence.max(axis=0) > 0
-    is_steady = np.convolve(is_seen, np.ones(_CONTINUITY_COLUMNS))[: len(is_seen)] > _CONTINUITY_COLUMNS / 2
-    columns = np.arange(np.flatnonzero(is_seen & is_steady).max(initial=-1) + 1)
+    if len(inked[0]):
+        evidence[inked] = network(_patches(strip, *inked)) @ [-1, 1]
+    columns = np.flatnonzero(evidence.max(axis=0, initial=0))
+    if not len(columns):
+        return np.zeros(strip.shape[1])
+    seen, each = strip[:, columns], np.arange(len(columns))
     near = np.clip(evidence.argmax(axis=0)[columns] + np.arange(-2, 3)[:, None], 0, len(strip) - 1)
-    peaks = near[strip[near, columns].argmax(axis=0), columns]
+    peaks = near[seen[near, each].argmax(axis=0), each]
     # Faint ink beside the stroke is grid, and would pull the centre towards it.
-    darkness = np.maximum(strip[:, columns] - _GRID_SHARE * strip[peaks, columns], 0)
+    darkness = np.maximum(seen - _GRID_SHARE * seen[peaks, each], 0)
     strokes = np.cumsum(darkness == 0, axis=0)
-    darkness *= strokes == strokes[peaks, columns]
+    darkness *= strokes == strokes[peaks, each]
     centres = np.arange(len(strip)) @ darkness / np.maximum(darkness.sum(axis=0), 1e-6)
-    return np.where(is_seen[columns], centres, np.nan)
+    usual = np.median(sliding_window_view(np.pad(centres, _SPECK_WINDOW // 2, "reflect"), _SPECK_WINDOW), axis=1)
+    centres = np.where(np.abs(centres - usual) > _SPECK_DISTANCE * len(strip), usual, centres)
+    return np.interp(np.arange(strip.shape[1]), columns, layout.value_at(centres, len(strip)))

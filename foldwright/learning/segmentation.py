@@ -25,13 +25,13 @@ _SURROUNDINGS = 3
 def fit_tile_network(
     images: DataFrame, masks: DataFrame, canvas: Canvas, classes: int, tiles_per_class: int = 100
 ) -> PipelineModel:
-    """Learn from the images whose ``stem`` is in ``masks``, which has ``class_id`` from 1 and parsed ``runs``.
+    """Learn from the images whose ``image_id`` is in ``masks``, which has ``class_id`` from 1 and parsed ``runs``.
 
     Images of any size are scaled to the masks' ``canvas``. Each gives a seeded sample of at most ``tiles_per_class``
     tiles of every class. Among its clean tiles, those that stand out in brightness are the likeliest to be drawn.
     """
     drawn = F.when(F.col("class_id").between(1, classes), F.struct("class_id", "runs"))
-    truths = masks.groupBy("stem").agg(F.sort_array(F.collect_list(drawn)).alias("truths"))
+    truths = masks.groupBy("image_id").agg(F.sort_array(F.collect_list(drawn)).alias("truths"))
     height, width = canvas
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,18 +48,19 @@ def fit_tile_network(
             picks = np.concatenate([tiles[:tiles_per_class] for tiles in by_class])
             yield patch_batch(image["image_id"], measures[picks], labels[picks])
 
-    patches = lookup(images, truths, ["stem"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
+    patches = lookup(images, truths, ["image_id"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
     return fit_patch_network(patches, [_TILE_MEASURES, 16, classes + 1], iterations=100)
 
 
 def segment(images: DataFrame, network: PatchNetwork, canvas: Canvas) -> DataFrame:
-    """One row per ``image_id`` and ``class_id`` with the predicted mask as ``runs``, in the form of ``parse_runs``."""
+    """Per ``image_id`` and ``class_id``, the ``runs`` (see ``parse_runs``) where its probability is above one half."""
     height, width = canvas
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
             scores = network(_tile_measures(image, height, width))
-            by_column = scores.argmax(axis=2).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
+            is_likely = np.exp(scores - scores.max(axis=2, keepdims=True)).sum(axis=2) < 2
+            by_column = (scores.argmax(axis=2) * is_likely).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
             pixel_classes = by_column[:width, :height].ravel()
             edges = np.concatenate(
                 [[0], np.flatnonzero(pixel_classes[1:] != pixel_classes[:-1]) + 1, [len(pixel_classes)]]

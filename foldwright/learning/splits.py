@@ -21,6 +21,7 @@ TRAIN = "train"
 VALID = "valid"
 HOLDOUT = "holdout"
 SCORE = "score"
+TEST = "test"
 HASH_CELLS = 4096
 
 

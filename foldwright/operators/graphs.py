@@ -1,7 +1,7 @@
 """Features from spreading node values along edges: in each hop, every node adds its neighbours' values to its own.
 
 :func:`propagate` takes a graph of any size as node and edge tables, and :func:`graph_features` many small graphs, such
-as molecules, stored one per row.
+as molecules, stored one per row. :func:`lowest_labels` spreads ids instead of values, to find what is connected.
 """
 
 from __future__ import annotations
@@ -48,8 +48,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, hops: int = 3) -> DataFrame:
 
 def neighbor_lists(edges: DataFrame) -> tuple[DataFrame, Dimension]:
     """The distinct ``neighbors`` per ``id`` and ``list_no``, and the ``n_lists`` of the nodes that have several."""
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    links = checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    links = _distinct_links(edges)
     both_ways = (F.struct(F.col(own).alias("id"), F.col(other).alias("neighbor")) for own, other in ("ab", "ba"))
     arcs = links.select(F.inline(F.array(*both_ways)))
 
@@ -66,6 +65,30 @@ def pool_nodes(nodes: DataFrame, value: str, graph: Sequence[str] = ()) -> DataF
     return nodes.groupBy(*columns(graph)).agg(F.count("*").alias("n_nodes"), *pools)
 
 
+def lowest_labels(edges: DataFrame) -> DataFrame:
+    """For edges ``a``, ``b``: every ``id`` that is connected to a lower one, with the lowest of those as ``label``.
+
+    Each round points every node at its lowest neighbour, follows the pointers to their ends by doubling, and moves
+    the edges there. So a chain takes a number of joins that grows only with the logarithm of its length.
+    """
+
+    def followed(rows: DataFrame, name: str, pointers: Dimension) -> DataFrame:
+        return pointers.attach(rows, [name], suffix="_next").withColumn(name, F.coalesce("label_next", name))
+
+    links = _distinct_links(edges)
+    labels = links.toDF("id", "label").limit(0)
+    while not links.isEmpty():
+        pointed = checkpoint(links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label")).union(labels))
+        is_moving = True
+        while is_moving:
+            pointers = Dimension(pointed.select("id", "label"), ["id"])
+            pointed = checkpoint(followed(pointers.table, "label", pointers))
+            is_moving = not pointed.dropna(subset="label_next").isEmpty()
+        labels = pointers.table
+        links = _distinct_links(followed(followed(links, "a", pointers).drop("label_next"), "b", pointers))
+    return labels
+
+
 def graph_feature_names(hops: int = 3) -> list[str]:
     """The columns that :func:`graph_features` adds."""
     return ["n_nodes", "n_edges", *(f"{pool}_{hop}" for pool in ("max", "mean") for hop in range(1, hops + 1))]
@@ -105,6 +128,12 @@ def graph_features(df: DataFrame, nodes: str, edges: str, hops: int = 3) -> Data
     return df.withColumn("_pooled", pooled(column(nodes), column(edges))).select("*", "_pooled.*").drop("_pooled")
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    """Each edge between two different ids once, with ``a`` below ``b``, stored."""
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import columns, named
@@ -14,13 +14,17 @@ from foldwright.operators.spatial import close_pairs
 
 
 def bounding_boxes(
-    pieces: DataFrame, layout: Sequence[str], outline: Outline | None = None, margin: float = 0.0
+    pieces: DataFrame,
+    layout: Sequence[str],
+    outline: Outline | None = None,
+    margin: float = 0.0,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The smallest axis-parallel box around each layout, widened by ``margin`` on every side.
 
     Gives ``n_pieces``, the count ``n_bad`` of pieces without a full placement, ``x_min``, ``y_min``, ``width``,
     ``height``, the ``side`` of the enclosing square and its ``area_per_piece``. Without an outline the rows are
-    points, such as the inked pixels of a scan.
+    points, such as the inked pixels of a scan. ``extra`` aggregates are computed in the same pass.
     """
     if outline is None:
         is_placed = all_present(["x", "y"])
@@ -41,6 +45,7 @@ def bounding_boxes(
         y_min.alias("y_min"),
         (x_max - x_min).alias("width"),
         (y_max - y_min).alias("height"),
+        *named(extra or {}),
     )
     side = F.greatest("width", "height")
     return boxes.withColumns({"side": side, "area_per_piece": F.try_divide(square(side), "n_pieces")})

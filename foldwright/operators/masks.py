@@ -161,7 +161,7 @@ def drop_small_regions(masks: DataFrame, runs: ColumnRef, canvas: Canvas, min_si
         for listed in run_lists:
             bounds = [edge.to_numpy() for edge in listed.values.flatten()] if listed.is_valid else np.zeros((2, 0), int)
             starts, stops = _cut_at_columns(*_union(bounds[0] - 1, bounds[1]), height)
-            region = _label_regions(starts, stops, height)
+            region = label_runs(starts, stops, height)
             sizes = np.bincount(region, stops - starts)
             kept = sizes[region] >= min_size
             n_kept = len(np.unique(region[kept]))
@@ -215,7 +215,7 @@ def _cut_at_columns(starts: np.ndarray, stops: np.ndarray, height: int) -> tuple
     return np.maximum(starts[run], image_column * height), np.minimum(stops[run], (image_column + 1) * height)
 
 
-def _label_regions(starts: np.ndarray, stops: np.ndarray, height: int) -> np.ndarray:
+def label_runs(starts: np.ndarray, stops: np.ndarray, height: int) -> np.ndarray:
     """Label sorted single-column runs with the index of the first run of their 8-connected region."""
     # A blank row between columns keeps a column's bottom from touching the top of a later one.
     padding = starts // height

@@ -10,6 +10,7 @@ from foldwright.plans.defects.masks import (
     mask_geometry,
     submission,
 )
+from foldwright.plans.defects.regions import probability_regions
 
 __all__ = [
     "annotation_gaps",
@@ -18,6 +19,7 @@ __all__ = [
     "heat_map",
     "image_split",
     "mask_geometry",
+    "probability_regions",
     "segment_sheets",
     "submission",
 ]

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import named
-from foldwright.functions.fields import file_stem
 from foldwright.learning.segmentation import fit_tile_network, segment
-from foldwright.learning.splits import SCORE, TRAIN, VALID, in_split
+from foldwright.learning.splits import TEST, TRAIN, VALID, in_split
 from foldwright.learning.vision import PatchNetwork
 from foldwright.operators.masks import dice, drop_small_regions, parse_runs
 from foldwright.plans.defects.masks import (
@@ -17,44 +15,53 @@ from foldwright.plans.defects.masks import (
     MIN_REGION_PIXELS,
     SHEET,
     annotated_masks,
-    split_of,
     write_submission,
 )
 from foldwright.runtime import checkpoint, run_all
-from foldwright.sources.media import images_without_result, read_images
+from foldwright.sources.media import read_scans
 from foldwright.sources.outputs import Outputs
 
+# One in so many annotated sheets is kept back to score the network.
+VALID_STRIDE = 5
+
 
 def segment_sheets(
-    spark: SparkSession, image_dir: str, data_dir: str, out_dir: str | None = None, tiles_per_class: int = 100
+    spark: SparkSession, scan_dir: str, data_dir: str, out_dir: str | None = None, tiles_per_class: int = 100
 ) -> DataFrame:
-    """Predict the four defect masks of every image with a network trained on four fifths of the annotated ones.
+    """Predict the four defect masks of every sheet with a network trained on four fifths of the annotated ones.
 
-    Images and the annotations in ``data_dir`` are matched by file stem, and images of another size are scaled to
-    a sheet's. The network learns from ``tiles_per_class`` tiles per class of each training image. Small regions are
-    removed. Also writes the network, the Dice score of its raw masks on the validation images, a submission, and the
-    names of the files that cannot be decoded.
+    Reads the latest readable scan of each sheet, scaled to a sheet's size, and the annotations in ``data_dir``. The
+    network learns from ``tiles_per_class`` tiles per class of each training image. Small regions are removed. Also
+    writes the network, its overlap score on the validation images, a submission, and the unreadable scans.
     """
     outputs = Outputs(spark, out_dir)
-    stem = file_stem("image_id")
-    sheets = read_images(spark, image_dir).where("is_readable").withColumn("stem", stem)
-    labels = {"stem": stem, "split": split_of("image_id"), "runs": parse_runs("encoded_pixels", SHEET)}
-    truths = checkpoint(annotated_masks(spark, data_dir).select("class_id", *named(labels)))
-    trained = fit_tile_network(sheets, truths.where(in_split(TRAIN)), SHEET, len(CLASSES), tiles_per_class)
-    network = PatchNetwork.load(outputs.model("tile_network", trained))
-
-    raw = (
-        segment(sheets, network, SHEET)
-        .select(*IMAGE_CLASS, stem.alias("stem"), F.col("runs").alias("predicted"))
-        .join(truths.groupBy("stem").agg(F.min("split").alias("split")), "stem", "left")
-        .fillna({"split": SCORE})
-    )
-    predicted = checkpoint(drop_small_regions(raw, "predicted", SHEET, MIN_REGION_PIXELS))
-    checked = predicted.where(in_split(VALID)).join(truths.drop("split"), ["stem", "class_id"], "left")
-    scores = dice(checked, IMAGE_CLASS, "runs", "predicted").groupBy("class_id").agg(F.avg("dice").alias("mean_dice"))
+    scans = read_scans(spark, scan_dir)
+    truths = annotated_masks(spark, data_dir).select(*IMAGE_CLASS, parse_runs("encoded_pixels", SHEET).alias("runs"))
+    truths = checkpoint(truths)
+    annotated = truths.select("image_id", F.lit(True).alias("is_annotated")).distinct()
+    split = F.when(F.isnull("is_annotated"), TEST).when(F.col("scan_id") % VALID_STRIDE == 0, VALID).otherwise(TRAIN)
+    sheets = checkpoint(scans.chosen.join(annotated, "image_id", "left").withColumn("split", split))
+
+    # A sheet with a malformed mask has a defect in an unknown place, which would be learned as clean steel.
+    reliable = sheets.where(in_split(TRAIN)).join(truths.where(F.isnull("runs")), "image_id", "anti")
+    lessons = truths.join(reliable, "image_id", "semi")
+    trained = fit_tile_network(scans.images, lessons, SHEET, len(CLASSES), tiles_per_class)
+    raw = segment(scans.images, PatchNetwork.load(outputs.model("tile_network", trained)), SHEET)
+    cleaned = drop_small_regions(raw, "runs", SHEET, MIN_REGION_PIXELS).join(sheets, "image_id")
+    predicted = checkpoint(cleaned.select(*IMAGE_CLASS, "scan_id", "split", "area", "encoded_pixels"))
     run_all(
-        lambda: outputs.json("validation_dice", scores),
+        lambda: outputs.json("validation_overlap", _overlap_score(predicted.where(in_split(VALID)), truths)),
         lambda: write_submission(outputs, predicted),
-        lambda: outputs.csv("unreadable_images", images_without_result(image_dir, predicted)),
+        lambda: outputs.csv("unreadable_scans", scans.unreadable),
     )
-    return predicted.drop("stem", "predicted")
+    return predicted
+
+
+def _overlap_score(predicted: DataFrame, truths: DataFrame) -> DataFrame:
+    """The Dice score of all pixels together, against annotations that are cleaned alike. Malformed ones are skipped."""
+    found = predicted.select(*IMAGE_CLASS, F.col("encoded_pixels").alias("found"))
+    scorable = found.join(truths.where(F.isnull("runs")), list(IMAGE_CLASS), "anti")
+    cleaned = drop_small_regions(scorable.join(truths, list(IMAGE_CLASS), "left"), "runs", SHEET, MIN_REGION_PIXELS)
+    scores = dice(checkpoint(cleaned), IMAGE_CLASS, parse_runs("encoded_pixels", SHEET), parse_runs("found", SHEET))
+    pooled = (2 * F.sum("overlap") + 1) / (F.sum("true_area") + F.sum("pred_area") + 1)
+    return scores.agg(F.count("*").alias("n_masks"), pooled.alias("dice"))

@@ -1,6 +1,13 @@
 """Heart signals: ingest, reading them off printouts, scoring and export."""
 
 from foldwright.plans.ecg.files import digitize_printouts, ingest_signals
-from foldwright.plans.ecg.scoring import signal_distance, snr_score, submission_export
+from foldwright.plans.ecg.scoring import align_recordings, signal_distance, snr_score, submission_export
 
-__all__ = ["digitize_printouts", "ingest_signals", "signal_distance", "snr_score", "submission_export"]
+__all__ = [
+    "align_recordings",
+    "digitize_printouts",
+    "ingest_signals",
+    "signal_distance",
+    "snr_score",
+    "submission_export",
+]

@@ -1,19 +1,24 @@
-"""Folders of scanned printouts in ``images`` and of their signals in ``signals``, named after the record."""
+"""Folders of scanned printouts and of signal files."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.fields import file_stem
 from foldwright.functions.numeric import all_present
 from foldwright.learning.printouts import Printout, fit_trace_network, read_printouts
+from foldwright.learning.splits import TEST, TRAIN, VALID, in_split
 from foldwright.learning.vision import PatchNetwork
+from foldwright.operators.reshape import stack
+from foldwright.operators.signals import align_signals, pair_traces, snr
 from foldwright.operators.summaries import group_summary
 from foldwright.plans.ecg.scoring import LEAD, submission_rows
 from foldwright.runtime import checkpoint, run_all
-from foldwright.sources.media import images_without_result, media_manifest, read_images, read_signals, read_traces
+from foldwright.sources.media import media_manifest, read_scans, read_signals
 from foldwright.sources.outputs import Outputs
+from foldwright.sources.tables import load
 
 # The twelve standard leads, in the order in which they are stored.
 LEADS = ("I", "II", "III", "aVR", "aVL", "aVF", "V1", "V2", "V3", "V4", "V5", "V6")
@@ -21,12 +26,15 @@ LEADS = ("I", "II", "III", "aVR", "aVL", "aVF", "V1", "V2", "V3", "V4", "V5", "V
 STANDARD_PRINTOUT = Printout(
     [("I", "aVR", "V1", "V4"), ("II", "aVL", "V2", "V5"), ("III", "aVF", "V3", "V6"), ("II",)], limit=3.0
 )
+# Three in twenty of the records with known traces are kept back to score the network.
+VALID_CYCLE, VALID_REMAINDERS = 20, (3, 4, 5)
 
 
 def ingest_signals(spark: SparkSession, media_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the signal files that have a printout into one long sample table, and summarise each lead.
 
-    Files without a partner are listed in ``unmatched_files``.
+    The files lie in ``images`` and ``signals``, named after the record. Those without a partner are listed in
+    ``unmatched_files``.
     """
     outputs = Outputs(spark, out_dir)
     manifest = checkpoint(media_manifest(spark, f"{media_dir}/images", f"{media_dir}/signals"))
@@ -42,28 +50,46 @@ def ingest_signals(spark: SparkSession, media_dir: str, out_dir: str | None = No
 
 
 def digitize_printouts(
-    spark: SparkSession, media_dir: str, out_dir: str | None = None, columns_per_trace: int = 16
+    spark: SparkSession,
+    scan_dir: str,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns_per_trace: int = 16,
+    max_slant: float = STANDARD_PRINTOUT.max_slant,
 ) -> DataFrame:
-    """Read the leads off every printout with a network trained on those printouts that have a signal file.
+    """Read the twelve leads off every record's latest readable scan, with a network trained on known traces.
 
-    The network learns from ``columns_per_trace`` columns of each known lead, and reads every image whole. Gives one
-    row per record and visible lead. Also writes the network, a submission with one row per sample, and the names of
-    the images that are unreadable or show no trace.
+    Records with device traces in ``data_dir`` train the network, on ``columns_per_trace`` columns of each lead, or are
+    kept back to score it. Also writes the network, that score, the signals with one row per sample, the unreadable
+    scans, and the scans that are slanted by more than ``max_slant`` and so were read askew.
     """
-    outputs = Outputs(spark, out_dir)
-    images = read_images(spark, f"{media_dir}/images").where("is_readable").withColumn("stem", file_stem("image_id"))
-    traces = read_traces(spark, f"{media_dir}/signals", LEADS)
-    trained = fit_trace_network(images, traces, STANDARD_PRINTOUT, columns_per_trace)
-    network = PatchNetwork.load(outputs.model("trace_network", trained))
-    read = outputs.table("digitized_traces", read_printouts(images, network, STANDARD_PRINTOUT))
-    leads = read.select(
-        file_stem("image_id").cast("bigint").alias("record_id"),
-        F.col("channel").alias("lead_name"),
-        F.size("samples").alias("n_samples"),
-        "samples",
-    )
+    outputs, layout = Outputs(spark, out_dir), replace(STANDARD_PRINTOUT, max_slant=max_slant)
+    scans = read_scans(spark, scan_dir)
+    device = load(spark, data_dir, "ecg_leads").where(F.col("origin") == "device")
+    measured = device.select("record_id", F.lit(True).alias("is_measured")).distinct()
+    records = scans.chosen.withColumn("record_id", F.col("image_id").cast("bigint")).join(measured, "record_id", "left")
+    is_kept_back = F.pmod("record_id", F.lit(VALID_CYCLE)).isin(*VALID_REMAINDERS)
+    split = F.when(F.isnull("is_measured"), TEST).when(is_kept_back, VALID).otherwise(TRAIN)
+    records = checkpoint(records.withColumn("split", split))
+    known = checkpoint(device.join(records, "record_id").dropna(subset="samples").dropDuplicates(list(LEAD)))
+
+    lessons = known.where(in_split(TRAIN)).withColumnRenamed("lead_name", "channel")
+    trained = fit_trace_network(scans.images, lessons, layout, columns_per_trace)
+    read = read_printouts(scans.images, PatchNetwork.load(outputs.model("trace_network", trained)), layout)
+    read = read.withColumnRenamed("channel", "lead_name").join(records, "image_id")
+    leads = outputs.table("digitized_leads", read.select(*LEAD, "scan_id", "split", "samples", "slant"))
+    askew = leads.where(F.abs("slant") > max_slant).select("record_id", "scan_id", "slant").distinct()
     run_all(
         lambda: outputs.csv("submission", submission_rows(leads)),
-        lambda: outputs.csv("images_without_leads", images_without_result(f"{media_dir}/images", read)),
+        lambda: outputs.json("validation_score", _validation_score(known, leads)),
+        lambda: outputs.csv("unreadable_scans", scans.unreadable),
+        lambda: outputs.csv("askew_scans", askew),
     )
-    return leads
+    return leads.drop("slant")
+
+
+def _validation_score(known: DataFrame, read: DataFrame) -> DataFrame:
+    is_known = F.col("side") == "known"
+    both = stack({"known": known, "read": read}, "side").where(in_split(VALID))
+    scores = snr(align_signals(pair_traces(both, LEAD, "samples", is_known, ~is_known)), ["record_id"])
+    return scores.agg(F.count("snr_db").alias("n_records"), F.avg("snr_db").alias("mean_snr_db"))

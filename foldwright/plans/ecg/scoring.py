@@ -9,12 +9,15 @@ from foldwright.functions.fields import composite_id
 from foldwright.functions.numeric import finite
 from foldwright.operators import signals
 from foldwright.operators.joins import lookup
+from foldwright.operators.long_signals import residual_powers, signal_blocks
 from foldwright.operators.reshape import array_to_long
 from foldwright.runtime import spread
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import distinct_rows, load, read_csv
 
 LEAD = ("record_id", "lead_name")
+# Ten seconds of samples.
+LONGEST_SHIFT = 5000
 
 
 def lead_pairs(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
@@ -42,6 +45,21 @@ def snr_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return lookup(aligned, records.withColumnRenamed("snr_db", "record_snr_db"), ["record_id"])
 
 
+def align_recordings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_shift: int = LONGEST_SHIFT
+) -> DataFrame:
+    """Align each lead's digitized recording, of any length, with the device's in time and level, and score it.
+
+    Reads ``ecg_recordings``: ``lead_name``, ``origin``, ``position`` and ``value``. Writes the aligned samples in the
+    same form.
+    """
+    recordings, lead, origin = load(spark, data_dir, "ecg_recordings"), ["lead_name"], F.col("origin")
+    fits, samples = signal_blocks(recordings, lead, origin == "device", origin == "digitized", max_shift).align()
+    long_form = samples.select(*lead, F.lit("aligned").alias("origin"), "position", F.col("aligned").alias("value"))
+    Outputs(spark, out_dir).table("aligned_recordings", long_form)
+    return fits.join(residual_powers(samples, lead), lead)
+
+
 def signal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each digitized lead is from the true one in value, spectrum and slope."""
     return signals.signal_distance(lead_pairs(spark, data_dir, 2))

@@ -4,21 +4,36 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.fields import file_name, file_stem
-from foldwright.functions.numeric import is_finite
-from foldwright.operators.joins import keep_keys
+from foldwright.functions.numeric import all_present, is_finite
+from foldwright.operators.joins import Dimension, keep_keys
+from foldwright.operators.ordering import latest
 from foldwright.operators.reshape import array_to_long, stack
+from foldwright.runtime import checkpoint
 from foldwright.sources.files import list_files, scanned_path
 
 IMAGE_GLOB = "*.{png,jpg,jpeg,PNG,JPG,JPEG}"
 SIGNAL_GLOB = "*.{csv,npy}"
+_SCAN_NAME = r"^(-?\d+)_(.*)\.png$"
+# How every PNG file starts and ends; and the five header bytes of depth 8, grey, and no interlacing, with their place.
+_PNG_START, _PNG_END = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR", b"IEND\xaeB`\x82"
+_PLAIN_GREY, _PLAIN_GREY_PLACE = bytes([8, 0, 0, 0, 0]), 25
+
+
+class Scans(NamedTuple):
+    """The ``image_id`` and ``scan_id`` of the ``chosen`` scans, the same with their pixels, and the files set aside."""
+
+    images: DataFrame
+    chosen: DataFrame
+    unreadable: DataFrame
 
 
 def media_manifest(spark: SparkSession, image_dir: str, signal_dir: str) -> DataFrame:
@@ -78,10 +93,26 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def images_without_result(folder: str, results: DataFrame) -> DataFrame:
-    """The ``image_id`` of each image file below ``folder`` that ``results`` has no row for. No file is opened."""
-    listed = list_files(results.sparkSession, folder, IMAGE_GLOB).select(file_name("path").alias("image_id"))
-    return listed.join(results.select("image_id"), "image_id", "anti")
+def read_scans(spark: SparkSession, folder: str) -> Scans:
+    """Pick the latest readable scan of each subject among files named ``<scan_id>_<URL-encoded image_id>.png``.
+
+    Readable means a complete 8-bit grey PNG that is not interlaced. Spark does not list files of no bytes at all.
+    """
+    file = F.col("file")
+    listed = list_files(spark, folder, "*.png").select(file_name(scanned_path()).alias("file"), "content")
+    named = listed.select(
+        file,
+        F.try_url_decode(F.regexp_extract(file, _SCAN_NAME, 2)).alias("image_id"),
+        F.regexp_extract(file, _SCAN_NAME, 1).try_cast("bigint").alias("scan_id"),
+        _is_plain_grey_png(F.col("content")).alias("is_plain"),
+    )
+    decoded = read_images(spark, folder).withColumnRenamed("image_id", "file")
+    files = checkpoint(named.join(decoded.select(file, "is_readable"), "file"))
+    is_usable = F.col("is_plain") & F.col("is_readable") & all_present(["image_id", "scan_id"])
+    names = ["file", "image_id", "scan_id"]
+    chosen = Dimension(latest(files.where(is_usable).select(names), ["image_id"], "scan_id"), ["file"])
+    images = chosen.attach(decoded, how="inner").drop("file", "is_readable")
+    return Scans(images, chosen.table.drop("file"), files.where(~is_usable).select(names))
 
 
 def each_image(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -97,6 +128,11 @@ def brightness(image: dict) -> np.ndarray:
     return colours.sum(axis=2, dtype=np.float32) / (255 * colours.shape[2])
 
 
+def _is_plain_grey_png(content: Column) -> Column:
+    is_grey = F.substring(content, _PLAIN_GREY_PLACE, len(_PLAIN_GREY)) == F.lit(_PLAIN_GREY)
+    return F.startswith(content, F.lit(_PNG_START)) & is_grey & F.contains(content, F.lit(_PNG_END))
+
+
 def _decode_signal(content: bytes, channels: Sequence[str]) -> dict[str, np.ndarray]:
     if not content.startswith(np.lib.format.MAGIC_PREFIX):
         table = csv.read_csv(

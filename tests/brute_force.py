@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import groupby, pairwise, product
 
+import numpy as np
 import regex
 
 from foldwright.functions.passages import LANGUAGE_HINTS
@@ -137,3 +138,37 @@ def without_small_regions(pixels: set[int], height: int, min_size: int) -> tuple
 def run_lengths(pixels: set[int]) -> str:
     runs = [list(run) for _, run in groupby(enumerate(sorted(pixels)), key=lambda entry: entry[1] - entry[0])]
     return " ".join(f"{run[0][1]} {len(run)}" for run in runs)
+
+
+def flood_fill(marked: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The column and row of every pixel of each 8-connected region, the lowest pixel first."""
+    regions, pixels = [], list(map(tuple, np.argwhere(marked.T).tolist()))
+    unseen = set(pixels)
+    for seed in filter(unseen.__contains__, pixels):
+        unseen.remove(seed)
+        regions.append(region := [seed])
+        for col, row in region:
+            near = unseen & {(col + right, row + down) for right in (-1, 0, 1) for down in (-1, 0, 1)}
+            unseen -= near
+            region += near
+    return regions
+
+
+def boxed_regions(marked: np.ndarray, margin: int) -> list[tuple]:
+    """Each region's first pixel number, area, and widened row and column limits."""
+    (height, width), boxes = marked.shape, []
+    for region in flood_fill(marked):
+        cols, rows = zip(*region, strict=True)
+        down = max(min(rows) - margin, 0), min(max(rows) + margin, height - 1)
+        across = max(min(cols) - margin, 0), min(max(cols) + margin, width - 1)
+        boxes.append((cols[0] * height + rows[0] + 1, len(region), *down, *across))
+    return boxes
+
+
+def aligned_directly(truth: np.ndarray, pred: np.ndarray, max_shift: int) -> tuple[int, float, np.ndarray]:
+    """The best lag by one plain sum for each, the level offset, and the aligned prediction."""
+    padded = np.pad(pred, max_shift)
+    shifted = {lag: padded[max_shift - lag :][: len(pred)] for lag in range(-max_shift, max_shift + 1)}
+    best = max(shifted, key=lambda lag: truth @ shifted[lag])
+    level = float(np.mean(shifted[best] - truth))
+    return best, level, shifted[best] - level

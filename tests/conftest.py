@@ -5,7 +5,18 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from foldwright.operators import correlation, graphs, joins, mentions, nearest, quantiles, sequences, spatial, subwords
+from foldwright.operators import (
+    correlation,
+    graphs,
+    joins,
+    long_signals,
+    mentions,
+    nearest,
+    quantiles,
+    sequences,
+    spatial,
+    subwords,
+)
 from foldwright.runtime import literal_table, session
 from foldwright.streaming import allocation
 from tests.messy import write_messy_tables
@@ -67,6 +78,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(correlation, "STRIP_FEATURES", 8)
     monkeypatch.setattr(correlation, "CHUNK_VALUES", 1200)
     monkeypatch.setattr(correlation, "FAN_IN", 2)
+    monkeypatch.setattr(long_signals, "FFT_SAMPLES", 64)
     monkeypatch.setattr(mentions, "MATCHER_CHARACTERS", 60)
     monkeypatch.setattr(allocation, "SORTED_BARS", 640)
     monkeypatch.setattr(allocation, "BLOCK_BARS", 100)

@@ -1,5 +1,7 @@
 """The image networks, judged on made-up pictures that they never trained on."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,11 +12,11 @@ from foldwright.operators.masks import Canvas
 
 pytestmark = pytest.mark.training
 
-IMAGES = "image_id string, stem string, height int, width int, pixels binary"
+IMAGES = "image_id string, height int, width int, pixels binary"
 
 
 def image_row(number, picture):
-    return f"{number}.png", str(number), *picture.shape, picture.clip(0, 255).astype(np.uint8).tobytes()
+    return str(number), *picture.shape, picture.clip(0, 255).astype(np.uint8).tobytes()
 
 
 def reloaded(model, folder):
@@ -44,13 +46,20 @@ def test_traces_are_read_through_the_grid(table, tmp_path):
         pictures.append(255 - ink)
     images = table(IMAGES, [image_row(number, picture) for number, picture in enumerate(pictures)])
     truths = table(
-        "stem string, channel string, samples array<double>",
+        "image_id string, channel string, samples array<double>",
         [(str(number), "top", wave) for number, wave in enumerate(waves[:-1])],
     )
     network = reloaded(printouts.fit_trace_network(images, truths, layout), tmp_path)
-    ((_, channel, samples),) = printouts.read_printouts(images.where("stem = '12'"), network, layout).collect()
-    assert channel == "top" and len(samples) == 150 and samples[75] is None and samples.count(None) == 1
-    assert np.nanmax(np.abs(np.array(samples, float) - waves[-1])) < 0.06
+    top, blank = printouts.read_printouts(images.where("image_id = '12'"), network, layout).collect()
+    assert (top.channel, len(top.samples), top.slant, blank.samples) == ("top", 170, 0, [0.0] * 170)
+    assert np.abs(np.array(top.samples[:150]) - waves[-1]).max() < 0.06
+
+    rows = np.arange(80)[:, None] - np.rint((np.arange(170) / 170 - 0.5) * 17).astype(int)
+    steep = table(IMAGES, [image_row(12, np.take_along_axis(pictures[-1], rows % 80, axis=0))])
+    for max_slant in (0.03, 0.2):
+        top = printouts.read_printouts(steep, network, replace(layout, max_slant=max_slant)).first()
+        assert top.slant == pytest.approx(0.1)
+        assert (np.abs(np.array(top.samples[:150]) - waves[-1]).max() < 0.06) == (max_slant > top.slant)
 
 
 def test_defects_are_found_by_brightness_and_texture(table, tmp_path):
@@ -65,9 +74,8 @@ def test_defects_are_found_by_brightness_and_texture(table, tmp_path):
             (str(number), 1, [(left * height + 1, (left + 8) * height)]),
             (str(number), 2, [(60 * height + 1, 72 * height)]),
         ]
-    known = table(
-        "stem string, class_id int, runs array<struct<first: bigint, last: bigint>>", [*masks[:-2], ("0", 3, None)]
-    )
+    schema = "image_id string, class_id int, runs array<struct<first: bigint, last: bigint>>"
+    known = table(schema, [*masks[:-2], ("0", 3, None)])
     canvas = Canvas(height, width)
     network = reloaded(segmentation.fit_tile_network(table(IMAGES, images), known, canvas, classes=3), tmp_path)
     found = segmentation.segment(table(IMAGES, images[-1:]), network, canvas).collect()

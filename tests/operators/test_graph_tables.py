@@ -1,6 +1,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,13 @@ def test_a_hub_is_dealt_into_short_lists(spark, as_if_huge):
     assert total == 3200 and longest < 40
 
 
+def test_the_lowest_label_reaches_the_ends_of_long_chains(table, any_size):
+    shuffled = random.Random(5).sample(range(1000, 1040), 40)
+    edges = [*pairwise(range(60)), *pairwise(shuffled), (500, 500), (None, 3)]
+    expected = [(key, 0) for key in range(1, 60)] + [(key, 1000) for key in range(1001, 1040)]
+    assert_same_rows(graphs.lowest_labels(table("a long, b long", edges)), expected)
+
+
 def test_a_supply_graph_worked_out_by_hand(spark, table, tmp_path):
     tables = {
         "part": table("p_partkey long, p_retailprice double", [(1, 1.0), (2, 10.0), (3, 5.0)]),

@@ -1,65 +1,119 @@
-"""The two image jobs on scans and photographs, judged on the images that they were not trained on."""
+"""The jobs on scans and photographs. Networks are judged on the images that they were not trained on."""
 
-from pathlib import Path
+import math
 
 import numpy as np
 import pytest
 
 from foldwright.plans import defects, ecg
 from foldwright.plans.ecg.files import LEADS
+from foldwright.sources.media import read_images
 from foldwright.sources.tables import read_csv
 from tests import brute_force
-from tests.support import frame_of, read_frame, tables_dir, write_files
+from tests.support import assert_same_rows, frame_of, read_frame, rows_of, tables_dir, write_files
 
-pytestmark = pytest.mark.training
 
+def given_scans(folder, table, key):
+    scans = read_frame(folder, table).dropna(subset="content").sort_values("scan_id")
+    scans = scans[scans.content.map(len) > 0]
+    return scans.assign(
+        file=[f"{number}_{subject}.png" for number, subject in zip(scans.scan_id, scans[key], strict=True)],
+        is_whole=[data.startswith(b"\x89PNG") and data[-8:-4] == b"IEND" for data in scans.content],
+        width=[int.from_bytes(data[16:20]) for data in scans.content],
+    )
 
-def latest_images(folder, table, key):
-    scans = read_frame(folder, table).sort_values("scan_id").dropna(subset="content")
-    return {Path(str(name)).stem: content for name, content in zip(scans[key], scans.content, strict=True) if content}
 
+def deliver(scans, key, folder):
+    """Write the scans as files, and give the latest whole one of each subject."""
+    write_files(folder, dict(zip(scans.file, scans.content, strict=True)))
+    return scans[scans.is_whole].drop_duplicates(key, keep="last").set_index(key)
 
+
+def assert_broken_scans_are_listed(spark, scans, out_dir):
+    listed = read_csv(spark, str(out_dir / "unreadable_scans")).select("file")
+    assert not scans.is_whole.all()
+    assert_same_rows(listed, zip(scans.file[~scans.is_whole], strict=True))
+
+
+@pytest.mark.training
 def test_printouts_of_every_size_are_read_to_the_bottom(spark, tmp_path):
     folder = tables_dir("sf0.1")
-    images = dict(list(latest_images(folder, "ecg_printouts", "record_id").items())[:60])
-    write_files(tmp_path / "images", {f"{stem}.png": content for stem, content in images.items()})
-    write_files(tmp_path / "images", {"0.png": "no image"})
-    device = read_frame(folder, "ecg_leads").query("origin == 'device'").dropna()
-    device = device.drop_duplicates(["record_id", "lead_name"])
-    (tmp_path / "signals").mkdir()
-    for record, own in device[device.record_id.isin(map(int, list(images)[::2]))].groupby("record_id"):
-        signal = np.full((own.samples.map(len).max(), len(LEADS)), np.nan)
-        for lead, samples in zip(own.lead_name, own.samples, strict=True):
-            signal[: len(samples), LEADS.index(lead)] = samples
-        np.save(tmp_path / "signals" / f"{record}.npy", signal)
-
-    read = frame_of(ecg.digitize_printouts(spark, str(tmp_path), str(tmp_path / "out")))
-    unseen = read[read.record_id.isin(map(int, list(images)[1::2]))].merge(device, on=["record_id", "lead_name"])
-    errors = [found[: len(true)] - true[: len(found)] for found, true in zip(unseen.samples_x, unseen.samples_y)]
-    assert set(unseen.lead_name) == set(LEADS) and unseen.record_id.nunique() > 15
-    assert (unseen.n_samples >= unseen.samples_y.map(len) - 20).mean() > 0.98
-    assert np.isnan(np.concatenate(errors)).mean() < 0.03
+    scans = given_scans(folder, "ecg_printouts", "record_id")
+    latest = deliver(scans, "record_id", tmp_path / "scans")
+    read = frame_of(ecg.digitize_printouts(spark, str(tmp_path / "scans"), folder, str(tmp_path / "out")))
+    assert_broken_scans_are_listed(spark, scans, tmp_path / "out")
+    assert read_csv(spark, str(tmp_path / "out/askew_scans")).count() == 0
+
+    device = read_frame(folder, "ecg_leads").query("origin == 'device'").drop_duplicates(["record_id", "lead_name"])
+    splits = {key: "valid" if key % 20 in (3, 4, 5) else "train" for key in device.record_id}
+    shapes = [
+        (key, lead, scan.scan_id, splits.get(key, "test"), scan.width if lead == "II" else scan.width // 4)
+        for key, scan in latest.iterrows()
+        for lead in LEADS
+    ]
+    assert_same_rows(read.assign(samples=read.samples.map(len)).itertuples(index=False), shapes)
+    assert np.isfinite(np.concatenate(read.samples)).all()
+
+    unseen = read.query("split == 'valid'").merge(device.dropna(), on=["record_id", "lead_name"])
+    traces = zip(unseen.samples_x, unseen.samples_y, strict=True)
+    errors = [found[: len(true)] - true[: len(found)] for found, true in traces if found.any()]
+    assert len(errors) > 0.9 * len(unseen) > 100
     assert np.nanquantile(np.abs(np.concatenate(errors)), 0.99) < 0.05
-    assert "0.png" in set(frame_of(read_csv(spark, str(tmp_path / "out/images_without_leads"))).image_id)
+    assert spark.read.json(str(tmp_path / "out/validation_score")).first().mean_snr_db > 15
 
 
+@pytest.mark.training
 def test_sheets_of_any_size_are_segmented_and_only_broken_files_reported(spark, tmp_path):
     folder = tables_dir("sf0.1")
-    images = latest_images(folder, "sheet_images", "image_id")
-    write_files(tmp_path / "images", {f"{stem}.png": content for stem, content in images.items()})
-    result = frame_of(defects.segment_sheets(spark, str(tmp_path / "images"), folder, str(tmp_path / "out")))
-
-    is_whole = {stem: data.startswith(b"\x89PNG") and data[-8:-4] == b"IEND" for stem, data in images.items()}
-    assert len({data[16:24] for stem, data in images.items() if is_whole[stem]}) > 1
-    broken = frame_of(read_csv(spark, str(tmp_path / "out/unreadable_images"))).image_id
-    assert not any(is_whole[Path(name).stem] for name in broken) and len(result) == 4 * (len(images) - len(broken))
+    scans = given_scans(folder, "sheet_images", "image_id")
+    latest = deliver(scans, "image_id", tmp_path / "scans")
+    result = frame_of(defects.segment_sheets(spark, str(tmp_path / "scans"), folder, str(tmp_path / "out")))
+    assert_broken_scans_are_listed(spark, scans, tmp_path / "out")
+    assert latest.width.nunique() > 1
 
     masks = read_frame(folder, "defect_masks").query("origin == 'annotator'")
-    annotated = {(Path(row.image_id).stem, row.class_id): row.encoded_pixels for row in masks.itertuples()}
+    expected = [
+        (name, class_id, number, "test" if name not in set(masks.image_id) else "train" if number % 5 else "valid")
+        for name, number in latest.scan_id.items()
+        for class_id in (1, 2, 3, 4)
+    ]
+    assert_same_rows(result.iloc[:, :4].itertuples(index=False), expected)
+    annotated = {(row.image_id, row.class_id): row.encoded_pixels for row in masks.itertuples()}
     shared = total = 0
     for row in result.query("split == 'valid'").itertuples():
-        drawn = brute_force.mask_pixels(annotated.get((Path(row.image_id).stem, row.class_id)), 409_600)
+        drawn = brute_force.mask_pixels(annotated.get((row.image_id, row.class_id)), 409_600)
         truth = brute_force.mask_pixels(brute_force.without_small_regions(drawn, 256, 3500)[-1], 409_600)
         found = brute_force.mask_pixels(row.encoded_pixels, 409_600)
         shared, total = shared + len(truth & found), total + len(truth) + len(found)
-    assert 2 * shared / total > 0.85
+    # The job's own score skips the malformed annotations, which count as empty here.
+    reported = spark.read.json(str(tmp_path / "out/validation_overlap")).first().dice
+    assert 0.85 < 2 * shared / total <= reported < 2 * shared / total + 0.1
+
+
+def test_regions_of_real_photographs_equal_a_flood_fill(spark, data_dir, tmp_path):
+    scans = given_scans(data_dir, "sheet_images", "image_id").groupby(["is_whole", "width"]).head(6)
+    # Made up: a later scan of the first sheet that lacks only its last bytes.
+    first = scans[scans.is_whole].iloc[0].to_dict()
+    cut_short = {"file": f"999999_{first['image_id']}.png", "content": first["content"][:-6], "is_whole": False}
+    scans.loc[-1] = first | cut_short
+    latest = deliver(scans, "image_id", tmp_path / "scans")
+    result = defects.probability_regions(spark, str(tmp_path / "scans"), str(tmp_path / "out"))
+    assert_broken_scans_are_listed(spark, scans, tmp_path / "out")
+    assert latest.width.nunique() > 1
+
+    def stretched(line, size):
+        return np.interp((np.arange(size) + 0.5) * len(line) / size - 0.5, np.arange(len(line)), line)
+
+    pixels = {row.image_id: row.pixels for row in read_images(spark, str(tmp_path / "scans")).collect()}
+    written = dict(rows_of(read_csv(spark, str(tmp_path / "out/kept_masks"), "image_id string, encoded_pixels string")))
+    expected = []
+    for name, scan in latest.iterrows():
+        grey = np.frombuffer(pixels[scan.file], np.uint8).astype(int)
+        plane = np.minimum(abs(grey - np.sort(grey)[math.ceil(len(grey) / 2) - 1]) / 32, 1).reshape(-1, scan.width)
+        marked = np.apply_along_axis(stretched, 1, np.apply_along_axis(stretched, 0, plane, 256), 1600) > 0.5
+        expected += [(name, *box[:2], box[1] >= 3500, *box[2:]) for box in brute_force.boxed_regions(marked, 10)]
+        large = [region for region in brute_force.flood_fill(marked) if len(region) >= 3500]
+        kept = {col * 256 + row + 1 for region in large for col, row in region}
+        assert brute_force.mask_pixels(written.pop(name), 409_600) == kept
+    assert_same_rows(result, expected)
+    assert not written and any(row[3] and (row[6] + 10) // 256 < (row[7] - 10) // 256 for row in expected)
