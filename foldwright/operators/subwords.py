@@ -1,30 +1,39 @@
 """Learning a subword vocabulary by byte-pair merging.
 
-The corpus is reduced to its distinct words with their counts, and to a table of pair counts. Each pass is one Spark
-job: it corrects the pair counts for just the words that recent merges have changed, and accepts as many leading merges
-as are provably the next ones. Both tables are stored anew every few passes. The merges are exactly those of the
-one-at-a-time algorithm.
-
-A word is spelled with every symbol between two spaces, so that a plain left-to-right replace fuses a pair.
+The corpus is reduced to its distinct words with their counts. Each merge depends on those before it, yet one Spark job
+settles many: it tries a guess of the next merges on all words, and sums how each of them changes the count of every
+pair. Replaying those changes on the leading pairs proves the guess right up to its first mistake, corrects that, and
+gives a better guess of the rest. The merges are exactly those of the one-at-a-time algorithm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import heapq
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice, pairwise, takewhile
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import ColumnRef, constant
+from foldwright.functions.columns import ColumnRef
 from foldwright.functions.text import SPACE, WORD_CHARACTERS, matches
-from foldwright.runtime import checkpoint, in_parallel
+from foldwright.runtime import checkpoint
 
 # Entries that sequence models need besides the learned ones.
 RESERVED_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
-PASSES_PER_CHECKPOINT = 12
-_PAIRS_PER_PASS = 512
+PASSES_PER_CHECKPOINT = 4
+# A pass tries at most so many merges, and collects the changes of so many pairs.
+GUESSED_MERGES, FOLLOWED_PAIRS = 2048, 6144
+WORDS_PER_TASK = 10_000
+
+Pair = tuple[str, str]
+# Per pair: by how much each step of a guess changes its count. Step -1 holds its count before the guess.
+Changes = Mapping[Pair, Mapping[int, int]]
 
 
 class Merge(NamedTuple):
@@ -32,10 +41,6 @@ class Merge(NamedTuple):
     right: str
     count: int
 
-    @property
-    def rewrite(self) -> tuple[str, str]:
-        return f" {self.left}  {self.right} ", f" {self.left}{self.right} "
-
 
 @dataclass
 class SubwordModel:
@@ -47,15 +52,13 @@ class SubwordModel:
     passes: int = 0
 
     @property
-    def is_full(self) -> bool:
-        return len(self.vocabulary) >= self.size_limit
+    def room(self) -> int:
+        return max(self.size_limit - len(self.vocabulary), 0)
 
     def extend(self, merges: Iterable[Merge]) -> None:
         """Take the merges of one pass until the vocabulary is full."""
         self.passes += 1
-        for merge in merges:
-            if self.is_full:
-                break
+        for merge in takewhile(lambda _: self.room, merges):
             self.merges.append(merge)
             self.vocabulary.setdefault(merge.left + merge.right, len(self.vocabulary))
 
@@ -64,72 +67,127 @@ def train_bpe(corpus: DataFrame, text: ColumnRef, vocab_size: int = 5000) -> Sub
     """Merge the most frequent adjacent pair, the smallest on ties, until the vocabulary is full or no pair is left."""
     pieces = matches(text, f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}{SPACE}]+")
     counts = corpus.select(F.explode(pieces).alias("word")).groupBy("word").count()
-    words = checkpoint(counts.select(F.regexp_replace("word", "(?s).", " $0 ").alias("spelling"), "count"))
-    alphabet = words.select(F.explode(matches("spelling", "[^ ]"))).distinct()
+    words = checkpoint(counts.select(F.array_join(matches("word", "(?s)."), " ").alias("spelling"), "count"))
+    tasks = min(words.count() // WORDS_PER_TASK + 1, corpus.sparkSession.sparkContext.defaultParallelism)
+    words = checkpoint(words.repartition(tasks, "spelling")) if tasks > words.rdd.getNumPartitions() else words
+    alphabet = words.select(F.explode(F.split("spelling", " "))).distinct()
     entries = [*RESERVED_TOKENS, *sorted(symbol for (symbol,) in alphabet.collect())]
     model = SubwordModel(vocab_size, {entry: index for index, entry in enumerate(entries)})
 
-    totals, applied = checkpoint(_summed(_pairs(words))), 0
-    while not model.is_full:
-        respelled = _respelled(words, model.merges[applied:])
-        current = _summed(totals.union(_pair_changes(respelled)))
-        if model.passes % PASSES_PER_CHECKPOINT == 0 and model.passes:
-            unfinished = respelled.where(F.col("fused").contains("  ")).selectExpr("fused AS spelling", "count")
-            words, totals = in_parallel(checkpoint, [unfinished, current])
-            current, applied = totals, len(model.merges)
-        if not (ranking := _leading_pairs(current)):
-            break
-        model.extend(certain_merges(ranking, model.vocabulary))
+    unapplied, guess = [], []
+    while model.room and (changes := _leading_changes(words, unapplied, guess)):
+        certain, guess = review_guess(guess, changes, FOLLOWED_PAIRS, min(GUESSED_MERGES, model.room))
+        model.extend(certain)
+        unapplied += [merge[:2] for merge in certain]
+        if model.passes % PASSES_PER_CHECKPOINT == 0:
+            words, unapplied = checkpoint(_respelled(words, unapplied)), []
     return model
 
 
-def _respelled(words: DataFrame, merges: Sequence[Merge]) -> DataFrame:
-    """Add ``fused``, the spelling after the merges. The generator keeps Spark from computing it again in filters."""
-    rewrites = constant([merge.rewrite for merge in merges], "array<array<string>>")
-    fused = F.aggregate(rewrites, F.col("spelling"), lambda spelling, rule: F.replace(spelling, rule[0], rule[1]))
-    return words.withColumn("fused", F.explode(F.array(fused)))
-
-
-def _pair_changes(respelled: DataFrame) -> DataFrame:
-    """The pairs that changed words lose, counted negative, and those that they now have."""
-    versions = F.create_map("spelling", -F.col("count"), "fused", "count")
-    return _pairs(respelled.where("fused != spelling").select(F.explode(versions).alias("spelling", "count")))
-
+def review_guess(guess: Sequence[Pair], changes: Changes, followed: int, length: int) -> tuple[list[Merge], list[Pair]]:
+    """The merges that are certainly the next ones, and a new guess of those after them; ``length`` in all.
 
-def _pairs(words: DataFrame) -> DataFrame:
-    return words.select(F.explode(matches("spelling", "(?= ([^ ]+  [^ ]+) ) ", 1)).alias("pair"), "count")
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("pair").agg(F.sum("count").alias("count")).where("count > 0")
-
-
-def _leading_pairs(totals: DataFrame) -> list[Merge]:
-    sides = totals.select(
-        *(F.substring_index("pair", "  ", end).alias(side) for side, end in (("left", 1), ("right", -1))), "count"
-    )
-    return [Merge(*row) for row in sides.orderBy(F.desc("count"), "left", "right").limit(_PAIRS_PER_PASS).collect()]
-
-
-def certain_merges(ranking: Sequence[Merge], vocabulary: dict[str, int]) -> list[Merge]:
-    """The leading pairs that would also be chosen if all pairs were counted again after each merge.
-
-    A merge lowers only the counts of pairs that chain with it, and the pairs it creates are at most as frequent as
-    those. So the ranking holds up to the first chaining pair, for pairs strictly more frequent than that one. A
-    merge that doubles a symbol or respells a known one can create anything, and ends the batch.
+    ``changes`` has the ``followed`` pairs whose counts can rise highest, or all if there are fewer. A choice is certain
+    if all before it were guessed rightly, so that the counts are exact, and if no other pair can have overtaken it.
     """
-    batch, lefts, rights, fused = [], set(), set(), set()
-    floor = ranking[-1].count if ranking else 0
-    is_open = True
-    for merge in ranking:
-        if merge.left in rights or merge.right in lefts:
-            floor = merge.count
+    weakest = max((-sum(change for change in own.values() if change > 0), pair) for pair, own in changes.items())
+    choices = list(islice(_greedy_choices(guess, changes), length))
+    certain = []
+    for merge, guessed in zip(choices, [*guess, None], strict=False):
+        if len(changes) == followed and (-merge.count, merge[:2]) > weakest:
+            break
+        certain.append(merge)
+        if merge[:2] != guessed:
             break
-        if is_open:
-            symbol = merge.left + merge.right
-            is_open = merge.left != merge.right and symbol not in vocabulary and symbol not in fused
-            batch.append(merge)
-            lefts.add(merge.left)
-            rights.add(merge.right)
-            fused.add(symbol)
-    return batch[:1] + [merge for merge in batch[1:] if merge.count > floor]
+    # Without a guess the leader is always certain, so training cannot stall.
+    return certain, [merge[:2] for merge in choices[len(certain) :]] if certain else []
+
+
+def pair_changes(words: Iterable[tuple[str, int]], settled: Sequence[Pair], guess: Sequence[Pair]) -> Counter:
+    """The changes per pair and step of ``guess``, in words that still lack the settled merges."""
+    steps, changes = _steps_of([*settled, *guess]), Counter()
+    for spelling, count in words:
+        pairs = []
+        for step, symbols in _spellings(spelling, steps, len(settled)):
+            before, pairs = pairs, list(pairwise(symbols))
+            for pair in pairs:
+                changes[pair, step] += count
+            for pair in before:
+                changes[pair, step] -= count
+    return changes
+
+
+def _greedy_choices(guess: Sequence[Pair], changes: Changes) -> Iterator[Merge]:
+    """Take the leading pair again and again, supposing that it changes the counts as it did within the guess."""
+    effects = defaultdict(list)
+    for pair, own in changes.items():
+        for step, change in own.items():
+            effects[step].append((pair, change))
+    steps, counts, queue, step = _steps_of(guess), Counter(), [], -1
+    while True:
+        for pair, change in effects[step]:
+            counts[pair] += change
+            heapq.heappush(queue, (-counts[pair], pair))
+        while queue and (queue[0][0] >= 0 or -queue[0][0] != counts[queue[0][1]]):
+            heapq.heappop(queue)
+        if not queue:
+            return
+        _, leader = heapq.heappop(queue)
+        yield Merge(*leader, counts[leader])
+        step = steps[leader].pop(0) if steps.get(leader) else None
+        if step is None:
+            counts[leader] = 0
+
+
+def _leading_changes(words: DataFrame, settled: Sequence[Pair], guess: Sequence[Pair]) -> Changes:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = pair_changes(zip(*batch.to_pydict().values(), strict=True), settled, guess)
+            if rows := [(*pair, step, change) for (pair, step), change in changes.items() if change]:
+                yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["left", "right", "step", "change"])
+
+    partial = words.mapInArrow(count, "left string, right string, step long, change long")
+    summed = partial.groupBy("left", "right", "step").agg(F.sum("change").alias("change"))
+    peak, own = F.sum(F.greatest("change", F.lit(0))), F.collect_list(F.struct("step", "change"))
+    pairs = summed.groupBy("left", "right").agg(peak.alias("peak"), own["step"], own["change"])
+    leaders = pairs.orderBy(F.desc("peak"), "left", "right").limit(FOLLOWED_PAIRS).collect()
+    return {(left, right): dict(zip(steps, amounts, strict=True)) for left, right, _, steps, amounts in leaders}
+
+
+def _respelled(words: DataFrame, merges: Sequence[Pair]) -> DataFrame:
+    """The words after the merges, without those that have become a single symbol."""
+    steps = _steps_of(merges)
+
+    @F.arrow_udf("string")
+    def fused(spellings: pa.Array) -> pa.Array:
+        return pa.array([" ".join(next(_spellings(word, steps, len(merges)))[1]) for word in spellings.to_pylist()])
+
+    # The mark stops Spark from running the function a second time for the filter.
+    return words.withColumn("spelling", fused.asNondeterministic()("spelling")).where(F.col("spelling").contains(" "))
+
+
+def _steps_of(merges: Sequence[Pair]) -> dict[Pair, list[int]]:
+    """The places of each pair among the merges. A pair can come back, if another one spells one of its symbols anew."""
+    steps = {}
+    for step, pair in enumerate(merges):
+        steps.setdefault(pair, []).append(step)
+    return steps
+
+
+def _spellings(spelling: str, steps: Mapping[Pair, list[int]], settled: int) -> Iterator[tuple[int, list[str]]]:
+    """A word's symbols after the first ``settled`` merges, as step -1, and after each later one that changes them."""
+    symbols, done = spelling.split(" "), -1
+    while True:
+        due = [
+            (own[bisect_right(own, done)], pair)
+            for pair in pairwise(symbols)
+            if (own := steps.get(pair)) and own[-1] > done
+        ]
+        step, (left, right) = min(due, default=(settled, ("", "")))
+        if step >= settled:
+            yield max(done - settled, -1), symbols
+        if not due:
+            return
+        # With every symbol between spaces of its own, a plain left-to-right replace fuses a pair.
+        spaced = f" {'  '.join(symbols)} ".replace(f" {left}  {right} ", f" {left}{right} ")
+        symbols, done = spaced[1:-1].split("  "), step

@@ -1,8 +1,7 @@
 """Corpus-wide text operators on made-up texts."""
 
 import random
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,13 +38,15 @@ def test_batches_of_merges_are_right_even_when_counts_tie():
         alphabet = "abcdefghijklmnop"[: generator.randint(2, 16)]
         lexicon = ["".join(generator.choices(alphabet, k=generator.randint(2, 6))) for _ in range(8)]
         corpus_words = generator.choices(lexicon, range(1, 9), k=25)
-        spellings, merges = ["".join(f" {letter} " for letter in word) for word in corpus_words], []
-        while pairs := Counter(pair for spelling in spellings for pair in pairwise(spelling.split())):
-            leaders = sorted(pairs, key=lambda pair: (-pairs[pair], pair))[: generator.choice([3, 100])]
-            known = {merge.left + merge.right: index for index, merge in enumerate(merges)}
-            batch = subwords.certain_merges([subwords.Merge(*pair, pairs[pair]) for pair in leaders], known)
-            for merge in batch:
-                spellings = [spelling.replace(*merge.rewrite) for spelling in spellings]
+        spellings, merges, guess = Counter(map(" ".join, corpus_words)).items(), [], []
+        while found := subwords.pair_changes(spellings, [merge[:2] for merge in merges], guess):
+            changes = defaultdict(dict)
+            for (pair, step), change in found.items():
+                changes[pair][step] = change
+            peaks = {pair: sum(max(change, 0) for change in own.values()) for pair, own in changes.items()}
+            followed = generator.choice([3, 100])
+            leaders = {pair: changes[pair] for pair in sorted(peaks, key=lambda pair: (-peaks[pair], pair))[:followed]}
+            batch, guess = subwords.review_guess(guess, leaders, followed, 20)
             merges += batch
             batched += len(batch) - 1
         assert merges == brute_force.byte_pair_merges([" ".join(corpus_words)], 1000)
