@@ -1,6 +1,6 @@
 """Word-for-word translation models learned from parallel text.
 
-They are the baseline that needs nothing but Spark. A neural model is applied with ``inference.routed_score`` instead.
+They are the baseline that needs nothing but Spark. A model is a table, so texts are routed to theirs by a join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from foldwright.runtime import checkpoint
 
 _BAND_WORDS = 3
 _PUNCTUATION = '.,;:!?"'
+_MARKS_AROUND = f"^[{_PUNCTUATION}]*", f"(?<![{_PUNCTUATION}])[{_PUNCTUATION}]*+$"
 
 
 def fit_lexicon(pairs: DataFrame) -> DataFrame:
@@ -53,15 +54,18 @@ def translate(
 ) -> DataFrame:
     """Translate each passage, identified by ``keys``, word by word through the :func:`fit_lexicon` of its ``language``.
 
-    Adds ``output``, and the ``untranslated_share`` of words that the lexicon lacks and that stay as they are. A passage
-    without words or in another language passes through unchanged, with a null share.
+    Adds ``output``, and the ``untranslated_share`` of words that the lexicon lacks and that stay as they are. So does
+    the punctuation around a word. A passage without words or in another language passes through unchanged, with a null
+    share.
     """
     passages = checkpoint(passages)
     foreign = keep_keys(passages, lexicon, ["language"])
     tokens = foreign.select(*columns(keys), "language", F.posexplode(words(text)).alias("_place", "_token"))
     entries = lexicon.select("language", F.col("word").alias("_word"), F.col("translation").alias("_found"))
     found = lookup(tokens.withColumn("_word", _bare(F.col("_token"))), entries, ["language", "_word"])
-    in_order = F.sort_array(F.collect_list(F.struct("_place", F.coalesce("_found", "_token").alias("word"))))
+    opening, closing = (F.regexp_extract("_token", marks, 0) for marks in _MARKS_AROUND)
+    word = F.coalesce(F.concat(opening, "_found", closing), "_token").alias("word")
+    in_order = F.sort_array(F.collect_list(F.struct("_place", word)))
     rendered = found.groupBy(*columns(keys)).agg(
         F.array_join(in_order["word"], " ").alias(output),
         F.avg(F.col("_found").isNull().cast("int")).alias("untranslated_share"),

@@ -7,27 +7,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwright.functions.fields import composite_id
-from foldwright.functions.passages import DEFAULT_LANGUAGE
+from foldwright.functions.passages import DEFAULT_LANGUAGE, LANGUAGE_HINTS, detect_language
 from foldwright.functions.text import has_text
-from foldwright.learning.splits import group_holdout
+from foldwright.learning.splits import TRAIN, VALID
 from foldwright.learning.translation import fit_lexicon, translate
 from foldwright.operators import corpus
 from foldwright.operators.candidates import bleu
 from foldwright.operators.mentions import mention_join
 from foldwright.operators.reshape import stack
 from foldwright.plans.corpus.texts import SOURCE, TARGET, normalised_sides, tablets
-from foldwright.runtime import checkpoint, run_all, spread
+from foldwright.runtime import checkpoint, in_parallel, run_all, spread
 from foldwright.sources import schemas
 from foldwright.sources.files import literal_path
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import distinct_rows, load, read_csv
 
 PAGE = ("pdf_name", "page_no")
-TABLET_LANGUAGE = "akkadian"
+ITEM = ("origin", "item_id")
 # Shorter fragments are not worth looking for.
 MIN_SOURCE_LENGTH = 10
-HELD_OUT_SHARE = 0.1
+MIN_TRANSLATED_LENGTH = 5
+# Three in twenty of the sentence pairs are kept back to score the translations.
+VALID_CYCLE, VALID_REMAINDERS = 20, (3, 4, 5)
 # About the bytes of one page. Smaller pieces of a file would hold little but parts of pages.
 SMALLEST_PAGE_PIECE = 4096
 
@@ -100,47 +101,43 @@ def reconstruct(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
 
 
 def batch_translate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Translate every quotation and every untranslated tablet into English, each by the model of its language.
+    """Translate every sentence pair's source and every mined quotation into English, by the model of its language.
 
-    The models are word lexicons learned from ``sentence_pairs`` and from the tablets that have a known translation.
-    English passes through unchanged. A tenth of the pairs and tablets is held out, and each language's mean BLEU and
-    share of untranslated words on it are written as ``holdout_scores``.
+    The models are word lexicons, learned from the training pairs and saved one per language. English and very short
+    texts pass through unchanged. Also writes the number of texts per language and the mean BLEU of the other pairs.
     """
     outputs = Outputs(spark, out_dir)
-    texts = tablets(spark, data_dir)
-    examples = checkpoint(_translation_examples(texts, load(spark, data_dir, "sentence_pairs")))
-    is_held_out = group_holdout(["origin", "example_id"], HELD_OUT_SHARE)
-    lexicon = outputs.table("lexicon", fit_lexicon(examples.where(~is_held_out)))
-    outputs.json("holdout_scores", _translation_scores(examples.where(is_held_out), lexicon))
-
-    quote_id = composite_id(*PAGE, "quote_no", separator="#")
-    untranslated = texts.where(has_text(SOURCE) & ~has_text(TARGET))
-    origins = {
-        "quotation": page_quotes(spark, data_dir).select(quote_id, "language", "quote_text"),
-        "tablet": untranslated.select(composite_id("text_id"), F.lit(TABLET_LANGUAGE), SOURCE),
-    }
-    passages = _by_origin(origins, "passage_id", "language", "source_text")
-    return translate(passages, ["origin", "passage_id"], "source_text", lexicon, "english_text")
-
-
-def _translation_examples(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs whose source is English already would teach words to translate into themselves."""
-    sentences = corpus.align_sentences(texts.where(has_text(TARGET)), ["text_id"], SOURCE, TARGET)
-    foreign = pairs.where(F.col("source_language") != DEFAULT_LANGUAGE).where("source_text != target_text")
-    origins = {
-        "tablet": sentences.select("text_id", F.lit(TABLET_LANGUAGE), "source_sentence", "target_sentence"),
-        "pair": spread(foreign).select("pair_id", "source_language", "source_text", "target_text"),
-    }
-    examples = _by_origin(origins, "example_id", "language", "source", "target")
-    return examples.where(has_text("source") & has_text("target"))
-
-
-def _translation_scores(examples: DataFrame, lexicon: DataFrame) -> DataFrame:
-    distinct = examples.withColumn("example", F.xxhash64(*examples.columns)).dropDuplicates(["example"])
-    translated = translate(distinct, ["example"], "source", lexicon)
-    scored = bleu(translated, ["example", "language", "untranslated_share"], "target", "translation")
-    means = (F.avg(name).alias(f"mean_{name}") for name in ("bleu", "untranslated_share"))
-    return scored.groupBy("language").agg(F.count("*").alias("n_sentences"), *means)
+    is_kept_back = F.pmod("pair_id", F.lit(VALID_CYCLE)).isin(*VALID_REMAINDERS)
+    named = {"origin": F.when(is_kept_back, VALID).otherwise(TRAIN), "item_id": F.col("pair_id")}
+    pairs = spread(load(spark, data_dir, "sentence_pairs")).withColumns(named)
+    usable = pairs.where(has_text("source_text") & has_text("target_text"))
+    lexicons = checkpoint(fit_lexicon(_lessons(usable.where(~is_kept_back))))
+
+    def saved_model(language: str) -> DataFrame:
+        return outputs.table(f"models/{language}", lexicons.where(F.col("language") == language))
+
+    models = stack(in_parallel(saved_model, LANGUAGE_HINTS))
+    mined = mined_translations(spark, data_dir).select(F.lit("mined"), "text_id", "mined_text")
+    texts = pairs.select(*ITEM, "source_text").union(mined).withColumn("detected", detect_language("source_text"))
+    routed = texts.withColumn("language", F.when(F.length("source_text") >= MIN_TRANSLATED_LENGTH, F.col("detected")))
+    translated = translate(routed, ITEM, "source_text", models, "english_text")
+    shown = translated.select(*ITEM, "source_text", F.col("detected").alias("language"), "english_text")
+    result = outputs.table("translations", shown)
+
+    scores = bleu(usable.where(is_kept_back).join(result, list(ITEM)), ITEM, "target_text", "english_text")
+    score = scores.agg(F.count("*").alias("n_pairs"), F.avg("bleu").alias("mean_bleu"))
+    run_all(
+        lambda: outputs.json("validation_score", score),
+        lambda: outputs.json("texts_per_language", result.groupBy("language").count()),
+    )
+    return result
+
+
+def _lessons(pairs: DataFrame) -> DataFrame:
+    """Pairs by their filed language, or else the detected one. Those that are English already would teach nothing."""
+    language = F.coalesce("source_language", detect_language("source_text"))
+    foreign = pairs.where("source_text != target_text")
+    return foreign.select(language, "source_text", "target_text").toDF("language", "source", "target")
 
 
 def _by_origin(origins: Mapping[str, DataFrame], *names: str) -> DataFrame:

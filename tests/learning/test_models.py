@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from foldwright.learning import blending, crossval, estimators, inference, metrics, ridge, translation
+from foldwright.learning import blending, crossval, estimators, metrics, ridge, translation
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
 from foldwright.learning.stages import TableEncoder, ZeroFilledVector
 from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models
@@ -155,10 +155,11 @@ def test_symmetric_predictions_ignore_the_order_of_inputs(table):
     assert_same_rows(averaged, [(1, 6.0), (2, 6.0)])
 
 
-def test_routing_loads_only_the_models_that_it_needs(table):
-    loaders = {"loud": lambda: lambda texts: texts.str.upper(), "broken": lambda: 1 / 0}
-    rows = table("text string, route string", [("a", "loud"), ("b", "other"), ("c", None), ("d", "loud")]).coalesce(1)
-    assert_same_rows(rows.select(inference.routed_score("text", "route", loaders, "string")), zip("AbcD", strict=True))
+def test_each_text_goes_to_the_model_of_its_language(table):
+    lexicon = table("language string, word string, translation string", [("x", "a", "one"), ("y", "a", "two")])
+    rows = table(PASSAGES, [(1, '"A, b!"', "x"), (2, "a ...", "y"), (3, "a  b", "other"), (4, "a", None)])
+    translated = translation.translate(rows, ["id"], "text", lexicon).select("id", "translation")
+    assert_same_rows(translated, [(1, '"one, b!"'), (2, "two ..."), (3, "a  b"), (4, "a")])
 
 
 def test_a_lexicon_recovers_a_planted_cipher(table):
@@ -172,7 +173,7 @@ def test_a_lexicon_recovers_a_planted_cipher(table):
     )
     unseen = table(PASSAGES, [(1, "S7 s29, name s7", "x"), (2, "s7", "english"), (3, None, "x")])
     translated = translation.translate(unseen, ["id"], "text", lexicon).drop("text", "language")
-    assert_same_rows(translated, [(1, "t7 t29 name t7", 0.25), (2, "s7", None), (3, None, None)])
+    assert_same_rows(translated, [(1, "t7 t29, name t7", 0.25), (2, "s7", None), (3, None, None)])
 
 
 def test_a_lexicon_keeps_every_word(spark, table, any_size):

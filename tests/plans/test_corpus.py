@@ -1,10 +1,12 @@
 import math
 from collections import Counter
 
+import pytest
+
 from foldwright.plans import corpus
 from foldwright.sources.tables import load, read_csv, write_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame_of, read_rows, rows_of
+from tests.support import assert_same_rows, frame_of, read_frame, read_rows, rows_of, tables_dir
 
 
 def test_sentence_split(spark, messy_dir):
@@ -99,13 +101,25 @@ def test_augment_keeps_lineage_and_rates(spark, messy_dir):
         assert abs(sum(row[flag] for row in rows) / len(usable) - 0.5) < 2 / math.sqrt(len(usable))
 
 
-def test_batch_translate_routes_by_language_and_is_right_on_held_out_pairs(spark, data_dir, tmp_path):
-    result = frame_of(corpus.batch_translate(spark, data_dir, str(tmp_path)))
-    is_english = result.language == "english"
-    assert not result.duplicated(["origin", "passage_id"]).any() and result.english_text.notna().all()
-    assert (result.english_text == result.source_text)[is_english].all()
-    assert (result.untranslated_share.isna() == is_english).all()
-    changed = (result.english_text != result.source_text)[~is_english].groupby(result.language).mean()
-    assert set(changed.index) == {"akkadian", "french", "german", "turkish"} and changed.min() > 0.8
-    scores = frame_of(spark.read.json(str(tmp_path / "holdout_scores"))).set_index("language")
-    assert scores.mean_bleu[["french", "german", "turkish"]].min() > 0.15, scores
+@pytest.mark.parametrize(("scale", "least_bleu"), [("sf0.01", 0.2), ("sf0.1", 0.5)])
+def test_batch_translate_routes_by_language_and_is_right_on_held_out_pairs(spark, tmp_path, scale, least_bleu):
+    result = frame_of(corpus.batch_translate(spark, tables_dir(scale), str(tmp_path)))
+    assert set(result.origin) == {"train", "valid", "mined"} and not result.duplicated(["origin", "item_id"]).any()
+    sources = result.source_text.fillna("")
+    assert list(result.language) == list(map(brute_force.language, sources))
+    passes = (result.language == "english") | (sources.str.len() < 5)
+    assert result.english_text[passes].equals(result.source_text[passes]) and result.english_text[~passes].notna().all()
+    assert result.groupby("source_text").english_text.nunique().max() == 1
+    for language in ("french", "german", "turkish"):
+        assert set(frame_of(spark.read.parquet(str(tmp_path / "models" / language))).language) == {language}
+
+    translated = result.query("origin != 'mined'").set_index("item_id").drop(columns="source_text")
+    pairs = read_frame(tables_dir(scale), "sentence_pairs").join(translated, "pair_id")
+    assert list(pairs.origin) == ["valid" if key % 20 in (3, 4, 5) else "train" for key in pairs.pair_id]
+    scores = [
+        brute_force.bleu(pair.target_text, pair.english_text)
+        for pair in pairs.query("origin == 'valid'").itertuples()
+        if brute_force.words(pair.source_text) and brute_force.words(pair.target_text)
+    ]
+    reported = spark.read.json(str(tmp_path / "validation_score")).first()
+    assert reported.mean_bleu == pytest.approx(sum(scores) / len(scores)) and reported.mean_bleu > least_bleu
