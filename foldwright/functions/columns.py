@@ -13,7 +13,17 @@ ColumnRef = Column | str
 
 def column(ref: ColumnRef) -> Column:
     """Refer to a column by its exact name, even one with dots, spaces, hyphens or percent signs."""
-    return F.col("`" + ref.replace("`", "``") + "`") if isinstance(ref, str) else ref
+    return F.col(quoted(ref)) if isinstance(ref, str) else ref
+
+
+def quoted(name: str) -> str:
+    """A column's exact name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array_of(names: Iterable[str], data_type: str) -> Column:
+    """Many columns as one array of a type. As SQL text, this takes a single call to Spark however many they are."""
+    return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS {data_type})' for name in names)})")
 
 
 def columns(refs: Iterable[ColumnRef]) -> list[Column]:

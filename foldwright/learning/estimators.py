@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.columns import column, columns, named
-from foldwright.functions.numeric import population_std
+from foldwright.functions.numeric import any_of, population_std
 from foldwright.functions.seeded import DEFAULT_SEED
 from foldwright.learning.stages import FEATURES, TREE_FEATURES, Correction, FittedEncoder, Predictions, chain
 from foldwright.runtime import CONCURRENT_JOBS, checkpoint, in_parallel, shareable
@@ -151,16 +151,22 @@ def fit_models(train: DataFrame, learners: Mapping[str, Learner], prepare: Prepa
     A learner whose label is constant predicts that constant, and one without examples its ``without_examples``.
     """
     train = shareable(train)
-    if prepare is None:
-        return fit_learners(train, learners, inputs=[])
-    encoder = prepare.fit(train)
+    return fit_prepared(train, learners, prepare.fit(train)) if prepare else fit_learners(train, learners, inputs=[])
+
+
+def fit_prepared(train: DataFrame, learners: Mapping[str, Learner], prepared: Transformer) -> PipelineModel:
+    """Like :func:`fit_models`, behind a preparation that has been fitted already.
+
+    The rows are encoded once for all learners and stored. That also keeps the encoding out of the task description of
+    each of MLlib's many small jobs.
+    """
+    used = sorted({name for learner in learners.values() for name in _roles(learner).values()})
+    stages = (stage.only(used) if isinstance(stage, FittedEncoder) else stage for stage in chain(prepared).stages)
+    encoder = chain(*stages)
     encoded = encoder.transform(train)
     inputs = [name for name in encoded.columns if name not in train.columns]
-    used = sorted({name for learner in learners.values() for name in _roles(learner).values()})
-    examples = encoded.select(*columns(used))
-    # Encoding a table's row is cheaper than reading a stored copy of it. Other preparations, such as text, are not.
-    examples = examples if isinstance(encoder, FittedEncoder) else checkpoint(examples)
-    return chain(encoder, fit_learners(examples, learners, inputs))
+    labelled = encoded.where(any_of(column(learner.label).isNotNull() for learner in learners.values()))
+    return chain(encoder, fit_learners(checkpoint(labelled.select(*columns(used))), learners, inputs))
 
 
 def fitted_model(models: PipelineModel, name: str) -> Transformer | None:

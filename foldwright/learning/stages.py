@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Any, Literal, Self
@@ -16,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import column, constant, named
+from foldwright.functions.columns import array_of, column, constant, named, quoted
 from foldwright.functions.features import linear_score
 from foldwright.functions.numeric import clip, finite, is_finite
 from foldwright.learning.encoding import SKEW_THRESHOLD
@@ -28,6 +30,8 @@ from foldwright.runtime import run_all, shareable
 FEATURES = "features"
 # Scaled numbers and one ordered code per category, so that trees need no more bins for many levels than for few.
 TREE_FEATURES = "tree_features"
+# Which of several fits a training row is for.
+SUBSET = "_subset"
 # A level's mean target is pulled towards the overall mean as if by so many more rows.
 PRIOR_ROWS = 10
 
@@ -38,8 +42,8 @@ _SCANNED_LEVELS = 64
 _NUMBER_RULES = "array<struct<fill: double, low: double, high: double, log: boolean, center: double, spread: double>>"
 
 
-class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A transformer whose whole state is one small JSON document."""
+class Documented(Params, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage whose whole state is one small JSON document."""
 
     document = Param(Params._dummy(), "document", "settings and fitted values, as JSON", TypeConverters.toString)
 
@@ -52,6 +56,21 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return json.loads(self.getOrDefault(self.document))
 
 
+class Stage(Transformer, Documented):
+    """A transformer that is saved as its document."""
+
+
+class FitsSubsets(ABC):
+    """A preparation that can be fitted on many subsets of a table at once, such as the training rows of each fold."""
+
+    @abstractmethod
+    def fit_subsets(self, rows: DataFrame, count: int) -> Sequence[Transformer]:
+        """One fitted stage for each value of the column ``SUBSET``, from 0 to below ``count``."""
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        return self.fit_subsets(shareable(dataset).withColumn(SUBSET, F.lit(0)), 1)[0]
+
+
 class Predictions(Stage):
     """Ends a group of models: reduces ``probabilities`` to that of label 1, adds ``constants``, drops ``inputs``.
 
@@ -102,23 +121,31 @@ class FittedEncoder(Stage):
         """The source column of each position of ``TREE_FEATURES``."""
         return [*self.state["numbers"], *self.state["levels"]]
 
+    def only(self, wanted: Collection[str]) -> FittedEncoder:
+        """The same encoder, adding just those of its vectors that are wanted."""
+        return self.of(**self.state | {"vectors": [name for name in (FEATURES, TREE_FEATURES) if name in wanted]})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rules, levels = self.state["numbers"], self.state["levels"]
-        names = {role: [f"_{role}_{index}" for index in range(len(levels))] for role in ("place", "hot", "code")}
-        encoded = dataset.select("*", _scaled_numbers(rules, "_numbers"))
-        if levels:
-            encoded = _with_places(encoded, levels, names["place"])
-            # The number of levels is in the places' metadata, so this fit reads no data.
-            indicators = OneHotEncoder(inputCols=names["place"], outputCols=names["hot"], dropLast=False).fit(encoded)
-            codes = dict(zip(names["code"], map(_ordered_code, names["place"], levels.values()), strict=True))
-            encoded = indicators.transform(encoded).withColumns(codes)
-        for output, role in ((FEATURES, "hot"), (TREE_FEATURES, "code")):
-            encoded = VectorAssembler(inputCols=["_numbers", *names[role]], outputCol=output).transform(encoded)
-        return encoded.drop("_numbers", *(name for own in names.values() for name in own))
+        state = {"vectors": [FEATURES, TREE_FEATURES], "drop_unseen": False} | self.state
+        numbers, levels = _scaled_numbers(state["numbers"]), state["levels"]
+        n_numbers = max(len(state["numbers"]), 1)
+        places, indicators = ([f"_{role}_{index}" for index in range(len(levels))] for role in ("place", "hot"))
+        encoded = with_places(dataset, levels, places) if levels else dataset
+        if TREE_FEATURES in state["vectors"]:
+            values = F.concat(numbers, _ordered_codes(places, levels)) if levels else numbers
+            encoded = encoded.select("*", _vector(values, n_numbers + len(levels), TREE_FEATURES))
+        if FEATURES in state["vectors"]:
+            encoded = encoded.select("*", _vector(numbers, n_numbers, "_numbers"))
+            if levels:
+                # The number of levels is in the places' metadata, so this fit reads no data.
+                one_hot = OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=state["drop_unseen"])
+                encoded = one_hot.fit(encoded).transform(encoded)
+            encoded = VectorAssembler(inputCols=["_numbers", *indicators], outputCol=FEATURES).transform(encoded)
+        return encoded.drop("_numbers", *places, *indicators)
 
 
 @dataclass(frozen=True)
-class TableEncoder:
+class TableEncoder(FitsSubsets):
     """Learns how to turn raw columns into model input that has no gaps.
 
     Numeric columns that are constant or more than ``max_null_share`` missing are dropped. Missing numbers take the
@@ -128,7 +155,8 @@ class TableEncoder:
 
     Every level of a category is kept; missing and unseen ones share one more. Levels are ordered by their mean of the
     ``target`` column, or without one by their frequency. A model holds all levels in memory, so more than
-    ``max_levels`` of them in all raise a ValueError: such a column is an id rather than a category.
+    ``max_levels`` of them in all raise a ValueError: such a column is an id rather than a category. With
+    ``drop_first``, the first level in code point order counts as unseen, and those get no indicator.
     """
 
     numeric: Sequence[str]
@@ -139,15 +167,23 @@ class TableEncoder:
     clamp: bool = False
     target: str | None = None
     max_levels: int = 1_000_000
+    drop_first: bool = False
 
     def fit(self, train: DataFrame) -> FittedEncoder:
-        train = shareable(train)
-        cells = array_to_long(train, [], F.array(*map(column, self.numeric)).cast("array<double>"))
+        return self._fit(train)
+
+    def fit_subsets(self, rows: DataFrame, count: int) -> list[FittedEncoder]:
+        cells = array_to_long(rows, [SUBSET], array_of(self.numeric, "double"))
         moments, quartiles, levels = run_all(
-            lambda: self._moments(cells), lambda: self._quartiles(cells), lambda: self._levels(train)
+            lambda: self._moments(cells), lambda: self._quartiles(cells), lambda: self._levels(rows, count)
         )
-        rules = {self.numeric[shape.position]: self._rule(shape, quartiles.get(shape.position)) for shape in moments}
-        return FittedEncoder.of(numbers=rules, levels=levels)
+        rules = [{} for _ in range(count)]
+        for shape in moments:
+            rules[shape[SUBSET]][self.numeric[shape.position]] = self._rule(shape, quartiles.get(shape[:2]))
+        return [
+            FittedEncoder.of(numbers=own_rules, levels=own_levels, drop_unseen=self.drop_first)
+            for own_rules, own_levels in zip(rules, levels, strict=True)
+        ]
 
     def _rule(self, shape: Row, quartiles: Row | None) -> dict[str, Any]:
         log = self.scaling == "deskewed" and abs(shape.skew or 0.0) > SKEW_THRESHOLD
@@ -172,25 +208,32 @@ class TableEncoder:
             logged = _signed_log(value)
             shape |= {"skew": F.skewness(value), "log_mean": F.avg(logged), "log_std": F.stddev_pop(logged)}
         is_usable = (F.col("high") > F.col("low")) & (F.col("null_share") <= self.max_null_share)
-        return sorted(cells.groupBy("position").agg(*named(shape)).where(is_usable).collect())
+        return sorted(cells.groupBy(SUBSET, "position").agg(*named(shape)).where(is_usable).collect())
 
-    def _quartiles(self, cells: DataFrame) -> dict[int, Row]:
+    def _quartiles(self, cells: DataFrame) -> dict[tuple[int, int], Row]:
         if self.fill == "mean" and self.scaling != "robust":
             return {}
-        return {row.position: row for row in quantiles(cells, "value", QUARTILES, ["position"]).collect()}
+        return {row[:2]: row for row in quantiles(cells, "value", QUARTILES, [SUBSET, "position"]).collect()}
 
-    def _levels(self, train: DataFrame) -> dict[str, list[str | None]]:
-        """Each category's levels in order, with null standing for the missing and unseen ones."""
+    def _levels(self, rows: DataFrame, count: int) -> list[dict[str, list[str | None]]]:
+        """Per subset, each category's levels in order, with null standing for the missing and unseen ones."""
+        levels = [{} for _ in range(count)]
         if not self.categorical:
-            return {}
+            return levels
         target = (finite(self.target) if self.target else F.lit(None).cast("double")).alias("target")
-        cells = to_long(train, [target], self.categorical, data_type="string").groupBy("feature", "value")
+        cell = [SUBSET, "feature", "value"]
+        cells = to_long(rows, [SUBSET, target], self.categorical, data_type="string").groupBy(*cell)
         figures = cells.agg(F.count("*"), F.count("target"), F.coalesce(F.sum("target"), F.lit(0.0)))
-        rows = figures.orderBy("feature", "value").limit(self.max_levels + 1).collect()
-        if len(rows) > self.max_levels:
+        found = figures.orderBy(*cell).limit(count * self.max_levels + 1).collect()
+        if any(size > self.max_levels for size in Counter(row[SUBSET] for row in found).values()):
             raise ValueError(f"the categories {list(self.categorical)} have more than {self.max_levels} levels")
-        ordered = {name: _level_order([row[1:] for row in own]) for name, own in groupby(rows, lambda row: row.feature)}
-        return {name: levels for name, levels in ordered.items() if len(levels) > 1}
+        for (subset, name), own in groupby(found, lambda row: row[:2]):
+            ordered = _level_order([row[2:] for row in own])
+            if self.drop_first and len(ordered) > 1:
+                ordered.remove(min(level for level in ordered if level is not None))
+            if len(ordered) > 1:
+                levels[subset][name] = ordered
+        return levels
 
 
 def chain(*stages: Transformer) -> PipelineModel:
@@ -200,8 +243,8 @@ def chain(*stages: Transformer) -> PipelineModel:
     )
 
 
-def _scaled_numbers(rules: Mapping[str, dict], output: str) -> Column:
-    """The numeric columns as a vector. MLlib refuses empty vectors, so without any there is one constant entry."""
+def _scaled_numbers(rules: Mapping[str, dict]) -> Column:
+    """The numeric columns as an array. MLlib refuses empty vectors, so without any there is one constant entry."""
 
     def filled(value: Column, rule: Column) -> Column:
         return F.when(is_finite(value), F.least(F.greatest(value, rule["low"]), rule["high"])).otherwise(rule["fill"])
@@ -209,10 +252,12 @@ def _scaled_numbers(rules: Mapping[str, dict], output: str) -> Column:
     def scaled(value: Column, rule: Column) -> Column:
         return (F.when(rule["log"], _signed_log(value)).otherwise(value) - rule["center"]) / rule["spread"]
 
-    raw = F.array(*map(column, rules)).cast("array<double>")
-    per_column = constant(list(rules.values()), _NUMBER_RULES)
-    numbers = F.zip_with(F.zip_with(raw, per_column, filled), per_column, scaled) if rules else F.array(F.lit(0.0))
-    return array_to_vector(numbers).alias(output, metadata={"ml_attr": {"num_attrs": max(len(rules), 1)}})
+    raw, per_column = array_of(rules, "double"), constant(list(rules.values()), _NUMBER_RULES)
+    return F.zip_with(F.zip_with(raw, per_column, filled), per_column, scaled) if rules else F.array(F.lit(0.0))
+
+
+def _vector(values: Column, size: int, name: str) -> Column:
+    return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 def _level_order(levels: list[tuple[str | None, int, int, float]]) -> list[str | None]:
@@ -226,7 +271,7 @@ def _level_order(levels: list[tuple[str | None, int, int, float]]) -> list[str |
     return sorted(keys, key=lambda name: (float(f"{keys[name][0]:.10g}"), keys[name][1]))
 
 
-def _with_places(df: DataFrame, levels: Mapping[str, list[str | None]], outputs: Sequence[str]) -> DataFrame:
+def with_places(df: DataFrame, levels: Mapping[str, list[str | None]], outputs: Sequence[str]) -> DataFrame:
     """Add each category's place among its known levels, marked as nominal. Other values come after the last."""
     places, indexed = [], df
     for (name, own), output in zip(levels.items(), outputs, strict=True):
@@ -239,12 +284,13 @@ def _with_places(df: DataFrame, levels: Mapping[str, list[str | None]], outputs:
             place, indexed = F.col(output), indexer.transform(indexed.withColumn(f"{output}_text", text))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(own)}}
         places.append(place.cast("double").alias(output, metadata=nominal))
-    return indexed.select(*map(column, df.columns), *places)
+    return indexed.select(*(["*"] if indexed is df else map(quoted, df.columns)), *places)
 
 
-def _ordered_code(place: str, levels: list[str | None]) -> Column:
-    """A level's place among the known ones. The others move from the end to where null belongs."""
-    return F.when(F.col(place) < len(levels) - 1, F.col(place)).otherwise(levels.index(None) - 0.5)
+def _ordered_codes(places: Sequence[str], levels: Mapping[str, list[str | None]]) -> Column:
+    """Each category's place among its known levels. The others move from the end to where null belongs."""
+    moves = constant([[len(own) - 1, own.index(None) - 0.5] for own in levels.values()], "array<array<double>>")
+    return F.zip_with(array_of(places, "double"), moves, lambda at, move: F.when(at < move[0], at).otherwise(move[1]))
 
 
 def _signed_log(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """House records: gap filling, model matrices and price models."""
 
 from foldwright.plans.houses.features import area_composition, clean_features, design_matrix, feature_screen
-from foldwright.plans.houses.models import price_model, quantile_fold_ensemble, stacked_boosting
+from foldwright.plans.houses.models import fold_refit_model, price_model, quantile_fold_ensemble, stacked_boosting
 from foldwright.plans.houses.searches import elastic_net_search, lasso_search, regressor_comparison, ridge_search
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "design_matrix",
     "elastic_net_search",
     "feature_screen",
+    "fold_refit_model",
     "lasso_search",
     "price_model",
     "quantile_fold_ensemble",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import population_std
-from foldwright.learning.crossval import has_fold, search_space, tune
+from foldwright.learning.crossval import search_space, tune
 from foldwright.learning.estimators import REGRESSION, decision_tree, fit_models, for_label, forest, linear
 from foldwright.learning.metrics import by_model, mark_best, regression_metrics, rmse
 from foldwright.learning.ridge import fit_ridge, ridge_out_of_group
@@ -65,24 +65,24 @@ def elastic_net_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors on log price of six kinds of regressor, on one fifth of the priced houses."""
     is_training = F.col("fold") > 0
-    table, encoder = model_table(with_folds(records(spark, data_dir)), is_training)
+    table, prepare = model_table(with_folds(records(spark, data_dir)))
     learners = {name.removeprefix("pred_"): learner for name, learner in PRICE_LEARNERS.items()}
     learners |= {"tree": decision_tree(REGRESSION), "forest": forest(REGRESSION)}
-    models = fit_models(table.where(is_training), for_label(learners, "log_price"), encoder)
+    models = fit_models(table.where(is_training), for_label(learners, "log_price"), prepare)
     held_out = by_model(models.transform(table.where(~is_training)), "log_price", list(learners))
     scores = regression_metrics(held_out, ["model_name"]).drop("mse", "sign_agreement")
     return rank_report(scores, ["rmse", "model_name"], "model_rank")
 
 
 def _penalty_search(houses: DataFrame, options: Mapping[str, Sequence[float]]) -> DataFrame:
-    table, encoder = model_table(with_folds(houses), has_fold())
+    table, prepare = model_table(with_folds(houses))
     trials = tune(
         table,
         make_learner=lambda **penalty: linear(**penalty).on(label="log_price"),
         settings=search_space(options),
         folds=FOLDS,
         score=lambda name: -rmse("log_price", name),
-        prepare=encoder,
+        prepare=prepare,
     )
     rows = [(*trial.setting.values(), -trial.score, trial.score_std, trial is trials[0]) for trial in trials]
     figures = ", ".join(f"{name} double" for name in (*options, "rmse_mean", "rmse_std"))

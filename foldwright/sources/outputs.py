@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,8 +61,8 @@ class Outputs:
         """Write a folder of JSON-lines files."""
         write_table(df, self.path(name), "json", mode="overwrite")
 
-    def model(self, name: str, model: PipelineModel) -> str:
-        """Save a fitted model with its feature preparation; ``PipelineModel.load`` reads the returned path."""
+    def model(self, name: str, model: Pipeline | PipelineModel) -> str:
+        """Save a model with its feature preparation, fitted or not; its class's ``load`` reads the returned path."""
         model.write().overwrite().save(self.path(name))
         return self.path(name)
 
