@@ -17,24 +17,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from foldwright.functions.columns import ColumnRef, column, positions
+from foldwright.functions.numeric import is_finite
 from foldwright.llm.frames import hashed_part, parts_for, task_count
 from foldwright.operators.ordering import sort_and_number, top_k
 
 # The most vector components of either side in one task.
 TILE_VALUES = 2**22
 BLOCK_DOCUMENTS = 32
-_LARGEST_LONG = 2.0**63 - 2.0**20
+# Sums of whole numbers below this are exact in doubles and in longs. Larger ones are formed as Python integers.
+_EXACT_BELOW = {"f": 2.0**52, "i": 2.0**62}
+_LONG = np.iinfo(np.int64)
 # Bounds are summed in floating point; this share of their magnitude is added so that rounding cannot lower them.
 _ROUNDING_MARGIN = 1e-9
 
 
 def quantize(vector: ColumnRef, scale: float) -> Column:
-    """``floor(scale * x)`` for each component; null if one is null, not finite or too large for a long."""
+    """``floor(scale * x)`` for each component, as a double so that any size fits; null if one is null or not finite."""
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
-    is_valid = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < _LARGEST_LONG, F.lit(False)))
-    return F.when(is_valid, F.transform(scaled, lambda x: F.floor(x)))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_BELOW["f"], F.floor(x)).otherwise(x))
+    return F.when(F.forall(scaled, is_finite), floors)
 
 
 def top_k_search(
@@ -42,14 +46,16 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best documents (all, if fewer): ``query_id``, ``rank`` from 1, ``key`` and ``score``.
 
-    Both tables have an integer ``key`` and an integer array ``vector``; weights may be negative. Ties go to the
+    Both tables have an integer ``key`` and an array ``vector`` of whole numbers, of any sign and size. Ties go to the
     smaller key. With ``skip_own``, a query never finds its own key. Shorter vectors are padded with zeros. Repeated
-    documents are separate hits, and repeated queries count once. Rows take no part if the key, the vector or a
-    component is null, or if the vector's squared length does not fit a long, as scores could then overflow.
+    documents are separate hits, and repeated queries count once. Rows take no part if the key or the vector is null,
+    or a component null or not finite. The search fails only if a score that it would return does not fit a long.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    docs, queries = _usable(docs, key, vector), _usable(queries, key, vector).distinct()
+    is_integral = all(isinstance(side.schema[vector].dataType.elementType, IntegralType) for side in (docs, queries))
+    kind = "long" if is_integral else "double"
+    docs, queries = _usable(docs, key, vector, kind), _usable(queries, key, vector, kind).distinct()
     (n_docs, doc_terms), (n_queries, query_terms) = (
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (docs, queries)
     )
@@ -68,16 +74,19 @@ def top_k_search(
 
     def search(rows: pa.Table) -> pa.Table:
         index = BlockIndex(*_dense(rows.filter(pc.invert(rows["is_query"])), n_terms))
-        hits = [np.zeros((3, 0), np.int64)]
+        hits = [np.zeros((4, 0), np.int64)]
         for query_id, weights in zip(*_dense(rows.filter(rows["is_query"]), n_terms), strict=True):
             ids, scores = index.best(weights, k, query_id if skip_own else None)
-            hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score"])
+            fitting = np.clip(scores, _LONG.min, _LONG.max)
+            hits.append(np.array([np.full(len(ids), query_id), ids, fitting, np.sign(scores - fitting)], np.int64))
+        return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score", "overflow"])
 
     by_tile = tiles.repartitionById(segments * groups, "tile").groupBy("tile")
-    hits = by_tile.applyInArrow(search, "query_id long, id long, score long")
-    best = top_k(hits, [F.desc("score"), "id"], k, by=["query_id"], rank="rank")
-    return best.select("query_id", "rank", F.col("id").alias(key), "score")
+    hits = by_tile.applyInArrow(search, "query_id long, id long, score long, overflow long")
+    best = top_k(hits, [F.desc("overflow"), F.desc("score"), "id"], k, by=["query_id"], rank="rank")
+    too_large = F.raise_error(F.format_string("the score of %d for query %d does not fit a long", "id", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", F.col("id").alias(key), score.alias("score"))
 
 
 class BlockIndex:
@@ -89,7 +98,7 @@ class BlockIndex:
         members = np.minimum(slots, len(ids) - 1)
         self.is_filled, self.ids, self.forward = slots < len(ids), ids[members], vectors[members]
         self.extremes = np.hstack([self.forward.max(axis=1), self.forward.min(axis=1)]).astype(np.float64)
-        self.magnitude = np.abs(self.extremes).max(initial=0)
+        self.magnitudes = np.abs(self.extremes).max(axis=1)
 
     def best(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents, best first."""
@@ -113,11 +122,15 @@ class BlockIndex:
     def upper_bounds(self, query: np.ndarray) -> np.ndarray:
         """Per block: positive query weights times the term's maximum, plus negative ones times its minimum."""
         weights = np.concatenate([np.maximum(query, 0), np.minimum(query, 0)]).astype(np.float64)
-        return self.extremes @ weights + _ROUNDING_MARGIN * self.magnitude * np.abs(weights).sum()
+        return self.extremes @ weights + _ROUNDING_MARGIN * self.magnitudes * np.abs(weights).sum()
 
     def score_blocks(self, blocks: np.ndarray, query: np.ndarray) -> np.ndarray:
         """The exact score of every document of some blocks, from their forward indexes."""
-        return np.einsum("bdt,t->bd", self.forward[blocks], query)
+        forward = self.forward[blocks]
+        if self.magnitudes[blocks].max() * np.abs(query.astype(np.float64)).sum() < _EXACT_BELOW[query.dtype.kind]:
+            return np.einsum("bdt,t->bd", forward, query).astype(np.int64)
+        as_integers = np.frompyfunc(int, 1, 1)
+        return as_integers(forward) @ as_integers(query)
 
 
 def _growing_runs(blocks: np.ndarray) -> Iterator[np.ndarray]:
@@ -140,16 +153,16 @@ def _in_segments(docs: DataFrame, segments: int, k: int) -> DataFrame:
     return numbered.select("id", "vector", (block % segments).cast("int").alias("segment"))
 
 
-def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = df.select(column(key).cast("long").alias("id"), column(vector).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("id").isNotNull() & (squared_length < _LARGEST_LONG))
+def _usable(df: DataFrame, key: str, vector: str, kind: str) -> DataFrame:
+    rows = df.select(column(key).cast("long").alias("id"), column(vector).cast(f"array<{kind}>").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", is_finite))
 
 
 def _dense(rows: pa.Table, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids in ascending order, and their vectors as a matrix."""
     rows = rows.sort_by("id")
-    matrix = np.zeros((rows.num_rows, n_terms), np.int64)
+    components = pc.list_flatten(rows["vector"]).to_numpy()
+    matrix = np.zeros((rows.num_rows, n_terms), components.dtype)
     is_given = np.arange(n_terms) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
+    matrix[is_given] = components
     return rows["id"].to_numpy(), matrix

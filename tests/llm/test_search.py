@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from foldwright.llm import jobs, search
@@ -54,17 +55,31 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(monkeypatch):
 def test_unusable_rows_take_no_part_and_huge_scores_stay_exact(table):
     big = 2**31
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (3, [big, 3]), (4, [])]
-    odd = [(None, [1, 1]), (5, None), (6, [1, None]), (7, [2**40, 0])]
+    odd = [(None, [1, 1]), (5, None), (6, [1, None])]
     rows = table(VECTORS, usable + odd).withColumn("score", F.lit("clash"))
     assert_same_rows(top_k_search(rows, rows, 9), best_by_scoring_all([*usable[:3], usable[4]], usable, 9))
     assert top_k_search(rows.where("vec_id = 3"), rows, 1, skip_own=False).collect() == [(3, 1, 3, big**2 + 9)]
     assert top_k_search(rows, rows.limit(0), 3).collect() == top_k_search(rows.limit(0), rows, 3).collect() == []
 
 
+def test_large_finite_vectors_take_part_and_only_a_score_that_cannot_be_returned_fails(table):
+    def quantised(*rows):
+        return table("vec_id long, vector array<float>", rows).withColumn("vector", quantize("vector", 256))
+
+    query = quantised((0, [1.0, 1.0, 1.0]))
+    docs = [(1, [2e7]), (2, [0.5]), (3, [2.0**100, 1.0, -(2.0**100)]), (4, [-3e38])]
+    expected = [(0, 1, 1, 20_000_000 * 256**2), (0, 2, 3, 256**2), (0, 3, 2, 128 * 256)]
+    assert_same_rows(top_k_search(query, quantised(*docs), 3), expected)
+    with pytest.raises(Exception, match="score of 4 for query 0 does not fit"):
+        top_k_search(query, quantised(*docs), 4).collect()
+    wide = table(VECTORS, [(1, [2**62, 1 - 2**62]), (2, [2, 0])])
+    assert top_k_search(table(VECTORS, [(0, [9, 9])]), wide, 2).collect() == [(0, 1, 2, 18), (0, 2, 1, 9)]
+
+
 def test_quantising_floors_and_rejects_what_is_not_finite(evaluate):
-    vectors = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+    vectors = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [2.0**127]]
     found = evaluate(lambda name: quantize(name, 256), "array<float>", vectors)
-    assert found == [[128, -1, 0], [], None, None, None, None, None]
+    assert found == [[128, -1, 0], [], None, None, None, None, [2**135]]
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
