@@ -3,7 +3,8 @@
 1. Every source gets a target: its weight's share of the budget, but no more than a number of passes over it.
 2. The budget is cut into blocks of equally many tokens, which go to the sources by the highest quotients.
 3. Each source is dealt into shards by a hash, so that no task holds a large one, and its blocks go to its shards by
-   the highest quotients again. That gives every shard a whole number of blocks.
+   the highest quotients again. That gives every shard a whole number of blocks. What they miss of the source's target
+   is settled with a part block.
 4. A shard lays its documents in a ring in seeded order, and takes its quota of consecutive blocks from a seeded one
    on, starting over if it needs more than it has. So at most two documents per shard are taken in part.
 
@@ -23,8 +24,6 @@ from foldwright.llm.frames import unused_name, whole_row
 from foldwright.operators.joins import lookup
 from foldwright.runtime import checkpoint
 
-# Blocks are made smaller where the smallest target would otherwise get fewer than so many.
-MIN_BLOCKS_PER_SOURCE = 1000
 # A source of n documents has sqrt(n) / SHARD_DIVISOR shards, so both a shard and the list of shards stay small.
 SHARD_DIVISOR = 4
 
@@ -55,7 +54,7 @@ def sainte_lague(parties: DataFrame, votes: str, house: str, by: Sequence[str],
 
 
 def source_targets(sources: DataFrame, weights: Weights, budget: float, max_passes: float) -> DataFrame:
-    """Add ``target`` and ``is_capped`` to a table of ``source`` and ``source_size``.
+    """Add ``target`` to a table of ``source`` and ``source_size``.
 
     The sources share ``budget`` times their total size by weight. A target stops at ``max_passes`` times its source's
     size, and the excess is shared among the others until none is above.
@@ -70,8 +69,7 @@ def source_targets(sources: DataFrame, weights: Weights, budget: float, max_pass
     tokens_left = F.sum("source_size").over(everything) * float(budget) - capped_before
     levels = weighted.withColumn("level", F.try_divide(tokens_left, F.sum("weight").over(everything) - weight_before))
     share = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    is_capped = (share >= cap) & (cap > 0)
-    return levels.withColumns({"target": F.least(share, cap), "is_capped": is_capped}).drop("level", "weight")
+    return levels.withColumn("target", F.least(share, cap)).drop("level", "weight")
 
 
 def mix_sources(
@@ -120,9 +118,7 @@ def shard_quotas(
     """To ``source``, ``shard`` and ``shard_size``, add the source's figures and the ``quota`` of ``block`` tokens."""
     sources = shard_sizes.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
     everything = Window.partitionBy()
-    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
-    block = F.greatest(F.least(F.floor(smallest / MIN_BLOCKS_PER_SOURCE), F.lit(block_tokens)), F.lit(1))
-    targets = source_targets(sources, weights, budget, max_passes).withColumn("block", block)
+    targets = source_targets(sources, weights, budget, max_passes).withColumn("block", F.lit(block_tokens))
     targets = targets.withColumn("blocks", F.floor(F.sum("target").over(everything) / F.col("block") + 0.5))
     per_source = sainte_lague(targets, "target", "blocks", [], [F.asc_nulls_last("source")])
     per_source = per_source.drop("blocks").withColumnRenamed("seats", "source_blocks")
@@ -151,9 +147,16 @@ def _weight(weights: Weights) -> Column:
 
 
 def _arcs(quotas: DataFrame, max_passes: int, seed: int) -> DataFrame:
-    """The stretch of each shard's ring that is taken. A capped source is taken whole, down to its last part block."""
+    """The stretch of each shard's ring that is taken. The first shard that can settles its source's remainder."""
     most = F.col("shard_size") * max_passes
-    length = F.when(F.col("is_capped"), most).otherwise(F.least(F.col("quota") * F.col("block"), most))
+    whole = F.least(F.col("quota") * F.col("block"), most)
+    source = Window.partitionBy("source")
+    quotas = quotas.withColumn("missing", F.floor(F.col("target") + 0.5) - F.sum(whole).over(source))
+    is_short = F.col("missing") > 0
+    room = F.when(is_short, most - whole).otherwise(whole)
+    unsettled = F.abs("missing") - (F.sum(room).over(source.orderBy("shard")) - room)
+    part = F.least(F.greatest(unsettled, F.lit(0)), room)
+    length = whole + F.when(is_short, part).otherwise(-part)
     n_blocks = F.greatest(F.ceil(F.col("shard_size") / F.col("block")), F.lit(1))
     start = choice(n_blocks, seed, "first block", "source", "shard") * F.col("block")
     figures = ["source", "shard", "shard_size", "source_size", "target"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwright.llm import jobs
 from foldwright.llm.frames import word_count
-from foldwright.llm.mixing import mix_sources, repeat_taken, sainte_lague
+from foldwright.llm.mixing import mix_sources, repeat_taken, sainte_lague, shard_quotas
 from tests.llm.corpus import ODD_TEXTS, by_key, words_of
 from tests.support import assert_same_rows, plan_of, read_rows, rows_of
 
@@ -73,6 +73,15 @@ def test_a_skewed_corpus_meets_its_targets_whatever_the_partitioning(table, any_
     assert_same_rows(mix_sources(docs.repartition(7), (3, 1, 2), "size", budget=1.5), rows_of(mixed))
 
 
+def test_a_tiny_source_leaves_the_block_size_alone_and_still_meets_its_target(table):
+    rows = [(0, "tiny", 300), *((key, "abc"[key % 3], 10**7 + key) for key in range(1, 301))]
+    shards = table("shard long, source string, shard_size long", rows)
+    assert {row.block for row in shard_quotas(shards, (3, 1, 2), 1.5, 2, 1024).collect()} == {1024}
+    weights = {"tiny": 1e-7, "a": 1, "b": 1, "c": 1}
+    totals = mix_sources(table(SIZES, rows), weights, "size").groupBy("source", "target").agg(F.sum("taken")).collect()
+    assert [taken - round(target) for _, target, taken in totals] == [0] * 4 and min(row[2] for row in totals) == 100
+
+
 def test_named_weights_and_seeds_choose_the_documents(table):
     docs = table(SIZES, [(key, "abc"[key % 3], 10) for key in range(900)])
     first, second = (repeat_taken(mix_sources(docs, {"a": 3, "b": 1}, "size", 2 / 3, seed=seed)) for seed in (1, 2))
