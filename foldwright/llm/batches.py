@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ BATCH_BYTES = 8 * 2**20
 SLICE_BYTES = 2**18
 # What a row counts besides its text, so that a slice or a shard of empty texts is bounded too.
 ROW_BYTES = 64
+# Where a long text may be cut: before any character, or only before white space.
+AT_CHARACTER, AT_SPACE = rb"[^\x80-\xbf]", rb"[\x09-\x0d ]"
 # An odd 64-bit multiplier: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,6 +78,21 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def is_long_text(texts: pa.Array) -> bool:
+    """Whether a slice is a single text of more than ``SLICE_BYTES``, which is better handled in :func:`pieces`."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > SLICE_BYTES
+
+
+def pieces(text: pa.Array, cut_before: bytes) -> Iterator[pa.Array]:
+    """A slice of one text as consecutive ones of about ``SLICE_BYTES``, cut only before a match of a pattern."""
+    data, start, pattern = to_bytes(text)[0], 0, re.compile(cut_before)
+    while start < len(data):
+        cut = pattern.search(data.data, start + SLICE_BYTES)
+        stop = cut.start() if cut else len(data)
+        yield to_binaries(data[start:stop], np.array([0, stop - start])).view(pa.string())
+        start = stop
+
+
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -137,12 +155,17 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
 
-def window_hashes(items: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the row of every ``width`` consecutive items of one row. Its high bits are well mixed."""
-    count = max(len(items) - width + 1, 0)
-    hashes = np.full(count, width << 32, np.uint64)
+def running_hashes(items: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive items. Its high bits are well mixed."""
+    hashes = np.full(max(len(items) - width + 1, 0), width << 32, np.uint64)
     for step in range(width):
-        hashes += items[step : step + count]
+        hashes += items[step : step + len(hashes)]
         hashes *= GOLDEN
-    is_whole = rows[:count] == rows[width - 1 :]
-    return hashes[is_whole], rows[:count][is_whole]
+    return hashes
+
+
+def window_hashes(items: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the :func:`running_hashes` whose items are all of one row, and that row."""
+    hashes = running_hashes(items, width)
+    is_whole = rows[: len(hashes)] == rows[width - 1 :]
+    return hashes[is_whole], rows[: len(hashes)][is_whole]

@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 UNKNOWN_PRIOR = 1e-3
 # Languages times buckets. It bounds the matrix that is broadcast at 64 MB.
 MAX_MATRIX_CELLS = 2**24
+USUAL_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -44,19 +45,22 @@ def fit_language_model(
     text: str = "text",
     label: str = "lang",
     orders: Sequence[int] = (1, 2, 3),
-    bits: int = 16,
+    bits: int | None = None,
     smoothing: float = 0.1,
+    max_cells: int = MAX_MATRIX_CELLS,
 ) -> LanguageModel:
     """Count the n-grams of every whole labelled text.
 
     Rows with a null label or without a letter teach nothing, and repeated rows count each time. ``smoothing`` is
-    added to every count. More languages than ``MAX_MATRIX_CELLS`` allows at ``2**bits`` buckets raise a ValueError.
+    added to every count. There are ``2**bits`` buckets, and at most ``max_cells`` languages times buckets. By default
+    ``bits`` is 16, or as many as the languages leave room for; a given number that does not fit raises a ValueError.
     """
     samples = labelled.select(text_of(text).alias("text"), column(label).cast("string").alias("lang"))
     samples = samples.where(F.col("lang").isNotNull())
-    most = MAX_MATRIX_CELLS >> bits
-    if samples.select("lang").distinct().count() > most:
-        raise ValueError(f"{label} has more than {most} values; lower bits to make room for more")
+    n_languages = samples.select("lang").distinct().count()
+    bits = bits or min(max((max_cells // max(n_languages, 1)).bit_length() - 1, 1), USUAL_BITS)
+    if n_languages > max_cells >> bits:
+        raise ValueError(f"{label} has more than {max_cells >> bits} values; lower bits or raise max_cells")
 
     limit_batches(samples)
     partial = samples.mapInArrow(lambda batches: _count(batches, orders, bits), "lang string, bucket long, n double")
@@ -77,7 +81,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     The languages compete with one more class in which all n-grams are equally likely, so a text in an unknown script
     scores about 0. Ties go to the first language in sorted order. A null text or one without a letter is ``und`` with
-    score 0, and so is every text if the model has learned no language.
+    score 0, and so is every text if the model has learned no language. A very long text is counted a piece at a time.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     names = np.array(model.languages, dtype=object)

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwright.llm.batches import Words, run_bounds, run_sums, to_bytes, window_hashes
+from foldwright.llm.batches import (
+    AT_CHARACTER,
+    Words,
+    is_long_text,
+    pieces,
+    run_bounds,
+    run_sums,
+    running_hashes,
+    to_bytes,
+    window_hashes,
+)
 
 
 @dataclass(frozen=True)
@@ -36,9 +46,10 @@ class SparseRows:
 
 def char_ngram_counts(texts: pa.Array, orders: Sequence[int], bits: int) -> SparseRows:
     """Count each text's runs of ``orders`` code points in ``2**bits`` buckets."""
-    code_points = np.frombuffer(str(to_bytes(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
+    if is_long_text(texts):
+        return streamed_counts(map(_code_points, pieces(texts, AT_CHARACTER)), orders, bits)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32), pc.utf8_length(texts).to_numpy())
-    return _counts(code_points.astype(np.uint64), rows, len(texts), orders, bits)
+    return _counts(_code_points(texts), rows, len(texts), orders, bits)
 
 
 def word_ngram_counts(words: Words, n_texts: int, orders: Sequence[int], bits: int) -> SparseRows:
@@ -46,6 +57,23 @@ def word_ngram_counts(words: Words, n_texts: int, orders: Sequence[int], bits: i
     return _counts(words.hashes(), words.rows, n_texts, orders, bits)
 
 
+def streamed_counts(chunks: Iterable[np.ndarray], orders: Sequence[int], bits: int) -> SparseRows:
+    """The counts of one long text whose items come in chunks. Each chunk is read behind the end of the one before."""
+    counts, tail = np.zeros(2**bits), np.zeros(0, np.uint64)
+    for chunk in chunks:
+        items = np.concatenate([tail, chunk])
+        for order in orders:
+            fresh = items[max(len(tail) - order + 1, 0) :]
+            counts += np.bincount((running_hashes(fresh, order) >> (64 - bits)).astype(np.intp), minlength=2**bits)
+        tail = items[-max(orders) :]
+    buckets = np.flatnonzero(counts)
+    return SparseRows(np.array([0, len(buckets)]), buckets, counts[buckets])
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(str(to_bytes(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
 def _counts(items: np.ndarray, rows: np.ndarray, n_texts: int, orders: Sequence[int], bits: int) -> SparseRows:
     """Pack row and bucket into one number, so that a single sort both groups and counts them."""
     kind = np.uint32 if n_texts << bits < 2**32 else np.uint64

@@ -6,6 +6,8 @@ it has not seen. Scoring is one scan without a shuffle: rules and model share th
 
 from __future__ import annotations
 
+import io
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +24,20 @@ from pyspark.sql.types import StructField, StructType
 
 from foldwright.functions.columns import column
 from foldwright.functions.seeded import DEFAULT_SEED, seeded_hash, uniform
-from foldwright.llm.batches import Words, bounds_of, run_sums, slices, to_bytes, with_text_fields
+from foldwright.llm.batches import (
+    AT_SPACE,
+    Words,
+    bounds_of,
+    is_long_text,
+    pieces,
+    run_sums,
+    running_hashes,
+    slices,
+    to_bytes,
+    with_text_fields,
+)
 from foldwright.llm.frames import hashed_part, parts_for, text_of
-from foldwright.llm.ngrams import SparseRows, char_ngram_counts, word_ngram_counts
+from foldwright.llm.ngrams import SparseRows, char_ngram_counts, streamed_counts, word_ngram_counts
 from foldwright.runtime import checkpoint
 
 WORD_ORDERS, CHAR_ORDERS = (1, 2), (2, 3)
@@ -104,15 +117,16 @@ def judge_quality(
     - ``p_quality``: the calibrated probability of good quality;
     - ``base_failed``: too few words or too many repeated ones; and ``kept``: neither that, nor a low probability.
 
-    A null or empty text counts zero everywhere and is not kept.
+    A null or empty text counts zero everywhere and is not kept. A very long one is read a piece at a time, and needs
+    about 24 bytes a word besides itself.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights.reshape(2, -1))
     intercept = model.intercept
 
     def measure(texts: pa.Array) -> list[np.ndarray]:
-        words = Words.of(texts)
-        margin = intercept + sum(map(SparseRows.dot, _features(texts, words), weights.value))
-        return [*_measures(texts, words), 0.5 + 0.5 * np.tanh(margin / 2)]
+        measures, features = _describe(texts)
+        margin = intercept + sum(map(SparseRows.dot, features, weights.value))
+        return [*measures, 0.5 + 0.5 * np.tanh(margin / 2)]
 
     measured = with_text_fields(docs, text, f"{_MEASURES}, p_quality double", measure)
     failed = thresholds.fail(F.col("n_words"), F.col("n_repeat_words"))
@@ -144,11 +158,14 @@ def _platt_scaling(margins: DataFrame, n_bad: int, n_good: int) -> tuple[float,
     return (float(fitted.coefficients[0]), fitted.intercept) if fitted.coefficients[0] > 0 else (1.0, 0.0)
 
 
-def _features(texts: pa.Array, words: Words) -> list[SparseRows]:
-    return [
-        word_ngram_counts(words, len(texts), WORD_ORDERS, BITS).root_shares(),
-        char_ngram_counts(texts, CHAR_ORDERS, BITS).root_shares(),
-    ]
+def _describe(texts: pa.Array) -> tuple[list[np.ndarray], list[SparseRows]]:
+    """The ``_MEASURES`` of a slice of texts, and their word and character features."""
+    n_words, word_chars, n_repeat_words, words = (_count_long_text if is_long_text(texts) else _count_words)(texts)
+    data, bounds = to_bytes(texts)
+    each_text = np.split(data, bounds[1:-1])
+    n_symbols = np.array([np.count_nonzero(marks) for marks in np.split(_SYMBOLS[data], bounds[1:-1])])
+    measures = [n_words, word_chars, n_symbols, np.array(list(map(_duplicate_lines, each_text))), n_repeat_words]
+    return measures, [words.root_shares(), char_ngram_counts(texts, CHAR_ORDERS, BITS).root_shares()]
 
 
 def _vectorize(batches: Iterator[pa.RecordBatch], thresholds: Thresholds) -> Iterator[pa.RecordBatch]:
@@ -157,9 +174,7 @@ def _vectorize(batches: Iterator[pa.RecordBatch], thresholds: Thresholds) -> Ite
     for whole in batches:
         for rows in slices(whole["text"]):
             batch = whole[rows]
-            split = Words.of(batch["text"])
-            words, chars = _features(batch["text"], split)
-            n_words, *_, n_repeat_words = _measures(batch["text"], split)
+            (n_words, *_, n_repeat_words), (words, chars) = _describe(batch["text"])
             row_numbers = np.arange(batch.num_rows)
             order = np.argsort(np.r_[words.per_entry(row_numbers), chars.per_entry(row_numbers)], kind="stable")
             bounds = (words.bounds + chars.bounds).astype(np.int32)
@@ -175,22 +190,36 @@ def _vectorize(batches: Iterator[pa.RecordBatch], thresholds: Thresholds) -> Ite
             yield vectorized.filter(~thresholds.fail(n_words, n_repeat_words))
 
 
-def _measures(texts: pa.Array, words: Words) -> list[np.ndarray]:
+def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
+    """Per text: its words, their characters, the repeated ones, and their n-grams."""
+    words = Words.of(texts)
     n_words = np.bincount(words.rows, minlength=len(texts))
-    word_bounds = bounds_of(n_words)
-    data, byte_bounds = to_bytes(texts)
-    return [
-        n_words,
-        run_sums(pc.utf8_length(words.vocabulary).to_numpy()[words.codes], word_bounds),
-        np.diff(np.searchsorted(np.flatnonzero(_SYMBOLS[data]), byte_bounds)),
-        np.array([_duplicate_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()]),
-        run_sums(_is_in_repeated_triple(words), word_bounds),
-    ]
-
-
-def _duplicate_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-    return len(lines) - len(set(lines))
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
+    sums = (run_sums(per_word, bounds_of(n_words)) for per_word in (lengths, _is_in_repeated_triple(words)))
+    return n_words, *sums, word_ngram_counts(words, len(texts), WORD_ORDERS, BITS)
+
+
+def _count_long_text(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
+    """Like :func:`_count_words`, keeping of each piece only the hashes of its words, by which triples are compared."""
+    chunks, word_chars = [], 0
+    for words in map(Words.of, pieces(text, AT_SPACE)):
+        chunks.append(words.hashes())
+        word_chars += pc.utf8_length(words.vocabulary).to_numpy()[words.codes].sum()
+    n_words, ngrams = sum(map(len, chunks)), streamed_counts(chunks, WORD_ORDERS, BITS)
+    triples = running_hashes(np.concatenate(chunks), 3)
+    chunks = np.array_split(triples, len(chunks))
+
+    ordered = np.sort(triples)
+    is_again = ordered[1:] == ordered[:-1]
+    repeated = ordered[1:][is_again & np.diff(is_again, prepend=False)]
+    starts = np.concatenate([repeated.searchsorted(some) < repeated.searchsorted(some, "right") for some in chunks])
+    n_repeat_words = np.count_nonzero(np.pad(starts, (0, 2)) | np.pad(starts, 1) | np.pad(starts, (2, 0)))
+    return np.array([n_words]), np.array([word_chars]), np.array([n_repeat_words]), ngrams
+
+
+def _duplicate_lines(text: np.ndarray) -> int:
+    lines = Counter(line.rstrip(b"\n") for line in io.BytesIO(text) if not line.isspace())
+    return lines.total() - len(lines)
 
 
 def _is_in_repeated_triple(words: Words) -> np.ndarray:

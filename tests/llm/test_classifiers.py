@@ -3,16 +3,21 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from foldwright.llm import jobs, language
+from foldwright.llm import batches, jobs, language, quality
+from foldwright.llm.batches import GOLDEN
 from foldwright.llm.language import fit_language_model, identify_language, keep_identified
-from foldwright.llm.quality import fit_quality_model, judge_quality
+from foldwright.llm.quality import QualityModel, fit_quality_model, judge_quality
 from foldwright.sources.tables import load
 from tests.llm.corpus import ODD_TEXTS, by_key, prose, words_of
 from tests.support import read_rows, tables_dir
@@ -71,13 +76,17 @@ def test_a_text_in_an_unknown_script_is_rejected(spark, documents, tiny_dir):
     assert [row.doc_id for row in keep_identified(documents(texts), fit_language_model(known)).collect()] == [0]
 
 
-def test_nothing_or_too_much_to_learn(table, documents, monkeypatch):
+def test_nothing_or_too_much_to_learn(table, documents):
     model = fit_language_model(table(LABELLED, []))
     assert identify_language(documents(["words"]), model).collect() == [(0, "words", "und", 0.0)]
     assert keep_identified(documents([]), model).collect() == []
-    monkeypatch.setattr(language, "MAX_MATRIX_CELLS", 2**16)
     with pytest.raises(ValueError, match="more than 1 values"):
-        fit_language_model(table(LABELLED, [("a", "x"), ("b", "y")]))
+        fit_language_model(table(LABELLED, [("a", "x"), ("b", "y")]), bits=16, max_cells=2**16)
+
+
+def test_three_hundred_languages_are_told_apart(table):
+    samples = table(LABELLED, [(chr(0x4E00 + number) * 30, f"language {number}") for number in range(300)])
+    assert identify_language(samples, fit_language_model(samples)).where("lang_pred = lang").count() == 300
 
 
 def test_languages_are_right_on_held_out_documents_whose_labels_are_never_read(spark, data_dir, tmp_path):
@@ -102,6 +111,42 @@ def test_quality_measures_equal_plain_counting(table, documents):
     assert all(row["kept"] != row["base_failed"] and row["p_quality"] == 0.5 for row in found.values())
 
 
+def plain_probability(text: str, model: QualityModel) -> float:
+    words = [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)]
+    margin = model.intercept
+    for items, orders, weights in zip((words, list(map(ord, text))), ((1, 2), (2, 3)), model.weights.reshape(2, -1)):
+        counts = Counter(
+            reduce(lambda state, item: (state + item) * int(GOLDEN) % 2**64, items[at : at + size], size << 32) >> 49
+            for size in orders
+            for at in range(len(items) - size + 1)
+        )
+        margin += sum(weights[bucket] * math.sqrt(count / counts.total()) for bucket, count in counts.items())
+    return 1 / (1 + math.exp(-margin))
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 50, 2**18])
+def test_probabilities_equal_plain_hashing_in_pieces_of_any_size(documents, monkeypatch, slice_bytes):
+    monkeypatch.setattr(batches, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(quality, "with_text_fields", partial(batches.with_text_fields, slice_bytes=slice_bytes))
+    draw = random.Random(4)
+    texts = [*ODD_TEXTS[1:], *(prose(draw, size, "é # 日").replace("# #", "\n") for size in range(0, 200, 7))]
+    model = QualityModel(np.random.default_rng(0).normal(size=2**16), 0.3)
+    found = by_key(judge_quality(documents(texts), model))
+    for key, text in enumerate(texts):
+        assert found_measures(found[key]) == plain_measures(text)
+        assert found[key]["p_quality"] == pytest.approx(plain_probability(text, model), rel=1e-9)
+
+
+def test_a_very_long_text_needs_only_a_few_times_its_size():
+    text = pa.array([(prose(random.Random(5), 100_000) + "\n") * 15])
+    tracemalloc.start()
+    quality._describe(text)
+    language._features(text, (1, 2, 3), 16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * text.nbytes
+
+
 def test_one_class_of_labels_gives_its_smoothed_share(table, documents):
     docs = documents([*(prose(random.Random(key), 60) for key in range(4)), None, "too short to learn from"])
     labels = [(0, 1), (0, 1), (1, 1), (2, None), (3, 7), (4, 0), (5, 0), (None, 0), (99, 0)]
