@@ -5,28 +5,38 @@ a few megabytes. A block sends each of its distinct shingles once, packed into o
 buckets add up the counts and send one byte back for each. So even a shingle that is in every document costs its bucket
 only one entry per block.
 
+With millions of buckets, a block would have just one shingle for each, and nothing to pack. So nobody sends to more
+than ``FAN_OUT`` others: beyond that, relays add up the counts of many senders for a range of buckets and pass them on.
+
 Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from foldwright.functions.numeric import quotient
 from foldwright.llm.batches import Words, bounds_of, run_bounds, to_binaries, to_bytes, window_hashes
 from foldwright.llm.frames import hashed_part, task_count
 
 BLOCK_BYTES = 4 * 2**20
 BUCKET_BYTES = 8 * 2**20
+FAN_OUT = 4096
 SHINGLE_TYPE = np.dtype("<u8")
 _COUNT_TYPE = np.dtype("<u2")
 _KEY_TYPE = np.dtype("<u4")
 # Frequencies are ranked in so many steps per doubling. Rank 0 means that no other document has the shingle.
 _RANKS_PER_DOUBLING = 6
+_REPLIES = "bucket long, sender long, ranks binary"
 
 
 def ordered_sets(texts: DataFrame, skipped: DataFrame, n_bytes: int, width: int, threshold: Fraction) -> DataFrame:
@@ -42,20 +52,43 @@ def ordered_sets(texts: DataFrame, skipped: DataFrame, n_bytes: int, width: int,
     blocks, buckets = task_count(texts, n_bytes, BLOCK_BYTES), task_count(texts, n_bytes, BUCKET_BYTES)
     # A skipped id travels to its text's block as a row without text, which saves shuffling the texts for a join.
     marked = texts.unionByName(skipped.select("id"), allowMissingColumns=True)
-    in_blocks = marked.withColumn("block", hashed_part(blocks, "id")).repartition("block")
+    in_blocks = marked.withColumn("block", hashed_part(blocks, "id").cast("long")).repartition("block")
 
-    def send(block: pa.Table) -> pa.Table:
-        return _counts_by_bucket(block, width, buckets)
+    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        _, shingles, _ = _shingles(block, width)
+        runs = run_bounds(shingles)
+        return shingles[runs[:-1]], np.diff(runs)
 
     def describe(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _describe(block, replies, width, threshold)
 
-    counts = in_blocks.groupBy("block").applyInArrow(send, "bucket int, sender int, keys binary, counts binary")
-    ranks = counts.groupBy("bucket").applyInArrow(_rank, "bucket int, sender int, ranks binary")
+    ranks = _exchange(in_blocks.groupBy("block"), tally, fan_outs(buckets))
     schema = "id long, size long, n_unique long, prefix array<long>, shared binary"
     return in_blocks.groupBy("block").cogroup(ranks.groupBy("sender")).applyInArrow(describe, schema)
 
 
+def fan_outs(buckets: int) -> list[int]:
+    """To how many others each level of senders sends, in as few levels as reach at least so many buckets."""
+    levels = next(levels for levels in count(1) if FAN_OUT**levels >= buckets)
+    return [min(math.ceil(buckets ** (1 / levels)), FAN_OUT)] * levels
+
+
+def _exchange(senders: GroupedData, tally: Callable[[pa.Table], tuple], fans: list[int], ranges: int = 1) -> DataFrame:
+    """The ranks of the shingles that ``tally`` finds in each group, all of which lie in one of ``ranges``."""
+    (fan, *later), buckets = fans, ranges * fans[0]
+
+    def send(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return _messages(key[0], *tally(rows), buckets, SHINGLE_TYPE if later else _KEY_TYPE)
+
+    messages = senders.applyInArrow(send, "bucket long, sender long, keys binary, counts binary")
+    if not later:
+        return messages.groupBy("bucket").applyInArrow(_rank, _REPLIES)
+    relay = quotient("sender", buckets) * buckets + F.col("bucket")
+    relays = messages.withColumn("relay", relay).repartition("relay").groupBy("relay")
+    replies = _exchange(relays, lambda received: _summed(received, SHINGLE_TYPE)[:2], later, buckets)
+    return relays.cogroup(replies.groupBy("sender")).applyInArrow(_pass_back, _REPLIES)
+
+
 def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's ids, and its distinct pairs of shingle and place in those ids, sorted by shingle, then place."""
     skipped = block["id"].filter(block["text"].is_null())
@@ -78,39 +111,50 @@ def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return ids, distinct[pairs >> 32], pairs & 0xFFFFFFFF
 
 
-def _counts_by_bucket(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    """The high half of a hash picks the bucket and the low half is its key there, so each bucket gets one run."""
-    _, shingles, _ = _shingles(block, width)
-    runs = run_bounds(shingles)
-    distinct = shingles[runs[:-1]]
-    bucket = ((distinct >> 32) * buckets >> 32).astype(np.int32)
+def _messages(sender: pa.Scalar, shingles: np.ndarray, counts: np.ndarray, buckets: int, key: np.dtype) -> pa.Table:
+    """The high half of a hash picks the bucket, which thus gets one run of the shingles and needs only the rest."""
+    bucket = ((shingles >> 32) * buckets >> 32).astype(np.int64)
     bounds = run_bounds(bucket)
-    counts = np.minimum(np.diff(runs), np.iinfo(_COUNT_TYPE).max).astype(_COUNT_TYPE)
     return pa.table(
         {
             "bucket": bucket[bounds[:-1]],
-            "sender": pa.repeat(block["block"][0], len(bounds) - 1),
-            "keys": to_binaries(distinct.astype(_KEY_TYPE), bounds),
-            "counts": to_binaries(counts, bounds),
+            "sender": pa.repeat(sender, len(bounds) - 1),
+            "keys": to_binaries(shingles.astype(key), bounds),
+            "counts": to_binaries(np.minimum(counts, np.iinfo(_COUNT_TYPE).max).astype(_COUNT_TYPE), bounds),
         }
     )
 
 
+def _summed(messages: pa.Table, key: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some messages, their total counts, and which of them each entry has."""
+    keys, counts = (to_bytes(messages[name].combine_chunks())[0] for name in ("keys", "counts"))
+    distinct, numbers = np.unique(keys.view(key), return_inverse=True)
+    return distinct, np.bincount(numbers, counts.view(_COUNT_TYPE)), numbers
+
+
 def _rank(bucket: pa.Table) -> pa.Table:
     """Shingles with equal keys are counted together. That only moves them back in the order, alike for every block."""
-    keys, byte_bounds = to_bytes(bucket["keys"].combine_chunks())
-    counts, _ = to_bytes(bucket["counts"].combine_chunks())
-    _, numbers = np.unique(keys.view(_KEY_TYPE), return_inverse=True)
-    frequencies = np.bincount(numbers, counts.view(_COUNT_TYPE))
+    _, frequencies, numbers = _summed(bucket, _KEY_TYPE)
     ranks = np.minimum(np.ceil(_RANKS_PER_DOUBLING * np.log2(frequencies)), 255).astype(np.uint8)
-    replies = to_binaries(ranks[numbers], byte_bounds // _KEY_TYPE.itemsize)
-    return bucket.select(["bucket", "sender"]).append_column("ranks", replies)
+    return _reply(bucket, ranks[numbers])
+
+
+def _pass_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+    return _reply(messages, _replied(replies)[_summed(messages, SHINGLE_TYPE)[2]])
+
+
+def _reply(messages: pa.Table, ranks: np.ndarray) -> pa.Table:
+    bounds = bounds_of(pc.binary_length(messages["counts"]).to_numpy()) // _COUNT_TYPE.itemsize
+    return messages.select(["bucket", "sender"]).append_column("ranks", to_binaries(ranks, bounds))
+
+
+def _replied(replies: pa.Table) -> np.ndarray:
+    return to_bytes(replies.sort_by("bucket")["ranks"].combine_chunks())[0]
 
 
 def _describe(block: pa.Table, replies: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     ids, shingles, places = _shingles(block, width)
-    replied, _ = to_bytes(replies.sort_by("bucket")["ranks"].combine_chunks())
-    ranks = np.repeat(replied, np.diff(run_bounds(shingles)))
+    ranks = np.repeat(_replied(replies), np.diff(run_bounds(shingles)))
     sizes = np.bincount(places, minlength=len(ids))
     n_unique = np.bincount(places[ranks == 0], minlength=len(ids))
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)

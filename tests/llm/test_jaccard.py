@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -12,7 +13,7 @@ from foldwright.llm import components, jaccard, jobs, shingles
 from foldwright.llm.components import connected_components
 from foldwright.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, all_pairs_components, prose, shingle_set
-from tests.support import assert_matches_sql, assert_same_rows, sql_file
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_file
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:
@@ -138,3 +139,22 @@ def test_contraction_of_loops_repeats_nulls_and_extreme_ids(table):
 def test_the_job_matches_its_sql(spark, tiny_dir):
     job = jobs.near_duplicate_classes
     assert_matches_sql(job(spark, tiny_dir), sql_file(job).read_text(), tiny_dir)
+
+
+@pytest.mark.parametrize("fan_out", [8, 4])
+def test_relays_give_the_same_order_as_sending_to_every_bucket(table, monkeypatch, fan_out):
+    draw = random.Random(6)
+    texts = table("id long, text string", [(key, prose(draw, draw.randint(0, 60), "a b")) for key in range(900)])
+
+    def described():
+        return rows_of(shingles.ordered_sets(texts, texts.limit(0), 64 * shingles.BUCKET_BYTES, 3, Fraction(4, 5)))
+
+    direct = described()
+    monkeypatch.setattr(shingles, "FAN_OUT", fan_out)
+    assert math.prod(shingles.fan_outs(64)) == 64 and set(shingles.fan_outs(64)) == {fan_out}
+    assert sorted(described()) == sorted(direct) and any(prefix for *_, prefix, _ in direct)
+
+
+def test_a_block_sends_few_rows_even_for_a_hundred_terabytes():
+    buckets = 10**14 // shingles.BUCKET_BYTES
+    assert max(shingles.fan_outs(buckets)) <= 4096 and math.prod(shingles.fan_outs(buckets)) >= buckets
