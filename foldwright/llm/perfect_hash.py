@@ -22,8 +22,16 @@ def bucket_count(n_keys: int) -> int:
 
 def slot_of(fingerprint: np.ndarray | int, pilot: int, n_keys: int) -> np.ndarray | int:
     """The slot of a key, or of an array of keys, under its bucket's pilot. A negative pilot is the slot, inverted."""
-    if pilot < 0:
-        return ~pilot
+    return ~pilot if pilot < 0 else _scattered(fingerprint, pilot, n_keys)
+
+
+def slots_of(fingerprints: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
+    """:func:`slot_of` for many keys, each with its own pilot."""
+    scattered = _scattered(fingerprints.astype(np.uint64), pilots.astype(np.uint64), n_keys)
+    return np.where(pilots < 0, ~pilots, scattered.astype(np.intp))
+
+
+def _scattered(fingerprint: np.ndarray | int, pilot: np.ndarray | int, n_keys: int) -> np.ndarray | int:
     mixed = (fingerprint + (pilot * _INCREMENT & _MASK)) & _MASK
     mixed = (mixed ^ mixed >> 30) * _FIRST_MULTIPLIER & _MASK
     mixed = (mixed ^ mixed >> 27) * _SECOND_MULTIPLIER & _MASK

@@ -1,6 +1,7 @@
 """Token ids as raw binary shards, with a minimal perfect hash index from document keys to their place.
 
-A store is a folder of:
+A store is a folder with ``store.json``, the layout. That is written last, and names the subfolder of the export that
+finished, so one that crashed can simply be run again. The subfolder holds:
 
 ``tokens/<shard>.bin``
     Ids only, little-endian, 16 bits each if the vocabulary allows and 32 otherwise. In name order the files hold all
@@ -9,8 +10,6 @@ A store is a folder of:
     One part of the index: its number of keys, the pilots of a perfect hash, and one ``SLOT`` record per key.
 ``catalog/``
     A Parquet table of the keys, which the index itself does not hold.
-``store.json``
-    The layout. It is written last, so a store without it is unfinished.
 
 Looking up a key reads one pilot, one slot and the ids, whatever the size of the store. The slot's fingerprint
 tells a stored key from an absent one. Tasks reach the folder through PyArrow's file systems.
@@ -19,24 +18,26 @@ tells a stored key from an absent one. Tasks reach the folder through PyArrow's
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from foldwright.functions.columns import column
-from foldwright.llm.batches import limit_batches, slices, text_bytes
+from foldwright.llm.batches import bounds_of, limit_batches, run_bounds, slices, text_bytes, to_binaries
 from foldwright.llm.files import file_system, new_file
-from foldwright.llm.frames import task_count, text_of, with_fields
-from foldwright.llm.perfect_hash import PILOT_TYPE, bucket_count, find_pilots, slot_of
+from foldwright.llm.frames import task_count, text_of, unused_name, with_fields
+from foldwright.llm.perfect_hash import PILOT_TYPE, bucket_count, find_pilots, slot_of, slots_of
 from foldwright.llm.tokenizing import ENCODE_BYTES, ID_TYPE, Encoder, per_worker, plain_tokenizer, read_vocabulary
 from foldwright.operators.joins import lookup
 from foldwright.operators.sequences import sequences
@@ -48,13 +49,16 @@ KEYS_PER_PART = 1_000_000
 OPEN_FILES = 128
 SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<u8"), ("offset", "<u8"), ("n_tokens", "<u4"), ("shard", "<u4")])
 _HEADER_TYPE = np.dtype("<u8")
-_ROWS_PER_REPLY = 256
+_PLACE = pa.struct(dict.fromkeys(("shard", "offset", "start", "n_tokens"), pa.int64()))
+# Documents of one shard are read together while they lie this close, up to so many ids at once.
+_SKIPPED_IDS, _IDS_PER_READ = 2**15, 2**20
 
 
 @dataclass(frozen=True)
 class Layout:
     """What ``store.json`` holds."""
 
+    export: str
     id_type: str
     index_parts: int
     n_documents: int
@@ -64,15 +68,16 @@ class Layout:
 def write_token_store(
     docs: DataFrame, folder: str, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> Layout:
-    """Encode all documents into a new store. If ``folder`` already holds one, a FileExistsError is raised.
+    """Encode all documents into a new store. If ``folder`` holds a finished one, a FileExistsError is raised.
 
     Each document ends in ``end_id``, so a null or empty text is one id. A null key comes first and can be looked up
     like any other. Rows that share a key are all stored and numbered as its ``copy`` 0, 1 and so on.
     """
     spark = docs.sparkSession
-    folder = qualified(spark, folder)
-    if exists(spark, literal_path(folder) + "/{tokens,index,catalog,store.json}"):
-        raise FileExistsError(f"{folder} already holds a token store")
+    root, export = qualified(spark, folder), f"export-{uuid.uuid4().hex[:12]}"
+    if exists(spark, literal_path(f"{root}/store.json")):
+        raise FileExistsError(f"{root} already holds a token store")
+    folder = f"{root}/{export}"
     definition = read_vocabulary(vocabulary)
     id_type = "<u2" if max(end_id, *plain_tokenizer(definition).get_vocab().values()) < 2**16 else "<u4"
 
@@ -81,45 +86,61 @@ def write_token_store(
     _catalog(placed).hint("rebalance").write.parquet(f"{folder}/catalog")
     catalog = spark.read.parquet(literal_path(f"{folder}/catalog"))
     n_documents, n_tokens = catalog.agg(F.count("*"), F.sum("n_tokens")).first()
-    layout = Layout(id_type, task_count(docs, n_documents, KEYS_PER_PART), n_documents, n_tokens or 0)
+    layout = Layout(export, id_type, task_count(docs, n_documents, KEYS_PER_PART), n_documents, n_tokens or 0)
     _write_index(catalog, folder, layout.index_parts)
-    with new_file(folder, "store.json") as file:
+    with new_file(root, "store.json") as file:
         file.write(json.dumps(asdict(layout)).encode())
     return layout
 
 
 def fetch_tokens(wanted: DataFrame, folder: str, key: str = "doc_id", copy: str | None = None) -> DataFrame:
-    """Look each row's key up in a store, without a shuffle or a scan of the store.
+    """Look each row's key up in a store, without a scan of it.
+
+    The rows are grouped by index part and then by shard, so a task opens each file once and reads it in order.
 
     Adds ``start`` (the ids of all documents before it), ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit
     numbers); all are null for a key that is not stored. The column ``copy`` chooses among rows stored under one key.
     """
     folder = qualified(wanted.sparkSession, folder)
-    reply = pa.struct({"start": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary()})
+    layout = TokenStore(folder).layout
 
-    @F.arrow_udf("start long, n_tokens long, token_ids binary")
-    def stored_tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(from_arrow_type(_PLACE))
+    def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store = TokenStore(folder)
+        for hashes in batches:
+            parts, *numbers = (field.to_numpy() for field in hashes.flatten())
+            for start, stop in pairwise(run_bounds(parts)):
+                yield store.locate(parts[start], *(own[start:stop] for own in numbers))
 
-        def fetch(name: str | None, number: int) -> tuple:
-            found = store.get(name, number)
-            return (found[0], len(found[1]), found[1].astype(ID_TYPE).tobytes()) if found else (None, None, None)
+    @F.arrow_udf("binary")
+    def stored_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store = TokenStore(folder)
+        for places in batches:
+            shards, offsets, _, lengths = (field.fill_null(-1).to_numpy() for field in places.flatten())
+            for start, stop in pairwise(run_bounds(shards)):
+                if shards[start] < 0:
+                    yield pa.nulls(stop - start, pa.binary())
+                else:
+                    yield from store.read(shards[start], offsets[start:stop], lengths[start:stop])
 
-        for keys, copies in batches:
-            for first in range(0, len(keys), _ROWS_PER_REPLY):
-                rows = slice(first, first + _ROWS_PER_REPLY)
-                yield pa.array(list(map(fetch, keys[rows].to_pylist(), copies[rows].to_pylist())), reply)
+    name, file = unused_name(wanted, "entry"), unused_name(wanted, "file")
+    entry = F.col(name)
 
-    arguments = column(key).cast("string"), column(copy) if copy else F.lit(0)
-    return with_fields(wanted, stored_tokens.asNondeterministic()(*arguments))
+    def in_file_order(rows: DataFrame, entries: Column, field: str) -> DataFrame:
+        grouped = rows.withColumn(name, entries).withColumn(file, entry[field]).hint("rebalance", file)
+        return grouped.sortWithinPartitions(file, name).drop(file)
+
+    by_part = in_file_order(wanted, _key_hashes(key, column(copy) if copy else F.lit(0), layout.index_parts), "part")
+    by_shard = in_file_order(by_part, located.asNondeterministic()(entry), "shard")
+    ids = stored_ids.asNondeterministic()(entry)
+    return by_shard.withColumns({"start": entry["start"], "n_tokens": entry["n_tokens"], "token_ids": ids}).drop(name)
 
 
 def read_token_store(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """Every stored document, found through the index: ``key``, ``copy`` and the columns of :func:`fetch_tokens`."""
-    catalog = spark.read.parquet(literal_path(f"{qualified(spark, folder)}/catalog"))
-    shards = (catalog.agg(F.max("shard")).first()[0] or 0) + 1
-    in_file_order = catalog.repartitionById(shards, "shard").sortWithinPartitions("start")
-    return fetch_tokens(in_file_order.select(F.col("key").alias(key), "copy"), folder, key, "copy")
+    folder = qualified(spark, folder)
+    catalog = spark.read.parquet(literal_path(f"{folder}/{TokenStore(folder).layout.export}/catalog"))
+    return fetch_tokens(catalog.select(F.col("key").alias(key), "copy"), folder, key, "copy")
 
 
 class TokenStore:
@@ -129,9 +150,11 @@ class TokenStore:
         self.files, self.root = file_system(folder)
         with self.files.open_input_stream(f"{self.root}/store.json") as file:
             self.layout = Layout(**json.loads(file.read()))
+        self.root += f"/{self.layout.export}"
         self.id_type = np.dtype(self.layout.id_type)
         self._shard = lru_cache(OPEN_FILES)(self._open_shard)
         self._part = lru_cache(OPEN_FILES)(self._open_part)
+        self._whole_part = lru_cache(1)(self._read_part)
 
     def get(self, key: str | int | None, copy: int = 0) -> tuple[int, np.ndarray] | None:
         """The number of ids before a document and its own ids, or None if the key is not stored."""
@@ -148,6 +171,34 @@ class TokenStore:
             return None
         return start, _read(self._shard(shard), self.id_type, offset, n_tokens)
 
+    def locate(self, part: int, bucket_hashes: np.ndarray, fingerprints: np.ndarray) -> pa.StructArray:
+        """The ``_PLACE`` of many keys of one index part, which is read whole for them; null for absent keys."""
+        pilots, slots = self._whole_part(part)
+        if not len(slots):
+            return pa.nulls(len(fingerprints), _PLACE)
+        found = slots[slots_of(fingerprints, pilots[bucket_hashes % len(pilots)], len(slots))]
+        is_absent = pa.array(found["fingerprint"] != fingerprints.astype(np.uint64))
+        fields = [found[name].astype(np.int64) for name in _PLACE.names]
+        return pa.StructArray.from_arrays(fields, fields=list(_PLACE), mask=is_absent)
+
+    def read(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[pa.Array]:
+        """The ids of documents at ascending offsets of one shard, as 32-bit numbers. Near ones share a read."""
+        ends = offsets + lengths
+        is_apart = (offsets[1:] - ends[:-1] > _SKIPPED_IDS) | (np.diff(np.cumsum(lengths) // _IDS_PER_READ) > 0)
+        is_apart |= np.diff(offsets // _IDS_PER_READ) > 0
+        for rows in np.split(np.arange(len(offsets)), np.flatnonzero(is_apart) + 1):
+            first = offsets[rows[0]]
+            ids = _read(self._shard(shard), self.id_type, first, ends[rows[-1]] - first)
+            wanted = [ids[start:stop] for start, stop in zip(offsets[rows] - first, ends[rows] - first, strict=True)]
+            yield to_binaries(np.concatenate(wanted, dtype=ID_TYPE), bounds_of(lengths[rows]))
+
+    def _read_part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        index, n_keys = self._part(part)
+        if not n_keys:
+            return np.zeros(0, PILOT_TYPE), np.zeros(0, SLOT)
+        pilots = _read(index, PILOT_TYPE, 0, bucket_count(n_keys), skip=_HEADER_TYPE.itemsize)
+        return pilots, _read(index, SLOT, 0, n_keys, skip=_HEADER_TYPE.itemsize + pilots.nbytes)
+
     def _open_shard(self, shard: int) -> pa.NativeFile:
         return self.files.open_input_file(f"{self.root}/{_shard_name(shard)}")
 
@@ -196,12 +247,6 @@ def _catalog(placed: DataFrame) -> DataFrame:
 
 def _write_index(catalog: DataFrame, folder: str, parts: int) -> None:
     """Deal the keys to parts of bounded size, and build the perfect hash of each part in one task."""
-    hashes = pa.struct({"part": pa.int32(), "bucket_hash": pa.int64(), "fingerprint": pa.int64()})
-
-    @F.arrow_udf("part int, bucket_hash long, fingerprint long")
-    def key_hashes(keys: pa.Array, copies: pa.Array) -> pa.Array:
-        entries = zip(keys.to_pylist(), copies.to_pylist(), strict=True)
-        return pa.array([_hash_key(key, copy, parts) for key, copy in entries], hashes)
 
     def write(entries: pa.Table) -> pa.Table:
         buckets = entries["bucket_hash"].to_numpy() % bucket_count(entries.num_rows)
@@ -214,10 +259,21 @@ def _write_index(catalog: DataFrame, folder: str, parts: int) -> None:
                 file.write(section.tobytes())
         return entries.select(["part"]).slice(0, 1)
 
-    entries = with_fields(catalog, key_hashes(F.col("key").cast("string"), "copy")).drop("key", "copy")
+    entries = with_fields(catalog, _key_hashes("key", F.col("copy"), parts)).drop("key", "copy")
     entries.groupBy("part").applyInArrow(write, "part int").write.format("noop").mode("append").save()
 
 
+def _key_hashes(key: str, copy: Column, parts: int) -> Column:
+    hashes = pa.struct({"part": pa.int32(), "bucket_hash": pa.int64(), "fingerprint": pa.int64()})
+
+    @F.arrow_udf(from_arrow_type(hashes))
+    def key_hashes(keys: pa.Array, copies: pa.Array) -> pa.Array:
+        entries = zip(keys.to_pylist(), copies.to_pylist(), strict=True)
+        return pa.array([_hash_key(name, number, parts) for name, number in entries], hashes)
+
+    return key_hashes(column(key).cast("string"), copy)
+
+
 def _hash_key(key: str | int | None, copy: int, parts: int) -> tuple[int, int, int]:
     """A key's index part, the hash that picks its bucket there, and its 63-bit fingerprint."""
     digest = xxhash.xxh3_128_intdigest((f"{copy}" if key is None else f"{copy}:{key}").encode())

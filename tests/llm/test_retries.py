@@ -57,7 +57,7 @@ def test_a_store_is_whole_if_its_writers_die_before_or_after_renaming(
     token_store.write_token_store(documents(texts), str(tmp_path), vocabulary_path(BYTES), end_id=2)
 
     wanted, store = [[*token_ids(BYTES, text), 2] for text in texts], token_store.TokenStore(str(tmp_path))
-    shards = [np.fromfile(shard, "<u2") for shard in sorted(tmp_path.glob("tokens/*.bin"))]
+    shards = [np.fromfile(shard, "<u2") for shard in sorted(tmp_path.glob("*/tokens/*.bin"))]
     assert np.array_equal(np.concatenate(shards), np.concatenate(wanted))
     assert [store.get(key)[1].tolist() for key in range(len(texts))] == wanted
 

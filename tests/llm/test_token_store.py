@@ -39,7 +39,7 @@ def test_shards_hold_the_raw_ids_in_key_order_and_the_index_finds_each(table, tm
     docs = table("doc_id long, text string", keyed.items()).withColumns({"key": F.lit("x"), "start": F.lit(1)})
     layout = write_token_store(docs, str(folder), vocabulary_path(BYTES), end_id=2)
 
-    shards = sorted((folder / "tokens").iterdir())
+    shards = sorted((folder / layout.export / "tokens").iterdir())
     stream = np.concatenate([np.fromfile(shard, "<u2") for shard in shards]).tolist()
     assert len(shards) > 4 and layout.index_parts > 4 and layout.n_tokens == len(stream)
     store, start = TokenStore(str(folder)), 0
@@ -67,6 +67,31 @@ def test_null_repeated_and_text_keys_and_wide_ids_survive_the_round_trip(spark,
     assert_same_rows(found, [(key, str([*token_ids(BYTES, text), 2**20])) for key, text in rows])
 
 
+def test_a_crashed_export_is_run_again_and_read_back_opening_each_part_once(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "KEYS_PER_PART", 5)
+    monkeypatch.setattr(token_store, "OPEN_FILES", 2)
+    monkeypatch.setattr(token_store, "_IDS_PER_READ", 100)
+    texts, folder = [prose(random.Random(key), key % 20) for key in range(400)], str(tmp_path / "store")
+    with monkeypatch.context() as doomed, pytest.raises(ZeroDivisionError):
+        doomed.setattr(token_store, "_write_index", lambda *_: 1 / 0)
+        write_token_store(documents(["another corpus"]), folder, vocabulary_path(BYTES), end_id=2)
+    write_token_store(documents(texts), folder, vocabulary_path(BYTES), end_id=2)
+
+    part_name, log = token_store._part_name, tmp_path / "opened"
+
+    def logged_name(part):
+        with log.open("a") as file:
+            file.write(f"{part}\n")
+        return part_name(part)
+
+    monkeypatch.setattr(token_store, "_part_name", logged_name)
+    stored = by_key(read_token_store(spark, folder))
+    found = [np.frombuffer(stored[key]["token_ids"], "<u4").tolist() for key in range(len(texts))]
+    assert found == [[*token_ids(BYTES, text), 2] for text in texts]
+    opened = log.read_text().split()
+    assert len(opened) == len(set(opened)) > 70
+
+
 def test_an_empty_table_gives_an_empty_store(spark, documents, tmp_path):
     assert write_token_store(documents([]), str(tmp_path), vocabulary_path(BYTES), end_id=2).n_tokens == 0
     assert read_token_store(spark, str(tmp_path)).collect() == [] and TokenStore(str(tmp_path)).get(0) is None
