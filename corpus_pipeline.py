@@ -6,16 +6,18 @@ return the columns of ``documents``. :func:`run` stores each result as Parquet,
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.llm import jobs
-from foldwright.llm.frames import whole_row, word_count
+from foldwright.llm.frames import text_of, whole_row, word_count
 from foldwright.llm.jaccard import drop_near_duplicates
 from foldwright.llm.language import fit_language_model, keep_identified
 from foldwright.llm.mixing import mix_sources, repeat_taken
 from foldwright.llm.packing import pack_documents
-from foldwright.llm.secret_scan import corpus_samples, find_secrets, fit_secret_model
+from foldwright.llm.secret_scan import find_secrets
 from foldwright.llm.tokenizing import vocabulary_path
 from foldwright.runtime import spread
 from foldwright.sources.outputs import Outputs
@@ -25,10 +27,16 @@ from foldwright.sources.tables import load
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
 
-    Null texts and texts without a letter go. A document without a label stays if its language is recognised.
+    Null texts and texts without a letter go. A document without a label stays if its language is recognised. If no
+    document has a label, none can be judged: all with a letter stay, and a warning says so. Repeated rows stay or go
+    together, and a very long text is judged whole.
     """
     docs = spread(docs, "doc_id")
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if model.languages:
+        return keep_identified(docs, model)
+    warnings.warn("no document has a language to learn from, so none is dropped for its language", stacklevel=2)
+    return docs.where(text_of("text").rlike(r"\pL"))
 
 
 def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,16 +48,22 @@ def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: s
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker and correct ``n_chars``. Documents without one stay exactly as they are."""
+    """Replace every secret with a marker and correct ``n_chars``. Documents without one stay exactly as they are.
+
+    So do null and empty texts. Every row gives one row, repeated ones too.
+    """
     rows = spread(docs, "doc_id").select(whole_row(docs), "text")
-    cleaned = find_secrets(rows, fit_secret_model(corpus_samples(docs)))
+    cleaned = find_secrets(rows, jobs.secret_model(docs, sf_dir))
     n_chars = F.length("redacted").cast(docs.schema["n_chars"].dataType)
     changed = F.col("row").withField("text", F.col("redacted")).withField("n_chars", n_chars)
     return cleaned.select(F.when(F.size("secrets") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until each source has its share of the words. Texts without words go."""
+    """Drop and repeat whole documents until each source has its share of the words. Texts without words go.
+
+    A null source is a source of its own, and repeated rows are drawn like different documents.
+    """
     rows = docs.select(whole_row(docs), "doc_id", "source", word_count("text").alias("size"))
     mixed = mix_sources(rows, jobs.MIX_WEIGHTS, "size", jobs.MIX_BUDGET, jobs.MIX_PASSES)
     return repeat_taken(mixed).select("row.*")

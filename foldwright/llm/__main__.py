@@ -4,6 +4,7 @@ from foldwright.__main__ import main
 from foldwright.llm import jobs
 
 JOBS = (
+    jobs.revisit_resolution,
     jobs.page_texts,
     jobs.language_predictions,
     jobs.quality_verdicts,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwright.llm import secret_scan
 from foldwright.llm.frames import text_of, word_count
 from foldwright.llm.jaccard import jaccard_components
-from foldwright.llm.language import fit_language_model, identify_language
+from foldwright.llm.language import MAX_MATRIX_CELLS, fit_language_model, identify_language
 from foldwright.llm.lexical_search import ranked_search
 from foldwright.llm.mixing import mix_sources
 from foldwright.llm.packing import best_fit, cut_pieces, shard_count
@@ -16,10 +16,14 @@ from foldwright.llm.page_diff import extract_main_text
 from foldwright.llm.prefix_trie import prefix_trie, with_ending_digests
 from foldwright.llm.quality import fit_quality_model, judge_quality
 from foldwright.llm.search import quantize, top_k_search
+from foldwright.llm.secret_samples import corpus_samples
 from foldwright.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from foldwright.llm.token_store import read_token_store, write_token_store
 from foldwright.llm.tokenizing import encode, vocabulary_path
+from foldwright.llm.warc import parse_records, resolve_revisits
+from foldwright.llm.warc_files import attach_payloads, read_warc
 from foldwright.runtime import checkpoint, spread
+from foldwright.sources.files import exists
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
 
@@ -32,10 +36,24 @@ QUERY_STRIDE, NEIGHBORS, QUANTIZATION_SCALE = 50, 5, 256
 MATCHES_PER_ITEM = 50
 
 
+def revisit_resolution(spark: SparkSession, warc_dir: str) -> DataFrame:
+    """Resolve every not-modified revisit in a folder of WARC files to its earlier response, with headers and body."""
+    return attach_payloads(resolve_revisits(parse_records(read_warc(spark, warc_dir)))).drop("original_location")
+
+
+def secret_model(docs: DataFrame, data_dir: str) -> secret_scan.SecretModel:
+    """The chains for a corpus, also trained on the ``value`` and ``is_random`` of any table ``secret_samples``."""
+    samples = corpus_samples(docs)
+    if exists(docs.sparkSession, f"{data_dir}/secret_samples.parquet"):
+        own = load(docs.sparkSession, data_dir, "secret_samples")
+        samples = samples.union(own.select("value", F.col("is_random").cast("boolean")))
+    return secret_scan.fit_secret_model(samples)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the secrets in every document, with a digest of those that the fixed patterns found."""
     docs = _documents(spark, data_dir, "text")
-    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_model(secret_scan.corpus_samples(docs)))
+    found = secret_scan.find_secrets(docs, secret_model(docs, data_dir))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -80,11 +98,11 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_fit(pieces, SEQUENCE_TOKENS, ["doc_id", "piece"], shard_count(load(spark, data_dir, "documents")))
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_predictions(spark: SparkSession, data_dir: str, max_cells: int = MAX_MATRIX_CELLS) -> DataFrame:
     """Learn the languages from four fifths of the documents and predict all; ``held_out`` marks the other fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = _documents(spark, data_dir, "text", "lang").withColumn("held_out", held_out)
-    model = fit_language_model(docs.where(~F.col("held_out")))
+    model = fit_language_model(docs.where(~F.col("held_out")), max_cells=max_cells)
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 

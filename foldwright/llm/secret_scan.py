@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import bind, column, positions
-from foldwright.functions.seeded import DEFAULT_SEED, seeded_hash
+from foldwright.functions.columns import column, positions
+from foldwright.functions.seeded import DEFAULT_SEED, uniform
 from foldwright.llm.batches import bounds_of, run_sums, with_text_fields
 from foldwright.llm.frames import text_of
+from foldwright.runtime import checkpoint
 
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_-"
-MIN_ASSIGNED_CHARS = 12
+MIN_ASSIGNED_CHARS, MIN_RANDOM_CHARS = 12, 16
 SCAN_BYTES = 2**22
 _PATTERNS = {
     ASSIGN: r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -34,16 +35,6 @@ _PATTERNS = {
 }
 _TOKEN_CHARS = r"A-Za-z0-9+/_-"
 _RESULTS = "secrets array<struct<kind string, start int, end int, score double>>, redacted string"
-# The alphabets in which keys are commonly issued.
-_KEY_ALPHABETS = (
-    string.hexdigits[:16],
-    string.hexdigits[:16].upper(),
-    string.ascii_uppercase + string.digits,
-    string.ascii_lowercase + string.digits,
-    string.ascii_letters,
-    ALPHABET[:64],
-    ALPHABET[:62] + "_-",
-)
 # Each symbol's code is its place in the alphabet. The code after the last stands before the start of a string.
 _START, _SYMBOLS = "^", len(ALPHABET) + 1
 _CODES = np.array([(ALPHABET + _START).find(chr(byte)) for byte in range(128)])
@@ -55,6 +46,7 @@ class SecretModel:
     """``log_ratios[a, b, c]``: the log of how much likelier c is after a, b in a random string than in a name."""
 
     log_ratios: np.ndarray
+    min_score: float = 1.0
 
     def scores(self, tokens: list[str]) -> np.ndarray:
         """The log-likelihood ratio per character of some non-empty strings over ``ALPHABET``."""
@@ -65,16 +57,26 @@ class SecretModel:
 
 
 def fit_secret_model(
-    samples: DataFrame, value: str = "value", label: str = "is_random", backoff: float = 20.0
+    samples: DataFrame,
+    value: str = "value",
+    label: str = "is_random",
+    backoff: float = 20.0,
+    held_out_share: float = 0.1,
+    false_alarms: float = 0.001,
+    seed: int = DEFAULT_SEED,
 ) -> SecretModel:
-    """Train both second-order chains on all labelled strings.
+    """Train both second-order chains on labelled strings, and choose their threshold on a share that is held out.
+
+    At most ``false_alarms`` of the long ordinary strings among those exceed it. Without long ones of both classes, it
+    is 1. ``secret_samples`` makes samples for those who have none.
 
     Characters outside ``ALPHABET`` are skipped, and rows with a null are ignored. Each chain leans on its next shorter
     context with the weight of ``backoff`` observations. If a class has no sample, the model finds nothing.
     """
     clean = F.regexp_replace(text_of(value), f"[^{_TOKEN_CHARS}]", "")
     labelled = samples.select(clean.alias("value"), column(label).cast("boolean").alias("is_random")).dropna()
-    steps = labelled.select("*", F.explode(positions(F.length("value"))).alias("place"))
+    labelled, is_held_out = checkpoint(labelled), uniform(seed, "secret threshold", "value") < held_out_share
+    steps = labelled.where(~is_held_out).select("*", F.explode(positions(F.length("value"))).alias("place"))
     gram = F.substring(F.concat(F.lit(_START * _CONTEXT), "value"), F.col("place") + 1, _CONTEXT + 1)
     # At most two rows for each of the 67**3 trigrams.
     found = steps.groupBy("is_random", gram.alias("gram")).count().toArrow()
@@ -85,38 +87,16 @@ def fit_secret_model(
     if not counts.any(axis=(1, 2, 3)).all():
         return SecretModel(np.zeros(counts.shape[1:], np.float32))
     ordinary, random = (_transition_probabilities(table, backoff) for table in counts)
-    return SecretModel(np.log(random / ordinary).astype(np.float32))
-
-
-def corpus_samples(
-    docs: DataFrame, text: str = "text", max_documents: int = 1000, max_pairs: int = 40_000, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Labelled strings (``value``, ``is_random``) for a corpus that comes without any.
-
-    The ordinary ones are pairs of the corpus's own neighbouring words, joined in the styles of program identifiers, so
-    that the long words of its languages are not taken for keys. The random ones are drawn from the usual key alphabets.
-    Each class has at most ``max_pairs`` rows, from a seeded sample of at most ``max_documents`` distinct texts.
-    """
-    texts = docs.select(text_of(text).alias("text")).withColumn("draw", seeded_hash(seed, "secret sample", "text"))
-    draws = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
-    chosen = texts.join(F.broadcast(draws), "draw").select("text").distinct()
-    # Whole words only, so that no part of a key that lies in the corpus is learned as ordinary.
-    word = r"(?<![A-Za-z0-9+/])(?:[A-Za-z][a-z]+|[A-Z]{2,12})(?![A-Za-z0-9+/])"
-    words = chosen.select(F.regexp_extract_all("text", F.lit(word), 0).alias("first"))
-    words = words.withColumn("second", F.slice("first", 2, F.size("first")))
-    pairs = words.select(F.inline(F.arrays_zip("first", "second"))).dropna().distinct()
-    pairs = pairs.withColumn("draw", seeded_hash(seed, "word pair", "first", "second")).orderBy("draw").limit(max_pairs)
-    pairs = pairs.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    both = F.create_map(F.lit(False), _identifier("first", "second", F.col("draw")), F.lit(True), _random_key("draw"))
-    return pairs.select(F.explode(both).alias("is_random", "value"))
+    log_ratios = np.log(random / ordinary).astype(np.float32)
+    return SecretModel(log_ratios, _threshold(labelled.where(is_held_out), log_ratios, false_alarms))
 
 
 def find_secrets(
     docs: DataFrame,
     model: SecretModel,
     text: str = "text",
-    min_chars: int = 16,
-    min_score: float = 1.0,
+    min_chars: int = MIN_RANDOM_CHARS,
+    min_score: float | None = None,
     marker: str = "[REDACTED]",
 ) -> DataFrame:
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``, ``score``) found in the whole text.
@@ -127,12 +107,13 @@ def find_secrets(
     - ``assign``: a word such as ``password`` or ``api_key`` with a value of 12 characters or more, and that value;
     - ``access``: ``AKIA`` and at least 14 more capitals or digits; ``hex``: at least 16 lower-case hex digits;
     - ``random``: a run of at least ``min_chars`` of ``ALPHABET``, not inside another span, whose log-likelihood ratio
-      per character exceeds ``min_score``. Only these have a score.
+      per character exceeds ``min_score``, by default the model's. Only these have a score.
 
     Also adds ``redacted``: the text with ``marker`` in place of each stretch of overlapping spans. A text without
     spans, or null, is there as it is.
     """
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
+    min_score = model.min_score if min_score is None else min_score
 
     def scan(texts: pa.Array) -> tuple[list[list[tuple]], list[str | None]]:
         spans: list[list[tuple]] = [[] for _ in range(len(texts))]
@@ -164,38 +145,20 @@ def _transition_probabilities(trigrams: np.ndarray, backoff: float) -> np.ndarra
     return probabilities
 
 
-def _identifier(first: str, second: str, draw: Column) -> Column:
-    one, two = F.lower(first), F.lower(second)
-    number = F.pmod(F.shiftright(draw, 8), F.lit(2100))
-    date = F.date_add(F.make_date(F.lit(1990), F.lit(1), F.lit(1)), (number * 7).cast("int"))
-    styles = [
-        F.concat(one, two),
-        F.concat(F.initcap(one), two),
-        F.concat(one, F.initcap(two)),
-        F.concat(F.initcap(one), F.initcap(two)),
-        F.upper(F.concat(one, two)),
-        F.upper(F.concat_ws("_", one, two)),
-        F.concat_ws("_", one, two),
-        F.concat_ws("-", one, two),
-        F.concat_ws("/", F.lit(""), one, two, number),
-        F.concat(one, F.lit("_"), two, number),
-        F.concat_ws("-", date, one, two),
-    ]
-    return _one_of(styles, draw)
-
-
-def _random_key(draw: str, n_chars: int = 20) -> Column:
-    def spell(alphabet: Column) -> Column:
-        def char(place: Column) -> Column:
-            return F.substring(alphabet, (F.pmod(F.xxhash64(draw, place), F.length(alphabet)) + 1).cast("int"), 1)
-
-        return F.array_join(F.transform(positions(F.lit(n_chars)), char), "")
+def _threshold(held_out: DataFrame, log_ratios: np.ndarray, false_alarms: float) -> float:
+    """Half-way from the score that few ordinary strings exceed to the one that nearly all random ones do, if higher."""
+    shared = held_out.sparkSession.sparkContext.broadcast(log_ratios)
 
-    return bind(_one_of([F.lit(alphabet) for alphabet in _KEY_ALPHABETS], F.col(draw)), spell)
+    @F.arrow_udf("double")
+    def score(values: pa.Array) -> pa.Array:
+        return pa.array(SecretModel(shared.value).scores(values.to_pylist()))
 
+    def level(among: Column, share: float) -> Column:
+        return F.percentile_approx(F.when(among, F.col("score")), share, 100_000)
 
-def _one_of(options: list[Column], draw: Column) -> Column:
-    return F.elt((F.pmod(draw, F.lit(len(options))) + 1).cast("int"), *options)
+    scored = held_out.where(F.length("value") >= MIN_RANDOM_CHARS).withColumn("score", score("value"))
+    ordinary, random = scored.agg(level(~F.col("is_random"), 1 - false_alarms), level(F.col("is_random"), 0.02)).first()
+    return SecretModel.min_score if None in (ordinary, random) else max(ordinary, (ordinary + random) / 2, 0.0)
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

@@ -3,7 +3,7 @@
 A crawler that gets "304 Not Modified" stores a ``revisit`` record without a body. The page is that of the latest
 earlier full response for the same URL, provided that the validators of both agree, and its headers are the stored
 ones as freshened by the revisit (RFC 9111, sections 3.2 and 4.3.4). Everything here is a column expression, and
-bodies are not shuffled unless :func:`attach_payloads` asks for them.
+no body is shuffled: ``warc_files.attach_payloads`` fetches them from the files afterwards.
 """
 
 from __future__ import annotations
@@ -50,13 +50,13 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
 
     Returns ``record_id``, ``warc_type``, ``target_uri``, ``warc_date`` (UTC), ``profile`` and ``payload_digest``; and
     of an HTTP block ``http_status``, ``http_headers`` (``name`` in lower case and ``value``, in order) and ``payload``.
-    What is absent or unreadable is null, and no row is lost.
+    What is absent or unreadable is null, and no row is lost. A ``location`` column is kept.
     """
     # In Latin-1 every byte is one character, so places in the decoded text are places in the bytes.
     heads = F.split(F.substring_index(F.decode("data", _LATIN_1), _BLANK_LINE, 2), _BLANK_LINE)
     # Spark does not copy a generator's input into later filters, so each record is parsed once.
-    parts = raw.select(F.explode(F.array(column(record).cast("binary"))).alias("data"))
-    parts = parts.select("data", F.inline(F.transform(F.array(heads), _parsed_heads)))
+    parts = raw.select(_location(raw), F.explode(F.array(column(record).cast("binary"))).alias("data"))
+    parts = parts.select("*", F.inline(F.transform(F.array(heads), _parsed_heads)))
 
     payload_bytes = header("warc", "content-length").try_cast("int") - F.col("head_bytes")
     payload = F.substring("data", F.col("block_start") + F.col("head_bytes") + 1, payload_bytes)
@@ -72,6 +72,7 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
         "http_status",
         "http_headers",
         F.when(F.col("http_status").isNotNull(), payload).alias("payload"),
+        "location",
     )
 
 
@@ -87,9 +88,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``unverified``: the revisit names a validator, but none that the response has too;
     - ``resolved``.
 
-    ``original_id`` and ``original_date`` name that latest response; of several at one instant, the highest id. Only
-    resolved rows have ``payload_digest``, ``payload_bytes`` and the merged ``http_headers``. Repeated revisits each
-    give a row, and repeated responses count once.
+    ``original_id``, ``original_date`` and ``original_location`` name that latest response; of several at one instant,
+    the highest id. Only resolved rows have ``payload_digest``, ``payload_bytes`` and the merged ``http_headers``.
+    Repeated revisits each give a row, and repeated responses count once.
     """
     is_full = (F.col("warc_type") == "response") & F.col("http_status").isin(*FULL_STATUSES)
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").rlike(NOT_MODIFIED_PROFILE)
@@ -97,7 +98,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     captures = records.where(is_full | is_revisit).select(
         canonical_url("target_uri").alias("url"),
         is_full.alias("is_full"),
-        *("warc_date", "record_id", "target_uri", "http_headers", "payload_digest", payload_bytes),
+        *("warc_date", "record_id", "target_uri", "http_headers", "payload_digest", payload_bytes, _location(records)),
     )
     revisits = _with_latest_response(checkpoint(captures))
 
@@ -116,17 +117,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         resolved["payload_digest"].alias("payload_digest"),
         resolved["payload_bytes"].alias("payload_bytes"),
         merged.alias("http_headers"),
+        original["location"].alias("original_location"),
     )
 
 
-def attach_payloads(resolved: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the original's ``payload`` to the rows of :func:`resolve_revisits`; null unless they are resolved."""
-    responses = records.where(F.col("warc_type") == "response")
-    bodies = responses.groupBy(F.col("record_id").alias("original_id")).agg(F.max("payload").alias("payload"))
-    joined = lookup(resolved.drop("payload"), bodies, ["original_id"])
-    return joined.withColumn("payload", F.when(F.col("status") == "resolved", F.col("payload")))
-
-
 def canonical_url(url: ColumnRef) -> Column:
     """One spelling for URLs that name the same resource; null for text that is no absolute URL.
 
@@ -160,6 +154,10 @@ def merge_headers(stored: ColumnRef, fresh: ColumnRef) -> Column:
     return bind(updates, merge)
 
 
+def _location(records: DataFrame) -> Column:
+    return F.col("location") if "location" in records.columns else F.lit(None).cast("string").alias("location")
+
+
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The as-of join: every revisit with the ``original`` before it, or null.
 
@@ -168,7 +166,7 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     """
     order = ["url", "warc_date", "is_full", "record_id"]
     ranged = checkpoint(captures.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    stored = F.struct("url", "warc_date", "record_id", "payload_digest", "payload_bytes", "http_headers")
+    stored = F.struct("url", "warc_date", "record_id", "payload_digest", "payload_bytes", "http_headers", "location")
     response = F.when(F.col("is_full") & F.col("url").isNotNull() & F.col("warc_date").isNotNull(), stored)
 
     lasts = ranged.groupBy("range").agg(F.max(response).alias("last"))

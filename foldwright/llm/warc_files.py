@@ -4,43 +4,86 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foldwright.llm.batches import ROW_BYTES
 from foldwright.llm.files import file_system
 from foldwright.sources.files import list_files
 
 BATCH_BYTES = 4 * 2**20
+_LOCATION = ["file", "number"]
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One uncompressed ``record`` per row, from all ``.warc`` and ``.warc.gz`` files below ``folder``.
 
-    Files are streamed, so their size does not matter. A file that is no archive or that breaks off within a record
-    fails the job, since a lost response would silently resolve later revisits to an older one.
+    Its ``location`` is its ``file`` and its ``number`` there. Files are streamed, so their size does not matter. A file
+    that is no archive or that breaks off within a record fails the job, since a lost response would silently resolve
+    later revisits to an older one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, location = file_system(path)
-            with files.open_input_stream(location) as stream:
-                for record in _records(io.BufferedReader(stream), path):
-                    pending.append(record)
-                    size += len(record)
-                    if size >= BATCH_BYTES:
-                        yield pa.record_batch([pa.array(pending, pa.binary())], ["record"])
-                        pending, size = [], 0
-        yield pa.record_batch([pa.array(pending, pa.binary())], ["record"])
+            done = 0
+            for records in _batched(_records(path)):
+                place = [pa.repeat(path, len(records)), pa.array(range(done, done + len(records)))]
+                yield pa.record_batch({"record": records, "location": pa.StructArray.from_arrays(place, _LOCATION)})
+                done += len(records)
 
-    return list_files(spark, folder, "*.{warc,warc.gz}").select("path").mapInArrow(read, "record binary")
+    archives = list_files(spark, folder, "*.{warc,warc.gz}").select("path")
+    return archives.mapInArrow(read, "record binary, location struct<file: string, number: long>")
 
 
-def _records(stream: BinaryIO, path: str) -> Iterator[bytes]:
+def attach_payloads(resolved: DataFrame) -> DataFrame:
+    """Add the original's ``payload`` to what ``resolve_revisits`` made of these files; null unless it is resolved.
+
+    No body is shuffled. The revisits go to the files of their originals instead, and a task streams each file once for
+    all of them. The many revisits of one original are shared between tasks.
+    """
+
+    def payloads_at(locations: Iterable[dict | None]) -> Iterator[bytes | None]:
+        for file, own in groupby(locations, lambda location: location and location["file"]):
+            records, number = enumerate(_records(file)), -1
+            for location in own:
+                while location and number < location["number"]:
+                    number, record = next(records)
+                yield location and b"".join(record.split(b"\r\n\r\n", 2)[2:])
+
+    @F.arrow_udf("binary")
+    def payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _batched(payloads_at(location for batch in batches for location in batch.to_pylist()))
+
+    source = F.when(F.col("status") == "resolved", F.col("original_location"))
+    by_file = resolved.withColumn("payload", source["file"]).hint("rebalance", "payload").sortWithinPartitions(source)
+    return by_file.withColumn("payload", payloads.asNondeterministic()(source))
+
+
+def _batched(values: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    pending, size = [], 0
+    for value in values:
+        pending.append(value)
+        size += len(value or b"") + ROW_BYTES
+        if size >= BATCH_BYTES:
+            yield pa.array(pending, pa.binary())
+            pending, size = [], 0
+    if pending:
+        yield pa.array(pending, pa.binary())
+
+
+def _records(path: str) -> Iterator[bytes]:
+    files, location = file_system(path)
+    with files.open_input_stream(location) as stream:
+        yield from _split_records(io.BufferedReader(stream, BATCH_BYTES), path)
+
+
+def _split_records(stream: BinaryIO, path: str) -> Iterator[bytes]:
     while head := stream.readline():
         if head.isspace():
             continue

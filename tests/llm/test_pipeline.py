@@ -68,6 +68,13 @@ def test_the_mix_repeats_documents_and_every_copy_is_packed(results):
     assert Counter((row.doc_id, row.start, *np.frombuffer(row.token_ids, "<u4").tolist()) for row in pieces) == expected
 
 
+def test_a_corpus_without_labels_is_not_dropped(spark, table):
+    docs = table(DOCUMENTS, [(1, "some words", None, "x", 10), (2, "12", None, "x", 2)])
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert list(by_key(corpus_pipeline.keep_known_languages(spark, docs, ""))) == [1]
+
+
+@pytest.mark.filterwarnings("ignore:no document has a language")
 @pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), (0, 1, 2, 0, 2))))
 def test_each_stage_takes_empty_tables_and_rows_of_nulls(spark, table, stage, n_rows):
     assert stage(spark, table(DOCUMENTS, []), "").collect() == []

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from foldwright.llm.warc import attach_payloads, canonical_url, parse_records, resolve_revisits
+from foldwright.llm import jobs
+from foldwright.llm.warc import canonical_url, parse_records, resolve_revisits
 from foldwright.llm.warc_files import read_warc
 from tests.llm.corpus import by_key
-from tests.support import write_files
+from tests.support import assert_same_rows, write_files
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 PAGE = "http://example.com/"
@@ -93,8 +94,8 @@ def test_only_permitted_headers_are_merged_and_the_payload_is_the_originals(arch
     full = record("full", PAGE, 1, 200, *old, body=b"hello")
     revisit = record("again", "HTTP://EXAMPLE.com#x", 2, 304, *new)
     records = archive([full, full, revisit, revisit])
-    first, second = attach_payloads(resolve_revisits(records), records).collect()
-    assert first == second and (first.original_id, first.payload_bytes, first.payload) == ("full", 5, b"hello")
+    first, second = resolve_revisits(records).collect()
+    assert first == second and (first.original_id, first.payload_bytes) == ("full", 5)
     merged = ["content-type: text/html", "content-length: 5", "server: old", "set-cookie: b", "set-cookie: c", "age: 7"]
     assert [": ".join(field) for field in first.http_headers] == merged
 
@@ -125,13 +126,26 @@ def test_an_empty_archive_has_no_revisits(archive):
     assert resolve_revisits(archive([])).collect() == []
 
 
+def test_the_job_gives_each_resolved_revisit_its_own_body_and_the_others_none(spark, tmp_path):
+    assert jobs.revisit_resolution(spark, str(tmp_path)).collect() == []
+    bodies = [b"\r\n\r\n\xff" * number for number in range(30)]
+    full = [record(f"full {at}", f"{PAGE}{at}", 1, 200, 'ETag: "a"', body=body) for at, body in enumerate(bodies)]
+    revisits = [record(f"{at} on {day}", f"{PAGE}{at}", day, 304) for at in range(0, 30, 2) for day in (2, 3, 3)]
+    revisits += [record("early", f"{PAGE}4", 0, 304), record("stale", f"{PAGE}4", 2, 304, 'ETag: "b"')]
+    files = {f"{part}.warc.gz": gzip.compress(b"".join([*full[part::3], full[8]])) for part in range(3)}
+    write_files(tmp_path, files | {"later.warc": b"".join(revisits)})
+    expected = [(f"{at} on {day}", "resolved", bodies[at]) for at in range(0, 30, 2) for day in (2, 3, 3)]
+    expected += [("early", "no_earlier_response", None), ("stale", "validator_mismatch", None)]
+    assert_same_rows(jobs.revisit_resolution(spark, str(tmp_path)).select("record_id", "status", "payload"), expected)
+
+
 def test_revisits_are_resolved_across_plain_and_compressed_files(spark, tmp_path):
     body = b"WARC/1.1\r\nContent-Length: 1\r\n\r\n" * 200_000
     crawl = [record("other", PAGE + "x", 1, 200), record("full", PAGE, 1, 200, body=body), record("last", PAGE, 9, 200)]
     revisit = record("again", PAGE, 2, 304)
     write_files(tmp_path, {"a b/1.warc.gz": b"".join(map(gzip.compress, crawl)), "2.warc": revisit, "notes.txt": "x"})
     records = parse_records(read_warc(spark, str(tmp_path)))
-    (row,) = attach_payloads(resolve_revisits(records), records).collect()
+    (row,) = jobs.revisit_resolution(spark, str(tmp_path)).collect()
     assert records.count() == 4 and (row.original_id, row.payload) == ("full", body)
 
     write_files(tmp_path, {"cut.warc": crawl[1][:900]})
