@@ -11,6 +11,7 @@ one segment for one group, and only k hits per query leave it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,17 @@ from pyspark.sql.types import IntegralType
 
 from foldwright.functions.columns import ColumnRef, column, positions
 from foldwright.functions.numeric import is_finite
+from foldwright.llm.batches import run_bounds
 from foldwright.llm.frames import hashed_part, parts_for, task_count
 from foldwright.operators.ordering import sort_and_number, top_k
 
 # The most vector components of either side in one task.
 TILE_VALUES = 2**22
 BLOCK_DOCUMENTS = 32
-# Sums of whole numbers below this are exact in doubles and in longs. Larger ones are formed as Python integers.
-_EXACT_BELOW = {"f": 2.0**52, "i": 2.0**62}
+# The most pairs of a query and a block that are searched side by side.
+BOUNDS_AT_ONCE = 2**19
+# Sums of whole numbers below this are exact in doubles. Larger ones are formed as Python integers.
+_EXACT_BELOW = 2.0**52
 _LONG = np.iinfo(np.int64)
 # Bounds are summed in floating point; this share of their magnitude is added so that rounding cannot lower them.
 _ROUNDING_MARGIN = 1e-9
@@ -37,7 +41,7 @@ _ROUNDING_MARGIN = 1e-9
 def quantize(vector: ColumnRef, scale: float) -> Column:
     """``floor(scale * x)`` for each component, as a double so that any size fits; null if one is null or not finite."""
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
-    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_BELOW["f"], F.floor(x)).otherwise(x))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_BELOW, F.floor(x)).otherwise(x))
     return F.when(F.forall(scaled, is_finite), floors)
 
 
@@ -74,11 +78,13 @@ def top_k_search(
 
     def search(rows: pa.Table) -> pa.Table:
         index = BlockIndex(*_dense(rows.filter(pc.invert(rows["is_query"])), n_terms))
+        query_ids, weights = _dense(rows.filter(rows["is_query"]), n_terms)
         hits = [np.zeros((4, 0), np.int64)]
-        for query_id, weights in zip(*_dense(rows.filter(rows["is_query"]), n_terms), strict=True):
-            ids, scores = index.best(weights, k, query_id if skip_own else None)
+        for first in range(0, len(query_ids), index.queries_at_once):
+            some = slice(first, first + index.queries_at_once)
+            askers, ids, scores = index.best(weights[some], k, query_ids[some] if skip_own else None)
             fitting = np.clip(scores, _LONG.min, _LONG.max)
-            hits.append(np.array([np.full(len(ids), query_id), ids, fitting, np.sign(scores - fitting)], np.int64))
+            hits.append(np.array([query_ids[some][askers], ids, fitting, np.sign(scores - fitting)], np.int64))
         return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score", "overflow"])
 
     by_tile = tiles.repartitionById(segments * groups, "tile").groupBy("tile")
@@ -99,46 +105,64 @@ class BlockIndex:
         self.is_filled, self.ids, self.forward = slots < len(ids), ids[members], vectors[members]
         self.extremes = np.hstack([self.forward.max(axis=1), self.forward.min(axis=1)]).astype(np.float64)
         self.magnitudes = np.abs(self.extremes).max(axis=1)
-
-    def best(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents, best first."""
-        ids = scores = np.zeros(0, np.int64)
-        bounds = self.upper_bounds(query)
-        for blocks in _growing_runs(np.argsort(-bounds)):
-            kth = scores[-1] if len(scores) == k else -np.inf
+        self.queries_at_once = max(BOUNDS_AT_ONCE // max(len(slots), 1), 1)
+
+    def best(self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None = None) -> list[np.ndarray]:
+        """Each query's ``k`` best documents, best first, as the query's place, the document's id and the score.
+
+        Every query goes down its own order of blocks and stops on its own. They take their steps side by side, so that
+        a block is scored for all who have reached it in one product.
+        """
+        bounds = self.upper_bounds(queries)
+        order = np.argsort(-bounds, axis=1)
+        leaders, kth = [np.zeros(0, np.int64)] * 3, np.full((len(queries), 1), -np.inf)
+        for run in _growing_runs(order.shape[1]):
             # A block whose bound equals the k-th score may still hold a tie with a smaller id.
-            blocks = blocks[bounds[blocks] >= kth]
-            if not len(blocks):
+            askers, steps = np.nonzero(np.take_along_axis(bounds, order[:, run], axis=1) >= kth)
+            if not len(askers):
                 break
-            found = self.score_blocks(blocks, query)
-            is_rival = self.is_filled[blocks] & (found >= kth)
-            if skipped_id is not None:
-                is_rival &= self.ids[blocks] != skipped_id
-            ids, scores = np.append(ids, self.ids[blocks][is_rival]), np.append(scores, found[is_rival])
-            leaders = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[leaders], scores[leaders]
-        return ids, scores
-
-    def upper_bounds(self, query: np.ndarray) -> np.ndarray:
-        """Per block: positive query weights times the term's maximum, plus negative ones times its minimum."""
-        weights = np.concatenate([np.maximum(query, 0), np.minimum(query, 0)]).astype(np.float64)
-        return self.extremes @ weights + _ROUNDING_MARGIN * self.magnitudes * np.abs(weights).sum()
-
-    def score_blocks(self, blocks: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The exact score of every document of some blocks, from their forward indexes."""
-        forward = self.forward[blocks]
-        if self.magnitudes[blocks].max() * np.abs(query.astype(np.float64)).sum() < _EXACT_BELOW[query.dtype.kind]:
-            return np.einsum("bdt,t->bd", forward, query).astype(np.int64)
-        as_integers = np.frompyfunc(int, 1, 1)
-        return as_integers(forward) @ as_integers(query)
-
-
-def _growing_runs(blocks: np.ndarray) -> Iterator[np.ndarray]:
-    """Hand out 1, 2, 4, ... blocks, up to 64 at once: an early stop wastes little, and a long search few calls."""
+            blocks = order[:, run][askers, steps]
+            found = self.score_blocks(blocks, queries, askers)
+            pairs, slots = np.nonzero(found.astype(np.float64) >= kth[askers])
+            rivals = askers[pairs], self.ids[blocks[pairs], slots], found[pairs, slots]
+            is_real = self.is_filled[blocks[pairs], slots]
+            if skipped_ids is not None:
+                is_real &= rivals[1] != skipped_ids[rivals[0]]
+            askers, ids, scores = (np.append(old, new[is_real]) for old, new in zip(leaders, rivals, strict=True))
+            ranked = np.lexsort((ids, -scores, askers))
+            places = np.arange(len(ranked)) - np.searchsorted(askers[ranked], askers[ranked])
+            leaders, last = [field[ranked[places < k]] for field in (askers, ids, scores)], ranked[places == k - 1]
+            kth[askers[last], 0] = scores[last]
+        return leaders
+
+    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and block: positive weights times the term's maximum, plus negative ones times its minimum."""
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
+        return weights @ self.extremes.T + _ROUNDING_MARGIN * np.outer(np.abs(weights).sum(axis=1), self.magnitudes)
+
+    def score_blocks(self, blocks: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """For pairs of a block and a query's place: the exact score of every document in the block's forward index."""
+        weights = queries.astype(np.float64)
+        is_small = self.magnitudes[blocks] * np.abs(weights).sum(axis=1)[askers] < _EXACT_BELOW
+        scores = np.zeros((len(blocks), BLOCK_DOCUMENTS), np.int64)
+        by_block = np.flatnonzero(is_small)[np.argsort(blocks[is_small])]
+        for start, stop in pairwise(run_bounds(blocks[by_block]).tolist()):
+            pairs = by_block[start:stop]
+            scores[pairs] = weights[askers[pairs]] @ self.forward[blocks[pairs[0]]].T
+        if is_small.all():
+            return scores
+        scores, as_integers = scores.astype(object), np.frompyfunc(int, 1, 1)
+        for pair in np.flatnonzero(~is_small):
+            scores[pair] = as_integers(self.forward[blocks[pair]]) @ as_integers(queries[askers[pair]])
+        return scores
+
+
+def _growing_runs(n_blocks: int) -> Iterator[slice]:
+    """Hand out 1, 2, 4, ... blocks, up to 512 at once: an early stop wastes little, and a long search few calls."""
     start, size = 0, 1
-    while start < len(blocks):
-        yield blocks[start : start + size]
-        start, size = start + size, min(2 * size, 64)
+    while start < n_blocks:
+        yield slice(start, start + size)
+        start, size = start + size, min(2 * size, 512)
 
 
 def _in_segments(docs: DataFrame, segments: int, k: int) -> DataFrame:

@@ -46,8 +46,8 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(monkeypatch):
     vectors = np.repeat(draw.integers(-100, 100, (50, 32)), 64, axis=0) + draw.integers(-3, 4, (3200, 32))
     index, scored = BlockIndex(np.arange(3200), vectors), []
     score_blocks = index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda some, query: scored.extend(some) or score_blocks(some, query))
-    ids, _ = index.best(vectors[1000], 5)
+    monkeypatch.setattr(index, "score_blocks", lambda some, *rest: scored.extend(some) or score_blocks(some, *rest))
+    _, ids, _ = index.best(vectors[[1000]], 5)
     assert ids.tolist() == np.argsort(-(vectors @ vectors[1000]), kind="stable")[:5].tolist()
     assert len(scored) <= 3
 
