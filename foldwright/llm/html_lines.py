@@ -31,6 +31,8 @@ _FURNITURE_NAME = re.compile(
     re.IGNORECASE,
 )
 _HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|page|main|top|global)[-_]?)?(?:header|masthead)(?:$|\s)", re.IGNORECASE)
+# Python refuses numbers of thousands of digits. Eight are enough to tell that one is beyond all characters.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def text_lines(html: str) -> tuple[list[str], list[int]]:
@@ -40,7 +42,7 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
     of it are marked as furniture too.
     """
     reader = _LineReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")).replace("<!-->", "<!---->"))
     # Closing would turn a tag or a comment that the page breaks off in into text.
     if not re.match("<[A-Za-z/!?]", reader.rawdata):
         reader.close()
@@ -91,6 +93,10 @@ class _LineReader(HTMLParser):
         if not data.isspace():
             self._line_mark |= mark & ~PROSE if mark & _LINK and not mark & ARTICLE else mark
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do. Some versions of the base class raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if self._pieces and (line := " ".join("".join(self._pieces).split())):
             self.lines.append(line)

@@ -62,13 +62,23 @@ def test_long_sequences_are_aligned_whole():
         ("<div id=comments><article>reply</article></div><div>yes</div>", ["yes"]),
         ("<body class=sidebar><form><div>no</div><main><td>a<td>b</main></form>", ["a", "b"]),
         ("</div></p><p title='a>b'><b>never closed<br><p>cut off <a hre", ["never closed", "cut off"]),
+        (f"<![x]>a<![ b>&#{'0' * 5000}98;<!-->&#{'9' * 5000};", ["ab\ufffd"]),
         ("<nav>menu</nav><article></article><div>elsewhere</div>", []),
     ],
+    ids=lambda value: str(value)[:30],
 )
 def test_lines_and_furniture(markup, expected):
     assert [line for line, mark in zip(*text_lines(markup), strict=True) if not mark & FURNITURE] == expected
 
 
+def test_no_tag_soup_breaks_the_reader():
+    draw = random.Random(1)
+    soup = "< > </ <! <![ <!-- --> ]]> CDATA[ <? & &# &#x ; p <script> <a href= \" ' d800 0 / <li> <p> é".split()
+    for _ in range(20_000):
+        lines, marks = text_lines("".join(draw.choices([*soup, " "], k=draw.randint(1, 9))))
+        assert len(lines) == len(marks) and all(line.encode() and line == line.strip() for line in lines)
+
+
 @pytest.mark.parametrize("block_pages", [3, 10_000])
 def test_differencing_removes_the_templates_that_no_markup_gives_away(table, monkeypatch, block_pages):
     monkeypatch.setattr(page_diff, "BLOCK_PAGES", block_pages)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from foldwright.llm import jaccard, language, packing, token_store
+from foldwright.llm import jaccard, jobs, language, lexical_search, packing, page_diff, prefix_trie, token_store
 from foldwright.llm.tokenizing import vocabulary_path
 from tests.llm.corpus import BYTES, prose, token_ids
 from tests.support import assert_same_rows, rows_of
@@ -86,3 +86,19 @@ def test_the_links_of_a_dead_task_are_listed_once(documents, monkeypatch, crash)
     monkeypatch.setattr(jaccard, "_compare", crashing_at_the_end(jaccard._compare, crash))
     found = jaccard.jaccard_join(documents(["a b c d", "a b c d e", "x y", "Y X", "z"]), width=1)
     assert_same_rows(found.links, [(0, 1, 4, 5, 0.8), (2, 3, 2, 2, 1.0)])
+
+
+def test_the_shares_of_a_dead_shard_reach_the_skeleton_once(spark, tiny_dir, monkeypatch, crash):
+    undisturbed = rows_of(jobs.conversation_trie(spark, tiny_dir))
+    monkeypatch.setattr(prefix_trie, "_batches", crashing_at_the_end(prefix_trie._batches, crash))
+    assert_same_rows(jobs.conversation_trie(spark, tiny_dir), undisturbed)
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "step"),
+    [(jobs.benchmark_matches, lexical_search, "_add_contributions"), (jobs.page_texts, page_diff, "_difference")],
+)
+def test_a_step_that_dies_after_its_work_changes_nothing(spark, tiny_dir, monkeypatch, crash, job, module, step):
+    undisturbed, work = rows_of(job(spark, tiny_dir)), getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *arguments: (work(*arguments), crash())[0])
+    assert_same_rows(job(spark, tiny_dir), undisturbed)
