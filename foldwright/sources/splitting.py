@@ -27,6 +27,8 @@ from foldwright.runtime import literal_table, with_settings
 SMALLEST_PIECE_BYTES = 4 * 2**20
 # Pieces grow rather than exceed this number, which bounds the table of their borders that is broadcast.
 MAX_PIECES = 500_000
+# Options that concern only the cells of a record. Others, such as an encoding or comments, change what a line is.
+CELL_OPTIONS = {"dateFormat", "nanValue", "nullValue", "sep", "timestampFormat", "timestampNTZFormat"}
 _BORDERS = "_piece int, _header long, _opened_at long, _closed_at long, _reopened_at long"
 _BEYOND_ALL_LINES = 2**63 - 1
 
@@ -61,7 +63,7 @@ def read_in_pieces(
     scan = reader.text(paths, lineSep="\n").where(is_split(piece_bytes)).withColumnRenamed("value", "_text")
     carried = [*scan.columns[1:], *extra]
     cells = StructType([field for field in schema if field.name not in carried])
-    quotes = F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit(options.get("quote", '"'))))
+    quotes = F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit('"')))
     lines = scan.withColumns(
         {
             **extra,

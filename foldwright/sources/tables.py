@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from foldwright.functions.columns import ColumnRef, columns
 from foldwright.runtime import spread
 from foldwright.sources.files import scanned_path
-from foldwright.sources.splitting import SMALLEST_PIECE_BYTES, is_split, piece_size, read_in_pieces
+from foldwright.sources.splitting import CELL_OPTIONS, SMALLEST_PIECE_BYTES, is_split, piece_size, read_in_pieces
 
 # RFC 4180 quoting, with cells written exactly as they are.
 CSV_WRITE_OPTIONS = {
@@ -59,12 +59,12 @@ def read_csv(
     Large files are shared between tasks in pieces of at least ``smallest_piece`` bytes, even if their cells hold line
     breaks (see :mod:`splitting`). That takes two more scans of their lines, which turning ``multi_line`` off saves
     where no cell has one. Without ``schema`` the types are inferred, by one task per file. ``path_column`` adds each
-    row's file, and ``options`` go to Spark's parser.
+    row's file. ``options`` go to Spark's parser; with others than ``CELL_OPTIONS``, a file is read by one task.
     """
-    options = CSV_READ_OPTIONS | options
+    can_split, options = multi_line and options.keys() <= CELL_OPTIONS, CSV_READ_OPTIONS | options
     extra = {path_column: scanned_path()} if path_column else {}
     scan = spark.read.options(**options, multiLine=multi_line).csv(paths, schema=schema, inferSchema=schema is None)
-    if not multi_line:
+    if not can_split:
         return scan.withColumns(extra)
     total, largest = spark.read.format("binaryFile").load(paths).agg(F.sum("length"), F.max("length")).first()
     piece_bytes = piece_size(spark, total or 0, smallest_piece)

@@ -77,7 +77,7 @@ def decide_per_bar(
     usable = usable.withColumns({name: _to_ticks(name, kind) for name, kind in clocks.items()})
     added = {**dict.fromkeys(averages or {}, F.lit(0.0)), "_is_new": F.lit(True), "_block": F.lit(0)}
     blocks = usable.groupBy(column(names.key)).transformWithStateInPandas(
-        _BarHistory(names, history, averages or {}), usable.withColumns(added).schema, "append", "none"
+        _BarHistory(usable.columns, names, history, averages or {}), usable.withColumns(added).schema, "append", "none"
     )
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def decide_per_bar(
 class _BarHistory(StatefulProcessor):
     """Turns a series' arrivals into numbered blocks of accepted bars, of which the leading ones are not ``_is_new``."""
 
-    def __init__(self, names: BarColumns, history: int, averages: Mapping[str, int]):
-        self.names, self.history, self.averages = names, history, averages
+    def __init__(self, fields: Sequence[str], names: BarColumns, history: int, averages: Mapping[str, int]):
+        self.fields, self.names, self.history, self.averages = fields, names, history, averages
         self.sorted_bars, self.block_bars = SORTED_BARS, BLOCK_BARS
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -103,7 +103,8 @@ class _BarHistory(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         stored = self.last_bars.get()
         recent = unpacked(stored[0]) if stored else None
-        n_blocks = 0
+        # Spark renames the columns whose names are no Python identifiers.
+        rows, n_blocks = (chunk.set_axis(self.fields, axis=1) for chunk in rows), 0
         for arrived in in_order(rows, [self.names.arrival, self.names.time], self.sorted_bars, self.pages):
             for new in frames_of(self._accepted(arrived, recent), self.block_bars):
                 block = pd.concat([recent, new], ignore_index=True)

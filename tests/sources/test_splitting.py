@@ -64,6 +64,14 @@ def test_a_file_without_line_breaks_in_cells_needs_neither_python_nor_a_shuffle(
     assert_same_rows(result, rows)
 
 
+@pytest.mark.parametrize(("options", "n_tasks"), [({"sep": ";"}, 4), ({"sep": ";", "encoding": "ISO-8859-1"}, 1)])
+def test_only_options_that_leave_the_lines_alone_allow_pieces(read_split, options, n_tasks):
+    content = ("name;id;text\n" + 'é;1;"a\nb"\n' * 100).encode(options.get("encoding", "utf-8"))
+    result = read_split({"t.csv": content}, 300, **options)
+    assert_same_rows(result, [("é", 1, "a\nb")] * 100)
+    assert min(result.rdd.getNumPartitions(), 4) == n_tasks
+
+
 @pytest.mark.parametrize(
     ("header", "last", "error"),
     [
