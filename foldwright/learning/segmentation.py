@@ -18,8 +18,8 @@ from foldwright.sources.media import brightness, each_image
 
 TILE = 4
 _TILE_MEASURES = 6
-# Grain is also measured over a square of so many tiles a side.
-_SURROUNDINGS = 3
+# Measures and probabilities are averaged over a square of so many tiles a side.
+_SURROUNDINGS = 5
 
 
 def fit_tile_network(
@@ -49,7 +49,7 @@ def fit_tile_network(
             yield patch_batch(image["image_id"], measures[picks], labels[picks])
 
     patches = lookup(images, truths, ["image_id"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
-    return fit_patch_network(patches, [_TILE_MEASURES, 16, classes + 1], iterations=100)
+    return fit_patch_network(patches, [_TILE_MEASURES, 16, classes + 1], iterations=200)
 
 
 def segment(images: DataFrame, network: PatchNetwork, canvas: Canvas) -> DataFrame:
@@ -59,8 +59,9 @@ def segment(images: DataFrame, network: PatchNetwork, canvas: Canvas) -> DataFra
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in each_image(batches):
             scores = network(_tile_measures(image, height, width))
-            is_likely = np.exp(scores - scores.max(axis=2, keepdims=True)).sum(axis=2) < 2
-            by_column = (scores.argmax(axis=2) * is_likely).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
+            odds = np.exp(scores - scores.max(axis=2, keepdims=True))
+            chances = _around(odds / odds.sum(axis=2, keepdims=True))
+            by_column = (chances > 0.5).argmax(axis=2).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
             pixel_classes = by_column[:width, :height].ravel()
             edges = np.concatenate(
                 [[0], np.flatnonzero(pixel_classes[1:] != pixel_classes[:-1]) + 1, [len(pixel_classes)]]
@@ -94,6 +95,11 @@ def _tile_measures(image: dict, height: int, width: int) -> np.ndarray:
     # Roots keep a single sharp edge, as a stain has, from looking like grain.
     level, down, across = (_tiles(plane[nearest]).mean(axis=(0, 1)) for plane in (picture, *np.sqrt(steps)))
     own = 8 * np.stack([level - np.median(level), down - np.median(down), across - np.median(across)], axis=2)
-    padded = np.pad(own, [(_SURROUNDINGS // 2,) * 2] * 2 + [(0, 0)], mode="edge")
-    around = sliding_window_view(padded, (_SURROUNDINGS, _SURROUNDINGS), axis=(0, 1)).mean(axis=(3, 4))
-    return np.concatenate([own, around], axis=2)
+    return np.concatenate([own, _around(own)], axis=2)
+
+
+def _around(per_tile: np.ndarray) -> np.ndarray:
+    padded = np.pad(per_tile, [(_SURROUNDINGS // 2,) * 2] * 2 + [(0, 0)], mode="edge")
+    for axis in (0, 1):
+        padded = sliding_window_view(padded, _SURROUNDINGS, axis=axis).mean(axis=3)
+    return padded

@@ -114,10 +114,12 @@ def bleu(truth: str, candidate: str | None) -> float:
     return score * min(math.exp(1 - len(wanted) / len(given)), 1) if score else 0.0
 
 
+def is_malformed_mask(text: str | None) -> bool:
+    return len(words(text)) % 2 == 1 or not all(regex.fullmatch("0*[1-9][0-9]*", token) for token in words(text))
+
+
 def mask_pixels(text: str | None, size: int) -> set[int]:
-    tokens = words(text)
-    if len(tokens) % 2 or not all(regex.fullmatch("0*[1-9][0-9]*", token) for token in tokens):
-        return set()
+    tokens = [] if is_malformed_mask(text) else words(text)
     runs = zip(map(int, tokens[::2]), map(int, tokens[1::2]), strict=True)
     return {pixel for start, length in runs for pixel in range(start, min(start + length, size + 1))}
 

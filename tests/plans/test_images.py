@@ -81,13 +81,14 @@ def test_sheets_of_any_size_are_segmented_and_only_broken_files_reported(spark,
     annotated = {(row.image_id, row.class_id): row.encoded_pixels for row in masks.itertuples()}
     shared = total = 0
     for row in result.query("split == 'valid'").itertuples():
-        drawn = brute_force.mask_pixels(annotated.get((row.image_id, row.class_id)), 409_600)
+        drawn = brute_force.mask_pixels(text := annotated.get((row.image_id, row.class_id)), 409_600)
+        if brute_force.is_malformed_mask(text):
+            continue
         truth = brute_force.mask_pixels(brute_force.without_small_regions(drawn, 256, 3500)[-1], 409_600)
         found = brute_force.mask_pixels(row.encoded_pixels, 409_600)
         shared, total = shared + len(truth & found), total + len(truth) + len(found)
-    # The job's own score skips the malformed annotations, which count as empty here.
     reported = spark.read.json(str(tmp_path / "out/validation_overlap")).first().dice
-    assert 0.85 < 2 * shared / total <= reported < 2 * shared / total + 0.1
+    assert reported == pytest.approx((2 * shared + 1) / (total + 1)) and reported > 0.85
 
 
 def test_regions_of_real_photographs_equal_a_flood_fill(spark, data_dir, tmp_path):
