@@ -5,7 +5,19 @@ from math import log, nan, sqrt
 
 import pytest
 
-from foldwright.plans import commerce, corpus, defects, intake, loans, market, packing, reviews, scoring, tracking
+from foldwright.plans import (
+    commerce,
+    corpus,
+    defects,
+    houses,
+    intake,
+    loans,
+    market,
+    packing,
+    reviews,
+    scoring,
+    tracking,
+)
 from foldwright.sources import schemas
 from foldwright.sources.tables import read_csv
 from tests.support import assert_same_rows
@@ -309,3 +321,32 @@ def test_telling_words_count_each_review_once_and_keep_negations(spark, store):
         ("não", 0, 1, -log(15), -log(15) / sqrt(2 + 1 / 2.5 + 1 / 1.5 + 2)),
     ]
     assert_same_rows(reviews.telling_words(spark, store("order_reviews", fields, rows + rows)), expected)
+
+
+def test_annotation_gaps(spark, store):
+    store("sheet_images", "scan_id long, image_id string", [(1, "both"), (2, "both"), (3, "new"), (4, "guessed")])
+    masks = [("both", 1, "annotator", None), ("guessed", 1, "network", "1 5"), ("neither", 1, "network", "1 5")]
+    folder = store("defect_masks", MASKS, masks + [("lost", class_id, "annotator", "1 5") for class_id in (1, 2)])
+    expected = [("new", "annotation"), ("guessed", "annotation"), ("lost", "photograph")]
+    assert_same_rows(defects.annotation_gaps(spark, folder), expected)
+
+
+def test_complaint_tickets(spark, store):
+    messages = {"a": (1, " não\n\n chegou "), "b": (2, "x" * 61), "c": (3, "so-so"), "d": (1, " "), "e": (0, "odd")}
+    rows = [(key, "o7", score, None, message, None, datetime(2024, 1, 1)) for key, (score, message) in messages.items()]
+    expected = [
+        ("a", "o7", 1, "Order o7, 1 of 5: não chegou", "não chegou"),
+        ("b", "o7", 2, f"Order o7, 2 of 5: {'x' * 60}...", "x" * 61),
+    ]
+    folder = store("order_reviews", schemas.ORDER_REVIEWS, [*rows, rows[0]])
+    assert_same_rows(reviews.complaint_tickets(spark, folder), expected)
+
+
+def test_area_composition(spark, store):
+    measures = "total_bsmt_sf first_flr_sf second_flr_sf garage_area year_built yr_sold bsmt_full_bath bsmt_half_bath"
+    schema = ", ".join(["house_id long", *(f"{name} int" for name in measures.split())])
+    rows = [(1, 100, 400, 300, 200, 2000, 2010), (2, None, 600, None, 200, 1950, 2010), (3, 0, 0, 0, 0, None, 2010)]
+    texts = "pool_qc string, garage_type string, bsmt_qual string"
+    folder = store("house_records", f"{schema}, {texts}", [(*row, *[None] * 5) for row in rows])
+    expected = [(1, 0.1, 0.4, 0.3, 0.2, 0, 1, 0, 0), (2, 0.0, 0.75, None, 0.25, 0, 0, 0, 1), (3, *[None] * 4, *[0] * 4)]
+    assert_same_rows(houses.area_composition(spark, folder), expected)
