@@ -18,8 +18,8 @@ from foldwright.sources.media import brightness, each_image
 
 TILE = 4
 _TILE_MEASURES = 6
-# Measures and probabilities are averaged over a square of so many tiles a side.
-_SURROUNDINGS = 5
+# Measures and probabilities are also averaged over squares of so many tiles a side.
+_SURROUNDINGS, _SMOOTHING = 5, 3
 
 
 def fit_tile_network(
@@ -60,7 +60,7 @@ def segment(images: DataFrame, network: PatchNetwork, canvas: Canvas) -> DataFra
         for image in each_image(batches):
             scores = network(_tile_measures(image, height, width))
             odds = np.exp(scores - scores.max(axis=2, keepdims=True))
-            chances = _around(odds / odds.sum(axis=2, keepdims=True))
+            chances = _around(odds / odds.sum(axis=2, keepdims=True), _SMOOTHING)
             by_column = (chances > 0.5).argmax(axis=2).astype(np.int8).T.repeat(TILE, axis=1).repeat(TILE, axis=0)
             pixel_classes = by_column[:width, :height].ravel()
             edges = np.concatenate(
@@ -95,11 +95,11 @@ def _tile_measures(image: dict, height: int, width: int) -> np.ndarray:
     # Roots keep a single sharp edge, as a stain has, from looking like grain.
     level, down, across = (_tiles(plane[nearest]).mean(axis=(0, 1)) for plane in (picture, *np.sqrt(steps)))
     own = 8 * np.stack([level - np.median(level), down - np.median(down), across - np.median(across)], axis=2)
-    return np.concatenate([own, _around(own)], axis=2)
+    return np.concatenate([own, _around(own, _SURROUNDINGS)], axis=2)
 
 
-def _around(per_tile: np.ndarray) -> np.ndarray:
-    padded = np.pad(per_tile, [(_SURROUNDINGS // 2,) * 2] * 2 + [(0, 0)], mode="edge")
+def _around(per_tile: np.ndarray, side: int) -> np.ndarray:
+    padded = np.pad(per_tile, [(side // 2,) * 2] * 2 + [(0, 0)], mode="edge")
     for axis in (0, 1):
-        padded = sliding_window_view(padded, _SURROUNDINGS, axis=axis).mean(axis=3)
+        padded = sliding_window_view(padded, side, axis=axis).mean(axis=3)
     return padded
