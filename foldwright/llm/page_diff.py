@@ -30,10 +30,10 @@ from foldwright.llm.html_lines import ARTICLE, FURNITURE, MAIN, PROSE, text_line
 from foldwright.llm.subsequence import in_common_subsequence
 from foldwright.runtime import spread
 
-BLOCK_PAGES = 8192
+BLOCK_PAGES = 2048
 # Blocks grow rather than exceed this number, and URLs are ordered by so many of their bytes. Together they bound the
 # list of block ends that is broadcast at 64 MB.
-MAX_BLOCKS, URL_BYTES = 32_768, 1000
+MAX_BLOCKS, URL_BYTES = 131_072, 239
 # A partner that has this share of a page's characters is taken for a copy of it.
 COPY_SHARE = 0.9
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#\x00]+?)\.?(?::\d*)?(?:[/?]([^#]*)|#|\s*$)"
