@@ -29,6 +29,7 @@ SMALLEST_PIECE_BYTES = 4 * 2**20
 MAX_PIECES = 500_000
 # Options that concern only the cells of a record. Others, such as an encoding or comments, change what a line is.
 CELL_OPTIONS = {"dateFormat", "nanValue", "nullValue", "sep", "timestampFormat", "timestampNTZFormat"}
+_PACKED_ENDINGS = ("deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 _BORDERS = "_piece int, _header long, _opened_at long, _closed_at long, _reopened_at long"
 _BEYOND_ALL_LINES = 2**63 - 1
 
@@ -40,9 +41,10 @@ def piece_size(spark: SparkSession, total_bytes: int, smallest: int = SMALLEST_P
     return max(min(max(per_core, smallest), limit), total_bytes // MAX_PIECES)
 
 
-def is_split(piece_bytes: int) -> Column:
-    """Whether the file of a scanned row has more than one piece. Spark decides this before it opens the file."""
-    return F.col("_metadata.file_size") > piece_bytes
+def splittable_bytes() -> Column:
+    """The size of a scanned row's file, or 0 if it can only be unpacked whole. A filter on this opens no file."""
+    is_packed = F.substring_index("_metadata.file_name", ".", -1).isin(*_PACKED_ENDINGS)
+    return F.when(is_packed, 0).otherwise(F.col("_metadata.file_size"))
 
 
 def read_in_pieces(
@@ -60,7 +62,7 @@ def read_in_pieces(
     # Every scan must cut the files alike, one piece to a task, even if executors come and go in between.
     layout = {"maxPartitionBytes": piece_bytes, "openCostInBytes": piece_bytes, "maxPartitionNum": 2**31 - 1}
     reader = with_settings(spark, {f"spark.sql.files.{name}": str(value) for name, value in layout.items()}).read
-    scan = reader.text(paths, lineSep="\n").where(is_split(piece_bytes)).withColumnRenamed("value", "_text")
+    scan = reader.text(paths, lineSep="\n").where(splittable_bytes() > piece_bytes).withColumnRenamed("value", "_text")
     carried = [*scan.columns[1:], *extra]
     cells = StructType([field for field in schema if field.name not in carried])
     quotes = F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit('"')))

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from foldwright.functions.columns import ColumnRef, columns
 from foldwright.runtime import spread
 from foldwright.sources.files import scanned_path
-from foldwright.sources.splitting import CELL_OPTIONS, SMALLEST_PIECE_BYTES, is_split, piece_size, read_in_pieces
+from foldwright.sources.splitting import (
+    CELL_OPTIONS,
+    SMALLEST_PIECE_BYTES,
+    piece_size,
+    read_in_pieces,
+    splittable_bytes,
+)
 
 # RFC 4180 quoting, with cells written exactly as they are.
 CSV_WRITE_OPTIONS = {
@@ -66,12 +72,13 @@ def read_csv(
     scan = spark.read.options(**options, multiLine=multi_line).csv(paths, schema=schema, inferSchema=schema is None)
     if not can_split:
         return scan.withColumns(extra)
-    total, largest = spark.read.format("binaryFile").load(paths).agg(F.sum("length"), F.max("length")).first()
+    files = spark.read.format("binaryFile").load(paths).select("length", splittable_bytes().alias("splittable"))
+    total, largest = files.agg(F.sum("length"), F.max("splittable")).first()
     piece_bytes = piece_size(spark, total or 0, smallest_piece)
     if (largest or 0) <= piece_bytes:
         return scan.withColumns(extra)
     in_pieces = read_in_pieces(spark, paths, scan.schema, piece_bytes, options, extra)
-    return scan.where(~is_split(piece_bytes)).withColumns(extra).unionByName(in_pieces)
+    return scan.where(splittable_bytes() <= piece_bytes).withColumns(extra).unionByName(in_pieces)
 
 
 def write_table(

@@ -69,7 +69,8 @@ def decide_per_bar(
 
     ``decide`` sees the bars with their ``features``, which may only look back, and with the exponential ``averages``
     of the price, named with their spans. Per series, just as many bars are remembered as the features look back.
-    Bars with the same series, time and arrival must be copies. The stream's session needs ``runtime.ON_DISK_STATE``.
+    Times are timestamps or whole numbers, and bars with the same series, time and arrival must be copies. The stream's
+    session needs ``runtime.ON_DISK_STATE``.
     """
     history = max([1, *(feature.before for feature in features)])
     clocks = {name: bars.schema[name].dataType for name in (names.arrival, names.time)}

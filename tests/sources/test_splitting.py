@@ -1,5 +1,6 @@
 """One CSV file read by many tasks. The cells are made up to mislead a reader that starts in the middle."""
 
+import gzip
 import random
 
 import pytest
@@ -50,9 +51,11 @@ def test_the_rows_do_not_depend_on_the_pieces(read_split, piece_bytes, ending):
     assert result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(rows) / 3
 
 
-def test_large_and_small_files_are_read_together(read_split, tmp_path):
-    contents = {name: [(name, key, "two\nlines") for key in range(size)] for name, size in zip("abc", [90, 70, 1])}
+def test_large_small_and_packed_files_are_read_together(read_split, tmp_path):
+    sizes = {"a": 90, "b": 70, "c": 1, "d.gz": 900}
+    contents = {name: [(name, key, "two\nlines") for key in range(size)] for name, size in sizes.items()}
     files = {name: "\n" + as_csv('name,"id",text', rows) + "\n" for name, rows in contents.items()}
+    files["d.gz"] = gzip.compress(files["d.gz"].encode())
     expected = [(*row, f"file:{tmp_path}/{name}") for name, rows in contents.items() for row in rows]
     assert_same_rows(read_split(files, 300, path_column="file"), expected)
 
