@@ -131,10 +131,11 @@ def _labelled_patches(
     """Patches on the trace, and patches away from it that are drawn in proportion to how dark they are."""
     true_rows = true_rows[: strip.shape[1]]
     printed = np.flatnonzero((true_rows >= 0) & (true_rows <= len(strip) - 1))
-    on_columns = sampler.permutation(printed)[:n_columns]
-    clutter = (strip[:, printed].astype(float) + 0.01) ** 2 * (
-        np.abs(np.arange(len(strip))[:, None] - true_rows[printed]) > 2
-    )
+    # Where the trace is steep, the pen covers many rows. Such columns are rare, but hold most of the signal's power.
+    steepness = np.nan_to_num(np.abs(np.diff(true_rows, append=np.nan)), posinf=0)[printed]
+    on_columns = printed[np.argsort(sampler.exponential(size=len(printed)) / (1 + steepness))[:n_columns]]
+    is_off = np.abs(np.arange(len(strip))[:, None] - true_rows[printed]) > 2 + steepness
+    clutter = (strip[:, printed].astype(float) + 0.01) ** 2 * is_off
     picks = np.searchsorted(np.cumsum(clutter), sampler.uniform(0, 0.999, 2 * len(on_columns)) * clutter.sum())
     off_rows, off_columns = np.divmod(picks, max(len(printed), 1))
     rows = np.concatenate([np.rint(true_rows[on_columns]).astype(int), off_rows])

@@ -62,6 +62,13 @@ def test_printouts_of_every_size_are_read_to_the_bottom(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "out/validation_score")).first().mean_snr_db > 15
 
 
+@pytest.mark.training
+def test_a_handful_of_records_is_enough_to_read_the_steep_strokes(spark, data_dir, tmp_path):
+    deliver(given_scans(data_dir, "ecg_printouts", "record_id"), "record_id", tmp_path / "scans")
+    ecg.digitize_printouts(spark, str(tmp_path / "scans"), data_dir, str(tmp_path / "out"))
+    assert spark.read.json(str(tmp_path / "out/validation_score")).first().mean_snr_db > 15
+
+
 @pytest.mark.training
 def test_sheets_of_any_size_are_segmented_and_only_broken_files_reported(spark, tmp_path):
     folder = tables_dir("sf0.1")
