@@ -7,7 +7,9 @@
 4. Each shard walks its paths once with a stack. That finishes every node outside the skeleton, and gives the shard's
    share of the figures of the skeleton nodes, which are then summed.
 
-A task holds one conversation's path at a time, which is 24 bytes a turn.
+A very long conversation is cut into legs, so that no row or task holds it whole. Each later leg starts with a digest of
+all turns before it, its anchor. The later legs form a trie of their own by the same steps, in which an anchor stands
+for the node where the leg before it ends, and the figures below an anchor are added to that node.
 """
 
 from __future__ import annotations
@@ -20,22 +22,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef, column
+from foldwright.functions.numeric import quotient
 from foldwright.llm.frames import task_count, text_of
-from foldwright.operators.joins import Dimension
+from foldwright.operators.joins import Dimension, with_group_values
+from foldwright.operators.ordering import sort_and_number
 from foldwright.runtime import checkpoint
 
 NODE = ("conv_id", "depth")
 SHARD_TURNS = 2**20
+LEG_TURNS = 4096
 DIGEST_BYTES = 16
+_LEG = ("conv_id", "leg")
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _SHARES = (
-    "conv_id long, depth long, size long, skeleton long, parent_conv_id long, parent_skeleton long, "
+    "conv_id long, leg long, depth long, size long, skeleton long, parent_conv_id long, parent_skeleton long, "
     "n_convs long, n_children long, n_leaves long, saved_tokens long, members array<long>"
 )
 _BATCH_NODES = 10_000
@@ -58,7 +64,11 @@ class PrefixTrie:
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, size: ColumnRef | None = None, shards: int | None = None
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    size: ColumnRef | None = None,
+    shards: int | None = None,
+    leg_turns: int = LEG_TURNS,
 ) -> PrefixTrie:
     """Build the trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
@@ -66,29 +76,26 @@ def prefix_trie(
     A null ``turn`` comes first, equal ones go by that digest, and a repeated row is one more turn. Rows without a
     ``conv_id`` take no part. ``conversations`` may list more ids, which are members of the root even without turns.
     ``size`` measures a turn, by default in UTF-8 bytes of its text. Without conversations there is no node at all.
-    The result does not depend on the number of ``shards``.
+    The result depends neither on the number of ``shards`` nor on ``leg_turns``, the most turns that a row holds.
     """
-    paths = checkpoint(_paths(turns, conversations, size))
-    shards = shards or task_count(paths, paths.agg(F.sum(F.size("sizes") + 1)).first()[0], SHARD_TURNS)
-    ranged = paths.repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
-    ranged = checkpoint(ranged.withColumn("shard", F.spark_partition_id()))
-    skeleton = splitter_skeleton(ranged)
-    shares = checkpoint(_walk_shards(ranged, skeleton))
+    if leg_turns < 1:
+        raise ValueError("leg_turns must be positive")
+    legs = checkpoint(_legs(checkpoint(_steps(turns, conversations, size)), leg_turns))
+    later = legs.where(F.col("leg") > 0)
+    if later.isEmpty():
+        whole = _trie_of_legs(legs, shards)
+        return PrefixTrie(whole.nodes.drop("leg"), whole.endings.drop("leg"))
 
-    in_skeleton = F.col("skeleton").isNotNull()
-    fixed = ("conv_id", "depth", "size", "parent_conv_id", "parent_skeleton")
-    totals = [*(F.min(name).alias(name) for name in fixed), *(F.sum(name).alias(name) for name in _SUMS)]
-    reduced = checkpoint(shares.where(in_skeleton).groupBy("skeleton").agg(*totals))
-    names = reduced.select("skeleton", F.col("conv_id").alias("smallest"))
-    names = Dimension(names, ["skeleton"], max_bytes=skeleton.n_nodes * _PAIR_BYTES)
+    later = checkpoint(_anchored(later, legs.where(F.size("sizes") == leg_turns)))
+    below = Dimension(_figures_below(later, shards), _LEG)
+    top, deep = (_trie_of_legs(below.attach(part), shards) for part in (legs.where(F.col("leg") == 0), later))
+    depth = F.col("depth")
 
-    nodes = names.attach(shares.where(~in_skeleton).drop("members").unionByName(reduced), ["parent_skeleton"])
-    parent = F.coalesce("smallest", "parent_conv_id").alias("parent_conv_id")
-    endings = names.attach(shares.where(F.size("members") > 0))
-    return PrefixTrie(
-        nodes.select(*NODE, parent, *_SUMS, "size"),
-        endings.select(F.coalesce("smallest", "conv_id").alias("conv_id"), "depth", "members"),
-    )
+    def joined(upper: DataFrame, lower: DataFrame) -> DataFrame:
+        return upper.union(lower.withColumn("depth", F.col("leg") * leg_turns + depth - 1)).drop("leg")
+
+    nodes = joined(top.nodes, deep.nodes.where(depth > 1))
+    return PrefixTrie(nodes, joined(top.endings.where(depth < leg_turns), deep.endings.where(depth <= leg_turns)))
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -160,19 +167,89 @@ def splitter_skeleton(ranged: DataFrame) -> Skeleton:
     return Skeleton(sorted(ends.select("before", "shard", *(shared(last, "first") for last in earlier)).collect()))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, size: ColumnRef | None) -> DataFrame:
-    """Per ``conv_id``: the digests of its turns end to end as ``path``, and their ``sizes``."""
+def _steps(turns: DataFrame, conversations: DataFrame | None, size: ColumnRef | None) -> DataFrame:
+    """Each turn as a ``step`` without its text, and a null step for each listed conversation."""
     role, text = text_of("role"), text_of("text")
-    digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 2 * DIGEST_BYTES))
+    digest = _digest(F.length(role), role, text)
     measure = F.coalesce((F.octet_length(text) if size is None else column(size)).cast("long"), F.lit(0))
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), measure.alias("size")).alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    in_order = F.sort_array(F.collect_list("step")).alias("steps")
-    gathered = steps.dropna(subset="conv_id").groupBy("conv_id").agg(in_order)
+    return steps.dropna(subset="conv_id")
+
+
+def _legs(steps: DataFrame, leg_turns: int) -> DataFrame:
+    """Per ``conv_id`` and ``leg``: the digests of its turns end to end as ``path``, and their ``sizes``.
+
+    The last leg of a conversation is never full, so it may be empty.
+    """
+    lengths = steps.groupBy("conv_id").agg(F.count("step").alias("n_turns"))
+    long_ones = Dimension(lengths.where(F.col("n_turns") >= leg_turns).drop("n_turns"), ["conv_id"])
+    placed = long_ones.attach(steps, how="anti").withColumn("leg", F.lit(0).cast("long"))
+    if not long_ones.table.isEmpty():
+        own = long_ones.attach(steps.dropna(subset="step"), how="semi")
+        closed = own.unionByName(long_ones.table, allowMissingColumns=True)
+        # The serial number lets the ranges part even equal steps.
+        closed = checkpoint(closed.withColumn("serial", F.monotonically_increasing_id()))
+        numbered = sort_and_number(closed, ["conv_id", F.asc_nulls_last("step"), "serial"], "at")
+        numbered = with_group_values(numbered, ["conv_id"], {"first_at": F.min("at")})
+        placed = placed.union(numbered.select("conv_id", "step", quotient(F.col("at") - F.col("first_at"), leg_turns)))
+    gathered = placed.groupBy(*_LEG).agg(F.sort_array(F.collect_list("step")).alias("steps"))
     path = F.unhex(F.array_join(F.transform("steps.digest", F.hex), ""))
-    return gathered.select("conv_id", path.alias("path"), F.col("steps.size").alias("sizes"))
+    return gathered.select(*_LEG, path.alias("path"), F.col("steps.size").alias("sizes"))
+
+
+def _anchored(later: DataFrame, full: DataFrame) -> DataFrame:
+    """Start each later leg with a turn of no size that is equal just where all ``full`` legs before it are."""
+    digits = F.hex(_digest("leg", F.hex("path")))
+    halves = {f"half_{at}": F.conv(F.substring(digits, at, 16), 16, -10).cast("long") for at in (1, 17)}
+    so_far = Window.partitionBy("conv_id").orderBy("leg")
+    anchor = _digest("leg", *(F.bit_xor(name).over(so_far) for name in halves))
+    anchors = full.withColumns(halves).select("conv_id", F.col("leg") + 1, anchor).toDF(*_LEG, "anchor")
+    led = {"path": F.concat("anchor", "path"), "sizes": F.array_prepend("sizes", F.lit(0).cast("long"))}
+    return later.join(anchors, list(_LEG)).withColumns(led).drop("anchor")
+
+
+def _figures_below(later: DataFrame, shards: int | None) -> DataFrame:
+    """Per full leg: what its last node gains from ``below``. An anchor's figures go up through its smallest member.
+
+    The last node of a leg counts as a leaf within its own trie, so an anchor brings one leaf fewer than it has.
+    """
+    anchors = _trie_of_legs(later, shards).nodes.where(F.col("depth") == 1)
+    gains = anchors.select(*_LEG, "n_children", (F.col("n_leaves") - 1).alias("n_leaves"), "saved_tokens")
+    gains = later.select(*_LEG).join(gains, list(_LEG), "left").fillna(0)
+    onwards = Window.partitionBy("conv_id").orderBy(F.desc("leg"))
+    below = F.struct("n_children", *(F.sum(name).over(onwards).alias(name) for name in ("n_leaves", "saved_tokens")))
+    return gains.select("conv_id", F.col("leg") - 1, below).toDF(*_LEG, "below")
+
+
+def _trie_of_legs(legs: DataFrame, shards: int | None) -> PrefixTrie:
+    """The trie of some legs' paths. Nodes and endings keep their ``leg``, and depths count from its start."""
+    shards = shards or task_count(legs, legs.agg(F.sum(F.size("sizes") + 1)).first()[0], SHARD_TURNS)
+    ranged = legs.repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
+    ranged = checkpoint(ranged.withColumn("shard", F.spark_partition_id()))
+    skeleton = splitter_skeleton(ranged)
+    shares = checkpoint(_walk_shards(ranged, skeleton))
+
+    in_skeleton = F.col("skeleton").isNotNull()
+    fixed = (*_LEG, "depth", "size", "parent_conv_id", "parent_skeleton")
+    totals = [*(F.min(name).alias(name) for name in fixed), *(F.sum(name).alias(name) for name in _SUMS)]
+    reduced = checkpoint(shares.where(in_skeleton).groupBy("skeleton").agg(*totals))
+    names = reduced.select("skeleton", F.col("conv_id").alias("smallest"))
+    names = Dimension(names, ["skeleton"], max_bytes=skeleton.n_nodes * _PAIR_BYTES)
+
+    nodes = names.attach(shares.where(~in_skeleton).drop("members").unionByName(reduced), ["parent_skeleton"])
+    parent = F.coalesce("smallest", "parent_conv_id").alias("parent_conv_id")
+    endings = names.attach(shares.where(F.size("members") > 0))
+    return PrefixTrie(
+        nodes.select(*NODE, parent, *_SUMS, "size", "leg"),
+        endings.select(F.coalesce("smallest", "conv_id").alias("conv_id"), "depth", "members", "leg"),
+    )
+
+
+def _digest(*parts: ColumnRef) -> Column:
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * DIGEST_BYTES))
 
 
 @dataclass
@@ -180,6 +257,7 @@ class _Share:
     """What one shard knows of a node. ``waiting`` are its finished children, which still need its smallest member."""
 
     conv_id: int
+    leg: int
     depth: int
     size: int
     skeleton: int | None = None
@@ -215,10 +293,15 @@ def _walk(rows: Iterable[dict], entry: list[int], leaving: list[int]) -> Iterato
         while len(stack) > kept:
             yield from _close(stack, ends_here=True)
         sizes = [0, *row["sizes"]]
-        stack += (_Share(row["conv_id"], depth, sizes[depth]) for depth in range(kept, len(sizes)))
+        stack += (_Share(row["conv_id"], row["leg"], depth, sizes[depth]) for depth in range(kept, len(sizes)))
         if previous is None:
             _mark(stack, entry)
-        stack[-1].members.append(row["conv_id"])
+        last = stack[-1]
+        last.members.append(row["conv_id"])
+        if below := row.get("below"):
+            last.n_children += below["n_children"]
+            last.n_leaves += below["n_leaves"]
+            last.saved_tokens += below["saved_tokens"]
         previous = row["path"]
     _mark(stack, leaving)
     while stack:
@@ -238,7 +321,7 @@ def _close(stack: list[_Share], ends_here: bool) -> Iterator[_Share]:
     """
     node = stack.pop()
     node.n_convs += len(node.members)
-    node.n_leaves += ends_here and not node.n_children
+    node.n_leaves += ends_here and not node.waiting
     node.saved_tokens += (node.n_convs - ends_here) * node.size
     while node.waiting:
         child = node.waiting.pop()

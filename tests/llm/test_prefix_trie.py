@@ -116,6 +116,30 @@ def test_very_long_conversations(spark):
     assert rows_of(nodes.where("depth = 0").select("n_leaves", "saved_tokens")) == [(1, 80_000)]
 
 
+@pytest.mark.parametrize(("leg_turns", "shards"), [(1, 3), (3, 11)])
+def test_conversations_cut_into_legs_give_the_same_trie(table, leg_turns, shards):
+    draw = random.Random(leg_turns)
+    options = [("user", "hi"), ("bot", "héllo"), (None, None)]
+    conversations = {0: []}
+    for key in draw.sample(range(1, 5000), 200):
+        borrowed = draw.choice(list(conversations.values()))[: draw.randint(0, 15)]
+        conversations[key] = borrowed + draw.choices(options, k=draw.randint(0, 4))
+    # The same legs in another order must not lead to the same anchor.
+    first, second, third = ([option] * leg_turns for option in options)
+    conversations |= {-1: first + second + third, -2: second + first + third}
+    listed = table("conv_id long", [(key,) for key in conversations])
+    trie = prefix_trie(table(TURNS, as_turns(conversations)), listed, shards=shards, leg_turns=leg_turns)
+    assert_same_rows(with_ending_digests(trie), plain_trie(conversations))
+
+
+def test_a_conversation_of_one_endlessly_repeated_row_is_spread_over_the_shards(spark):
+    turns = spark.range(40_000).selectExpr("7 AS conv_id", "1 AS turn", "'user' AS role", "'again' AS text")
+    nodes = prefix_trie(turns, shards=8, leg_turns=500).nodes
+    assert nodes.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    chain = [(7, depth, 7 if depth else None, 1, int(depth < 40_000), 1, 0) for depth in range(40_001)]
+    assert_same_rows(nodes.drop("size"), chain)
+
+
 def test_no_conversations_give_no_nodes(table):
     assert with_ending_digests(prefix_trie(table(TURNS, []))).count() == 0
 
