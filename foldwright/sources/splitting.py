@@ -1,15 +1,16 @@
 """Reading one large CSV file with many tasks, although its cells hold line breaks.
 
-Under RFC 4180, a line with an odd number of quotes is a turn: it opens a record of several lines, and the next turn
-closes it. So a piece of a file starts inside a cell just if the pieces before it have an odd number of turns.
+A line starts either outside or inside a quoted cell, and a pattern tells for both cases where it ends. Only a quote at
+the start of a cell opens one, so a height such as 5'11" in an unquoted cell is plain text, as it is to Spark's parser.
 
-1. A scan counts the turns of each piece, and a running sum over the pieces tells which of them start inside a cell.
+1. A scan follows both cases through each piece. Chaining the pieces then tells which of them start inside a cell.
 2. Each piece then joins up its own records as they stream by. Only the one record across each border is shuffled.
 3. Spark's CSV parser reads the cells of the records.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import attrgetter
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from foldwright.functions.columns import columns
@@ -31,7 +33,22 @@ MAX_PIECES = 500_000
 CELL_OPTIONS = {"dateFormat", "nanValue", "nullValue", "sep", "timestampFormat", "timestampNTZFormat"}
 _PACKED_ENDINGS = ("deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 _BORDERS = "_piece int, _header long, _opened_at long, _closed_at long, _reopened_at long"
+# The two entries of an array are for a piece that starts outside a cell, and for one that starts inside.
+_OUTLINE = pa.schema(
+    {
+        "_file": pa.string(),
+        "_start": pa.int64(),
+        "_piece": pa.int32(),
+        "first_filled": pa.int64(),
+        "first_closing": pa.int64(),
+        "ends_inside": pa.list_(pa.bool_()),
+        "last_opening": pa.list_(pa.int64()),
+    }
+)
 _BEYOND_ALL_LINES = 2**63 - 1
+_PARSER_LINE_END = "\uffff"
+# The escapes that Spark allows in a separator.
+_SEPARATOR_ESCAPES = {"b": "\b", "f": "\f", "r": "\r", "t": "\t"}
 
 
 def piece_size(spark: SparkSession, total_bytes: int, smallest: int = SMALLEST_PIECE_BYTES) -> int:
@@ -59,61 +76,134 @@ def read_in_pieces(
 
     A file that ends inside a cell raises a ValueError. ``options`` are those of Spark's CSV reader.
     """
-    # Every scan must cut the files alike, one piece to a task, even if executors come and go in between.
-    layout = {"maxPartitionBytes": piece_bytes, "openCostInBytes": piece_bytes, "maxPartitionNum": 2**31 - 1}
-    reader = with_settings(spark, {f"spark.sql.files.{name}": str(value) for name, value in layout.items()}).read
-    scan = reader.text(paths, lineSep="\n").where(splittable_bytes() > piece_bytes).withColumnRenamed("value", "_text")
+    scan = _scan_lines(spark, paths, piece_bytes).where(splittable_bytes() > piece_bytes)
     carried = [*scan.columns[1:], *extra]
     cells = StructType([field for field in schema if field.name not in carried])
-    quotes = F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit('"')))
-    lines = scan.withColumns(
-        {
-            **extra,
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_piece": F.spark_partition_id(),
-            "_line": F.monotonically_increasing_id(),
-            "_is_turn": quotes % 2 == 1,
-        }
-    )
-    records = _records(lines, carried)
+    records = _records(scan.withColumns(dict(extra)), carried, options)
 
-    # Unless told that cells may span lines, the parser turns every U+FFFF into a line feed.
-    settings = {name: str(value) for name, value in {**options, "multiLine": True}.items()}
-    text = F.when(F.endswith("_text", F.lit("\r")), F.left("_text", F.length("_text") - 1)).otherwise(F.col("_text"))
+    settings, text = _parser_settings(options), _record_text()
     is_row = F.when(F.col("_is_header"), _misfit_raises(text, cells, settings)).otherwise(text != "")
-    rows = records.where(is_row).select(F.inline(F.array(F.from_csv(text, cells.toDDL(), settings))), *columns(carried))
+    # Under a longer separator, the parser doubles a quote that ends both an unquoted cell and its input.
+    ended = F.concat(text, F.lit(_PARSER_LINE_END)) if len(_separator(options)) > 1 else text
+    parsed = F.from_csv(ended, cells.toDDL(), settings)
+    rows = records.where(is_row).select(F.inline(F.array(parsed)), *columns(carried))
     # The union hands the result back to the caller's session.
     return literal_table(spark, [], rows.schema).union(rows)
 
 
-def _records(lines: DataFrame, carried: list[str]) -> DataFrame:
+def infer_in_pieces(
+    spark: SparkSession, paths: str | list[str], names: list[str], piece_bytes: int, options: Mapping[str, object]
+) -> StructType:
+    """The types that Spark infers from all records for the columns ``names``, with a task per piece or small file."""
+    scan = _scan_lines(spark, paths, piece_bytes)
+    texts = _records(scan, [], options).where(~F.col("_is_header")).select(_record_text().alias("value"))
+    reader = scan.sparkSession.read.options(**_parser_settings({**options, "header": False, "inferSchema": True}))
+    # PySpark's own reader would take the records only as an RDD, and so pass them all through Python again.
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = DataFrame(reader._jreader.csv(strings), scan.sparkSession).schema
+    kinds = {name: field.dataType for name, field in zip(names, inferred, strict=False)}
+    return StructType([StructField(name, kinds.get(name, StringType())) for name in names if name not in scan.columns])
+
+
+def _scan_lines(spark: SparkSession, paths: str | list[str], piece_bytes: int) -> DataFrame:
+    # Every scan must cut the files alike, one piece to a task, even if executors come and go in between.
+    layout = {"maxPartitionBytes": piece_bytes, "openCostInBytes": piece_bytes, "maxPartitionNum": 2**31 - 1}
+    reader = with_settings(spark, {f"spark.sql.files.{name}": str(value) for name, value in layout.items()}).read
+    return reader.text(paths, lineSep="\n").withColumnRenamed("value", "_text")
+
+
+def _parser_settings(options: Mapping[str, object]) -> dict[str, str]:
+    # Unless told that cells may span lines, the parser turns every U+FFFF into a line feed.
+    return {name: str(value) for name, value in {**options, "multiLine": True}.items()}
+
+
+def _record_text() -> Column:
+    return F.when(F.endswith("_text", F.lit("\r")), F.left("_text", F.length("_text") - 1)).otherwise(F.col("_text"))
+
+
+def _separator(options: Mapping[str, object]) -> str:
+    return re.sub(r"\\(.)", lambda escape: _SEPARATOR_ESCAPES.get(escape[1], escape[1]), str(options.get("sep", ",")))
+
+
+def _quoting(separator: str) -> dict[str, Column]:
+    """Whether a line ends inside a quoted cell: ``_opens`` if it starts outside of one, ``_stays`` if inside."""
+    first, *others = (rf"\x{{{ord(character):x}}}" for character in separator)
+    whole = "".join([first, *others])
+    # Possessive repeats never step back, so a line of any length takes linear time and no stack.
+    quoted, plain = r'(?:[^"]++|"")*+', rf"(?:[^{first}]++|(?!{whole}){first})*+"
+    opens = rf'(?:(?:"{quoted}"|(?!")){plain}{whole})*+"{quoted}\z'
+    has_quote = F.contains("_text", F.lit('"'))
+    return {
+        "_opens": has_quote & F.col("_text").rlike(rf"\A{opens}"),
+        "_stays": ~has_quote | F.col("_text").rlike(rf'\A{quoted}(?:\z|"{plain}{whole}{opens})'),
+    }
+
+
+def _records(scan: DataFrame, carried: list[str], options: Mapping[str, object]) -> DataFrame:
     """The ``_text`` of every record, and whether it ``_is_header``."""
-    line = F.col("_line")
-    turn = F.when(F.col("_is_turn"), line)
-    pieces = lines.groupBy("_file", "_start", "_piece").agg(
-        F.count(turn).alias("n_turns"),
-        F.min(turn).alias("first_turn"),
-        F.max(turn).alias("last_turn"),
-        F.min(F.when(~F.col("_text").isin("", "\r"), line)).alias("first_filled"),
-    )
-    pieces = sorted(pieces.collect())
+    line, quoting = F.col("_line"), _quoting(_separator(options))
+    places = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_piece": F.spark_partition_id(),
+        "_line": F.monotonically_increasing_id(),
+    }
+    lines = scan.withColumns(places | quoting)
+    # The low 33 bits count the lines of a task. Only the first one takes the file's name to Python.
+    file = F.when(line % 2**33 == 0, F.col("_file")).alias("_file")
+    marks = lines.select(file, "_start", "_piece", line, *quoting, (~F.col("_text").isin("", "\r")).alias("_is_filled"))
+    pieces = sorted(marks.mapInArrow(_outline, from_arrow_schema(_OUTLINE)).collect())
     borders = list(_borders(pieces))
     placed = lines.join(F.broadcast(literal_table(lines.sparkSession, borders, _BORDERS)), "_piece")
     crossing = F.when(line <= F.col("_closed_at"), F.col("_opened_at"))
     crossing = crossing.when(line >= F.col("_reopened_at"), F.col("_reopened_at"))
     placed = placed.withColumns({"_crossing": crossing, "_is_header": line.eqNullSafe(F.col("_header"))})
 
-    inner = placed.where(F.isnull("_crossing")).select("_text", "_is_header", *columns(carried), "_is_turn")
-    if not any(piece.n_turns for piece in pieces):
-        return inner.drop("_is_turn")
+    inner = placed.where(F.isnull("_crossing")).select("_text", "_is_header", *columns(carried), *quoting)
+    if all(piece.last_opening[False] is None for piece in pieces):
+        return inner.drop(*quoting)
     in_order = F.sort_array(F.collect_list(F.struct("_start", "_line", "_text")))["_text"]
     stitched = (
         placed.dropna(subset="_crossing")
         .groupBy("_crossing", *columns(carried))
         .agg(F.array_join(in_order, "\n").alias("_text"), F.bool_or("_is_header").alias("_is_header"))
     )
-    return inner.mapInArrow(_join_lines, inner.schema).drop("_is_turn").unionByName(stitched.drop("_crossing"))
+    return inner.mapInArrow(_join_lines, inner.schema).drop(*quoting).unionByName(stitched.drop("_crossing"))
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row of ``_OUTLINE`` for the one piece that a task reads; none if no line starts in it."""
+    piece = None
+    for batch in filter(len, batches):
+        if piece is None:
+            piece = batch[:1].to_pylist()[0] | {"ends_inside": [False, True], "last_opening": [None, None]}
+        lines = batch["_line"].to_numpy()
+        firsts = {"first_filled": _flags(batch, "_is_filled"), "first_closing": ~_flags(batch, "_stays")}
+        for name, marked in firsts.items():
+            if marked.any():
+                piece.setdefault(name, lines[marked.argmax()])
+        for case, was_inside in enumerate(piece["ends_inside"]):
+            inside = _inside_cells(batch, was_inside)
+            piece["ends_inside"][case] = bool(inside[-1])
+            if len(openings := lines[~inside[:-1] & inside[1:]]):
+                piece["last_opening"][case] = openings[-1]
+    if piece:
+        yield pa.RecordBatch.from_pylist([piece], _OUTLINE)
+
+
+def _inside_cells(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether a cell is open before the first line, and after each line.
+
+    A line that ends alike in both cases settles the state. Each of the others either keeps it or swaps it.
+    """
+    opens, stays = (np.append(starts_inside, _flags(lines, name)) for name in ("_opens", "_stays"))
+    settled_at = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), 0))
+    swaps = np.cumsum(opens & ~stays)
+    return opens[settled_at] ^ ((swaps - swaps[settled_at]) % 2 == 1)
+
+
+def _flags(lines: pa.RecordBatch, name: str) -> np.ndarray:
+    return lines[name].to_numpy(zero_copy_only=False)
 
 
 def _borders(pieces: list[Row]) -> Iterator[tuple]:
@@ -123,20 +213,21 @@ def _borders(pieces: list[Row]) -> Iterator[tuple]:
         for piece in own:
             header = piece.first_filled if header is None else header
             starts_inside = opened_at is not None
-            closed_at = (piece.first_turn if piece.n_turns else _BEYOND_ALL_LINES) if starts_inside else None
-            reopened_at = piece.last_turn if (starts_inside + piece.n_turns) % 2 else None
-            yield piece._piece, header, opened_at, closed_at, reopened_at
-            opened_at = reopened_at if piece.n_turns else opened_at
+            closed_at = _BEYOND_ALL_LINES if piece.first_closing is None else piece.first_closing
+            ends_inside = piece.ends_inside[starts_inside]
+            reopened_at = piece.last_opening[starts_inside] if ends_inside else None
+            yield piece._piece, header, opened_at, closed_at if starts_inside else None, reopened_at
+            if reopened_at is not None or not ends_inside:
+                opened_at = reopened_at
         if opened_at is not None:
-            raise ValueError(f"{file} ends inside a quoted cell, or has a quote in an unquoted one")
+            raise ValueError(f"{file} ends inside a quoted cell")
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the first line of each record the whole record's text, and drop the other lines."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        turns = np.cumsum(batch["_is_turn"].to_numpy(zero_copy_only=False)) + bool(unfinished)
-        ends = np.flatnonzero(turns % 2 == 0) + 1
+        ends = np.flatnonzero(~_inside_cells(batch, bool(unfinished))[1:]) + 1
         if len(ends):
             lines = pa.concat_batches([*unfinished, batch[: ends[-1]]])
             bounds = np.append(0, ends + len(lines) - ends[-1])

@@ -14,7 +14,9 @@ from foldwright.runtime import spread
 from foldwright.sources.files import scanned_path
 from foldwright.sources.splitting import (
     CELL_OPTIONS,
+    MAX_PIECES,
     SMALLEST_PIECE_BYTES,
+    infer_in_pieces,
     piece_size,
     read_in_pieces,
     splittable_bytes,
@@ -64,19 +66,25 @@ def read_csv(
 
     Large files are shared between tasks in pieces of at least ``smallest_piece`` bytes, even if their cells hold line
     breaks (see :mod:`splitting`). That takes two more scans of their lines, which turning ``multi_line`` off saves
-    where no cell has one. Without ``schema`` the types are inferred, by one task per file. ``path_column`` adds each
+    where no cell has one. Without ``schema`` the types are inferred from all rows, likewise. ``path_column`` adds each
     row's file. ``options`` go to Spark's parser; with others than ``CELL_OPTIONS``, a file is read by one task.
     """
     can_split, options = multi_line and options.keys() <= CELL_OPTIONS, CSV_READ_OPTIONS | options
     extra = {path_column: scanned_path()} if path_column else {}
-    scan = spark.read.options(**options, multiLine=multi_line).csv(paths, schema=schema, inferSchema=schema is None)
+
+    def whole_files(types: str | StructType | None, infer: bool = True) -> DataFrame:
+        return spark.read.options(**options, multiLine=multi_line).csv(paths, types, inferSchema=infer and not types)
+
     if not can_split:
-        return scan.withColumns(extra)
+        return whole_files(schema).withColumns(extra)
     files = spark.read.format("binaryFile").load(paths).select("length", splittable_bytes().alias("splittable"))
-    total, largest = files.agg(F.sum("length"), F.max("splittable")).first()
+    n_files, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("splittable")).first()
     piece_bytes = piece_size(spark, total or 0, smallest_piece)
     if (largest or 0) <= piece_bytes:
-        return scan.withColumns(extra)
+        return whole_files(schema).withColumns(extra)
+    if schema is None and n_files <= MAX_PIECES:
+        schema = infer_in_pieces(spark, paths, whole_files(None, infer=False).columns, piece_bytes, options)
+    scan = whole_files(schema)
     in_pieces = read_in_pieces(spark, paths, scan.schema, piece_bytes, options, extra)
     return scan.where(splittable_bytes() <= piece_bytes).withColumns(extra).unionByName(in_pieces)
 

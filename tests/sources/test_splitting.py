@@ -26,11 +26,11 @@ def as_csv(header, rows, ending="\n"):
 
 @pytest.fixture
 def read_split(spark, tmp_path):
-    def read(files, piece_bytes, **options):
+    def read(files, piece_bytes, schema=SCHEMA, **options):
         write_files(tmp_path, files)
         limits = {"files.maxPartitionBytes": piece_bytes, "execution.arrow.maxRecordsPerBatch": 5}
         session = with_settings(spark, {f"spark.sql.{name}": str(value) for name, value in limits.items()})
-        rows = read_csv(session, str(tmp_path), SCHEMA, **options)
+        rows = read_csv(session, str(tmp_path), schema, **options)
         assert rows.sparkSession is session
         return rows
 
@@ -51,6 +51,46 @@ def test_the_rows_do_not_depend_on_the_pieces(read_split, piece_bytes, ending):
     assert result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(rows) / 3
 
 
+@pytest.mark.parametrize(("option", "separator"), [(",", ","), ("\\t", "\t"), ("|~", "|~")])
+def test_quotes_in_unquoted_cells_are_text_as_in_a_small_file(spark, read_split, tmp_path, option, separator):
+    draw = random.Random(option)
+    unquoted = ["5'11\"", 'a "b" c', 'x""', 'x"""', ' "indented', 'a|"b', "plain"]
+    fragments = ['"', "\n", separator, "5'11\"\n", f'\nx{separator}2{separator}"y\n', "z"]
+
+    def cell():
+        if draw.random() < 0.5:
+            return (draw.choice(unquoted),) * 2
+        text = "".join(draw.choices(fragments, k=draw.randint(0, 6)))
+        return text, '"' + text.replace('"', '""') + '"'
+
+    records = [(cell(), (key, str(key)), cell()) for key in range(300)]
+    lines = [("name", "id", "text"), *([written for _, written in record] for record in records)]
+    rows = [[value for value, _ in record] for record in records]
+    result = read_split({"t.csv": "".join(separator.join(line) + "\n" for line in lines)}, 523, sep=option)
+    assert_same_rows(result, rows)
+    assert result.rdd.getNumPartitions() > 10
+    assert_same_rows(read_csv(spark, str(tmp_path), SCHEMA, sep=option), rows)
+
+
+def test_a_line_with_very_many_quotes_is_read(read_split):
+    rows = [("a", 1, '"x",' * 300_000 + "\nend"), ("b", 2, "c")]
+    assert_same_rows(read_split({"t.csv": as_csv("name,id,text", rows)}, 500_000), rows)
+
+
+def test_types_are_inferred_from_all_pieces_and_files(spark, read_split, tmp_path):
+    header = "id,price,stock,day,text,nothing"
+    rows = [(key, key, key, "2024-02-29", "1\n2,x,y,z,5,6\n", None) for key in range(80)]
+    files = {
+        "shop=1/large.csv": as_csv(header, [*rows, (80, 0.5, 1, None, "7", None)], "\r\n"),
+        "shop=2/small.csv": as_csv(header, [(81, 1, 2**40, None, None, None)]),
+    }
+    result = read_split(files, 700, schema=None)
+    assert [kind for _, kind in result.dtypes] == ["int", "double", "bigint", "date", "string", "string", "int"]
+    whole = read_csv(spark, str(tmp_path))
+    assert result.dtypes == whole.dtypes
+    assert_same_rows(result, whole.collect())
+
+
 def test_large_small_and_packed_files_are_read_together(read_split, tmp_path):
     sizes = {"a": 90, "b": 70, "c": 1, "d.gz": 900}
     contents = {name: [(name, key, "two\nlines") for key in range(size)] for name, size in sizes.items()}
@@ -81,7 +121,7 @@ def test_only_options_that_leave_the_lines_alone_allow_pieces(read_split, option
         ("text,id,name", "", "header does not conform"),
         ("name,id,text", 'a,1,"cut off\n', "ends inside a quoted cell"),
         ("name,id,text", "a,one,b\n", "MALFORMED_RECORD"),
-        ("name,id,text", "a,1,5'11\"\nb,2,6'1\"\n", "MALFORMED_RECORD"),
+        ("name,id,text", "a,1,b,c\n", "MALFORMED_RECORD"),
     ],
 )
 def test_a_broken_file_fails(read_split, header, last, error):
