@@ -11,6 +11,7 @@ the start of a cell opens one, so a height such as 5'11" in an unquoted cell is
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import attrgetter
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from foldwright.functions.columns import columns
+from foldwright.functions.columns import column, columns
 from foldwright.runtime import literal_table, with_settings
 
 SMALLEST_PIECE_BYTES = 4 * 2**20
@@ -46,7 +47,8 @@ _OUTLINE = pa.schema(
     }
 )
 _BEYOND_ALL_LINES = 2**63 - 1
-_PARSER_LINE_END = "\uffff"
+# ``from_csv`` ends a record at this character, so within a record it is masked by a text that never occurs.
+_PARSER_LINE_END, _MASK = "\uffff", uuid.uuid4().hex
 # The escapes that Spark allows in a separator.
 _SEPARATOR_ESCAPES = {"b": "\b", "f": "\f", "r": "\r", "t": "\t"}
 
@@ -83,10 +85,7 @@ def read_in_pieces(
 
     settings, text = _parser_settings(options), _record_text()
     is_row = F.when(F.col("_is_header"), _misfit_raises(text, cells, settings)).otherwise(text != "")
-    # Under a longer separator, the parser doubles a quote that ends both an unquoted cell and its input.
-    ended = F.concat(text, F.lit(_PARSER_LINE_END)) if len(_separator(options)) > 1 else text
-    parsed = F.from_csv(ended, cells.toDDL(), settings)
-    rows = records.where(is_row).select(F.inline(F.array(parsed)), *columns(carried))
+    rows = _parsed(records.where(is_row).withColumn("_text", text), cells, carried, options)
     # The union hands the result back to the caller's session.
     return literal_table(spark, [], rows.schema).union(rows)
 
@@ -112,6 +111,23 @@ def _scan_lines(spark: SparkSession, paths: str | list[str], piece_bytes: int) -
     return reader.text(paths, lineSep="\n").withColumnRenamed("value", "_text")
 
 
+def _parsed(records: DataFrame, cells: StructType, carried: list[str], options: Mapping[str, object]) -> DataFrame:
+    """The cells of each record's ``_text``, followed by its ``carried`` columns."""
+
+    def swapped(name: str, old: str, new: str) -> Column:
+        return F.when(F.col("_is_masked"), F.replace(column(name), F.lit(old), F.lit(new))).otherwise(column(name))
+
+    text = swapped("_text", _PARSER_LINE_END, _MASK)
+    # Under a longer separator, the parser doubles a quote that ends both an unquoted cell and its input.
+    if len(_separator(options)) > 1:
+        text = F.concat(text, F.lit(_PARSER_LINE_END))
+    values = F.inline(F.array(F.from_csv(text, cells.toDDL(), _parser_settings(options))))
+    marked = records.withColumn("_is_masked", F.contains("_text", F.lit(_PARSER_LINE_END)))
+    rows = marked.select(values, *columns(carried), "_is_masked")
+    texts = [field.name for field in cells if isinstance(field.dataType, StringType)]
+    return rows.withColumns({name: swapped(name, _MASK, _PARSER_LINE_END) for name in texts}).drop("_is_masked")
+
+
 def _parser_settings(options: Mapping[str, object]) -> dict[str, str]:
     # Unless told that cells may span lines, the parser turns every U+FFFF into a line feed.
     return {name: str(value) for name, value in {**options, "multiLine": True}.items()}

@@ -54,7 +54,7 @@ def test_the_rows_do_not_depend_on_the_pieces(read_split, piece_bytes, ending):
 @pytest.mark.parametrize(("option", "separator"), [(",", ","), ("\\t", "\t"), ("|~", "|~")])
 def test_quotes_in_unquoted_cells_are_text_as_in_a_small_file(spark, read_split, tmp_path, option, separator):
     draw = random.Random(option)
-    unquoted = ["5'11\"", 'a "b" c', 'x""', 'x"""', ' "indented', 'a|"b', "plain"]
+    unquoted = ["5'11\"", 'a "b" c', 'x""', 'x"""', ' "indented', 'a|"b', "no\uffffend", "plain"]
     fragments = ['"', "\n", separator, "5'11\"\n", f'\nx{separator}2{separator}"y\n', "z"]
 
     def cell():
