@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -272,11 +273,12 @@ class _Share:
 
 
 def _walk_shards(ranged: DataFrame, skeleton: Skeleton) -> DataFrame:
-    shared = ranged.sparkSession.sparkContext.broadcast(skeleton)
+    # A broadcast alone would pickle the class by its name, and executors need not have this package.
+    shared = ranged.sparkSession.sparkContext.broadcast(cloudpickle.dumps(skeleton))
     schema = StructType.fromDDL(_SHARES)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
+        trie = cloudpickle.loads(shared.value)
         for shard, rows in groupby(_rows(batches), itemgetter("shard")):
             shares = _walk(rows, trie.path(shard), trie.path(trie.following.get(shard)))
             yield from _batches(map(vars, shares), schema)

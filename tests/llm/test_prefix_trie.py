@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +143,19 @@ def test_a_conversation_of_one_endlessly_repeated_row_is_spread_over_the_shards(
     assert_same_rows(nodes.drop("size"), chain)
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(jobs.__file__).parents[2])!r})
+from foldwright.llm.prefix_trie import prefix_trie, with_ending_digests
+from foldwright.runtime import session
+spark = session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+turns = spark.range(4).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'hi' AS text")
+assert len(with_ending_digests(prefix_trie(turns)).collect()) == 2
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)
+
+
 def test_no_conversations_give_no_nodes(table):
     assert with_ending_digests(prefix_trie(table(TURNS, []))).count() == 0
 
