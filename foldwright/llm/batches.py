@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from foldwright.functions.columns import ColumnRef, column
 from foldwright.llm.frames import text_of, with_fields
+from foldwright.runtime import limit_batches
 
-BATCH_BYTES = 8 * 2**20
 SLICE_BYTES = 2**18
 # What a row counts besides its text, so that a slice or a shard of empty texts is bounded too.
 ROW_BYTES = 64
@@ -26,7 +26,6 @@ ROW_BYTES = 64
 AT_CHARACTER, AT_SPACE = rb"[^\x80-\xbf]", rb"[\x09-\x0d ]"
 # An odd 64-bit multiplier: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_text_fields(
@@ -51,16 +50,6 @@ def with_text_fields(
     return with_fields(df, text_fields.asNondeterministic()(text_of(text)))
 
 
-def limit_batches(df: DataFrame) -> None:
-    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless its user has chosen a size.
-
-    Spark's default suits narrow rows. Of long texts it keeps several 64 MB copies per task outside the heap.
-    """
-    settings = df.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def text_bytes(text: ColumnRef) -> Column:
     """What a text counts towards the size of a slice, a block or a shard."""
     return F.coalesce(F.octet_length(column(text).cast("string")), F.lit(0)).cast("long") + ROW_BYTES

@@ -7,7 +7,8 @@ spreads over the pieces that touch. Pixels are numbered as in :mod:`masks`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,13 @@ from foldwright.operators.graphs import lowest_labels
 from foldwright.operators.joins import lookup
 from foldwright.operators.layouts import bounding_boxes
 from foldwright.operators.masks import Canvas, label_runs
-from foldwright.runtime import checkpoint
+from foldwright.runtime import checkpoint, limit_batches
 
 TILE = 256
 _WORD = 64
+# Runs are handed back once so many are found, since a speckled tile has up to 32 of them per word.
+_BATCH_RUNS = 65_536
+_RUN_FIELDS = ("piece", "first", "last")
 # Steps of row and column to four of a pixel's neighbours. The other four are the same links seen from their far end.
 _STEPS = ((1, 0), (-1, 1), (0, 1), (1, 1))
 
@@ -73,14 +77,25 @@ def _pieces(marked: DataFrame, keys: Sequence[str], height: int, tile: int) -> D
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")
     words = marked.groupBy(*columns(keys), *corner, top).agg(bits)
     tiles = words.groupBy(*columns(keys), "_tile_row", "_tile_col").agg(F.collect_list(F.struct("top", "bits")))
-
-    @F.arrow_udf("array<struct<piece: bigint, first: bigint, last: bigint>>")
-    def pieces(word_lists: pa.Array) -> pa.Array:
-        found = [_tile_runs(*(field.to_numpy() for field in listed.values.flatten()), height) for listed in word_lists]
-        runs = pa.StructArray.from_arrays(list(np.hstack(found)), ["piece", "first", "last"])
-        return pa.ListArray.from_arrays(np.cumsum([0, *(own.shape[1] for own in found)]), runs)
-
-    return tiles.select(*columns(keys), F.inline(pieces(tiles[-1])))
+    limit_batches(tiles)
+    run_fields = (F.lit(0).cast("bigint").alias(name) for name in _RUN_FIELDS)
+    schema = tiles.select(*columns(keys), *run_fields).schema
+    return tiles.drop("_tile_row", "_tile_col").mapInArrow(partial(_run_batches, height=height), schema)
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch], height: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of keys and a tile's words into rows of keys and a run, holding only a few tiles' runs at a time."""
+    for batch in batches:
+        *keys, word_lists = batch.columns
+        found, held = [], 0
+        for done, listed in enumerate(word_lists, 1):
+            found.append(_tile_runs(*(field.to_numpy() for field in listed.values.flatten()), height))
+            held += found[-1].shape[1]
+            if held >= _BATCH_RUNS or done == len(batch):
+                owners = np.repeat(np.arange(done - len(found), done), [own.shape[1] for own in found])
+                fields = [*(key.take(owners) for key in keys), *np.hstack(found)]
+                yield pa.record_batch(fields, [*batch.schema.names[:-1], *_RUN_FIELDS])
+                found, held = [], 0
 
 
 def _tile_runs(tops: np.ndarray, bits: np.ndarray, height: int) -> np.ndarray:

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from foldwright.operators import regions
 from foldwright.operators.masks import Canvas, runs_to_pixels
 from foldwright.operators.regions import find_regions, region_boxes
 from foldwright.plans.defects.regions import resized
@@ -34,6 +36,16 @@ def test_regions_equal_a_flood_fill_however_they_cross_tiles(table, tile):
     assert_same_rows(region_boxes(runs, ["image"], canvas, margin=3), boxes)
 
 
+def test_the_runs_of_speckled_tiles_leave_a_task_in_bounded_batches():
+    # Every other pixel of a whole tile is marked, which gives 32,768 runs.
+    words = [(top, 0x5555555555555555) for top in range(0, 256 * 256, 64)]
+    word_lists = pa.array([words] * 21, pa.list_(pa.struct({"top": pa.int64(), "bits": pa.int64()})))
+    tiles = pa.record_batch({"image": range(21), "words": word_lists})
+    batches = list(regions._run_batches(iter([tiles]), height=256))
+    assert max(map(len, batches)) < 100_000
+    assert np.bincount(pa.Table.from_batches(batches)["image"]).tolist() == [32_768] * 21
+
+
 def test_nothing_above_the_threshold(table):
     assert find_regions(table(PIXELS, [("a", 0, 0, 0.8)]), ["image"], Canvas(4, 4), threshold=0.8).count() == 0
 
