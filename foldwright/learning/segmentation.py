@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.learning.vision import PATCH_SCHEMA, PatchNetwork, fit_patch_network, patch_batch, patch_sampler
-from foldwright.operators.joins import lookup
+from foldwright.operators.joins import Dimension
 from foldwright.operators.masks import Canvas
-from foldwright.sources.media import brightness, each_image
+from foldwright.sources.media import brightness, each_image, join_images
 
 TILE = 4
 _TILE_MEASURES = 6
@@ -48,7 +48,7 @@ def fit_tile_network(
             picks = np.concatenate([tiles[:tiles_per_class] for tiles in by_class])
             yield patch_batch(image["image_id"], measures[picks], labels[picks])
 
-    patches = lookup(images, truths, ["image_id"], how="inner").mapInArrow(examples, PATCH_SCHEMA)
+    patches = join_images(images, Dimension(truths, ["image_id"])).mapInArrow(examples, PATCH_SCHEMA)
     return fit_patch_network(patches, [_TILE_MEASURES, 16, classes + 1], iterations=200)
 
 
@@ -90,10 +90,13 @@ def _tiles(picture: np.ndarray) -> np.ndarray:
 def _tile_measures(image: dict, height: int, width: int) -> np.ndarray:
     """Per tile and around it: the brightness against the whole sheet, and the roughness down and across."""
     picture = brightness(image)
-    steps = [np.abs(np.diff(picture, axis=axis, append=picture.take([-1], axis))) for axis in (0, 1)]
-    nearest = np.ix_(np.arange(height) * image["height"] // height, np.arange(width) * image["width"] // width)
+    steps = [np.diff(picture, axis=axis, append=picture.take([-1], axis)) for axis in (0, 1)]
     # Roots keep a single sharp edge, as a stain has, from looking like grain.
-    level, down, across = (_tiles(plane[nearest]).mean(axis=(0, 1)) for plane in (picture, *np.sqrt(steps)))
+    planes = [picture, *(np.sqrt(np.abs(step, out=step), out=step) for step in steps)]
+    for axis, size in enumerate((height, width)):
+        if picture.shape[axis] != size:
+            planes = [plane.take(np.arange(size) * picture.shape[axis] // size, axis) for plane in planes]
+    level, down, across = (_tiles(plane).mean(axis=(0, 1)) for plane in planes)
     own = 8 * np.stack([level - np.median(level), down - np.median(down), across - np.median(across)], axis=2)
     return np.concatenate([own, _around(own, _SURROUNDINGS)], axis=2)
 

@@ -26,6 +26,8 @@ _SCAN_NAME = r"^(-?\d+)_(.*)\.png$"
 # How every PNG file starts and ends; and the five header bytes of depth 8, grey, and no interlacing, with their place.
 _PNG_START, _PNG_END = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR", b"IEND\xaeB`\x82"
 _PLAIN_GREY, _PLAIN_GREY_PLACE = bytes([8, 0, 0, 0, 0]), 25
+# Images whose ``pixels`` are compressed have their full size in this column.
+_FULL_SIZE, _CODEC = "pixel_bytes", "zstd"
 
 
 class Scans(NamedTuple):
@@ -111,15 +113,31 @@ def read_scans(spark: SparkSession, folder: str) -> Scans:
     is_usable = F.col("is_plain") & F.col("is_readable") & all_present(["image_id", "scan_id"])
     names = ["file", "image_id", "scan_id"]
     chosen = Dimension(latest(files.where(is_usable).select(names), ["image_id"], "scan_id"), ["file"])
-    images = chosen.attach(decoded, how="inner").drop("file", "is_readable")
+    images = join_images(decoded, chosen).drop("file", "is_readable")
     return Scans(images, chosen.table.drop("file"), files.where(~is_usable).select(names))
 
 
+def join_images(images: DataFrame, details: Dimension) -> DataFrame:
+    """The images that have a row in ``details``, with its columns. Read the result with :func:`each_image`.
+
+    Decoded pixels can be many times the size of their files, so they are compressed if the join has to shuffle them.
+    """
+    if details.is_small:
+        return details.attach(images, how="inner")
+    if _FULL_SIZE not in images.columns:
+        sized = images.withColumn(_FULL_SIZE, F.octet_length("pixels"))
+        images = sized.mapInArrow(_compressed, sized.schema)
+    return images.join(details.table.hint("merge"), details.keys)
+
+
 def each_image(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of :func:`read_images` inside a task, unpacked one at a time because each is large."""
     for batch in batches:
         for index in range(len(batch)):
-            yield batch.slice(index, 1).to_pylist()[0]
+            (image,) = batch.slice(index, 1).to_pylist()
+            if _FULL_SIZE in image:
+                image["pixels"] = pa.decompress(image["pixels"], image.pop(_FULL_SIZE), _CODEC, asbytes=True)
+            yield image
 
 
 def brightness(image: dict) -> np.ndarray:
@@ -128,6 +146,12 @@ def brightness(image: dict) -> np.ndarray:
     return colours.sum(axis=2, dtype=np.float32) / (255 * colours.shape[2])
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [pa.compress(pixels.as_py() or b"", _CODEC, asbytes=True) for pixels in batch["pixels"]]
+        yield batch.set_column(batch.schema.get_field_index("pixels"), "pixels", pa.array(packed, batch["pixels"].type))
+
+
 def _is_plain_grey_png(content: Column) -> Column:
     is_grey = F.substring(content, _PLAIN_GREY_PLACE, len(_PLAIN_GREY)) == F.lit(_PLAIN_GREY)
     return F.startswith(content, F.lit(_PNG_START)) & is_grey & F.contains(content, F.lit(_PNG_END))

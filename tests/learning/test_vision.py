@@ -8,7 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from foldwright.learning import printouts, segmentation
 from foldwright.learning.vision import PATCH_SCHEMA, PatchNetwork, fit_patch_network
+from foldwright.operators import joins
 from foldwright.operators.masks import Canvas
+from foldwright.sources.media import each_image, join_images
 
 pytestmark = pytest.mark.training
 
@@ -80,3 +82,27 @@ def test_defects_are_found_by_brightness_and_texture(table, tmp_path):
     network = reloaded(segmentation.fit_tile_network(table(IMAGES, images), known, canvas, classes=3), tmp_path)
     found = segmentation.segment(table(IMAGES, images[-1:]), network, canvas).collect()
     assert {row.class_id: row.runs for row in found} == {1: masks[-2][2], 2: masks[-1][2], 3: []}
+
+
+def test_images_meet_large_tables_compressed_and_come_out_unchanged(table, as_if_huge):
+    rows = [image_row(number, np.full((200, 500), number)) for number in range(4)]
+    joined = table(IMAGES, [*rows, ("unreadable", -1, -1, b"")])
+    for name in ("scan_id", "label"):
+        details = table(f"image_id string, {name} int", [(str(number), number) for number in (1, 2, 3, 9)])
+        joined = join_images(joined, joins.Dimension(details, ["image_id"]))
+    shuffled = joined.toArrow()
+    assert shuffled["pixels"].nbytes < 3_000
+    found = sorted(tuple(image.values()) for image in each_image(iter(shuffled.to_batches())))
+    assert found == [(*rows[number], number, number) for number in (1, 2, 3)]
+
+
+def test_masks_too_large_to_broadcast_give_the_same_training_tiles(table, monkeypatch):
+    monkeypatch.setattr(segmentation, "fit_patch_network", lambda patches, *_, **__: sorted(patches.collect()))
+    generator = np.random.default_rng(0)
+    images = table(IMAGES, [image_row(number, generator.normal(100, 9, (16, 24))) for number in range(3)])
+    schema = "image_id string, class_id int, runs array<struct<first: bigint, last: bigint>>"
+    masks = table(schema, [("0", 1, [(1, 128)]), ("2", 1, [])])
+    broadcast = segmentation.fit_tile_network(images, masks, Canvas(16, 24), classes=1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert segmentation.fit_tile_network(images, masks, Canvas(16, 24), classes=1) == broadcast
+    assert len(broadcast) == 48
