@@ -4,12 +4,13 @@ import math
 from fractions import Fraction
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from foldwright.learning import encoding, resampling, selection, splits
 from foldwright.learning.stages import TableEncoder
 from foldwright.learning.text import stopword_list
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
 
 def test_splits_ignore_row_order_and_follow_the_seed(spark, any_size):
@@ -120,3 +121,22 @@ def test_smote_ignores_row_order(spark, as_if_huge):
         return sorted(rows_of(resampling.smote(rows, "id", "y", ["a", "b"])))
 
     assert synthetic(spark.range(800)) == synthetic(spark.range(799, -1, -1, 3))
+
+
+@pytest.mark.parametrize("clamp", [False, True])
+def test_many_numbers_are_scaled_in_batches_to_the_same_values_as_few(spark, table, clamp):
+    def widened(rows):
+        return rows.selectExpr("id", *(f"pow(x, {1 + at % 4}) + {at} AS {name}" for at, name in enumerate(names)))
+
+    def encoded(own):
+        encoder = TableEncoder(own, scaling="deskewed", fill="mean", clamp=clamp).fit(train)
+        assert {rule["log"] for rule in encoder.state["numbers"].values()} == {False, True}
+        return encoder.transform(new).select("id", vector_to_array("tree_features").alias("scaled"))
+
+    names = [f"x{index}" for index in range(24)]
+    train = widened(spark.range(50).selectExpr("id", "double(id) AS x"))
+    new = widened(table("id int, x double", enumerate([None, math.nan, math.inf, -math.inf, -3.0, 0.0, 7.5, 1e70])))
+    wide = encoded(names)
+    assert "ArrowEvalPython" in plan_of(wide) and "zip_with" not in plan_of(wide)
+    first, second = (dict(rows_of(encoded(half))) for half in (names[:12], names[12:]))
+    assert_same_rows(wide, [(key, first[key] + second[key]) for key in first], tolerance=1e-12)
