@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.operators import backtest, indicators, ordering, windows
-from foldwright.operators.quantiles import quantiles
+from foldwright.operators.quantiles import counted_quantiles, quantiles
 from foldwright.operators.sequences import group_transform, sequences
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -155,3 +155,13 @@ def test_quantiles_are_exact(table, any_size):
     expected = [(key, *np.quantile(values, list(levels.values())).tolist()) for key, values in groups.items()]
     assert_same_rows(quantiles(table("k string, v double", rows), "v", levels, ["k"]), expected)
     assert rows_of(quantiles(table("v double", []), "v", {"median": 0.5})) == [(None,)]
+
+
+def test_counted_quantiles_equal_those_of_the_repeated_values(table, any_size):
+    levels = {"low": 0.0, "a": 0.25, "b": 0.5, "c": 0.53, "high": 1.0}
+    groups = {"many": [(step**2 % 31, 1 + step % 5) for step in range(40)], None: [(1, 2), (4, 2)], "one": [(7, 9)]}
+    rows = [(key, float(value), count) for key, own in groups.items() for value, count in own]
+    rows = table("k string, v double, n long", [*rows, ("many", np.nan, 50), ("one", None, 50), ("none", np.inf, 1)])
+    repeated = {key: np.repeat(*zip(*own, strict=True)) for key, own in groups.items()}
+    expected = [(key, *np.quantile(values, list(levels.values())).tolist()) for key, values in repeated.items()]
+    assert_same_rows(counted_quantiles(rows, "v", "n", levels, ["k"]), expected)
