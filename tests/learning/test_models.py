@@ -10,7 +10,7 @@ from foldwright.learning import blending, crossval, estimators, metrics, ridge,
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
 from foldwright.learning.stages import TableEncoder, ZeroFilledVector
 from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models
-from tests.support import area_under_roc, assert_same_rows, frame_of, rows_of
+from tests.support import area_under_roc, assert_same_rows, frame_of, plan_of, rows_of
 
 PASSAGES = "id int, text string, language string"
 
@@ -202,3 +202,21 @@ def test_a_union_fitted_on_stored_terms_serves_learners_of_one_block_and_of_all(
     scored = fit_text_models(train, learners, features).transform(train)
     assert scored.columns == ["text", "label", *learners]
     assert_same_rows(scored, rows_of(fit_models(train, learners, features).transform(train)))
+
+
+def test_a_linear_search_prepares_each_fold_once_and_scores_the_same_in_long_tasks(spark):
+    def learner(alpha):
+        def build(examples):
+            seen.append((examples.rows.rdd.getNumPartitions(), "Range" in plan_of(examples.rows)))
+            return estimators.ridge(alpha).build(examples)
+
+        return estimators.Learner(build, label="y")
+
+    def scores(df):
+        trials = crossval.tune(df, learner, [{"alpha": 1}, {"alpha": 900}], 2, lambda name: -metrics.rmse("y", name))
+        return [trial.score for trial in trials]
+
+    seen, rows = [], spark.range(0, 400, 1, 9).selectExpr("id % 2 AS fold", "sin(id) AS x", "sin(id) + id % 3 AS y")
+    rows = ZeroFilledVector.of(inputs=["x"], output="features").transform(rows)
+    assert scores(rows) == pytest.approx(scores(estimators.in_long_tasks(rows)), rel=1e-10)
+    assert seen == [(9, False)] * 4 + [(1, False)] * 4
