@@ -18,7 +18,7 @@ from foldwright.operators.windows import long_trailing, trailing
 from foldwright.plans.market.features import BAR, PRICE
 from foldwright.plans.market.forecast import FINAL_TRAIN_SHARE, fit_forecaster
 from foldwright.plans.market.strategy import FORECAST
-from foldwright.runtime import ON_DISK_STATE, checkpoint, literal_table, with_settings
+from foldwright.runtime import checkpoint, for_keyed_state, literal_table
 from foldwright.sources import schemas
 from foldwright.sources.outputs import Outputs
 from foldwright.sources.tables import load
@@ -78,17 +78,18 @@ def live_forecasts(
     model = PipelineModel.load(f"{model_dir}/forecast_model")
     (cut,) = spark.read.parquet(f"{model_dir}/forecast_inputs").select(F.col("history_end").cast("string")).first()
     bars = _arriving_bars(spark, inbox_dir, batch_bytes).select(*COLUMNS)
+    history_end = F.lit(cut).cast("timestamp_ntz")
 
     def decide(rows: DataFrame) -> DataFrame:
-        unseen = rows.where(F.col(COLUMNS.arrival) >= F.lit(cut).cast("timestamp_ntz"))
+        unseen = rows.where(F.col(COLUMNS.arrival) >= history_end)
         return model.transform(unseen).select(*BAR, "vol", "forecast", _allocation("forecast"))
 
-    catch_up(decide_per_bar(bars, outputs, "forecasts", COLUMNS, _forecast_features(), decide))
+    catch_up(decide_per_bar(bars, outputs, "forecasts", COLUMNS, _forecast_features(), decide, since=history_end))
     return _decisions(outputs, "forecasts", _FORECASTS)
 
 
 def _arriving_bars(spark: SparkSession, inbox_dir: str, batch_bytes: int) -> DataFrame:
-    return read_arrivals(with_settings(spark, ON_DISK_STATE), inbox_dir, schemas.MARKET_BARS, batch_bytes)
+    return read_arrivals(for_keyed_state(spark), inbox_dir, schemas.MARKET_BARS, batch_bytes)
 
 
 def _forecast_features() -> list[RowFeatures]:

@@ -64,21 +64,28 @@ def decide_per_bar(
     features: Sequence[RowFeatures],
     decide: Callable[[DataFrame], DataFrame],
     averages: Mapping[str, int] | None = None,
+    since: Column | None = None,
 ) -> DataStreamWriter:
     """A sink that writes, once, what ``decide`` makes of each of the :func:`accepted_bars`.
 
     ``decide`` sees the bars with their ``features``, which may only look back, and with the exponential ``averages``
     of the price, named with their spans. Per series, just as many bars are remembered as the features look back.
     Times are timestamps or whole numbers, and bars with the same series, time and arrival must be copies. The stream's
-    session needs ``runtime.ON_DISK_STATE``.
+    session needs ``runtime.ON_DISK_STATE``. Bars that arrived before the constant ``since`` get no features and no
+    decision of their own; they only enter the windows and averages of later bars.
     """
     history = max([1, *(feature.before for feature in features)])
     clocks = {name: bars.schema[name].dataType for name in (names.arrival, names.time)}
     usable = bars.where(all_present([positive(names.price), *clocks]))
     usable = usable.withColumns({name: _to_ticks(name, kind) for name, kind in clocks.items()})
     added = {**dict.fromkeys(averages or {}, F.lit(0.0)), "_is_new": F.lit(True), "_block": F.lit(0)}
+    start = None
+    if since is not None:
+        moment = bars.sparkSession.range(1, numPartitions=1).select(since.cast(clocks[names.arrival]).alias("since"))
+        (start,) = moment.select(_to_ticks("since", clocks[names.arrival])).first()
+    processor = _BarHistory(usable.columns, names, history, averages or {}, start)
     blocks = usable.groupBy(column(names.key)).transformWithStateInPandas(
-        _BarHistory(usable.columns, names, history, averages or {}), usable.withColumns(added).schema, "append", "none"
+        processor, usable.withColumns(added).schema, "append", "none"
     )
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -93,8 +100,15 @@ def decide_per_bar(
 class _BarHistory(StatefulProcessor):
     """Turns a series' arrivals into numbered blocks of accepted bars, of which the leading ones are not ``_is_new``."""
 
-    def __init__(self, fields: Sequence[str], names: BarColumns, history: int, averages: Mapping[str, int]):
-        self.fields, self.names, self.history, self.averages = fields, names, history, averages
+    def __init__(
+        self,
+        fields: Sequence[str],
+        names: BarColumns,
+        history: int,
+        averages: Mapping[str, int],
+        start: int | None = None,
+    ):
+        self.fields, self.names, self.history, self.averages, self.start = fields, names, history, averages, start
         self.sorted_bars, self.block_bars = SORTED_BARS, BLOCK_BARS
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -103,15 +117,18 @@ class _BarHistory(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         stored = self.last_bars.get()
-        recent = unpacked(stored[0]) if stored else None
+        recent = remembered = unpacked(stored[0]) if stored else None
         # Spark renames the columns whose names are no Python identifiers.
         rows, n_blocks = (chunk.set_axis(self.fields, axis=1) for chunk in rows), 0
         for arrived in in_order(rows, [self.names.arrival, self.names.time], self.sorted_bars, self.pages):
-            for new in frames_of(self._accepted(arrived, recent), self.block_bars):
+            bars = self._accepted(arrived, recent)
+            if self.start is not None and (n_early := bars[self.names.arrival].searchsorted(self.start)):
+                recent, bars = pd.concat([recent, bars[:n_early]], ignore_index=True)[-self.history :], bars[n_early:]
+            for new in frames_of(bars, self.block_bars):
                 block = pd.concat([recent, new], ignore_index=True)
                 yield block.assign(_is_new=block.index >= len(block) - len(new), _block=n_blocks)
                 recent, n_blocks = block[-self.history :], n_blocks + 1
-        if n_blocks:
+        if recent is not remembered:
             self.last_bars.update((packed(recent),))
 
     def _accepted(self, arrived: pd.DataFrame, recent: pd.DataFrame | None) -> pd.DataFrame:

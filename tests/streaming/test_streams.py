@@ -235,3 +235,16 @@ def test_streamed_scores_equal_scoring_the_table_at_once(spark, messy_dir, tmp_p
     ]
     assert_same_rows(actual.itertuples(index=False), expected)
     assert result.n_agree.sum() > 0.8 * result.n_examples.sum()
+
+
+def test_bars_before_the_start_only_fill_the_windows_of_later_ones(spark, tmp_path):
+    ticks = pd.DataFrame({"key": "a", "time": range(12), "arrival": range(12), "price": np.arange(1.0, 13)})
+    previous = RowFeatures(lambda w: {"previous": F.lag("price", 4).over(w)}, before=4)
+    outputs, names = Outputs(spark, str(tmp_path)), BarColumns(*ticks.columns)
+    for part in (ticks[:6], ticks[6:]):
+        deliver(tmp_path / "inbox", pa.Table.from_pandas(part))
+        bars = read_arrivals(spark, str(tmp_path / "inbox"), "key string, time long, arrival long, price double")
+        catch_up(decide_per_bar(bars, outputs, "decided", names, [previous], lambda rows: rows, {"mean": 3}, F.lit(8)))
+    expected = ticks.assign(previous=ticks.price.shift(4), mean=ticks.price.ewm(span=3, adjust=False).mean())[8:]
+    shown = ["time", "previous", "mean"]
+    assert_same_rows(spark.read.parquet(outputs.path("decided")).select(shown), expected[shown].itertuples(index=False))

@@ -60,3 +60,11 @@ def test_the_command_line_describes_every_job(capsys):
 def test_the_row_comparison_notices_differences(wrong):
     with pytest.raises(AssertionError):
         assert_same_rows(wrong, [(1, 1.0)])
+
+
+def test_keyed_state_fits_the_cluster_unless_a_number_of_partitions_was_chosen(spark):
+    setting, plain = "spark.sql.shuffle.partitions", spark.newSession()
+    plain.conf.unset(setting)
+    assert runtime.for_keyed_state(plain).conf.get(setting) == str(runtime.MIN_STATE_PARTITIONS)
+    assert plain.conf.get(setting) == "200"
+    assert runtime.for_keyed_state(spark).conf.get(setting) == spark.conf.get(setting) == "4"
