@@ -25,6 +25,8 @@ from foldwright.sources.tables import distinct_rows, load
 TRACK = ("game_id", "play_id", "player_id")
 ROW = (*TRACK, "frame_id")
 FRAME = ("game_id", "play_id", "frame_id")
+# The only columns that are followed along a track.
+MEASURES = ("x", "y", "s", "a")
 FIELD_SIZE = (120.0, 53.3)
 FRAMES_PER_SECOND = 10.0
 # Assumed for players whose height or weight cannot be read.
@@ -60,7 +62,7 @@ def kinematic_columns() -> dict[str, Column]:
 
 def with_history(tracks: Sequences) -> DataFrame:
     """Add lags and rolling statistics of position and speed, and the changes of speed and acceleration."""
-    tracks = tracks.with_columns({name: finite(name) for name in ("x", "y", "s", "a")})
+    tracks = tracks.with_columns({name: finite(name) for name in MEASURES})
     per_measure = [
         item for name in ("x", "y", "s") for item in (lags([name]), rolling([name], (3, 5, 7), min_values=1))
     ]
@@ -91,10 +93,9 @@ def kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, rolling statistics and changes along each player's track."""
-    measures = ("x", "y", "s", "a")
-    observed = phase_rows(spark, data_dir, "input").select(*ROW, *measures)
+    observed = phase_rows(spark, data_dir, "input").select(*ROW, *MEASURES)
     tracks = sequences(observed, TRACK, ["frame_id"], prepare=lambda rows: rows.dropDuplicates(list(ROW)))
-    return with_history(tracks).drop(*measures)
+    return with_history(tracks).drop(*MEASURES)
 
 
 def formation(spark: SparkSession, data_dir: str) -> DataFrame:

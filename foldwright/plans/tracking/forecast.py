@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.columns import columns
 from foldwright.functions.features import flags
 from foldwright.functions.fields import composite_id
 from foldwright.functions.numeric import all_present, is_finite, square
@@ -15,11 +16,11 @@ from foldwright.learning.splits import group_fold
 from foldwright.learning.stages import TREE_FEATURES, ZeroFilledVector, chain
 from foldwright.operators.joins import keep_keys
 from foldwright.operators.ordering import top_k
-from foldwright.operators.projection import feature_names
+from foldwright.operators.projection import feature_names, select_features
 from foldwright.operators.sequences import Sequences
 from foldwright.operators.tracking import FORMATION_COLUMNS, formation
 from foldwright.plans.tracking import features
-from foldwright.plans.tracking.features import FIELD_SIZE, FRAME, ROW, TRACK
+from foldwright.plans.tracking.features import FIELD_SIZE, FRAME, MEASURES, ROW, TRACK
 from foldwright.runtime import checkpoint, in_parallel, run_all
 from foldwright.sources.outputs import Outputs
 
@@ -45,7 +46,7 @@ def position_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     fold = F.when(all_present(["true_x", "true_y"]), group_fold(TRACK, FOLDS))
     shown = [*ROW, "fold", "true_x", "true_y", "base_x", "base_y"]
     encoded = assemble.transform(rows).withColumn("fold", fold)
-    table = training_layout(checkpoint(encoded.select(*shown, "row_weight", TREE_FEATURES)), ROW)
+    table = training_layout(encoded.select(*shown, "row_weight", TREE_FEATURES), ROW)
 
     learners = {
         f"pred_{axis}": residual(BOOSTER, f"true_{axis}", f"base_{axis}", bounds=(0.0, size))
@@ -75,7 +76,7 @@ def _fold_scores(forecast: DataFrame) -> DataFrame:
 
 
 def _future_rows_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    future = features.future_rows(spark, data_dir)
+    future = checkpoint(features.future_rows(spark, data_dir))
     last_seen = _last_observations(features.phase_rows(spark, data_dir, "input"), future)
     rows = features.with_baseline(future, last_seen)
     return rows.where(all_present(["base_x", "base_y"])).withColumns(_horizon_columns())
@@ -84,13 +85,16 @@ def _future_rows_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _last_observations(observed: DataFrame, future: DataFrame) -> DataFrame:
     """The final observed row of each track that has a future, with all its features.
 
-    Only a track's last few rows and the frames in which tracks end are needed, so both are cut out first.
+    Only a track's last few rows and the frames in which tracks end are needed, so both are cut out first. Texts are
+    read from those frames alone, since Spark has to sort rows to aggregate them.
     """
-    wanted = keep_keys(observed, future, TRACK).dropDuplicates(list(ROW))
+    wanted = keep_keys(observed.select(*ROW, *MEASURES), future, TRACK).dropDuplicates(list(ROW))
     recent = top_k(wanted, [F.desc("frame_id")], _HISTORY_ROWS, by=TRACK, rank="age")
-    last_seen = features.with_history(Sequences(recent, TRACK, ("frame_id",))).where(F.col("age") == 1).drop("age")
-    last_seen = checkpoint(last_seen.where(is_finite("x") & is_finite("y")))
-    players = checkpoint(keep_keys(observed, last_seen, FRAME).dropDuplicates(list(ROW)))
+    ends = features.with_history(Sequences(recent, TRACK, ("frame_id",))).where(F.col("age") == 1).drop("age")
+    ends = checkpoint(ends.where(is_finite("x") & is_finite("y")))
+    players = checkpoint(keep_keys(observed, ends, FRAME).dropDuplicates(list(ROW)))
+    in_order = columns(dict.fromkeys([*observed.columns, *ends.columns]))
+    last_seen = checkpoint(ends.join(players.drop(*MEASURES), list(ROW)).select(*in_order))
     shapes, around = run_all(
         lambda: checkpoint(formation(players, FRAME, "player_side", features.ball()).select(*ROW, *FORMATION_COLUMNS)),
         lambda: checkpoint(features.surroundings(last_seen, players)),
@@ -98,7 +102,7 @@ def _last_observations(observed: DataFrame, future: DataFrame) -> DataFrame:
     roles = {name: F.col("player_role") == role for name, role in ROLES.items()}
     sides = {name: F.col("player_side") == side for name, side in SIDES.items()}
     described = last_seen.withColumns(features.kinematic_columns() | flags(roles | sides))
-    return described.join(shapes, list(ROW)).join(around, list(TRACK))
+    return select_features(described, keep=ROW).join(shapes, list(ROW)).join(around, list(TRACK))
 
 
 def _horizon_columns() -> dict[str, Column]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from foldwright.learning import blending, crossval, estimators, metrics, ridge, translation
 from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, fit_models
-from foldwright.learning.stages import TableEncoder, ZeroFilledVector
+from foldwright.learning.stages import TREE_FEATURES, TableEncoder, ZeroFilledVector
 from foldwright.learning.text import FeatureUnion, TfidfFeatures, fit_text_models
+from foldwright.runtime import checkpoint
 from tests.support import area_under_roc, assert_same_rows, frame_of, plan_of, rows_of
 
 PASSAGES = "id int, text string, language string"
@@ -98,6 +99,18 @@ def test_no_fold_is_predicted_by_a_model_that_saw_it(table):
         assert_same_rows(predicted.select("fold", "pred"), [(0, 7.5), (1, 6.0), (2, 1.5), (None, 5.0)])
 
 
+def test_folds_that_share_their_inputs_predict_in_one_pass(table):
+    given = [(0, 0.0, 4.0), (1, 3.0, None), (2, 12.0, None), (None, 999.0, 999.0)]
+    rows = table("fold int, y double, rare double", given).withColumn("x", F.lit(1.0))
+    rows = checkpoint(ZeroFilledVector.of(inputs=["x"], output=TREE_FEATURES).transform(rows))
+    learners = estimators.per_target(estimators.decision_tree(REGRESSION), ["y", "rare"])
+    predicted = crossval.cross_validate(rows, learners, 3).predict(rows)
+    assert plan_of(predicted).count("Scan") == 1 and "Exchange" not in plan_of(predicted)
+    assert predicted.columns == [*rows.columns, *learners]
+    expected = [(0, 7.5, None), (1, 6.0, 4.0), (2, 1.5, 4.0), (None, 5.0, 4.0)]
+    assert_same_rows(predicted.select("fold", *learners), expected)
+
+
 def test_a_residual_model_corrects_its_baseline_within_bounds(table):
     rows = table("fold int, y double, base double", [(0, 3.0, 1.0), (1, 7.0, 5.0), (2, 9.0, 7.0), (None, None, 60.0)])
     learners = {"pred": estimators.residual(estimators.ridge(), "y", "base", bounds=(4.0, 53.3))}
