@@ -16,6 +16,7 @@ from foldwright.functions.columns import ColumnRef, column
 from foldwright.functions.features import power_features
 from foldwright.functions.numeric import correlation, finite, is_finite, population_std, square
 from foldwright.functions.vectors import dense, take
+from foldwright.learning.boosting import BoostedTrees
 from foldwright.learning.estimators import Learner, fit_models, fitted_model
 from foldwright.operators.ordering import rank_report
 from foldwright.operators.reshape import array_to_long, complete, to_long
@@ -108,6 +109,9 @@ def expand_positions(df: DataFrame, vector: str, positions: Sequence[int]) -> Da
 
 def importances(models: PipelineModel, name: str, width: int) -> list[float]:
     """Each feature's share of the impurity reduction in one tree model of ``fit_models``; zeros for a constant."""
+    for stage in models.stages:
+        if isinstance(stage, BoostedTrees) and (shares := stage.importances.get(name)):
+            return shares[:width]
     model = fitted_model(models, name)
     return model.featureImportances.toArray().tolist()[:width] if model else [0.0] * width
 
