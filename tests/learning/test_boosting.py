@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, boosted, fit_models, fitted_model
+from foldwright.learning.estimators import CLASSIFICATION, REGRESSION, boosted, fit_models, fitted_model, per_target
 from foldwright.learning.selection import importances
 from foldwright.learning.stages import TREE_FEATURES, chain
 from foldwright.runtime import checkpoint
@@ -67,6 +67,18 @@ def test_settings_fitted_together_predict_as_if_fitted_alone(spark, size):
     assert_same_as_alone(planted(spark, size), learners)
 
 
+def test_more_targets_take_no_more_passes(spark):
+    rows, booster = planted(spark, 500), boosted(REGRESSION, 2, 2)
+    two, four = per_target(booster, ["a", "b"]), per_target(booster, ["a", "b", "c", "noise"])
+    assert jobs_of_fit(spark, rows, four) == jobs_of_fit(spark, rows, two)
+
+
+def test_targets_fitted_together_each_learn_from_their_own_rows(spark):
+    booster = boosted(REGRESSION, 2, 2)
+    learners = per_target(booster, ["a", "b", "y"]) | {"corrected": booster.on(label="a", baseline="c")}
+    assert_same_as_alone(planted(spark, 600), learners)
+
+
 def test_boosters_with_weights_or_subsamples_keep_them(spark):
     plain = boosted(CLASSIFICATION, 2, 2)
     halved = boosted(CLASSIFICATION, 2, 2, subsamplingRate=0.5)
